@@ -17,9 +17,8 @@ def is_valid(address: ColumnOrName) -> Column:
 
 def to_number(address: ColumnOrName) -> Column:
     """A valid address as a BIGINT, which sorts 10.0.0.2 before 10.0.0.10."""
-    a, b, c, d = (
-        F.split_part(address, F.lit("."), F.lit(place)).try_cast("long") for place in (1, 2, 3, 4)
-    )
+    heads = (F.substring_index(address, ".", n_octets) for n_octets in (1, 2, 3, 4))
+    a, b, c, d = (F.substring_index(head, ".", -1).try_cast("long") for head in heads)
     return ((a * 256 + b) * 256 + c) * 256 + d
 
 

@@ -23,6 +23,14 @@ def quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 
 
+def uniform(*values: ColumnOrName, seed: int = 0) -> Column:
+    """A number from 0 to under 1 that looks random, but follows from the values and the seed.
+
+    Unlike ``rand``, it is the same under any partitioning and in a retried task.
+    """
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / (1 << 53)
+
+
 def total(value: ColumnOrName, scale: int | None = None) -> Column:
     """The sum. With ``scale``, it is taken exactly at that many decimals and is a double."""
     if scale is None:

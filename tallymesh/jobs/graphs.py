@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymesh.operators.graph.triangles import triangle_vertex_colors
-from tallymesh.sources.files import read_records, require_separate, write_folder
-from tallymesh.sources.tables import SCHEMAS
+from tallymesh.sources.files import require_separate, write_folder
+from tallymesh.sources.tables import read_table
 
 
 def classify_triangles(spark: SparkSession, edges: str, colors: str, output: str) -> DataFrame:
     """Count the corner colours of each triangle, and return the result as written to ``output``."""
     require_separate(spark, [edges, colors], [output])
-    links = read_records(spark, edges, "parquet", SCHEMAS["graph_edges"])
-    vertex_colors = read_records(spark, colors, "parquet", SCHEMAS["vertex_colors"])
+    links = read_table(spark, edges, "graph_edges")
+    vertex_colors = read_table(spark, colors, "vertex_colors")
     return write_folder(triangle_vertex_colors(links, vertex_colors), output)

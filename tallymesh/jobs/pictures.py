@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymesh.operators.raster.paint import fill_triangles, raster_tile_pyramid
 from tallymesh.operators.raster.runs import defect
-from tallymesh.sources.files import read_records, require_separate, write_folder
-from tallymesh.sources.tables import SCHEMAS
+from tallymesh.sources.files import require_separate, write_folder
+from tallymesh.sources.tables import read_table
 
 
 def paint_shapes(spark: SparkSession, shapes: str, output: str, quarantine: str) -> DataFrame:
@@ -14,7 +14,7 @@ def paint_shapes(spark: SparkSession, shapes: str, output: str, quarantine: str)
     Shapes with a null coordinate or no area go to ``quarantine``. A rerun replaces both folders.
     """
     require_separate(spark, [shapes], [output, quarantine])
-    rows = read_records(spark, shapes, "parquet", SCHEMAS["shapes"])
+    rows = read_table(spark, shapes, "shapes")
     write_folder(rows.withColumn("reason", defect()).dropna(subset="reason"), quarantine)
     return write_folder(fill_triangles(rows), output)
 
@@ -22,5 +22,5 @@ def paint_shapes(spark: SparkSession, shapes: str, output: str, quarantine: str)
 def build_tile_pyramid(spark: SparkSession, shapes: str, output: str) -> DataFrame:
     """Write the zoomed-out levels of the picture, one subfolder per tile size, and return them."""
     require_separate(spark, [shapes], [output])
-    rows = read_records(spark, shapes, "parquet", SCHEMAS["shapes"])
+    rows = read_table(spark, shapes, "shapes")
     return write_folder(raster_tile_pyramid(rows), output, partition_by=["tile_size"])

@@ -2,13 +2,14 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh import settings
 from tallymesh.operators.pairs.counts import PAIR, valid_pairs
 from tallymesh.plans.joins import attach_summary, with_hot_keys
 from tallymesh.plans.scratch import materialize
+from tallymesh.sources.filesystem import replacing
 
 # Trees take a missing value as a level of its own, below every real one.
 _MISSING = -1.0
@@ -29,10 +30,11 @@ class NoLabelsError(ValueError):
     """There is no labelled flow to learn from."""
 
 
-def flow_features(flows: DataFrame) -> DataFrame:
+def flow_features(flows: DataFrame, wanted: Column | None = None) -> DataFrame:
     """Each valid flow once, as ``flow_id, received_at, hostile`` and an array of ``features``.
 
     The features describe the flow, its pair and its two addresses. None is derived from a label.
+    All flows shape these statistics, but only the ``wanted`` ones are returned.
     """
     used = materialize(
         valid_pairs(flows)
@@ -65,7 +67,8 @@ def flow_features(flows: DataFrame) -> DataFrame:
         context = attach_summary(context, addresses, [ip], f"{ip}_peers")
     names = [*_FLOW_FEATURES, *(name for name in context.columns if name not in PAIR)]
     values = (F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in names)
-    return busy_pairs.join(used, context, PAIR).select(
+    rows = used if wanted is None else used.where(wanted)
+    return busy_pairs.join(rows, context, PAIR).select(
         "flow_id", "received_at", "hostile", F.array(*values).alias("features")
     )
 
@@ -82,12 +85,13 @@ def train(features: DataFrame, model_path: str, seed: int = 1) -> None:
         labelCol="hostile", numTrees=30, maxDepth=8, minInstancesPerNode=5, seed=seed
     )
     model = forest.fit(_as_vectors(ordered.sortWithinPartitions("flow_id")))
-    model.write().overwrite().save(model_path)
+    with replacing(features.sparkSession, model_path) as folder:
+        model.save(f"{folder}/forest")
 
 
 def score(features: DataFrame, model_path: str) -> DataFrame:
     """Give each ``flow_id`` a ``score`` from 0 to 1 by the stored forest; higher is more hostile."""
-    model = RandomForestRegressionModel.load(model_path)
+    model = RandomForestRegressionModel.load(f"{model_path}/forest")
     scored = model.transform(_as_vectors(features.select("flow_id", "features")))
     return scored.select("flow_id", F.col("prediction").alias("score"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallymesh import settings
 from tallymesh.functions import times
 from tallymesh.models.holdout import cutoff
-from tallymesh.operators.graph.simple import Graph, simple_edges
+from tallymesh.operators.graph.simple import Graph, degrees, simple_edges
 from tallymesh.plans.running import with_position
 from tallymesh.plans.scratch import materialize, measure
 from tallymesh.sources.files import write_folder
@@ -69,8 +69,7 @@ def propose(
         .selectExpr("stack(2, a, b, degree_b, b, a, degree_a) AS (id, other_id, prior)", "score")
     )
     best = materialize(_top(scored, k))
-    short = graph.degrees.join(best.where(F.col("place") == k), "id", "anti")
-    through_hubs = _hub_candidates(arcs, short, k, hub_degree)
+    through_hubs = _hub_candidates(arcs, best.where(F.col("place") == k), k, hub_degree)
     merged = (
         best.unionByName(through_hubs, allowMissingColumns=True)
         .groupBy("id", "other_id", "prior")
@@ -89,7 +88,7 @@ def _arcs(graph: Graph) -> DataFrame:
     age = (times.to_micros(latest) - times.to_micros("added_at")) / times.DAY
     both = "stack(2, a, degree_a, b, degree_b, b, degree_b, a, degree_a)"
     return materialize(
-        graph.join_ends(graph.edges, graph.degrees)
+        graph.join_ends(graph.edges, degrees(graph.edges))
         .withColumn("age", age)
         .selectExpr(f"{both} AS (via, degree, id, own_degree)", "age")
     )
@@ -112,8 +111,8 @@ def _candidates(graph: Graph, arcs: DataFrame, hub_degree: int) -> DataFrame:
     )
 
 
-def _hub_candidates(arcs: DataFrame, vertices: DataFrame, k: int, hub_degree: int) -> DataFrame:
-    """For the given vertices, at least the ``k`` best candidates through each of their hubs."""
+def _hub_candidates(arcs: DataFrame, served: DataFrame, k: int, hub_degree: int) -> DataFrame:
+    """For vertices not ``served`` yet, at least the ``k`` best candidates through each of their hubs."""
     at_hubs = arcs.where(F.col("degree") > hub_degree)
     ranked = with_position(
         at_hubs.selectExpr("via", "id AS other_id", "own_degree AS prior"),
@@ -124,7 +123,7 @@ def _hub_candidates(arcs: DataFrame, vertices: DataFrame, k: int, hub_degree: in
     # A vertex can only rule out itself and its neighbours, so it need look no further down.
     ranks = F.sequence(F.lit(1), F.least(F.col("own_degree") + k, F.col("degree")))
     return (
-        at_hubs.join(vertices, "id", "semi")
+        at_hubs.join(served, "id", "anti")
         .select("id", "via", F.explode(ranks).alias("rank"))
         .join(ranked, ["via", "rank"])
         .where("id <> other_id")

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.functions import ipv4
-from tallymesh.operators.pairs.counts import PAIR, valid_pairs
+from tallymesh.operators.pairs.counts import PAIR, per_pair
 from tallymesh.operators.pairs.network import address_links
-from tallymesh.plans.joins import with_hot_keys
+from tallymesh.plans.joins import HotKeys
 from tallymesh.plans.scratch import materialize
 from tallymesh.sources.files import write_folder
 
@@ -37,7 +37,7 @@ _PRIOR_WEIGHT = 4.0
 
 def train(flows: DataFrame, model_path: str) -> None:
     """Store the known directed pairs and the counts of peers at each level."""
-    known = write_folder(address_links(flows).distinct(), f"{model_path}/known")
+    known = write_folder(address_links(flows).drop("n"), f"{model_path}/known")
     peers = known.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").distinct()
     counts = peers.select(_keys()).groupBy(*_KEY).agg(F.count("*").alias("n_peers"))
     write_folder(counts, f"{model_path}/counts")
@@ -52,14 +52,12 @@ def score(flows: DataFrame, model_path: str) -> DataFrame:
     known = read.schema(KNOWN_SCHEMA).parquet(f"{model_path}/known")
     counts = read.schema(COUNTS_SCHEMA).parquet(f"{model_path}/counts")
     new_pairs = materialize(
-        valid_pairs(flows)
-        .groupBy(*PAIR)
-        .agg(F.min("received_at").alias("first_seen"), F.count("*").alias("n"))
+        per_pair(flows, F.min("received_at").alias("first_seen"))
         .withColumns({"src": ipv4.to_number("src_ip"), "dst": ipv4.to_number("dst_ip")})
         .join(known, ["src", "dst"], "anti")
     )
     lookups = new_pairs.select(*PAIR, "first_seen", "n", _keys())
-    _, popular = with_hot_keys(lookups.groupBy(*_KEY).count(), _KEY, "count")
+    popular = HotKeys.from_sample(lookups, _KEY)
     n_all = counts.where("level = 'any_net'").agg(F.sum("n_peers")).first()[0] or 0
 
     def n(level: str) -> Column:

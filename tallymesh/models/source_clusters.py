@@ -1,10 +1,11 @@
 """Groups of source addresses that behave alike, by k-means."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh.operators.pairs.counts import PAIR, valid_pairs
+from tallymesh.operators.pairs.counts import pair_traffic
 from tallymesh.sources.files import write_folder
 
 FEATURES = ("log_flows", "log_targets", "log_bytes")
@@ -13,27 +14,17 @@ CENTRES_SCHEMA = "cluster INT, centre ARRAY<DOUBLE>"
 
 def source_features(flows: DataFrame) -> DataFrame:
     """Per source, log(1 + x) of its rows, its distinct destinations and its mean bytes."""
-    pairs = (
-        valid_pairs(flows)
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("n"),
-            F.count("n_bytes").alias("n_sized"),
-            F.sum(F.col("n_bytes").cast("double")).alias("bytes"),
-        )
-    )
     mean_bytes = F.coalesce(F.try_divide(F.sum("bytes"), F.sum("n_sized")), F.lit(0.0))
     measures = (F.sum("n"), F.count("*"), mean_bytes)
-    return pairs.groupBy("src_ip").agg(
-        *(F.log1p(measure).alias(name) for measure, name in zip(measures, FEATURES))
-    )
+    features = (F.log1p(measure).alias(name) for measure, name in zip(measures, FEATURES))
+    return pair_traffic(flows).groupBy("src_ip").agg(*features)
 
 
 def train(features: DataFrame, model_path: str, k: int = 8, seed: int = 1) -> None:
     """Learn up to ``k`` centres from :func:`source_features`, and store them as a table."""
     centres = []
     if not features.isEmpty():
-        points = features.select(F.array(*FEATURES).alias("features"))
+        points = features.select(array_to_vector(F.array(*FEATURES)).alias("features"))
         fitted = KMeans(k=k, seed=seed, maxIter=100, tol=0.005).fit(points)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     numbered = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("cluster", "centre")

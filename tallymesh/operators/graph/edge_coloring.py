@@ -5,6 +5,7 @@ import itertools
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallymesh.functions.numbers import uniform
 from tallymesh.operators.graph.simple import Graph
 from tallymesh.operators.graph.triangles import triangle_sides, triangles
 from tallymesh.plans.joins import HotKeys, with_hot_keys
@@ -37,8 +38,7 @@ def edge_coloring_few_monochrome(links: DataFrame, max_improvable: float = 0.01)
         few_enough = 4 * (score.mono_sides // 3) <= census.n
         if few_enough and score.improvable <= max_improvable * graph.n_edges:
             break
-        draw = F.pmod(F.xxhash64("a", "b", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-        flip = ((F.col("gain") > 0) & (draw < rate)).cast("int")
+        flip = ((F.col("gain") > 0) & (uniform("a", "b", seed=seed) < rate)).cast("int")
         flipped = edges.select("a", "b", F.col("color").bitwiseXOR(flip).alias("color"))
         trial, trial_score = _evaluate(found, flipped, crowded)
         if trial_score.mono_sides < score.mono_sides:

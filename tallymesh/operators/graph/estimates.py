@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh.operators.graph.simple import Graph
-from tallymesh.operators.graph.triangles import point_uphill, wedges_at
+from tallymesh.operators.graph.simple import Graph, pairs_among
+from tallymesh.operators.graph.triangles import fans, point_uphill
 from tallymesh.plans.scratch import measure
 
 # The first sample is sized for a graph in which one uphill wedge in this many is closed.
-_EXPECTED_WEDGES_PER_HIT = 10
+_EXPECTED_WEDGES_PER_HIT = 20
 
 
 def approx_triangle_count(links: DataFrame, min_hits: int = 3000) -> DataFrame:
@@ -20,31 +20,32 @@ def approx_triangle_count(links: DataFrame, min_hits: int = 3000) -> DataFrame:
     graph with fewer triangles than that is counted exactly.
     """
     graph = Graph.from_links(links)
-    fans, seen = measure(
-        point_uphill(graph)
-        .groupBy("low")
-        .agg(F.sort_array(F.collect_list("high")).alias("targets"), F.count("*").alias("size")),
-        n_wedges=F.sum(wedges_at("size")).cast("double"),
+    uphill, census = measure(
+        fans(point_uphill(graph)).selectExpr("low", "sort_array(targets) AS targets"),
+        n_wedges=F.sum(pairs_among("size(targets)")).cast("double"),
     )
-    stride = max(1, int((seen.n_wedges or 0) / (_EXPECTED_WEDGES_PER_HIT * min_hits)))
-    while (hits := _closed_wedges(fans, graph.edges, stride)) < min_hits and stride > 1:
-        stride = max(1, stride * max(hits, 1) // (2 * min_hits))
-    estimate = F.lit(hits * stride).cast("long")
-    return graph.degrees.agg(
-        F.lit(graph.n_edges).cast("long").alias("n_edges"),
-        F.coalesce(F.sum(wedges_at("degree")), F.lit(0)).cast("long").alias("n_wedges"),
-        estimate.alias("triangles_estimate"),
-    ).withColumn("transitivity", F.try_divide(3.0 * estimate, F.col("n_wedges")))
-
-
-def _closed_wedges(fans: DataFrame, edges: DataFrame, stride: int) -> int:
-    """Pair each target with every ``stride``-th later one, from a hashed start, and count edges."""
-    sample = (
-        fans.select("*", F.posexplode("targets").alias("place", "a"))
+    stride = max(1, int((census.n_wedges or 0) / (_EXPECTED_WEDGES_PER_HIT * min_hits)))
+    while True:
+        closed, seen = measure(_closed_wedges(uphill, graph.edges, stride), hits=F.sum("n"))
+        hits = seen.hits or 1
+        if hits >= min_hits or stride == 1:
+            break
+        stride = max(1, stride * hits // (2 * min_hits))
+    return closed.selectExpr(
+        f"{graph.n_edges}L AS n_edges",
+        f"{graph.n_wedges}L AS n_wedges",
+        f"coalesce(sum(n), 0) * {stride} AS triangles_estimate",
+    ).withColumn("transitivity", F.expr("try_divide(3D * triangles_estimate, n_wedges)"))
+
+
+def _closed_wedges(uphill: DataFrame, edges: DataFrame, stride: int) -> DataFrame:
+    """Pair each target with every ``stride``-th later one, from a hashed start; keep the edges."""
+    return (
+        uphill.select("*", F.posexplode("targets").alias("place", "a"))
         .withColumn("start", F.expr(f"place + 1 + pmod(xxhash64(low, a), {stride}L)"))
-        .where(F.col("start") < F.col("size"))
-        .withColumn("partner", F.expr(f"explode(sequence(start, size - 1, {stride}L))"))
+        .where("start < size(targets)")
+        .withColumn("partner", F.expr(f"explode(sequence(start, size(targets) - 1, {stride}L))"))
         .groupBy("a", F.expr("targets[int(partner)]").alias("b"))
         .agg(F.count("*").alias("n"))
+        .join(edges, ["a", "b"])
     )
-    return sample.join(edges, ["a", "b"]).agg(F.sum("n")).first()[0] or 0

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallymesh.plans.joins import HotKeys
 from tallymesh.plans.scratch import measure
 
+# Most vertices have at most this many neighbours, and need no special care.
+LIGHT_DEGREE = 16
+
 
 def simple_edges(links: DataFrame, *aggregates: Column) -> DataFrame:
     """Links ``src, dst`` as distinct edges ``a < b``, with aggregates over each edge's reports.
@@ -24,15 +27,30 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (id, other)")
 
 
+def degrees(edges: DataFrame) -> DataFrame:
+    """Each vertex ``id`` of distinct edges ``a, b``, with its ``degree``."""
+    return both_directions(edges).groupBy("id").agg(F.count("*").alias("degree"))
+
+
+def pairs_among(count: str) -> Column:
+    """The ways to choose two of ``count`` things, as a decimal that cannot overflow."""
+    return F.expr(f"CAST({count} div 2 AS DECIMAL(18, 0)) * ({count} - 1 + {count} % 2)")
+
+
 @dataclass(frozen=True)
 class Graph:
-    """Materialized ``edges`` (``a < b``) and ``degrees`` (``id, degree``), and the hubs."""
+    """Materialized ``edges`` (``a < b``), and what one count of their degrees tells.
+
+    ``heavy`` has the ``id`` and ``degree`` of the few vertices above ``LIGHT_DEGREE``, and ``hubs``
+    are those among them whose edges fit no task. A wedge is two edges that meet at a vertex.
+    """
 
     edges: DataFrame
-    degrees: DataFrame
+    heavy: DataFrame
     hubs: HotKeys
     n_edges: int
     n_vertices: int
+    n_wedges: int
 
     @classmethod
     def from_links(cls, links: DataFrame) -> "Graph":
@@ -43,20 +61,22 @@ class Graph:
     def from_edges(cls, edges: DataFrame) -> "Graph":
         """The graph of distinct edges ``a < b``, which may have further columns."""
         edges, counted = measure(edges, n=F.count("*"))
-        degrees, seen = measure(
-            both_directions(edges).groupBy("id").agg(F.count("*").alias("degree")),
+        heavy, seen = measure(
+            degrees(edges),
+            keep=F.col("degree") > LIGHT_DEGREE,
             n=F.count("*"),
             largest=F.max("degree"),
+            n_wedges=F.sum(pairs_among("degree")).cast("string"),
         )
-        hubs = HotKeys.find(degrees, ["id"], "degree", seen.largest)
-        return cls(edges, degrees, hubs, counted.n, seen.n)
+        hubs = HotKeys.from_counts(heavy, ["id"], "degree", seen.largest)
+        return cls(edges, heavy, hubs, counted.n, seen.n, int(seen.n_wedges or 0))
 
-    def join_ends(self, edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    def join_ends(self, edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
         """Add each column ``x`` of ``vertices`` to the edges, as ``x_a`` and ``x_b``.
 
-        Edges with an end that is no ``id`` of ``vertices`` are dropped.
+        An end that is no ``id`` of ``vertices`` drops its edge, or gets nulls if ``how`` is left.
         """
         for end in "ab":
             names = [end if name == "id" else f"{name}_{end}" for name in vertices.columns]
-            edges = self.hubs.join(edges, vertices.toDF(*names), [end])
+            edges = self.hubs.join(edges, vertices.toDF(*names), [end], how)
         return edges

@@ -1,11 +1,13 @@
 """Find the triangles of a graph, and classify them by colour.
 
 Every edge is pointed at its end of higher degree (Schank and Wagner 2005; Suri and Vassilvitskii
-2011). In a graph of m edges no vertex then points at more than sqrt(2m) others, hubs included, so
-its targets fit in one array. A triangle is found once, as a common target of both ends of an
-edge, and pairs of neighbours are never written out.
+2011). In a graph of m edges no vertex then points at more than about sqrt(2m) others, hubs
+included, so its targets fit in one array, its *fan*. A triangle is found once, as a common target
+of both ends of an edge, and pairs of neighbours are never written out.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,28 +16,45 @@ from tallymesh.operators.graph.simple import Graph, simple_edges
 from tallymesh.plans.scratch import materialize
 
 
-def point_uphill(graph: Graph, vertices: DataFrame | None = None) -> DataFrame:
-    """The edges with their ends' columns, and the ends as ``low`` and ``high`` by degree."""
-    a_is_low = F.col("degree_a") <= F.col("degree_b")
-    return graph.join_ends(graph.edges, vertices or graph.degrees).withColumns(
-        {
-            "low": F.when(a_is_low, F.col("a")).otherwise(F.col("b")),
-            "high": F.when(a_is_low, F.col("b")).otherwise(F.col("a")),
-        }
+def point_uphill(graph: Graph) -> DataFrame:
+    """The edges with their ends as ``low`` and ``high``, and the ``height`` of the latter.
+
+    Vertices are ordered by height, then id. The height is the degree of a heavy vertex and 0 for
+    the rest, so only the small table of heavy vertices is joined.
+    """
+    ranked = graph.join_ends(graph.edges, graph.heavy, "left").fillna(0, ["degree_a", "degree_b"])
+    return ranked.selectExpr(
+        *graph.edges.columns,
+        "if(degree_a <= degree_b, a, b) AS low",
+        "if(degree_a <= degree_b, b, a) AS high",
+        "greatest(degree_a, degree_b) AS height",
+    )
+
+
+def fans(arcs: DataFrame, labelled: bool = False) -> DataFrame:
+    """Per vertex ``low``, its ``targets`` from the lowest up, and perhaps the arcs' ``labels``."""
+    arc = F.struct("height", "high", *(["label"] if labelled else []))
+    # A fan's work grows with the square of its size, so tasks are not merged by input size.
+    return (
+        arcs.where("low IS NOT NULL")
+        .repartition(settings.shuffle_partitions(arcs.sparkSession), "low")
+        .groupBy("low")
+        .agg(F.sort_array(F.collect_list(arc)).alias("arcs"))
+        .selectExpr("low", "arcs.high AS targets", *(["arcs.label AS labels"] if labelled else []))
     )
 
 
 def triangles(graph: Graph) -> DataFrame:
     """Each triangle once, as ``a < b < c``."""
-    fans = point_uphill(graph).groupBy("low").agg(F.collect_list("high").alias("targets"))
-    return _close_fans(graph, fans).select(*_sorted_corners())
+    plain = fans(point_uphill(graph))
+    return _close(graph, plain, plain).select(*_sorted_corners())
 
 
 def triangles_with_side_labels(graph: Graph) -> DataFrame:
     """Each triangle with the ``label`` of its three edges, in no fixed order, as ``labels``."""
-    closed = _close_fans(graph, _labelled_fans(point_uphill(graph)))
-    labels = [_label("low", "middle"), _label("low", "high"), _label("middle", "high")]
-    return closed.select(*_sorted_corners(), F.array(*labels).alias("labels"))
+    labelled = fans(point_uphill(graph), labelled=True)
+    labels = F.array("middle_label", _label_of_high("low"), _label_of_high("middle"))
+    return _close(graph, labelled, labelled).select(*_sorted_corners(), labels.alias("labels"))
 
 
 def triangles_with_corner_labels(graph: Graph, labels: DataFrame) -> DataFrame:
@@ -43,16 +62,12 @@ def triangles_with_corner_labels(graph: Graph, labels: DataFrame) -> DataFrame:
 
     The labels travel with the edges, so the far larger table of triangles is never joined.
     """
-    vertices = materialize(graph.degrees.join(labels.where(F.col("label").isNotNull()), "id"))
-    arcs = point_uphill(graph, vertices).selectExpr(
-        "low",
-        "high",
-        "if(low = a, label_a, label_b) AS own_label",
-        "if(high = a, label_a, label_b) AS label",
-    )
-    closed = _close_fans(graph, _labelled_fans(arcs, "own_label"))
-    corners = [F.col("low_own_label"), F.col("middle_own_label"), _label("low", "high")]
-    return closed.select(*_sorted_corners(), F.array(*corners).alias("labels"))
+    known = materialize(labels.select("id", "label").dropna())
+    arcs = point_uphill(graph).select("low", "high", "height")
+    to_labelled = graph.hubs.join(arcs, known.toDF("high", "label"), ["high"])
+    labelled = fans(to_labelled, labelled=True).join(known.toDF("low", "low_label"), "low")
+    corners = F.array("low_label", "middle_label", _label_of_high("low"))
+    return _close(graph, labelled, fans(arcs)).select(*_sorted_corners(), corners.alias("labels"))
 
 
 def triangle_sides(found: DataFrame) -> DataFrame:
@@ -60,36 +75,26 @@ def triangle_sides(found: DataFrame) -> DataFrame:
     return found.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, apex)")
 
 
-def _labelled_fans(arcs: DataFrame, *vertex_columns: str) -> DataFrame:
-    return (
-        arcs.groupBy("low", *vertex_columns)
-        .agg(F.collect_list(F.struct("high", "label")).alias("arcs"))
-        .selectExpr("low", *vertex_columns, "arcs.high AS targets", "arcs.label AS labels")
-    )
-
-
-def _close_fans(graph: Graph, fans: DataFrame) -> DataFrame:
-    """Triangles ``low, middle, high``, with the fan columns of the first two under their prefix."""
-    fans = materialize(fans)
-
-    def seen_from(corner: str) -> DataFrame:
-        return fans.toDF(corner, *(f"{corner}_{name}" for name in fans.columns[1:]))
-
-    # A fan's work grows with the square of its size, so fans are not left to split by file size.
-    width = settings.shuffle_partitions(fans.sparkSession)
+def _close(graph: Graph, lows: DataFrame, middles: DataFrame) -> DataFrame:
+    """Triangles ``low, middle, high``: each target of a fan is sent the targets above it."""
+    arrays = [name for name in ("targets", "labels") if name in lows.columns]
     arcs = (
-        seen_from("low")
-        .where(F.size("low_targets") > 1)
-        .repartition(width, "low")
-        .withColumn("middle", F.explode("low_targets"))
+        lows.selectExpr("*", "posexplode(slice(targets, 1, size(targets) - 1)) AS (place, middle)")
+        .selectExpr(
+            "*",
+            *(f"slice({name}, place + 2, size({name})) AS low_{name}" for name in arrays),
+            *(["labels[place] AS middle_label"] if "labels" in arrays else []),
+        )
+        .drop("place", *arrays)
     )
-    return graph.hubs.join(arcs, seen_from("middle"), ["middle"]).withColumn(
+    middles = middles.toDF("middle", *(f"middle_{name}" for name in middles.columns[1:]))
+    return graph.hubs.join(arcs, middles, ["middle"]).withColumn(
         "high", F.explode(F.array_intersect("low_targets", "middle_targets"))
     )
 
 
-def _label(fan: str, target: str) -> Column:
-    return F.expr(f"element_at({fan}_labels, int(array_position({fan}_targets, {target})))")
+def _label_of_high(fan: str) -> Column:
+    return F.expr(f"element_at({fan}_labels, int(array_position({fan}_targets, high)))")
 
 
 def _sorted_corners() -> list[Column]:
@@ -128,18 +133,20 @@ def triangle_edge_colors(links: DataFrame) -> DataFrame:
 
 
 def vertex_triangle_counts(links: DataFrame) -> DataFrame:
-    """Per vertex, its degree, its triangles and the share of its neighbour pairs that are linked."""
+    """Per vertex, its degree, its triangles, and the share of its neighbour pairs that is linked."""
     graph = Graph.from_links(links)
-    corners = triangles(graph).selectExpr("stack(3, a, b, c) AS id")
+    ends = graph.edges.selectExpr("stack(2, a, b) AS id", "false AS is_corner")
+    corners = triangles(graph).selectExpr("stack(3, a, b, c) AS id", "true AS is_corner")
     degree = F.col("degree")
-    neighbor_pairs = degree / 2 * (degree - 1)
+    clustering = F.when(degree > 1, F.col("n_triangles") / (degree / 2 * (degree - 1)))
     return (
-        graph.degrees.unionByName(corners, allowMissingColumns=True)
+        ends.union(corners)
         .groupBy("id")
-        .agg(F.max(degree).alias("degree"), F.count_if(degree.isNull()).alias("n_triangles"))
-        .withColumn(
-            "clustering", F.when(degree > 1, F.col("n_triangles") / neighbor_pairs).otherwise(0.0)
+        .agg(
+            F.count_if(~F.col("is_corner")).alias("degree"),
+            F.count_if("is_corner").alias("n_triangles"),
         )
+        .withColumn("clustering", clustering.otherwise(0.0))
     )
 
 
@@ -147,27 +154,17 @@ def two_color_triangle_census(links: DataFrame) -> DataFrame:
     """Count all vertex triples by their red sides, where linked pairs are red and others blue.
 
     Only red triangles are searched for. The other three counts follow from the numbers of
-    vertices, edges and two-edge paths (Goodman 1959), so the blue graph is never built.
+    vertices, edges and wedges (Goodman 1959), so the blue graph is never built.
     """
     graph = Graph.from_links(links)
-    v = graph.n_vertices
-    triples, edges_with_a_third = v * (v - 1) * (v - 2) // 6, graph.n_edges * (v - 2)
-    totals = (
-        graph.degrees.select(wedges_at("degree").alias("wedges"))
-        .unionByName(triangles(graph).select("a"), allowMissingColumns=True)
-        .agg(F.coalesce(F.sum("wedges"), F.lit(0)).alias("wedges"), F.count("a").alias("red"))
-        .withColumns({name: F.col(name).cast("decimal(38, 0)") for name in ("wedges", "red")})
-    )
-    return totals.selectExpr(
+    triples, wedges = math.comb(graph.n_vertices, 3), graph.n_wedges
+    edges_with_a_third = graph.n_edges * (graph.n_vertices - 2)
+    red = triangles(graph).agg(F.count("*").cast("decimal(38, 0)").alias("red"))
+    return red.selectExpr(
         f"""posexplode(array(
-            {triples - edges_with_a_third}BD + wedges - red,
-            {edges_with_a_third}BD - 2 * wedges + 3 * red,
-            wedges - 3 * red,
+            {triples - edges_with_a_third + wedges}BD - red,
+            {edges_with_a_third - 2 * wedges}BD + 3 * red,
+            {wedges}BD - 3 * red,
             red
         )) AS (n_red, n_triangles)"""
     )
-
-
-def wedges_at(degree: str) -> Column:
-    """The pairs of edges that meet at a vertex, as a decimal that cannot overflow."""
-    return F.expr(f"CAST({degree} div 2 AS DECIMAL(18, 0)) * ({degree} - 1 + {degree} % 2)")

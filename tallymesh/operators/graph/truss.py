@@ -1,39 +1,60 @@
-"""The tightly knit core of a graph, in which every edge lies in at least two triangles."""
+"""The tightly knit core of a graph, in which every edge lies in at least two triangles.
 
+Triangles are searched once and not kept. An edge stores their count and the XOR of their third
+corners, which names the last triangle when the count has dropped to 1. Peeling that triangle may
+loosen further edges. Each task follows such chains as far as its own edges reach, so a pass over
+the cluster is needed only where a chain moves on to another task.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh import settings
 from tallymesh.operators.graph.triangles import list_triangles, triangle_sides
-from tallymesh.plans.scratch import materialize, measure
+from tallymesh.plans.scratch import measure
+from tallymesh.plans.tasks import map_chunks, shipped
+
+# Edges whose first ends agree but for this many low bits are stored together.
+_RUN_BITS = 14
 
 
 def triangle_truss(links: DataFrame) -> DataFrame:
     """The core's edges ``a < b``, each with the number of core triangles that ``support`` it.
 
-    Triangles are searched once and not kept. An edge stores their count and the XOR of their
-    third corners, which names the last triangle when the count has dropped to 1. While the peeled
-    triangles are few, a pass scans the edges against them without shuffling or rewriting edges.
+    While the peeled triangles are few, a pass scans the edges against a broadcast of them,
+    without shuffling or rewriting edges.
     """
-    small = settings.rows_per_task(links.sparkSession)
-    base = materialize(_tally(list_triangles(links)))
-    edges, peeled, n_peeled = base, None, 0
+    few = settings.rows_per_task(links.sparkSession) // 8
+    stored = _store(_tally(list_triangles(links)))
+    edges, peeled, n_peeled = stored, None, 0
     while True:
-        found = (
-            edges.where(F.col("support") == 1)
-            .select(F.sort_array(F.array("a", "b", "apexes")).alias("corners"))
-            .selectExpr("corners[0] AS a", "corners[1] AS b", "corners[2] AS c")
-        )
+        found = map_chunks(edges, _peel_chunk, "a BIGINT, b BIGINT, c BIGINT")
         peeled, seen = measure(
-            (found.unionByName(peeled) if n_peeled else found).distinct(), n=F.count("*")
+            (found.union(peeled) if n_peeled else found).distinct(), n=F.count("*")
         )
         if seen.n == n_peeled:
             return edges.select("a", "b", "support")
-        if seen.n <= small:
-            edges, n_peeled = _without(base, F.broadcast(_tally(peeled))), seen.n
+        if seen.n <= few:
+            edges, n_peeled = _without(stored, F.broadcast(_tally(peeled))), seen.n
         else:
-            base = materialize(_without(base, _tally(peeled)))
-            edges, n_peeled = base, 0
+            stored = _store(_without(stored, _tally(peeled)))
+            edges, n_peeled = stored, 0
+
+
+def _store(edges: DataFrame) -> DataFrame:
+    """Materialize edges with close ids side by side, to be read by as few tasks as they fill."""
+    stored, seen = measure(
+        edges.withColumn("run", F.shiftright("a", _RUN_BITS))
+        .hint("rebalance", "run")
+        .sortWithinPartitions("a")
+        .drop("run"),
+        n=F.count("*"),
+    )
+    return stored.coalesce(max(1, math.ceil(seen.n / settings.rows_per_task(edges.sparkSession))))
 
 
 def _tally(triangles: DataFrame) -> DataFrame:
@@ -55,3 +76,25 @@ def _without(edges: DataFrame, lost: DataFrame) -> DataFrame:
         )
         .where(F.col("support") > 0)
     )
+
+
+@shipped
+def _peel_chunk(edges: pa.Table) -> pa.Table:
+    """The triangles that these edges alone prove to be outside the core."""
+    loose = np.flatnonzero(edges["support"].to_numpy() == 1).tolist()
+    peeled = []
+    if loose:
+        a, b, support, apexes = (column.to_numpy().tolist() for column in edges.columns)
+        rows = dict(zip(zip(a, b), range(len(edges))))
+    while loose:
+        row = loose.pop()
+        if support[row] != 1:
+            continue
+        x, y, z = sorted((a[row], b[row], apexes[row]))
+        peeled.append((x, y, z))
+        for side, apex in (((x, y), z), ((x, z), y), ((y, z), x)):
+            if side in rows:
+                support[rows[side]] -= 1
+                apexes[rows[side]] ^= apex
+                loose.append(rows[side])
+    return pa.table(list(np.array(peeled, np.int64).reshape(-1, 3).T), names=["a", "b", "c"])

@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh.operators.graph.simple import Graph, both_directions
+from tallymesh.operators.graph.simple import Graph, both_directions, degrees
 from tallymesh.plans.scratch import materialize, measure
 from tallymesh.plans.tasks import shipped
 
-BLOCK_ROWS = 16_384
+BLOCK_ROWS = 65_536
 
 
 def graph_vertex_coloring(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -48,7 +48,7 @@ def graph_vertex_coloring(links: DataFrame, block_rows: int = BLOCK_ROWS) -> Dat
         limits, still_open = measure(_remaining(graph, limits, bids), n=F.count("other"))
         n_vertices, n_edges = lost.n, still_open.n // 2
     colors = reduce(DataFrame.unionByName, (part.select("id", "color") for part in settled))
-    return graph.degrees.join(colors, "id")
+    return degrees(graph.edges).join(colors, "id")
 
 
 def _bids(limits: DataFrame, n_blocks: int, seed: int) -> DataFrame:
@@ -74,20 +74,22 @@ def _bids(limits: DataFrame, n_blocks: int, seed: int) -> DataFrame:
 @shipped
 def _color_block(facts: pa.Table) -> pa.Table:
     """Each vertex's bid. A lower ``claim`` wins: -1 if final, and otherwise the block's number."""
-    neighbors, taken, exposed = defaultdict(list), defaultdict(set), set()
-    columns = (facts[name].to_pylist() for name in ("id", "other", "taken", "exposed"))
-    for vertex, other, color, is_exposed in zip(*columns):
-        neighbors[vertex].append(other)
-        taken[vertex].add(color)
-        if is_exposed:
-            exposed.add(vertex)
+    neighbors, taken = defaultdict(list), defaultdict(list)
+    for name, lists in (("other", neighbors), ("taken", taken)):
+        known = facts.select(["id", name]).drop_null()
+        for vertex, value in zip(*(column.to_numpy().tolist() for column in known.columns)):
+            lists[vertex].append(value)
+    ids = facts["id"].to_numpy()
+    exposed = set(ids[facts["exposed"].to_numpy()].tolist())
+    order = sorted(set(ids.tolist()), key=lambda v: (v in exposed, -len(neighbors[v]), v))
     final, colors = {}, []
-    order = sorted(neighbors, key=lambda v: (v in exposed, -len(neighbors[v]), v))
     for vertex in order:
-        used = taken[vertex].union(map(final.get, neighbors[vertex]))
-        colors.append(next(color for color in itertools.count() if color not in used))
+        used, color = {*taken[vertex], *map(final.get, neighbors[vertex])}, 0
+        while color in used:
+            color += 1
+        colors.append(color)
         if vertex not in exposed:
-            final[vertex] = colors[-1]
+            final[vertex] = color
     block = facts["block"][0].as_py()
     claims = [block if vertex in exposed else -1 for vertex in order]
     return pa.table({"id": order, "color": pa.array(colors, pa.int32()), "claim": claims})

@@ -1,7 +1,5 @@
 """Which readings take part in a mean, and how corrections change them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +18,14 @@ def timed_readings(readings: DataFrame) -> DataFrame:
     return finite_readings(readings).where(F.col("measured_at").isNotNull())
 
 
-def once_each(readings: DataFrame, *columns: str) -> DataFrame:
-    """The given columns of each ``reading_id`` once. Redelivered readings are exact copies."""
-    return readings.select("reading_id", *columns).distinct()
-
+def once_each(readings: DataFrame, *columns: str, copies: str | None = None) -> DataFrame:
+    """The given columns of each ``reading_id`` once. Redelivered readings are exact copies.
 
-def value_counts(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's distinct finite values, with their number of rows as ``weight``."""
-    return finite_readings(readings).groupBy(*keys, "val").agg(F.count("*").alias("weight"))
+    ``copies`` names a further column for the number of rows that each reading had.
+    """
+    if copies:
+        return readings.groupBy("reading_id", *columns).agg(F.count("*").alias(copies))
+    return readings.select("reading_id", *columns).distinct()
 
 
 def latest_fixes(fixes: DataFrame) -> DataFrame:

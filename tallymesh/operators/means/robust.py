@@ -1,20 +1,20 @@
-"""Means that withstand outliers, and the outliers themselves. All results are exact."""
+"""The trimmed mean and the median, and the readings far from their mean. All are exact."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh import settings
 from tallymesh.functions.numbers import quotient, sample_deviation
-from tallymesh.operators.means.readings import SERIES, finite_readings, once_each, value_counts
-from tallymesh.plans.joins import HotKeys, attach_summary, join_null_safe, with_hot_keys
+from tallymesh.operators.means.readings import SERIES, finite_readings, once_each
+from tallymesh.plans.joins import HotKeys, attach_summary
 from tallymesh.plans.running import with_running_total
-from tallymesh.plans.scratch import materialize, measure
-from tallymesh.plans.tasks import shipped
+from tallymesh.plans.scratch import measure
+
+# The quantile sketch is off by at most 1 / _ACCURACY of the ranks; brackets allow four times that.
+_ACCURACY = 4000
+_MARGIN = 4 / _ACCURACY
 
 
 def trimmed_mean(
@@ -22,28 +22,51 @@ def trimmed_mean(
 ) -> DataFrame:
     """Per group, the median, and the mean without the lowest and the highest ``percent``.
 
-    Distinct values are ranked by a distributed sort, so a group may be of any size.
+    No group is sorted. A first scan brackets the three cuts by a quantile sketch, and a second
+    sums up the stretches between the brackets. Only the values inside them are ranked.
     """
     if not 0 <= percent < 50:
         raise ValueError("percent must be from 0 to 49.")
-    counts = materialize(value_counts(readings, keys))
-    sizes = counts.groupBy(*keys).agg(F.sum("weight").alias("n"), F.count("*").alias("n_values"))
-    ranked = with_running_total(counts, keys, ["val"], "weight", "last_rank")
+    values = finite_readings(readings).select(*keys, "val")
+    cuts = (percent / 100, 0.5, 1 - percent / 100)
+    shares = [min(max(cut + side * _MARGIN, 0.0), 1.0) for cut in cuts for side in (-1, 1)]
+    groups, seen = measure(
+        values.groupBy(*keys).agg(
+            F.count("*").alias("n"), F.percentile_approx("val", shares, _ACCURACY).alias("ends")
+        ),
+        largest=F.max("n"),
+    )
+    hot = HotKeys.from_counts(groups, keys, "n", seen.largest)
+    cells = _fold_between_brackets(hot.join(values, groups, keys, null_safe=True), [*keys, "n"])
+    most_cells = (seen.largest or 0) * len(shares) * (_MARGIN + 1 / _ACCURACY)
+    sliced = most_cells > settings.rows_per_task(readings.sparkSession)
+    ranked = with_running_total(cells, keys, ["lowest"], "weight", "last_rank", sliced)
     n, last_rank = F.col("n"), F.col("last_rank")
 
     def mean_without(k: Column) -> Column:
         """The mean of the values ranked from k + 1 to n - k."""
         inside = F.least(last_rank, n - k) - F.greatest(last_rank - F.col("weight"), k)
-        return F.sum(F.when(inside > 0, F.col("val") * inside)) / (n - 2 * k)
+        return F.sum(F.when(inside > 0, F.col("mean") * inside)) / (n - 2 * k)
 
     n_cut = quotient(n * percent, 100)
+    return ranked.groupBy(*keys, "n").agg(
+        (n - 2 * n_cut).alias("n_kept"),
+        mean_without(n_cut).alias("trimmed_mean"),
+        mean_without(quotient(n - 1, 2)).alias("median"),
+    )
+
+
+def _fold_between_brackets(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per distinct value inside a bracket, and one per stretch outside of them."""
+    in_bracket = " OR ".join(f"val BETWEEN ends[{i}] AND ends[{i + 1}]" for i in (0, 2, 4))
+    stretch = " + ".join(f"int(val > ends[{i}])" for i in (0, 2, 4))
     return (
-        attach_summary(ranked, sizes, keys, "n_values")
-        .groupBy(*keys, "n")
+        values.selectExpr("*", f"if({in_bracket}, val, NULL) AS exact", f"{stretch} AS stretch")
+        .groupBy(*keys, "stretch", "exact")
         .agg(
-            (n - 2 * n_cut).alias("n_kept"),
-            mean_without(n_cut).alias("trimmed_mean"),
-            mean_without(quotient(n - 1, 2)).alias("median"),
+            F.count("*").alias("weight"),
+            F.min("val").alias("lowest"),
+            F.coalesce("exact", F.avg("val")).alias("mean"),
         )
     )
 
@@ -57,90 +80,21 @@ def mean_outliers(
         return F.try_divide(F.col(value) - F.col("mean"), F.col("deviation"))
 
     used = finite_readings(readings).select("reading_id", *keys, "val")
-    spreads = _spread(once_each(used, *keys, "val"), keys)
+    spreads = (
+        once_each(used, *keys, "val", copies="n_rows")
+        .groupBy(*keys)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.avg("val").alias("mean"),
+            sample_deviation("val").alias("deviation"),
+            F.min("val").alias("lowest"),
+            F.max("val").alias("highest"),
+        )
+    )
     suspects = spreads.where((z("highest") > limit) | (z("lowest") < -limit))
     return (
-        attach_summary(used, suspects, keys, "n_values")
+        attach_summary(used, suspects, keys, "n_rows")
         .select("reading_id", *keys, "val", "mean", z("val").alias("z"))
         .where(F.abs("z") > limit)
         .distinct()
     )
-
-
-def _spread(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("n_values"),
-        F.avg("val").alias("mean"),
-        sample_deviation("val").alias("deviation"),
-        F.min("val").alias("lowest"),
-        F.max("val").alias("highest"),
-    )
-
-
-def clipped_mean(
-    readings: DataFrame, keys: Sequence[str] = SERIES, limit: float = 3.0
-) -> DataFrame:
-    """Per series, the mean after discarding values beyond ``limit`` deviations until none is.
-
-    A series that fits a task is finished there after one shuffle. Larger ones are clipped by
-    repeated aggregation, with their rows spread over the cluster.
-    """
-    values = finite_readings(readings).select(*keys, "val")
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("n"))
-    large, hot = with_hot_keys(
-        sizes.where(F.col("n") > settings.rows_per_task(readings.sparkSession)), keys, "n"
-    )
-    if hot.shares is None:
-        return _clip_in_tasks(values, keys, limit)
-    small_series = hot.join(values, large, keys, "anti")
-    large_series = materialize(hot.join(values, large, keys))
-    return _clip_in_tasks(small_series, keys, limit).unionByName(
-        _clip_by_aggregation(large_series, keys, limit, hot)
-    )
-
-
-def _clip_in_tasks(values: DataFrame, keys: Sequence[str], limit: float) -> DataFrame:
-    clip = F.arrow_udf(partial(_clip, limit=limit), "n_kept BIGINT, mean DOUBLE")
-    return (
-        values.groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.sort_array(F.collect_list("val")).alias("values"))
-        .withColumn("clipped", clip("values"))
-        .select(*keys, "n", "clipped.*")
-    )
-
-
-@shipped
-def _clip(series, limit):
-    """Clip a whole Arrow batch of value lists at once, dropping each list when it is stable."""
-    values, owner = series.flatten().to_numpy(), series.value_parent_indices().to_numpy()
-    n_kept, means = np.zeros(len(series), np.int64), np.zeros(len(series))
-    while len(values):
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        n = np.diff(starts, append=len(values))
-        mean = np.add.reduceat(values, starts) / n
-        n_kept[owner[starts]], means[owner[starts]] = n, mean
-        distance = np.abs(values - np.repeat(mean, n))
-        deviation = np.sqrt(np.add.reduceat(distance**2, starts) / np.maximum(n - 1, 1))
-        outside = distance > np.repeat(np.where(deviation > 0, limit * deviation, np.inf), n)
-        go_on = np.repeat(np.logical_or.reduceat(outside, starts), n) & ~outside
-        values, owner = values[go_on], owner[go_on]
-    return pa.StructArray.from_arrays([n_kept, means], ["n_kept", "mean"])
-
-
-def _clip_by_aggregation(
-    values: DataFrame, keys: Sequence[str], limit: float, hot: HotKeys
-) -> DataFrame:
-    """The values left of a series always form an interval, so a pass only narrows two bounds."""
-    reach = F.when(F.col("deviation") > 0, limit * F.col("deviation"))
-    low = F.greatest(F.col("lowest"), F.col("mean") - reach)
-    high = F.least(F.col("highest"), F.col("mean") + reach)
-    shrinks = (low > F.col("lowest")) | (high < F.col("highest"))
-    kept, stable = values, []
-    while True:
-        spreads, seen = measure(_spread(kept, [*keys, "n"]), n_open=F.count_if(shrinks))
-        n_kept = F.col("n_values").alias("n_kept")
-        stable.append(spreads.where(~shrinks).select(*keys, "n", n_kept, "mean"))
-        if not seen.n_open:
-            return reduce(DataFrame.unionByName, stable)
-        bounds = spreads.where(shrinks).select(*keys, low.alias("low"), high.alias("high"))
-        kept = hot.join(values, bounds, keys).where("val BETWEEN low AND high")

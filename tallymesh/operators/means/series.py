@@ -1,7 +1,7 @@
 """Means that depend on the order of a series in time.
 
-One series may hold a large share of all readings, so none is sorted as a whole. Readings are
-sorted within short time slots, and only the one summary row of each slot is sorted per series.
+One series may hold a large share of all readings, so no large one is sorted as a whole. Its
+readings are sorted within short time slots, and only one summary row per slot is sorted per series.
 """
 
 from collections.abc import Sequence
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymesh.functions import times
-from tallymesh.operators.means.readings import SERIES, once_each, timed_readings
-from tallymesh.plans.joins import attach_summary
+from tallymesh.operators.means.readings import SERIES, timed_readings
+from tallymesh.plans.joins import attach_summary, split_by_group_size
 from tallymesh.plans.scratch import materialize
 
 _SLOT = 5 * times.MINUTE
@@ -67,40 +67,49 @@ def time_weighted_mean(
 def moving_mean(readings: DataFrame, keys: Sequence[str] = SERIES, hours: int = 24) -> DataFrame:
     """Per reading, ``n`` and ``mean`` of its series' readings that are less than ``hours`` older.
 
-    A window is the tail of one slot, a stretch of whole slots and the head of the reading's own
-    slot. Heads and tails are running sums, so the cost does not grow with the window, and nothing
-    is subtracted, so a spike leaves no error behind once it has passed.
+    A series that fits a task takes a single shuffle. In larger ones, readings with equal times
+    are folded first, and get their common result by a join.
     """
     if hours < 1:
         raise ValueError("The window must last an hour at least.")
-    used = materialize(once_each(timed_readings(readings), *keys, "measured_at", "val"))
-    instants = used.groupBy(*keys, "measured_at").agg(
-        F.count("*").alias("count"), F.sum("val").alias("total")
-    )
-    windows = _trailing_sums(instants, keys, hours * times.HOUR)
-    return attach_summary(used.drop("val"), windows, [*keys, "measured_at"], "count").select(
-        "reading_id", *keys, "measured_at", "n", "mean"
-    )
-
-
-def _trailing_sums(instants: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
-    """To rows with a ``count`` and ``total``, add ``n`` and ``mean`` over the trailing span."""
+    span, instant = hours * times.HOUR, [*keys, "measured_at"]
+    columns = ["reading_id", *instant, "n", "mean"]
+    used = timed_readings(readings).select("reading_id", *instant, "val")
+    ordinary, large = split_by_group_size(used, keys)
+
+    singles = ordinary.repartition(*keys).distinct().selectExpr("*", "1 AS count", "val AS total")
+    result = _trailing_sums(singles, keys, span, slot=span).select(*columns)
+    if large is None:
+        return result
+    large = materialize(large.distinct())
+    folded = large.groupBy(*instant).agg(F.count("*").alias("count"), F.sum("val").alias("total"))
+    windows = _trailing_sums(folded, keys, span, _SLOT).select(*instant, "count", "n", "mean")
+    return result.unionByName(attach_summary(large, windows, instant, "count").select(*columns))
+
+
+def _trailing_sums(rows: DataFrame, keys: Sequence[str], span: int, slot: int) -> DataFrame:
+    """To rows with a ``count`` and ``total``, add ``n`` and ``mean`` over the trailing span.
+
+    A window is the tail of one slot, a stretch of whole slots and the head of the row's own slot.
+    Heads and tails are running sums, so unlike a sliding frame the cost does not grow with the
+    window. Nothing is subtracted, so a spike leaves no error behind once it has passed.
+    """
     at = times.to_micros("measured_at")
-    placed = instants.withColumns(
-        {"slot": times.floor_to(at, _SLOT), "offset": F.pmod(at, F.lit(_SLOT))}
-    )
-    between = Window.partitionBy(*keys).orderBy("slot").rangeBetween(_SLOT - span, -_SLOT)
-    sums = ("count", "total")
-    # The whole slots of a window enter the head as one row that precedes every reading.
-    stretches = (
-        placed.groupBy(*keys, "slot")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .withColumns({name: F.sum(name).over(between) for name in sums})
-        .withColumns({"offset": F.lit(-1), "in_tail": F.lit(False)})
-    )
+    placed = rows.withColumns({"slot": times.floor_to(at, slot), "offset": F.pmod(at, F.lit(slot))})
     # Each row is in the head of its own slot, and in the tail of the slot one span later.
-    entries = placed.withColumn("in_tail", F.explode(F.array(F.lit(False), F.lit(True))))
-    entries = entries.withColumn("slot", F.col("slot") + F.col("in_tail").cast("long") * span)
+    entries = placed.withColumn("in_tail", F.expr("explode(array(false, true))"))
+    entries = entries.withColumn("slot", F.expr(f"if(in_tail, slot + {span}, slot)"))
+    sums = ("count", "total")
+    if slot < span:
+        between = Window.partitionBy(*keys).orderBy("slot").rangeBetween(slot - span, -slot)
+        # The whole slots of a window enter the head as one row that precedes every reading.
+        stretches = (
+            placed.groupBy(*keys, "slot")
+            .agg(*(F.sum(name).alias(name) for name in sums))
+            .withColumns({name: F.sum(name).over(between) for name in sums})
+            .withColumns({"offset": F.lit(-1), "in_tail": F.lit(False)})
+        )
+        entries = entries.unionByName(stretches, allowMissingColumns=True)
 
     in_slot = Window.partitionBy(*keys, "slot")
     head = in_slot.orderBy("offset").rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -111,9 +120,5 @@ def _trailing_sums(instants: DataFrame, keys: Sequence[str], span: int) -> DataF
         return F.coalesce(summed, F.lit(0))
 
     n, total = (part(name, False, head) + part(name, True, tail) for name in sums)
-    return (
-        entries.unionByName(stretches, allowMissingColumns=True)
-        .withColumns({"n": n, "mean": F.try_divide(total, n)})
-        .where(~F.col("in_tail") & (F.col("offset") >= 0))
-        .drop("slot", "offset", "in_tail", "total")
-    )
+    summed = entries.withColumns({"n": n, "mean": F.try_divide(total, n)})
+    return summed.where("NOT in_tail AND offset >= 0")

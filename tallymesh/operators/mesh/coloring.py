@@ -13,10 +13,13 @@ import itertools
 import math
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymesh.operators.graph.vertex_coloring import graph_vertex_coloring
 from tallymesh.operators.mesh.crowded import MAX_PER_SIDE, color_crowded_sides
 from tallymesh.operators.mesh.topology import SIDE, SharedSides, sides, valid_triangles
 from tallymesh.plans.scratch import Progress, materialize
@@ -70,6 +73,12 @@ def mesh_paint_repair(mesh: DataFrame) -> DataFrame:
     return complete_coloring(materialize(start)).select("tri_id", "kept", "color")
 
 
+def mesh_corner_coloring(mesh: DataFrame) -> DataFrame:
+    """A first-fit ``color`` per ``vertex_id``, such that every triangle has three corner colours."""
+    links = sides(valid_triangles(mesh)).selectExpr("u AS src", "v AS dst")
+    return graph_vertex_coloring(links).selectExpr("id AS vertex_id", "color")
+
+
 def require_proper(colored: DataFrame, n_triangles: int) -> None:
     """Raise :class:`ColoringError` unless all ``n_triangles`` are coloured and none clashes."""
     found = (
@@ -136,27 +145,35 @@ def _one_pass(
 
 @shipped
 def _color_block(triangles: pa.Table, held: pa.Table) -> pa.Table:
-    held_sides = list(zip(held["u"].to_pylist(), held["v"].to_pylist()))
-    masks = dict(zip(held_sides, held["mask"].fill_null(0).to_pylist()))
-    n_waiting = dict(zip(held_sides, held["n_waiting"].to_pylist()))
+    """First fit, in the order of the ids, for the triangles whose three sides the block holds."""
     triangles = triangles.drop_columns(["block", "color"]).sort_by("tri_id")
-    colors = []
-    for corners in zip(*(triangles[corner].to_pylist() for corner in "abc")):
-        a, b, c = sorted(corners)
-        ab, ac, bc = (a, b), (a, c), (b, c)
-        if not (ab in masks and ac in masks and bc in masks):
-            colors.append(None)
-        elif (used := masks[ab] | masks[ac] | masks[bc]) == _ALL_TAKEN:
-            colors.append(_CROWDED)
-        else:
-            lowest_free = ~used & (used + 1)
-            colors.append(lowest_free.bit_length() - 1)
-            for side in (ab, ac, bc):
-                masks[side] |= lowest_free
-                n_waiting[side] -= 1
-    still_needed = pa.Table.from_pylist(
-        [{"u": u, "v": v, "mask": mask} for (u, v), mask in masks.items() if mask and n_waiting[u, v]],
-        pa.schema(dict.fromkeys(["u", "v", "mask"], pa.int64())),
-    )
-    colored = triangles.append_column("color", pa.array(colors, pa.int32()))
-    return pa.concat_tables([colored, still_needed], promote_options="default")
+    side_rows = _rows_of_sides(triangles, held)
+    ready = (side_rows >= 0).all(axis=1)
+    masks, chosen = held["mask"].fill_null(0).to_numpy().tolist(), []
+    for ab, ac, bc in side_rows[ready].tolist():
+        used = masks[ab] | masks[ac] | masks[bc]
+        lowest_free = ~used & (used + 1) & _ALL_TAKEN
+        chosen.append(lowest_free.bit_length() - 1 if lowest_free else _CROWDED)
+        masks[ab] |= lowest_free
+        masks[ac] |= lowest_free
+        masks[bc] |= lowest_free
+    colors = np.zeros(len(triangles), np.int32)
+    colors[ready] = chosen
+    colored = triangles.append_column("color", pa.array(colors, mask=~ready))
+
+    masks = np.array(masks, np.int64)
+    n_served = np.bincount(side_rows[ready].ravel(), minlength=len(held))
+    needed = (masks != 0) & (held["n_waiting"].to_numpy() > n_served)
+    sides_left = held.select(["u", "v"]).append_column("mask", [masks]).filter(needed)
+    return pa.concat_tables([colored, sides_left], promote_options="default")
+
+
+def _rows_of_sides(triangles: pa.Table, held: pa.Table) -> np.ndarray:
+    """Per triangle, the rows of ``held`` that are its three sides; -1 for a side held elsewhere."""
+    corners = np.sort([triangles[corner].to_numpy() for corner in "abc"], axis=0)
+    vertices, (a, b, c) = np.unique(corners, return_inverse=True)
+    u, v = (np.searchsorted(vertices, held[end].to_numpy()) for end in "uv")
+    base = len(vertices)
+    wanted = np.column_stack([a * base + b, a * base + c, b * base + c])
+    rows = pc.index_in(wanted.ravel(), pa.array(u * base + v))
+    return rows.fill_null(-1).to_numpy().reshape(-1, 3)

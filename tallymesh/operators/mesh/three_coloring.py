@@ -24,21 +24,24 @@ _GAP = 3
 def mesh_three_coloring(mesh: DataFrame) -> DataFrame:
     """Per triangle, whether its patch is ``ordinary``, and a proper ``color``: 0 to 2 if it is."""
     triangles = valid_triangles(mesh).select("tri_id", "a", "b", "c")
-    state = (
+    first_fit = materialize(
         color_triangles(triangles)
         .join(_neighborhoods(SharedSides(triangles).links()), "tri_id", "left")
         .selectExpr("tri_id", "ordinary IS NOT FALSE AS ordinary", "neighbors", "color")
     )
+    # Only the few triangles that gaps pass through are rewritten; the rest is merely scanned.
     is_gap = F.col("ordinary") & (F.col("color") == _GAP)
+    visited = first_fit.where(is_gap)
     for seed in itertools.count():
-        state, seen = measure(state, n_gaps=F.count_if(is_gap))
+        visited, seen = measure(visited, n_gaps=F.count_if(is_gap))
+        state = first_fit.join(visited, "tri_id", "anti").unionByName(visited)
         if not seen.n_gaps:
             break
-        changes = _without_conflicts(materialize(_moves(state.where(is_gap), state, seed)))
-        state = (
-            state.join(changes, "tri_id", "left")
-            .withColumn("color", F.coalesce("new_color", "color"))
-            .drop("new_color")
+        changes = _without_conflicts(_moves(visited.where(is_gap), state, seed))
+        visited = (
+            visited.unionByName(changes, allowMissingColumns=True)
+            .groupBy("tri_id", F.lit(True).alias("ordinary"), "neighbors")
+            .agg(F.coalesce(F.max("new_color"), F.max("color")).alias("color"))
         )
     return state.drop("neighbors")
 
@@ -72,11 +75,13 @@ def _moves(gaps: DataFrame, state: DataFrame, seed: int) -> DataFrame:
     def first_free(mask: str) -> Column:
         return F.expr(f"bit_count({mask} ^ ({mask} + 1)) - 1")
 
-    donors = (
+    beside_gaps = materialize(
         gaps.selectExpr("tri_id AS gap", "neighbors AS near", "explode(neighbors) AS tri_id")
         .join(state, "tri_id")
         .selectExpr("gap", "near", "tri_id AS donor", "color AS donated", "neighbors AS far")
-        .withColumn("tri_id", F.explode("far"))
+    )
+    donors = (
+        beside_gaps.withColumn("tri_id", F.explode("far"))
         .join(state, "tri_id")
         .groupBy("gap", "near", "donor", "donated", "far")
         .agg(F.expr("(bit_or(shiftleft(1, color)) | shiftleft(1, donated)) & 7").alias("mask"))
@@ -95,6 +100,7 @@ def _moves(gaps: DataFrame, state: DataFrame, seed: int) -> DataFrame:
         .select("gap", "near", first_free("mask").alias("free"), "best.*")
         .selectExpr(
             "struct(lot, gap) AS rank",
+            "map(gap, near, donor, far) AS neighbors",
             "array_union(near, far) AS reads",
             f"if(free < {_GAP}, map(gap, free), map(gap, donated, donor, donor_color)) AS writes",
         )
@@ -102,9 +108,12 @@ def _moves(gaps: DataFrame, state: DataFrame, seed: int) -> DataFrame:
 
 
 def _without_conflicts(moves: DataFrame) -> DataFrame:
-    """The ``new_color`` per ``tri_id``, from the moves that no better-ranked move interferes with."""
-    uses = moves.selectExpr("rank", "writes", "explode(reads) AS tri_id").selectExpr(
-        "rank", "tri_id", "try_element_at(writes, tri_id) AS new_color"
+    """The ``new_color`` per ``tri_id``, from the moves that no better move interferes with."""
+    uses = moves.withColumn("tri_id", F.explode("reads")).selectExpr(
+        "rank",
+        "tri_id",
+        "try_element_at(neighbors, tri_id) AS neighbors",
+        "try_element_at(writes, tri_id) AS new_color",
     )
     # A writer gives way to any better move on the same triangle, and a reader to a better writer.
     return (
@@ -118,5 +127,5 @@ def _without_conflicts(moves: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "max(gives_way) OVER (PARTITION BY rank) AS waits")
         .where("waits IS NOT TRUE AND new_color IS NOT NULL")
-        .select("tri_id", "new_color")
+        .select("tri_id", "neighbors", "new_color")
     )

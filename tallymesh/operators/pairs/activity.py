@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymesh.functions import times
 from tallymesh.functions.numbers import quotient
-from tallymesh.operators.pairs.counts import PAIR, valid_pairs
+from tallymesh.operators.pairs.counts import PAIR, per_pair, valid_pairs
 from tallymesh.plans.scratch import measure
 
 
@@ -21,7 +21,7 @@ def timed_pairs(flows: DataFrame) -> DataFrame:
 def daily_pair_counts(flows: DataFrame) -> DataFrame:
     """The rows ``n`` of each directed pair on each ``day`` that it is active."""
     day = F.col("started_at").cast("date").alias("day")
-    return timed_pairs(flows).groupBy(*PAIR, day).agg(F.count("*").alias("n"))
+    return per_pair(flows.where(F.col("started_at").isNotNull()), by=[day])
 
 
 def ip_pair_sessions(flows: DataFrame, gap: int = 30 * times.MINUTE) -> DataFrame:
@@ -151,3 +151,34 @@ def ip_pair_mean_gap(flows: DataFrame, min_gaps: int = 10) -> DataFrame:
         (span / n / times.SECOND).alias("mean_gap"),
         (F.sqrt(spread / n) / (span / n)).alias("variation"),
     )
+
+
+def ip_pair_peak_concurrency(flows: DataFrame) -> DataFrame:
+    """Per pair, the ``peak`` number of connections open at once, and when it was first reached.
+
+    A connection is open from its start for ``duration_ms``, not including the end. Each flow
+    counts once, and flows without a positive duration are left out.
+    """
+    start = times.to_micros("started_at")
+    changes = (
+        timed_pairs(flows.where("duration_ms > 0"))
+        .select("flow_id", *PAIR, start.alias("start"), "duration_ms")
+        .distinct()
+        .selectExpr(*PAIR, "stack(2, start, 1, start + 1000 * duration_ms, -1) AS (at, change)")
+        .groupBy(*PAIR, times.floor_to("at", times.MINUTE).alias("minute"), "at")
+        .agg(F.sum("change").alias("change"))
+    )
+    within_minute = Window.partitionBy(*PAIR, "minute").orderBy("at")
+    across_minutes = Window.partitionBy(*PAIR).orderBy("minute")
+    highest = F.max(F.struct("level", (-F.col("at")).alias("earliness")))
+    peak = [highest["level"].alias("level"), (-highest["earliness"]).alias("at")]
+    carried_in = F.sum("change").over(across_minutes) - F.col("change")
+    return (
+        changes.withColumn("level", F.sum("change").over(within_minute))
+        .groupBy(*PAIR, "minute")
+        .agg(F.sum("change").alias("change"), *peak)
+        .withColumn("level", carried_in + F.col("level"))
+        .groupBy(*PAIR)
+        .agg(*peak)
+        .select(*PAIR, F.col("level").alias("peak"), times.from_micros("at").alias("peak_at"))
+    )

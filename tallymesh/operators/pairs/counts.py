@@ -9,26 +9,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymesh.functions import ipv4, numbers
+from tallymesh.functions import ColumnOrName, ipv4, numbers
 from tallymesh.plans.joins import join_in_blocks
 from tallymesh.plans.scratch import materialize
 
 PAIR = ("src_ip", "dst_ip")
 
 
-def valid_pairs(flows: DataFrame, src: str = "src_ip", dst: str = "dst_ip") -> DataFrame:
+def is_valid_pair() -> Column:
+    """Whether ``src_ip`` and ``dst_ip`` are both valid addresses."""
+    return ipv4.is_valid("src_ip") & ipv4.is_valid("dst_ip")
+
+
+def valid_pairs(flows: DataFrame) -> DataFrame:
     """The rows whose two addresses are both valid."""
-    return flows.where(ipv4.is_valid(src) & ipv4.is_valid(dst))
+    return flows.where(is_valid_pair())
 
 
-def count_valid_pairs(pairs: DataFrame) -> DataFrame:
-    """Count the rows of each directed pair, for rows whose addresses were checked before."""
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias("n"))
+def per_pair(flows: DataFrame, *measures: Column, by: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """Per valid directed pair and further keys ``by``: its rows ``n`` and the given aggregates.
+
+    Addresses are checked once per group rather than once per row, which halves the cost of the
+    scan. The check is part of ``n`` because Spark would move a plain filter back to the rows.
+    """
+    n = F.when(is_valid_pair(), F.count("*")).alias("n")
+    return flows.groupBy(*PAIR, *by).agg(n, *measures).where("n IS NOT NULL")
+
+
+def pair_traffic(flows: DataFrame) -> DataFrame:
+    """Per directed pair, its rows ``n``, the ``n_sized`` with a byte count, and their ``bytes``."""
+    return per_pair(
+        flows,
+        F.count("n_bytes").alias("n_sized"),
+        F.sum(F.col("n_bytes").cast("double")).alias("bytes"),
+    )
 
 
 def ip_pair_count(flows: DataFrame, src: str = "src_ip", dst: str = "dst_ip") -> DataFrame:
     """Count the rows of each directed pair as ``src_ip, dst_ip, n``."""
-    return count_valid_pairs(valid_pairs(flows.select(*_as_pair(src, dst))))
+    return per_pair(_as_pair(flows, F.col(src), F.col(dst)))
 
 
 def ip_pair_count_undirected(
@@ -36,15 +55,12 @@ def ip_pair_count_undirected(
 ) -> DataFrame:
     """Count both directions together as ``ip_a, ip_b, n``, the numerically smaller first."""
     # Text order is the cheaper way to fold the directions; numeric order is then needed per pair.
-    counts = (
-        valid_pairs(flows, src, dst)
-        .groupBy(F.least(src, dst).alias("one"), F.greatest(src, dst).alias("other"))
-        .agg(F.count("*").alias("n"))
-    )
-    in_order = ipv4.to_number("one") <= ipv4.to_number("other")
-    return counts.select(
-        F.when(in_order, F.col("one")).otherwise(F.col("other")).alias("ip_a"),
-        F.when(in_order, F.col("other")).otherwise(F.col("one")).alias("ip_b"),
+    folded = _as_pair(flows.dropna(subset=[src, dst]), F.least(src, dst), F.greatest(src, dst))
+    one, other = map(F.col, PAIR)
+    in_order = ipv4.to_number(one) <= ipv4.to_number(other)
+    return per_pair(folded).select(
+        F.when(in_order, one).otherwise(other).alias("ip_a"),
+        F.when(in_order, other).otherwise(one).alias("ip_b"),
         "n",
     )
 
@@ -57,16 +73,30 @@ def ip_pair_stats(
     scale: int | None = None,
 ) -> DataFrame:
     """Per directed pair, its rows and the sum, mean, least and greatest of the non-null values."""
-    return (
-        valid_pairs(flows, src, dst)
-        .groupBy(*_as_pair(src, dst))
-        .agg(
-            F.count("*").alias("n"),
-            numbers.total(value, scale).alias("total"),
-            numbers.mean(value, scale).alias("mean"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-        )
+    return per_pair(
+        _as_pair(flows, F.col(src), F.col(dst)),
+        numbers.total(value, scale).alias("total"),
+        numbers.mean(value, scale).alias("mean"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
+
+
+def ip_pair_services(flows: DataFrame) -> DataFrame:
+    """Per directed pair, how many services it uses, and the main one with its share of the rows.
+
+    A service is a protocol, in any case, and a destination port; rows that lack one are left out.
+    Many services with small shares mark a port scan. Ties go to the smaller port, then protocol.
+    """
+    known = flows.dropna(subset=["protocol", "dst_port"])
+    services = per_pair(known, by=[F.lower("protocol").alias("protocol"), "dst_port"])
+    main = F.min(F.struct(-F.col("n"), "dst_port", "protocol"))
+    return services.groupBy(*PAIR).agg(
+        F.sum("n").alias("n"),
+        F.count("*").alias("n_services"),
+        main["protocol"].alias("main_protocol"),
+        main["dst_port"].alias("main_port"),
+        (F.max("n") / F.sum("n")).alias("main_share"),
     )
 
 
@@ -101,18 +131,16 @@ def top_ip_pairs(flows: DataFrame, k: int = 100) -> DataFrame:
         .limit(k)
         .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("leaders"))
     )
-    place = F.col("pos") + 1
-    so_far = F.aggregate(F.slice("leaders.n", 1, place), F.lit(0).cast("long"), lambda a, b: a + b)
     return (
         leaders.withColumn("n_all", counts.agg(F.sum("n")).scalar())
-        .select("*", F.posexplode("leaders").alias("pos", "pair"))
-        .select(
-            place.alias("place"),
+        .select("*", F.posexplode("leaders").alias("index", "pair"))
+        .selectExpr(
+            "index + 1 AS place",
             "pair.src_ip",
             "pair.dst_ip",
             "pair.n",
-            (F.col("pair.n") / F.col("n_all")).alias("share"),
-            (so_far / F.col("n_all")).alias("running_share"),
+            "pair.n / n_all AS share",
+            "reduce(slice(leaders.n, 1, index + 1), 0L, (a, b) -> a + b) / n_all AS running_share",
         )
     )
 
@@ -136,15 +164,16 @@ def top_peers_per_source(flows: DataFrame, k: int = 3) -> DataFrame:
 
 def ip_address_profile(flows: DataFrame) -> DataFrame:
     """Per address, its rows out and in, and its distinct targets, sources and two-way peers."""
-    src, dst = map(F.col, PAIR)
-    links = (
-        valid_pairs(flows)
-        .groupBy(F.least(src, dst).alias("low"), F.greatest(src, dst).alias("high"))
-        .agg(F.count_if(src <= dst).alias("up"), F.count_if(src >= dst).alias("down"))
+    directed = flows.dropna(subset=list(PAIR)).selectExpr(
+        *PAIR, "src_ip <= dst_ip AS up", "src_ip >= dst_ip AS down"
+    )
+    links = per_pair(
+        _as_pair(directed, F.least(*PAIR), F.greatest(*PAIR)),
+        *(F.count_if(way).alias(way) for way in ("up", "down")),
     )
     ends = links.selectExpr(
-        "low <> high AS is_peer",
-        "stack(2, low, up, down, nullif(high, low), down, up) AS (ip, sent, received)",
+        "src_ip <> dst_ip AS is_peer",
+        "stack(2, src_ip, up, down, nullif(dst_ip, src_ip), down, up) AS (ip, sent, received)",
     ).where(F.col("ip").isNotNull())
     is_target = F.col("is_peer") & (F.col("sent") > 0)
     is_source = F.col("is_peer") & (F.col("received") > 0)
@@ -176,5 +205,5 @@ def ip_prefix_pair_rollup(flows: DataFrame, prefix_lens: Sequence[int] = (8, 16,
     )
 
 
-def _as_pair(src: str, dst: str) -> list[Column]:
-    return [F.col(src).alias("src_ip"), F.col(dst).alias("dst_ip")]
+def _as_pair(flows: DataFrame, src: Column, dst: Column) -> DataFrame:
+    return flows.withColumns({"src_ip": src, "dst_ip": dst})

@@ -6,20 +6,20 @@ from pyspark.sql import functions as F
 from tallymesh.functions import ipv4
 from tallymesh.operators.graph.components import connected_components
 from tallymesh.operators.graph.rank import page_rank
-from tallymesh.operators.pairs.counts import valid_pairs
+from tallymesh.operators.pairs.counts import ip_pair_count
 from tallymesh.plans.joins import attach_summary
 
 
 def address_links(flows: DataFrame) -> DataFrame:
-    """Each valid row as a link ``src, dst`` between numeric addresses."""
-    return valid_pairs(flows).select(
-        ipv4.to_number("src_ip").alias("src"), ipv4.to_number("dst_ip").alias("dst")
+    """Each valid directed pair once, as numeric addresses ``src, dst`` with its rows ``n``."""
+    return ip_pair_count(flows).select(
+        ipv4.to_number("src_ip").alias("src"), ipv4.to_number("dst_ip").alias("dst"), "n"
     )
 
 
 def ip_components(flows: DataFrame) -> DataFrame:
     """Per address, the smallest address that a chain of pairs links it to, and how many do."""
-    members = connected_components(address_links(flows).distinct()).select("id", "component")
+    members = connected_components(address_links(flows)).select("id", "component")
     sizes = members.groupBy("component").agg(F.count("*").alias("n_addresses"))
     return attach_summary(members, sizes, ["component"], "n_addresses").select(
         ipv4.to_text("id").alias("ip"), ipv4.to_text("component").alias("component"), "n_addresses"
@@ -28,9 +28,5 @@ def ip_components(flows: DataFrame) -> DataFrame:
 
 def ip_rank(flows: DataFrame) -> DataFrame:
     """The PageRank ``score`` of each address, with pairs weighted by their rows; no self-pairs."""
-    weights = (
-        address_links(flows.where(F.col("src_ip") != F.col("dst_ip")))
-        .groupBy("src", "dst")
-        .agg(F.count("*").alias("weight"))
-    )
+    weights = address_links(flows.where("src_ip <> dst_ip")).withColumnRenamed("n", "weight")
     return page_rank(weights).select(ipv4.to_text("id").alias("ip"), "score")

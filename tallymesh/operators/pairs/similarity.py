@@ -5,17 +5,18 @@ source's destinations ordered from the rarest, two similar sets must share one o
 So a resolver that everyone calls yields no candidates, yet counts in the similarity.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.functions import ipv4
+from tallymesh.functions.numbers import uniform
 from tallymesh.operators.pairs.network import address_links
 from tallymesh.plans.joins import attach_summary, join_in_blocks, with_hot_keys
 from tallymesh.plans.running import with_position
 from tallymesh.plans.scratch import materialize
 
-# Sets of up to 2^12 destinations are compared exactly, larger ones by that many smallest hashes.
-_SKETCH_BITS = 12
+# Sets of up to this many destinations are compared exactly, larger ones by about as many hashes.
+SKETCH_SIZE = 4096
 # An estimate may fall this far short of the threshold, which is over six standard errors.
 _ESTIMATE_MARGIN = 0.05
 # Keeps a pair that lies exactly on a bound from being lost to floating-point error.
@@ -26,32 +27,19 @@ def approx_similar_sources(
     flows: DataFrame, threshold: float = 0.6, min_targets: int = 5
 ) -> DataFrame:
     """Sources ``ip_a < ip_b`` whose destination sets have a Jaccard ``similarity >= threshold``."""
-    contacts = materialize(address_links(flows).distinct())
-    sources, busy_sources = with_hot_keys(
-        contacts.groupBy("src")
-        .agg(F.count("*").alias("size"), F.theta_sketch_agg("dst", _SKETCH_BITS).alias("targets"))
-        .where(F.col("size") >= min_targets),
-        ["src"],
-        "size",
+    ranked = _rarest_first(materialize(address_links(flows).drop("n")), min_targets)
+    sketches = materialize(
+        ranked.withColumn("hash", uniform("dst"))
+        .where(F.col("hash") * F.col("size") < SKETCH_SIZE)
+        .groupBy("src", "size")
+        .agg(F.collect_list("hash").alias("hashes"))
     )
-    popularity = contacts.groupBy("dst").agg(F.count("*").alias("n_sources"))
-    members = attach_summary(
-        busy_sources.join(contacts, sources.select("src", "size"), ["src"]),
-        popularity,
-        ["dst"],
-        "n_sources",
-    )
-    ranked = materialize(with_position(members, ["src"], ["n_sources", "dst"], "position"))
-
     compared = _candidates(ranked, threshold * _SLACK)
     for side in "ab":
-        sketches = sources.toDF(side, f"size_{side}", f"targets_{side}")
-        compared = compared.join(sketches, side)
-    shared = F.theta_sketch_estimate(F.theta_intersection("targets_a", "targets_b"))
-    either = F.theta_sketch_estimate(F.theta_union("targets_a", "targets_b", _SKETCH_BITS + 1))
-    margin = F.when(F.col("size_b") > 2**_SKETCH_BITS, _ESTIMATE_MARGIN).otherwise(0.0)
+        compared = compared.join(sketches.toDF(side, f"size_{side}", f"hashes_{side}"), side)
+    margin = F.when(F.col("size_b") > SKETCH_SIZE, _ESTIMATE_MARGIN).otherwise(0.0)
     return (
-        compared.withColumn("similarity", F.least(shared / either, F.lit(1.0)))
+        compared.withColumn("similarity", _similarity())
         .where(F.col("similarity") + margin >= threshold)
         .select(
             ipv4.to_text(F.least("a", "b")).alias("ip_a"),
@@ -61,6 +49,18 @@ def approx_similar_sources(
     )
 
 
+def _rarest_first(contacts: DataFrame, min_targets: int) -> DataFrame:
+    """Each ``src, dst`` with the ``size`` of the source's set and its ``position`` in that set."""
+    sizes = contacts.groupBy("src").agg(F.count("*").alias("size"))
+    sizes, sweepers = with_hot_keys(sizes.where(F.col("size") >= min_targets), ["src"], "size")
+    popularity = contacts.groupBy("dst").agg(F.count("*").alias("n_sources"))
+    members = attach_summary(
+        sweepers.join(contacts, sizes, ["src"]), popularity, ["dst"], "n_sources"
+    )
+    order = ["n_sources", "dst"]
+    return materialize(with_position(members, ["src"], order, "position", sliced=bool(sweepers)))
+
+
 def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
     """Distinct sources ``a, b``, the smaller set first, that could reach the threshold."""
     # If this is the rarest destination that two sets share, they share at most `rest` in all.
@@ -76,3 +76,10 @@ def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
         .select("a", "b")
         .distinct()
     )
+
+
+def _similarity() -> Column:
+    """The Jaccard index within the range of hashes that the larger set, ``b``, has kept."""
+    n_a = F.expr(f"size(filter(hashes_a, hash -> hash * size_b < {SKETCH_SIZE}))")
+    n_shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
+    return n_shared / (n_a + F.size("hashes_b") - n_shared)

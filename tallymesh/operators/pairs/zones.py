@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.functions import ipv4
-from tallymesh.operators.graph.simple import Graph
+from tallymesh.operators.graph.simple import Graph, degrees
 from tallymesh.operators.graph.triangles import triangles_with_corner_labels
-from tallymesh.operators.pairs.counts import PAIR, valid_pairs
+from tallymesh.operators.pairs.counts import PAIR, pair_traffic
 from tallymesh.operators.pairs.network import address_links
 from tallymesh.plans.joins import broadcast_if_small
 
@@ -55,15 +55,7 @@ def _prefix_index(subnets: DataFrame) -> DataFrame:
 
 def zone_traffic_matrix(flows: DataFrame, subnets: DataFrame) -> DataFrame:
     """Rows, distinct pairs and mean bytes from each zone to each zone; null is a zone too."""
-    pairs = (
-        valid_pairs(flows)
-        .groupBy(*(ipv4.to_number(ip).alias(ip) for ip in PAIR))
-        .agg(
-            F.count("*").alias("n"),
-            F.count("n_bytes").alias("n_sized"),
-            F.sum(F.col("n_bytes").cast("double")).alias("bytes"),
-        )
-    )
+    pairs = pair_traffic(flows).withColumns({ip: ipv4.to_number(ip) for ip in PAIR})
     return (
         with_zones(pairs, subnets, {"src_zone": "src_ip", "dst_zone": "dst_ip"})
         .groupBy("src_zone", "dst_zone")
@@ -78,7 +70,7 @@ def zone_traffic_matrix(flows: DataFrame, subnets: DataFrame) -> DataFrame:
 def ip_triangles_by_zone(flows: DataFrame, subnets: DataFrame) -> DataFrame:
     """Count triples of addresses that all talk to each other, per combination of their zones."""
     graph = Graph.from_links(address_links(flows))
-    zones = with_zones(graph.degrees.select("id"), subnets, {"label": "id"})
+    zones = with_zones(degrees(graph.edges).select("id"), subnets, {"label": "id"})
     labels = F.col("labels")
     return (
         triangles_with_corner_labels(graph, zones)

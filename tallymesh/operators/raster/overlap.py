@@ -32,12 +32,17 @@ def shape_overlap_pairs(shapes: DataFrame) -> DataFrame:
         sizes=F.collect_set("home"),
     )
     grids = F.lit(sorted(seen.sizes)).cast("array<int>")
-    entries = materialize(
-        _touched_cells(sized.withColumn("cell_size", F.explode(grids)).where("cell_size >= home"))
-    )
+    visits = sized.withColumn("cell_size", F.explode(grids)).where("cell_size >= home")
+    entries = materialize(_touched_cells(visits).withColumns(geometry.corners_wound_positively()))
 
     def named(df: DataFrame, prefix: str) -> DataFrame:
-        return df.selectExpr(*_CELL, *(f"{name} AS {prefix}{name}" for name in sized.columns))
+        # Non-null doubles hold these products exactly and need no overflow or null checks, which
+        # would make the generated test too long for the JVM to compile.
+        return df.selectExpr(
+            *_CELL,
+            *(f"{name} AS {prefix}{name}" for name in ("tri_id", "color", "home")),
+            *(f"coalesce(double({name}), 0D) AS {prefix}{name}" for name in geometry.COORDINATES),
+        )
 
     return (
         join_in_blocks(named(entries.where("cell_size = home"), "a_"), named(entries, "b_"), _CELL)

@@ -30,15 +30,16 @@ def proper_shapes(shapes: DataFrame) -> DataFrame:
 
 def covered_runs(shapes: DataFrame, *columns: str) -> DataFrame:
     """Per shape and row ``y`` in which it covers a cell: its columns, ``x_from`` and ``x_to``."""
-    x_from, x_to = geometry.covered_run("y")
+    one, other = geometry.side_crossings("y")
     return (
         proper_shapes(shapes)
         .select(*columns, *geometry.COORDINATES)
         .withColumn("top", F.expr(f"explode(sequence(y1, y3 - 1, {_BAND_ROWS}))"))
         .repartition(settings.shuffle_partitions(shapes.sparkSession), *columns, "top")
         .withColumn("y", F.expr(f"explode(sequence(top, least(top + {_BAND_ROWS}, y3) - 1))"))
-        .select(*columns, "y", x_from.alias("x_from"), x_to.alias("x_to"))
-        .where(F.col("x_from") <= F.col("x_to"))
+        .select(*columns, "y", one.alias("one"), other.alias("other"))
+        .where("one <> other")
+        .selectExpr(*columns, "y", "least(one, other) AS x_from", "greatest(one, other) - 1 AS x_to")
     )
 
 

@@ -19,13 +19,16 @@ from tallymesh.plans.scratch import materialize, measure
 # is joined whole.
 MAX_HOT_KEYS = 100_000
 
+# When keys are counted in a sample, one that just fills a task is seen about this many times.
+_SAMPLED_ROWS_PER_TASK = 100
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join on same-named columns in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -38,63 +41,98 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys with too many rows for one task, and into how many shares to cut each."""
+    """Hashes of the keys with too many rows for one task, and into how many shares to cut each.
+
+    It is false if there is no such key.
+    """
 
     shares: DataFrame | None = None
 
     @classmethod
-    def find(
+    def from_counts(
         cls, counts: DataFrame, keys: Sequence[str], count: str, largest: int | None
     ) -> "HotKeys":
         """Take the hot keys from a table of row counts per key whose ``largest`` is known."""
-        limit = settings.rows_per_task(counts.sparkSession)
-        if (largest or 0) <= limit:
+        if (largest or 0) <= settings.rows_per_task(counts.sparkSession):
             return cls()
-        shares = (
-            counts.where(F.col(count) > limit)
-            .groupBy(F.xxhash64(*keys).alias("_key_hash"))
-            .agg(F.ceil(F.sum(count) / limit).alias("_shares"))
-            .orderBy(F.desc("_shares"), "_key_hash")
-            .limit(MAX_HOT_KEYS)
-        )
-        return cls(materialize(shares))
+        return cls(materialize(_shares(counts, keys, count)))
+
+    @classmethod
+    def from_sample(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Estimate the hot keys in one scan. A wrong estimate affects balance, never a result."""
+        fraction = min(1.0, _SAMPLED_ROWS_PER_TASK / settings.rows_per_task(rows.sparkSession))
+        sample = rows.select(*keys).sample(fraction, seed=0)
+        counts = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_n"))
+        shares, seen = measure(_shares(counts, keys, "_n"), n_keys=F.count("*"))
+        return cls(shares if seen.n_keys else None)
+
+    def __bool__(self) -> bool:
+        return self.shares is not None
 
     def join(
-        self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        null_safe: bool = False,
     ) -> DataFrame:
-        """Null-safe join of ``rows`` to a ``lookup`` with few rows per key, salting hot keys.
+        """Join ``rows`` to a ``lookup`` with few rows per key, salting the hot keys.
 
         The lookup rows of a hot key are copied to each of its shares. A row's share follows from
         its input partition rather than its content, so identical rows are spread as well.
         """
-        if self.shares is None:
-            return join_null_safe(rows, lookup, keys, how)
-        n_shares = F.coalesce("_shares", F.lit(1))
-
-        def salted(df: DataFrame, salt: Column) -> DataFrame:
-            is_hot = F.xxhash64(*keys) == F.col("_key_hash")
-            marked = df.join(F.broadcast(self.shares), is_hot, "left")
-            return marked.select(*df.columns, salt.alias("_salt"))
-
-        rows = salted(rows, F.spark_partition_id() % n_shares)
-        lookup = salted(lookup, F.explode(F.sequence(F.lit(0), n_shares - 1)))
-        return join_null_safe(rows, lookup, [*keys, "_salt"], how).drop("_salt")
+        on = list(keys)
+        if self:
+            n_shares = F.coalesce("_shares", F.lit(1))
+            rows = self._salted(rows, keys, F.spark_partition_id() % n_shares)
+            lookup = self._salted(lookup, keys, F.explode(F.sequence(F.lit(0), n_shares - 1)))
+            on.append("_salt")
+        joined = join_null_safe(rows, lookup, on, how) if null_safe else rows.join(lookup, on, how)
+        return joined.drop("_salt")
+
+    def _salted(self, df: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+        is_hot = F.xxhash64(*keys) == F.col("_key_hash")
+        marked = df.join(F.broadcast(self.shares), is_hot, "left")
+        return marked.select(*df.columns, salt.alias("_salt"))
+
+
+def _shares(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    limit = settings.rows_per_task(counts.sparkSession)
+    return (
+        counts.where(F.col(count) > limit)
+        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
+        .agg(F.ceil(F.sum(count) / limit).alias("_shares"))
+        .orderBy(F.desc("_shares"), "_key_hash")
+        .limit(MAX_HOT_KEYS)
+    )
 
 
-def with_hot_keys(
-    summary: DataFrame, keys: Sequence[str], count: str
-) -> tuple[DataFrame, HotKeys]:
+def with_hot_keys(summary: DataFrame, keys: Sequence[str], count: str) -> tuple[DataFrame, HotKeys]:
     """Materialize a table with one row per key, and find the hot keys by its ``count`` column."""
     table, seen = measure(summary, largest=F.max(count))
-    return table, HotKeys.find(table, keys, count, seen.largest)
+    return table, HotKeys.from_counts(table, keys, count, seen.largest)
 
 
 def attach_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], count: str
 ) -> DataFrame:
-    """Add to each row the summary of its group, whose size is in the column ``count``."""
+    """Add to each row the summary of its group, whose size is in the column ``count``.
+
+    Null is a key like any other.
+    """
     summary, hot = with_hot_keys(summary, keys, count)
-    return hot.join(rows, summary, keys)
+    return hot.join(rows, summary, keys, null_safe=True)
+
+
+def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one task, and those of larger groups if there are any."""
+    too_many = F.col("_n") > settings.rows_per_task(rows.sparkSession)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n"))
+    large, hot = with_hot_keys(sizes.where(too_many), keys, "_n")
+    if not hot:
+        return rows, None
+    return tuple(hot.join(rows, large, keys, how, null_safe=True) for how in ("anti", "semi"))
 
 
 def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,40 +16,48 @@ def with_running_total(
     order: Sequence[ColumnOrName],
     weight: ColumnOrName,
     name: str,
+    sliced: bool = True,
 ) -> DataFrame:
     """Add the sum of ``weight`` over a group's rows up to and including each one.
 
     ``order`` must be unique within a group. Range partitioning cuts the rows into slices of even
     size, however large a group is, and each slice starts from the total of the slices before it.
+    A caller that has measured every group to fit one task saves that with ``sliced=False``.
     """
-    sliced = materialize(
+
+    def so_far(*group: str) -> Column:
+        rows = Window.partitionBy(*group).orderBy(*order)
+        return F.sum(weight).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    if not sliced:
+        return df.withColumn(name, so_far(*keys))
+    slices = materialize(
         df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only a slice's first group can continue an earlier slice: at most one row per partition.
     carried = (
-        sliced.groupBy(*keys, "_slice")
+        slices.groupBy(*keys, "_slice")
         .agg(F.sum(weight).alias("_weight"))
         .select(*keys, "_slice", F.sum("_weight").over(earlier).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     return (
-        join_null_safe(sliced, F.broadcast(carried), [*keys, "_slice"], "left")
-        .withColumn(name, F.coalesce("_carried", F.lit(0)) + F.sum(weight).over(so_far))
+        join_null_safe(slices, F.broadcast(carried), [*keys, "_slice"], "left")
+        .withColumn(name, F.coalesce("_carried", F.lit(0)) + so_far(*keys, "_slice"))
         .drop("_slice", "_carried")
     )
 
 
 def with_position(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str,
+    sliced: bool = True,
 ) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number`` for groups of any size."""
-    return with_running_total(df, keys, order, F.lit(1), name)
+    return with_running_total(df, keys, order, F.lit(1), name, sliced)
 
 
 def with_total_to_date(

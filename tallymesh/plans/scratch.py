@@ -5,44 +5,72 @@ columnar and has a true size, so later steps prune its columns and Spark picks j
 from facts rather than from estimates that drift with every pass of a loop.
 """
 
+import functools
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
-from tallymesh.sources.filesystem import FileSystem
+from tallymesh.sources.filesystem import FileSystem, TemporaryFolder, replacing
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a one-machine session may leave it unset."""
+    """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_one_process(spark):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallymesh-"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path below the shared folder."""
+    """An unused path below the shared folder, for results that outlast the application."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables made within the block at its end, as a long-running job must."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a table that lasts until the application ends."""
+    """Compute ``df`` once, into a table that lasts until its scope or the application ends."""
     return measure(df)[0]
 
 
-def measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
-    """Materialize ``df`` and take the named aggregates of its rows during the same pass."""
-    path = new_folder(df.sparkSession, "table")
-    written = _write(df, path, "errorifexists", metrics)
-    FileSystem(df.sparkSession, path).delete_on_exit(path)
-    return written
+def measure(df: DataFrame, keep: Column | None = None, **metrics: Column) -> tuple[DataFrame, Row]:
+    """Materialize ``df`` and take the named aggregates of its rows during the same pass.
+
+    If ``keep`` is given, all rows are measured but only those that satisfy it are written.
+    """
+    spark = df.sparkSession
+    folder = _scope.get() or _application_folder(spark, shared_root(spark))
+    path = f"{folder.path}/table-{uuid.uuid4().hex}"
+    seen = _write(df, path, metrics, keep)
+    return _read(df, path), seen
 
 
 class Progress:
@@ -62,21 +90,27 @@ class Progress:
             return measure(df, **metrics)
         self._steps += 1
         path = f"{self._folder}/step-{self._steps}"
-        if not FileSystem(df.sparkSession, path).exists(f"{path}/_SUCCESS"):
-            return _write(df, path, "overwrite", metrics)
-        table = _read(df, path)
-        return table, table.agg(*_named(metrics)).first() if metrics else Row()
-
-
-def _write(
-    df: DataFrame, path: str, mode: str, metrics: dict[str, Column]
-) -> tuple[DataFrame, Row]:
-    if not metrics:
-        df.write.mode(mode).parquet(path)
-        return _read(df, path), Row()
+        if FileSystem(df.sparkSession, path).exists(f"{path}/_SUCCESS"):
+            table = _read(df, path)
+            return table, table.agg(*_named(metrics)).first() if metrics else Row()
+        with replacing(df.sparkSession, path) as folder:
+            seen = _write(df, folder, metrics)
+        return _read(df, path), seen
+
+
+@functools.cache
+def _application_folder(spark: SparkSession, root: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, root)
+
+
+def _write(df: DataFrame, path: str, metrics: dict[str, Column], keep: Column | None = None) -> Row:
     observation = Observation()
-    df.observe(observation, *_named(metrics)).write.mode(mode).parquet(path)
-    return _read(df, path), Row(**observation.get)
+    if metrics:
+        df = df.observe(observation, *_named(metrics))
+    if keep is not None:
+        df = df.where(keep)
+    df.write.parquet(path, mode="append")
+    return Row(**observation.get) if metrics else Row()
 
 
 def _read(like: DataFrame, path: str) -> DataFrame:

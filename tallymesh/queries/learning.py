@@ -22,7 +22,7 @@ def hostile_flow_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each flow of the last 96 hours is hostile, learned from earlier labels."""
     flows = load_table(spark, data_dir, "flows")
     recent = F.col("received_at") >= cutoff(flows, "received_at", hours=96)
-    features = materialize(hostile_flows.flow_features(flows))
+    features = materialize(hostile_flows.flow_features(flows, recent | F.isnotnull("hostile")))
     model = new_folder(spark, "hostile-forest")
     try:
         hostile_flows.train(features.where(~recent), model)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymesh.jobs.current_means import correct_series_means, store_series_means
 from tallymesh.jobs.means import csv_means_to_database, import_records, store_hourly_intake
-from tallymesh.operators.means import basic, estimates, robust, series
+from tallymesh.operators.means import basic, clipping, estimates, robust, series, trends
 from tallymesh.operators.means.readings import SERIES
 from tallymesh.plans.scratch import new_folder
 from tallymesh.queries.workspace import new_folders, new_table, restore_files
@@ -75,6 +75,16 @@ def moving_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.moving_mean(load_table(spark, data_dir, "readings"))
 
 
+def gap_filled_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' hourly means, with silences of up to six hours bridged by a straight line."""
+    return trends.gap_filled_hourly_mean(load_table(spark, data_dir, "readings"))
+
+
+def mean_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each series' mean changed most clearly, and how much that explains."""
+    return trends.mean_level_shifts(load_table(spark, data_dir, "readings"))
+
+
 def trimmed_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each metric's exact 10% trimmed mean and median."""
     return robust.trimmed_mean(load_table(spark, data_dir, "readings"))
@@ -87,7 +97,7 @@ def mean_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' mean after discarding outliers until none is left."""
-    return robust.clipped_mean(load_table(spark, data_dir, "readings"))
+    return clipping.clipped_mean(load_table(spark, data_dir, "readings"))
 
 
 def approx_mean_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -98,6 +98,37 @@ WINDOW recent AS (PARTITION BY probe_id, metric ORDER BY epoch_us(measured_at)
                   RANGE BETWEEN 86399999999 PRECEDING AND CURRENT ROW)
 """
 
+GAP_FILLED_HOURLY_MEANS = f"""
+WITH hours AS (
+    SELECT probe_id, metric, date_trunc('hour', measured_at) AS hour_start, count(*) AS n,
+           avg(val) AS mean
+    FROM ({TIMED_READINGS}) GROUP BY ALL),
+steps AS (
+    SELECT *, date_diff('hour', hour_start, lead(hour_start) OVER series) AS apart,
+           lead(mean) OVER series AS next_mean
+    FROM hours WINDOW series AS (PARTITION BY probe_id, metric ORDER BY hour_start))
+FROM hours
+UNION ALL
+SELECT probe_id, metric, hour_start + to_hours(k), 0, (mean * (apart - k) + next_mean * k) / apart
+FROM (SELECT *, unnest(range(1, apart)) AS k FROM steps WHERE apart <= 7)
+"""
+
+LEVEL_SHIFTS = f"""
+WITH used AS ({TIMED_READINGS}),
+days AS (SELECT DISTINCT probe_id, metric, measured_at::DATE AS day FROM used),
+splits AS (
+    SELECT days.*, val, measured_at < day AS early
+    FROM days JOIN used ON days.probe_id IS NOT DISTINCT FROM used.probe_id
+                       AND days.metric IS NOT DISTINCT FROM used.metric)
+FROM (SELECT probe_id, metric, day,
+             count(*) FILTER (early) AS n_before, avg(val) FILTER (early) AS mean_before,
+             count(*) FILTER (NOT early) AS n_after, avg(val) FILTER (NOT early) AS mean_after,
+             corr(val, early::INT) ** 2 AS explained
+      FROM splits GROUP BY probe_id, metric, day
+      HAVING least(n_before, n_after) >= 10 AND min(val) < max(val))
+QUALIFY row_number() OVER (PARTITION BY probe_id, metric ORDER BY explained DESC, day) = 1
+"""
+
 TRIMMED_MEANS = f"""
 SELECT metric, n, n - 2 * (n // 10) AS n_kept,
        avg(val) FILTER (place > n // 10 AND place <= n - n // 10) AS trimmed_mean,

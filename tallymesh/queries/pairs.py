@@ -43,6 +43,11 @@ def ip_pair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.ip_pair_stats(load_table(spark, data_dir, "flows"))
 
 
+def ip_pair_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many services each pair uses and which one most, to tell clients from port scans."""
+    return counts.ip_pair_services(load_table(spark, data_dir, "flows"))
+
+
 def ip_pair_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two addresses are contacted by the same user on the same day."""
     flows = load_table(spark, data_dir, "flows").withColumn("day", F.col("started_at").cast("date"))
@@ -101,6 +106,11 @@ def ip_pair_mean_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.ip_pair_mean_gap(load_table(spark, data_dir, "flows"))
 
 
+def ip_pair_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most connections that each pair had open at once, to size connection limits."""
+    return activity.ip_pair_peak_concurrency(load_table(spark, data_dir, "flows"))
+
+
 def ip_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate networks that pairs connect addresses into."""
     return network.ip_components(load_table(spark, data_dir, "flows"))

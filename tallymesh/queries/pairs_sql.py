@@ -75,6 +75,15 @@ SELECT src_ip, dst_ip, count(*) AS n, sum(n_bytes)::BIGINT AS total, avg(n_bytes
 FROM ({VALID_FLOWS}) GROUP BY ALL
 """
 
+PAIR_SERVICES = f"""
+SELECT src_ip, dst_ip, (sum(uses) OVER pair)::BIGINT AS n, count(*) OVER pair AS n_services,
+       main_protocol, dst_port AS main_port, uses / sum(uses) OVER pair AS main_share
+FROM (SELECT src_ip, dst_ip, lower(protocol) AS main_protocol, dst_port, count(*) AS uses
+      FROM ({VALID_FLOWS}) WHERE protocol IS NOT NULL AND dst_port IS NOT NULL GROUP BY ALL)
+WINDOW pair AS (PARTITION BY src_ip, dst_ip)
+QUALIFY row_number() OVER (pair ORDER BY uses DESC, dst_port, main_protocol) = 1
+"""
+
 COOCCURRING_ADDRESSES = f"""
 WITH visits AS (SELECT DISTINCT user_id, started_at::DATE AS day, dst_ip,
                        {_number("dst_ip")} AS number
@@ -186,6 +195,18 @@ FROM (SELECT *, micros - lag(micros) OVER (PARTITION BY src_ip, dst_ip ORDER BY
 GROUP BY src_ip, dst_ip HAVING n_gaps >= 10
 """
 
+PAIR_PEAKS = f"""
+WITH changes AS (
+    SELECT src_ip, dst_ip, unnest([1, -1]) AS change,
+           unnest([started_at, started_at + to_milliseconds(duration_ms)]) AS peak_at
+    FROM (SELECT DISTINCT * FROM ({TIMED_FLOWS}) WHERE duration_ms > 0))
+FROM (SELECT src_ip, dst_ip,
+             (sum(change) OVER (PARTITION BY src_ip, dst_ip ORDER BY peak_at))::BIGINT AS peak,
+             peak_at
+      FROM changes)
+QUALIFY row_number() OVER (PARTITION BY src_ip, dst_ip ORDER BY peak DESC, peak_at) = 1
+"""
+
 ADDRESS_COMPONENTS = f"""
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT DISTINCT unnest([src_ip, dst_ip]) AS ip, unnest([dst_ip, src_ip]) AS other

@@ -16,7 +16,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymesh.plans.scratch import measure
+from tallymesh.plans.scratch import is_one_process, measure
 
 MODES = ("error", "ignore", "append", "overwrite")
 SETTINGS_PREFIX = "spark.tallymesh.jdbc."
@@ -46,17 +46,13 @@ class Database:
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":
         """The database in the ``spark.tallymesh.jdbc.*`` settings, or else an embedded one."""
-        options = {
-            name.removeprefix(SETTINGS_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
-        }
+        options = session_options(spark)
         return cls(spark, options.pop("url"), options) if "url" in options else cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession, name: str = "tallymesh") -> "Database":
         """An in-memory Derby database. Only its own process sees it, so Spark must be local."""
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_one_process(spark):
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that executors can reach.")
         properties = spark._jvm.java.lang.System.getProperties()
         properties.putIfAbsent("derby.stream.error.file", os.devnull)
@@ -223,6 +219,15 @@ class Database:
         return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
 
 
+def session_options(spark: SparkSession) -> dict[str, str]:
+    """The JDBC options given as ``spark.tallymesh.jdbc.*`` settings."""
+    return {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }
+
+
 def write_database(
     df: DataFrame, url: str, table: str, mode: str = "error", **options: str
 ) -> None:

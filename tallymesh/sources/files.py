@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tallymesh.functions.numbers import finite_or_null
 from tallymesh.plans.scratch import materialize
-from tallymesh.sources.filesystem import FileSystem
+from tallymesh.sources.filesystem import FileSystem, replacing
 
 FORMATS = ("text", "csv", "parquet")
 
@@ -126,8 +126,8 @@ def _without_accepted_text(checked: DataFrame) -> DataFrame:
 
 def write_folder(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet folder in place of any earlier or half-written one, and read it back."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    with replacing(df.sparkSession, path) as folder:
+        df.write.partitionBy(*partition_by).parquet(folder, mode="append")
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -1,6 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -36,15 +40,55 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing one is an error."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.rename(draft, path)
 
-    def delete_on_exit(self, path: str) -> None:
-        """Remove a scratch folder that this application has created when it ends."""
-        self._fs.deleteOnExit(self._path(path))
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not in use."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"Could not rename {source} to {target}.")
+
+
+class TemporaryFolder(FileSystem):
+    """A folder with a new, random name below ``parent``. Nothing else is ever deleted."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(self.path))
+        self._fs.deleteOnExit(self._path(self.path))
+
+    def remove(self) -> None:
+        """Delete the folder now rather than when the application ends."""
+        self._fs.delete(self._path(self.path), True)
+        self._fs.cancelDeleteOnExit(self._path(self.path))
+
+
+def as_literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield an empty place to write to, which is the folder ``path`` once the block has ended.
+
+    Earlier content stays readable until then, so a failed run loses nothing. It is not deleted
+    but moved to ``_<name>.history`` beside the folder, which Spark's readers skip.
+    """
+    files = FileSystem(spark, path)
+    if not files.names(path):
+        yield path
+        return
+    parent, _, name = files.qualified(path).rpartition("/")
+    attempt = f"{parent}/_{name}.history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    yield f"{attempt}-new"
+    files.rename(path, f"{attempt}-replaced")
+    files.rename(f"{attempt}-new", path)

@@ -42,6 +42,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files under the declared schema of the named table."""
+    return read_records(spark, path, "parquet", SCHEMAS[name])
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the named Parquet table of a data folder under its declared schema."""
-    return read_records(spark, table_path(data_dir, name), "parquet", SCHEMAS[name])
+    """Read the named table of a data folder."""
+    return read_table(spark, table_path(data_dir, name), name)

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallymesh.functions import ipv4, times
+from tallymesh.functions import times
 from tallymesh.operators.pairs.activity import timed_pairs
-from tallymesh.operators.pairs.counts import PAIR
+from tallymesh.operators.pairs.counts import PAIR, is_valid_pair
 from tallymesh.sources.store import Store, Table
 from tallymesh.sources.tables import SCHEMAS
 from tallymesh.streaming.base import StoreJob, StreamJob
@@ -148,9 +148,8 @@ def _not_to_itself() -> Column:
 
 def _watermarked(stream: DataFrame, moment: str, delay_seconds: int) -> DataFrame:
     """Valid flows and heartbeats, with ``moment`` as their watermarked ``event_time``."""
-    valid = ipv4.is_valid("src_ip") & ipv4.is_valid("dst_ip")
     return (
-        stream.where(valid | F.col("flow_id").isNull())
+        stream.where(is_valid_pair() | F.col("flow_id").isNull())
         .withColumn("event_time", F.timestamp_micros(times.to_micros(moment)))
         # Spark drops a row that lies exactly on the watermark, hence the extra second.
         .withWatermark("event_time", f"{delay_seconds + 1} seconds")

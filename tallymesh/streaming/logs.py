@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh.operators.pairs.counts import PAIR, count_valid_pairs
+from tallymesh.operators.pairs.counts import PAIR, ip_pair_count
 from tallymesh.operators.pairs.logs import check_log_lines
 from tallymesh.sources.files import name_lines, quarantining
 from tallymesh.sources.replay import write_line_files
@@ -31,7 +31,7 @@ class PairCounts(StoreJob):
     def absorb(self, batch: DataFrame, batch_id: int, store: Store) -> None:
         quarantine = f"{self.folder}/quarantine/batch={batch_id}"
         with quarantining(check_log_lines(batch), quarantine) as pairs:
-            store.merge(PAIR_COUNTS, count_valid_pairs(pairs), _add_counts)
+            store.merge(PAIR_COUNTS, ip_pair_count(pairs), _add_counts)
 
     def result(self) -> DataFrame:
         return self.store().read(PAIR_COUNTS)
