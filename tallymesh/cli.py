@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -211,4 +212,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in all_queries().items():
             print(f"{name:30} {inspect.getdoc(function)}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallymesh").setLevel(logging.INFO)
     args.handler(build_session(f"tallymesh {args.command}"), args)

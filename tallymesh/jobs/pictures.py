@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymesh.operators.raster.paint import fill_triangles, raster_tile_pyramid
 from tallymesh.operators.raster.runs import defect
-from tallymesh.sources.files import require_separate, write_folder
+from tallymesh.sources.files import require_separate, set_aside, write_folder
 from tallymesh.sources.tables import read_table
 
 
@@ -15,7 +15,7 @@ def paint_shapes(spark: SparkSession, shapes: str, output: str, quarantine: str)
     """
     require_separate(spark, [shapes], [output, quarantine])
     rows = read_table(spark, shapes, "shapes")
-    write_folder(rows.withColumn("reason", defect()).dropna(subset="reason"), quarantine)
+    set_aside(rows.withColumn("reason", defect()), quarantine)
     return write_folder(fill_triangles(rows), output)
 
 

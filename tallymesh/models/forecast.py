@@ -60,7 +60,7 @@ def train(readings: DataFrame, model_path: str, min_readings: int = 30) -> None:
 
 
 def predict(readings: DataFrame, model_path: str) -> DataFrame:
-    """Per reading of a modelled series: ``val``, the ``baseline`` mean and the ``predicted`` value."""
+    """Per reading of a modelled series: ``val``, its ``baseline`` mean and ``predicted``."""
     stored = readings.sparkSession.read.schema(MODEL_SCHEMA).parquet(model_path)
     model, busy_series = with_hot_keys(stored, SERIES, "n")
     return (

@@ -90,7 +90,7 @@ def train(features: DataFrame, model_path: str, seed: int = 1) -> None:
 
 
 def score(features: DataFrame, model_path: str) -> DataFrame:
-    """Give each ``flow_id`` a ``score`` from 0 to 1 by the stored forest; higher is more hostile."""
+    """Give each ``flow_id`` a ``score`` from 0 to 1 by the stored forest; 1 is most hostile."""
     model = RandomForestRegressionModel.load(f"{model_path}/forest")
     scored = model.transform(_as_vectors(features.select("flow_id", "features")))
     return scored.select("flow_id", F.col("prediction").alias("score"))

@@ -112,7 +112,7 @@ def _candidates(graph: Graph, arcs: DataFrame, hub_degree: int) -> DataFrame:
 
 
 def _hub_candidates(arcs: DataFrame, served: DataFrame, k: int, hub_degree: int) -> DataFrame:
-    """For vertices not ``served`` yet, at least the ``k`` best candidates through each of their hubs."""
+    """For vertices not ``served`` yet, at least the ``k`` best candidates through each hub."""
     at_hubs = arcs.where(F.col("degree") > hub_degree)
     ranked = with_position(
         at_hubs.selectExpr("via", "id AS other_id", "own_degree AS prior"),
@@ -133,5 +133,6 @@ def _hub_candidates(arcs: DataFrame, served: DataFrame, k: int, hub_degree: int)
 
 
 def _top(candidates: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("id").orderBy(F.desc_nulls_last("score"), F.desc("prior"), "other_id")
-    return candidates.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    best_first = F.desc_nulls_last("score"), F.desc("prior"), "other_id"
+    place = F.row_number().over(Window.partitionBy("id").orderBy(*best_first))
+    return candidates.withColumn("place", place).where(F.col("place") <= k)

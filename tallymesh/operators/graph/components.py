@@ -6,6 +6,8 @@ are routed so that those at one vertex tend to meet, which shrinks even a long c
 factor per level: the levels grow with the logarithm of the size, not with the diameter.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +19,8 @@ from tallymesh.plans.tasks import map_chunks, shipped
 # Ids that agree but for this many low bits are routed together, since neighbours often do.
 _RUN_BITS = 10
 
+_log = logging.getLogger(__name__)
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Per vertex ``id`` of the non-null links ``src, dst``, the smallest id it is connected to.
@@ -32,6 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             _label_locally(links, len(levels)), n_ties=F.count_if(~F.col("is_first"))
         )
         levels.append(labels.where("is_first").select("id", "component", "parity", "odd_cycle"))
+        _log.info("Level %d leaves %d ties between tasks", len(levels), seen.n_ties)
         if not seen.n_ties:
             break
         ties = labels.where(~F.col("is_first")).selectExpr(

@@ -1,6 +1,7 @@
 """Colour a graph's edges with two colours so that few triangles have three equal sides."""
 
 import itertools
+import logging
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from tallymesh.functions.numbers import uniform
 from tallymesh.operators.graph.simple import Graph
 from tallymesh.operators.graph.triangles import triangle_sides, triangles
 from tallymesh.plans.joins import HotKeys, with_hot_keys
-from tallymesh.plans.scratch import materialize, measure
+from tallymesh.plans.scratch import measure
 
 _START_RATE = 0.7
 
+_log = logging.getLogger(__name__)
+
 
 def edge_coloring_few_monochrome(links: DataFrame, max_improvable: float = 0.01) -> DataFrame:
     """Per edge ``a < b``, its ``n_triangles`` and a ``color`` of 0 or 1.
@@ -35,6 +38,7 @@ def edge_coloring_few_monochrome(links: DataFrame, max_improvable: float = 0.01)
     edges, score = _evaluate(found, start, crowded)
     rate = _START_RATE
     for seed in itertools.count():
+        _log.info("%d monochromatic, %d edges could gain", score.mono_sides // 3, score.improvable)
         few_enough = 4 * (score.mono_sides // 3) <= census.n
         if few_enough and score.improvable <= max_improvable * graph.n_edges:
             break

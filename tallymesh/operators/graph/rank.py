@@ -9,6 +9,8 @@ combination of them that leaves the least behind (restarted GMRES; Saad and Schu
 needs about a third of the steps of plain iteration.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from tallymesh.plans.scratch import materialize, measure
 _STEPS_PER_CYCLE = 8
 _TERMS = [f"term_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
 
+_log = logging.getLogger(__name__)
+
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
     """The ``score`` of each ``id`` in distinct, loop-free links ``src, dst, weight``.
@@ -46,6 +50,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
     allowed_residual = tolerance / (2 + tolerance)
     while True:
         state, outcome = _cycle(state, transitions, hubs)
+        _log.info("The largest residual is %s", outcome.largest)
         if (outcome.largest or 0) <= allowed_residual:
             score = F.col("value") / (outcome.total or 1)
             return state.select(F.col("src").alias("id"), score.alias("score"))

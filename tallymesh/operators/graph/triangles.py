@@ -133,7 +133,7 @@ def triangle_edge_colors(links: DataFrame) -> DataFrame:
 
 
 def vertex_triangle_counts(links: DataFrame) -> DataFrame:
-    """Per vertex, its degree, its triangles, and the share of its neighbour pairs that is linked."""
+    """Per vertex, its degree, its triangles, and the linked share of its neighbour pairs."""
     graph = Graph.from_links(links)
     ends = graph.edges.selectExpr("stack(2, a, b) AS id", "false AS is_corner")
     corners = triangles(graph).selectExpr("stack(3, a, b, c) AS id", "true AS is_corner")

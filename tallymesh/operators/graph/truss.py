@@ -6,6 +6,7 @@ loosen further edges. Each task follows such chains as far as its own edges reac
 the cluster is needed only where a chain moves on to another task.
 """
 
+import logging
 import math
 
 import numpy as np
@@ -21,6 +22,8 @@ from tallymesh.plans.tasks import map_chunks, shipped
 # Edges whose first ends agree but for this many low bits are stored together.
 _RUN_BITS = 14
 
+_log = logging.getLogger(__name__)
+
 
 def triangle_truss(links: DataFrame) -> DataFrame:
     """The core's edges ``a < b``, each with the number of core triangles that ``support`` it.
@@ -36,6 +39,7 @@ def triangle_truss(links: DataFrame) -> DataFrame:
         peeled, seen = measure(
             (found.union(peeled) if n_peeled else found).distinct(), n=F.count("*")
         )
+        _log.info("Peeled %d triangles", seen.n - n_peeled)
         if seen.n == n_peeled:
             return edges.select("a", "b", "support")
         if seen.n <= few:

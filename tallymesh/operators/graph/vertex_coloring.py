@@ -9,6 +9,7 @@ result does not depend on partitioning.
 """
 
 import itertools
+import logging
 import math
 from collections import defaultdict
 from functools import reduce
@@ -23,6 +24,8 @@ from tallymesh.plans.tasks import shipped
 
 BLOCK_ROWS = 65_536
 
+_log = logging.getLogger(__name__)
+
 
 def graph_vertex_coloring(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per vertex, its ``degree`` and a ``color`` from 0 to that degree that no neighbour has.
@@ -36,6 +39,7 @@ def graph_vertex_coloring(links: DataFrame, block_rows: int = BLOCK_ROWS) -> Dat
     settled = []
     for seed in itertools.count():
         n_blocks = math.ceil(max(1, n_vertices / block_rows, math.sqrt(n_edges / block_rows)))
+        _log.info("Colouring %d vertices in %d blocks", n_vertices, n_blocks)
         bids = materialize(_bids(limits, n_blocks, seed))
         if n_blocks == 1:
             settled.append(bids)

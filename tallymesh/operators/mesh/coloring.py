@@ -9,7 +9,7 @@ nearly everything; where they don't, each pass still does a fixed share. Blocks
 data alone, so the colours do not depend on row order, partitioning or restarts.
 """
 
-import itertools
+import logging
 import math
 from functools import reduce
 
@@ -28,10 +28,15 @@ from tallymesh.plans.tasks import shipped
 BLOCK_ROWS = 16_384
 _RUNS_PER_BLOCK = 4
 
-# A side's colours are the bits of one BIGINT. A triangle that needs more is marked _CROWDED.
-_MASK_BITS = 63
-_ALL_TAKEN = (1 << _MASK_BITS) - 1
-_CROWDED = -1
+# Between passes, the colours taken on a side are the bits of one BIGINT. Its sign bit stands for
+# all colours from 63 up, just as Python extends a negative number with ones.
+_SIGN_BIT = 63
+# A block that has all the triangles of a side colours up to this many of them itself.
+_MAX_PER_PRIVATE_SIDE = 1024
+# A pass that colours less than this share is held up by crowded sides.
+_MIN_PROGRESS = 0.2
+
+_log = logging.getLogger(__name__)
 
 
 class ColoringError(RuntimeError):
@@ -54,10 +59,10 @@ def complete_coloring(
     The given colours must not clash. The input is read more than once.
     """
     progress = progress or Progress()
-    triangles, met_crowd = _color_in_blocks(triangles, block_rows, progress)
-    if met_crowd:
+    triangles, n_pending = _color_in_blocks(triangles, block_rows, progress, _MIN_PROGRESS)
+    if n_pending:
         triangles = color_crowded_sides(triangles, progress)
-        triangles, _ = _color_in_blocks(triangles, block_rows, progress)
+        triangles, _ = _color_in_blocks(triangles, block_rows, progress, min_progress=0)
     return triangles
 
 
@@ -74,7 +79,7 @@ def mesh_paint_repair(mesh: DataFrame) -> DataFrame:
 
 
 def mesh_corner_coloring(mesh: DataFrame) -> DataFrame:
-    """A first-fit ``color`` per ``vertex_id``, such that every triangle has three corner colours."""
+    """A first-fit ``color`` per ``vertex_id`` that gives every triangle three corner colours."""
     links = sides(valid_triangles(mesh)).selectExpr("u AS src", "v AS dst")
     return graph_vertex_coloring(links).selectExpr("id AS vertex_id", "color")
 
@@ -96,30 +101,27 @@ def require_proper(colored: DataFrame, n_triangles: int) -> None:
 
 
 def _color_in_blocks(
-    triangles: DataFrame, block_rows: int, progress: Progress
-) -> tuple[DataFrame, bool]:
-    """Colour until all is done or a crowded side turns up, and say which it was."""
+    triangles: DataFrame, block_rows: int, progress: Progress, min_progress: float
+) -> tuple[DataFrame, int]:
+    """Colour until all is done or a pass achieves too little, and say how many are left."""
     color, is_triangle = F.col("color"), F.col("tri_id").isNotNull()
     done = [triangles.where(color.isNotNull())]
     pending = triangles.where(color.isNull())
-    n_pending = pending.count()
-    taken = sides(triangles.where(color < _MASK_BITS), "shiftleft(1L, color) AS mask").drop("apex")
-    for seed in itertools.count():
-        if not n_pending:
-            break
+    taken = sides(done[0], f"shiftleft(1L, least(color, {_SIGN_BIT})) AS mask").drop("apex")
+    n_pending, achieved = pending.count(), 1.0
+    while n_pending and achieved >= min_progress:
+        n_blocks = math.ceil(n_pending / block_rows)
+        _log.info("Colouring %d triangles in %d blocks", n_pending, n_blocks)
         result, seen = progress.measure(
-            _one_pass(pending, taken, math.ceil(n_pending / block_rows), block_rows, seed),
+            _one_pass(pending, taken, n_blocks, block_rows, seed=len(done)),
             n_pending=F.count_if(is_triangle & color.isNull()),
-            n_crowded=F.count_if(color == _CROWDED),
         )
         tried = result.where(is_triangle).select(*triangles.columns)
-        if seen.n_crowded:
-            done.append(tried.withColumn("color", F.nullif(color, F.lit(_CROWDED))))
-            return reduce(DataFrame.unionByName, done), True
         done.append(tried.where(color.isNotNull()))
-        pending, n_pending = tried.where(color.isNull()), seen.n_pending
+        pending = tried.where(color.isNull())
         taken = result.where(~is_triangle).select(*SIDE, "mask")
-    return reduce(DataFrame.unionByName, done), False
+        n_pending, achieved = seen.n_pending, 1 - seen.n_pending / n_pending
+    return reduce(DataFrame.unionByName, [*done, pending] if n_pending else done), n_pending
 
 
 def _one_pass(
@@ -128,6 +130,7 @@ def _one_pass(
     """The pending triangles, some now coloured, and the colours on sides that others still need."""
     run = F.expr(f"tri_id div {max(1, block_rows // _RUNS_PER_BLOCK)}")
     dealt = pending.withColumn("block", F.pmod(F.xxhash64(run, F.lit(seed)), F.lit(n_blocks)))
+    most = f"if(min(bidder) = max(bidder), {_MAX_PER_PRIVATE_SIDE}, {MAX_PER_SIDE})"
     held = (
         sides(dealt, "block AS bidder")
         .unionByName(taken, allowMissingColumns=True)
@@ -135,7 +138,8 @@ def _one_pass(
         .agg(
             F.min("bidder").alias("holder"),
             F.count("bidder").alias("n_waiting"),
-            F.expr(f"if(count(bidder) > {MAX_PER_SIDE}, {_ALL_TAKEN}, bit_or(mask))").alias("mask"),
+            F.expr(f"count(bidder) > {most}").alias("crowded"),
+            F.bit_or("mask").alias("mask"),
         )
         .where(F.col("n_waiting") > 0)
     )
@@ -148,26 +152,33 @@ def _color_block(triangles: pa.Table, held: pa.Table) -> pa.Table:
     """First fit, in the order of the ids, for the triangles whose three sides the block holds."""
     triangles = triangles.drop_columns(["block", "color"]).sort_by("tri_id")
     side_rows = _rows_of_sides(triangles, held)
-    ready = (side_rows >= 0).all(axis=1)
+    # The appended entry is what row -1, a side held elsewhere, looks up.
+    usable = np.append(~held["crowded"].to_numpy(), False)
+    ready = usable[side_rows].all(axis=1)
     masks, chosen = held["mask"].fill_null(0).to_numpy().tolist(), []
     for ab, ac, bc in side_rows[ready].tolist():
         used = masks[ab] | masks[ac] | masks[bc]
-        lowest_free = ~used & (used + 1) & _ALL_TAKEN
-        chosen.append(lowest_free.bit_length() - 1 if lowest_free else _CROWDED)
+        lowest_free = ~used & (used + 1)
+        chosen.append(lowest_free.bit_length() - 1)
         masks[ab] |= lowest_free
         masks[ac] |= lowest_free
         masks[bc] |= lowest_free
-    colors = np.zeros(len(triangles), np.int32)
+    colors = np.full(len(triangles), -1, np.int32)
     colors[ready] = chosen
-    colored = triangles.append_column("color", pa.array(colors, mask=~ready))
+    colored = triangles.append_column("color", pa.array(colors, mask=colors < 0))
 
-    masks = np.array(masks, np.int64)
-    n_served = np.bincount(side_rows[ready].ravel(), minlength=len(held))
-    needed = (masks != 0) & (held["n_waiting"].to_numpy() > n_served)
-    sides_left = held.select(["u", "v"]).append_column("mask", [masks]).filter(needed)
+    n_served = np.bincount(side_rows[colors >= 0].ravel(), minlength=len(held))
+    needed = np.flatnonzero(held["n_waiting"].to_numpy() > n_served)
+    left = pa.array([_as_bigint(masks[row]) for row in needed], pa.int64())
+    sides_left = held.select(["u", "v"]).take(needed).append_column("mask", left)
+    sides_left = sides_left.filter(pc.not_equal(left, 0))
     return pa.concat_tables([colored, sides_left], promote_options="default")
 
 
+def _as_bigint(mask: int) -> int:
+    return mask | -(1 << _SIGN_BIT) if mask >> _SIGN_BIT else mask
+
+
 def _rows_of_sides(triangles: pa.Table, held: pa.Table) -> np.ndarray:
     """Per triangle, the rows of ``held`` that are its three sides; -1 for a side held elsewhere."""
     corners = np.sort([triangles[corner].to_numpy() for corner in "abc"], axis=0)

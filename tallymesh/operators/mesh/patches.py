@@ -9,16 +9,16 @@ from tallymesh.plans.joins import attach_summary
 
 
 def mesh_paint_regions(mesh: DataFrame) -> DataFrame:
-    """The regions that a bucket fill would find, each with its size and its sides on the outline."""
+    """The regions that a bucket fill would find, with their size and their outline in sides."""
     painted = valid_triangles(mesh).where(F.col("paint").isNotNull())
     shared = SharedSides(painted, within=["paint"])
     regions = connected_components(shared.links()).selectExpr("id AS tri_id", "component")
     # Every triangle brings three sides, and a shared side takes back one for each triangle on it.
-    entries = painted.selectExpr("tri_id", "paint", "1 AS n_triangles", "3L AS n_sides").unionByName(
-        shared.table.selectExpr("first AS tri_id", "paint", "0 AS n_triangles", "-n AS n_sides")
-    )
+    brought = painted.selectExpr("tri_id", "paint", "1 AS n_triangles", "3L AS n_sides")
+    taken_back = shared.table.selectExpr("first", "paint", "0", "-n")
     return (
-        entries.join(regions, "tri_id", "left")
+        brought.union(taken_back)
+        .join(regions, "tri_id", "left")
         .groupBy(F.coalesce("component", "tri_id").alias("region_id"), "paint")
         .agg(F.sum("n_triangles").alias("n_triangles"), F.sum("n_sides").alias("n_outline_sides"))
     )

@@ -8,6 +8,7 @@ so no patch is ever gathered in one place.
 """
 
 import itertools
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from tallymesh.plans.scratch import materialize, measure
 
 _GAP = 3
 
+_log = logging.getLogger(__name__)
+
 
 def mesh_three_coloring(mesh: DataFrame) -> DataFrame:
     """Per triangle, whether its patch is ``ordinary``, and a proper ``color``: 0 to 2 if it is."""
@@ -35,6 +38,7 @@ def mesh_three_coloring(mesh: DataFrame) -> DataFrame:
     for seed in itertools.count():
         visited, seen = measure(visited, n_gaps=F.count_if(is_gap))
         state = first_fit.join(visited, "tri_id", "anti").unionByName(visited)
+        _log.info("%d triangles still need a fourth colour", seen.n_gaps)
         if not seen.n_gaps:
             break
         changes = _without_conflicts(_moves(visited.where(is_gap), state, seed))

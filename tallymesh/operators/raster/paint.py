@@ -16,10 +16,11 @@ from tallymesh.operators.raster.runs import covered_runs
 def visible_strips(shapes: DataFrame) -> DataFrame:
     """The cells that show each shape, as ``y``, the strip's ``left`` x and a ``mask`` of bits."""
     first, last = "int(greatest(x_from - left, 0))", "int(least(x_to - left, 63))"
+    mask = F.expr(f"shiftleft(-1L, {first}) & shiftrightunsigned(-1L, 63 - {last})")
     strips = (
         covered_runs(shapes, "tri_id", "color")
         .withColumn("left", F.expr("explode(sequence(x_from & -64, x_to, 64))"))
-        .withColumn("mask", F.expr(f"shiftleft(-1L, {first}) & shiftrightunsigned(-1L, 63 - {last})"))
+        .withColumn("mask", mask)
     )
     # A strip has only 2,080 possible runs. Keeping the top shape of each bounds the window's
     # rows, however many shapes are piled on one spot.
@@ -75,7 +76,7 @@ def raster_tile_pyramid(
     color, n_cells = F.col("color"), F.col("n_cells")
     return (
         _pieces(visible_strips(shapes), width=min(*tile_sizes, 32))
-        .selectExpr(f"stack({len(tile_sizes)}, {levels}) AS ({', '.join(tile)})", "color", "n_cells")
+        .selectExpr("*", f"stack({len(tile_sizes)}, {levels}) AS ({', '.join(tile)})")
         .groupBy(*tile, color)
         .agg(F.sum(n_cells).alias("n_cells"))
         .groupBy(*tile)

@@ -39,7 +39,8 @@ def covered_runs(shapes: DataFrame, *columns: str) -> DataFrame:
         .withColumn("y", F.expr(f"explode(sequence(top, least(top + {_BAND_ROWS}, y3) - 1))"))
         .select(*columns, "y", one.alias("one"), other.alias("other"))
         .where("one <> other")
-        .selectExpr(*columns, "y", "least(one, other) AS x_from", "greatest(one, other) - 1 AS x_to")
+        .selectExpr("*", "least(one, other) AS x_from", "greatest(one, other) - 1 AS x_to")
+        .drop("one", "other")
     )
 
 

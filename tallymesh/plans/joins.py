@@ -99,10 +99,12 @@ class HotKeys:
 
 def _shares(counts: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     limit = settings.rows_per_task(counts.sparkSession)
+    # Further shares would spread the rows no better, and only multiply the lookup rows.
+    most = F.lit(4 * settings.shuffle_partitions(counts.sparkSession))
     return (
         counts.where(F.col(count) > limit)
         .groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .agg(F.ceil(F.sum(count) / limit).alias("_shares"))
+        .agg(F.least(F.ceil(F.sum(count) / limit), most).alias("_shares"))
         .orderBy(F.desc("_shares"), "_key_hash")
         .limit(MAX_HOT_KEYS)
     )

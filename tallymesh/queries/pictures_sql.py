@@ -13,7 +13,8 @@ def _oriented(shapes: str) -> str:
 def covered_cells(shapes: str) -> str:
     """Each shape of a relation with each cell that it covers, by testing its bounding box."""
     inside = " AND ".join(
-        f"""[winding * ((x{j} - x{i}) * (2 * (y - y{i}) + 1) - (y{j} - y{i}) * (2 * (x - x{i}) + 1)),
+        f"""[winding * ((x{j} - x{i}) * (2 * (y - y{i}) + 1)
+                        - (y{j} - y{i}) * (2 * (x - x{i}) + 1)),
              winding * (y{i} - y{j})] > [0, 0]"""
         for i, j in _SIDES
     )

@@ -5,6 +5,7 @@ retried task leaves rows twice. Here executors load a staging table in parallel
 are counted, and one transaction then moves them into place.
 """
 
+import logging
 import os
 import re
 import uuid
@@ -30,6 +31,8 @@ _LOAD_ATTEMPTS = 3
 _WRITE_DEFAULTS = {"batchsize": "10000", "numPartitions": "16"}
 _TABLE_NAME = re.compile(r"([A-Za-z_]\w*\.)?[A-Za-z_]\w*", re.ASCII)
 
+_log = logging.getLogger(__name__)
+
 
 class TableExistsError(RuntimeError):
     """The table is there already, and the write mode does not allow changing it."""
@@ -159,7 +162,9 @@ class Database:
                         index = f"{name}_key ON {stage} ({self._quote(ROW_KEY)})"
                         self._execute(f"CREATE UNIQUE INDEX {index}")
                     yield stage
+                    _log.info("Applied %d rows to table %s", expected.n_rows, table)
                     return
+                _log.warning("Rows for %s were loaded twice; loading them afresh", table)
             finally:
                 if self.exists(stage):
                     self._execute(f"DROP TABLE {stage}")

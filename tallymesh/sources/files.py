@@ -1,10 +1,9 @@
 """Record files: one loader for text, CSV and Parquet, and the writing of result folders."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+import logging
+from collections.abc import Iterable, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +21,8 @@ _TIMESTAMP = rf"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
 
 _MISSHAPEN = "_misshapen"
 
+_log = logging.getLogger(__name__)
+
 
 def read_records(
     spark: SparkSession,
@@ -48,7 +49,7 @@ def read_records(
     parsed = parse_csv(lines, schema)
     if quarantine:
         parsed = materialize(_without_accepted_text(parsed))
-        write_folder(rejected_lines(parsed), quarantine)
+        set_aside(parsed.drop("record"), quarantine)
     return parsed.where(F.col("reason").isNull()).select("record.*")
 
 
@@ -100,23 +101,31 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def rejected_lines(checked: DataFrame) -> DataFrame:
-    """The rows of a quarantine folder: where each rejected line came from, its text and why."""
-    return checked.where(F.col("reason").isNotNull()).select("file_name", "line", "reason")
+def set_aside(checked: DataFrame, quarantine: str) -> None:
+    """Write the rows that have a ``reason`` to a quarantine folder, and log their number."""
+    seen = Observation()
+    write_folder(checked.dropna(subset="reason").observe(seen, F.count("*").alias("n")), quarantine)
+    _log.info("Set %d rows aside in %s", seen.get["n"], quarantine)
 
 
-@contextmanager
-def quarantining(checked: DataFrame, quarantine: str) -> Iterator[DataFrame]:
-    """Write the lines with a ``reason`` to a folder and yield the rest, without their text.
+def aggregate_accepted(
+    checked: DataFrame, keys: Sequence[str], measures: Sequence[Column], quarantine: str
+) -> DataFrame:
+    """Group the lines without a ``reason``, and write the others to the folder ``quarantine``.
 
-    The raw files are scanned once: only the parsed columns are cached while the block runs.
+    The raw files are scanned once and nothing is cached: each rejected line passes through the
+    aggregation as a group of its own, and the small result is then split in two.
     """
-    cached = _without_accepted_text(checked).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_folder(rejected_lines(cached), quarantine)
-        yield cached.where(F.col("reason").isNull()).drop("file_name", "line", "reason")
-    finally:
-        cached.unpersist()
+    rejected = F.col("reason").isNotNull()
+    evidence = ["file_name", "line", "reason", "_number"]
+    groups = materialize(
+        _without_accepted_text(checked)
+        .withColumn("_number", F.when(rejected, F.monotonically_increasing_id()))
+        .groupBy(*keys, *evidence)
+        .agg(*measures)
+    )
+    set_aside(groups.select("file_name", "line", "reason"), quarantine)
+    return groups.where(~rejected).drop(*evidence)
 
 
 def _without_accepted_text(checked: DataFrame) -> DataFrame:

@@ -81,14 +81,14 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield an empty place to write to, which is the folder ``path`` once the block has ended.
 
     Earlier content stays readable until then, so a failed run loses nothing. It is not deleted
-    but moved to ``_<name>.history`` beside the folder, which Spark's readers skip.
+    but moved to ``_history`` beside the folder, which Spark's readers skip.
     """
     files = FileSystem(spark, path)
     if not files.names(path):
         yield path
         return
     parent, _, name = files.qualified(path).rpartition("/")
-    attempt = f"{parent}/_{name}.history/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    attempt = f"{parent}/_history/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     yield f"{attempt}-new"
     files.rename(path, f"{attempt}-replaced")
     files.rename(f"{attempt}-new", path)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh.operators.pairs.counts import PAIR, ip_pair_count
-from tallymesh.operators.pairs.logs import check_log_lines
-from tallymesh.sources.files import name_lines, quarantining
+from tallymesh.jobs.pairs import count_log_lines
+from tallymesh.operators.pairs.counts import PAIR
+from tallymesh.sources.files import name_lines
 from tallymesh.sources.replay import write_line_files
 from tallymesh.sources.store import Store, Table
 from tallymesh.streaming.base import StoreJob
@@ -29,9 +29,8 @@ class PairCounts(StoreJob):
         write_line_files(batch, self.landing)
 
     def absorb(self, batch: DataFrame, batch_id: int, store: Store) -> None:
-        quarantine = f"{self.folder}/quarantine/batch={batch_id}"
-        with quarantining(check_log_lines(batch), quarantine) as pairs:
-            store.merge(PAIR_COUNTS, ip_pair_count(pairs), _add_counts)
+        counts = count_log_lines(batch, f"{self.folder}/quarantine/batch={batch_id}")
+        store.merge(PAIR_COUNTS, counts, _add_counts)
 
     def result(self) -> DataFrame:
         return self.store().read(PAIR_COUNTS)

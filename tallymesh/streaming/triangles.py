@@ -63,7 +63,8 @@ def _touching(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def _add_closures(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("hour_start").agg(F.sum("n_closed").alias("n_closed")).where("n_closed <> 0")
+    hours = rows.groupBy("hour_start").agg(F.sum("n_closed").alias("n_closed"))
+    return hours.where("n_closed <> 0")
 
 
 class Canvas(StoreJob):

@@ -40,7 +40,9 @@ def _flows(rng: Random) -> list[dict]:
     timer = [("172.16.0.1", "172.16.0.2", at(minutes=30 * i)) for i in range(15)]
     sweep = [("10.0.0.1", f"10.9.0.{i}", at(days=6, hours=2, seconds=5 * i)) for i in range(120)]
     chain = [(f"8.0.0.{i}", f"8.0.0.{i + 1}", some_time()) for i in range(150)]
-    fleet = [(f"7.0.0.{i}", f"7.1.0.{i // 2 + j}", some_time()) for i in range(12) for j in range(8)]
+    fleet = [
+        (f"7.0.0.{i}", f"7.1.0.{i // 2 + j}", some_time()) for i in range(12) for j in range(8)
+    ]
     replies = [
         (dst, src, start + timedelta(seconds=rng.choice([0, 3, 5, 5.000001])))
         for src, dst, start in hot[:150]

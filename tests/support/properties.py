@@ -64,7 +64,7 @@ def connected_parts(neighbors: Neighbors) -> list[set[int]]:
 
 
 def assert_proper(colored: Sequence[Sequence], neighbors: Neighbors) -> dict[int, int]:
-    """Rows from an id to a colour have each id once, unlike its neighbours and within its degree."""
+    """Rows from an id to a colour have each id once, in a colour unlike its neighbours'."""
     colors = {row[0]: row[-1] for row in colored}
     assert len(colored) == len(colors) and colors.keys() == neighbors.keys()
     for item, color in colors.items():
@@ -107,7 +107,8 @@ def ip_rank(rows: list[tuple], sql: Sql) -> None:
 
 
 def approx_distinct_pairs(rows: list[tuple], sql: Sql) -> None:
-    days = grouped(sql(f"SELECT started_at::DATE, src_ip || ' ' || dst_ip FROM ({pairs_sql.TIMED_FLOWS})"))
+    flows = sql(f"SELECT started_at::DATE, src_ip, dst_ip FROM ({pairs_sql.TIMED_FLOWS})")
+    days = grouped((day, (src, dst)) for day, src, dst in flows)
     assert sorted(row[0] for row in rows) == sorted(days)
     so_far = set()
     for day, n, pairs_day, pairs_to_date in sorted(rows):
@@ -164,7 +165,8 @@ def color_triangles(rows: list[tuple], sql: Sql) -> None:
 def mesh_recolor_after_edits(rows: list[tuple], sql: Sql) -> None:
     before = mesh_neighbors(sql(meshes_sql.VALID_TRIANGLES))
     mesh = {row[0]: (*row[:5], False) for row in sql(meshes_sql.VALID_TRIANGLES)}
-    for _, tri_id, _, kind, figure_id, *corners in sql("FROM mesh_edits ORDER BY edited_at, edit_id"):
+    edits = sql("FROM mesh_edits ORDER BY edited_at, edit_id")
+    for _, tri_id, _, kind, figure_id, *corners in edits:
         mesh.pop(tri_id, None)
         if kind == "put" and len(set(corners) - {None}) == 3:
             mesh[tri_id] = (tri_id, figure_id, *corners, True)
@@ -289,7 +291,8 @@ def reading_forecast(rows: list[tuple], sql: Sql) -> None:
     held_out = f"""
     WITH used AS (
         SELECT *, measured_at < (SELECT max(received_at) - INTERVAL 72 HOUR FROM readings) AS old
-        FROM ({means_sql.DISTINCT_TIMED_READINGS}) WHERE probe_id IS NOT NULL AND metric IS NOT NULL)
+        FROM ({means_sql.DISTINCT_TIMED_READINGS})
+        WHERE probe_id IS NOT NULL AND metric IS NOT NULL)
     SELECT reading_id, val, avg(val) FILTER (old) OVER series
     FROM used WINDOW series AS (PARTITION BY probe_id, metric)
     QUALIFY NOT old AND count(*) FILTER (old) OVER series >= 30

@@ -42,7 +42,8 @@ def tuples(rows: Rows) -> list[tuple]:
 
 def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same rows equally often. Doubles may differ by the order in which they were added."""
-    actual, expected = (sorted(tuples(rows), key=_exact_values_first) for rows in (actual, expected))
+    actual = sorted(tuples(actual), key=_exact_values_first)
+    expected = sorted(tuples(expected), key=_exact_values_first)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
