@@ -1,3 +1,50 @@
-"""Spark jobs for IP address pairs, means kept in a database, and triangle colouring."""
+"""Spark jobs for IP address pairs, means kept in a database, and triangle colouring.
+
+The core operators can be imported from here; the rest are in the subpackages.
+"""
+
+from tallymesh.jobs.means import mean_to_database
+from tallymesh.operators.graph.triangles import (
+    list_triangles,
+    triangle_edge_colors,
+    triangle_vertex_colors,
+)
+from tallymesh.operators.means.basic import mean_by_key, mean_global
+from tallymesh.operators.mesh.coloring import color_triangles
+from tallymesh.operators.mesh.topology import triangle_adjacency
+from tallymesh.operators.pairs.counts import (
+    ip_pair_cooccurrence,
+    ip_pair_count,
+    ip_pair_count_undirected,
+    ip_pair_stats,
+)
+from tallymesh.operators.pairs.logs import parse_ip_pairs
+from tallymesh.operators.raster.paint import fill_triangles
+from tallymesh.session import build_session
+from tallymesh.sources.database import Database, write_database
+from tallymesh.sources.files import read_records
+from tallymesh.sources.tables import load_table
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "Database",
+    "build_session",
+    "color_triangles",
+    "fill_triangles",
+    "ip_pair_cooccurrence",
+    "ip_pair_count",
+    "ip_pair_count_undirected",
+    "ip_pair_stats",
+    "list_triangles",
+    "load_table",
+    "mean_by_key",
+    "mean_global",
+    "mean_to_database",
+    "parse_ip_pairs",
+    "read_records",
+    "triangle_adjacency",
+    "triangle_edge_colors",
+    "triangle_vertex_colors",
+    "write_database",
+]

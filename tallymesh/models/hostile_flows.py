@@ -20,7 +20,7 @@ _FLOW_FEATURES = {
     "duration": "duration_ms",
     "packet_size": "try_divide(n_bytes, n_packets)",
     "port": "dst_port",
-    "is_tcp": "int(lower(protocol) = 'tcp')",
+    "is_tcp": "int(protocol RLIKE '(?i)^tcp$')",
     "has_user": "int(user_id IS NOT NULL)",
     "hour": "hour(received_at)",
 }
@@ -66,7 +66,8 @@ def flow_features(flows: DataFrame, wanted: Column | None = None) -> DataFrame:
         )
         context = attach_summary(context, addresses, [ip], f"{ip}_peers")
     names = [*_FLOW_FEATURES, *(name for name in context.columns if name not in PAIR)]
-    values = (F.coalesce(F.col(name).cast("double"), F.lit(_MISSING)) for name in names)
+    # The last bits of a mean depend on the order of addition, and must not move a tree's splits.
+    values = (F.expr(f"coalesce(rint({name} * 1e4) / 1e4, {_MISSING}D)") for name in names)
     rows = used if wanted is None else used.where(wanted)
     return busy_pairs.join(rows, context, PAIR).select(
         "flow_id", "received_at", "hostile", F.array(*values).alias("features")

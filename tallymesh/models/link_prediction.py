@@ -1,4 +1,4 @@
-"""Which open triangles will close: a logistic regression on common neighbours.
+"""Which open triangles will close: a linear discriminant on common neighbours.
 
 Sharing a hub says next to nothing about two vertices, and a hub's neighbours form too many pairs
 to list. So hubs give no evidence, and candidates that share only hubs rank after all others, by
@@ -6,8 +6,7 @@ their degree. The best of those are read off each hub's sorted neighbours, which
 top of this ranking for every vertex.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from tallymesh.functions import times
 from tallymesh.models.holdout import cutoff
 from tallymesh.operators.graph.simple import Graph, degrees, simple_edges
 from tallymesh.plans.running import with_position
-from tallymesh.plans.scratch import materialize, measure
+from tallymesh.plans.scratch import materialize
 from tallymesh.sources.files import write_folder
 
 HUB_DEGREE = 256
@@ -31,26 +30,31 @@ _FEATURES = {
     "higher_degree": "ln(greatest(degree_a, degree_b))",
     "idle": "log1p(min(age))",
 }
+# Added to the variances, so that a feature that never varies gets no weight.
+_RIDGE = 1e-4
 
 
 def train(
     links: DataFrame, model_path: str, horizon_hours: int = 96, hub_degree: int = HUB_DEGREE
 ) -> None:
-    """Learn which candidates closed during the last ``horizon_hours``, and store the weights."""
-    edges = materialize(_dated_edges(links))
-    is_past = F.col("added_at") < cutoff(edges, "added_at", horizon_hours)
-    past = Graph.from_edges(edges.where(is_past))
-    closed = edges.where(~is_past).select("a", "b", F.lit(1).alias("label"))
-    examples, seen = measure(
-        _candidates(past, _arcs(past), hub_degree).join(closed, ["a", "b"], "left").fillna(0),
-        has_both=F.min("label") < F.max("label"),
-    )
-    # With nothing to learn from, common neighbours of low degree are the best known guide.
-    weights = [float(name == "attention") for name in _FEATURES]
-    if seen.has_both:
-        vectors = examples.select("label", array_to_vector(F.array(*_FEATURES)).alias("features"))
-        fitted = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(vectors)
-        weights = fitted.coefficients.toArray().tolist()
+    """Learn which candidates closed during the last ``horizon_hours``, and store the weights.
+
+    The fit needs only sums of products, so the candidates are aggregated once and never stored.
+    """
+    is_past = F.col("added_at") < cutoff(links, "added_at", horizon_hours)
+    past = Graph.from_edges(_dated_edges(links.where(is_past)))
+    closed = simple_edges(links.where(~is_past)).withColumn("label", F.lit(1))
+    examples = _candidates(past, _arcs(past), hub_degree).join(closed, ["a", "b"], "left")
+    terms = ["1D", *_FEATURES, "coalesce(label, 0)"]
+    products = (", ".join(f"avg({x} * {y})" for y in terms) for x in terms)
+    moments = np.array(examples.selectExpr(*(f"array({row})" for row in products)).first(), float)
+    covariance = (moments - np.outer(moments[0], moments[0]))[1:, 1:]
+    if covariance[-1, -1] > 0:
+        ridge = _RIDGE * np.eye(len(_FEATURES))
+        weights = np.linalg.solve(covariance[:-1, :-1] + ridge, covariance[:-1, -1]).tolist()
+    else:
+        # With nothing to learn from, common neighbours of low degree are the best known guide.
+        weights = [float(name == "attention") for name in _FEATURES]
     model = F.map_from_arrays(F.lit(list(_FEATURES)), F.lit(weights)).alias("weights")
     write_folder(links.sparkSession.range(1, numPartitions=1).select(model), model_path)
 

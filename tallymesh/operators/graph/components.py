@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymesh import settings
 from tallymesh.plans.scratch import materialize, measure
-from tallymesh.plans.tasks import map_chunks, shipped
+from tallymesh.plans.tasks import map_chunks, rebalance, shipped
 
 # Ids that agree but for this many low bits are routed together, since neighbours often do.
 _RUN_BITS = 10
@@ -42,7 +43,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         ties = labels.where(~F.col("is_first")).selectExpr(
             "component AS src", "first.component AS dst", "parity ^ first.parity AS parity"
         )
-        links = ties.where("src <> dst OR parity = 1").distinct()
+        ties = ties.where("src <> dst OR parity = 1")
+        if seen.n_ties <= settings.rows_per_task(links.sparkSession):
+            levels.append(_merge_chunks(ties.repartition(1)))
+            break
+        links = ties.distinct()
     result = levels.pop()
     while levels:
         result = materialize(_through(levels.pop(), result))
@@ -57,18 +62,8 @@ def _label_locally(links: DataFrame, level: int) -> DataFrame:
         return F.least(*(F.xxhash64(end, F.lit(level)) for end in ends))
 
     # Rebalancing splits the links of a hub over as many tasks as they need.
-    routed = (
-        links.withColumn("route", leading_end(_RUN_BITS))
-        .hint("rebalance", "route")
-        .sortWithinPartitions("route", leading_end(0))
-        .drop("route")
-    )
-    # Chunk borders depend on row order, so a retried task must not mix with its earlier output.
-    local = materialize(
-        map_chunks(
-            routed, _merge_chunk, "id BIGINT, component BIGINT, parity INT, odd_cycle BOOLEAN"
-        )
-    )
+    routed = rebalance(links.withColumn("route", leading_end(_RUN_BITS)), "route")
+    local = _merge_chunks(routed.sortWithinPartitions("route", leading_end(0)).drop("route"))
     sightings = Window.partitionBy("id").orderBy("component", "parity")
     everywhere = sightings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return local.withColumns(
@@ -80,6 +75,15 @@ def _label_locally(links: DataFrame, level: int) -> DataFrame:
     )
 
 
+def _merge_chunks(links: DataFrame) -> DataFrame:
+    """The labels within each chunk of links.
+
+    Chunk borders depend on row order, so the labels are stored before anything builds on them.
+    """
+    schema = "id BIGINT, component BIGINT, parity INT, odd_cycle BOOLEAN"
+    return materialize(map_chunks(links, _merge_chunk, schema))
+
+
 def _through(labels: DataFrame, merged: DataFrame) -> DataFrame:
     """Relabel vertices by what became of their components on the levels above.
 

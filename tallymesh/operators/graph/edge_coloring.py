@@ -12,7 +12,9 @@ from tallymesh.operators.graph.triangles import triangle_sides, triangles
 from tallymesh.plans.joins import HotKeys, with_hot_keys
 from tallymesh.plans.scratch import measure
 
-_START_RATE = 0.7
+_EDGE = ["a", "b"]
+# Were flips certain, the three sides of a triangle would flip together for ever.
+_MAX_CHANCE = 0.7
 
 _log = logging.getLogger(__name__)
 
@@ -23,35 +25,32 @@ def edge_coloring_few_monochrome(links: DataFrame, max_improvable: float = 0.01)
     At most a quarter of the triangles end up monochromatic, and at most the share
     ``max_improvable`` of the edges could lower their number by changing colour alone.
 
-    This is parallel local search. Each pass flips a hashed share of the edges that would gain.
-    Flips can undo each other, so a pass that does not help is discarded and the share is lowered.
-    The search ends because a colouring in which no edge gains meets both conditions.
+    This is parallel local search. Flips within one triangle can undo each other, so an edge's
+    chance to flip is its gain per triangle times a step size. The step grows while passes help;
+    a pass that does harm is discarded and halves it. The search ends because a colouring in which
+    no edge gains meets both conditions.
     """
     graph = Graph.from_links(links)
     found, census = measure(triangles(graph), n=F.count("*"))
-    supports, crowded = with_hot_keys(
-        triangle_sides(found).groupBy("a", "b").agg(F.count("*").alias("n_triangles")),
-        ["a", "b"],
-        "n_triangles",
-    )
-    start = supports.selectExpr("a", "b", "int(xxhash64(a, b) & 1) AS color")
+    sides, crowded = with_hot_keys(triangle_sides(found).groupBy(*_EDGE).count(), _EDGE, "count")
+    start = sides.selectExpr(*_EDGE, "int(xxhash64(a, b) & 1) AS color")
     edges, score = _evaluate(found, start, crowded)
-    rate = _START_RATE
+    step = 1.0
     for seed in itertools.count():
         _log.info("%d monochromatic, %d edges could gain", score.mono_sides // 3, score.improvable)
         few_enough = 4 * (score.mono_sides // 3) <= census.n
         if few_enough and score.improvable <= max_improvable * graph.n_edges:
             break
-        flip = ((F.col("gain") > 0) & (uniform("a", "b", seed=seed) < rate)).cast("int")
+        chance = F.least(step * F.col("gain") / F.col("n_triangles"), F.lit(_MAX_CHANCE))
+        flip = (uniform(*_EDGE, seed=seed) < chance).cast("int")
         flipped = edges.select("a", "b", F.col("color").bitwiseXOR(flip).alias("color"))
         trial, trial_score = _evaluate(found, flipped, crowded)
-        if trial_score.mono_sides < score.mono_sides:
-            edges, score = trial, trial_score
-            rate = min(_START_RATE, rate * 1.5)
+        if trial_score.mono_sides <= score.mono_sides:
+            edges, score, step = trial, trial_score, step * 1.2
         else:
-            rate = max(rate / 2, 0.5 / score.improvable)
+            step /= 2
     return (
-        graph.edges.join(edges, ["a", "b"], "left")
+        graph.edges.join(edges, _EDGE, "left")
         .select("a", "b", "n_triangles", "color")
         .fillna(0, ["n_triangles", "color"])
     )

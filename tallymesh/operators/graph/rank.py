@@ -46,16 +46,23 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
         .unionByName(vertices.selectExpr("src", "src AS dst", "0D AS share"))
     )
     state = vertices.selectExpr("src", "0D AS value", "1D AS term_0")
-    # Normalising can double the relative error.
-    allowed_residual = tolerance / (2 + tolerance)
     while True:
         state, outcome = _cycle(state, transitions, hubs)
-        _log.info("The largest residual is %s", outcome.largest)
-        if (outcome.largest or 0) <= allowed_residual:
+        error = _error_bound(outcome, damping)
+        _log.info("Scores are within %.2g of the truth", error)
+        if error <= tolerance:
             score = F.col("value") / (outcome.total or 1)
             return state.select(F.col("src").alias("id"), score.alias("score"))
 
 
+def _error_bound(outcome: Row, damping: float) -> float:
+    """The relative error of any score: that of its value, and that of the values' total."""
+    if outcome.total is None:
+        return 0.0
+    error_of_total = outcome.summed / (1 - damping) / abs(outcome.total)
+    return (1 + outcome.largest) * (1 + error_of_total) - 1
+
+
 def _cycle(state: DataFrame, transitions: DataFrame, hubs: HotKeys) -> tuple[DataFrame, Row]:
     """Improve ``value`` and its residual ``term_0``, and report the sizes of both."""
     for previous, term in zip(_TERMS, _TERMS[1:]):

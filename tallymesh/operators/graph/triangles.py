@@ -36,8 +36,7 @@ def fans(arcs: DataFrame, labelled: bool = False) -> DataFrame:
     arc = F.struct("height", "high", *(["label"] if labelled else []))
     # A fan's work grows with the square of its size, so tasks are not merged by input size.
     return (
-        arcs.where("low IS NOT NULL")
-        .repartition(settings.shuffle_partitions(arcs.sparkSession), "low")
+        arcs.repartition(settings.shuffle_partitions(arcs.sparkSession), "low")
         .groupBy("low")
         .agg(F.sort_array(F.collect_list(arc)).alias("arcs"))
         .selectExpr("low", "arcs.high AS targets", *(["arcs.label AS labels"] if labelled else []))
@@ -46,15 +45,14 @@ def fans(arcs: DataFrame, labelled: bool = False) -> DataFrame:
 
 def triangles(graph: Graph) -> DataFrame:
     """Each triangle once, as ``a < b < c``."""
-    plain = fans(point_uphill(graph))
-    return _close(graph, plain, plain).select(*_sorted_corners())
+    return _close(graph, fans(point_uphill(graph))).select(*_sorted_corners())
 
 
 def triangles_with_side_labels(graph: Graph) -> DataFrame:
     """Each triangle with the ``label`` of its three edges, in no fixed order, as ``labels``."""
     labelled = fans(point_uphill(graph), labelled=True)
     labels = F.array("middle_label", _label_of_high("low"), _label_of_high("middle"))
-    return _close(graph, labelled, labelled).select(*_sorted_corners(), labels.alias("labels"))
+    return _close(graph, labelled).select(*_sorted_corners(), labels.alias("labels"))
 
 
 def triangles_with_corner_labels(graph: Graph, labels: DataFrame) -> DataFrame:
@@ -67,7 +65,7 @@ def triangles_with_corner_labels(graph: Graph, labels: DataFrame) -> DataFrame:
     to_labelled = graph.hubs.join(arcs, known.toDF("high", "label"), ["high"])
     labelled = fans(to_labelled, labelled=True).join(known.toDF("low", "low_label"), "low")
     corners = F.array("low_label", "middle_label", _label_of_high("low"))
-    return _close(graph, labelled, fans(arcs)).select(*_sorted_corners(), corners.alias("labels"))
+    return _close(graph, labelled).select(*_sorted_corners(), corners.alias("labels"))
 
 
 def triangle_sides(found: DataFrame) -> DataFrame:
@@ -75,8 +73,9 @@ def triangle_sides(found: DataFrame) -> DataFrame:
     return found.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, apex)")
 
 
-def _close(graph: Graph, lows: DataFrame, middles: DataFrame) -> DataFrame:
+def _close(graph: Graph, all_fans: DataFrame) -> DataFrame:
     """Triangles ``low, middle, high``: each target of a fan is sent the targets above it."""
+    lows = materialize(all_fans)
     arrays = [name for name in ("targets", "labels") if name in lows.columns]
     arcs = (
         lows.selectExpr("*", "posexplode(slice(targets, 1, size(targets) - 1)) AS (place, middle)")
@@ -87,7 +86,7 @@ def _close(graph: Graph, lows: DataFrame, middles: DataFrame) -> DataFrame:
         )
         .drop("place", *arrays)
     )
-    middles = middles.toDF("middle", *(f"middle_{name}" for name in middles.columns[1:]))
+    middles = lows.selectExpr("low AS middle", *(f"{name} AS middle_{name}" for name in arrays))
     return graph.hubs.join(arcs, middles, ["middle"]).withColumn(
         "high", F.explode(F.array_intersect("low_targets", "middle_targets"))
     )

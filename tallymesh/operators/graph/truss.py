@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallymesh import settings
 from tallymesh.operators.graph.triangles import list_triangles, triangle_sides
 from tallymesh.plans.scratch import measure
-from tallymesh.plans.tasks import map_chunks, shipped
+from tallymesh.plans.tasks import map_chunks, rebalance, shipped
 
 # Edges whose first ends agree but for this many low bits are stored together.
 _RUN_BITS = 14
@@ -52,8 +52,7 @@ def triangle_truss(links: DataFrame) -> DataFrame:
 def _store(edges: DataFrame) -> DataFrame:
     """Materialize edges with close ids side by side, to be read by as few tasks as they fill."""
     stored, seen = measure(
-        edges.withColumn("run", F.shiftright("a", _RUN_BITS))
-        .hint("rebalance", "run")
+        rebalance(edges.withColumn("run", F.shiftright("a", _RUN_BITS)), "run")
         .sortWithinPartitions("a")
         .drop("run"),
         n=F.count("*"),

@@ -1,25 +1,24 @@
 """First-fit colouring of a graph's vertices, in parallel.
 
-Each pass deals the uncoloured vertices into numbered blocks. A vertex is *exposed* if it has an
+Each pass deals the uncoloured vertices into numbered blocks. A vertex *waits* if it has an
 uncoloured neighbour in an earlier block. A task colours the other vertices of its block one after
-another, and these colours are final. An exposed vertex bids for the smallest colour that its
-coloured neighbours leave free, and keeps it unless a neighbour with a better claim took the same.
-Either way a vertex has a neighbour of every smaller colour. Blocks depend on ids alone, so the
-result does not depend on partitioning.
+another, so tasks never clash and every vertex has a neighbour of each smaller colour. This is the
+method of Jones and Plassmann (1993) with blocks in place of single vertices. Blocks depend on ids
+alone, so the result does not depend on partitioning.
 """
 
-import itertools
 import logging
 import math
 from collections import defaultdict
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh.operators.graph.simple import Graph, both_directions, degrees
-from tallymesh.plans.scratch import materialize, measure
+from tallymesh.operators.graph.simple import Graph, degrees
+from tallymesh.plans.scratch import measure
 from tallymesh.plans.tasks import shipped
 
 BLOCK_ROWS = 65_536
@@ -28,96 +27,74 @@ _log = logging.getLogger(__name__)
 
 
 def graph_vertex_coloring(links: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Per vertex, its ``degree`` and a ``color`` from 0 to that degree that no neighbour has.
-
-    A block holds about ``block_rows`` vertices and as many edges between them.
-    """
+    """Per vertex, its ``degree`` and a ``color`` from 0 to that degree that no neighbour has."""
     graph = Graph.from_links(links)
-    # What an uncoloured vertex must avoid: an uncoloured `other` vertex, or a `taken` colour.
-    limits = both_directions(graph.edges).withColumn("taken", F.lit(None).cast("int"))
-    n_vertices, n_edges = graph.n_vertices, graph.n_edges
-    settled = []
-    for seed in itertools.count():
+    return degrees(graph.edges).join(first_fit_colors(graph, block_rows), "id")
+
+
+def first_fit_colors(graph: Graph, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The ``color`` of each ``id``, from blocks of about ``block_rows`` vertices and edges."""
+    # An edge between uncoloured vertices, or a loop with a colour `taken` by a neighbour.
+    limits = graph.edges.selectExpr("a", "b", "int(NULL) AS taken")
+    n_vertices, n_edges, passes = graph.n_vertices, graph.n_edges, []
+    while True:
         n_blocks = math.ceil(max(1, n_vertices / block_rows, math.sqrt(n_edges / block_rows)))
         _log.info("Colouring %d vertices in %d blocks", n_vertices, n_blocks)
-        bids = materialize(_bids(limits, n_blocks, seed))
-        if n_blocks == 1:
-            settled.append(bids)
-            break
-        open_edges = limits.where(F.col("id") < F.col("other")).selectExpr("id AS a", "other AS b")
-        bids, lost = measure(_judge(graph, open_edges, bids), n=F.count_if(F.col("color").isNull()))
-        settled.append(bids.where(F.col("color").isNotNull()))
-        if not lost.n:
-            break
-        limits, still_open = measure(_remaining(graph, limits, bids), n=F.count("other"))
-        n_vertices, n_edges = lost.n, still_open.n // 2
-    colors = reduce(DataFrame.unionByName, (part.select("id", "color") for part in settled))
-    return degrees(graph.edges).join(colors, "id")
-
-
-def _bids(limits: DataFrame, n_blocks: int, seed: int) -> DataFrame:
+        colors, colored = measure(_color_blocks(limits, n_blocks, len(passes)), n=F.count("*"))
+        passes.append(colors)
+        n_vertices -= colored.n
+        if not n_vertices:
+            return reduce(DataFrame.union, passes)
+        limits, seen = measure(_remaining(graph, limits, colors), n=F.expr("count_if(a <> b)"))
+        n_edges = seen.n
+
+
+def _color_blocks(limits: DataFrame, n_blocks: int, seed: int) -> DataFrame:
     def block(vertex: str) -> Column:
         return F.pmod(F.xxhash64(vertex, F.lit(seed)), F.lit(n_blocks))
 
-    other = F.col("other")
-    # Neighbours outside the block fold into one flag, so a hub brings few rows into its block.
-    facts = limits.select(
-        block("id").alias("block"),
-        "id",
-        F.when(block("other") == block("id"), other).alias("other"),
-        "taken",
-        (other.isNotNull() & (block("other") < block("id"))).alias("exposed"),
+    # Edges that leave a block fold into one loop per vertex, so a hub brings few rows into it.
+    ends = (
+        f"block_{own}, {own}, if(block_a = block_b, {other}, {own}), block_{other} < block_{own}"
+        for own, other in ("ab", "ba")
     )
     return (
-        facts.distinct()
+        limits.withColumns({"block_a": block("a"), "block_b": block("b")})
+        .selectExpr(f"stack(2, {', '.join(ends)}) AS (block, id, other, waits)", "taken")
+        .distinct()
         .groupBy("block")
-        .applyInArrow(_color_block, "id BIGINT, color INT, claim BIGINT")
+        .applyInArrow(_color_block, "id BIGINT, color INT")
     )
 
 
 @shipped
 def _color_block(facts: pa.Table) -> pa.Table:
-    """Each vertex's bid. A lower ``claim`` wins: -1 if final, and otherwise the block's number."""
+    """First fit for the vertices that need not wait, those with the most limits first."""
+    waiting = facts["id"].filter(facts["waits"])
+    facts = facts.filter(pc.invert(pc.is_in(facts["id"], waiting)))
     neighbors, taken = defaultdict(list), defaultdict(list)
-    for name, lists in (("other", neighbors), ("taken", taken)):
-        known = facts.select(["id", name]).drop_null()
-        for vertex, value in zip(*(column.to_numpy().tolist() for column in known.columns)):
-            lists[vertex].append(value)
-    ids = facts["id"].to_numpy()
-    exposed = set(ids[facts["exposed"].to_numpy()].tolist())
-    order = sorted(set(ids.tolist()), key=lambda v: (v in exposed, -len(neighbors[v]), v))
-    final, colors = {}, []
-    for vertex in order:
-        used, color = {*taken[vertex], *map(final.get, neighbors[vertex])}, 0
+    columns = (facts[name].fill_null(-1).to_numpy().tolist() for name in ("id", "other", "taken"))
+    for vertex, other, color in zip(*columns):
+        neighbors[vertex].append(other)
+        taken[vertex].append(color)
+    colors = {}
+    for vertex in sorted(neighbors, key=lambda v: (-len(neighbors[v]), v)):
+        used, color = {*taken[vertex], *map(colors.get, neighbors[vertex])}, 0
         while color in used:
             color += 1
-        colors.append(color)
-        if vertex not in exposed:
-            final[vertex] = color
-    block = facts["block"][0].as_py()
-    claims = [block if vertex in exposed else -1 for vertex in order]
-    return pa.table({"id": order, "color": pa.array(colors, pa.int32()), "claim": claims})
-
-
-def _judge(graph: Graph, open_edges: DataFrame, bids: DataFrame) -> DataFrame:
-    """The bids, with a null ``color`` where a neighbour has a better claim to it."""
-    losers = (
-        graph.join_ends(open_edges, bids)
-        .where(F.col("color_a") == F.col("color_b"))
-        .selectExpr("if(claim_a > claim_b, a, b) AS id", "true AS lost")
-        .distinct()
-    )
-    return bids.join(losers, "id", "left").selectExpr("id", "if(lost, NULL, color) AS color")
+        colors[vertex] = color
+    schema = pa.schema({"id": pa.int64(), "color": pa.int32()})
+    return pa.table([list(colors), list(colors.values())], schema=schema)
 
 
-def _remaining(graph: Graph, limits: DataFrame, judged: DataFrame) -> DataFrame:
-    """The limits of the vertices still uncoloured, with coloured neighbours turned into colours."""
-    uncolored = judged.where(F.col("color").isNull()).select("id")
-    limits = graph.hubs.join(limits, uncolored, ["id"])
-    is_open = F.col("other").isNotNull()
-    updated = graph.hubs.join(limits.where(is_open), judged.toDF("other", "color"), ["other"])
+def _remaining(graph: Graph, limits: DataFrame, colors: DataFrame) -> DataFrame:
+    """The limits of the vertices still uncoloured; an edge to a coloured one becomes a loop."""
     return (
-        updated.selectExpr("id", "if(color IS NULL, other, NULL) AS other", "color AS taken")
-        .unionByName(limits.where(~is_open))
-        .distinct()
+        graph.join_ends(limits, colors, "left")
+        .where("color_a IS NULL OR color_b IS NULL")
+        .selectExpr(
+            "if(color_a IS NULL, a, b) AS a",
+            "if(color_b IS NULL, b, a) AS b",
+            "coalesce(taken, color_a, color_b) AS taken",
+        )
     )

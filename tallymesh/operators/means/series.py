@@ -14,7 +14,8 @@ from tallymesh.operators.means.readings import SERIES, timed_readings
 from tallymesh.plans.joins import attach_summary, split_by_group_size
 from tallymesh.plans.scratch import materialize
 
-_SLOT = 5 * times.MINUTE
+_SLOT = times.MINUTE
+_SUMS = ("count", "total")
 
 
 def time_weighted_mean(
@@ -72,53 +73,71 @@ def moving_mean(readings: DataFrame, keys: Sequence[str] = SERIES, hours: int =
     """
     if hours < 1:
         raise ValueError("The window must last an hour at least.")
-    span, instant = hours * times.HOUR, [*keys, "measured_at"]
-    columns = ["reading_id", *instant, "n", "mean"]
-    used = timed_readings(readings).select("reading_id", *instant, "val")
+    span, at = hours * times.HOUR, times.to_micros("measured_at").alias("at")
+    used = timed_readings(readings).select("reading_id", *keys, at, "val")
     ordinary, large = split_by_group_size(used, keys)
 
     singles = ordinary.repartition(*keys).distinct().selectExpr("*", "1 AS count", "val AS total")
-    result = _trailing_sums(singles, keys, span, slot=span).select(*columns)
-    if large is None:
-        return result
-    large = materialize(large.distinct())
-    folded = large.groupBy(*instant).agg(F.count("*").alias("count"), F.sum("val").alias("total"))
-    windows = _trailing_sums(folded, keys, span, _SLOT).select(*instant, "count", "n", "mean")
-    return result.unionByName(attach_summary(large, windows, instant, "count").select(*columns))
+    windows = _heads_and_tails(singles, keys, span, period=span)
+    if large is not None:
+        large = materialize(large.distinct())
+        joined = attach_summary(large, _windows_by_slot(large, keys, span), [*keys, "at"], "n_rows")
+        windows = windows.unionByName(joined.drop("n_rows"))
+    return windows.select(
+        "reading_id",
+        *keys,
+        times.from_micros("at").alias("measured_at"),
+        F.col("count").alias("n"),
+        (F.col("total") / F.col("count")).alias("mean"),
+    )
 
 
-def _trailing_sums(rows: DataFrame, keys: Sequence[str], span: int, slot: int) -> DataFrame:
-    """To rows with a ``count`` and ``total``, add ``n`` and ``mean`` over the trailing span.
+def _windows_by_slot(readings: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
+    """Per series and time ``at``, its ``n_rows``, and the ``count`` and ``total`` of its window.
 
-    A window is the tail of one slot, a stretch of whole slots and the head of the row's own slot.
-    Heads and tails are running sums, so unlike a sliding frame the cost does not grow with the
-    window. Nothing is subtracted, so a spike leaves no error behind once it has passed.
+    A window is the tail of one slot, a stretch of whole slots, and the head of the time's own.
     """
-    at = times.to_micros("measured_at")
-    placed = rows.withColumns({"slot": times.floor_to(at, slot), "offset": F.pmod(at, F.lit(slot))})
-    # Each row is in the head of its own slot, and in the tail of the slot one span later.
-    entries = placed.withColumn("in_tail", F.expr("explode(array(false, true))"))
-    entries = entries.withColumn("slot", F.expr(f"if(in_tail, slot + {span}, slot)"))
-    sums = ("count", "total")
-    if slot < span:
-        between = Window.partitionBy(*keys).orderBy("slot").rangeBetween(slot - span, -slot)
-        # The whole slots of a window enter the head as one row that precedes every reading.
-        stretches = (
-            placed.groupBy(*keys, "slot")
-            .agg(*(F.sum(name).alias(name) for name in sums))
-            .withColumns({name: F.sum(name).over(between) for name in sums})
-            .withColumns({"offset": F.lit(-1), "in_tail": F.lit(False)})
-        )
-        entries = entries.unionByName(stretches, allowMissingColumns=True)
+    instants = readings.groupBy(*keys, "at").agg(
+        F.count("*").alias("n_rows"), F.count("*").alias("count"), F.sum("val").alias("total")
+    )
+    slots = instants.groupBy(*keys, times.floor_to("at", _SLOT).alias("at")).agg(
+        *(F.sum(name).alias(name) for name in _SUMS)
+    )
+    stretches = _heads_and_tails(slots, keys, span, period=span, with_own=False)
+    return _heads_and_tails(instants, keys, span, _SLOT, openings=stretches).dropna(subset="n_rows")
 
-    in_slot = Window.partitionBy(*keys, "slot")
-    head = in_slot.orderBy("offset").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    tail = in_slot.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
+
+def _heads_and_tails(
+    rows: DataFrame,
+    keys: Sequence[str],
+    span: int,
+    period: int,
+    with_own: bool = True,
+    openings: DataFrame | None = None,
+) -> DataFrame:
+    """Replace each row's ``count`` and ``total`` by their sums over a head and a tail.
+
+    The head is the row's period up to its time ``at``. The tail is the rest of the period one
+    ``span`` earlier. Both are running sums, so unlike a sliding frame the cost does not grow with
+    the window. Nothing is subtracted, so a spike leaves no error behind once it has passed.
+    ``openings`` are further rows that count only in heads.
+    """
+    entries = rows.withColumn("in_tail", F.expr("explode(array(false, true))"))
+    if openings is not None:
+        heads_only = openings.withColumn("in_tail", F.lit(False))
+        entries = entries.unionByName(heads_only, allowMissingColumns=True)
+    entries = entries.withColumn("at", F.expr(f"if(in_tail, at + {span}, at)"))
+    in_period = Window.partitionBy(*keys, "period")
+    head = in_period.orderBy("at").rangeBetween(Window.unboundedPreceding, 0 if with_own else -1)
+    tail = in_period.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
 
     def part(name: str, in_tail: bool, frame: WindowSpec) -> Column:
         summed = F.sum(F.when(F.col("in_tail") == in_tail, F.col(name))).over(frame)
         return F.coalesce(summed, F.lit(0))
 
-    n, total = (part(name, False, head) + part(name, True, tail) for name in sums)
-    summed = entries.withColumns({"n": n, "mean": F.try_divide(total, n)})
-    return summed.where("NOT in_tail AND offset >= 0")
+    return (
+        entries.withColumn("period", times.floor_to("at", period))
+        .withColumns({name: part(name, False, head) + part(name, True, tail) for name in _SUMS})
+        .where("NOT in_tail")
+        .drop("period", "in_tail")
+    )

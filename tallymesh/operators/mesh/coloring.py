@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh.operators.graph.vertex_coloring import graph_vertex_coloring
+from tallymesh.operators.graph.simple import Graph
+from tallymesh.operators.graph.vertex_coloring import first_fit_colors
 from tallymesh.operators.mesh.crowded import MAX_PER_SIDE, color_crowded_sides
 from tallymesh.operators.mesh.topology import SIDE, SharedSides, sides, valid_triangles
 from tallymesh.plans.scratch import Progress, materialize
@@ -81,7 +82,7 @@ def mesh_paint_repair(mesh: DataFrame) -> DataFrame:
 def mesh_corner_coloring(mesh: DataFrame) -> DataFrame:
     """A first-fit ``color`` per ``vertex_id`` that gives every triangle three corner colours."""
     links = sides(valid_triangles(mesh)).selectExpr("u AS src", "v AS dst")
-    return graph_vertex_coloring(links).selectExpr("id AS vertex_id", "color")
+    return first_fit_colors(Graph.from_links(links)).toDF("vertex_id", "color")
 
 
 def require_proper(colored: DataFrame, n_triangles: int) -> None:

@@ -10,126 +10,132 @@ so no patch is ever gathered in one place.
 import itertools
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.operators.graph.components import connected_components
 from tallymesh.operators.mesh.coloring import color_triangles
-from tallymesh.operators.mesh.topology import SharedSides, valid_triangles
-from tallymesh.plans.joins import attach_summary
+from tallymesh.operators.mesh.topology import SIDE, SharedSides, sides, valid_triangles
+from tallymesh.plans.joins import with_hot_keys
 from tallymesh.plans.scratch import materialize, measure
 
 _GAP = 3
+_TRIANGLE = ("tri_id", "a", "b", "c")
 
 _log = logging.getLogger(__name__)
 
 
 def mesh_three_coloring(mesh: DataFrame) -> DataFrame:
     """Per triangle, whether its patch is ``ordinary``, and a proper ``color``: 0 to 2 if it is."""
-    triangles = valid_triangles(mesh).select("tri_id", "a", "b", "c")
-    first_fit = materialize(
-        color_triangles(triangles)
-        .join(_neighborhoods(SharedSides(triangles).links()), "tri_id", "left")
-        .selectExpr("tri_id", "ordinary IS NOT FALSE AS ordinary", "neighbors", "color")
+    triangles = valid_triangles(mesh).select(*_TRIANGLE)
+    marked = color_triangles(triangles).join(_in_other_patches(triangles), "tri_id", "left")
+    first_fit = materialize(marked.fillna({"ordinary": True}))
+    recolored = _close_gaps(first_fit.where("ordinary").drop("ordinary"))
+    return first_fit.join(recolored.toDF("tri_id", "new_color"), "tri_id", "left").select(
+        "tri_id", "ordinary", F.coalesce("new_color", "color").alias("color")
     )
-    # Only the few triangles that gaps pass through are rewritten; the rest is merely scanned.
-    is_gap = F.col("ordinary") & (F.col("color") == _GAP)
+
+
+def _in_other_patches(triangles: DataFrame) -> DataFrame:
+    """Each ``tri_id`` whose patch is not ``ordinary``."""
+    links = materialize(
+        SharedSides(triangles).links().groupBy("src", "dst").agg(F.max("n").alias("on_side"))
+    )
+    components = connected_components(links).select("id", "component")
+    # Links are all pairs of neighbours, except where four triangles on a side rule a patch out.
+    ends = (
+        links.selectExpr("stack(2, src, dst) AS id", "on_side")
+        .groupBy("id")
+        .agg(F.count("*").alias("degree"), F.max("on_side").alias("on_side"))
+    )
+    crowded = F.greatest(F.max("degree"), F.max("on_side")) > 3
+    four_mutual = (F.count("*") == 4) & (F.min("degree") == 3)
+    patches = (
+        ends.join(components, "id")
+        .groupBy("component")
+        .agg(F.count("*").alias("n"), (~crowded & ~four_mutual).alias("ordinary"))
+    )
+    others, large = with_hot_keys(patches.where("NOT ordinary"), ["component"], "n")
+    return large.join(components, others, ["component"]).selectExpr("id AS tri_id", "ordinary")
+
+
+def _close_gaps(first_fit: DataFrame) -> DataFrame:
+    """The final ``color`` of each ``tri_id`` that a gap passes through.
+
+    Only these few triangles are shuffled and rewritten; the rest of the mesh is merely scanned.
+    """
+    is_gap = F.col("color") == _GAP
     visited = first_fit.where(is_gap)
     for seed in itertools.count():
         visited, seen = measure(visited, n_gaps=F.count_if(is_gap))
-        state = first_fit.join(visited, "tri_id", "anti").unionByName(visited)
         _log.info("%d triangles still need a fourth colour", seen.n_gaps)
         if not seen.n_gaps:
             break
-        changes = _without_conflicts(_moves(visited.where(is_gap), state, seed))
+        current = first_fit.join(visited, "tri_id", "anti").unionByName(visited)
+        changes = _without_conflicts(_moves(visited.where(is_gap), current, seed))
         visited = (
             visited.unionByName(changes, allowMissingColumns=True)
-            .groupBy("tri_id", F.lit(True).alias("ordinary"), "neighbors")
+            .groupBy(*_TRIANGLE)
             .agg(F.coalesce(F.max("new_color"), F.max("color")).alias("color"))
         )
-    return state.drop("neighbors")
+    return visited.select("tri_id", "color")
 
 
-def _neighborhoods(links: DataFrame) -> DataFrame:
-    """Per linked triangle, whether its patch is ``ordinary``, and if so its ``neighbors``."""
-    # Four triangles on one side already rule a patch out, so no list has over six entries.
-    around = (
-        links.selectExpr("stack(2, src, dst, dst, src) AS (id, other)", "n > 3 AS overfull")
-        .groupBy("id")
-        .agg(
-            F.collect_set(F.when(~F.col("overfull"), F.col("other"))).alias("neighbors"),
-            F.max("overfull").alias("overfull"),
-        )
-    )
-    members = materialize(around.join(connected_components(links).select("id", "component"), "id"))
-    degree = F.size("neighbors")
-    four_mutual = (F.count("*") == 4) & (F.min(degree) == 3)
-    patches = members.groupBy("component").agg(
-        F.count("*").alias("n"),
-        (~F.max("overfull") & (F.max(degree) <= 3) & ~four_mutual).alias("ordinary"),
-    )
-    return attach_summary(members, patches, ["component"], "n").selectExpr(
-        "id AS tri_id", "ordinary", "neighbors"
-    )
-
+def _moves(gaps: DataFrame, current: DataFrame, seed: int) -> DataFrame:
+    """Per gap, the triangles that it ``writes`` and the ids of those whose colours it ``reads``."""
 
-def _moves(gaps: DataFrame, state: DataFrame, seed: int) -> DataFrame:
-    """Per gap, the colours that it ``writes`` and the triangles whose colours it ``reads``."""
+    def first_free(mask: str) -> str:
+        return f"bit_count({mask} ^ ({mask} + 1)) - 1"
 
-    def first_free(mask: str) -> Column:
-        return F.expr(f"bit_count({mask} ^ ({mask} + 1)) - 1")
+    def recolored(triangle: str, color: str) -> str:
+        return f"{triangle}.tri_id, struct({triangle}.*, {color} AS new_color)"
 
+    triangle = f"struct({', '.join(_TRIANGLE)})"
+    on_sides = sides(current, "*").drop("apex")
     beside_gaps = materialize(
-        gaps.selectExpr("tri_id AS gap", "neighbors AS near", "explode(neighbors) AS tri_id")
-        .join(state, "tri_id")
-        .selectExpr("gap", "near", "tri_id AS donor", "color AS donated", "neighbors AS far")
-    )
-    donors = (
-        beside_gaps.withColumn("tri_id", F.explode("far"))
-        .join(state, "tri_id")
-        .groupBy("gap", "near", "donor", "donated", "far")
-        .agg(F.expr("(bit_or(shiftleft(1, color)) | shiftleft(1, donated)) & 7").alias("mask"))
+        sides(gaps, f"{triangle} AS gap")
+        .join(on_sides, list(SIDE))
+        .where("tri_id <> gap.tri_id")
+        .select("gap", *_TRIANGLE, "color")
     )
     # A donor that finds another colour is preferred; among equals the lot decides.
-    best = F.struct(
-        first_free("mask").alias("donor_color"),
-        F.xxhash64("gap", "donor", F.lit(seed)).alias("lot"),
-        "donor",
-        "donated",
-        "far",
-    )
+    offer = f"""struct({first_free("around")} AS donor_color, xxhash64(gap, donor, {seed}) AS lot,
+                       donor, donated, reads)"""
     return (
-        donors.groupBy("gap", "near")
-        .agg(F.expr("bit_or(shiftleft(1, donated)) & 7").alias("mask"), F.min(best).alias("best"))
-        .select("gap", "near", first_free("mask").alias("free"), "best.*")
+        sides(beside_gaps, "gap", f"{triangle} AS donor", "color AS donated")
+        .join(on_sides, list(SIDE))
+        .repartition("gap")
+        .groupBy("gap", "donor", "donated")
+        .agg(F.expr("bit_or(1 << color) & 7 AS around"), F.collect_set("tri_id").alias("reads"))
+        .groupBy("gap")
+        .agg(
+            F.expr(f"{first_free('(bit_or(1 << donated) & 7)')} AS free"),
+            F.expr(f"min({offer}) AS best"),
+            F.collect_set("donor.tri_id").alias("neighbors"),
+        )
+        .select("*", "best.*")
         .selectExpr(
-            "struct(lot, gap) AS rank",
-            "map(gap, near, donor, far) AS neighbors",
-            "array_union(near, far) AS reads",
-            f"if(free < {_GAP}, map(gap, free), map(gap, donated, donor, donor_color)) AS writes",
+            "struct(lot, gap.tri_id) AS rank",
+            "array_union(neighbors, reads) AS reads",
+            f"""if(free < {_GAP},
+                   map({recolored("gap", "free")}),
+                   map({recolored("gap", "donated")}, {recolored("donor", "donor_color")})
+                ) AS writes""",
         )
     )
 
 
 def _without_conflicts(moves: DataFrame) -> DataFrame:
-    """The ``new_color`` per ``tri_id``, from the moves that no better move interferes with."""
-    uses = moves.withColumn("tri_id", F.explode("reads")).selectExpr(
-        "rank",
-        "tri_id",
-        "try_element_at(neighbors, tri_id) AS neighbors",
-        "try_element_at(writes, tri_id) AS new_color",
-    )
+    """Triangles with their ``new_color``, from the moves that no better move interferes with."""
     # A writer gives way to any better move on the same triangle, and a reader to a better writer.
+    rival = """if(written IS NULL,
+                  min(if(written IS NULL, NULL, rank)) OVER (PARTITION BY used),
+                  min(rank) OVER (PARTITION BY used))"""
     return (
-        uses.selectExpr(
-            "*",
-            """rank > if(
-                new_color IS NULL,
-                min(if(new_color IS NULL, NULL, rank)) OVER (PARTITION BY tri_id),
-                min(rank) OVER (PARTITION BY tri_id)
-            ) AS gives_way""",
-        )
+        moves.withColumn("used", F.explode("reads"))
+        .selectExpr("rank", "used", "try_element_at(writes, used) AS written")
+        .selectExpr("*", f"rank > {rival} AS gives_way")
         .selectExpr("*", "max(gives_way) OVER (PARTITION BY rank) AS waits")
-        .where("waits IS NOT TRUE AND new_color IS NOT NULL")
-        .select("tri_id", "neighbors", "new_color")
+        .where("waits IS NOT TRUE AND written IS NOT NULL")
+        .select("written.*")
     )

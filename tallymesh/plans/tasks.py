@@ -1,4 +1,4 @@
-"""Support for the few steps that run Arrow and NumPy code inside tasks."""
+"""Dealing rows out to tasks, and running Arrow and NumPy code on bounded chunks inside them."""
 
 import sys
 from collections.abc import Callable, Iterator
@@ -10,6 +10,16 @@ from pyspark.sql import DataFrame
 from tallymesh import settings
 
 
+def rebalance(df: DataFrame, column: str) -> DataFrame:
+    """Bring rows with equal ``column`` together, in tasks of even size where Spark can adapt them.
+
+    Without adaptive execution, as within a stateful stream, Spark would ignore the hint.
+    """
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return df.hint("rebalance", column)
+    return df.repartition(column)
+
+
 def shipped(function: Callable) -> Callable:
     """Send a function's code along with the task, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

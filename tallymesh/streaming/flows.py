@@ -4,6 +4,7 @@ A watermark closes windows and frees their state. It moves with the flows themse
 *heartbeats* for when there are none: rows without a ``flow_id`` that carry only a time.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,12 +35,11 @@ class FlowJob(StreamJob):
         """Declare that every flow received before this time has been delivered."""
         moment = F.lit(received_until.isoformat()).cast("timestamp_ntz")
         row = self.spark.range(1, numPartitions=1)
-        super().deliver(row.select(moment.alias("started_at"), moment.alias("received_at")))
+        beat = row.select(moment.alias("started_at"), moment.alias("received_at"))
+        self.write_files(beat, self.landing)
 
-    def deliver(self, batch: DataFrame, last: bool = False) -> None:
-        super().deliver(batch)
-        if last:
-            self.heartbeat(END_OF_FEED)
+    def end_feed(self) -> None:
+        self.heartbeat(END_OF_FEED)
 
 
 class PairWindows(FlowJob):
@@ -68,13 +68,14 @@ class PairWindows(FlowJob):
         return self.spark.read.schema(schema).parquet(f"{self.folder}/windows")
 
 
+@dataclass
 class FanOutAlerts(FlowJob):
     """Writes one alert per source and sliding ten-minute window with many distinct destinations.
 
     State is keyed by source and destination, so a sweep is spread over all tasks.
     """
 
-    min_targets = 20
+    min_targets: int = 20
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         alerts = (
@@ -93,6 +94,7 @@ class FanOutAlerts(FlowJob):
         return self.spark.read.schema(schema).parquet(f"{self.folder}/alerts")
 
 
+@dataclass
 class PairReplies(FlowJob, StoreJob):
     """Counts each pair's on-time flows, and those followed within seconds by a flow back.
 
@@ -100,7 +102,7 @@ class PairReplies(FlowJob, StoreJob):
     wait in state until their minute is complete, and one sort then finds each flow's next reply.
     """
 
-    reply_seconds = 5
+    reply_seconds: int = 5
 
     def sinks(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         # A window runs past its minute, so that it holds the replies to the minute's last flows.

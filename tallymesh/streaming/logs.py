@@ -25,8 +25,8 @@ class PairCounts(StoreJob):
         reader = self.spark.readStream.schema(self.schema)
         return name_lines(reader.text(self.landing, recursiveFileLookup=True))
 
-    def deliver(self, batch: DataFrame, last: bool = False) -> None:
-        write_line_files(batch, self.landing)
+    def write_files(self, rows: DataFrame, path: str, *partition_by: str) -> None:
+        write_line_files(rows, path, *partition_by)
 
     def absorb(self, batch: DataFrame, batch_id: int, store: Store) -> None:
         counts = count_log_lines(batch, f"{self.folder}/quarantine/batch={batch_id}")
