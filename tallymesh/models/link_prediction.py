@@ -16,6 +16,7 @@ from tallymesh.models.holdout import cutoff
 from tallymesh.operators.graph.simple import Graph, degrees, simple_edges
 from tallymesh.plans.running import with_position
 from tallymesh.plans.scratch import materialize
+from tallymesh.plans.tasks import explode_range
 from tallymesh.sources.files import write_folder
 
 HUB_DEGREE = 256
@@ -125,10 +126,13 @@ def _hub_candidates(arcs: DataFrame, served: DataFrame, k: int, hub_degree: int)
         "rank",
     )
     # A vertex can only rule out itself and its neighbours, so it need look no further down.
-    ranks = F.sequence(F.lit(1), F.least(F.col("own_degree") + k, F.col("degree")))
+    asking = at_hubs.join(served, "id", "anti").selectExpr(
+        "id", "via", f"least(own_degree + {k}, degree) AS depth"
+    )
+    # Every leaf of a hub asks for its first ranks. Both sides come straight from a shuffle, so
+    # adaptive execution splits these keys.
     return (
-        at_hubs.join(served, "id", "anti")
-        .select("id", "via", F.explode(ranks).alias("rank"))
+        explode_range(asking, "rank", "1", "depth")
         .join(ranked, ["via", "rank"])
         .where("id <> other_id")
         .join(arcs.selectExpr("id", "via AS other_id"), ["id", "other_id"], "anti")

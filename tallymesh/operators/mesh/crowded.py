@@ -10,17 +10,16 @@ waits for the next pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh import settings
 from tallymesh.operators.mesh.topology import SIDE, sides
 from tallymesh.plans.joins import HotKeys, with_hot_keys
 from tallymesh.plans.running import with_position
 from tallymesh.plans.scratch import Progress, materialize, measure
+from tallymesh.plans.tasks import explode_range
 
 # With at most this many triangles on each side, a triangle has at most 60 neighbours.
 MAX_PER_SIDE = 21
 
 _TEAM = ["team_u", "team_v"]
-_COLORS_PER_ROW = 4096
 
 
 def color_crowded_sides(triangles: DataFrame, progress: Progress) -> DataFrame:
@@ -114,11 +113,5 @@ def _usable_colors(apexes: DataFrame, bans: DataFrame, on_team_side: DataFrame)
         .groupBy(*_TEAM)
         .agg((F.sum("needed") - 1).cast("int").alias("last"))
     )
-    return (
-        ends.withColumn("start", F.expr(f"explode(sequence(0, last, {_COLORS_PER_ROW}))"))
-        .repartition(settings.shuffle_partitions(ends.sparkSession), *_TEAM, "start")
-        .selectExpr(
-            *_TEAM, f"explode(sequence(start, least(start + {_COLORS_PER_ROW - 1}, last))) AS color"
-        )
-        .join(unusable, [*_TEAM, "color"], "anti")
-    )
+    colors = explode_range(ends, "color", "0", "last").drop("last")
+    return colors.join(unusable, [*_TEAM, "color"], "anti")

@@ -8,10 +8,10 @@ for, so a sliver costs its height and not the area of its bounding box.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh import settings
 from tallymesh.functions import geometry
 from tallymesh.operators.mesh.coloring import color_triangles
 from tallymesh.operators.mesh.topology import with_positions
+from tallymesh.plans.tasks import explode_range
 
 # A triangle is shuffled as bands of this many rows, so that many tasks share a large one.
 _BAND_ROWS = 32
@@ -31,12 +31,9 @@ def proper_shapes(shapes: DataFrame) -> DataFrame:
 def covered_runs(shapes: DataFrame, *columns: str) -> DataFrame:
     """Per shape and row ``y`` in which it covers a cell: its columns, ``x_from`` and ``x_to``."""
     one, other = geometry.side_crossings("y")
+    corners = proper_shapes(shapes).select(*columns, *geometry.COORDINATES)
     return (
-        proper_shapes(shapes)
-        .select(*columns, *geometry.COORDINATES)
-        .withColumn("top", F.expr(f"explode(sequence(y1, y3 - 1, {_BAND_ROWS}))"))
-        .repartition(settings.shuffle_partitions(shapes.sparkSession), *columns, "top")
-        .withColumn("y", F.expr(f"explode(sequence(top, least(top + {_BAND_ROWS}, y3) - 1))"))
+        explode_range(corners, "y", "y1", "y3 - 1", _BAND_ROWS)
         .select(*columns, "y", one.alias("one"), other.alias("other"))
         .where("one <> other")
         .selectExpr("*", "least(one, other) AS x_from", "greatest(one, other) - 1 AS x_to")

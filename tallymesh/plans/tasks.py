@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymesh import settings
 
@@ -20,6 +21,19 @@ def rebalance(df: DataFrame, column: str) -> DataFrame:
     return df.repartition(column)
 
 
+def explode_range(df: DataFrame, name: str, first: str, last: str, piece: int = 4096) -> DataFrame:
+    """Repeat each row for every whole number ``name`` from ``first`` to ``last``, both in SQL.
+
+    A long range is shuffled as pieces, so no array or task has to hold all of it.
+    """
+    pieces = df.withColumn("_from", F.expr(f"explode(sequence({first}, {last}, {piece}))"))
+    return (
+        pieces.repartition(settings.shuffle_partitions(df.sparkSession), *pieces.columns)
+        .withColumn(name, F.expr(f"explode(sequence(_from, least(_from + {piece - 1}, {last})))"))
+        .drop("_from")
+    )
+
+
 def shipped(function: Callable) -> Callable:
     """Send a function's code along with the task, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,10 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIMESTAMP = rf"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
 
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _MISSHAPEN = "_misshapen"
+# Spark's CSV parser fails the whole task on a line with more fields than this.
+_PARSER_MAX_FIELDS = 20_480
 
 _log = logging.getLogger(__name__)
 
@@ -67,14 +70,12 @@ def parse_csv(lines: DataFrame, schema: str) -> DataFrame:
     because the CSV file reader skips blank lines silently, and every line must be accounted for.
     """
     fields = T.StructType.fromDDL(schema).fields
-    names = [field.name for field in fields] + [_MISSHAPEN]
-    options = {"escape": '"', "columnNameOfCorruptRecord": _MISSHAPEN}
-    pieces = F.from_csv("line", ", ".join(f"`{name}` STRING" for name in names), options)
     # A generator keeps later filters from being pushed below the parser and repeating it.
-    split = lines.withColumn("_pieces", F.explode(F.array(pieces)))
+    split = lines.withColumn("_pieces", F.explode(F.array(_pieces(fields))))
 
     reason = F.when(F.coalesce("line", F.lit("")) == "", "blank")
-    reason = reason.when(F.col("_pieces")[_MISSHAPEN].isNotNull(), "field_count")
+    misshapen = F.expr(f"_pieces IS NULL OR _pieces.{_MISSHAPEN} IS NOT NULL")
+    reason = reason.when(misshapen, "field_count")
     values = []
     for field in fields:
         text = F.nullif(F.col("_pieces")[field.name], F.lit(""))
@@ -84,6 +85,15 @@ def parse_csv(lines: DataFrame, schema: str) -> DataFrame:
     return split.select(*lines.columns, F.struct(*values).alias("record"), reason.alias("reason"))
 
 
+def _pieces(fields: Sequence[T.StructField]) -> Column:
+    """The fields of ``line`` as text; null for a line that would make the CSV parser fail."""
+    names = [field.name for field in fields] + [_MISSHAPEN]
+    well_formed = F.col("line").rlike(rf"\A{','.join([_FIELD] * len(fields))}\z")
+    harmless = F.when((F.octet_length("line") < _PARSER_MAX_FIELDS) | well_formed, F.col("line"))
+    options = {"escape": '"', "columnNameOfCorruptRecord": _MISSHAPEN}
+    return F.from_csv(harmless, ", ".join(f"`{name}` STRING" for name in names), options)
+
+
 def _typed(text: Column, data_type: T.DataType) -> Column:
     """The text as a value of the type, or null if it is not one."""
 
@@ -101,11 +111,18 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def set_aside(checked: DataFrame, quarantine: str) -> None:
-    """Write the rows that have a ``reason`` to a quarantine folder, and log their number."""
-    seen = Observation()
-    write_folder(checked.dropna(subset="reason").observe(seen, F.count("*").alias("n")), quarantine)
-    _log.info("Set %d rows aside in %s", seen.get["n"], quarantine)
+def set_aside(checked: DataFrame, quarantine: str, **metrics: Column) -> Row:
+    """Write the rows that have a ``reason`` to a quarantine folder, and log their number.
+
+    Returns the named aggregates of all rows, which are taken during the same pass.
+    """
+    observation = Observation()
+    named = (metric.alias(name) for name, metric in metrics.items())
+    observed = checked.observe(observation, F.count("reason").alias("n_rejected"), *named)
+    write_folder(observed.where(F.col("reason").isNotNull()), quarantine)
+    seen = Row(**observation.get)
+    _log.info("Set %d rows aside in %s", seen.n_rejected, quarantine)
+    return seen
 
 
 def aggregate_accepted(

@@ -24,6 +24,10 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def is_vacant(self, path: str) -> bool:
+        """Whether there is nothing at the path, or only an empty folder."""
+        return not (self.exists(path) and len(self._fs.listStatus(self._path(path))))
+
     def names(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if the folder is absent."""
         if not self.exists(folder):
@@ -84,7 +88,7 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     but moved to ``_history`` beside the folder, which Spark's readers skip.
     """
     files = FileSystem(spark, path)
-    if not files.names(path):
+    if files.is_vacant(path):
         yield path
         return
     parent, _, name = files.qualified(path).rpartition("/")

@@ -139,6 +139,7 @@ def _reading_lines(rng: Random) -> list[tuple]:
     values = ["1.5", "-2", "+.5", "3.", "2.77e+01", '"4"', ""] * 3
     values += ["n/a", "NaN", "Infinity", "1e999", "3.10ms", " 1", "1d", "0x1p3", "１"]
     lines = [None, "", " ", ",,,", ",,", ",,,,", "site,metric,measured_at,val", "a,b,,1,extra"]
+    lines += ["," * 30_000, '"' + "," * 30_000 + '",long,,1']
     for _ in range(400):
         fields = (sites, ["rtt", "RTT", ""], moments, values)
         lines.append(",".join(map(rng.choice, fields)))

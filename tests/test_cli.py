@@ -1,5 +1,7 @@
 """The command line, from paths to written results."""
 
+from pathlib import Path
+
 import pytest
 
 from tallymesh.cli import main
@@ -99,3 +101,8 @@ def test_queries_are_listed_and_run_by_name(run, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*all_queries()]
     [mean] = run(f"query --name mean_global --input {data_dir('sf0.001')} --output @out", "out")
     assert mean.columns == ["n", "mean"] and mean.count() == 1
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in documented] == []

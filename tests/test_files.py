@@ -22,6 +22,7 @@ def test_every_csv_line_is_accepted_or_set_aside_with_a_reason(spark, tmp_path):
         "": "blank",
         "a,b,": "field_count",
         "a,b,,1,": "field_count",
+        "," * 30_000: "field_count",
         "site,metric,measured_at,val": "bad_measured_at",
         "a,b,2025-02-30 00:00:00,1": "bad_measured_at",
         "a,b,,NaN": "bad_val",
