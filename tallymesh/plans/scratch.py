@@ -6,7 +6,6 @@ from facts rather than from estimates that drift with every pass of a loop.
 """
 
 import functools
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
+from tallymesh.settings import is_one_process
 from tallymesh.sources.filesystem import FileSystem, TemporaryFolder, replacing
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -22,11 +22,6 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
-def is_one_process(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the application's own process."""
-    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
-
-
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

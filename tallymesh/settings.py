@@ -1,10 +1,20 @@
 """Tuning settings, read from the Spark session. None of them changes an exact result."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 ROWS_PER_TASK = "spark.tallymesh.rowsPerTask"
 BROADCAST_BYTES = "spark.tallymesh.broadcastBytes"
 STORE_BUCKETS = "spark.tallymesh.storeBuckets"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -23,5 +33,24 @@ def store_buckets(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for shuffles that must not be coalesced by input size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of shuffles that Spark does not coalesce by input size, and of streaming state.
+
+    It is the session's own, except on one machine that was left at Spark's default of 200. So
+    many tasks and state stores would only queue for its few cores.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_one_process(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def unless_set(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within the block, give a setting this value if the session has none of its own."""
+    is_unset = spark.conf.get(name, None) is None
+    if is_unset:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(name)

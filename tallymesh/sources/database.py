@@ -17,7 +17,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymesh.plans.scratch import is_one_process, measure
+from tallymesh.plans.scratch import measure
+from tallymesh.settings import is_one_process
 
 MODES = ("error", "ignore", "append", "overwrite")
 SETTINGS_PREFIX = "spark.tallymesh.jdbc."
