@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from tallymesh.jobs import current_means, graphs, means, meshes, pairs, pictures
+from tallymesh.models.catalog import MODELS
 from tallymesh.queries.catalog import all_queries
 from tallymesh.session import build_session
 from tallymesh.sources.database import MODES, Database, session_options
@@ -50,6 +51,8 @@ _OPTIONS = {
     "password-file": {"default": None, "help": "file with the password, kept off the command line"},
     "mode": {"choices": MODES, "default": "error", "help": "what to do if the table exists"},
     "job": {"choices": STREAMS},
+    "kind": {"choices": MODELS},
+    "model": {"help": "folder of the stored model"},
     "interval": {"default": None, "help": "keep running, looking for files every '1 minute' or so"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "as shown by list-queries"},
 }
@@ -166,6 +169,22 @@ def stream_means(spark: SparkSession, args: Arguments) -> None:
     job.run(args.interval)
 
 
+@_command("kind", "input", "model")
+def train(spark: SparkSession, args: Arguments) -> None:
+    """Train a model on a Parquet table and store it."""
+    require_separate(spark, [args.input], [args.model])
+    model = MODELS[args.kind]
+    model.train(model.read(spark, args.input), args.model)
+
+
+@_command("kind", "input", "model", "output")
+def predict(spark: SparkSession, args: Arguments) -> None:
+    """Apply a stored model to a Parquet table."""
+    require_separate(spark, [args.input, args.model], [args.output])
+    model = MODELS[args.kind]
+    write_folder(model.predict(model.read(spark, args.input), args.model), args.output)
+
+
 @_command("store", "table", "output")
 def export(spark: SparkSession, args: Arguments) -> None:
     """Copy the latest version of a table in a job's store to a plain Parquet folder."""

@@ -22,12 +22,14 @@ def source_features(flows: DataFrame) -> DataFrame:
 
 def train(features: DataFrame, model_path: str, k: int = 8, seed: int = 1) -> None:
     """Learn up to ``k`` centres from :func:`source_features`, and store them as a table."""
-    centres = []
-    if not features.isEmpty():
+    # Up to k distinct points are their own centres; Spark's k-means fails on a single one.
+    centres = [list(point) for point in features.select(*FEATURES).distinct().take(k + 1)]
+    if len(centres) > k:
         points = features.select(array_to_vector(F.array(*FEATURES)).alias("features"))
         fitted = KMeans(k=k, seed=seed, maxIter=100, tol=0.005).fit(points)
-        centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
-    numbered = F.posexplode(F.lit(centres).cast("array<array<double>>")).alias("cluster", "centre")
+        centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    listed = F.lit(sorted(centres)).cast("array<array<double>>")
+    numbered = F.posexplode(listed).alias("cluster", "centre")
     write_folder(features.sparkSession.range(1, numPartitions=1).select(numbered), model_path)
 
 

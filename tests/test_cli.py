@@ -96,6 +96,31 @@ def test_means_are_upserted(run, given, database):
     assert_same_rows(database.read("t"), [(7, "rtt", at().date(), 1, 3.0)])
 
 
+def test_means_are_corrected(run, given, database):
+    given("readings", (1, 7, "rtt", at(), at(), 3.0), (2, 7, "rtt", at(), at(), 5.0))
+    given("reading_fixes", (1, 2, at(), "void"))
+    command = "correct-means --input @readings --fixes @reading_fixes --store @ledger"
+    run(f"{command} --url {database.url} --table t")
+    assert_same_rows(database.read("t"), [(7, "rtt", 1, 3.0)])
+
+
+def test_a_stored_mesh_is_edited(run, given):
+    given("mesh", (1, 0, 1, 2, 3))
+    given("mesh_edits", (1, 2, at(), "put", 0, 2, 3, 4))
+    run("store-mesh --input @mesh --store @store")
+    run("edit-mesh --input @mesh_edits --store @store")
+    [mesh] = run("export --store @store --table mesh --output @out", "out")
+    assert_same_rows(mesh.select("tri_id", "color"), [(1, 0), (2, 1)])
+
+
+def test_a_model_is_trained_again_and_applied(run, given):
+    given("flows", *((i, at(), at(), None, "1.1.1.1", f"2.2.2.{i}") for i in range(3)))
+    for _ in range(2):
+        run("train --kind source-clusters --input @flows --model @model")
+    command = "predict --kind source-clusters --input @flows --model @model --output @out"
+    assert_same_rows(run(command, "out")[0].select("src_ip", "cluster"), [("1.1.1.1", 0)])
+
+
 def test_queries_are_listed_and_run_by_name(run, capsys):
     run("list-queries")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*all_queries()]
