@@ -7,6 +7,8 @@ first fit up to the first triangle whose other two sides forbid its colour; the
 waits for the next pass.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,12 +77,13 @@ def _deal_colors(teams: DataFrame, taken: DataFrame, hot: HotKeys) -> DataFrame:
         .select(*_TEAM, "apex", "color")
         .distinct()
     )
-    palette = with_position(_usable_colors(apexes, bans, on_team_side), _TEAM, ["color"], "turn")
+    in_turn = partial(with_position, keys=_TEAM, name="turn", sliced=bool(hot))
+    palette = in_turn(_usable_colors(apexes, bans, on_team_side), order=["color"])
 
     # Whoever is banned latest goes first, so the first triangle can always take the first colour.
     first_bans = materialize(bans.groupBy(*_TEAM, "apex").agg(F.min("color").alias("first_ban")))
     queue = teams.join(first_bans, [*_TEAM, "apex"], "left")
-    queue = with_position(queue, _TEAM, [F.desc_nulls_first("first_ban"), "tri_id"], "turn")
+    queue = in_turn(queue, order=[F.desc_nulls_first("first_ban"), "tri_id"])
     offers = materialize(
         queue.join(palette, [*_TEAM, "turn"]).join(
             bans.withColumn("banned", F.lit(True)), [*_TEAM, "apex", "color"], "left"

@@ -29,6 +29,19 @@ def test_thousands_of_triangles_on_one_side_take_one_color_each(spark, apex):
     assert sorted(colors) == list(range(20_000))
 
 
+def test_crowded_sides_that_touch_respect_each_other_and_given_colors(cramped):
+    second_book = [(-1, 0, page) for page in range(100, 130)]
+    flaps = [(-2, page, 500 + page) for page in range(4)]
+    triangles = figures.mesh_rows(figures.book(80) + second_book + flaps, scattered=True)
+    ids = [row[0] for row in triangles]
+    given = {ids[7]: 2, ids[8]: 70, ids[85]: 1, **dict(zip(ids[-4:], [0, 0, 1, 79]))}
+    schema = "tri_id BIGINT, figure_id BIGINT, a BIGINT, b BIGINT, c BIGINT, color INT"
+    mesh = frame(cramped, schema, [(*row, given.get(row[0])) for row in triangles])
+    colored = tuples(coloring.complete_coloring(mesh, block_rows=16))
+    assert_first_fit(colored, mesh_neighbors(triangles), given)
+    assert {row[0]: row[-1] for row in colored if row[0] in given} == given
+
+
 def test_many_triangles_on_every_side(spark):
     triangles = figures.mesh_rows(list(itertools.combinations(range(26), 3)))
     colored = coloring.color_triangles(frame(spark, "mesh", triangles))

@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -96,6 +97,12 @@ def test_a_scope_removes_its_own_tables_and_nothing_else(spark):
     assert outer[0].is_relative_to(urlparse(scratch.shared_root(spark)).path)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
+        scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
 @pytest.mark.parametrize(
     ("name", "n_shuffles", "columns"),
     [
