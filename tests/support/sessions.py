@@ -29,8 +29,6 @@ def local_session() -> SparkSession:
     config = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
-        # Thousands of tiny plans never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.log.level": "FATAL",
         settings.STORE_BUCKETS: "4",

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from tallymesh.cli import main
+from tallymesh.jobs.means import hourly_means
 from tallymesh.queries.catalog import all_queries
 from tallymesh.sources.database import TableExistsError
 from tests.support.rows import assert_same_rows, at, frame
@@ -96,6 +97,25 @@ def test_means_are_upserted(run, given, database):
     assert_same_rows(database.read("t"), [(7, "rtt", at().date(), 1, 3.0)])
 
 
+def test_text_records_are_imported(run, tmp_path):
+    (tmp_path / "notes").write_text("one\n\ntwo")
+    command = "import-records --input @notes --format text --output @out --quarantine @bad"
+    assert_same_rows(run(command, "out")[0].select("line"), [["one"], [""], ["two"]])
+
+
+def test_streamed_means_reach_the_database(run, given, database):
+    given("readings", (1, 7, "rtt", at(), at(), 3.0))
+    run(f"stream-means --input @readings --store @job --url {database.url} --table t")
+    assert_same_rows(database.read("t"), [("rtt", at(minutes=-15 * i), 1, 3.0) for i in range(4)])
+
+
+def test_means_are_audited(spark, run, given, database):
+    given("readings", (1, 7, "rtt", at(), at(), 3.0))
+    database.write(hourly_means(frame(spark, "readings", [])), "t")
+    command = f"audit-means --input @readings --output @out --url {database.url} --table t"
+    assert_same_rows(*run(command, "out"), [("rtt", at(), 1, 3.0, None, None, "missing")])
+
+
 def test_means_are_corrected(run, given, database):
     given("readings", (1, 7, "rtt", at(), at(), 3.0), (2, 7, "rtt", at(), at(), 5.0))
     given("reading_fixes", (1, 2, at(), "void"))
