@@ -10,11 +10,12 @@ import logging
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallymesh import settings
-from tallymesh.plans.scratch import materialize, measure
+from tallymesh.plans.joins import HotKeys
+from tallymesh.plans.scratch import materialize, measure, release
 from tallymesh.plans.tasks import map_chunks, rebalance, shipped
 
 # Ids that agree but for this many low bits are routed together, since neighbours often do.
@@ -33,28 +34,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select("src", "dst", F.lit(1).alias("parity"))
     levels = []
     while True:
-        labels, seen = measure(
-            _label_locally(links, len(levels)), n_ties=F.count_if(~F.col("is_first"))
-        )
-        levels.append(labels.where("is_first").select("id", "component", "parity", "odd_cycle"))
+        labels, seen = _label_locally(links, len(levels))
         _log.info("Level %d leaves %d ties between tasks", len(levels), seen.n_ties)
         if not seen.n_ties:
+            result = labels.drop("is_first", "first")
             break
+        levels.append((labels, seen.n_labels))
         ties = labels.where(~F.col("is_first")).selectExpr(
             "component AS src", "first.component AS dst", "parity ^ first.parity AS parity"
         )
         ties = ties.where("src <> dst OR parity = 1")
         if seen.n_ties <= settings.rows_per_task(links.sparkSession):
-            levels.append(_merge_chunks(ties.repartition(1)))
+            result = _merge_chunks(ties.repartition(1))
             break
         links = ties.distinct()
-    result = levels.pop()
-    while levels:
-        result = materialize(_through(levels.pop(), result))
+    for labels, n_labels in reversed(levels):
+        above, result = result, materialize(_through(labels.where("is_first"), n_labels, result))
+        release(labels, above)
     return result
 
 
-def _label_locally(links: DataFrame, level: int) -> DataFrame:
+def _label_locally(links: DataFrame, level: int) -> tuple[DataFrame, Row]:
     """One row per vertex and chunk of links that holds it, with the vertex's ``first`` label."""
 
     def leading_end(ignored_bits: int) -> Column:
@@ -66,13 +66,16 @@ def _label_locally(links: DataFrame, level: int) -> DataFrame:
     local = _merge_chunks(routed.sortWithinPartitions("route", leading_end(0)).drop("route"))
     sightings = Window.partitionBy("id").orderBy("component", "parity")
     everywhere = sightings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return local.withColumns(
+    labels = local.withColumns(
         {
             "is_first": F.row_number().over(sightings) == 1,
             "first": F.first(F.struct("component", "parity")).over(sightings),
             "odd_cycle": F.max("odd_cycle").over(everywhere),
         }
     )
+    measured = measure(labels, n_labels=F.count("*"), n_ties=F.count_if(~F.col("is_first")))
+    release(local)
+    return measured
 
 
 def _merge_chunks(links: DataFrame) -> DataFrame:
@@ -84,13 +87,12 @@ def _merge_chunks(links: DataFrame) -> DataFrame:
     return materialize(map_chunks(links, _merge_chunk, schema))
 
 
-def _through(labels: DataFrame, merged: DataFrame) -> DataFrame:
-    """Relabel vertices by what became of their components on the levels above.
-
-    Both sides are stored tables, so adaptive execution splits a very large component's rows.
-    """
+def _through(labels: DataFrame, n_labels: int, merged: DataFrame) -> DataFrame:
+    """Relabel vertices by what became of their components on the levels above."""
+    fits_one_task = n_labels <= settings.rows_per_task(labels.sparkSession)
+    giants = HotKeys() if fits_one_task else HotKeys.from_sample(labels, ["component"])
     above = merged.toDF("component", "final", "final_parity", "final_odd_cycle")
-    return labels.join(above, "component", "left").selectExpr(
+    return giants.join(labels, above, ["component"], "left").selectExpr(
         "id",
         "coalesce(final, component) AS component",
         "parity ^ coalesce(final_parity, 0) AS parity",

@@ -10,7 +10,7 @@ from tallymesh.functions.numbers import uniform
 from tallymesh.operators.graph.simple import Graph
 from tallymesh.operators.graph.triangles import triangle_sides, triangles
 from tallymesh.plans.joins import HotKeys, with_hot_keys
-from tallymesh.plans.scratch import measure
+from tallymesh.plans.scratch import measure, release
 
 _EDGE = ["a", "b"]
 # Were flips certain, the three sides of a triangle would flip together for ever.
@@ -46,8 +46,10 @@ def edge_coloring_few_monochrome(links: DataFrame, max_improvable: float = 0.01)
         flipped = edges.select("a", "b", F.col("color").bitwiseXOR(flip).alias("color"))
         trial, trial_score = _evaluate(found, flipped, crowded)
         if trial_score.mono_sides <= score.mono_sides:
+            release(edges)
             edges, score, step = trial, trial_score, step * 1.2
         else:
+            release(trial)
             step /= 2
     return (
         graph.edges.join(edges, _EDGE, "left")

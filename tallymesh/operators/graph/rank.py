@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymesh.plans.joins import HotKeys, with_hot_keys
-from tallymesh.plans.scratch import materialize, measure
+from tallymesh.plans.scratch import materialize, measure, release
 
 _STEPS_PER_CYCLE = 8
 _TERMS = [f"term_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
@@ -46,8 +46,10 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.005)
         .unionByName(vertices.selectExpr("src", "src AS dst", "0D AS share"))
     )
     state = vertices.selectExpr("src", "0D AS value", "1D AS term_0")
+    table = state
     while True:
-        state, outcome = _cycle(state, transitions, hubs)
+        spent, (table, state, outcome) = table, _cycle(state, transitions, hubs)
+        release(spent)
         error = _error_bound(outcome, damping)
         _log.info("Scores are within %.2g of the truth", error)
         if error <= tolerance:
@@ -63,8 +65,10 @@ def _error_bound(outcome: Row, damping: float) -> float:
     return (1 + outcome.largest) * (1 + error_of_total) - 1
 
 
-def _cycle(state: DataFrame, transitions: DataFrame, hubs: HotKeys) -> tuple[DataFrame, Row]:
-    """Improve ``value`` and its residual ``term_0``, and report the sizes of both."""
+def _cycle(
+    state: DataFrame, transitions: DataFrame, hubs: HotKeys
+) -> tuple[DataFrame, DataFrame, Row]:
+    """A new table, the better ``value`` and residual ``term_0`` read from it, and their sizes."""
     for previous, term in zip(_TERMS, _TERMS[1:]):
         kept = [f"sum(if(src = dst, {name}, NULL)) AS {name}" for name in state.columns[1:]]
         state = (
@@ -95,7 +99,7 @@ def _cycle(state: DataFrame, transitions: DataFrame, hubs: HotKeys) -> tuple[Dat
     ]
     outcomes = state.agg(*(_outcome(*update) for update in updates)).first()
     (value, residual), outcome = min(zip(updates, outcomes), key=lambda pair: pair[1].summed or 0)
-    return state.select("src", value.alias("value"), residual.alias("term_0")), outcome
+    return state, state.select("src", value.alias("value"), residual.alias("term_0")), outcome
 
 
 def _combination(weights: np.ndarray) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.operators.graph.simple import Graph, degrees
-from tallymesh.plans.scratch import measure
+from tallymesh.plans.scratch import measure, release
 from tallymesh.plans.tasks import shipped
 
 BLOCK_ROWS = 65_536
@@ -45,8 +45,9 @@ def first_fit_colors(graph: Graph, block_rows: int = BLOCK_ROWS) -> DataFrame:
         n_vertices -= colored.n
         if not n_vertices:
             return reduce(DataFrame.union, passes)
-        limits, seen = measure(_remaining(graph, limits, colors), n=F.expr("count_if(a <> b)"))
-        n_edges = seen.n
+        remaining, seen = measure(_remaining(graph, limits, colors), n=F.expr("count_if(a <> b)"))
+        release(limits)
+        limits, n_edges = remaining, seen.n
 
 
 def _color_blocks(limits: DataFrame, n_blocks: int, seed: int) -> DataFrame:

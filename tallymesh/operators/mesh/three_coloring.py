@@ -17,7 +17,7 @@ from tallymesh.operators.graph.components import connected_components
 from tallymesh.operators.mesh.coloring import color_triangles
 from tallymesh.operators.mesh.topology import SIDE, SharedSides, sides, valid_triangles
 from tallymesh.plans.joins import with_hot_keys
-from tallymesh.plans.scratch import materialize, measure
+from tallymesh.plans.scratch import materialize, measure, release
 
 _GAP = 3
 _TRIANGLE = ("tri_id", "a", "b", "c")
@@ -65,14 +65,18 @@ def _close_gaps(first_fit: DataFrame) -> DataFrame:
     Only these few triangles are shuffled and rewritten; the rest of the mesh is merely scanned.
     """
     is_gap = F.col("color") == _GAP
-    visited = first_fit.where(is_gap)
+    visited, spent = first_fit.where(is_gap), ()
     for seed in itertools.count():
         visited, seen = measure(visited, n_gaps=F.count_if(is_gap))
+        release(*spent)
         _log.info("%d triangles still need a fourth colour", seen.n_gaps)
         if not seen.n_gaps:
             break
         current = first_fit.join(visited, "tri_id", "anti").unionByName(visited)
-        changes = _without_conflicts(_moves(visited.where(is_gap), current, seed))
+        on_sides = sides(current, "*").drop("apex")
+        beside_gaps = materialize(_beside(visited.where(is_gap), on_sides))
+        changes = _without_conflicts(_moves(beside_gaps, on_sides, seed))
+        spent = visited, beside_gaps
         visited = (
             visited.unionByName(changes, allowMissingColumns=True)
             .groupBy(*_TRIANGLE)
@@ -81,7 +85,17 @@ def _close_gaps(first_fit: DataFrame) -> DataFrame:
     return visited.select("tri_id", "color")
 
 
-def _moves(gaps: DataFrame, current: DataFrame, seed: int) -> DataFrame:
+def _beside(gaps: DataFrame, on_sides: DataFrame) -> DataFrame:
+    """Each ``gap`` with each of its neighbours."""
+    return (
+        sides(gaps, f"struct({', '.join(_TRIANGLE)}) AS gap")
+        .join(on_sides, list(SIDE))
+        .where("tri_id <> gap.tri_id")
+        .select("gap", *_TRIANGLE, "color")
+    )
+
+
+def _moves(beside_gaps: DataFrame, on_sides: DataFrame, seed: int) -> DataFrame:
     """Per gap, the triangles that it ``writes`` and the ids of those whose colours it ``reads``."""
 
     def first_free(mask: str) -> str:
@@ -91,13 +105,6 @@ def _moves(gaps: DataFrame, current: DataFrame, seed: int) -> DataFrame:
         return f"{triangle}.tri_id, struct({triangle}.*, {color} AS new_color)"
 
     triangle = f"struct({', '.join(_TRIANGLE)})"
-    on_sides = sides(current, "*").drop("apex")
-    beside_gaps = materialize(
-        sides(gaps, f"{triangle} AS gap")
-        .join(on_sides, list(SIDE))
-        .where("tri_id <> gap.tri_id")
-        .select("gap", *_TRIANGLE, "color")
-    )
     # A donor that finds another colour is preferred; among equals the lot decides.
     offer = f"""struct({first_free("around")} AS donor_color, xxhash64(gap, donor, {seed}) AS lot,
                        donor, donated, reads)"""

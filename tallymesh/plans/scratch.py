@@ -8,9 +8,10 @@ from facts rather than from estimates that drift with every pass of a loop.
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
@@ -20,6 +21,7 @@ from tallymesh.sources.filesystem import FileSystem, TemporaryFolder, replacing
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,9 +65,20 @@ def measure(df: DataFrame, keep: Column | None = None, **metrics: Column) -> tup
     """
     spark = df.sparkSession
     folder = _scope.get() or _application_folder(spark, shared_root(spark))
-    path = f"{folder.path}/table-{uuid.uuid4().hex}"
+    path, remove = folder.new_entry()
     seen = _write(df, path, metrics, keep)
-    return _read(df, path), seen
+    _removers[table := _read(df, path)] = remove
+    return table, seen
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again, such as those of a loop's last pass.
+
+    Only a DataFrame that :func:`materialize` or :func:`measure` returned is affected.
+    """
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
 
 
 class Progress:

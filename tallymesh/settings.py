@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 ROWS_PER_TASK = "spark.tallymesh.rowsPerTask"
 BROADCAST_BYTES = "spark.tallymesh.broadcastBytes"
 STORE_BUCKETS = "spark.tallymesh.storeBuckets"
+BATCH_BYTES = "spark.tallymesh.batchBytes"
+DATABASE_READERS = "spark.tallymesh.databaseReaders"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -32,6 +34,16 @@ def store_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(STORE_BUCKETS, str(max(8, spark.sparkContext.defaultParallelism))))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog of files one micro-batch takes: by default 128 MB for each core."""
+    return int(spark.conf.get(BATCH_BYTES, str(spark.sparkContext.defaultParallelism << 27)))
+
+
+def database_readers(spark: SparkSession) -> int:
+    """The number of connections over which a database table is read."""
+    return int(spark.conf.get(DATABASE_READERS, "8"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of shuffles that Spark does not coalesce by input size, and of streaming state.
 

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -20,6 +20,12 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
+    def modified_at(self, path: str) -> int | None:
+        """When a file was last written, in milliseconds since 1970; None if it is absent."""
+        if not self.exists(path):
+            return None
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
@@ -74,6 +80,11 @@ class TemporaryFolder(FileSystem):
         self._fs.delete(self._path(self.path), True)
         self._fs.cancelDeleteOnExit(self._path(self.path))
 
+    def new_entry(self) -> tuple[str, Callable[[], object]]:
+        """An unused path within the folder, and a function that deletes what is written there."""
+        path = f"{self.path}/table-{uuid.uuid4().hex}"
+        return path, lambda: self._fs.delete(self._path(path), True)
+
 
 def as_literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for wildcards."""

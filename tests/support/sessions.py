@@ -46,6 +46,8 @@ def session_with(spark: SparkSession, config: Mapping[str, str]) -> SparkSession
 
 def data_dir(scale: str) -> str:
     """The folder of standard tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
