@@ -22,9 +22,9 @@ def simple_edges(links: DataFrame, *aggregates: Column) -> DataFrame:
     return proper.groupBy(*ends).agg(*aggregates) if aggregates else proper.select(*ends).distinct()
 
 
-def both_directions(edges: DataFrame) -> DataFrame:
-    """Each edge ``a, b`` twice, as ``id, other``."""
-    return edges.selectExpr("stack(2, a, b, b, a) AS (id, other)")
+def both_directions(edges: DataFrame, *columns: str) -> DataFrame:
+    """Each edge ``a, b`` twice, as ``id, other`` and the given columns."""
+    return edges.selectExpr("stack(2, a, b, b, a) AS (id, other)", *columns)
 
 
 def degrees(edges: DataFrame) -> DataFrame:

@@ -32,27 +32,29 @@ def point_uphill(graph: Graph) -> DataFrame:
 
 
 def fans(arcs: DataFrame, labelled: bool = False) -> DataFrame:
-    """Per vertex ``low``, its ``targets`` from the lowest up, and perhaps the arcs' ``labels``."""
+    """Per vertex ``low``, its ``targets`` from the lowest up: ids, or ``height, high, label``."""
     arc = F.struct("height", "high", *(["label"] if labelled else []))
     # A fan's work grows with the square of its size, so tasks are not merged by input size.
     return (
         arcs.repartition(settings.shuffle_partitions(arcs.sparkSession), "low")
         .groupBy("low")
         .agg(F.sort_array(F.collect_list(arc)).alias("arcs"))
-        .selectExpr("low", "arcs.high AS targets", *(["arcs.label AS labels"] if labelled else []))
+        .select("low", F.col("arcs" if labelled else "arcs.high").alias("targets"))
     )
 
 
 def triangles(graph: Graph) -> DataFrame:
     """Each triangle once, as ``a < b < c``."""
-    return _close(graph, fans(point_uphill(graph))).select(*_sorted_corners())
+    met = _meet(graph, fans(point_uphill(graph)), middle="target")
+    closed = met.withColumn("high", F.explode(F.array_intersect("low_targets", "middle_targets")))
+    return closed.select(*_sorted_corners())
 
 
 def triangles_with_side_labels(graph: Graph) -> DataFrame:
     """Each triangle with the ``label`` of its three edges, in no fixed order, as ``labels``."""
-    labelled = fans(point_uphill(graph), labelled=True)
-    labels = F.array("middle_label", _label_of_high("low"), _label_of_high("middle"))
-    return _close(graph, labelled).select(*_sorted_corners(), labels.alias("labels"))
+    closed = _close_labelled(graph, fans(point_uphill(graph), labelled=True))
+    labels = F.array("target.label", "one_label", "other_label")
+    return closed.select(*_sorted_corners(), labels.alias("labels"))
 
 
 def triangles_with_corner_labels(graph: Graph, labels: DataFrame) -> DataFrame:
@@ -64,36 +66,41 @@ def triangles_with_corner_labels(graph: Graph, labels: DataFrame) -> DataFrame:
     arcs = point_uphill(graph).select("low", "high", "height")
     to_labelled = graph.hubs.join(arcs, known.toDF("high", "label"), ["high"])
     labelled = fans(to_labelled, labelled=True).join(known.toDF("low", "low_label"), "low")
-    corners = F.array("low_label", "middle_label", _label_of_high("low"))
-    return _close(graph, labelled).select(*_sorted_corners(), corners.alias("labels"))
+    corners = F.array("low_label", "target.label", "one_label")
+    return _close_labelled(graph, labelled).select(*_sorted_corners(), corners.alias("labels"))
 
 
-def triangle_sides(found: DataFrame) -> DataFrame:
+def triangle_sides(found: DataFrame, *columns: str) -> DataFrame:
     """Each triangle ``a < b < c`` as its three edges ``a < b``, with the opposite ``apex``."""
-    return found.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, apex)")
+    return found.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, apex)", *columns)
 
 
-def _close(graph: Graph, all_fans: DataFrame) -> DataFrame:
-    """Triangles ``low, middle, high``: each target of a fan is sent the targets above it."""
+def _meet(graph: Graph, all_fans: DataFrame, middle: str) -> DataFrame:
+    """Each ``target`` of a fan, with the ``low_targets`` above it and its ``middle_targets``."""
     lows = materialize(all_fans)
-    arrays = [name for name in ("targets", "labels") if name in lows.columns]
     arcs = (
-        lows.selectExpr("*", "posexplode(slice(targets, 1, size(targets) - 1)) AS (place, middle)")
+        lows.selectExpr("*", "posexplode(slice(targets, 1, size(targets) - 1)) AS (place, target)")
         .selectExpr(
-            "*",
-            *(f"slice({name}, place + 2, size({name})) AS low_{name}" for name in arrays),
-            *(["labels[place] AS middle_label"] if "labels" in arrays else []),
+            "*", f"{middle} AS middle", "slice(targets, place + 2, size(targets)) AS low_targets"
         )
-        .drop("place", *arrays)
-    )
-    middles = lows.selectExpr("low AS middle", *(f"{name} AS middle_{name}" for name in arrays))
-    return graph.hubs.join(arcs, middles, ["middle"]).withColumn(
-        "high", F.explode(F.array_intersect("low_targets", "middle_targets"))
+        .drop("place", "targets")
     )
+    middles = lows.selectExpr("low AS middle", "targets AS middle_targets")
+    return graph.hubs.join(arcs, middles, ["middle"])
+
 
+def _close_labelled(graph: Graph, all_fans: DataFrame) -> DataFrame:
+    """Triangles ``low, middle, high``, with the labels of the two arcs into ``high``.
 
-def _label_of_high(fan: str) -> Column:
-    return F.expr(f"element_at({fan}_labels, int(array_position({fan}_targets, high)))")
+    Sorting two sorted fans together merges them in linear time. It puts the two arcs to a common
+    target side by side, so that no label is searched for.
+    """
+    met = _meet(graph, all_fans, middle="target.high").withColumn(
+        "arcs", F.sort_array(F.concat("low_targets", "middle_targets"))
+    )
+    twins = "filter(sequence(1, size(arcs) - 1), i -> arcs[i - 1].high = arcs[i].high)"
+    closing = f"transform({twins}, i -> struct(arcs[i].high, arcs[i - 1].label, arcs[i].label))"
+    return met.selectExpr("*", f"inline({closing}) AS (high, one_label, other_label)")
 
 
 def _sorted_corners() -> list[Column]:

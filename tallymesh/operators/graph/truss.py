@@ -1,103 +1,42 @@
 """The tightly knit core of a graph, in which every edge lies in at least two triangles.
 
-Triangles are searched once and not kept. An edge stores their count and the XOR of their third
-corners, which names the last triangle when the count has dropped to 1. Peeling that triangle may
-loosen further edges. Each task follows such chains as far as its own edges reach, so a pass over
-the cluster is needed only where a chain moves on to another task.
+A triangle falls if it is the last one on one of its edges. Two triangles that are the only ones on
+an edge therefore fall together, so each pass drops whole connected groups of them. An open surface
+of any length unravels in one pass, whatever its ids.
 """
 
 import logging
-import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh import settings
+from tallymesh.operators.graph.components import connected_components
 from tallymesh.operators.graph.triangles import list_triangles, triangle_sides
-from tallymesh.plans.scratch import measure
-from tallymesh.plans.tasks import map_chunks, rebalance, shipped
+from tallymesh.plans.scratch import materialize, measure, release
 
-# Edges whose first ends agree but for this many low bits are stored together.
-_RUN_BITS = 14
+# Triangles are numbered from 0. One that is alone on an edge is tied to this number instead.
+_FALLEN = -1
 
 _log = logging.getLogger(__name__)
 
 
 def triangle_truss(links: DataFrame) -> DataFrame:
-    """The core's edges ``a < b``, each with the number of core triangles that ``support`` it.
-
-    While the peeled triangles are few, a pass scans the edges against a broadcast of them,
-    without shuffling or rewriting edges.
-    """
-    few = settings.rows_per_task(links.sparkSession) // 8
-    stored = _store(_tally(list_triangles(links)))
-    edges, peeled, n_peeled = stored, None, 0
+    """The core's edges ``a < b``, each with the number of core triangles that ``support`` it."""
+    standing = materialize(list_triangles(links).withColumn("id", F.monotonically_increasing_id()))
     while True:
-        found = map_chunks(edges, _peel_chunk, "a BIGINT, b BIGINT, c BIGINT")
-        peeled, seen = measure(
-            (found.union(peeled) if n_peeled else found).distinct(), n=F.count("*")
+        edges, seen = measure(
+            triangle_sides(standing, "id")
+            .groupBy("a", "b")
+            .agg(F.count("*").alias("support"), F.min("id").alias("src"), F.max("id").alias("dst")),
+            n_loose=F.count_if(F.col("support") == 1),
         )
-        _log.info("Peeled %d triangles", seen.n - n_peeled)
-        if seen.n == n_peeled:
+        _log.info("%d edges lie in one triangle only", seen.n_loose)
+        if not seen.n_loose:
+            release(standing)
             return edges.select("a", "b", "support")
-        if seen.n <= few:
-            edges, n_peeled = _without(stored, F.broadcast(_tally(peeled))), seen.n
-        else:
-            stored = _store(_without(stored, _tally(peeled)))
-            edges, n_peeled = stored, 0
-
-
-def _store(edges: DataFrame) -> DataFrame:
-    """Materialize edges with close ids side by side, to be read by as few tasks as they fill."""
-    stored, seen = measure(
-        rebalance(edges.withColumn("run", F.shiftright("a", _RUN_BITS)), "run")
-        .sortWithinPartitions("a")
-        .drop("run"),
-        n=F.count("*"),
-    )
-    return stored.coalesce(max(1, math.ceil(seen.n / settings.rows_per_task(edges.sparkSession))))
-
-
-def _tally(triangles: DataFrame) -> DataFrame:
-    return (
-        triangle_sides(triangles)
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("support"), F.bit_xor("apex").alias("apexes"))
-    )
-
-
-def _without(edges: DataFrame, lost: DataFrame) -> DataFrame:
-    return (
-        edges.join(lost.toDF("a", "b", "lost", "lost_apexes"), ["a", "b"], "left")
-        .selectExpr(
-            "a",
-            "b",
-            "support - coalesce(lost, 0) AS support",
-            "apexes ^ coalesce(lost_apexes, 0) AS apexes",
+        groups = connected_components(
+            edges.where("support <= 2").selectExpr("src", f"if(src = dst, {_FALLEN}, dst) AS dst")
         )
-        .where(F.col("support") > 0)
-    )
-
-
-@shipped
-def _peel_chunk(edges: pa.Table) -> pa.Table:
-    """The triangles that these edges alone prove to be outside the core."""
-    loose = np.flatnonzero(edges["support"].to_numpy() == 1).tolist()
-    peeled = []
-    if loose:
-        a, b, support, apexes = (column.to_numpy().tolist() for column in edges.columns)
-        rows = dict(zip(zip(a, b), range(len(edges))))
-    while loose:
-        row = loose.pop()
-        if support[row] != 1:
-            continue
-        x, y, z = sorted((a[row], b[row], apexes[row]))
-        peeled.append((x, y, z))
-        for side, apex in (((x, y), z), ((x, z), y), ((y, z), x)):
-            if side in rows:
-                support[rows[side]] -= 1
-                apexes[rows[side]] ^= apex
-                loose.append(rows[side])
-    return pa.table(list(np.array(peeled, np.int64).reshape(-1, 3).T), names=["a", "b", "c"])
+        left = materialize(standing.join(groups.where(F.col("component") == _FALLEN), "id", "anti"))
+        release(standing, edges, groups)
+        standing = left

@@ -59,7 +59,7 @@ def test_page_rank_is_within_its_tolerance_on_chains_cycles_and_dead_ends(spark)
     assert dict(tuples(scores)) == pytest.approx(true_page_rank(links), rel=0.005)
 
 
-def test_one_open_side_unravels_a_whole_tube(spark):
+def test_one_open_side_unravels_a_whole_tube_at_once_whatever_its_ids(spark, monkeypatch):
     def tube(start, length):
         """A closed surface, on which every edge lies in two triangles."""
         rings = [range(start + 4 * i, start + 4 * i + 4) for i in range(length)]
@@ -69,8 +69,27 @@ def test_one_open_side_unravels_a_whole_tube(spark):
         return links + [(start - 1, v) for v in rings[0]] + [(start - 2, v) for v in rings[-1]]
 
     whole, torn = tube(10, 5), tube(100, 500)[:-1]
-    core = truss.triangle_truss(frame(spark, "graph_edges", whole + torn))
+    ids = Random(0).sample(range(100, 2**60), 2100)
+    links = whole + [(ids[a], ids[b]) for a, b in torn]
+    limits = settings.ROWS_PER_TASK, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    session = session_with(spark, dict.fromkeys(limits, "500"))
+    levels, label = [], components._label_locally
+    monkeypatch.setattr(components, "_label_locally", lambda *a: levels.append(a) or label(*a))
+    core = truss.triangle_truss(frame(session, "graph_edges", links))
     assert_same_rows(core, [(*sorted(link), 2) for link in whole])
+    assert len(levels) <= math.log2(len(links))
+
+
+def test_labels_reach_their_triangles_without_a_search_of_the_fans(spark):
+    links = random_links(30, 350)
+    colors = {link: sum(link) % 3 + link[0] % 2 for link in links}
+    found = triangles.triangle_edge_colors(
+        frame(spark, "graph_edges", [(*link, color) for link, color in colors.items()])
+    )
+    closed = [t for t in itertools.combinations(range(30), 3) if set(clique(t)) <= colors.keys()]
+    assert_same_rows(found, [(*t, len({colors[side] for side in clique(t)})) for t in closed])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_position" not in plan and plan.count("sort_array") == 1
 
 
 def test_vertex_colors_from_many_blocks_do_not_depend_on_partitioning(spark):
