@@ -35,9 +35,7 @@ MODELS = {
     "source-clusters": Model(
         "flows", source_clusters.train, source_clusters.assign, source_clusters.source_features
     ),
-    "hostile-flows": Model(
-        "flows", hostile_flows.train, hostile_flows.score, hostile_flows.flow_features
-    ),
+    "hostile-flows": Model("flows", hostile_flows.train, hostile_flows.score),
     "pair-anomalies": Model("flows", pair_anomalies.train, pair_anomalies.score),
     "forecast": Model("readings", forecast.train, forecast.predict),
     "new-links": Model("graph_edges", link_prediction.train, link_prediction.propose),

@@ -2,12 +2,12 @@
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh import settings
 from tallymesh.operators.pairs.counts import PAIR, valid_pairs
-from tallymesh.plans.joins import attach_summary, with_hot_keys
+from tallymesh.plans.joins import HotKeys, attach_summary, with_hot_keys
 from tallymesh.plans.scratch import materialize
 from tallymesh.sources.filesystem import replacing
 
@@ -24,35 +24,88 @@ _FLOW_FEATURES = {
     "has_user": "int(user_id IS NOT NULL)",
     "hour": "hour(received_at)",
 }
+# What each flow adds to the statistics of its pair.
+_PAIR_SUMS = {
+    "n_flows": "1",
+    "n_with_user": "has_user",
+    "n_sized": "bytes IS NOT NULL",
+    "total": "bytes",
+    "squares": "bytes * bytes",
+}
+PAIR_SUMS_SCHEMA = "src_ip STRING, dst_ip STRING, last_received TIMESTAMP_NTZ, " + ", ".join(
+    f"{name} DOUBLE" for name in _PAIR_SUMS
+)
 
 
 class NoLabelsError(ValueError):
     """There is no labelled flow to learn from."""
 
 
-def flow_features(flows: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """Each valid flow once, as ``flow_id, received_at, hostile`` and an array of ``features``.
+def train(flows: DataFrame, model_path: str, seed: int = 1) -> None:
+    """Learn from the flows whose ``hostile`` is 0 or 1, and store the forest.
 
-    The features describe the flow, its pair and its two addresses. None is derived from a label.
-    All flows shape these statistics, but only the ``wanted`` ones are returned.
+    All flows shape the statistics of their pairs, which are stored beside it.
     """
-    used = materialize(
-        valid_pairs(flows)
-        .selectExpr(
-            "flow_id",
-            "received_at",
-            "hostile",
-            *PAIR,
-            *(f"{formula} AS {name}" for name, formula in _FLOW_FEATURES.items()),
-        )
-        .distinct()
+    used = _once_each(flows)
+    labelled = used.where(F.col("hostile").isin(0, 1))
+    if labelled.isEmpty():
+        raise NoLabelsError("No flow is labelled 0 or 1.")
+    # A regression on 0 and 1 gives a share, and also works while only one label has been seen.
+    forest = RandomForestRegressor(
+        labelCol="hostile", numTrees=30, maxDepth=8, minInstancesPerNode=5, seed=seed
+    )
+    sums = materialize(_added_up(_terms(used)))
+    # Bootstrap samples follow row order, so the order is fixed to make training repeatable.
+    ordered = _features(labelled, sums).repartition(
+        settings.shuffle_partitions(flows.sparkSession), "flow_id"
     )
+    model = forest.fit(ordered.sortWithinPartitions("flow_id"))
+    with replacing(flows.sparkSession, model_path) as folder:
+        sums.write.parquet(f"{folder}/pairs")
+        model.save(f"{folder}/forest")
+
+
+def score(flows: DataFrame, model_path: str) -> DataFrame:
+    """Give each valid ``flow_id`` a ``score`` from 0 to 1 by the stored forest; 1 is most hostile.
+
+    Flows that are later than all of their pair's in training are added to its stored statistics.
+    So a score does not depend on how much of the training period is scored along with it.
+    """
+    used = _once_each(flows)
+    stored = flows.sparkSession.read.schema(PAIR_SUMS_SCHEMA).parquet(f"{model_path}/pairs")
+    known_until = stored.selectExpr(*PAIR, "last_received AS known_until")
+    later = HotKeys.from_sample(used, PAIR).join(used, known_until, PAIR, "left")
+    later = later.where("known_until IS NULL OR received_at > known_until")
+    sums = materialize(_added_up(stored.unionByName(_terms(later))))
+    model = RandomForestRegressionModel.load(f"{model_path}/forest")
+    return model.transform(_features(used, sums)).selectExpr("flow_id", "prediction AS score")
+
+
+def _once_each(flows: DataFrame) -> DataFrame:
+    own = (f"{formula} AS {name}" for name, formula in _FLOW_FEATURES.items())
+    described = valid_pairs(flows).selectExpr("flow_id", "received_at", "hostile", *PAIR, *own)
+    return materialize(described.distinct())
+
+
+def _terms(used: DataFrame) -> DataFrame:
+    terms = (f"double({formula}) AS {name}" for name, formula in _PAIR_SUMS.items())
+    return used.selectExpr(*PAIR, "received_at AS last_received", *terms)
+
+
+def _added_up(terms: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _PAIR_SUMS)
+    return terms.groupBy(*PAIR).agg(F.max("last_received").alias("last_received"), *sums)
+
+
+def _features(used: DataFrame, sums: DataFrame) -> DataFrame:
+    """``flow_id, hostile`` and the ``features`` of the flow, its pair and its two addresses."""
     pairs, busy_pairs = with_hot_keys(
-        used.groupBy(*PAIR).agg(
-            F.count("*").alias("pair_flows"),
-            F.avg("bytes").alias("pair_bytes"),
-            F.stddev_pop("bytes").alias("pair_spread"),
-            F.avg("has_user").alias("pair_users"),
+        sums.selectExpr(
+            *PAIR,
+            "n_flows AS pair_flows",
+            "try_divide(total, n_sized) AS pair_bytes",
+            "sqrt(abs(try_divide(squares, n_sized) - pair_bytes * pair_bytes)) AS pair_spread",
+            "n_with_user / n_flows AS pair_users",
         ),
         PAIR,
         "pair_flows",
@@ -68,34 +121,7 @@ def flow_features(flows: DataFrame, wanted: Column | None = None) -> DataFrame:
     names = [*_FLOW_FEATURES, *(name for name in context.columns if name not in PAIR)]
     # The last bits of a mean depend on the order of addition, and must not move a tree's splits.
     values = (F.expr(f"coalesce(rint({name} * 1e4) / 1e4, {_MISSING}D)") for name in names)
-    rows = used if wanted is None else used.where(wanted)
-    return busy_pairs.join(rows, context, PAIR).select(
-        "flow_id", "received_at", "hostile", F.array(*values).alias("features")
-    )
-
-
-def train(features: DataFrame, model_path: str, seed: int = 1) -> None:
-    """Learn from the :func:`flow_features` whose ``hostile`` is 0 or 1, and store the forest."""
-    labelled = features.where(F.col("hostile").isin(0, 1))
-    if labelled.isEmpty():
-        raise NoLabelsError("No flow is labelled 0 or 1.")
-    # Bootstrap samples follow row order, so the order is fixed to make training repeatable.
-    ordered = labelled.repartition(settings.shuffle_partitions(features.sparkSession), "flow_id")
-    # A regression on 0 and 1 gives a share, and also works while only one label has been seen.
-    forest = RandomForestRegressor(
-        labelCol="hostile", numTrees=30, maxDepth=8, minInstancesPerNode=5, seed=seed
+    described = busy_pairs.join(used, context, PAIR).select(
+        "flow_id", "hostile", F.array(*values).alias("features")
     )
-    model = forest.fit(_as_vectors(ordered.sortWithinPartitions("flow_id")))
-    with replacing(features.sparkSession, model_path) as folder:
-        model.save(f"{folder}/forest")
-
-
-def score(features: DataFrame, model_path: str) -> DataFrame:
-    """Give each ``flow_id`` a ``score`` from 0 to 1 by the stored forest; 1 is most hostile."""
-    model = RandomForestRegressionModel.load(f"{model_path}/forest")
-    scored = model.transform(_as_vectors(features.select("flow_id", "features")))
-    return scored.select("flow_id", F.col("prediction").alias("score"))
-
-
-def _as_vectors(features: DataFrame) -> DataFrame:
-    return features.withColumn("features", array_to_vector(F.col("features")))
+    return materialize(described).withColumn("features", array_to_vector(F.col("features")))

@@ -1,86 +1,118 @@
-"""Which open triangles will close: a linear discriminant on common neighbours.
+"""Which open triangles will close: a Poisson regression on the paths of two edges.
 
-Sharing a hub says next to nothing about two vertices, and a hub's neighbours form too many pairs
-to list. So hubs give no evidence, and candidates that share only hubs rank after all others, by
-their degree. The best of those are read off each hub's sorted neighbours, which gives the exact
-top of this ranking for every vertex.
+The model gives each path from a vertex, ``via`` a neighbour, to a candidate a rate at which it
+closes. A candidate's score is the sum over all its paths, hubs included. The rate depends on the
+path's second edge alone, so training counts paths per edge and never lists them.
+
+For the same reason each vertex's neighbours can be sorted by rate once for all who ask. The best
+candidates are then found exactly by the threshold algorithm (Fagin, Lotem and Naor 2001): read the
+heads of these lists, and read deeper only while an unseen candidate could still win.
 """
 
+import logging
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymesh import settings
 from tallymesh.functions import times
 from tallymesh.models.holdout import cutoff
 from tallymesh.operators.graph.simple import Graph, degrees, simple_edges
+from tallymesh.operators.graph.triangles import (
+    triangle_sides,
+    triangles,
+    triangles_with_side_labels,
+)
+from tallymesh.plans.joins import HotKeys, join_in_blocks
 from tallymesh.plans.running import with_position
-from tallymesh.plans.scratch import materialize
-from tallymesh.plans.tasks import explode_range
+from tallymesh.plans.scratch import materialize, measure, release
 from tallymesh.sources.files import write_folder
 
-HUB_DEGREE = 256
 MODEL_SCHEMA = "weights MAP<STRING, DOUBLE>"
 
-# Aggregates over the paths of two edges between a pair. `age` is in days, of the newer edge.
+# Of the edge from `via` to `other_id`. `support` counts its triangles, and `age` is in days.
 _FEATURES = {
-    "common": "ln(count(*))",
-    "attention": "ln(sum(1 / degree))",
-    "overlap": "count(*) / (degree_a + degree_b - count(*))",
-    "lower_degree": "ln(least(degree_a, degree_b))",
-    "higher_degree": "ln(greatest(degree_a, degree_b))",
-    "idle": "log1p(min(age))",
+    "constant": "1D",
+    "via_degree": "ln(degree)",
+    "candidate_degree": "ln(other_degree)",
+    "closeness": "log1p(support)",
+    "idle": "log1p(age)",
 }
-# Added to the variances, so that a feature that never varies gets no weight.
-_RIDGE = 1e-4
+# With nothing to learn from, a neighbour that shares its attention evenly is the best known guide.
+_PRIOR = {"via_degree": -1.0}
+_RIDGE = 0.1
+_NEWTON_STEPS = 100
+# Rates are added as whole numbers of this many parts, so that sums and ties are exact.
+_POINTS = 1 << 32
+_DEEPENING = 16
 
+_log = logging.getLogger(__name__)
 
-def train(
-    links: DataFrame, model_path: str, horizon_hours: int = 96, hub_degree: int = HUB_DEGREE
-) -> None:
-    """Learn which candidates closed during the last ``horizon_hours``, and store the weights.
 
-    The fit needs only sums of products, so the candidates are aggregated once and never stored.
-    """
+def train(links: DataFrame, model_path: str, horizon_hours: int = 96) -> None:
+    """Learn which open paths closed during the last ``horizon_hours``, and store the weights."""
     is_past = F.col("added_at") < cutoff(links, "added_at", horizon_hours)
-    past = Graph.from_edges(_dated_edges(links.where(is_past)))
-    closed = simple_edges(links.where(~is_past)).withColumn("label", F.lit(1))
-    examples = _candidates(past, _arcs(past), hub_degree).join(closed, ["a", "b"], "left")
-    terms = ["1D", *_FEATURES, "coalesce(label, 0)"]
-    products = (", ".join(f"avg({x} * {y})" for y in terms) for x in terms)
-    moments = np.array(examples.selectExpr(*(f"array({row})" for row in products)).first(), float)
-    covariance = (moments - np.outer(moments[0], moments[0]))[1:, 1:]
-    if covariance[-1, -1] > 0:
-        ridge = _RIDGE * np.eye(len(_FEATURES))
-        weights = np.linalg.solve(covariance[:-1, :-1] + ridge, covariance[:-1, -1]).tolist()
-    else:
-        # With nothing to learn from, common neighbours of low degree are the best known guide.
-        weights = [float(name == "attention") for name in _FEATURES]
+    dated = _dated_edges(links)
+    whole = Graph.from_edges(dated.withColumn("label", F.when(~is_past, F.struct("a", "b"))))
+    closings = (
+        triangles_with_side_labels(whole)
+        .selectExpr("a ^ b ^ c AS corners", "array_compact(labels) AS new")
+        .where("size(new) = 1")
+        .selectExpr("corners", "inline(new)")
+        .selectExpr("corners ^ a ^ b AS via", "stack(2, a, b) AS other_id")
+        .groupBy("via", "other_id")
+        .count()
+    )
+    # Rounded logarithms take few values, so these classes are few for a graph of any size.
+    classes = (
+        _arcs(Graph.from_edges(whole.edges.where(is_past)))
+        .where("degree - 1 > support")
+        .join(closings, ["via", "other_id"], "left")
+        .groupBy(*(F.expr(f"rint(2 * {formula}) / 2") for formula in _FEATURES.values()))
+        .agg(F.expr("sum(degree - 1D - support)"), F.expr("sum(coalesce(count, 0))"))
+    )
+    table = np.array(sorted(classes.collect()), float).reshape(-1, len(_FEATURES) + 2)
+    weights = _fit_rates(table[:, :-2], table[:, -2], table[:, -1]).tolist()
     model = F.map_from_arrays(F.lit(list(_FEATURES)), F.lit(weights)).alias("weights")
     write_folder(links.sparkSession.range(1, numPartitions=1).select(model), model_path)
 
 
-def propose(
-    links: DataFrame, model_path: str, k: int = 3, hub_degree: int = HUB_DEGREE
-) -> DataFrame:
-    """Per ``id``, its ``k`` likeliest new links among its neighbours' neighbours, by ``place``."""
-    weights = links.sparkSession.read.schema(MODEL_SCHEMA).parquet(model_path).first().weights
+def propose(links: DataFrame, model_path: str, k: int = 3, depth: int = 32) -> DataFrame:
+    """Per ``id``, its ``k`` likeliest new links among its neighbours' neighbours, by ``place``.
+
+    Ties go to the smaller ``other_id``. ``depth`` is how far lists are read at first; it tunes the
+    work and never the result.
+    """
     graph = Graph.from_edges(_dated_edges(links))
-    arcs = _arcs(graph)
-    score = sum(F.col(name) * weights[name] for name in _FEATURES)
-    scored = (
-        _candidates(graph, arcs, hub_degree)
-        .withColumn("score", score)
-        .selectExpr("stack(2, a, b, degree_b, b, a, degree_a) AS (id, other_id, prior)", "score")
-    )
-    best = materialize(_top(scored, k))
-    through_hubs = _hub_candidates(arcs, best.where(F.col("place") == k), k, hub_degree)
-    merged = (
-        best.unionByName(through_hubs, allowMissingColumns=True)
-        .groupBy("id", "other_id", "prior")
-        .agg(F.max("score").alias("score"))
+    best_first = [F.desc("points"), "other_id"]
+    lists = materialize(
+        with_position(rated_arcs(graph, model_path), ["via"], best_first, "rank", bool(graph.hubs))
     )
-    return _top(merged, k).select("id", "place", "other_id")
+    asking, answers = lists.selectExpr("other_id AS id", "via"), []
+    while True:
+        best, tails = _search(asking, lists, graph.hubs, k, depth)
+        last = best.where(F.col("place") == k)
+        # An unseen candidate can reach the bound only by following the head of every tail.
+        is_safe = "score > bound OR (score = bound AND other_id <= least_unseen)"
+        unsure, seen = measure(
+            _bounds(tails).join(last, "id", "left").where(f"({is_safe}) IS NOT TRUE").select("id"),
+            n=F.count("*"),
+        )
+        _log.info("After %d neighbours per list, %d vertices must read on", depth, seen.n)
+        answers.append(best.join(unsure, "id", "anti").select("id", "place", "other_id"))
+        if not seen.n:
+            return reduce(DataFrame.union, answers)
+        asking, depth = materialize(graph.hubs.join(asking, unsure, ["id"])), depth * _DEEPENING
+
+
+def rated_arcs(graph: Graph, model_path: str) -> DataFrame:
+    """The ``points`` that the stored model gives any path through ``via`` to ``other_id``."""
+    model = graph.edges.sparkSession.read.schema(MODEL_SCHEMA).parquet(model_path)
+    weights = model.first().weights
+    log_rate = sum(F.expr(formula) * weights[name] for name, formula in _FEATURES.items())
+    points = F.floor(F.exp(F.least(log_rate, F.lit(0.0))) * _POINTS) + 1
+    return _arcs(graph).select("via", "other_id", points.alias("points"))
 
 
 def _dated_edges(links: DataFrame) -> DataFrame:
@@ -88,59 +120,67 @@ def _dated_edges(links: DataFrame) -> DataFrame:
 
 
 def _arcs(graph: Graph) -> DataFrame:
-    """Each edge in both directions, from ``via`` to ``id``, with both degrees and its age."""
+    """Each edge in both directions, with both degrees, its support and its age."""
     latest = graph.edges.agg(F.max("added_at")).scalar()
     age = (times.to_micros(latest) - times.to_micros("added_at")) / times.DAY
     both = "stack(2, a, degree_a, b, degree_b, b, degree_b, a, degree_a)"
-    return materialize(
-        graph.join_ends(graph.edges, degrees(graph.edges))
-        .withColumn("age", age)
-        .selectExpr(f"{both} AS (via, degree, id, own_degree)", "age")
+    return (
+        graph.join_ends(graph.edges.withColumn("age", age), degrees(graph.edges))
+        .join(triangle_sides(triangles(graph)).groupBy("a", "b").count(), ["a", "b"], "left")
+        .withColumn("support", F.expr("coalesce(count, 0)"))
+        .selectExpr(f"{both} AS (via, degree, other_id, other_degree)", "support", "age")
     )
 
 
-def _candidates(graph: Graph, arcs: DataFrame, hub_degree: int) -> DataFrame:
-    """The features of unlinked ``a < b`` that have a common neighbour other than a hub."""
-    ordinary = arcs.where(F.col("degree") <= hub_degree).repartition(
-        settings.shuffle_partitions(arcs.sparkSession), "via"
+def _fit_rates(features: np.ndarray, n_open: np.ndarray, n_closed: np.ndarray) -> np.ndarray:
+    """Newton's method, in steps that change no rate by more than a factor of e."""
+    weights = prior = np.array([_PRIOR.get(name, 0.0) for name in _FEATURES])
+    for _ in range(_NEWTON_STEPS):
+        expected = n_open * np.exp(features @ weights)
+        slope = features.T @ (n_closed - expected) - _RIDGE * (weights - prior)
+        curvature = features.T * expected @ features + _RIDGE * np.eye(len(prior))
+        step = np.linalg.solve(curvature, slope)
+        weights = weights + step / np.abs(features @ step).max(initial=1.0)
+    return weights
+
+
+def _search(
+    asking: DataFrame, lists: DataFrame, hubs: HotKeys, k: int, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The best candidates in the heads of the lists, by whole scores, and where the tails begin."""
+    rank = F.col("rank")
+    tails = materialize(hubs.join(asking, lists.where(rank == depth + 1), ["via"]))
+    met = materialize(
+        join_in_blocks(asking, lists.where(rank <= depth), ["via"])
+        .where("id <> other_id")
+        .groupBy("id", "other_id")
+        .agg(F.sum("points").alias("score"))
+        .join(asking.toDF("id", "other_id"), ["id", "other_id"], "anti")
     )
-    one = ordinary.toDF("via", "degree", "a", "degree_a", "age_a")
-    other = ordinary.drop("degree").toDF("via", "b", "degree_b", "age_b")
-    return (
-        one.join(other, "via")
-        .where("a < b")
-        .withColumn("age", F.least("age_a", "age_b"))
-        .groupBy("a", "b", "degree_a", "degree_b")
-        .agg(*(F.expr(formula).alias(name) for name, formula in _FEATURES.items()))
-        .join(graph.edges, ["a", "b"], "anti")
+    to_beat = _top(met, k).where(F.col("place") == k).selectExpr("id", "score AS to_beat")
+    limits = materialize(to_beat.join(_bounds(tails), "id", "left"))
+    contenders = materialize(
+        HotKeys.from_sample(met, ["id"])
+        .join(met, limits, ["id"], "left")
+        .where("to_beat IS NULL OR score + coalesce(bound, 0) >= to_beat")
+        .select(*met.columns)
+    )
+    in_tails = join_in_blocks(contenders.drop("score"), tails.select("id", "via"), ["id"]).join(
+        lists.where(rank > depth), ["via", "other_id"]
     )
+    parts = contenders.unionByName(in_tails.selectExpr("id", "other_id", "points AS score"))
+    best = materialize(_top(parts.groupBy("id", "other_id").agg(F.sum("score").alias("score")), k))
+    release(met, limits, contenders)
+    return best, tails
 
 
-def _hub_candidates(arcs: DataFrame, served: DataFrame, k: int, hub_degree: int) -> DataFrame:
-    """For vertices not ``served`` yet, at least the ``k`` best candidates through each hub."""
-    at_hubs = arcs.where(F.col("degree") > hub_degree)
-    ranked = with_position(
-        at_hubs.selectExpr("via", "id AS other_id", "own_degree AS prior"),
-        ["via"],
-        [F.desc("prior"), "other_id"],
-        "rank",
-    )
-    # A vertex can only rule out itself and its neighbours, so it need look no further down.
-    asking = at_hubs.join(served, "id", "anti").selectExpr(
-        "id", "via", f"least(own_degree + {k}, degree) AS depth"
-    )
-    # Every leaf of a hub asks for its first ranks. Both sides come straight from a shuffle, so
-    # adaptive execution splits these keys.
-    return (
-        explode_range(asking, "rank", "1", "depth")
-        .join(ranked, ["via", "rank"])
-        .where("id <> other_id")
-        .join(arcs.selectExpr("id", "via AS other_id"), ["id", "other_id"], "anti")
-        .select("id", "other_id", "prior")
+def _bounds(tails: DataFrame) -> DataFrame:
+    """Per ``id``, the most that the unread tails of its lists can add to any one score."""
+    return tails.groupBy("id").agg(
+        F.sum("points").alias("bound"), F.max("other_id").alias("least_unseen")
     )
 
 
 def _top(candidates: DataFrame, k: int) -> DataFrame:
-    best_first = F.desc_nulls_last("score"), F.desc("prior"), "other_id"
-    place = F.row_number().over(Window.partitionBy("id").orderBy(*best_first))
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "other_id"))
     return candidates.withColumn("place", place).where(F.col("place") <= k)

@@ -1,14 +1,19 @@
 """Queries that train a model, store it, and apply the stored model."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymesh.models import forecast, hostile_flows, link_prediction, pair_anomalies
 from tallymesh.models import source_clusters as clustering
 from tallymesh.models.holdout import cutoff
+from tallymesh.operators.pairs.counts import valid_pairs
 from tallymesh.plans.scratch import materialize, new_folder
 from tallymesh.sources.tables import load_table
 
+_log = logging.getLogger(__name__)
+
 
 def source_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight groups of sources that behave alike in volume, fan-out and transfer size."""
@@ -22,13 +27,13 @@ def hostile_flow_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each flow of the last 96 hours is hostile, learned from earlier labels."""
     flows = load_table(spark, data_dir, "flows")
     recent = F.col("received_at") >= cutoff(flows, "received_at", hours=96)
-    features = materialize(hostile_flows.flow_features(flows, recent | F.isnotnull("hostile")))
     model = new_folder(spark, "hostile-forest")
     try:
-        hostile_flows.train(features.where(~recent), model)
+        hostile_flows.train(flows.withColumn("hostile", F.when(~recent, F.col("hostile"))), model)
     except hostile_flows.NoLabelsError:
-        return features.where(recent).select("flow_id", F.lit(0.5).alias("score"))
-    return hostile_flows.score(features.where(recent), model)
+        _log.warning("No earlier flow is labelled, so every flow gets the score 0.5")
+        return valid_pairs(flows.where(recent)).selectExpr("flow_id", "0.5D AS score").distinct()
+    return hostile_flows.score(flows.where(recent), model)
 
 
 def reading_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,22 @@
 """Held-out accuracy of the models, and that nothing held out leaks into them."""
 
 import math
+from collections import Counter, defaultdict
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
-from tallymesh.models import forecast, pair_anomalies, source_clusters
+from tallymesh.models import (
+    forecast,
+    hostile_flows,
+    link_prediction,
+    pair_anomalies,
+    source_clusters,
+)
+from tallymesh.operators.graph.simple import Graph
 from tallymesh.queries import learning
-from tallymesh.sources.tables import table_path
+from tallymesh.sources.tables import load_table, table_path
 from tests.support import properties
 from tests.support.rows import assert_same_rows, at, frame, tuples
 from tests.support.sessions import data_dir, duckdb_over
@@ -73,3 +82,33 @@ def test_a_pair_is_less_surprising_if_the_neighbours_have_it(spark, tmp_path):
     new = [("10.1.0.99", dst) for dst in ("10.9.1.1", "10.9.2.1", "203.0.113.7")]
     scores = pair_anomalies.score(flows([*new, habits[0]]), str(tmp_path))
     assert tuples(scores.orderBy("score").select("src_ip", "dst_ip")) == new
+
+
+def test_hostile_scores_do_not_depend_on_the_history_scored_with_them(spark, tmp_path):
+    flows = load_table(spark, data_dir("sf0.01"), "flows")
+    is_recent = flows.received_at >= at(days=10)
+    hostile_flows.train(flows.where(~is_recent), str(tmp_path))
+    alone = dict(tuples(hostile_flows.score(flows.where(is_recent), str(tmp_path))))
+    with_history = dict(tuples(hostile_flows.score(flows, str(tmp_path))))
+    assert alone and alone.items() <= with_history.items()
+
+
+def test_proposed_links_equal_brute_force_around_hubs_at_any_depth(spark, cramped, tmp_path):
+    rng = Random(0)
+    edges = {(-hub, v) for hub in (1, 2, 3) for v in rng.sample(range(400), 300 // hub)}
+    edges |= {(v, v + rng.randint(1, 6)) for v in rng.choices(range(150), k=400)}
+    rows = [(a, b, 0, at(days=rng.randrange(10))) for a, b in sorted(edges)]
+    links = frame(spark, "graph_edges", rows)
+    link_prediction.train(links, str(tmp_path))
+    points = defaultdict(dict)
+    graph = Graph.from_edges(links.toDF("a", "b", "color", "added_at"))
+    for via, other, own in tuples(link_prediction.rated_arcs(graph, str(tmp_path))):
+        points[via][other] = own
+    expected = []
+    for vertex, neighbors in points.items():
+        scores = sum((Counter(points[via]) for via in neighbors), Counter())
+        ranked = sorted(scores.keys() - {vertex, *neighbors}, key=lambda v: (-scores[v], v))
+        expected += [(vertex, place, other) for place, other in enumerate(ranked[:3], 1)]
+    for session, depth in ((cramped, 2), (spark, 1000)):
+        links = frame(session, "graph_edges", rows)
+        assert_same_rows(link_prediction.propose(links, str(tmp_path), depth=depth), expected)
