@@ -1,46 +1,48 @@
 """Sources that contact nearly the same destinations.
 
-This is a prefix-filter join (Bayardo, Ma and Srikant 2007; Xiao, Wang, Lin and Yu 2008). With each
-source's destinations ordered from the rarest, two similar sets must share one of their first few.
-So a resolver that everyone calls yields no candidates, yet counts in the similarity.
+Candidates come from MinHash bands (Broder 1997), and every candidate is then compared exactly, on
+all its destinations. A band made only of a source's most popular destinations is not used. So a
+resolver that everyone calls yields no candidates, yet counts in the similarity.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymesh import settings
 from tallymesh.functions import ipv4
-from tallymesh.functions.numbers import uniform
+from tallymesh.functions.numbers import quotient
 from tallymesh.operators.pairs.network import address_links
-from tallymesh.plans.joins import attach_summary, join_in_blocks, with_hot_keys
+from tallymesh.plans.joins import HotKeys, attach_summary, join_in_blocks, with_hot_keys
 from tallymesh.plans.running import with_position
 from tallymesh.plans.scratch import materialize
 
-# Sets of up to this many destinations are compared exactly, larger ones by about as many hashes.
-SKETCH_SIZE = 4096
-# An estimate may fall this far short of the threshold, which is over six standard errors.
-_ESTIMATE_MARGIN = 0.05
-# Keeps a pair that lies exactly on a bound from being lost to floating-point error.
-_SLACK = 1 - 1e-9
+_HASHES_PER_BAND = 5
+# So few of a source's destinations count as popular that they are at most this share of what it
+# has in common with a similar source.
+_POPULAR_SHARE = 0.75
 
 
 def approx_similar_sources(
-    flows: DataFrame, threshold: float = 0.6, min_targets: int = 5
+    flows: DataFrame, threshold: float = 0.6, min_targets: int = 5, miss_chance: float = 0.001
 ) -> DataFrame:
-    """Sources ``ip_a < ip_b`` whose destination sets have a Jaccard ``similarity >= threshold``."""
-    ranked = _rarest_first(materialize(address_links(flows).drop("n")), min_targets)
-    sketches = materialize(
-        ranked.withColumn("hash", uniform("dst"))
-        .where(F.col("hash") * F.col("size") < SKETCH_SIZE)
-        .groupBy("src", "size")
-        .agg(F.collect_list("hash").alias("hashes"))
-    )
-    compared = _candidates(ranked, threshold * _SLACK)
-    for side in "ab":
-        compared = compared.join(sketches.toDF(side, f"size_{side}", f"hashes_{side}"), side)
-    margin = F.when(F.col("size_b") > SKETCH_SIZE, _ESTIMATE_MARGIN).otherwise(0.0)
+    """Sources ``ip_a < ip_b`` whose destination sets have a Jaccard ``similarity >= threshold``.
+
+    A pair right at the threshold is missed with at most ``miss_chance``, a closer one far less.
+    """
+    contacts = materialize(address_links(flows).drop("n"))
+    sizes = contacts.groupBy("src").agg(F.count("*").alias("size"))
+    sizes, sweepers = with_hot_keys(sizes.where(F.col("size") >= min_targets), ["src"], "size")
+    ranked = _rarest_first(sweepers.join(contacts, sizes, ["src"]), contacts, sweepers)
+    candidates = materialize(_candidates(ranked, threshold, miss_chance))
+    n_shared = F.count("*")
     return (
-        compared.withColumn("similarity", _similarity())
-        .where(F.col("similarity") + margin >= threshold)
+        join_in_blocks(candidates, contacts.toDF("a", "dst"), ["a"])
+        .join(contacts.toDF("b", "dst"), ["b", "dst"])
+        .groupBy("a", "b", "size_a", "size_b")
+        .agg((n_shared / (F.col("size_a") + F.col("size_b") - n_shared)).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
         .select(
             ipv4.to_text(F.least("a", "b")).alias("ip_a"),
             ipv4.to_text(F.greatest("a", "b")).alias("ip_b"),
@@ -49,37 +51,36 @@ def approx_similar_sources(
     )
 
 
-def _rarest_first(contacts: DataFrame, min_targets: int) -> DataFrame:
-    """Each ``src, dst`` with the ``size`` of the source's set and its ``position`` in that set."""
-    sizes = contacts.groupBy("src").agg(F.count("*").alias("size"))
-    sizes, sweepers = with_hot_keys(sizes.where(F.col("size") >= min_targets), ["src"], "size")
+def _rarest_first(members: DataFrame, contacts: DataFrame, sweepers: HotKeys) -> DataFrame:
+    """Each ``src, dst`` with its ``position`` in the source's set, from the least contacted."""
     popularity = contacts.groupBy("dst").agg(F.count("*").alias("n_sources"))
-    members = attach_summary(
-        sweepers.join(contacts, sizes, ["src"]), popularity, ["dst"], "n_sources"
-    )
-    order = ["n_sources", "dst"]
-    return materialize(with_position(members, ["src"], order, "position", sliced=bool(sweepers)))
+    members = attach_summary(members, popularity, ["dst"], "n_sources")
+    return with_position(members, ["src"], ["n_sources", "dst"], "position", sliced=bool(sweepers))
 
 
-def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
-    """Distinct sources ``a, b``, the smaller set first, that could reach the threshold."""
-    # If this is the rarest destination that two sets share, they share at most `rest` in all.
-    entries = ranked.selectExpr("dst", "src", "size", "size - position + 1 AS rest")
-    overlap = threshold / (1 + threshold)
-    rest, size = F.col("rest"), F.col("size")
-    smaller = entries.where(rest >= 2 * overlap * size).toDF("dst", "a", "size_a", "rest_a")
-    larger = entries.where(rest >= threshold * size).toDF("dst", "b", "size_b", "rest_b")
+def _candidates(ranked: DataFrame, threshold: float, miss_chance: float) -> DataFrame:
+    """Distinct sources ``a, b`` that agree in a band, with their sizes, the smaller set first."""
+    usable_match = threshold**_HASHES_PER_BAND * (1 - _POPULAR_SHARE**_HASHES_PER_BAND)
+    n_bands = math.ceil(math.log(miss_chance) / math.log1p(-usable_match))
+    # The lowest bit of a hash tells whether its destination is rare.
+    is_rare = f"bigint(size - position + 1 > {_POPULAR_SHARE * threshold}D * size)"
+    lowest = (f"min(xxhash64(seed, {i}) & -2 | is_rare)" for i in range(_HASHES_PER_BAND))
+    # The work is in the bands, not in the input, so the contacts are spread over all tasks first.
+    spark = ranked.sparkSession
+    piece = quotient("position", max(settings.rows_per_task(spark) // n_bands, 1))
+    bands = materialize(
+        ranked.repartition(settings.shuffle_partitions(spark), "src", piece)
+        .selectExpr("*", f"{is_rare} AS is_rare", f"explode(sequence(1, {n_bands})) AS band")
+        .withColumn("seed", F.xxhash64("band", "dst"))
+        .groupBy("src", "size", "band")
+        .agg(F.array(*map(F.expr, lowest)).alias("hashes"))
+        .where("exists(hashes, hash -> hash & 1 = 1)")
+        .select(F.xxhash64("hashes").alias("key"), "src", "size")
+    )
     return (
-        join_in_blocks(smaller, larger, ["dst"])
+        join_in_blocks(bands.toDF("key", "a", "size_a"), bands.toDF("key", "b", "size_b"), ["key"])
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(F.least("rest_a", "rest_b") >= overlap * (F.col("size_a") + F.col("size_b")))
-        .select("a", "b")
+        .where(F.col("size_a") / F.col("size_b") >= threshold)
+        .drop("key")
         .distinct()
     )
-
-
-def _similarity() -> Column:
-    """The Jaccard index within the range of hashes that the larger set, ``b``, has kept."""
-    n_a = F.expr(f"size(filter(hashes_a, hash -> hash * size_b < {SKETCH_SIZE}))")
-    n_shared = F.size(F.array_intersect("hashes_a", "hashes_b"))
-    return n_shared / (n_a + F.size("hashes_b") - n_shared)

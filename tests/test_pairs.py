@@ -1,5 +1,7 @@
 """Address-pair operators with their options, at their limits, and beyond their sketches' sizes."""
 
+import math
+
 import pytest
 
 from tallymesh.operators.pairs import activity, counts, logs, similarity, sketches, zones
@@ -58,10 +60,26 @@ def test_heavy_pairs_survive_among_far_more_pairs_than_counters(spark):
     assert dict(tuples(found)) == pytest.approx({"10.0.0.0": 66_667, "10.0.0.1": 201}, abs=50)
 
 
-def test_sweeps_larger_than_a_sketch_are_compared_by_estimate(spark):
+def test_large_sweeps_are_compared_exactly_and_by_the_same_threshold(spark):
     sweeps = {"1.0.0.1": (0, 20_000), "1.0.0.2": (5_000, 25_000), "1.0.0.3": (14_000, 40_000)}
+    sweeps["1.0.0.4"] = (20_600, 46_600)
     flows = frame(spark, "src_ip STRING, span ARRAY<INT>", sweeps.items()).selectExpr(
         "src_ip", "explode(sequence(span[0], span[1] - 1)) AS id"
     )
     found = similarity.approx_similar_sources(flows.selectExpr("*", f"{address('id')} AS dst_ip"))
-    assert tuples(found) == [("1.0.0.1", "1.0.0.2", pytest.approx(0.6, abs=0.03))]
+    assert tuples(found) == [("1.0.0.1", "1.0.0.2", 0.6)]
+
+
+@pytest.mark.parametrize(
+    "destination", ["pmod(hash(id), 100)", "if(id % 12 < 5, id % 12, id)"], ids=["pool", "servers"]
+)
+def test_sources_that_share_popular_destinations_are_rarely_compared(
+    spark, monkeypatch, destination
+):
+    flows = spark.range(12 * 2000).selectExpr(
+        f"{address('id div 12')} AS src_ip", f"{address(destination)} AS dst_ip"
+    )
+    found, search = [], similarity._candidates
+    monkeypatch.setattr(similarity, "_candidates", lambda *a: found.append(search(*a)) or found[0])
+    similarity.approx_similar_sources(flows)
+    assert found[0].count() < 0.005 * math.comb(2000, 2)
