@@ -45,7 +45,9 @@ def mean(value: ColumnOrName, scale: int | None = None) -> Column:
     are taken at that many decimals and added exactly, so every run gives identical bits.
     """
     if scale is None:
-        return F.avg(value).cast("double")
+        # The second mean is of values so scaled down that their sum cannot overflow.
+        plain, scaled = F.avg(value).cast("double"), F.avg(as_column(value) * 2.0**-64)
+        return F.when(is_finite(plain), plain).otherwise(scaled * 2.0**64)
     return F.try_divide(total(value, scale), F.count(value))
 
 

@@ -1,39 +1,35 @@
 """Estimates beside or in place of exact means."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.functions.numbers import sample_deviation, uniform
-from tallymesh.operators.means.readings import finite_readings, timed_readings
-from tallymesh.plans.joins import HotKeys, attach_summary
-from tallymesh.plans.scratch import materialize, measure
+from tallymesh.operators.means.readings import finite_readings, once_each, timed_readings
+from tallymesh.plans.joins import attach_summary
+from tallymesh.plans.tasks import explode_range
 
 
 def approx_mean_from_sample(
-    readings: DataFrame,
-    keys: Sequence[str] = ("metric",),
-    sample_size: int = 2000,
-    pool_size: int = 200_000,
-    seed: int = 0,
+    readings: DataFrame, keys: Sequence[str] = ("metric",), sample_size: int = 2000, seed: int = 0
 ) -> DataFrame:
     """Per group, a mean and its standard error from about ``sample_size`` rows, or from all.
 
-    Every row of a group is equally likely to be drawn. Draws come from hashes, so a rerun on the
-    same rows in any order repeats them. The scan thins each group to about ``pool_size`` rows,
-    and only these are shuffled. From the pool, equal values are drawn in proportion to their
-    number, never all together.
+    Every row of a group is drawn with the same chance and independently of the others. Draws come
+    from hashes, so a rerun on the same rows in any order repeats them. The copies of a reading are
+    numbered, so that each has a draw of its own.
     """
-    used = finite_readings(readings).select("reading_id", *keys, "val")
-    rows = attach_summary(used, used.groupBy(*keys).agg(F.count("*").alias("n")), keys, "n")
-    n, weight = F.col("n"), F.col("weight")
-    share = F.floor(weight / F.col("n_pooled") * sample_size + uniform(*keys, "val", seed=seed))
-    n_drawn = F.when(n <= sample_size, weight).otherwise(share).cast("int")
-    sample = _pooled_values(rows, keys, max(pool_size, 2 * sample_size), seed).select(
-        *keys, "n", F.explode(F.array_repeat("val", n_drawn)).alias("val")
-    )
+    used, n = finite_readings(readings), F.col("n")
+    sizes = used.groupBy(*keys).agg(F.count("*").alias("n"))
+    distinct = attach_summary(once_each(used, *keys, "val", copies="copies"), sizes, keys, "n")
+
+    def is_drawn(copy: str) -> Column:
+        return uniform("reading_id", copy, seed=seed) * n < sample_size
+
+    # Most readings have one copy, and are decided before any copies are spelled out.
+    hopeful = distinct.where((F.col("copies") > 1) | is_drawn("copies"))
+    sample = explode_range(hopeful, "copy", "1L", "copies").where(is_drawn("copy"))
     n_sampled = F.count("*")
     error = sample_deviation("val") * F.sqrt(1 / n_sampled - 1 / n)
     return sample.groupBy(*keys, "n").agg(
@@ -43,28 +39,6 @@ def approx_mean_from_sample(
     )
 
 
-def _pooled_values(rows: DataFrame, keys: Sequence[str], pool_size: int, seed: int) -> DataFrame:
-    """Each group's pool as distinct ``val`` with its ``weight``, and the total ``n_pooled``.
-
-    Copies of a reading enter a pool together. Where they are so many that a pool's size is off by
-    more than chance explains, thinning would distort the sample, and all rows are pooled instead.
-    """
-    lucky = uniform("reading_id", seed=seed) * F.col("n") < pool_size
-    for pooled in (lucky, F.lit(True)):
-        # Rows outside the pool fold into one of no weight, so that even an empty pool is measured.
-        marked = rows.withColumn("val", F.when(pooled, F.col("val")))
-        values = materialize(marked.groupBy(*keys, "n", "val").agg(F.count("val").alias("weight")))
-        sizes, seen = measure(
-            values.groupBy(*keys, "n").agg(F.sum("weight").alias("n_pooled")),
-            largest=F.max("n_pooled"),
-            worst_miss=F.max(F.abs(F.col("n_pooled") - F.least("n", F.lit(pool_size)))),
-        )
-        if (seen.worst_miss or 0) <= 4 * math.sqrt(pool_size):
-            break
-    hot = HotKeys.from_counts(sizes, keys, "n_pooled", seen.largest)
-    return hot.join(values, sizes.drop("n"), keys, null_safe=True)
-
-
 def approx_quantiles_with_mean(
     readings: DataFrame,
     keys: Sequence[str] = ("metric",),

@@ -72,8 +72,7 @@ def test_a_sample_is_fair_and_repeatable_however_many_rows_are_copies(spark, rea
     rows = rows.withColumn("val", rows.reading_id.cast("double"))
     mean, deviation = rows.selectExpr("avg(val)", "stddev(val)").first()
     first, second = (
-        estimates.approx_mean_from_sample(df, pool_size=10_000).first()
-        for df in (rows, rows.repartition(3))
+        estimates.approx_mean_from_sample(df).first() for df in (rows, rows.repartition(3))
     )
     assert_same_rows([first], [second])
     assert 1800 < first.n_sampled < 2200
@@ -81,6 +80,19 @@ def test_a_sample_is_fair_and_repeatable_however_many_rows_are_copies(spark, rea
     assert abs(first.mean_estimate - mean) <= 4 * first.std_error
 
 
+def test_estimates_spread_as_far_as_their_standard_error_says(spark):
+    coins = spark.range(400_000).selectExpr(
+        "id AS reading_id", "string(id div 2000) AS metric", "double(id % 2) AS val"
+    )
+    samples = estimates.approx_mean_from_sample(coins, sample_size=200, seed=3).collect()
+    errors = [(sample.mean_estimate - 0.5) / sample.std_error for sample in samples]
+    assert statistics.pstdev(errors, mu=0) == pytest.approx(1, abs=0.15)
+
+
+def test_a_mean_is_finite_even_if_the_sum_is_not(spark):
+    assert tuples(basic.mean_global(readings(spark, {"m": [1e308, 1e308]}))) == [(2, 1e308)]
+
+
 def test_a_step_is_found_on_its_day(spark):
     rows = readings(spark, {"step": [1.0] * 48 + [5.0] * 72, "flat": [0.1] * 99}, step_hours=1)
     expected = [(None, "step", at(days=2).date(), 48, 1.0, 72, 5.0, 1.0)]
