@@ -6,7 +6,8 @@ whose three sides it holds. Tasks can never clash, so no colour is taken back.
 
 Blocks are made of runs of consecutive ids. Where neighbours have close ids, the first pass does
 nearly everything; where they don't, each pass still does a fixed share. Blocks depend on the
-data alone, so the colours do not depend on row order, partitioning or restarts.
+data alone, so the colours do not depend on row order, partitioning or restarts. A pass touches
+only the uncoloured triangles and the colours taken on their sides.
 """
 
 import logging
@@ -21,19 +22,17 @@ from pyspark.sql import functions as F
 
 from tallymesh.operators.graph.simple import Graph
 from tallymesh.operators.graph.vertex_coloring import first_fit_colors
-from tallymesh.operators.mesh.crowded import MAX_PER_SIDE, color_crowded_sides
+from tallymesh.operators.mesh.crowded import color_teams
 from tallymesh.operators.mesh.topology import SIDE, SharedSides, sides, valid_triangles
-from tallymesh.plans.scratch import Progress, materialize
+from tallymesh.plans.joins import with_hot_keys
+from tallymesh.plans.scratch import Progress, materialize, release
 from tallymesh.plans.tasks import shipped
 
 BLOCK_ROWS = 16_384
 _RUNS_PER_BLOCK = 4
 
-# Between passes, the colours taken on a side are the bits of one BIGINT. Its sign bit stands for
-# all colours from 63 up, just as Python extends a negative number with ones.
-_SIGN_BIT = 63
-# A block that has all the triangles of a side colours up to this many of them itself.
-_MAX_PER_PRIVATE_SIDE = 1024
+# Blocks colour sides of up to this many triangles, so their colours stay below three times that.
+_MAX_PER_SIDE = 1024
 # A pass that colours less than this share is held up by crowded sides.
 _MIN_PROGRESS = 0.2
 
@@ -60,11 +59,25 @@ def complete_coloring(
     The given colours must not clash. The input is read more than once.
     """
     progress = progress or Progress()
-    triangles, n_pending = _color_in_blocks(triangles, block_rows, progress, _MIN_PROGRESS)
-    if n_pending:
-        triangles = color_crowded_sides(triangles, progress)
-        triangles, _ = _color_in_blocks(triangles, block_rows, progress, min_progress=0)
-    return triangles
+    is_pending = F.col("color").isNull()
+    done, pending = [triangles.where(~is_pending)], triangles.where(is_pending)
+    taken = _colors_on_sides(done[0])
+    n_pending, is_held_up = pending.count(), False
+    while n_pending:
+        _log.info("Colouring %d triangles in %s", n_pending, "teams" if is_held_up else "blocks")
+        if is_held_up:
+            tried = color_teams(pending, taken)
+        else:
+            n_blocks = math.ceil(n_pending / block_rows)
+            tried = _color_blocks(pending, taken, n_blocks, block_rows, seed=len(done))
+        tried, seen = progress.measure(tried.select(*triangles.columns), n=F.count_if(is_pending))
+        done.append(tried.where(~is_pending))
+        pending = tried.where(is_pending)
+        is_held_up = not is_held_up and seen.n > (1 - _MIN_PROGRESS) * n_pending
+        if n_pending := seen.n:
+            before, taken = taken, _still_needed(taken.union(_colors_on_sides(done[-1])), pending)
+            release(before)
+    return reduce(DataFrame.unionByName, done)
 
 
 def mesh_paint_repair(mesh: DataFrame) -> DataFrame:
@@ -101,51 +114,34 @@ def require_proper(colored: DataFrame, n_triangles: int) -> None:
         )
 
 
-def _color_in_blocks(
-    triangles: DataFrame, block_rows: int, progress: Progress, min_progress: float
-) -> tuple[DataFrame, int]:
-    """Colour until all is done or a pass achieves too little, and say how many are left."""
-    color, is_triangle = F.col("color"), F.col("tri_id").isNotNull()
-    done = [triangles.where(color.isNotNull())]
-    pending = triangles.where(color.isNull())
-    taken = sides(done[0], f"shiftleft(1L, least(color, {_SIGN_BIT})) AS mask").drop("apex")
-    n_pending, achieved = pending.count(), 1.0
-    while n_pending and achieved >= min_progress:
-        n_blocks = math.ceil(n_pending / block_rows)
-        _log.info("Colouring %d triangles in %d blocks", n_pending, n_blocks)
-        result, seen = progress.measure(
-            _one_pass(pending, taken, n_blocks, block_rows, seed=len(done)),
-            n_pending=F.count_if(is_triangle & color.isNull()),
-        )
-        tried = result.where(is_triangle).select(*triangles.columns)
-        done.append(tried.where(color.isNotNull()))
-        pending = tried.where(color.isNull())
-        taken = result.where(~is_triangle).select(*SIDE, "mask")
-        n_pending, achieved = seen.n_pending, 1 - seen.n_pending / n_pending
-    return reduce(DataFrame.unionByName, [*done, pending] if n_pending else done), n_pending
+def _colors_on_sides(colored: DataFrame) -> DataFrame:
+    return sides(colored, "color").select(*SIDE, "color")
+
 
+def _still_needed(taken: DataFrame, pending: DataFrame) -> DataFrame:
+    """The taken colours on the sides of the pending triangles."""
+    wanted, hot = with_hot_keys(sides(pending).groupBy(*SIDE).count(), SIDE, "count")
+    needed = materialize(hot.join(taken, wanted, SIDE, "semi"))
+    release(wanted)
+    return needed
 
-def _one_pass(
+
+def _color_blocks(
     pending: DataFrame, taken: DataFrame, n_blocks: int, block_rows: int, seed: int
 ) -> DataFrame:
-    """The pending triangles, some now coloured, and the colours on sides that others still need."""
+    """The pending triangles, some of them now coloured."""
     run = F.expr(f"tri_id div {max(1, block_rows // _RUNS_PER_BLOCK)}")
     dealt = pending.withColumn("block", F.pmod(F.xxhash64(run, F.lit(seed)), F.lit(n_blocks)))
-    most = f"if(min(bidder) = max(bidder), {_MAX_PER_PRIVATE_SIDE}, {MAX_PER_SIDE})"
+    in_reach = taken.where(F.col("color").between(0, 3 * _MAX_PER_SIDE))
     held = (
         sides(dealt, "block AS bidder")
-        .unionByName(taken, allowMissingColumns=True)
         .groupBy(*SIDE)
-        .agg(
-            F.min("bidder").alias("holder"),
-            F.count("bidder").alias("n_waiting"),
-            F.expr(f"count(bidder) > {most}").alias("crowded"),
-            F.bit_or("mask").alias("mask"),
-        )
-        .where(F.col("n_waiting") > 0)
+        .agg(F.min("bidder").alias("holder"), F.count("*").alias("n_waiting"))
+        .join(in_reach.groupBy(*SIDE).agg(F.collect_set("color").alias("colors")), [*SIDE], "left")
+        .where(f"n_waiting + coalesce(array_size(colors), 0) <= {_MAX_PER_SIDE}")
     )
-    schema = pending.unionByName(taken.select(*SIDE, "mask"), allowMissingColumns=True).schema
-    return dealt.groupBy("block").cogroup(held.groupBy("holder")).applyInArrow(_color_block, schema)
+    blocks = dealt.groupBy("block").cogroup(held.groupBy("holder"))
+    return blocks.applyInArrow(_color_block, pending.schema.toNullable())
 
 
 @shipped
@@ -153,10 +149,11 @@ def _color_block(triangles: pa.Table, held: pa.Table) -> pa.Table:
     """First fit, in the order of the ids, for the triangles whose three sides the block holds."""
     triangles = triangles.drop_columns(["block", "color"]).sort_by("tri_id")
     side_rows = _rows_of_sides(triangles, held)
-    # The appended entry is what row -1, a side held elsewhere, looks up.
-    usable = np.append(~held["crowded"].to_numpy(), False)
-    ready = usable[side_rows].all(axis=1)
-    masks, chosen = held["mask"].fill_null(0).to_numpy().tolist(), []
+    ready = (side_rows >= 0).all(axis=1)
+    # The colours taken on a side are the bits of a number of any length.
+    masks, chosen, taken = [0] * len(held), [], held["colors"].combine_chunks()
+    for row, color in zip(pc.list_parent_indices(taken).to_pylist(), taken.flatten().to_pylist()):
+        masks[row] |= 1 << color
     for ab, ac, bc in side_rows[ready].tolist():
         used = masks[ab] | masks[ac] | masks[bc]
         lowest_free = ~used & (used + 1)
@@ -164,20 +161,9 @@ def _color_block(triangles: pa.Table, held: pa.Table) -> pa.Table:
         masks[ab] |= lowest_free
         masks[ac] |= lowest_free
         masks[bc] |= lowest_free
-    colors = np.full(len(triangles), -1, np.int32)
+    colors = np.zeros(len(triangles), np.int32)
     colors[ready] = chosen
-    colored = triangles.append_column("color", pa.array(colors, mask=colors < 0))
-
-    n_served = np.bincount(side_rows[colors >= 0].ravel(), minlength=len(held))
-    needed = np.flatnonzero(held["n_waiting"].to_numpy() > n_served)
-    left = pa.array([_as_bigint(masks[row]) for row in needed], pa.int64())
-    sides_left = held.select(["u", "v"]).take(needed).append_column("mask", left)
-    sides_left = sides_left.filter(pc.not_equal(left, 0))
-    return pa.concat_tables([colored, sides_left], promote_options="default")
-
-
-def _as_bigint(mask: int) -> int:
-    return mask | -(1 << _SIGN_BIT) if mask >> _SIGN_BIT else mask
+    return triangles.append_column("color", pa.array(colors, mask=~ready))
 
 
 def _rows_of_sides(triangles: pa.Table, held: pa.Table) -> np.ndarray:

@@ -15,30 +15,27 @@ from pyspark.sql import functions as F
 from tallymesh.operators.mesh.topology import SIDE, sides
 from tallymesh.plans.joins import HotKeys, with_hot_keys
 from tallymesh.plans.running import with_position
-from tallymesh.plans.scratch import Progress, materialize, measure
+from tallymesh.plans.scratch import materialize
 from tallymesh.plans.tasks import explode_range
 
-# With at most this many triangles on each side, a triangle has at most 60 neighbours.
-MAX_PER_SIDE = 21
+# A side with more triangles than this can hold up the blocks that share it.
+_MAX_UNCROWDED = 21
 
 _TEAM = ["team_u", "team_v"]
 
 
-def color_crowded_sides(triangles: DataFrame, progress: Progress) -> DataFrame:
-    """Fill in the null ``color`` of every triangle on a side with over ``MAX_PER_SIDE`` of them."""
-    sizes = sides(triangles).groupBy(*SIDE).agg(F.count("*").alias("n"))
-    crowded, hot = with_hot_keys(sizes.where(F.col("n") > MAX_PER_SIDE), SIDE, "n")
-    while True:
-        pending = triangles.where(F.col("color").isNull())
-        teams, seen = measure(_independent_teams(pending, crowded, hot), n=F.count("*"))
-        if not seen.n:
-            return triangles
-        taken = sides(triangles.where(F.col("color").isNotNull()), "color").drop("apex")
-        triangles, _ = progress.measure(
-            triangles.join(_deal_colors(teams, taken, hot), "tri_id", "left")
-            .withColumn("color", F.coalesce("color", "dealt"))
-            .select(*triangles.columns)
-        )
+def color_teams(pending: DataFrame, taken: DataFrame) -> DataFrame:
+    """The uncoloured triangles, with a ``color`` for at least one if any has a crowded side.
+
+    ``taken`` has each ``u, v, color`` that coloured triangles hold on their sides.
+    """
+    members = sides(pending).select(*SIDE).union(taken.select(*SIDE))
+    sizes = members.groupBy(*SIDE).agg(F.count("*").alias("n"))
+    crowded, hot = with_hot_keys(sizes.where(F.col("n") > _MAX_UNCROWDED), SIDE, "n")
+    if crowded.isEmpty():
+        return pending
+    dealt = _deal_colors(materialize(_independent_teams(pending, crowded, hot)), taken, hot)
+    return pending.join(dealt, "tri_id", "left").withColumn("color", F.col("dealt"))
 
 
 def _independent_teams(pending: DataFrame, crowded: DataFrame, hot: HotKeys) -> DataFrame:

@@ -5,6 +5,7 @@ import itertools
 import pytest
 
 from tallymesh.operators.mesh import coloring, three_coloring
+from tallymesh.plans.scratch import Progress
 from tests.support import figures
 from tests.support.properties import assert_first_fit, assert_three_colored, mesh_neighbors
 from tests.support.rows import assert_same_rows, frame, tuples
@@ -48,6 +49,18 @@ def test_many_triangles_on_every_side(spark):
     assert_first_fit(tuples(colored), mesh_neighbors(triangles))
 
 
+def test_a_dense_clump_takes_few_passes_that_leave_the_rest_of_the_mesh_alone(spark, tmp_path):
+    clump = list(itertools.combinations(range(50), 3))
+    triangles = figures.mesh_rows(clump, figures.sheet(90, 90))
+    mesh = frame(spark, "mesh", triangles)
+    colored = coloring.color_triangles(mesh, progress=Progress(str(tmp_path)))
+    assert_first_fit(tuples(colored), mesh_neighbors(triangles))
+    passes = [spark.read.parquet(str(step)) for step in sorted(tmp_path.glob("step-*"))]
+    assert len(passes) <= 4
+    for earlier, later in itertools.pairwise(passes):
+        assert later.count() == earlier.where("color IS NULL").count()
+
+
 def test_closed_solids_get_three_colors(spark):
     solids = [figures.double_pyramid(n) for n in (3, 4, 5, 7, 31, 100)]
     triangles = figures.mesh_rows(*solids, figures.sheet(12, 12), scattered=True)
