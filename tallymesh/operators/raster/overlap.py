@@ -1,75 +1,127 @@
-"""Pairs of triangles that overlap, by a spatial join on grids of several sizes.
+"""Pairs of triangles that overlap, by a spatial join on cells that shrink where shapes crowd.
 
-A triangle lives on the finest grid on which it touches few cells, and visits the coarser grids
-that are in use. So one that spans the plane costs no more rows than a small one, and a sliver
-meets only what lies along it. Triangles that meet in a cell are then tested exactly.
+Shapes start on a grid so coarse that the largest touches few cells. A crowded cell is cut into 64,
+again and again, so a sliver meets only what lies close to it. Cutting stops where it would not
+part the shapes, as in a pile. Shapes that meet in a cell are then tested exactly.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.functions import geometry
 from tallymesh.operators.raster.runs import proper_shapes
-from tallymesh.plans.joins import join_in_blocks
-from tallymesh.plans.scratch import materialize, measure
+from tallymesh.plans.joins import HotKeys, join_in_blocks
+from tallymesh.plans.scratch import materialize, measure, release
 
-_CELL_SIZES = [8**level for level in range(1, 9)]
+_CUTS = 8
+_CELL_SIZES = [_CUTS**level for level in range(1, 9)]
 _MAX_CELLS = 128
+# Testing all pairs of so few shapes is cheaper than cutting their cell.
+_FEW_SHAPES = 48
 _CELL = ("cell_size", "cell_x", "cell_y")
+_PARENT = ("parent_x", "parent_y")
 
 
 def shape_overlap_pairs(shapes: DataFrame) -> DataFrame:
     """Shapes ``t1 < t2`` that share a positive area, and whether they have the ``same_color``."""
-    extent = F.expr("greatest(x1, x2, x3) - least(x1, x2, x3) + y3 - y1")
-    fitting = (
-        F.when(geometry.twice_area() / (2 * size**2) + extent / size <= _MAX_CELLS, size)
-        for size in _CELL_SIZES
+    boxes_meet = " AND ".join(
+        f"least({one}{axis}1, {one}{axis}2, {one}{axis}3) < "
+        f"greatest({other}{axis}1, {other}{axis}2, {other}{axis}3)"
+        for axis in "xy"
+        for one, other in (("a_", "b_"), ("b_", "a_"))
     )
-    sized, seen = measure(
-        proper_shapes(shapes).select(
-            "tri_id", "color", *geometry.COORDINATES, F.coalesce(*fitting).alias("home")
-        ),
-        sizes=F.collect_set("home"),
+    return (
+        overlap_candidates(shapes)
+        .where(F.expr(boxes_meet) & geometry.interiors_overlap("a_", "b_"))
+        .selectExpr("a_tri_id AS t1", "b_tri_id AS t2", "a_color = b_color AS same_color")
+        .distinct()
     )
-    grids = F.lit(sorted(seen.sizes)).cast("array<int>")
-    visits = sized.withColumn("cell_size", F.explode(grids)).where("cell_size >= home")
-    entries = materialize(_touched_cells(visits).withColumns(geometry.corners_wound_positively()))
 
-    def named(df: DataFrame, prefix: str) -> DataFrame:
+
+def overlap_candidates(shapes: DataFrame) -> DataFrame:
+    """The shapes ``a_...`` and ``b_...``, wound positively, once per cell in which they meet."""
+    proper = proper_shapes(shapes).select("tri_id", "color", *geometry.COORDINATES)
+    entries = _final_cells(proper)
+
+    def named(prefix: str) -> DataFrame:
         # Non-null doubles hold these products exactly and need no overflow or null checks, which
         # would make the generated test too long for the JVM to compile.
-        return df.selectExpr(
+        return entries.selectExpr(
             *_CELL,
-            *(f"{name} AS {prefix}{name}" for name in ("tri_id", "color", "home")),
+            *(f"{name} AS {prefix}{name}" for name in ("tri_id", "color")),
             *(f"coalesce(double({name}), 0D) AS {prefix}{name}" for name in geometry.COORDINATES),
         )
 
+    return join_in_blocks(named("a_"), named("b_"), _CELL).where("a_tri_id < b_tri_id")
+
+
+def _final_cells(shapes: DataFrame) -> DataFrame:
+    """One row per shape and cell that is not cut any further."""
+    extent = F.expr("greatest(x1, x2, x3) - least(x1, x2, x3) + y3 - y1")
+    fitting = (
+        F.when(geometry.twice_area() / (2 * size**2) + extent / size <= _MAX_CELLS, size)
+        for size in _CELL_SIZES
+    )
+    shapes, seen = measure(shapes, size=F.max(F.coalesce(*fitting)))
+    size = seen.size or 1
+    entries, final, spent = _touched_cells(shapes, size), [], [shapes]
+    while (size := size // _CUTS) >= 1:
+        within = entries.withColumns(dict(zip(_PARENT, map(F.col, _CELL[1:]))))
+        cut, seen = measure(_worth_cutting(within, size), n=F.count("*"), largest=F.max("n_shapes"))
+        if not seen.n:
+            break
+        hot = HotKeys.from_counts(cut, _PARENT, "n_shapes", seen.largest)
+        final.append(hot.join(within, cut, _PARENT, "anti").drop(*_PARENT))
+        crowded = hot.join(within, cut, _PARENT, "semi")
+        entries = materialize(_touched_cells(crowded, size).drop(*_PARENT))
+        spent += [cut, entries]
+    entries = reduce(DataFrame.unionByName, final, entries)
+    entries = materialize(entries.withColumns(geometry.corners_wound_positively()))
+    release(*spent)
+    return entries
+
+
+def _worth_cutting(entries: DataFrame, size: int) -> DataFrame:
+    """The crowded cells whose parts of the given size would hold at most twice as many pairs.
+
+    The allowance lets the cutting go on towards a cluster that lies on the border of two parts.
+    """
+    parts = _touched_cells(entries, size).select(*_PARENT, *_CELL)
+    n, is_part = F.col("count"), F.col("cell_size") == size
     return (
-        join_in_blocks(named(entries.where("cell_size = home"), "a_"), named(entries, "b_"), _CELL)
-        .where("b_home < a_home OR a_tri_id < b_tri_id")
-        .where(geometry.interiors_overlap("a_", "b_"))
-        .selectExpr(
-            "least(a_tri_id, b_tri_id) AS t1",
-            "greatest(a_tri_id, b_tri_id) AS t2",
-            "a_color = b_color AS same_color",
+        parts.union(entries.select(*parts.columns))
+        .groupBy(*parts.columns)
+        .count()
+        .groupBy(*_PARENT)
+        .agg(
+            F.max(n).alias("n_shapes"),
+            F.sum(F.when(is_part, n * (n - 1.0))).alias("n_ordered_pairs"),
         )
-        .distinct()
+        .where(f"n_shapes > {_FEW_SHAPES} AND n_ordered_pairs <= 2D * n_shapes * n_shapes")
     )
 
 
-def _touched_cells(shapes: DataFrame) -> DataFrame:
-    """One row per shape and grid cell that its inside reaches into."""
-    size = F.col("cell_size")
-    left, right = geometry.x_extent("y_from", "y_to")
-    rows = F.sequence(F.floor(F.col("y1") / size), F.ceil(F.col("y3") / size) - 1)
+def _touched_cells(shapes: DataFrame, size: int) -> DataFrame:
+    """One row per shape and grid cell that its inside reaches into, within its parent if any."""
+
+    def cells(low: Column, high: Column, parent: str) -> Column:
+        first, last = F.floor(low / size), F.ceil(high / size) - 1
+        if parent in shapes.columns:
+            start = F.col(parent) * _CUTS
+            first, last = F.greatest(first, start), F.least(last, start + _CUTS - 1)
+        return F.explode(F.when(first <= last, F.sequence(first, last)))
+
     return (
-        shapes.withColumn("cell_y", F.explode(rows))
+        shapes.withColumn("cell_size", F.lit(size))
+        .withColumn("cell_y", cells(F.col("y1"), F.col("y3"), "parent_y"))
         .withColumns(
             {
                 "y_from": F.expr("greatest(y1, cell_y * cell_size)"),
                 "y_to": F.expr("least(y3, (cell_y + 1) * cell_size)"),
             }
         )
-        .withColumn("cell_x", F.explode(F.sequence(F.floor(left / size), F.ceil(right / size) - 1)))
+        .withColumn("cell_x", cells(*geometry.x_extent("y_from", "y_to"), "parent_x"))
         .drop("y_from", "y_to")
     )

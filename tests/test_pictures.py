@@ -42,6 +42,20 @@ def test_overlaps_are_exact_for_shapes_that_span_the_plane(spark):
     assert_same_rows(overlap.shape_overlap_pairs(frame(spark, "shapes", shapes)), expected)
 
 
+def test_slivers_meet_only_the_shapes_near_them(spark):
+    def shapes(first_id, n, corners):
+        return (
+            spark.range(first_id, first_id + n)
+            .selectExpr("id AS tri_id", "pmod(hash(id), 8000L) AS x", "pmod(hash(-id), 8000L) AS y")
+            .selectExpr("tri_id", "0 AS color", f"stack(1, {corners}) AS (x1, y1, x2, y2, x3, y3)")
+        )
+
+    small = shapes(1, 50_000, "x, y, x + 4, y, x, y + 4")
+    slivers = shapes(100_000, 400, "-50000L, y, 50000L, y + x div 10, 50000L, y + x div 10 + 1")
+    met = overlap.overlap_candidates(small.union(slivers)).where("a_tri_id < 100000")
+    assert met.where("b_tri_id >= 100000").count() < 0.02 * 400 * 50_000
+
+
 def test_tile_sizes_must_be_powers_of_two(spark):
     with pytest.raises(ValueError, match="powers of two"):
         paint.raster_tile_pyramid(frame(spark, "shapes", []), [4, 10])
