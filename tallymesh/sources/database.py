@@ -14,11 +14,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallymesh.plans.scratch import measure
-from tallymesh.settings import is_one_process
+from tallymesh.settings import database_readers, is_one_process
 
 MODES = ("error", "ignore", "append", "overwrite")
 SETTINGS_PREFIX = "spark.tallymesh.jdbc."
@@ -26,6 +27,8 @@ SETTINGS_PREFIX = "spark.tallymesh.jdbc."
 # Keyed tables carry a digest of their key columns. Databases disagree on whether null equals null
 # and on case and trailing spaces, and cannot index long text; the digest compares exactly.
 ROW_KEY = "row_key"
+# Other tables carry four hexadecimal digits instead. Either column cuts a table into even slices.
+ROW_SLICE = "row_slice"
 
 _KEEP = "keep_row"
 _LOAD_ATTEMPTS = 3
@@ -84,16 +87,15 @@ class Database:
         return not (exists and mode == "ignore")
 
     def read(self, table: str) -> DataFrame:
-        """Read a table, a keyed one over several connections.
+        """Read a table; one that this class created is read over several connections.
 
-        Filters stay in Spark, because the database may compare text less exactly.
+        Filters on whole numbers, dates and times reach the database. Those on text and floating
+        point stay in Spark, because the database may compare these differently.
         """
-        options = {"preferTimestampNTZ": "true", "pushDownPredicate": "false", **self.options}
-        rows = self.spark.read.jdbc(self.url, _checked(table), properties=options)
-        if ROW_KEY in rows.columns:
-            slices = _ranges(self._quote(ROW_KEY), [f"'{digit}'" for digit in "2468ace"])
-            rows = self.spark.read.jdbc(self.url, table, predicates=slices, properties=options)
-        return rows.drop(ROW_KEY)
+        rows = self._scan(table)
+        if column := _split_column(rows):
+            rows = self._scan(table, _slices(self._quote(column), database_readers(self.spark)))
+        return rows.select(*(_shielded(field) for field in rows.schema if field.name != column))
 
     def write(
         self,
@@ -107,12 +109,15 @@ class Database:
 
         If the table exists, ``error`` fails, ``ignore`` does nothing, ``append`` adds the rows and
         ``overwrite`` replaces the table. ``keys`` makes a keyed table, which holds each key once
-        and accepts :meth:`upsert`. ``column_types`` overrides SQL types, as in ``VARCHAR(15)``.
+        and accepts :meth:`upsert`; an append to it must name them too. ``column_types`` overrides
+        SQL types, as in ``VARCHAR(15)``.
         """
         if not self.accepts(table, mode):
             return
         exists = mode in ("append", "overwrite") and self.exists(table)
-        rows = _with_row_key(df, keys) if keys else df
+        rows = _with_row_key(df, keys) if keys else _with_row_slice(df)
+        if exists and mode == "append":
+            rows = self._fitted(rows, table)
         with self._staged(rows, table, column_types) as stage:
             if exists and mode == "append":
                 self._execute(self._insert_sql(table, stage, rows.columns))
@@ -136,21 +141,33 @@ class Database:
             removals = deleted.select(*keys, F.lit(0).alias(_KEEP))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         row_key = self._quote(ROW_KEY)
-        with self._staged(_with_row_key(changes, keys), table) as stage:
+        with self._staged(self._fitted(_with_row_key(changes, keys), table), table) as stage:
             insert = self._insert_sql(table, stage, [*df.columns, ROW_KEY])
             self._execute(
                 f"DELETE FROM {table} WHERE {row_key} IN (SELECT {row_key} FROM {stage})",
                 f"{insert} WHERE {self._quote(_KEEP)} = 1",
             )
 
+    def _scan(self, table: str, slices: list[str] | None = None) -> DataFrame:
+        reader, options = self.spark.read, {"preferTimestampNTZ": "true", **self.options}
+        return reader.jdbc(self.url, _checked(table), predicates=slices, properties=options)
+
+    def _fitted(self, rows: DataFrame, table: str) -> DataFrame:
+        """Rows to add to an existing table, which must be keyed exactly if they are."""
+        columns = self._scan(table).columns
+        if (ROW_KEY in columns) != (ROW_KEY in rows.columns):
+            needed = "its keys" if ROW_KEY in columns else "no keys"
+            raise ValueError(f"Rows can be added to the table {table} only with {needed}.")
+        return rows if ROW_SLICE in columns else rows.drop(ROW_SLICE)
+
     @contextmanager
     def _staged(
         self, df: DataFrame, table: str, column_types: Mapping[str, str] | None = None
     ) -> Iterator[str]:
         """Yield the name of a new table beside ``table`` that holds each row exactly once."""
         rows, expected = measure(df, n_rows=F.count("*"))
-        keyed = ROW_KEY in df.columns
-        types = {**(column_types or {}), **({ROW_KEY: "VARCHAR(64)"} if keyed else {})}
+        indexed = _split_column(df)
+        types = {**(column_types or {}), **({indexed: "VARCHAR(64)"} if indexed else {})}
         schema_prefix = table[: table.rfind(".") + 1]
         for _ in range(_LOAD_ATTEMPTS):
             name = f"stage_{uuid.uuid4().hex[:20]}"
@@ -159,9 +176,10 @@ class Database:
                 self._load(rows, stage, types)
                 # A task that committed and was then run again has loaded its rows twice.
                 if self._count(stage) == expected.n_rows:
-                    if keyed:
-                        index = f"{name}_key ON {stage} ({self._quote(ROW_KEY)})"
-                        self._execute(f"CREATE UNIQUE INDEX {index}")
+                    if indexed:
+                        kind = "UNIQUE INDEX" if indexed == ROW_KEY else "INDEX"
+                        index = f"{name}_key ON {stage} ({self._quote(indexed)})"
+                        self._execute(f"CREATE {kind} {index}")
                     yield stage
                     _log.info("Applied %d rows to table %s", expected.n_rows, table)
                     return
@@ -252,7 +270,26 @@ def _with_row_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn(ROW_KEY, F.sha2(key_text, 256))
 
 
-def _ranges(column: str, bounds: Sequence[str]) -> list[str]:
-    """Conditions that cut a non-null column at ascending bounds, leaving no value out."""
+def _with_row_slice(df: DataFrame) -> DataFrame:
+    return df.withColumn(ROW_SLICE, F.expr("left(md5(string(monotonically_increasing_id())), 4)"))
+
+
+def _split_column(df: DataFrame) -> str | None:
+    return next((name for name in (ROW_KEY, ROW_SLICE) if name in df.columns), None)
+
+
+def _slices(column: str, n: int) -> list[str]:
+    """Conditions that cut hexadecimal text into even ranges, leaving out no value and no null."""
+    bounds = [f"'{0x10000 * i // n:04x}'" for i in range(1, n)]
+    if not bounds:
+        return ["1 = 1"]
     between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(bounds, bounds[1:])]
-    return [f"{column} < {bounds[0]}", *between, f"{column} >= {bounds[-1]}"]
+    return [f"{column} < {bounds[0]} OR {column} IS NULL", *between, f"{column} >= {bounds[-1]}"]
+
+
+def _shielded(field: T.StructField) -> Column:
+    """The column, within an expression that cannot be pushed down if it is of an inexact type."""
+    column = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.StringType | T.FloatType | T.DoubleType):
+        return F.greatest(column, column).alias(field.name)
+    return column

@@ -4,7 +4,9 @@ from datetime import date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
+from tallymesh.settings import DATABASE_READERS
 from tallymesh.sources.database import SETTINGS_PREFIX, Database, TableExistsError, write_database
 from tests.support.failures import stopped_at
 from tests.support.rows import assert_same_rows, frame, tuples
@@ -61,6 +63,38 @@ def test_a_keyed_table_refuses_a_key_twice_and_takes_none_of_those_rows(spark, d
     assert_same_rows(database.read("t"), [("a", 1)])
 
 
+@pytest.mark.parametrize(("made_with", "added_with"), [(["name"], []), ([], ["name"])])
+def test_an_append_must_agree_with_the_table_about_keys(spark, database, made_with, added_with):
+    database.write(frame(spark, SCHEMA, [("a", 1)]), "t", keys=made_with)
+    with pytest.raises(ValueError, match="keys"):
+        database.write(frame(spark, SCHEMA, [("b", 2)]), "t", "append", keys=added_with)
+    assert_same_rows(database.read("t"), [("a", 1)])
+
+
+def test_equal_rows_are_read_in_even_slices_with_those_of_other_writers(spark, database):
+    database.write(spark.range(900).selectExpr("7 AS n"), "t")
+    database._execute('INSERT INTO t ("n") VALUES (8)')
+    reader = Database(session_with(spark, {DATABASE_READERS: "3"}), database.url)
+    sizes = [n for _, n in reader.read("t").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 901 and sizes == pytest.approx([300] * 3, abs=60)
+
+
+def test_a_table_of_another_writer_takes_an_append(spark, database):
+    database._execute('CREATE TABLE t ("n" INT)')
+    database.write(spark.range(1).selectExpr("7 AS n"), "t", "append")
+    assert_same_rows(database.read("t"), [(7,)])
+
+
+def test_only_filters_that_every_database_answers_alike_reach_it(spark, database):
+    rows = [(name, n, 1.0, datetime(2025, 3, n)) for name in ("a", "a ") for n in (1, 2, 3)]
+    database.write(frame(spark, f"{SCHEMA}, mean DOUBLE, at TIMESTAMP_NTZ", rows), "t")
+    wanted = "name = 'a' AND n > 1 AND mean < double('inf') AND at < TIMESTAMP_NTZ '2025-03-03'"
+    found = database.read("t").where(wanted)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(n,1)" in plan and "EqualTo(name" not in plan
+    assert_same_rows(found, [rows[1]])
+
+
 def test_a_stopped_overwrite_leaves_the_old_table(spark, database):
     database.write(frame(spark, SCHEMA, [("old", 1)]), "t")
     with stopped_at(Database, "_load", after=True):
