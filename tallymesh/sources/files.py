@@ -21,6 +21,8 @@ _TIMESTAMP = rf"{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
 
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _MISSHAPEN = "_misshapen"
+# An empty field put before each line, since the parser drops a U+FEFF from the first that it sees.
+_LEAD = "_lead"
 # Spark's CSV parser fails the whole task on a line with more fields than this.
 _PARSER_MAX_FIELDS = 20_480
 
@@ -39,6 +41,9 @@ def read_records(
     Text gives ``file_name`` and ``line``. Parquet gives its columns, under ``schema`` if there is
     one. CSV needs a ``schema`` and gives the lines that fit it, as :func:`parse_csv` decides; the
     others are written with a reason to the folder ``quarantine``, if one is named.
+
+    A byte order mark in a file's first three bytes is its encoding's signature and not part of
+    any line. Anywhere else, even right behind the signature, U+FEFF is text like any other.
     """
     if format not in FORMATS:
         raise ValueError(f"Unknown format {format!r}; expected one of {', '.join(FORMATS)}.")
@@ -87,9 +92,10 @@ def parse_csv(lines: DataFrame, schema: str) -> DataFrame:
 
 def _pieces(fields: Sequence[T.StructField]) -> Column:
     """The fields of ``line`` as text; null for a line that would make the CSV parser fail."""
-    names = [field.name for field in fields] + [_MISSHAPEN]
+    names = [_LEAD, *(field.name for field in fields), _MISSHAPEN]
     well_formed = F.col("line").rlike(rf"\A{','.join([_FIELD] * len(fields))}\z")
-    harmless = F.when((F.octet_length("line") < _PARSER_MAX_FIELDS) | well_formed, F.col("line"))
+    led = F.concat(F.lit(","), "line")
+    harmless = F.when((F.octet_length(led) < _PARSER_MAX_FIELDS) | well_formed, led)
     options = {"escape": '"', "columnNameOfCorruptRecord": _MISSHAPEN}
     return F.from_csv(harmless, ", ".join(f"`{name}` STRING" for name in names), options)
 
