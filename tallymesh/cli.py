@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -54,6 +55,12 @@ _OPTIONS = {
     "kind": {"choices": MODELS},
     "model": {"help": "folder of the stored model"},
     "interval": {"default": None, "help": "keep running, looking for files every '1 minute' or so"},
+    "complete-until": {
+        "default": None,
+        "type": datetime.fromisoformat,
+        "help": "close the windows that only flows received before this time could fill",
+    },
+    "flush": {"default": False, "action": "store_true", "help": "close all windows, for good"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "as shown by list-queries"},
 }
 _DATABASE = ("url", "table", "user", "password-file")
@@ -107,7 +114,7 @@ def correct_means(spark: SparkSession, args: Arguments) -> None:
     """Apply corrections to the stored means of Parquet readings, storing them first if needed."""
     readings, database = read_table(spark, args.input, "readings"), _database(spark, args)
     if not database.exists(args.table):
-        current_means.store_series_means(readings, database, args.table)
+        current_means.store_series_means(readings, args.store, database, args.table)
     fixes = read_table(spark, args.fixes, "reading_fixes")
     current_means.correct_series_means(readings, fixes, args.store, database, args.table)
 
@@ -156,10 +163,15 @@ def build_tiles(spark: SparkSession, args: Arguments) -> None:
     pictures.build_tile_pyramid(spark, args.input, args.output)
 
 
-@_command("job", "input", "store", "interval")
+@_command("job", "input", "store", "interval", "complete-until", "flush")
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Start or resume a streaming job on a folder into which files keep arriving."""
-    STREAMS[args.job](spark, args.input, args.store).run(args.interval)
+    job = STREAMS[args.job](spark, args.input, args.store)
+    if args.complete_until:
+        job.heartbeat(args.complete_until)
+    if args.flush:
+        job.end_feed()
+    job.run(args.interval)
 
 
 @_command("input", "store", *_DATABASE, "interval")

@@ -35,8 +35,9 @@ def mean_corrections_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each series' mean, then apply corrections and withdrawals of single readings."""
     readings, fixes = (load_table(spark, data_dir, name) for name in ("readings", "reading_fixes"))
     database, table = new_table(spark, "series_means")
-    store_series_means(readings, database, table)
-    correct_series_means(readings, fixes, new_folder(spark, "fixes"), database, table)
+    ledger = new_folder(spark, "fixes")
+    store_series_means(readings, ledger, database, table)
+    correct_series_means(readings, fixes, ledger, database, table)
     return database.read(table)
 
 

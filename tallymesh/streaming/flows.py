@@ -9,11 +9,12 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallymesh.functions import times
 from tallymesh.operators.pairs.activity import timed_pairs
 from tallymesh.operators.pairs.counts import PAIR, is_valid_pair
+from tallymesh.sources.filesystem import FileSystem
 from tallymesh.sources.store import Store, Table
 from tallymesh.sources.tables import SCHEMAS
 from tallymesh.streaming.base import StoreJob, StreamJob
@@ -22,24 +23,54 @@ MAX_DELAY_SECONDS = 2 * 60 * 60
 END_OF_FEED = datetime(9999, 1, 1)
 
 PAIR_REPLIES = Table(
-    "pair_replies", "src_ip STRING, dst_ip STRING, n BIGINT, n_answered BIGINT", "src_ip, dst_ip"
+    "pair_replies",
+    "src_ip STRING, dst_ip STRING, n BIGINT, n_answered BIGINT",
+    hashed_by="src_ip, dst_ip",
+    combine="""SELECT src_ip, dst_ip, sum(n) AS n, sum(n_answered) AS n_answered
+               FROM {rows} GROUP BY ALL""",
 )
 
+_FEED_ENDED = "The feed has ended and all windows are closed. Further flows need new folders."
+
+
+class FeedEndedError(RuntimeError):
+    """Flows were offered to a job that could only drop them as late."""
+
 
 class FlowJob(StreamJob):
-    """A job on a feed of flow records."""
+    """A job on a feed of flow records. Once the feed has ended, further files are an error."""
 
     schema = SCHEMAS["flows"]
+    needs_order = True
+
+    def source(self, reader: DataStreamReader) -> DataFrame:
+        stream = super().source(reader)
+        if (ended_at := self._ended_at()) is None:
+            return stream
+        in_time = F.unix_millis("_metadata.file_modification_time") <= ended_at
+        return stream.where(F.when(in_time, True).otherwise(F.raise_error(_FEED_ENDED)))
+
+    def write_files(self, rows: DataFrame, path: str, *partition_by: str) -> None:
+        if self._ended_at() is not None:
+            raise FeedEndedError(_FEED_ENDED)
+        super().write_files(rows, path, *partition_by)
 
     def heartbeat(self, received_until: datetime) -> None:
-        """Declare that every flow received before this time has been delivered."""
         moment = F.lit(received_until.isoformat()).cast("timestamp_ntz")
         row = self.spark.range(1, numPartitions=1)
         beat = row.select(moment.alias("started_at"), moment.alias("received_at"))
         self.write_files(beat, self.landing)
 
     def end_feed(self) -> None:
-        self.heartbeat(END_OF_FEED)
+        if self._ended_at() is None:
+            self.heartbeat(END_OF_FEED)
+            FileSystem(self.spark, self.landing).create_text(self._end_marker(), _FEED_ENDED)
+
+    def _end_marker(self) -> str:
+        return f"{self.landing}/_ended"
+
+    def _ended_at(self) -> int | None:
+        return FileSystem(self.spark, self.landing).modified_at(self._end_marker())
 
 
 class PairWindows(FlowJob):
@@ -129,16 +160,12 @@ class PairReplies(FlowJob, StoreJob):
         wait = F.when(upward, next_down).otherwise(next_up) - at
         answered = F.when(wait <= self.reply_seconds * times.SECOND, F.col("n")).otherwise(0)
         own = instants.withColumn("n_answered", answered).where(at < F.col("minute") + times.MINUTE)
-        store.merge(PAIR_REPLIES, _add_replies(own), _add_replies)
+        store.append(PAIR_REPLIES, own)
 
     def result(self) -> DataFrame:
         return self.store().read(PAIR_REPLIES)
 
 
-def _add_replies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in ("n", "n_answered")))
-
-
 def _on_time() -> Column:
     delay = times.to_micros("received_at") - times.to_micros("started_at")
     return delay.between(0, MAX_DELAY_SECONDS * times.SECOND)

@@ -1,16 +1,20 @@
 """Running counts of address pairs while log files keep arriving."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallymesh.jobs.pairs import count_log_lines
-from tallymesh.operators.pairs.counts import PAIR
 from tallymesh.sources.files import name_lines
 from tallymesh.sources.replay import write_line_files
 from tallymesh.sources.store import Store, Table
 from tallymesh.streaming.base import StoreJob
 
-PAIR_COUNTS = Table("pair_counts", "src_ip STRING, dst_ip STRING, n BIGINT", "src_ip, dst_ip")
+PAIR_COUNTS = Table(
+    "pair_counts",
+    "src_ip STRING, dst_ip STRING, n BIGINT",
+    hashed_by="src_ip, dst_ip",
+    combine="SELECT src_ip, dst_ip, sum(n) AS n FROM {rows} GROUP BY ALL",
+)
 
 
 class PairCounts(StoreJob):
@@ -21,20 +25,15 @@ class PairCounts(StoreJob):
 
     schema = "value STRING"
 
-    def source(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.schema)
-        return name_lines(reader.text(self.landing, recursiveFileLookup=True))
+    def source(self, reader: DataStreamReader) -> DataFrame:
+        return name_lines(reader.text(self.landing))
 
     def write_files(self, rows: DataFrame, path: str, *partition_by: str) -> None:
         write_line_files(rows, path, *partition_by)
 
     def absorb(self, batch: DataFrame, batch_id: int, store: Store) -> None:
         counts = count_log_lines(batch, f"{self.folder}/quarantine/batch={batch_id}")
-        store.merge(PAIR_COUNTS, counts, _add_counts)
+        store.append(PAIR_COUNTS, counts)
 
     def result(self) -> DataFrame:
         return self.store().read(PAIR_COUNTS)
-
-
-def _add_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PAIR).agg(F.sum("n").alias("n"))

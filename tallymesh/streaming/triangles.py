@@ -1,82 +1,106 @@
 """Triangles on a stream: those that a growing graph closes, and those painted onto a canvas."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.functions import times
-from tallymesh.operators.graph.simple import Graph, both_directions, simple_edges
-from tallymesh.operators.graph.triangles import triangles_with_side_labels
+from tallymesh.operators.graph.simple import both_directions, simple_edges
 from tallymesh.operators.raster.paint import color_areas, fill_triangles
+from tallymesh.plans.joins import HotKeys, join_in_blocks, with_hot_keys
 from tallymesh.plans.running import with_total_to_date
 from tallymesh.plans.scratch import materialize
 from tallymesh.sources.store import Store, Table
 from tallymesh.sources.tables import SCHEMAS
 from tallymesh.streaming.base import StoreJob
 
-# An edge gets a further row only if it turns out to be older than was known.
-EDGE_HOURS = Table("edge_hours", "a BIGINT, b BIGINT, hour_start TIMESTAMP_NTZ")
-CLOSURES = Table("closures", "hour_start TIMESTAMP_NTZ, n_closed BIGINT")
+# An edge is stored under both of its ends, and again only if it turns out to be older.
+ARCS = Table("arcs", "id BIGINT, other BIGINT, hour_start TIMESTAMP_NTZ", hashed_by="id")
+CLOSURES = Table(
+    "closures",
+    "hour_start TIMESTAMP_NTZ, n_closed BIGINT",
+    combine="""SELECT hour_start, sum(n_closed) AS n_closed
+               FROM {rows} GROUP BY hour_start HAVING sum(n_closed) <> 0""",
+)
 CANVAS = Table(
     "cells",
     "x BIGINT, y BIGINT, tri_id BIGINT, color INT",
     hashed_by="shiftright(x, 8), shiftright(y, 8)",
+    combine="""SELECT x, y, max(tri_id) AS tri_id, max_by(color, tri_id) AS color
+               FROM {rows} GROUP BY ALL""",
 )
 
 
 class TriangleClosures(StoreJob):
     """Counts the triangles that close in each hour, as links arrive in any order.
 
-    A batch can only affect triangles whose edges all touch one of its vertices, so only that part
-    of the graph is searched. A triangle whose edge turns out to be older moves to an earlier hour.
+    A batch reads the buckets of its own vertices, and searches only from the edges that are new or
+    turn out to be older. A triangle with such an older edge moves to an earlier hour.
     """
 
     schema = SCHEMAS["graph_edges"]
 
     def absorb(self, batch: DataFrame, batch_id: int, store: Store) -> None:
         first_hour = times.truncate(F.min("added_at"), times.HOUR).alias("hour_start")
-        arrived = materialize(simple_edges(batch, first_hour))
-        known = _touching(store.read(EDGE_HOURS), both_directions(arrived).select("id").distinct())
+        arrived, parts = store.locate(
+            ARCS, both_directions(simple_edges(batch, first_hour), "hour_start")
+        )
+        stored, vertices = store.read(ARCS, parts), materialize(arrived.select("id").distinct())
+        known = HotKeys.from_sample(stored, ["id"]).join(stored, vertices, ["id"], "semi")
         hours = F.struct(F.min("known").alias("before"), F.min("hour_start").alias("now"))
-        graph = Graph.from_edges(
+        arcs = materialize(
             known.withColumn("known", F.col("hour_start"))
             .unionByName(arrived, allowMissingColumns=True)
-            .groupBy("a", "b")
-            .agg(hours.alias("label"))
+            .groupBy("id", "other")
+            .agg(hours.alias("hours"))
         )
-        before = "if(array_size(array_compact(labels.before)) = 3, array_max(labels.before), NULL)"
-        changes = triangles_with_side_labels(graph).selectExpr(
-            f"stack(2, array_max(labels.now), 1L, {before}, -1L) AS (hour_start, n_closed)"
+        before = "if(array_size(array_compact(sides.before)) = 3, array_max(sides.before), NULL)"
+        changes = changed_triangles(arcs).selectExpr(
+            f"stack(2, array_max(sides.now), 1L, {before}, -1L) AS (hour_start, n_closed)"
         )
-        store.merge(CLOSURES, _add_closures(changes.dropna()), _add_closures)
-        new_or_older = graph.edges.where("label.before IS DISTINCT FROM label.now")
-        store.append(EDGE_HOURS, new_or_older.selectExpr("a", "b", "label.now AS hour_start"))
+        store.append(CLOSURES, changes.dropna())
+        new_or_older = arcs.where(_has_changed("hours"))
+        store.append(ARCS, new_or_older.selectExpr("id", "other", "hours.now AS hour_start"))
 
     def result(self) -> DataFrame:
         hours = self.store().read(CLOSURES)
         return with_total_to_date(hours, "hour_start", "n_closed", F.sum, "n_total")
 
 
-def _touching(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The edges at the given vertices, once for each end that is among them."""
-    ends = edges.withColumn("id", F.explode(F.array("a", "b")))
-    return ends.join(materialize(vertices), "id", "semi").drop("id")
+def changed_triangles(arcs: DataFrame) -> DataFrame:
+    """The ``hours`` of the ``sides`` of each triangle with a changed edge, once.
 
+    ``arcs`` has all edges at both ends of the changed ones. The end with fewer is searched.
+    """
+    degrees, hubs = with_hot_keys(arcs.groupBy("id").count(), ["id"], "count")
+    changed = arcs.where(_has_changed("hours"))
+    for end in ("id", "other"):
+        changed = hubs.join(changed, degrees.toDF(end, f"{end}_degree"), [end])
+    starts = materialize(changed.where("array(id_degree, id) < array(other_degree, other)"))
+    closed = join_in_blocks(starts, arcs.toDF("id", "apex", "near"), ["id"]).join(
+        arcs.toDF("other", "apex", "far"), ["other", "apex"]
+    )
+    # Of several changed sides, the one across from the smallest corner stands for the triangle.
+    return (
+        closed.where(~_has_changed("near") | F.expr("apex < other"))
+        .where(~_has_changed("far") | F.expr("apex < id"))
+        .select(F.array("hours", "near", "far").alias("sides"))
+    )
 
-def _add_closures(rows: DataFrame) -> DataFrame:
-    hours = rows.groupBy("hour_start").agg(F.sum("n_closed").alias("n_closed"))
-    return hours.where("n_closed <> 0")
+
+def _has_changed(hours: str) -> Column:
+    return F.expr(f"{hours}.before IS DISTINCT FROM {hours}.now")
 
 
 class Canvas(StoreJob):
     """Keeps a painted picture current as shapes arrive in any order, and reports its colours.
 
-    Cells are stored by region, and a batch rewrites only the buckets of the regions it paints.
+    Cells are stored by region, and a batch writes only the cells that it paints.
     """
 
     schema = SCHEMAS["shapes"]
 
     def absorb(self, batch: DataFrame, batch_id: int, store: Store) -> None:
-        store.merge(CANVAS, fill_triangles(batch), _topmost)
+        store.append(CANVAS, fill_triangles(batch))
 
     def cells(self) -> DataFrame:
         """The picture so far."""
@@ -84,9 +108,3 @@ class Canvas(StoreJob):
 
     def result(self) -> DataFrame:
         return color_areas(self.cells())
-
-
-def _topmost(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("x", "y").agg(
-        F.max("tri_id").alias("tri_id"), F.max_by("color", "tri_id").alias("color")
-    )

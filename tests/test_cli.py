@@ -91,6 +91,14 @@ def test_a_stream_is_run_and_its_table_exported(run, tmp_path):
     assert_same_rows(counts, [("1.1.1.1", "2.2.2.2", 1)])
 
 
+@pytest.mark.parametrize("option", ["--flush", "--complete-until 2025-03-04"])
+def test_the_last_windows_of_a_stream_are_flushed(run, given, option):
+    given("flows", *((i, at(), at(), None, "1.1.1.1", f"2.2.2.{i}") for i in range(20)))
+    command = f"stream --job fan-out-alerts --input @flows --store @job {option}"
+    [alerts] = run(command, "job/alerts")
+    assert_same_rows(alerts, [(at(minutes=start), "1.1.1.1", 20) for start in (-5, 0)])
+
+
 def test_means_are_upserted(run, given, database):
     given("readings", (1, 7, "rtt", at(), at(), 3.0))
     run(f"upsert-means --input @readings --store @ledger --url {database.url} --table t")

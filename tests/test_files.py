@@ -2,18 +2,23 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from tallymesh.queries import means, pairs, streams
 from tallymesh.sources import store as store_module
 from tallymesh.sources.files import read_records, require_separate, write_folder
 from tallymesh.sources.filesystem import FileSystem
 from tallymesh.sources.store import Store, Table
-from tallymesh.sources.tables import MEASUREMENT_SCHEMA
+from tallymesh.sources.tables import MEASUREMENT_SCHEMA, table_path
 from tests.support.failures import stopped_at
-from tests.support.rows import assert_same_rows, frame
+from tests.support.rows import arrow_table, assert_same_rows, at, frame
 
-TOTALS = Table("totals", "key BIGINT, n BIGINT", hashed_by="key")
+ENTRIES = Table("entries", "key BIGINT, n BIGINT", hashed_by="key")
+TOTALS = Table(
+    "totals", ENTRIES.schema, "key", combine="SELECT key, sum(n) AS n FROM {rows} GROUP BY key"
+)
 
 
 def test_every_csv_line_is_accepted_or_set_aside_with_a_reason(spark, tmp_path):
@@ -36,6 +41,22 @@ def test_every_csv_line_is_accepted_or_set_aside_with_a_reason(spark, tmp_path):
     assert_same_rows(spark.read.parquet(quarantine).select("line", "reason"), rejected.items())
 
 
+def test_a_byte_order_mark_counts_alike_first_in_the_middle_and_alone(spark, tmp_path):
+    mark = "\ufeff"
+    layout = [("first", mark), ("first", ""), ("middle", ""), ("middle", mark), ("alone", mark)]
+    for table, line in (("log_lines", "1.1.1.1 2.2.2.2"), ("reading_lines", "site,rtt,,1")):
+        rows = [
+            {"line_id": i, "file_name": name, "received_at": at(days=i // 2), "line": start + line}
+            for i, (name, start) in enumerate(layout)
+        ]
+        pq.write_table(arrow_table(table, rows), table_path(str(tmp_path), table))
+    for query in (pairs.ip_pair_count, streams.stream_ip_pair_count):
+        assert_same_rows(query(spark, str(tmp_path)), [("1.1.1.1", "2.2.2.2", 2)])
+    sites = [("site", 2), (f"{mark}site", 3)]
+    assert_same_rows(means.read_records(spark, str(tmp_path)).groupBy("site").count(), sites)
+    assert_same_rows(means.mean_to_database(spark, str(tmp_path)).select("site", "n"), sites)
+
+
 @pytest.mark.parametrize(("format", "message"), [("csv", "schema"), ("xml", "Unknown format")])
 def test_undeclared_input_is_refused(spark, tmp_path, format, message):
     with pytest.raises(ValueError, match=message):
@@ -62,22 +83,27 @@ def test_a_folder_is_replaced_only_by_a_finished_result_and_never_deleted(spark,
 
 def add(store, rows):
     with store.update():
-        store.merge(TOTALS, frame(store.spark, TOTALS.schema, rows), summed)
-
-
-def summed(rows):
-    return rows.groupBy("key").sum("n").toDF("key", "n")
-
-
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    add(store, [(key, 1) for key in range(40)])
-    before = set(store.read(TOTALS).inputFiles())
-    add(store, [(7, 10)])
+        store.append(TOTALS, frame(store.spark, TOTALS.schema, rows))
+
+
+def test_small_batches_write_their_own_rows_and_leave_a_large_table_alone(
+    spark, tmp_path, monkeypatch
+):
+    def rows_written():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    monkeypatch.setattr(store_module, "MAX_FOLDERS_PER_PART", 3)
+    store, batch = Store(spark, str(tmp_path)), [(key, 10) for key in range(40)]
+    add(store, [(key, 1) for key in range(10_000)])
+    base = set(store.read(TOTALS).inputFiles())
+    add(store, batch)
+    assert rows_written() == 10_040 and not store.unused_folders()
+    add(store, batch)
+    add(store, batch)
+    assert rows_written() == 10_160, "The three batches were compacted, and nothing else."
     reopened = Store(spark, str(tmp_path)).read_named("totals")
-    assert_same_rows(reopened, [(key, 11 if key == 7 else 1) for key in range(40)])
-    assert len(before - set(reopened.inputFiles())) == len(store.unused_folders()) == 1
-    assert len(before) > 1
+    assert_same_rows(reopened, [(key, 31 if key < 40 else 1) for key in range(10_000)])
+    assert base < set(reopened.inputFiles()) and len(store.unused_folders()) == 3 * len(base)
 
 
 def test_an_unpublished_update_is_invisible(spark, tmp_path):
@@ -101,6 +127,6 @@ def test_appends_are_compacted(spark, tmp_path, monkeypatch):
     store = Store(spark, str(tmp_path))
     for n in range(3):
         with store.update():
-            store.append(TOTALS, frame(spark, TOTALS.schema, [(1, n)]))
-    assert_same_rows(store.read(TOTALS), [(1, 0), (1, 1), (1, 2)])
-    assert len(store.read(TOTALS).inputFiles()) == 1
+            store.append(ENTRIES, frame(spark, ENTRIES.schema, [(1, n)]))
+    assert_same_rows(store.read(ENTRIES), [(1, 0), (1, 1), (1, 2)])
+    assert len(store.read(ENTRIES).inputFiles()) == 1
