@@ -2,15 +2,15 @@
 
 Block ``n`` of a document holds the windows that start at its words ``n * size`` and on, up to the
 next block's. Every window goes into the index, as its hash and its block. The index is shuffled as
-packed arrays, at about nine bytes per window, where rows would take three times that.
+packed arrays, at about nine bytes per window, where rows would take three times that. If there are
+so many buckets that the arrays would be short, it gets there by way of coarser ones.
 
-Tasks first match the windows of a few megabytes of text among themselves and pass on only the
-first of each. A passage that is in a third of all documents thus costs one entry per chunk.
+Before each shuffle, tasks match a chunk of windows among themselves and pass on only the first of
+each. So no bucket is crowded, even by a passage that is in a third of all documents.
 """
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from tallymesh import settings
 from tallymesh.llm.frames import settle
-from tallymesh.llm.texts import Texts, Words, pieces, use_small_batches, utf8
+from tallymesh.llm.texts import Texts, Words, pieces, runs, use_small_batches, utf8
 
 _PAIR = ["doc_id", "block", "source_id", "source_block"]
 _PACKED = "bucket BIGINT, hashes BINARY, places BINARY, pairs BINARY"
 # An index entry is so much smaller than a row that a task holds this many in the place of one.
 _WINDOWS_PER_ROW = 4
+_MIN_WINDOWS_PER_ARRAY = 64
 _TYPICAL_WORD_BYTES = 6
 _MIN_BUCKETS = 256
 
@@ -34,21 +35,31 @@ def source_blocks(docs: DataFrame, window_words: int, block_words: int) -> DataF
 
     For every window that also starts earlier in the corpus, its block is paired with one block in
     which it does, which may be itself. So there are never more pairs than repeated windows. Two
-    different windows are confused with a chance of 2^-64, which can only waste a pair.
+    different windows are confused with a chance of 2^-64, which would pair the wrong block.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
     at_once = _WINDOWS_PER_ROW * settings.rows_per_task(spark)
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(_MIN_BUCKETS, math.ceil(n_bytes / _TYPICAL_WORD_BYTES / at_once))
+    fan_out, width = max(at_once // _MIN_WINDOWS_PER_ARRAY, 8), 1
+    while width * fan_out < n_buckets:
+        width *= fan_out
+    coarsest = range(0, n_buckets, width)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = _chunks(_windows(batches, window_words, block_words), at_once)
-        return map(partial(_pack, n_buckets), chunks)
-
-    packed = docs.select("doc_id", utf8(F.col("text")).alias("text")).mapInArrow(index, _PACKED)
+        windows = _windows(batches, window_words, block_words)
+        for chunk in runs(windows, lambda entries: entries.shape[1], at_once):
+            yield from _pack(np.hstack(chunk), [], coarsest, n_buckets).to_batches()
+
+    # In a fixed order, so that a task that is run again cuts the same chunks.
+    texts = docs.select("doc_id", utf8(F.col("text")).alias("text"))
+    packed = texts.sortWithinPartitions("doc_id", "text").mapInArrow(index, _PACKED)
+    while width > 1:
+        packed = packed.groupBy("bucket").applyInArrow(_refiner(width, fan_out, n_buckets), _PACKED)
+        width //= fan_out
     schema = ", ".join(f"{name} BIGINT" for name in _PAIR)
-    return settle(packed.groupBy("bucket").applyInArrow(_match_bucket, schema).distinct())
+    return settle(packed.groupBy("bucket").applyInArrow(_finish, schema).distinct())
 
 
 def _windows(
@@ -57,66 +68,82 @@ def _windows(
     """Entries: arrays with one column per window, and rows for its hash, document and block."""
     for batch in batches:
         for rows in pieces(batch["text"]):
-            words = Words(Texts.of(batch["text"][rows]))
+            words, ids = Words(Texts.of(batch["text"][rows])), batch["doc_id"][rows].to_numpy()
             firsts, hashes = words.windows(window_words)
             owners = words.owners[firsts]
             blocks = (firsts - words.first[owners]) // block_words
-            yield np.stack([hashes.view(np.int64), batch["doc_id"][rows].to_numpy()[owners], blocks])
-
-
-def _chunks(entries: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    held, n_held = [], 0
-    for part in entries:
-        held.append(part)
-        n_held += part.shape[1]
-        if n_held >= size:
-            chunk, held, n_held = np.hstack(held), [], 0
-            yield chunk
-    if n_held:
-        yield np.hstack(held)
+            yield np.stack([hashes.view(np.int64), ids[owners], blocks])
 
 
 def _match(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which entries are the earliest of their hash, and the blocks of the others with theirs."""
     order = np.argsort(entries[0])
-    again = np.diff(entries[0, order]) == 0
-    shared = order[np.append(again, False) | np.append(False, again)]
+    is_alone = _opens_run(entries[:1, order])
+    is_alone[:-1] &= is_alone[1:].copy()
+    shared = order[~is_alone]
     shared = shared[np.lexsort(entries[::-1, shared])]
-    leads = np.ones(len(shared), bool)
-    leads[1:] = np.diff(entries[0, shared]) != 0
+    leads = _opens_run(entries[:1, shared])
     earliest = np.full(entries.shape[1], -1)
     earliest[shared[~leads]] = shared[leads][np.cumsum(leads) - 1][~leads]
     later = np.flatnonzero(earliest >= 0)
     pairs = np.vstack([entries[1:, later], entries[1:, earliest[later]]])
-    changes = np.ones(len(later), bool)
-    changes[1:] = np.diff(pairs).any(axis=0)
-    return earliest < 0, pairs[:, changes]
+    return earliest < 0, pairs[:, _opens_run(pairs)]
+
 
+def _opens_run(columns: np.ndarray) -> np.ndarray:
+    """Whether each column differs from the one before it."""
+    differs = np.ones(columns.shape[1], bool)
+    differs[1:] = np.diff(columns).any(axis=0)
+    return differs
 
-def _pack(n_buckets: int, entries: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with a chunk's earliest entries and a share of the pairs within it."""
+
+def _pack(entries: np.ndarray, known: list[np.ndarray], buckets: range, n_buckets: int) -> pa.Table:
+    """Deal a chunk's earliest entries, and its pairs with the ``known`` ones, into ``buckets``.
+
+    A coarse bucket stands for the ``buckets.step`` numbers from its own on. The chunk draws one of
+    these, so that groups are of one size on every level.
+    """
     is_earliest, pairs = _match(entries)
-    kept = np.flatnonzero(is_earliest)
-    buckets = ((entries[0, kept] >> 24) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    numbers, starts = np.unique(buckets[order], return_index=True)
-    shares = np.split(entries[:, kept[order]], starts[1:], axis=1)
-    return pa.record_batch(
-        {
-            "bucket": numbers.astype(np.int64),
-            "hashes": [share[0].tobytes() for share in shares],
-            "places": [_squeeze(share[1:]) for share in shares],
-            "pairs": [_squeeze(share) for share in np.array_split(pairs, len(numbers), axis=1)],
-        }
+    kept, pairs = entries[:, is_earliest], np.hstack([pairs, *known])
+    draw = int(entries.sum()) % buckets.step
+    dealt = zip(
+        buckets,
+        _deal(kept, ((kept[0] >> 24) % n_buckets - buckets.start) // buckets.step, len(buckets)),
+        _deal(pairs, (pairs[0] + pairs[1]) % len(buckets), len(buckets)),
     )
+    rows = [
+        (bucket + draw, own[0].tobytes(), _squeeze(own[1:]), _squeeze(own_pairs))
+        for bucket, own, own_pairs in dealt
+        if own.size or own_pairs.size
+    ]
+    return pa.table(list(map(list, zip(*rows))), ["bucket", "hashes", "places", "pairs"])
 
 
-def _match_bucket(rows: pa.Table) -> pa.Table:
+def _unpack(rows: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.int64)
     places = np.hstack([_unsqueeze(blob, 2) for blob in rows["places"].to_pylist()])
-    _, across_chunks = _match(np.vstack([hashes, places]))
-    within_chunks = [_unsqueeze(blob, 4) for blob in rows["pairs"].to_pylist()]
-    return pa.table(list(np.hstack([across_chunks, *within_chunks])), _PAIR)
+    return np.vstack([hashes, places]), [_unsqueeze(blob, 4) for blob in rows["pairs"].to_pylist()]
+
+
+def _refiner(width: int, fan_out: int, n_buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """The function that deals a group of a bucket of this width into narrower buckets."""
+
+    def refine(rows: pa.Table) -> pa.Table:
+        start = rows["bucket"][0].as_py() // width * width
+        return _pack(*_unpack(rows), range(start, start + width, width // fan_out), n_buckets)
+
+    return refine
+
+
+def _finish(rows: pa.Table) -> pa.Table:
+    entries, known = _unpack(rows)
+    return pa.table(list(np.hstack([_match(entries)[1], *known])), _PAIR)
+
+
+def _deal(columns: np.ndarray, slots: np.ndarray, n_slots: int) -> list[np.ndarray]:
+    order = np.argsort(slots.astype(np.min_scalar_type(n_slots)), kind="stable")
+    ends = np.cumsum(np.bincount(slots, minlength=n_slots))
+    return np.split(columns.take(order, axis=1), ends[:-1], axis=1)
 
 
 def _squeeze(numbers: np.ndarray) -> bytes:

@@ -33,10 +33,14 @@ from tallymesh.llm.texts import (
 )
 from tallymesh.plans.joins import HotKeys
 
+BLOCK_WORDS = 256
+
 _RESULT = f"n_words BIGINT, n_removed BIGINT, removed_spans {SPANS}, kept_text STRING"
 
 
-def dedup_substrings(docs: DataFrame, min_words: int = 20, block_words: int = 256) -> DataFrame:
+def dedup_substrings(
+    docs: DataFrame, min_words: int = 20, block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """Add ``n_words``, ``n_removed``, ``removed_spans`` in code points, and ``kept_text``.
 
     Words lie between ASCII whitespace and compare exactly. A word is removed if it is in a run of
@@ -47,6 +51,24 @@ def dedup_substrings(docs: DataFrame, min_words: int = 20, block_words: int = 25
     so a repeated row takes nothing from its twin. A row with a null id has no place in the order:
     it loses nothing and causes no loss. ``block_words`` tunes the work and never the result.
     """
+    spans = _copied(docs, min_words, block_words)
+    return with_fields_by_key(
+        docs, document_key(), spans, lambda own: map_texts(docs.sparkSession, _remove, _RESULT, own)
+    )
+
+
+def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
+    """All rows, with ``text`` as :func:`dedup_substrings` keeps it. A null text stays null."""
+
+    def shortened(spans: Column) -> Column:
+        kept = map_texts(docs.sparkSession, _remove, _RESULT, spans)["kept_text"]
+        return F.struct(F.when(F.col("text").isNotNull(), kept).alias("text"))
+
+    return with_fields_by_key(docs, document_key(), _copied(docs, min_words), shortened)
+
+
+def _copied(docs: DataFrame, min_words: int, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Each document that repeats anything, with the ranges of those words."""
     ordered = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
     pairs = source_blocks(ordered, min_words, block_words)
     blocks = _paired_blocks(ordered, pairs, min_words, block_words)
@@ -57,20 +79,19 @@ def dedup_substrings(docs: DataFrame, min_words: int = 20, block_words: int = 25
         "document", "block", F.inline(_factor(min_words))
     )
     span = F.struct(*((F.col("block") * block_words + F.col(c)).alias(c) for c in ("start", "end")))
-    spans = settle(factors.groupBy("document").agg(F.collect_set(span).alias("spans")))
-    return with_fields_by_key(
-        docs, document_key(), spans, lambda own: map_texts(docs.sparkSession, _remove, _RESULT, own)
-    )
+    return settle(factors.groupBy("document").agg(F.collect_set(span).alias("spans")))
 
 
-def _paired_blocks(docs: DataFrame, pairs: DataFrame, min_words: int, block_words: int) -> DataFrame:
+def _paired_blocks(
+    docs: DataFrame, pairs: DataFrame, min_words: int, block_words: int
+) -> DataFrame:
     """The ``words`` of the blocks in any pair, each to the end of its last window."""
     ends = pairs.select("doc_id", "block").union(pairs.select("source_id", "source_block"))
     wanted = settle(ends.groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
 
     def cut(words: Column) -> Column:
         def block(number: Column) -> Column:
-            own = F.slice(words, (number * block_words + 1).cast("int"), block_words + min_words - 1)
+            own = F.slice(words, number.cast("int") * block_words + 1, block_words + min_words - 1)
             return F.struct(number.alias("block"), F.array_join(own, " ").alias("words"))
 
         return F.transform("blocks", block)

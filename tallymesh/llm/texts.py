@@ -143,6 +143,19 @@ def pieces(texts: pa.Array, piece_bytes: int = _PIECE_BYTES) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
+def runs(items: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:
+    """Consecutive items in lists that end once they reach a size."""
+    run, total = [], 0
+    for item in items:
+        run.append(item)
+        total += size_of(item)
+        if total >= size:
+            yield run
+            run, total = [], 0
+    if run:
+        yield run
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """Have Spark hand texts to Python 4 MB at a time, unless the session sets a size itself."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
@@ -169,7 +182,8 @@ def map_texts(
 
     use_small_batches(spark)
     # Spark would repeat a deterministic function in each filter on its result.
-    return F.arrow_udf(run, result_type).asNondeterministic()(F.struct(utf8(F.col("text")), *others))
+    once_per_row = F.arrow_udf(run, result_type).asNondeterministic()
+    return once_per_row(F.struct(utf8(F.col("text")), *others))
 
 
 def without_spans(text: bytes, spans: list[Span]) -> bytes:

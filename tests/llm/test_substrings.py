@@ -49,7 +49,7 @@ def test_factors_are_the_longest_matches_from_the_left(text, source):
 
 @settings(max_examples=600)
 @given(letters, letters, st.integers(1, 6), st.sampled_from(["elsewhere", "same place", "itself"]))
-def test_factors_and_their_boundaries_cover_exactly_the_copied_windows(text, source, size, relation):
+def test_factors_and_boundaries_cover_exactly_the_copied_windows(text, source, size, relation):
     source, same_place = text if relation == "itself" else source, relation != "elsewhere"
     expected = set()
     for start in range(len(text) - size + 1):
@@ -71,8 +71,8 @@ def test_passages_copies_odd_rows_and_a_very_long_text(spark):
     passage, long_text = prose(rng, 700).split(), prose(rng, 80_000)
 
     def excerpt():
-        start = rng.randrange(600)
-        return rng.choice([" ", "\n\t"]).join(passage[start : start + rng.choice([19, 20, 21, 300])])
+        start, length = rng.randrange(600), rng.choice([19, 20, 21, 300])
+        return rng.choice([" ", "\n\t"]).join(passage[start : start + length])
 
     rows = [(i, f"{prose(rng, 30)} {excerpt()} {prose(rng, 5)} {excerpt()}") for i in range(60)]
     rows += [(100, f"{long_text} {long_text[-2000:]}"), (101, "again " * 3000), (None, rows[0][1])]
