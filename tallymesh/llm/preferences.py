@@ -5,10 +5,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh.llm.frames import let, running_totals, with_fields
+from tallymesh.functions.numbers import quotient
+from tallymesh.llm.frames import let, running_totals, settle, with_fields
+from tallymesh.plans.joins import attach_summary, with_hot_keys
+from tallymesh.plans.running import with_position
 
 SIDES = ("chosen", "rejected")
 
+_TURN = ("turn", "role", "text")
+
 
 class ChatTemplate(NamedTuple):
     """A turn is ``opening``, its role, ``separator``, its text and ``closing``."""
@@ -20,39 +25,71 @@ class ChatTemplate(NamedTuple):
     unknown_role: str = "unknown"
 
 
-def pair_conversations(turns: DataFrame) -> DataFrame:
-    """Per ``pair_id``, its ``chosen`` and ``rejected`` conversation as lists of ``role, text``.
+def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Add the shared prompt and both masked completions to rows of ``chosen`` and ``rejected``.
+
+    These are lists of ``role, text``. ``prompt`` renders their longest common prefix of whole turns
+    once; it has ``n_prompt_turns``. For each side, ``<side>_completion`` renders the turns after
+    it, and ``<side>_mask`` lists the ``start, end`` in code points of the parts to train on: the
+    text and closing of each turn of the trained role. Masks come from lengths, so markers within a
+    text cannot shift them. ``is_trainable`` says whether both masks have anything.
 
-    The input has one row of ``pair_id, side, turn, role, text`` per turn, where ``side`` names one
-    of the two; rows with any other side are ignored. Turns are ordered by ``turn``, then by role
-    and text, nulls first. A repeated row counts once and is merged ahead of the shuffle, so a
-    group is no larger than the one example that it becomes. Null is a ``pair_id`` like any other.
+    A null conversation has no turns. Null equals only null; a null text is rendered as empty, and
+    a null role as the unknown role. Equal conversations are all prompt. There is no shuffle.
     """
+    return _formatted(pairs, template, has_diverged=F.lit(False))
+
+
+def format_preference_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 2048
+) -> DataFrame:
+    """Like :func:`format_preferences`, from rows of ``pair_id, side, turn, role, text``.
+
+    The result has one row per ``pair_id`` and ``part``. Nearly every pair is one part, numbered 0.
+    One with over ``part_turns`` on a side continues in further parts, whose prompts and completions
+    add up to the whole, so that no task gathers a conversation of unbounded length.
 
+    Rows whose ``side`` is not ``chosen`` or ``rejected`` are ignored, as are further columns. Turns
+    are ordered by ``turn``, then by role and text, nulls first. A repeated row counts once, and
+    null is a ``pair_id`` like any other.
+    """
+    used = turns.where(F.col("side").isin(*SIDES)).select("pair_id", "side", *_TURN)
+    sizes = used.groupBy("pair_id").count()
+    long, hot = with_hot_keys(sizes.where(F.col("count") > part_turns), ["pair_id"], "count")
+    short = hot.join(used, long, ["pair_id"], "anti", null_safe=True)
+    parts = _assembled(short.withColumn("part", F.lit(0))).withColumn("has_diverged", F.lit(False))
+    if not long.isEmpty():
+        lengthy = hot.join(used, long, ["pair_id"], "semi", null_safe=True)
+        parts = parts.unionByName(_in_parts(lengthy, part_turns))
+    return _formatted(parts, template, F.col("has_diverged")).drop(*SIDES, "has_diverged")
+
+
+def _assembled(turns: DataFrame) -> DataFrame:
     def conversation(side: str) -> Column:
-        own = F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text")))
+        own = F.collect_set(F.when(F.col("side") == side, F.struct(*_TURN)))
         return F.transform(F.sort_array(own), lambda turn: turn.dropFields("turn")).alias(side)
 
-    return turns.where(F.col("side").isin(*SIDES)).groupBy("pair_id").agg(*map(conversation, SIDES))
-
+    return turns.groupBy("pair_id", "part").agg(*map(conversation, SIDES))
 
-def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Add the shared prompt and both masked completions to rows of ``chosen`` and ``rejected``.
 
-    ``prompt`` renders the longest common prefix of whole turns once; it has ``n_prompt_turns``.
-    For each side, ``<side>_completion`` renders the turns after it, and ``<side>_mask`` lists the
-    ``start, end`` in code points of the parts to train on: the text and closing of each turn of
-    the trained role. Masks come from lengths, so markers within a text cannot shift them.
-    ``is_trainable`` says whether both masks have anything.
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Long conversations in parts, each knowing whether the sides differ in an earlier one."""
+    numbered = with_position(turns.distinct(), ["pair_id", "side"], _TURN, "position")
+    part = quotient(F.col("position") - 1, part_turns).cast("int")
+    parts = settle(_assembled(numbered.withColumn("part", part)))
+    forks = parts.groupBy("pair_id").agg(
+        F.count("*").alias("n"), F.expr("min(if(chosen <=> rejected, NULL, part)) AS fork")
+    )
+    return attach_summary(parts, forks, ["pair_id"], "n").selectExpr(
+        *parts.columns, "(part > fork) IS TRUE AS has_diverged"
+    )
 
-    A null conversation has no turns, a null text is empty, and a null role is the template's
-    unknown role. Equal conversations are all prompt. Rows are formatted one by one, unshuffled.
-    """
 
+def _formatted(pairs: DataFrame, template: ChatTemplate, has_diverged: Column) -> DataFrame:
     def split(sides: Column) -> Column:
         same = F.zip_with(sides[0], sides[1], lambda left, right: left.eqNullSafe(right))
         n_shared = (F.array_position(F.array_append(same, False), False) - 1).cast("int")
-        return let(n_shared, lambda n: describe(sides, n))
+        return let(F.when(has_diverged, 0).otherwise(n_shared), lambda n: describe(sides, n))
 
     def describe(sides: Column, n_shared: Column) -> Column:
         prompt = _rendered(F.slice(sides[0], 1, n_shared), template)
@@ -63,22 +100,24 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
             fields.append(_mask(rest, template).alias(f"{side}_mask"))
         return F.struct(*fields)
 
-    both = F.array(*(_without_nulls(F.col(side), template) for side in SIDES))
+    both = F.array(*(_plain(F.col(side)) for side in SIDES))
     has_masks = (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0)
     return with_fields(pairs, let(both, split)).withColumn("is_trainable", has_masks)
 
 
-def _without_nulls(turns: Column, template: ChatTemplate) -> Column:
-    def filled(turn: Column) -> Column:
-        role = F.coalesce(turn["role"], F.lit(template.unknown_role))
-        return F.struct(role.alias("role"), F.coalesce(turn["text"], F.lit("")).alias("text"))
+def _plain(turns: Column) -> Column:
+    """A list that is never null, of turns that have a role and a text and nothing else."""
+
+    def plain(turn: Column) -> Column:
+        return F.struct(turn["role"].alias("role"), turn["text"].alias("text"))
 
-    return F.coalesce(F.transform(turns, filled), F.array())
+    return F.coalesce(F.transform(turns, plain), F.array())
 
 
 def _turn(turn: Column, template: ChatTemplate) -> Column:
-    opening, separator, closing = map(F.lit, template[:3])
-    return F.concat(opening, turn["role"], separator, turn["text"], closing)
+    role = F.coalesce(turn["role"], F.lit(template.unknown_role))
+    head = F.lit(template.opening), role, F.lit(template.separator)
+    return F.concat_ws("", *head, turn["text"], F.lit(template.closing))
 
 
 def _rendered(turns: Column, template: ChatTemplate) -> Column:
@@ -87,7 +126,7 @@ def _rendered(turns: Column, template: ChatTemplate) -> Column:
 
 def _mask(turns: Column, template: ChatTemplate) -> Column:
     def span(turn: Column, end: Column) -> Column:
-        start = end - len(template.closing) - F.length(turn["text"])
+        start = end - len(template.closing) - F.length(F.coalesce(turn["text"], F.lit("")))
         is_trained = turn["role"] == template.trained_role
         return F.when(is_trained, F.struct(start.alias("start"), end.alias("end")))
 

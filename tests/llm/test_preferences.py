@@ -1,9 +1,12 @@
 """Preference formatting against plain Python. All conversations are made up for the tests."""
 
-import os
+import itertools
+import operator
 import random
 
-from tallymesh.llm.preferences import ChatTemplate, format_preferences, pair_conversations
+import pytest
+
+from tallymesh.llm.preferences import ChatTemplate, format_preference_turns, format_preferences
 from tests.llm.corpora import assert_native
 from tests.support.rows import assert_same_rows, frame
 
@@ -16,7 +19,7 @@ PLAIN = ChatTemplate(opening="<", separator=">", closing=";")
 def render(turns):
     text, mask = "", []
     for role, content in turns:
-        text += f"<{role}>"
+        text, content = f"{text}<{role or 'unknown'}>", content or ""
         if role == "assistant":
             mask.append((len(text), len(text) + len(content) + 1))
         text += f"{content};"
@@ -48,8 +51,8 @@ def test_random_odd_and_very_long_conversations(spark):
     rows = result.collect()
     assert len(rows) == len(pairs)
     for row in rows:
-        sides = [[(r or "unknown", t or "") for r, t in own or ()] for own in row[:2]]
-        n = len(os.path.commonprefix(sides))
+        sides = [own or [] for own in row[:2]]
+        n = len(list(itertools.takewhile(bool, map(operator.eq, *sides))))
         assert (row.n_prompt_turns, row.prompt) == (n, render(sides[0][:n])[0])
         assert (row.chosen_completion, row.chosen_mask) == render(sides[0][n:])
         assert (row.rejected_completion, row.rejected_mask) == render(sides[1][n:])
@@ -59,13 +62,28 @@ def test_random_odd_and_very_long_conversations(spark):
 def test_turns_are_ordered_with_ties_nulls_and_repeats(spark):
     rows = [(1, "chosen", 10, "user", "c"), (1, "chosen", 2, "user", "b")] * 2
     rows += [(1, "chosen", 2, "user", "a"), (1, "chosen", None, None, None)]
-    rows += [(None, "rejected", 0, "user", "d"), (2, None, 0, "user", "e"), (2, "x", 0, "user", "e")]
+    rows += [(None, "rejected", 0, "user", "d"), (2, None, 0, "user", "e"), (2, "x", 0, "user", "")]
+    examples = format_preference_turns(frame(spark, f"{TURNS}, part STRING", rows), PLAIN)
     assert_same_rows(
-        [(i, list(map(tuple, a)), list(map(tuple, b))) for i, a, b in
-         pair_conversations(frame(spark, TURNS, rows)).collect()],
-        [(1, [(None, None), ("user", "a"), ("user", "b"), ("user", "c")], []), (None, [], [("user", "d")])],
+        examples.select("pair_id", "part", "chosen_completion", "rejected_completion"),
+        [(1, 0, "<unknown>;<user>a;<user>b;<user>c;", ""), (None, 0, "", "<user>d;")],
     )
 
 
+@pytest.mark.parametrize("n_shared", [40, 47])
+def test_the_parts_of_a_huge_conversation_add_up_to_the_whole(cramped, n_shared):
+    chosen = [("assistant", str(i)) for i in range(150)]
+    rejected = [*chosen[:n_shared], ("user", "fork"), *chosen[n_shared + 1 : 90]]
+    rows = [(7, "chosen", 0, "user", "short")]
+    for side, turns in {"chosen": chosen, "rejected": rejected}.items():
+        rows += [(None, side, 3 * i, *turn) for i, turn in enumerate(turns)] * 2
+    result = format_preference_turns(frame(cramped, TURNS, rows), PLAIN, part_turns=20)
+    *parts, short = result.orderBy("pair_id", "part").collect()
+    assert len(parts) == 8 and short.chosen_completion == "<user>short;"
+    wholes = chosen[:n_shared], chosen[n_shared:], rejected[n_shared:]
+    for column, turns in zip(("prompt", "chosen_completion", "rejected_completion"), wholes):
+        assert "".join(part[column] for part in parts) == render(turns)[0]
+
+
 def test_no_turns_give_no_examples(spark):
-    assert format_preferences(pair_conversations(frame(spark, TURNS, []))).isEmpty()
+    assert format_preference_turns(frame(spark, TURNS, [])).isEmpty()
