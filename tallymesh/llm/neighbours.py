@@ -5,6 +5,7 @@ size, which packs small leaves together and splits a crowded one. A query travel
 that hold the leaves it visits. How many it visits is calibrated against an exhaustive search.
 """
 
+import itertools
 import logging
 import math
 from collections.abc import Iterator
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from tallymesh import settings
 from tallymesh.llm.frames import bounded_sample, settle
 from tallymesh.llm.kmeans_tree import KMeansTree, squared_distances
-from tallymesh.plans.scratch import measure
+from tallymesh.plans.joins import with_hot_keys
+from tallymesh.plans.scratch import release
 
 RESULT = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
 
@@ -28,7 +30,10 @@ RESULT = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
 _ROWS_PER_VECTOR = 16
 _QUERIES_AT_ONCE = 256
 _STOPS = pa.list_(pa.struct({"block": pa.int64(), "leaves": pa.list_(pa.int64())}))
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "leaf": pa.int64(), "score": pa.float64()})
+_FOUND_COLUMNS = "query_id BIGINT, vec_id BIGINT, leaf BIGINT, score DOUBLE"
+_FOUND = pa.schema(
+    {"query_id": pa.int64(), "vec_id": pa.int64(), "leaf": pa.int64(), "score": pa.float64()}
+)
 
 _log = logging.getLogger(__name__)
 
@@ -68,19 +73,21 @@ class VectorIndex:
 
         ``leaf_size`` counts sampled vectors. The sample also bounds the tree, which is broadcast.
         """
-        usable = settle(_usable(vectors))
-        width = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
+        stored = settle(_usable(vectors))
+        width = stored.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
         if width is None:
             return None
-        usable = usable.where(F.size("embedding") == width)
+        usable = stored.where(F.size("embedding") == width)
         sample = bounded_sample(usable, max_sample, "vec_id").toArrow()
         tree = KMeansTree.fit(_matrix(sample["embedding"]), branching, leaf_size)
-        shared = vectors.sparkSession.sparkContext.broadcast((tree.centres, tree.children, tree.leaves))
+        arrays = tree.centres, tree.children, tree.leaves
+        shared = vectors.sparkSession.sparkContext.broadcast(arrays)
 
         def assign(embeddings: pa.Array) -> pa.Array:
             return pa.array(KMeansTree(*shared.value).assign(_matrix(embeddings)))
 
         rows = settle(usable.withColumn("leaf", F.arrow_udf(assign, "BIGINT")("embedding")))
+        release(stored)
         sizes = np.zeros(tree.n_leaves, np.int64)
         for leaf, n in rows.groupBy("leaf").count().collect():
             sizes[leaf] = n
@@ -118,54 +125,67 @@ class VectorIndex:
         return _usable(queries).where(F.size("embedding") == self.tree.centres.shape[1])
 
     def _nearest(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """Each group is one block of rows with one batch of queries, both of bounded size."""
-        spark, shared, sizes = queries.sparkSession, self.shared_tree, self.leaf_sizes
+        """Each group is one block of rows with one batch of its visitors, both of bounded size.
+
+        A block is copied once per batch, so not at all if no query visits it.
+        """
+        spark = queries.sparkSession
         most = max(settings.rows_per_task(spark) // _ROWS_PER_VECTOR, 4 * k)
-        even = math.ceil(sizes.sum() / (4 * spark.sparkContext.defaultParallelism))
-        block_rows, leaf_starts = min(most, even), np.cumsum(sizes) - sizes
+        even = math.ceil(self.leaf_sizes.sum() / (4 * spark.sparkContext.defaultParallelism))
+        block_rows = min(most, even)
+        visitors = settle(self._routed(queries, k, visits, block_rows))
+        demand, busy = with_hot_keys(visitors.groupBy("block").count(), ["block"], "count")
+        n_batches = F.ceil(F.col("count") / most)
+        batches = busy.join(visitors, demand, ["block"]).withColumn(
+            "batch", F.pmod(F.xxhash64("query_id"), n_batches)
+        )
+        copies = self._placed(block_rows).join(demand, "block")
+        copies = copies.withColumn("batch", F.explode(F.sequence(F.lit(0), n_batches - 1)))
+        found = (
+            batches.drop("count")
+            .groupBy("block", "batch")
+            .cogroup(copies.drop("count").groupBy("block", "batch"))
+            .applyInArrow(lambda asking, rows: _search_block(asking, rows, k), _FOUND_COLUMNS)
+        )
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf")
+        return ranked.where(F.col("rank") <= k)
+
+    def _placed(self, block_rows: int) -> DataFrame:
+        """The rows with their ``block``. A row's place within its leaf is drawn from its id."""
+        sizes, starts = self.leaf_sizes, np.cumsum(self.leaf_sizes) - self.leaf_sizes
 
         def blocks(leaves: pa.Array, draws: pa.Array) -> pa.Array:
             leaf = leaves.to_numpy()
-            return pa.array((leaf_starts[leaf] + draws.to_numpy() % sizes[leaf]) // block_rows)
+            return pa.array((starts[leaf] + draws.to_numpy() % sizes[leaf]) // block_rows)
 
-        def stops(query: np.ndarray) -> list[tuple[int, list[int]]]:
+        block = F.arrow_udf(blocks, "BIGINT").asNondeterministic()
+        return self.rows.withColumn("block", block("leaf", F.xxhash64("vec_id")))
+
+    def _routed(self, queries: DataFrame, k: int, visits: int, block_rows: int) -> DataFrame:
+        """One row per query and ``block``, with the ``leaves`` that it visits there."""
+        shared, sizes = self.shared_tree, self.leaf_sizes.tolist()
+        starts = [0, *itertools.accumulate(sizes)]
+
+        def stops(tree: KMeansTree, query: np.ndarray) -> list[tuple[int, list[int]]]:
             by_block, n_rows = {}, 0
-            for n_visited, leaf in enumerate(KMeansTree(*shared.value).best_bins(query), 1):
-                if size := int(sizes[leaf]):
-                    n_rows, start = n_rows + size, int(leaf_starts[leaf])
-                    for block in range(start // block_rows, (start + size - 1) // block_rows + 1):
-                        by_block.setdefault(block, []).append(leaf)
+            for n_visited, leaf in enumerate(tree.best_bins(query), 1):
+                first, last = starts[leaf] // block_rows, (starts[leaf + 1] - 1) // block_rows
+                for block in range(first, last + 1) if sizes[leaf] else ():
+                    by_block.setdefault(block, []).append(leaf)
+                n_rows += sizes[leaf]
                 if n_visited >= visits and n_rows > k:
                     break
             return list(by_block.items())
 
         def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tree = KMeansTree(*shared.value)
             for embeddings in batches:
-                yield from (pa.array([stops(query)], _STOPS) for query in _matrix(embeddings))
+                yield from (pa.array([stops(tree, query)], _STOPS) for query in _matrix(embeddings))
 
-        queries, seen = measure(queries, n=F.count("*"))
-        n_batches = max(math.ceil(seen.n / most), 1)
         routes = F.arrow_udf(route, "ARRAY<STRUCT<block: BIGINT, leaves: ARRAY<BIGINT>>>")
-        travelling = queries.select(
-            F.col("vec_id").alias("query_id"),
-            "embedding",
-            F.pmod(F.xxhash64("vec_id"), n_batches).cast("int").alias("batch"),
-            F.inline(routes.asNondeterministic()("embedding")),
-        )
-        placed = self.rows.select(
-            "*", F.arrow_udf(blocks, "BIGINT")("leaf", F.xxhash64("vec_id")).alias("block")
-        ).withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
-        found = (
-            travelling.groupBy("block", "batch")
-            .cogroup(placed.groupBy("block", "batch"))
-            .applyInArrow(
-                lambda asking, rows: _search_block(asking, rows, k),
-                "query_id BIGINT, vec_id BIGINT, leaf BIGINT, score DOUBLE",
-            )
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf")
-        return ranked.where(F.col("rank") <= k)
+        own_stops = F.inline(routes.asNondeterministic()("embedding"))
+        return queries.select(F.col("vec_id").alias("query_id"), "embedding", own_stops)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -187,7 +207,8 @@ def _search_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     if not (queries.num_rows and rows.num_rows):
         return _FOUND.empty_table()
     rows = rows.sort_by([("leaf", "ascending"), ("vec_id", "ascending")])
-    ids, leaves, vectors = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy(), _matrix(rows["embedding"])
+    ids, leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
+    vectors = _matrix(rows["embedding"])
     largest_square = np.square(vectors).sum(axis=1).max()
     found = []
     for batch in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
@@ -201,7 +222,8 @@ def _search_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
                 near = near[own[near] <= np.partition(own[near], k - 1)[k - 1] + slack]
             scores = np.sqrt(np.square(vectors[near] - query).sum(axis=1))
             best = np.lexsort((ids[near], scores))[:k]
-            found.append((np.full(len(best), query_id), ids[near[best]], leaves[near[best]], scores[best]))
+            near, scores = near[best], scores[best]
+            found.append((np.full(len(near), query_id), ids[near], leaves[near], scores))
     return pa.table(list(map(np.concatenate, zip(*found))), _FOUND)
 
 
