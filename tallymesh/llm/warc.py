@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymesh.llm.frames import let, one_row_per_key, settle
-from tallymesh.llm.warc_format import CRLF, read_records, write_records
+from tallymesh.llm.warc_format import CRLF, FILE_BYTES, read_records, write_records
 from tallymesh.plans.joins import HotKeys, with_hot_keys
 from tallymesh.sources.files import require_separate
 
@@ -27,7 +27,11 @@ _HTTP_HEAD = CRLF.join(
 
 
 def archive_pages(
-    pages: DataFrame, path: str, min_bytes: int = 0, captured_at: datetime | None = None
+    pages: DataFrame,
+    path: str,
+    min_bytes: int = 0,
+    captured_at: datetime | None = None,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write one record per row of ``page_id, url, html`` to the folder ``path``.
 
@@ -46,7 +50,7 @@ def archive_pages(
         F.format_string(_HTTP_HEAD, F.length(payload)).cast("binary").alias("http_head"),
         payload.alias("payload"),
     )
-    _write_deduplicated(captures, path, min_bytes)
+    write_records(_deduplicated(captures, min_bytes), path, file_bytes)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +63,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     field = F.col("headers").getItem
     failure = F.raise_error(F.format_string("%s is damaged: %s", "file", "error"))
     is_capture = field("warc-type").isin("response", "revisit")
-    records = read_records(spark, path).where(F.when(F.isnull("error"), is_capture).otherwise(failure))
+    wanted = F.when(F.isnull("error"), is_capture).otherwise(failure)
+    records = read_records(spark, path).where(wanted)
     # The first blank line is searched and counted in bytes, so the payload may be any binary.
     head = F.substring_index(F.col("block").cast("string"), CRLF * 2, 1)
     is_http = field("content-type").startswith("application/http")
@@ -103,7 +108,9 @@ def resolve_revisits(records: DataFrame, with_payloads: bool = False) -> DataFra
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
-def deduplicate_archives(spark: SparkSession, source: str, target: str, min_bytes: int = 0) -> None:
+def deduplicate_archives(
+    spark: SparkSession, source: str, target: str, min_bytes: int = 0, file_bytes: int = FILE_BYTES
+) -> None:
     """Rewrite the captures below ``source`` with fresh WARC headers, storing each payload once.
 
     URLs, dates and HTTP headers are kept, and other kinds of records are left behind. A revisit
@@ -113,10 +120,11 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, min_byte
     resolved = resolve_revisits(read_archives(spark, source), with_payloads=True)
     failure = F.raise_error(F.format_string("The revisit %s has no response.", "record_id"))
     captures = resolved.withColumn("payload", F.coalesce("payload", failure))
-    _write_deduplicated(captures, target, min_bytes)
+    write_records(_deduplicated(captures, min_bytes), target, file_bytes)
 
 
-def _write_deduplicated(captures: DataFrame, path: str, min_bytes: int) -> None:
+def _deduplicated(captures: DataFrame, min_bytes: int) -> DataFrame:
+    """One record per capture. Revisits are made from headers alone."""
     described = ["page_id", "url", "date", "http_head", "digest"]
     captures = captures.withColumn("digest", _digest("payload")).select(*described, "payload")
     captures = captures.withColumn("capture", F.md5(F.to_json(F.struct(*described))))
@@ -140,11 +148,8 @@ def _write_deduplicated(captures: DataFrame, path: str, min_bytes: int) -> None:
         "WARC-Refers-To-Date": F.col("original.date"),
         "WARC-Truncated": F.lit("length"),
     }
-    write_records(
-        _records(responses, "response", F.concat("http_head", "payload"), {}).union(
-            _records(revisits, "revisit", F.col("http_head"), references)
-        ),
-        path,
+    return _records(responses, "response", F.concat("http_head", "payload"), {}).union(
+        _records(revisits, "revisit", F.col("http_head"), references)
     )
 
 

@@ -6,16 +6,17 @@ Records are rows of ``headers``, a map from field name to value, and ``block``,
 import gzip
 import io
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymesh.llm.texts import use_small_batches
+from tallymesh.llm.texts import runs, use_small_batches
 from tallymesh.sources.filesystem import FileSystem, replacing
 
 CRLF = "\r\n"
+FILE_BYTES = 32 << 20
 
 _RECORD_END = b"\r\n\r\n"
 _RECORDS = "file STRING, headers MAP<STRING, STRING>, block BINARY, error STRING"
@@ -24,7 +25,7 @@ _ROWS_PER_FILE = 32
 _BATCH_BYTES = 1 << 22
 
 
-def write_records(records: DataFrame, path: str, file_bytes: int = 32 << 20) -> None:
+def write_records(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Write records to ``*.warc.gz`` files of about ``file_bytes``, in place of an earlier folder.
 
     Null fields are left out, line breaks in values are percent-encoded, and ``Content-Length`` is
@@ -37,7 +38,7 @@ def write_records(records: DataFrame, path: str, file_bytes: int = 32 << 20) ->
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = (_gzipped(record) for batch in batches for record in batch[0].to_pylist())
-        for run in _runs(members, len, file_bytes // _ROWS_PER_FILE):
+        for run in runs(members, len, file_bytes // _ROWS_PER_FILE):
             yield pa.record_batch({"members": [b"".join(run)[:-1]]})
 
     rows = records.select(_serialized()).mapInArrow(compress, "members BINARY")
@@ -61,8 +62,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                rows = _parse_file(file, content.as_py())
-                for run in _runs(rows, lambda row: 1024 + len(row[2] or b""), _BATCH_BYTES):
+                rows = _parse_file(file, content.as_buffer())
+                for run in runs(rows, lambda row: 1024 + len(row[2] or b""), _BATCH_BYTES):
                     columns = list(map(pa.array, zip(*run), _ARROW_TYPES))
                     yield pa.record_batch(columns, ["file", "headers", "block", "error"])
 
@@ -95,22 +96,9 @@ def _gzipped(record: bytes) -> bytes:
     return b"".join(zlib.compress(part, level=3, wbits=31) for part in parts)
 
 
-def _runs(items: Iterator, size_of: Callable, size: int) -> Iterator[list]:
-    """Consecutive items in lists that end once they reach a size."""
-    run, total = [], 0
-    for item in items:
-        run.append(item)
-        total += size_of(item)
-        if total >= size:
-            yield run
-            run, total = [], 0
-    if run:
-        yield run
-
-
-def _parse_file(file: str, content: bytes) -> Iterator[tuple]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
+def _parse_file(file: str, content: pa.Buffer) -> Iterator[tuple]:
+    stream = io.BufferedReader(pa.BufferReader(content))
+    if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         while version := stream.readline():

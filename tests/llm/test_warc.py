@@ -43,7 +43,8 @@ def members(folder):
 
 
 def record(fields, block):
-    return f"WARC/1.0\r\n{fields}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\n{fields}\r\nContent-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +61,8 @@ def test_every_page_comes_back_and_revisits_name_the_largest_id(cramped, archive
     for page_id, _, html in sorted(ROWS, key=lambda row: -1 if row[0] is None else row[0])[::-1]:
         payload = (html or "").encode()
         kind = "revisit" if payload in original else "response"
-        expected.append((page_id, payload, len(payload), digest(payload), kind, original.get(payload)))
+        described = payload, len(payload), digest(payload)
+        expected.append((page_id, *described, kind, original.get(payload)))
         original.setdefault(payload, page_id)
     columns = "page_id", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"
     assert_same_rows(resolved.select(*columns), expected)
@@ -99,8 +101,9 @@ def test_foreign_archives_with_binary_payloads_are_deduplicated(spark, tmp_path)
     capture = "warc-type: response\r\nContent-Type:\r\n application/http\r\nWARC-Target-URI: "
     source, target = tmp_path / "in", str(tmp_path / "out")
     source.mkdir()
-    (source / "a.warc").write_bytes(record("WARC-Type: warcinfo", b"") + record(capture + "a", head + payload))
-    (source / "b.warc.gz").write_bytes(gzip.compress(record(capture + "b", head + payload)))
+    first, second = (record(capture + url, head + payload) for url in "ab")
+    (source / "a.warc").write_bytes(record("WARC-Type: warcinfo", b"") + first)
+    (source / "b.warc.gz").write_bytes(gzip.compress(second))
     deduplicate_archives(spark, str(source), target)
     rows = resolve_revisits(read_archives(spark, target), with_payloads=True).collect()
     assert sorted(row.record_type for row in rows) == ["response", "revisit"]
@@ -115,10 +118,11 @@ def test_files_are_bounded_and_a_very_long_record_survives(spark, tmp_path):
     records = frame(spark, RECORDS, [({"A": "b"}, block) for block in blocks]).coalesce(1)
     write_records(records, str(tmp_path), file_bytes=64_000)
     assert max(file.stat().st_size for file in tmp_path.glob("*.warc.gz")) < 128_000
-    assert sorted(row.block for row in read_records(spark, str(tmp_path)).collect()) == sorted(blocks)
+    read_back = read_records(spark, str(tmp_path)).collect()
+    assert sorted(row.block for row in read_back) == sorted(blocks)
 
 
-@pytest.mark.parametrize("damage", [b"junk\r\n", b"WARC/1.0\r\n\r\n", record("A: b", b"cut off")[:-8]])
+@pytest.mark.parametrize("damage", [b"junk", b"WARC/1.0\r\n\r\n", record("A: b", b"cut off")[:-8]])
 def test_a_damaged_file_is_reported(spark, tmp_path, damage):
     # The damage is made up for the test.
     (tmp_path / "a.warc").write_bytes(record("WARC-Type: response", b"fine") + damage)
