@@ -29,7 +29,7 @@ from tallymesh.llm.texts import (
     without_spans,
 )
 from tallymesh.plans.running import with_running_total
-from tallymesh.plans.scratch import materialize, measure
+from tallymesh.plans.scratch import materialize, measure, release
 
 # Lowers A-Z and turns all other ASCII but letters and digits into spaces.
 _NORMAL = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
@@ -89,12 +89,14 @@ def _scanned(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[
     """The documents with a column of their hits, and its name."""
     spark, name = docs.sparkSession, unused_name(docs)
     scanned = docs.withColumn(name, F.lit(None).cast(f"STRUCT<{_HITS}>"))
+    stored = scanned
     for number, items in enumerate(_parts(benchmark)):
         if number:
-            scanned = materialize(scanned)
+            spent, stored = stored, materialize(scanned)
+            release(spent)
         index = spark.sparkContext.broadcast(_index(items, window_words))
         hits = map_texts(spark, partial(_scan, index), _HITS, F.col(name))
-        scanned = scanned.withColumn(name, hits)
+        scanned = stored.withColumn(name, hits)
     return scanned, name
 
 
@@ -118,7 +120,7 @@ def _parts(benchmark: DataFrame) -> Iterator[pa.Table]:
 
 
 def _index(items: pa.Table, window_words: int) -> SimpleNamespace:
-    """The items' distinct windows in the order of their hashes, each with the items that have it."""
+    """The distinct windows in the order of their hashes, each with the items that have it."""
     plain = [b" ".join(text.translate(_NORMAL).split()) for text in items["text"].to_pylist()]
     words = Words(Texts.of(pa.array(plain, pa.large_binary())))
     size_of_item = np.minimum(words.counts, window_words)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymesh import settings
+from tallymesh.functions.numbers import uniform
 from tallymesh.plans.scratch import materialize
 
 WHITESPACE = " \t\n\v\f\r"
@@ -63,18 +64,19 @@ def one_row_per_key(df: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     return numbered.where(F.col(copy) == 1).join(wanted.toDF(name), name, "semi").drop(name, copy)
 
 
-def bounded_sample(df: DataFrame, size: int, *keys: Column | str) -> DataFrame:
-    """The ``size`` rows whose ``keys`` hash lowest, whatever the partitioning; all, if fewer.
+def bounded_sample(df: DataFrame, size: int, key: Column | str, *columns: Column) -> DataFrame:
+    """The ``size`` rows whose ``key`` hashes lowest, whatever the partitioning; all, if fewer.
 
-    Rows that have no real chance are filtered out first, so tasks pass on few rows between them.
+    Rows that have no real chance are filtered out first, and the others are reduced to the
+    ``columns`` if any are given, so tasks pass on little between them.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
-    share = (2 * size + 100) / max(df.count(), 1)
-    return df.where(draw < share).orderBy(draw).limit(size)
+    name, share = unused_name(df), (2 * size + 100) / max(df.count(), 1)
+    hopeful = df.where(uniform(key) < share).select(*(columns or ["*"]), uniform(key).alias(name))
+    return hopeful.orderBy(name).limit(size).drop(name)
 
 
 def settle(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` and release its shuffle files at once, as the table now stands for them."""
+    """Materialize ``df`` and free its shuffle files at once, as the table now stands for them."""
     with settings.unless_set(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(df)
 

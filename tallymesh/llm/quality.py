@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh.llm.frames import bounded_sample, document_key, settle, unused_name
+from tallymesh.llm.frames import bounded_sample, document_key, unused_name
 from tallymesh.llm.label_model import LabelModel, fit_label_model, logit, sigmoid
 from tallymesh.llm.labellers import ABSTAIN, LABELLERS, mean_by_text, votes, word_traits
 from tallymesh.llm.texts import Texts, Words, map_texts, mix, struct_array
@@ -49,8 +49,8 @@ def train_quality_model(docs: DataFrame, max_examples: int = 5000) -> QualityMod
     patterns = np.frombuffer(b"".join(ballot for ballot, _ in tally), np.int8)
     labels = fit_label_model(patterns.reshape(-1, len(LABELLERS)), np.array([n for _, n in tally]))
 
-    sample = settle(bounded_sample(docs.select("doc_id", "text"), max_examples, document_key()))
-    examples = sample.select(map_texts(spark, partial(_examples, labels), _EXAMPLE).alias("example"))
+    example = map_texts(spark, partial(_examples, labels), _EXAMPLE).alias("example")
+    examples = bounded_sample(docs, max_examples, document_key(), example)
     table = examples.select("example.*").where(F.col("label").isNotNull()).toArrow()
     return QualityModel(labels, _fit_weights(table, _intercept(labels)))
 
@@ -135,7 +135,7 @@ def _fit_weights(examples: pa.Table, intercept: float) -> np.ndarray:
     curvature = np.square(shares).sum(dtype=float) / len(labels) / 4 + _L2_PENALTY
     for step in range(_STEPS):
         errors = sigmoid(intercept + np.add.reduceat(ahead[features] * shares, first)) - labels
-        gradient = np.bincount(features, np.repeat(errors, sizes) * shares, N_FEATURES) / len(labels)
+        gradient = np.bincount(features, np.repeat(errors / len(rows), sizes) * shares, N_FEATURES)
         previous, weights = weights, ahead - (gradient + _L2_PENALTY * ahead) / curvature
         ahead = weights + step / (step + 3) * (weights - previous)
     return weights

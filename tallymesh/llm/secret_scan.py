@@ -75,10 +75,8 @@ def redact_secrets(found: DataFrame, mask: str = "[SECRET]") -> DataFrame:
             F.arrays_zip(starts.alias("start"), ends.alias("end")),
             lambda gap, i: (gap.start < gap.end) | (i == 0) | (i == F.size(spans)),
         )
-        kept = F.transform(
-            gaps, lambda gap: F.array_join(F.slice(characters, gap.start + 1, gap.end - gap.start), "")
-        )
-        return F.array_join(kept, mask)
+        kept = F.transform(gaps, lambda at: F.slice(characters, at.start + 1, at.end - at.start))
+        return F.array_join(F.transform(kept, lambda gap: F.array_join(gap, "")), mask)
 
     redacted = F.when(F.size(spans) > 0, let(F.split("text", ""), redact)).otherwise(F.col("text"))
     return found.withColumn("text", redacted)
@@ -100,11 +98,12 @@ def train_secret_model(samples: DataFrame) -> list[float]:
         "is_random", F.explode_outer(_transitions(F.col("token"))).alias("step")
     )
     # At most two rows per pair of states.
-    tally = steps.groupBy("is_random", "step").count().collect()
-    counts = [Counter({step: n for label, step, n in tally if label == own}) for own in (True, False)]
+    counts = Counter(), Counter()
+    for is_random, step, n in steps.groupBy("is_random", "step").count().collect():
+        counts[is_random][step] = n
     if not all(counts):
         return [0.0] * _N_STATES**2
-    return [random - ordinary for random, ordinary in zip(*map(_log_chances, counts))]
+    return [random - ordinary for ordinary, random in zip(*map(_log_chances, counts))]
 
 
 def labelled_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
@@ -144,11 +143,10 @@ def labelled_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
         F.left(base64, F.lit(40)),
         F.left(F.translate(base64, "+/", "-_"), F.lit(32)),
         F.left(F.upper(F.translate(base64, "+/=", "")), F.lit(20)),
-        F.left(F.lower(F.conv(F.left(digest, F.lit(16)), 16, 36)), F.lit(20)),
+        F.lower(F.conv(F.left(digest, F.lit(16)), 16, 36)),
     )
-    labelled = ((word, False), (ordinary, False), (random, True))
-    rows = (F.struct(token.alias("token"), F.lit(own).alias("is_random")) for token, own in labelled)
-    return pairs.where(word.isNotNull()).select(F.inline(F.array(*rows)))
+    rows = F.stack(F.lit(3), word, F.lit(False), ordinary, F.lit(False), random, F.lit(True))
+    return pairs.where(word.isNotNull()).select(rows.alias("token", "is_random"))
 
 
 def _one_of(seed: Column, *choices: Column) -> Column:

@@ -51,12 +51,12 @@ def test_every_short_text_is_cut_as_the_pattern_cuts_it(tables):
     assert pieces(tables, texts) == [piece for text in texts for piece in find(text)]
 
 
-@pytest.mark.parametrize(("kind", "members"), [(r"\p{L}", "asrel"), (r"\p{N}", "1"), (r"\s", " \n")])
-def test_all_code_points_have_the_class_that_tiktoken_gives_them(tables, kind, members):
+@pytest.mark.parametrize(("kind", "samples"), [(r"\pL", "asrel"), (r"\pN", "1"), (r"\s", " \n")])
+def test_all_code_points_have_the_class_that_tiktoken_gives_them(tables, kind, samples):
     points = [point for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF]
     matched = bytes(library(BYTES, kind).encode_ordinary("".join(map(chr, points)))).decode()
     functions = tables.functions.tolist()
-    own = {functions[ord(member)] for member in members}
+    own = {functions[ord(sample)] for sample in samples}
     assert [point for point in points if functions[point] in own] == list(map(ord, matched))
 
 

@@ -68,7 +68,8 @@ def test_prose_with_unfamiliar_words_is_kept(spark, model):
 
 @pytest.mark.parametrize("training", [ODD_ROWS, []])
 def test_odd_rows_get_a_score_and_blank_ones_the_lowest(spark, training):
-    scored = score_quality(documents(spark, ODD_ROWS), train_quality_model(documents(spark, training)))
+    fitted = train_quality_model(documents(spark, training))
+    scored = score_quality(documents(spark, ODD_ROWS), fitted)
     rows = checked_rows(scored, "doc_id", "text", "quality")
     assert_same_rows([row[:2] for row in rows], ODD_ROWS)
     assert all(0 < score <= 1 if (text or "").strip() else score == 0 for _, text, score in rows)

@@ -126,7 +126,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, results, folders
     assert_same_rows(stripped, [(row[0], row[3]) for row in test_lines.brute_force(good, 10)])
     groups = test_simhash.groups_within([test_simhash.fingerprint(t) for _, t in stripped], 2)
     assert len(unique) == len(set(groups.values())) < len(stripped)
-    judged = test_decontamination.brute_force(unique, stored(folder, "benchmark", "item_id", "text"))
+    items = stored(folder, "benchmark", "item_id", "text")
+    judged = test_decontamination.brute_force(unique, items)
     assert_same_rows(clean, [row for row, verdict in zip(unique, judged) if not verdict[-1]])
     encode = library(queries.multilingual_ranks()).encode_ordinary
     assert_same_rows(

@@ -75,7 +75,7 @@ def test_the_rules_find_what_their_patterns_do(spark, model):
 @pytest.mark.parametrize("letters", [string.ascii_letters, string.ascii_uppercase, "abcdef"])
 def test_random_keys_that_no_rule_knows_are_found(spark, model, letters):
     rng = random.Random(10)
-    keys = ["".join(rng.choices(letters + string.digits, k=rng.randint(20, 31))) for _ in range(300)]
+    keys = ["".join(rng.choices(letters + string.digits, k=20 + n % 12)) for n in range(300)]
     assert share_flagged(spark, model, keys) >= 0.97
 
 
@@ -106,4 +106,5 @@ def test_overlapping_secrets_are_redacted_once(spark, model):
     key = "0123456789abcdef" * 2
     rows = [(1, f"é token={key} and {key}."), (2, key), (3, "nothing"), (4, None)]
     redacted = redact_secrets(find_secrets(documents(spark, rows), model), "#")
-    assert_same_rows(checked_rows(redacted, "doc_id", "text"), [(1, "é # and #."), (2, "#"), *rows[2:]])
+    expected = [(1, "é # and #."), (2, "#"), *rows[2:]]
+    assert_same_rows(checked_rows(redacted, "doc_id", "text"), expected)

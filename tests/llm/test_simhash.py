@@ -76,7 +76,7 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus):
 def test_links_connect_what_all_close_pairs_would(spark, max_distance):
     rng = random.Random(max_distance)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(6))]
-    flips = (sum(1 << bit for bit in rng.sample(range(50, 64), rng.randrange(6))) for _ in range(80))
+    flips = (sum(1 << i for i in rng.sample(range(50, 64), rng.randrange(6))) for _ in range(80))
     prints = {signed(rng.choice(centres) ^ flip) for flip in flips}
     links = tuples(ball_links(frame(spark, "fingerprint BIGINT", zip(prints)), max_distance))
     assert all(distance(*link) <= max_distance for link in links)
