@@ -3,14 +3,15 @@
 import base64
 import heapq
 from array import array
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.llm.frames import with_fields
@@ -24,7 +25,7 @@ MAX_TOKENS = 1 << 20
 
 _CACHED_PIECES = 400_000
 _CACHED_PIECE_BYTES = 48
-_ENCODED = "token_ids ARRAY<INT>, token_offsets ARRAY<INT>"
+_COLUMN_TYPES = {"token_ids": "ARRAY<INT>", "token_offsets": "ARRAY<INT>", "decoded": "BINARY"}
 
 
 def load_ranks(path: str) -> Ranks:
@@ -34,19 +35,25 @@ def load_ranks(path: str) -> Ranks:
         return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-def encode_texts(docs: DataFrame, ranks: Ranks) -> DataFrame:
-    """Add the ``token_ids`` of each whole ``text`` and their ``token_offsets`` in its UTF-8 bytes.
+def encode_texts(
+    docs: DataFrame, ranks: Ranks, columns: Sequence[str] = ("token_ids", "token_offsets")
+) -> DataFrame:
+    """Encode each whole ``text``, and add the named ``columns``.
 
-    A token's id is its rank. Pieces are cut as :mod:`tallymesh.llm.pretokenizer` says, and no
-    token is special. A null or empty text has no tokens, and malformed UTF-8 is read as U+FFFD.
-    Each row is encoded by itself, with no shuffle. A piece of n bytes takes n log n steps.
+    ``token_ids`` are the tokens' ranks, ``token_offsets`` are where they start in the text's UTF-8
+    bytes, and ``decoded`` is what :func:`decode_tokens` makes of the ids, without a second pass.
+
+    Pieces are cut as :mod:`tallymesh.llm.pretokenizer` says, and no token is special. A null or
+    empty text has no tokens, and malformed UTF-8 is read as U+FFFD. Each row is encoded by itself,
+    with no shuffle. A piece of n bytes takes n log n steps.
     """
-    spark = docs.sparkSession
-    sizes = np.array([len(token) for token in _tokens(ranks)], np.int64)
-    model = SimpleNamespace(ranks=ranks, sizes=sizes, tables=build_tables())
+    spark, vocabulary = docs.sparkSession, _vocabulary(ranks)
+    sizes = pc.binary_length(vocabulary).fill_null(0).to_numpy()
+    model = SimpleNamespace(ranks=ranks, vocabulary=vocabulary, sizes=sizes, tables=build_tables())
     # Every task gets a cache of its own, as a copy of this empty one.
-    encode = partial(_encode, spark.sparkContext.broadcast(model), {})
-    return with_fields(docs, map_texts(spark, encode, _ENCODED, piece_bytes=1 << 21))
+    encode = partial(_encode, spark.sparkContext.broadcast(model), columns, {})
+    schema = ", ".join(f"{name} {_COLUMN_TYPES[name]}" for name in columns)
+    return with_fields(docs, map_texts(spark, encode, schema, piece_bytes=1 << 21))
 
 
 def decode_tokens(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -56,16 +63,10 @@ def decode_tokens(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """
     spark = encoded.sparkSession
     use_small_batches(spark)
-    shared = spark.sparkContext.broadcast(_tokens(ranks))
+    shared = spark.sparkContext.broadcast(_vocabulary(ranks))
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = pa.array([token or None for token in shared.value], pa.binary())
-        for ids in batches:
-            tokens = vocabulary.take(ids.flatten())
-            if tokens.null_count > ids.flatten().null_count:
-                raise IndexError("A token id is not in the table of ranks.")
-            joined, first_token = Texts.of(tokens.fill_null(b"")), ids.offsets.to_numpy()
-            yield _slices(joined.raw, joined.bounds[first_token - first_token[0]])
+    def decode(ids: pa.Array) -> pa.Array:
+        return _decode(shared.value, ids)
 
     ids = F.coalesce("token_ids", F.array().cast("array<int>"))
     return encoded.withColumn("decoded", F.arrow_udf(decode, "BINARY")(ids))
@@ -78,7 +79,7 @@ def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
     n, rank_of = len(piece), ranks.get
     # For the part that starts at a byte: where it ends, or -1 if merged away, and the part before.
     ends, previous = [*range(1, n + 1), -1], list(range(-1, n))
-    pairs = [(rank, i, i + 2) for i in range(n - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
+    pairs = [(ranks[two], i, i + 2) for i in range(n - 1) if (two := piece[i : i + 2]) in ranks]
     heapq.heapify(pairs)
     while pairs:
         _, start, end = heapq.heappop(pairs)
@@ -93,19 +94,19 @@ def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(ends) if end > 0]
 
 
-def _tokens(ranks: Ranks) -> list[bytes]:
-    """The token of each id; empty where an id is unused."""
+def _vocabulary(ranks: Ranks) -> pa.BinaryArray:
+    """The token of each id; null where an id is unused."""
     if not all(bytes([byte]) in ranks for byte in range(256)):
         raise ValueError("The table needs a rank for each of the 256 single bytes.")
     if not 0 <= min(ranks.values()) <= max(ranks.values()) < MAX_TOKENS:
         raise ValueError(f"Ranks must be from 0 to {MAX_TOKENS - 1}.")
-    tokens = [b""] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    return tokens
+    tokens = {rank: token for token, rank in ranks.items()}
+    return pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
 
 
-def _encode(shared: Broadcast, cache: dict[bytes, bytes], texts: Texts) -> pa.StructArray:
+def _encode(
+    shared: Broadcast, columns: Sequence[str], cache: dict[bytes, bytes], texts: Texts
+) -> pa.StructArray:
     model = shared.value
 
     def merged(piece: bytes) -> bytes:
@@ -122,11 +123,21 @@ def _encode(shared: Broadcast, cache: dict[bytes, bytes], texts: Texts) -> pa.St
     sizes = model.sizes.take(ids)
     starts = np.cumsum(sizes) - sizes
     first_token = np.searchsorted(starts, texts.bounds).astype(np.int32)
-    offsets = starts - np.repeat(texts.bounds[:-1], np.diff(first_token))
-    return struct_array(
-        token_ids=pa.ListArray.from_arrays(first_token, ids),
-        token_offsets=pa.ListArray.from_arrays(first_token, offsets.astype(np.int32)),
-    )
+    made = {"token_ids": pa.ListArray.from_arrays(first_token, ids)}
+    if "token_offsets" in columns:
+        offsets = starts - np.repeat(texts.bounds[:-1], np.diff(first_token))
+        made["token_offsets"] = pa.ListArray.from_arrays(first_token, offsets.astype(np.int32))
+    if "decoded" in columns:
+        made["decoded"] = _decode(model.vocabulary, made["token_ids"])
+    return struct_array(**{name: made[name] for name in columns})
+
+
+def _decode(vocabulary: pa.BinaryArray, ids: pa.ListArray) -> pa.BinaryArray:
+    tokens = vocabulary.take(ids.flatten())
+    if tokens.null_count > ids.flatten().null_count:
+        raise IndexError("A token id is not in the table of ranks.")
+    joined, first_token = Texts.of(tokens.fill_null(b"")), ids.offsets.to_numpy()
+    return _slices(joined.raw, joined.bounds[first_token - first_token[0]])
 
 
 def _slices(raw: bytes, bounds: np.ndarray) -> pa.BinaryArray:

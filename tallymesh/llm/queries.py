@@ -73,9 +73,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of tokens and digests of their ids and of what these decode to."""
-    ranks = multilingual_ranks()
-    encoded = bpe.encode_texts(load_corpus_table(spark, data_dir, "documents"), ranks)
-    return bpe.decode_tokens(encoded, ranks).select(
+    docs = load_corpus_table(spark, data_dir, "documents")
+    return bpe.encode_texts(docs, multilingual_ranks(), ["token_ids", "decoded"]).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), ",")).alias("ids_sha256"),
@@ -118,7 +117,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many of its lines are in ten documents or more, and a digest of the rest."""
+    """Per document, how many lines are in ten documents or more, and a digest of the rest."""
     return dedup_lines(load_corpus_table(spark, data_dir, "documents")).select(
         "doc_id", "n_lines", "n_dropped", _sha256(F.col("kept_text")).alias("kept_sha256")
     )
