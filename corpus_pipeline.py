@@ -8,13 +8,14 @@ ones included. An empty table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymesh.llm.bpe import decode_tokens, encode_texts
+from tallymesh.llm.bpe import encode_texts
 from tallymesh.llm.decontamination import drop_contaminated
 from tallymesh.llm.frames import settle, whole_text
 from tallymesh.llm.lines import drop_common_lines
 from tallymesh.llm.quality import drop_low_quality, train_quality_model
 from tallymesh.llm.queries import load_corpus_table, multilingual_ranks
 from tallymesh.llm.simhash import drop_near_copies
+from tallymesh.plans.scratch import release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +41,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row its ``token_ids``, and whether they decode to its text. Null has no tokens."""
-    ranks = multilingual_ranks()
-    return decode_tokens(encode_texts(docs, ranks), ranks).select(
+    return encode_texts(docs, multilingual_ranks(), ["token_ids", "decoded"]).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
@@ -62,5 +62,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each one's result for the next."""
     docs = load_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        given, docs = docs, settle(stage(spark, docs, sf_dir))
+        release(given)
     return docs
