@@ -185,7 +185,9 @@ class VectorIndex:
 
         routes = F.arrow_udf(route, "ARRAY<STRUCT<block: BIGINT, leaves: ARRAY<BIGINT>>>")
         own_stops = F.inline(routes.asNondeterministic()("embedding"))
-        return queries.select(F.col("vec_id").alias("query_id"), "embedding", own_stops)
+        # A traversal costs far more than its query's bytes, so tasks are not merged by input size.
+        spread = queries.repartition(settings.shuffle_partitions(queries.sparkSession), "vec_id")
+        return spread.select(F.col("vec_id").alias("query_id"), "embedding", own_stops)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
