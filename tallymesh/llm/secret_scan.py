@@ -115,7 +115,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     """
     sample = bounded_sample(docs.select("doc_id", "text"), max_documents, document_key())
     prose = F.regexp_replace(whole_text(), f"{_HEX}|{_ACCESS_KEY}|{_ASSIGNMENT}", " ")
-    words = F.regexp_extract_all(prose, F.lit("[A-Za-z0-9]+"), 0)
+    words = F.regexp_extract_all(prose, F.lit(f"{_TOKEN}+"), 0)
     neighbours = let(
         words, lambda own: F.transform(own, lambda word, i: F.array(word, F.get(own, i + 1)))
     )
@@ -134,6 +134,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
         F.concat_ws("", F.lower(word), F.initcap(following)),
         F.concat_ws("", F.initcap(word), F.initcap(following)),
         F.concat_ws("-", word, following, F.pmod(F.hash(word), 100)),
+        F.concat_ws("", F.lit("-----"), word, F.lit("__"), following, F.lit("_000")),
         F.concat_ws("/", word, F.pmod(F.hash(word), 10_000), following),
         F.concat_ws("", word, F.pmod(F.hash(word), 100), F.lit("_"), following),
     )
