@@ -9,9 +9,9 @@ ranked AS (
 )
 SELECT page_id, strlen(html) AS payload_bytes,
        array_to_string([
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
-               1 + ((('0x' || substr(sha1, 1 + 10 * (i // 8), 10))::BIGINT >> (35 - 5 * (i % 8))) & 31)
-           ] FOR i IN range(32)
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + (
+               (('0x' || substr(sha1, 1 + 10 * (i // 8), 10))::BIGINT >> (35 - 5 * (i % 8))) & 31
+           )] FOR i IN range(32)
        ], '') AS payload_digest,
        if(is_revisit, 'revisit', 'response') AS record_type,
        if(is_revisit, original, NULL) AS refers_to
@@ -24,9 +24,12 @@ WITH texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT true AS is_doc, doc_id, text FROM documents
-          UNION ALL BY NAME SELECT false AS is_doc, item_id::VARCHAR AS item_id, text FROM benchmark)
+          UNION ALL BY NAME
+          SELECT false AS is_doc, item_id::VARCHAR AS item_id, text FROM benchmark)
+),
+sizes AS (
+    SELECT DISTINCT least(len(words), 13) AS size FROM texts WHERE NOT is_doc AND words <> []
 ),
-sizes AS (SELECT DISTINCT least(len(words), 13) AS size FROM texts WHERE NOT is_doc AND words <> []),
 windows AS (
     SELECT is_doc, text_number, item_id, size, unnest(range(len(words) - size + 1)) AS start,
            unnest([array_to_string(words[i + 1:i + size], ' ')
@@ -60,11 +63,12 @@ places AS (
 ),
 judged AS (
     SELECT *, passage IS NOT NULL AND doc_id IS NOT NULL
-              AND rank() OVER (PARTITION BY passage ORDER BY doc_id NULLS LAST, start) > 1 AS repeats
+           AND rank() OVER (PARTITION BY passage ORDER BY doc_id NULLS LAST, start) > 1 AS repeats
     FROM places
 ),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY text_number ORDER BY start ROWS 19 PRECEDING) AS cut
+    SELECT *,
+           bool_or(repeats) OVER (PARTITION BY text_number ORDER BY start ROWS 19 PRECEDING) AS cut
     FROM judged
 ),
 kept AS (
@@ -89,8 +93,11 @@ lines AS (
     FROM (SELECT doc_id, text_number, version, unnest(lines) AS line,
                  unnest(range(len(lines))) AS place FROM texts)
 ),
-keys AS (SELECT key, key <> '' AND count(DISTINCT (doc_id, version)) >= 10 AS cut FROM lines GROUP BY key)
+keys AS (
+    SELECT key, key <> '' AND count(DISTINCT (doc_id, version)) >= 10 AS cut FROM lines GROUP BY key
+)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (cut) AS n_dropped,
-       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT cut), '')) AS kept_sha256
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT cut), ''))
+           AS kept_sha256
 FROM lines JOIN keys USING (key) GROUP BY doc_id, text_number
 """
