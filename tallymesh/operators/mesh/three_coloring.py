@@ -13,10 +13,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymesh import settings
 from tallymesh.operators.graph.components import connected_components
 from tallymesh.operators.mesh.coloring import color_triangles
 from tallymesh.operators.mesh.topology import SIDE, SharedSides, sides, valid_triangles
-from tallymesh.plans.joins import with_hot_keys
+from tallymesh.plans.joins import HotKeys, attach_summary
 from tallymesh.plans.scratch import materialize, measure, release
 
 _GAP = 3
@@ -28,16 +29,16 @@ _log = logging.getLogger(__name__)
 def mesh_three_coloring(mesh: DataFrame) -> DataFrame:
     """Per triangle, whether its patch is ``ordinary``, and a proper ``color``: 0 to 2 if it is."""
     triangles = valid_triangles(mesh).select(*_TRIANGLE)
-    marked = color_triangles(triangles).join(_in_other_patches(triangles), "tri_id", "left")
-    first_fit = materialize(marked.fillna({"ordinary": True}))
-    recolored = _close_gaps(first_fit.where("ordinary").drop("ordinary"))
+    marked = color_triangles(triangles).join(_in_patches(triangles), "tri_id", "left")
+    first_fit, seen = measure(marked.fillna({"ordinary": True}), n=F.count("*"))
+    recolored = _close_gaps(first_fit.where("ordinary").drop("ordinary"), seen.n)
     return first_fit.join(recolored.toDF("tri_id", "new_color"), "tri_id", "left").select(
         "tri_id", "ordinary", F.coalesce("new_color", "color").alias("color")
     )
 
 
-def _in_other_patches(triangles: DataFrame) -> DataFrame:
-    """Each ``tri_id`` whose patch is not ``ordinary``."""
+def _in_patches(triangles: DataFrame) -> DataFrame:
+    """Each ``tri_id`` with a neighbour, its ``component``, and if that is ``ordinary``."""
     links = materialize(
         SharedSides(triangles).links().groupBy("src", "dst").agg(F.max("n").alias("on_side"))
     )
@@ -55,24 +56,31 @@ def _in_other_patches(triangles: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.count("*").alias("n"), (~crowded & ~four_mutual).alias("ordinary"))
     )
-    others, large = with_hot_keys(patches.where("NOT ordinary"), ["component"], "n")
-    return large.join(components, others, ["component"]).selectExpr("id AS tri_id", "ordinary")
+    members = attach_summary(components, patches, ["component"], "n")
+    return members.selectExpr("id AS tri_id", "component", "ordinary")
 
 
-def _close_gaps(first_fit: DataFrame) -> DataFrame:
+def _close_gaps(mesh: DataFrame, n_triangles: int) -> DataFrame:
     """The final ``color`` of each ``tri_id`` that a gap passes through.
 
     Only these few triangles are shuffled and rewritten; the rest of the mesh is merely scanned.
+    Whenever most gaps have closed, a mesh that fills several tasks sheds its finished patches.
     """
     is_gap = F.col("color") == _GAP
-    visited, spent = first_fit.where(is_gap), ()
+    visited, spent, n_gaps_before = mesh.where(is_gap).drop("component"), (), 0
     for seed in itertools.count():
         visited, seen = measure(visited, n_gaps=F.count_if(is_gap))
         release(*spent)
         _log.info("%d triangles still need a fourth colour", seen.n_gaps)
         if not seen.n_gaps:
             break
-        current = first_fit.join(visited, "tri_id", "anti").unionByName(visited)
+        n_gaps_before = n_gaps_before or seen.n_gaps
+        is_large = n_triangles > settings.rows_per_task(mesh.sparkSession)
+        if is_large and 8 * seen.n_gaps <= n_gaps_before:
+            unfinished, left = measure(_around(visited.where(is_gap), mesh), n=F.count("*"))
+            release(mesh)
+            mesh, n_triangles, n_gaps_before = unfinished, left.n, seen.n_gaps
+        current = mesh.drop("component").join(visited, "tri_id", "anti").unionByName(visited)
         on_sides = sides(current, "*").drop("apex")
         beside_gaps = materialize(_beside(visited.where(is_gap), on_sides))
         changes = _without_conflicts(_moves(beside_gaps, on_sides, seed))
@@ -85,6 +93,12 @@ def _close_gaps(first_fit: DataFrame) -> DataFrame:
     return visited.select("tri_id", "color")
 
 
+def _around(gaps: DataFrame, mesh: DataFrame) -> DataFrame:
+    """The triangles of the patches that have a gap."""
+    patches = materialize(mesh.join(gaps, "tri_id", "semi").select("component").distinct())
+    return HotKeys.from_sample(mesh, ["component"]).join(mesh, patches, ["component"], "semi")
+
+
 def _beside(gaps: DataFrame, on_sides: DataFrame) -> DataFrame:
     """Each ``gap`` with each of its neighbours."""
     return (

@@ -6,9 +6,11 @@ import pytest
 
 from tallymesh.operators.mesh import coloring, three_coloring
 from tallymesh.plans.scratch import Progress
+from tallymesh.settings import ROWS_PER_TASK
 from tests.support import figures
 from tests.support.properties import assert_first_fit, assert_three_colored, mesh_neighbors
 from tests.support.rows import assert_same_rows, frame, tuples
+from tests.support.sessions import session_with
 
 
 @pytest.mark.parametrize("scattered", [False, True])
@@ -61,10 +63,11 @@ def test_a_dense_clump_takes_few_passes_that_leave_the_rest_of_the_mesh_alone(sp
         assert later.count() == earlier.where("color IS NULL").count()
 
 
-def test_closed_solids_get_three_colors(spark):
+@pytest.mark.parametrize("rows_per_task", ["250000", "500"])
+def test_closed_solids_get_three_colors(spark, rows_per_task):
     solids = [figures.double_pyramid(n) for n in (3, 4, 5, 7, 31, 100)]
     triangles = figures.mesh_rows(*solids, figures.sheet(12, 12), scattered=True)
-    mesh = frame(spark, "mesh", triangles)
+    mesh = frame(session_with(spark, {ROWS_PER_TASK: rows_per_task}), "mesh", triangles)
     assert coloring.color_triangles(mesh).where("color = 3").count() > 5
     colored = three_coloring.mesh_three_coloring(mesh)
     assert_three_colored(tuples(colored), mesh_neighbors(triangles))

@@ -127,3 +127,14 @@ def test_aggregations_scan_few_columns_once_and_combine_early(spark, name, n_shu
 def test_top_peers_are_cut_before_the_shuffle(spark):
     plan = plan_of(all_queries()["top_peers_per_source"](spark, data_dir("sf0.001")))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
+def test_only_a_scratch_table_itself_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    table = scratch.materialize(given)
+    folder = Path(urlparse(table.inputFiles()[0]).path).parent
+    scratch.release(given, table.select("*"))
+    assert given.count() == table.count() == 3
+    scratch.release(table)
+    assert not folder.exists()
