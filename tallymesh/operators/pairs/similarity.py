@@ -2,7 +2,8 @@
 
 Candidates come from MinHash bands (Broder 1997), and every candidate is then compared exactly, on
 all its destinations. A band made only of a source's most popular destinations is not used. So a
-resolver that everyone calls yields no candidates, yet counts in the similarity.
+resolver that everyone calls yields no candidates, yet counts in the similarity. Of sources with
+equal sets, only the first is searched, and stands for the others.
 """
 
 import math
@@ -32,22 +33,43 @@ def approx_similar_sources(
     A pair right at the threshold is missed with at most ``miss_chance``, a closer one far less.
     """
     contacts = materialize(address_links(flows).drop("n"))
-    sizes = contacts.groupBy("src").agg(F.count("*").alias("size"))
-    sizes, sweepers = with_hot_keys(sizes.where(F.col("size") >= min_targets), ["src"], "size")
-    ranked = _rarest_first(sweepers.join(contacts, sizes, ["src"]), contacts, sweepers)
-    candidates = materialize(_candidates(ranked, threshold, miss_chance))
+    sources = materialize(_sources(contacts).where(F.col("size") >= min_targets))
+    sets, sweepers = with_hot_keys(
+        sources.groupBy("digest", "size").agg(F.min("src").alias("src"), F.count("*").alias("n")),
+        ["src"],
+        "size",
+    )
+    in_sets = sweepers.join(contacts, sets.select("src", "size"), ["src"])
+    candidates = _candidates(_rarest_first(in_sets, contacts, sweepers), threshold, miss_chance)
+    similar = _compared(materialize(candidates), contacts).where(F.col("similarity") >= threshold)
+    pairs = similar.union(sets.where("n > 1").selectExpr("src", "src", "1D"))
+    firsts = sets.selectExpr("digest", "n", "src AS first")
+    members = materialize(attach_summary(sources, firsts, ["digest"], "n").select("first", "src"))
+    for side in "ab":
+        pairs = join_in_blocks(materialize(pairs), members.toDF(side, f"src_{side}"), [side])
+    return pairs.where("a <> b OR src_a < src_b").select(
+        ipv4.to_text(F.least("src_a", "src_b")).alias("ip_a"),
+        ipv4.to_text(F.greatest("src_a", "src_b")).alias("ip_b"),
+        "similarity",
+    )
+
+
+def _sources(contacts: DataFrame) -> DataFrame:
+    """Each ``src`` with the ``size`` and a 128-bit ``digest`` of its set."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "dst")).alias(half) for half in ("high", "low"))
+    digest = F.struct(*halves).alias("digest")
+    return contacts.groupBy("src").agg(F.count("*").alias("size"), digest)
+
+
+def _compared(candidates: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The exact ``similarity`` of each ``a, b``, by looking the smaller set up in the larger."""
     n_shared = F.count("*")
     return (
         join_in_blocks(candidates, contacts.toDF("a", "dst"), ["a"])
         .join(contacts.toDF("b", "dst"), ["b", "dst"])
         .groupBy("a", "b", "size_a", "size_b")
         .agg((n_shared / (F.col("size_a") + F.col("size_b") - n_shared)).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .select(
-            ipv4.to_text(F.least("a", "b")).alias("ip_a"),
-            ipv4.to_text(F.greatest("a", "b")).alias("ip_b"),
-            "similarity",
-        )
+        .drop("size_a", "size_b")
     )
 
 

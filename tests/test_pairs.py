@@ -71,7 +71,9 @@ def test_large_sweeps_are_compared_exactly_and_by_the_same_threshold(spark):
 
 
 @pytest.mark.parametrize(
-    "destination", ["pmod(hash(id), 100)", "if(id % 12 < 5, id % 12, id)"], ids=["pool", "servers"]
+    "destination",
+    ["pmod(hash(id), 100)", "if(id % 12 < 5, id % 12, id)", "id % 12"],
+    ids=["pool", "servers", "fleet"],
 )
 def test_sources_that_share_popular_destinations_are_rarely_compared(
     spark, monkeypatch, destination
