@@ -25,6 +25,7 @@ from tallymesh.plans.joins import with_hot_keys
 from tallymesh.plans.scratch import release
 
 RESULT = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
+MAX_SAMPLE = 32_768
 
 # A vector weighs on a task like this many ordinary rows.
 _ROWS_PER_VECTOR = 16
@@ -39,18 +40,23 @@ _log = logging.getLogger(__name__)
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float = 0.95
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    recall: float = 0.95,
+    max_sample: int = MAX_SAMPLE,
 ) -> DataFrame:
     """For each query the ``k`` nearest vectors found, or all if fewer: the columns of ``RESULT``.
 
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. ``score`` is
-    the exact distance in double precision. Ranks start at 1, and ties go to the smaller id.
+    the exact distance in double precision. Ranks start at 1, and ties go to the smaller id. The
+    tree is fitted on at most ``max_sample`` vectors, and searched until it reaches ``recall``.
 
     A row takes no part if its id is null, or its vector is null, empty, zero or has a null or
     non-finite component. Nor does a vector whose length is not the most common one in ``vectors``.
     An id that is repeated counts once, with its smallest vector. Further columns are ignored.
     """
-    index = VectorIndex.build(vectors)
+    index = VectorIndex.build(vectors, max_sample)
     if index is None:
         return vectors.sparkSession.createDataFrame([], RESULT)
     return index.search(queries, k, index.calibrate(queries, k, recall))
@@ -67,7 +73,11 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, max_sample: int = 32_768, branching: int = 16, leaf_size: int = 48
+        cls,
+        vectors: DataFrame,
+        max_sample: int = MAX_SAMPLE,
+        branching: int = 16,
+        leaf_size: int = 48,
     ) -> "VectorIndex | None":
         """Fit a tree on at most ``max_sample`` vectors and index them all; None if there are none.
 
