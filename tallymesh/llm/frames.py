@@ -58,7 +58,8 @@ def one_row_per_key(df: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     Rows that repeat a key are dropped ahead of the shuffle, which the join then reuses.
     """
     name = unused_name(df)
-    keyed = df.withColumn(name, key)
+    # In the very type of the stored keys, as a cast within the join would shuffle the rows again.
+    keyed = df.withColumn(name, key.cast(wanted.schema[0].dataType))
     copy = unused_name(keyed)
     numbered = keyed.withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(name)))
     return numbered.where(F.col(copy) == 1).join(wanted.toDF(name), name, "semi").drop(name, copy)

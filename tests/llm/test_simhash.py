@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tallymesh.llm.simhash import ball_links, drop_near_copies, simhash_groups
-from tests.llm.corpora import ODD_ROWS, checked_rows, documents, prose
+from tests.llm.corpora import ODD_ROWS, checked_rows, documents, plan, prose
 from tests.support.rows import assert_same_rows, frame, tuples
 
 
@@ -63,9 +63,11 @@ def test_fingerprints_and_groups(cramped, corpus):
     assert_same_rows(simhash_groups(documents(cramped, rows)), expected)
 
 
-def test_exactly_one_row_of_each_group_stays(spark, corpus):
+def test_exactly_one_row_of_each_group_stays(cramped, corpus):
     rows, expected, group = corpus
-    kept = checked_rows(drop_near_copies(documents(spark, rows)), "doc_id", "text")
+    result = drop_near_copies(documents(cramped, rows))
+    assert plan(result).count("Exchange hashpartitioning") == 2, "Once for texts, once for keys."
+    kept = checked_rows(result, "doc_id", "text")
     assert_same_rows(
         [(doc_id, min(group[fingerprint(text)])) for doc_id, text in kept],
         {(leader, min(group[own])) for _, own, leader in expected},
