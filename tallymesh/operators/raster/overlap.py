@@ -1,8 +1,9 @@
-"""Pairs of triangles that overlap, by a spatial join on cells that shrink where shapes crowd.
+"""Pairs of triangles that overlap, by a spatial join on grids of several sizes.
 
-Shapes start on a grid so coarse that the largest touches few cells. A crowded cell is cut into 64,
-again and again, so a sliver meets only what lies close to it. Cutting stops where it would not
-part the shapes, as in a pile. Shapes that meet in a cell are then tested exactly.
+A triangle lives on the finest grid on which it touches few cells, and two triangles meet on the
+grid of the smaller. The larger gets there by way of ever finer cells, and follows only those that
+hold smaller shapes. So one that spans the plane costs nothing where the plane is empty, and a
+sliver meets only what lies right beside it. Triangles that meet are then tested exactly.
 """
 
 from functools import reduce
@@ -13,15 +14,13 @@ from pyspark.sql import functions as F
 from tallymesh.functions import geometry
 from tallymesh.operators.raster.runs import proper_shapes
 from tallymesh.plans.joins import HotKeys, join_in_blocks
-from tallymesh.plans.scratch import materialize, measure, release
+from tallymesh.plans.scratch import materialize, measure
 
+# Each grid cuts the cells of the next coarser one this many times along each axis.
 _CUTS = 8
 _CELL_SIZES = [_CUTS**level for level in range(1, 9)]
-_MAX_CELLS = 128
-# Testing all pairs of so few shapes is cheaper than cutting their cell.
-_FEW_SHAPES = 48
+_MAX_CELLS = 12
 _CELL = ("cell_size", "cell_x", "cell_y")
-_PARENT = ("parent_x", "parent_y")
 
 
 def shape_overlap_pairs(shapes: DataFrame) -> DataFrame:
@@ -35,93 +34,88 @@ def shape_overlap_pairs(shapes: DataFrame) -> DataFrame:
     return (
         overlap_candidates(shapes)
         .where(F.expr(boxes_meet) & geometry.interiors_overlap("a_", "b_"))
-        .selectExpr("a_tri_id AS t1", "b_tri_id AS t2", "a_color = b_color AS same_color")
+        .selectExpr(
+            "least(a_tri_id, b_tri_id) AS t1",
+            "greatest(a_tri_id, b_tri_id) AS t2",
+            "a_color = b_color AS same_color",
+        )
         .distinct()
     )
 
 
 def overlap_candidates(shapes: DataFrame) -> DataFrame:
     """The shapes ``a_...`` and ``b_...``, wound positively, once per cell in which they meet."""
-    proper = proper_shapes(shapes).select("tri_id", "color", *geometry.COORDINATES)
-    entries = _final_cells(proper)
+    extent = F.expr("greatest(x1, x2, x3) - least(x1, x2, x3) + y3 - y1")
+    fitting = (
+        F.when(geometry.twice_area() / (2 * size**2) + extent / size <= _MAX_CELLS, size)
+        for size in _CELL_SIZES
+    )
+    homed = proper_shapes(shapes).select(
+        "tri_id", "color", *geometry.COORDINATES, F.coalesce(*fitting).alias("home")
+    )
+    residents, seen = measure(
+        _touched_cells(homed.withColumn("cell_size", F.col("home"))), sizes=F.collect_set("home")
+    )
 
-    def named(prefix: str) -> DataFrame:
+    def named(entries: DataFrame, prefix: str) -> DataFrame:
         # Non-null doubles hold these products exactly and need no overflow or null checks, which
         # would make the generated test too long for the JVM to compile.
-        return entries.selectExpr(
+        return entries.withColumns(geometry.corners_wound_positively()).selectExpr(
             *_CELL,
-            *(f"{name} AS {prefix}{name}" for name in ("tri_id", "color")),
+            *(f"{name} AS {prefix}{name}" for name in ("tri_id", "color", "home")),
             *(f"coalesce(double({name}), 0D) AS {prefix}{name}" for name in geometry.COORDINATES),
         )
 
-    return join_in_blocks(named("a_"), named("b_"), _CELL).where("a_tri_id < b_tri_id")
-
-
-def _final_cells(shapes: DataFrame) -> DataFrame:
-    """One row per shape and cell that is not cut any further."""
-    extent = F.expr("greatest(x1, x2, x3) - least(x1, x2, x3) + y3 - y1")
-    fitting = (
-        F.when(geometry.twice_area() / (2 * size**2) + extent / size <= _MAX_CELLS, size)
-        for size in _CELL_SIZES
-    )
-    shapes, seen = measure(shapes, size=F.max(F.coalesce(*fitting)))
-    size = seen.size or 1
-    entries, final, spent = _touched_cells(shapes, size), [], [shapes]
-    while (size := size // _CUTS) >= 1:
-        within = entries.withColumns(dict(zip(_PARENT, map(F.col, _CELL[1:]))))
-        cut, seen = measure(_worth_cutting(within, size), n=F.count("*"), largest=F.max("n_shapes"))
-        if not seen.n:
-            break
-        hot = HotKeys.from_counts(cut, _PARENT, "n_shapes", seen.largest)
-        final.append(hot.join(within, cut, _PARENT, "anti").drop(*_PARENT))
-        crowded = hot.join(within, cut, _PARENT, "semi")
-        entries = materialize(_touched_cells(crowded, size).drop(*_PARENT))
-        spent += [cut, entries]
-    entries = reduce(DataFrame.unionByName, final, entries)
-    entries = materialize(entries.withColumns(geometry.corners_wound_positively()))
-    release(*spent)
-    return entries
-
-
-def _worth_cutting(entries: DataFrame, size: int) -> DataFrame:
-    """The crowded cells whose parts of the given size would hold at most twice as many pairs.
-
-    The allowance lets the cutting go on towards a cluster that lies on the border of two parts.
-    """
-    parts = _touched_cells(entries, size).select(*_PARENT, *_CELL)
-    n, is_part = F.col("count"), F.col("cell_size") == size
-    return (
-        parts.union(entries.select(*parts.columns))
-        .groupBy(*parts.columns)
-        .count()
-        .groupBy(*_PARENT)
-        .agg(
-            F.max(n).alias("n_shapes"),
-            F.sum(F.when(is_part, n * (n - 1.0))).alias("n_ordered_pairs"),
-        )
-        .where(f"n_shapes > {_FEW_SHAPES} AND n_ordered_pairs <= 2D * n_shapes * n_shapes")
+    present = reduce(DataFrame.unionByName, _visitors(residents, seen.sizes), residents)
+    met = join_in_blocks(named(residents, "a_"), named(present, "b_"), _CELL)
+    return met.where("a_home < b_home OR a_tri_id < b_tri_id")
+
+
+def _visitors(residents: DataFrame, homes: list[int]) -> list[DataFrame]:
+    """For each finer grid, the larger shapes in those cells that have or lead to residents."""
+    sizes = [size for size in _CELL_SIZES if homes and min(homes) <= size < max(homes)]
+    if not sizes:
+        return []
+    inhabited = materialize(
+        residents.withColumn("size", F.explode(F.lit(sizes)))
+        .where("size >= home")
+        .selectExpr("size", "floor(cell_x * home / size)", "floor(cell_y * home / size)")
+        .toDF(*_CELL)
+        .distinct()
     )
+    levels: list[DataFrame] = []
+    for size in reversed(sizes):
+        above = reduce(DataFrame.union, levels[-1:], residents.where(F.col("home") == size * _CUTS))
+        parts = _touched_cells(above.withColumn("cell_size", F.lit(size)))
+        piles = HotKeys.from_sample(parts, _CELL)
+        wanted = piles.join(parts, inhabited.where(F.col("cell_size") == size), _CELL, "semi")
+        levels.append(materialize(wanted.select(*residents.columns)))
+    return levels
 
 
-def _touched_cells(shapes: DataFrame, size: int) -> DataFrame:
-    """One row per shape and grid cell that its inside reaches into, within its parent if any."""
+def _touched_cells(shapes: DataFrame) -> DataFrame:
+    """One row per shape and cell of its ``cell_size`` that its inside reaches into.
+
+    A shape that comes with a cell of the next coarser grid stays within that.
+    """
+    size = F.col("cell_size")
 
-    def cells(low: Column, high: Column, parent: str) -> Column:
+    def cells(axis: str, low: Column, high: Column) -> Column:
         first, last = F.floor(low / size), F.ceil(high / size) - 1
-        if parent in shapes.columns:
-            start = F.col(parent) * _CUTS
+        if axis in shapes.columns:
+            start = F.col(axis) * _CUTS
             first, last = F.greatest(first, start), F.least(last, start + _CUTS - 1)
         return F.explode(F.when(first <= last, F.sequence(first, last)))
 
     return (
-        shapes.withColumn("cell_size", F.lit(size))
-        .withColumn("cell_y", cells(F.col("y1"), F.col("y3"), "parent_y"))
+        shapes.withColumn("cell_y", cells("cell_y", F.col("y1"), F.col("y3")))
         .withColumns(
             {
                 "y_from": F.expr("greatest(y1, cell_y * cell_size)"),
                 "y_to": F.expr("least(y3, (cell_y + 1) * cell_size)"),
             }
         )
-        .withColumn("cell_x", cells(*geometry.x_extent("y_from", "y_to"), "parent_x"))
-        .drop("y_from", "y_to")
+        .withColumns(dict(zip(("x_from", "x_to"), geometry.x_extent("y_from", "y_to"))))
+        .withColumn("cell_x", cells("cell_x", F.col("x_from"), F.col("x_to")))
+        .drop("y_from", "y_to", "x_from", "x_to")
     )

@@ -1,7 +1,9 @@
 """Painting and overlaps for tilings, piles and shapes that span the plane."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallymesh.functions import geometry
 from tallymesh.operators.raster import overlap, paint
 from tests.support import figures
 from tests.support.rows import assert_same_rows, frame, tuples
@@ -52,8 +54,9 @@ def test_slivers_meet_only_the_shapes_near_them(spark):
 
     small = shapes(1, 50_000, "x, y, x + 4, y, x, y + 4")
     slivers = shapes(100_000, 400, "-50000L, y, 50000L, y + x div 10, 50000L, y + x div 10 + 1")
-    met = overlap.overlap_candidates(small.union(slivers)).where("a_tri_id < 100000")
-    assert met.where("b_tri_id >= 100000").count() < 0.02 * 400 * 50_000
+    met = overlap.overlap_candidates(small.union(slivers)).where("a_home < b_home")
+    is_hit = geometry.interiors_overlap("a_", "b_")
+    assert met.agg(F.avg(is_hit.cast("int"))).first()[0] > 0.25
 
 
 def test_tile_sizes_must_be_powers_of_two(spark):
