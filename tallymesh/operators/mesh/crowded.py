@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.operators.mesh.topology import SIDE, sides
-from tallymesh.plans.joins import HotKeys, with_hot_keys
+from tallymesh.plans.joins import HotKeys, join_in_blocks, with_hot_keys
 from tallymesh.plans.running import with_position
-from tallymesh.plans.scratch import materialize
+from tallymesh.plans.scratch import materialize, release
 from tallymesh.plans.tasks import explode_range
 
 # A side with more triangles than this can hold up the blocks that share it.
@@ -34,7 +34,9 @@ def color_teams(pending: DataFrame, taken: DataFrame) -> DataFrame:
     crowded, hot = with_hot_keys(sizes.where(F.col("n") > _MAX_UNCROWDED), SIDE, "n")
     if crowded.isEmpty():
         return pending
-    dealt = _deal_colors(materialize(_independent_teams(pending, crowded, hot)), taken, hot)
+    teams = _independent_teams(pending, crowded, hot)
+    dealt = _deal_colors(teams, taken, hot)
+    release(crowded, teams)
     return pending.join(dealt, "tri_id", "left").withColumn("color", F.col("dealt"))
 
 
@@ -51,7 +53,7 @@ def _independent_teams(pending: DataFrame, crowded: DataFrame, hot: HotKeys) ->
     )
     contacts = materialize(sides(members, "tri_id", "team", "team_apex"))
     leaders = materialize(contacts.groupBy(*SIDE).agg(F.max("team").alias("leader")))
-    return (
+    teams = materialize(
         hot.join(contacts, leaders, SIDE)
         .where(F.col("team") == F.col("leader"))
         .groupBy("tri_id", "team", "team_apex")
@@ -59,17 +61,19 @@ def _independent_teams(pending: DataFrame, crowded: DataFrame, hot: HotKeys) ->
         .where(F.col("count") == 3)
         .selectExpr("tri_id", "team.u AS team_u", "team.v AS team_v", "team_apex AS apex")
     )
+    release(contacts, leaders)
+    return teams
 
 
 def _deal_colors(teams: DataFrame, taken: DataFrame, hot: HotKeys) -> DataFrame:
     """The colour ``dealt`` to each ``tri_id`` in this pass: to one of every team at least."""
     on_team_side = taken.selectExpr("u AS team_u", "v AS team_v", "color")
     # Copies of a triangle are under the same bans, so bans are worked out per apex.
-    apexes = materialize(teams.groupBy(*_TEAM, "apex").count())
+    apexes, copied = with_hot_keys(teams.groupBy(*_TEAM, "apex").count(), [*_TEAM, "apex"], "count")
     flanks = apexes.selectExpr(*_TEAM, "apex", "explode(array(team_u, team_v)) AS corner")
+    flanks = flanks.selectExpr("*", "least(corner, apex) AS u", "greatest(corner, apex) AS v")
     bans = materialize(
-        flanks.selectExpr(*_TEAM, "apex", "least(corner, apex) AS u", "greatest(corner, apex) AS v")
-        .join(taken, list(SIDE))
+        join_in_blocks(flanks, taken, SIDE)
         .join(on_team_side, [*_TEAM, "color"], "anti")
         .select(*_TEAM, "apex", "color")
         .distinct()
@@ -79,7 +83,7 @@ def _deal_colors(teams: DataFrame, taken: DataFrame, hot: HotKeys) -> DataFrame:
 
     # Whoever is banned latest goes first, so the first triangle can always take the first colour.
     first_bans = materialize(bans.groupBy(*_TEAM, "apex").agg(F.min("color").alias("first_ban")))
-    queue = teams.join(first_bans, [*_TEAM, "apex"], "left")
+    queue = copied.join(teams, first_bans, [*_TEAM, "apex"], "left")
     queue = in_turn(queue, order=[F.desc_nulls_first("first_ban"), "tri_id"])
     offers = materialize(
         queue.join(palette, [*_TEAM, "turn"]).join(
@@ -87,11 +91,13 @@ def _deal_colors(teams: DataFrame, taken: DataFrame, hot: HotKeys) -> DataFrame:
         )
     )
     stops = materialize(offers.where("banned").groupBy(*_TEAM).agg(F.min("turn").alias("stop")))
-    return (
+    dealt = materialize(
         hot.join(offers, stops, _TEAM, "left")
         .where("stop IS NULL OR turn < stop")
         .selectExpr("tri_id", "color AS dealt")
     )
+    release(apexes, bans, first_bans, offers, stops)
+    return dealt
 
 
 def _usable_colors(apexes: DataFrame, bans: DataFrame, on_team_side: DataFrame) -> DataFrame:
