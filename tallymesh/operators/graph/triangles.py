@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymesh import settings
 from tallymesh.operators.graph.simple import Graph, simple_edges
-from tallymesh.plans.scratch import materialize
+from tallymesh.plans.scratch import materialize, measure
 
 
 def point_uphill(graph: Graph) -> DataFrame:
@@ -32,29 +32,29 @@ def point_uphill(graph: Graph) -> DataFrame:
 
 
 def fans(arcs: DataFrame, labelled: bool = False) -> DataFrame:
-    """Per vertex ``low``, its ``targets`` from the lowest up: ids, or ``height, high, label``."""
+    """Per vertex ``low``, its ``targets`` from the lowest up, and perhaps the arcs' ``labels``."""
     arc = F.struct("height", "high", *(["label"] if labelled else []))
     # A fan's work grows with the square of its size, so tasks are not merged by input size.
     return (
         arcs.repartition(settings.shuffle_partitions(arcs.sparkSession), "low")
         .groupBy("low")
         .agg(F.sort_array(F.collect_list(arc)).alias("arcs"))
-        .select("low", F.col("arcs" if labelled else "arcs.high").alias("targets"))
+        .selectExpr("low", "arcs.high AS targets", *(["arcs.label AS labels"] if labelled else []))
     )
 
 
 def triangles(graph: Graph) -> DataFrame:
     """Each triangle once, as ``a < b < c``."""
-    met = _meet(graph, fans(point_uphill(graph)), middle="target")
+    met = _meet(graph, fans(point_uphill(graph)))
     closed = met.withColumn("high", F.explode(F.array_intersect("low_targets", "middle_targets")))
     return closed.select(*_sorted_corners())
 
 
 def triangles_with_side_labels(graph: Graph) -> DataFrame:
     """Each triangle with the ``label`` of its three edges, in no fixed order, as ``labels``."""
-    closed = _close_labelled(graph, fans(point_uphill(graph), labelled=True))
-    labels = F.array("target.label", "one_label", "other_label")
-    return closed.select(*_sorted_corners(), labels.alias("labels"))
+    labelled = fans(point_uphill(graph), labelled=True)
+    labels = F.array("middle_label", "one_label", "other_label")
+    return _close_labelled(graph, labelled).select(*_sorted_corners(), labels.alias("labels"))
 
 
 def triangles_with_corner_labels(graph: Graph, labels: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def triangles_with_corner_labels(graph: Graph, labels: DataFrame) -> DataFrame:
     arcs = point_uphill(graph).select("low", "high", "height")
     to_labelled = graph.hubs.join(arcs, known.toDF("high", "label"), ["high"])
     labelled = fans(to_labelled, labelled=True).join(known.toDF("low", "low_label"), "low")
-    corners = F.array("low_label", "target.label", "one_label")
+    corners = F.array("low_label", "middle_label", "one_label")
     return _close_labelled(graph, labelled).select(*_sorted_corners(), corners.alias("labels"))
 
 
@@ -75,32 +75,43 @@ def triangle_sides(found: DataFrame, *columns: str) -> DataFrame:
     return found.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, apex)", *columns)
 
 
-def _meet(graph: Graph, all_fans: DataFrame, middle: str) -> DataFrame:
-    """Each ``target`` of a fan, with the ``low_targets`` above it and its ``middle_targets``."""
-    lows = materialize(all_fans)
+def _meet(graph: Graph, all_fans: DataFrame) -> DataFrame:
+    """Each target ``middle`` of a fan, with the rest of that fan above it and with its own fan."""
+    arrays = [name for name in ("targets", "labels") if name in all_fans.columns]
+    label_bytes = "24L * size(labels) + octet_length(string(labels))" if "labels" in arrays else 0
+    lows, seen = measure(all_fans, n_bytes=F.expr(f"sum(64 + 8L * size(targets) + {label_bytes})"))
     arcs = (
-        lows.selectExpr("*", "posexplode(slice(targets, 1, size(targets) - 1)) AS (place, target)")
+        lows.selectExpr("*", "posexplode(slice(targets, 1, size(targets) - 1)) AS (place, middle)")
         .selectExpr(
-            "*", f"{middle} AS middle", "slice(targets, place + 2, size(targets)) AS low_targets"
+            "*",
+            *(f"slice({name}, place + 2, size({name})) AS low_{name}" for name in arrays),
+            *(["labels[place] AS middle_label"] if "labels" in arrays else []),
         )
-        .drop("place", "targets")
+        .drop("place", *arrays)
     )
-    middles = lows.selectExpr("low AS middle", "targets AS middle_targets")
-    return graph.hubs.join(arcs, middles, ["middle"])
+    middles = lows.selectExpr("low AS middle", *(f"{name} AS middle_{name}" for name in arrays))
+    # Spark takes the exploded side to be as small as the fans, and must not broadcast that.
+    is_small = (seen.n_bytes or 0) <= settings.broadcast_bytes(lows.sparkSession)
+    return graph.hubs.join(arcs, middles, ["middle"], hint="broadcast" if is_small else "merge")
 
 
 def _close_labelled(graph: Graph, all_fans: DataFrame) -> DataFrame:
     """Triangles ``low, middle, high``, with the labels of the two arcs into ``high``.
 
-    Sorting two sorted fans together merges them in linear time. It puts the two arcs to a common
-    target side by side, so that no label is searched for.
+    Sorting two fans together puts the arcs to a common target side by side, so that no label is
+    searched for.
     """
-    met = _meet(graph, all_fans, middle="target.high").withColumn(
-        "arcs", F.sort_array(F.concat("low_targets", "middle_targets"))
-    )
+    high, label = (f"concat(low_{name}, middle_{name})" for name in ("targets", "labels"))
     twins = "filter(sequence(1, size(arcs) - 1), i -> arcs[i - 1].high = arcs[i].high)"
     closing = f"transform({twins}, i -> struct(arcs[i].high, arcs[i - 1].label, arcs[i].label))"
-    return met.selectExpr("*", f"inline({closing}) AS (high, one_label, other_label)")
+    return (
+        _meet(graph, all_fans)
+        .where(F.arrays_overlap("low_targets", "middle_targets"))
+        .selectExpr("*", f"{high} AS high", f"{label} AS label")
+        .withColumn("arcs", F.sort_array(F.arrays_zip("high", "label")))
+        .drop("high", "label")
+        .selectExpr("*", f"inline({closing}) AS (high, one_label, other_label)")
+    )
 
 
 def _sorted_corners() -> list[Column]:

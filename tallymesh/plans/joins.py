@@ -76,11 +76,13 @@ class HotKeys:
         keys: Sequence[str],
         how: str = "inner",
         null_safe: bool = False,
+        hint: str | None = None,
     ) -> DataFrame:
         """Join ``rows`` to a ``lookup`` with few rows per key, salting the hot keys.
 
         The lookup rows of a hot key are copied to each of its shares. A row's share follows from
         its input partition rather than its content, so identical rows are spread as well.
+        ``hint`` names a join strategy, which applies to ``lookup``.
         """
         on = list(keys)
         if self:
@@ -88,6 +90,7 @@ class HotKeys:
             rows = self._salted(rows, keys, F.spark_partition_id() % n_shares)
             lookup = self._salted(lookup, keys, F.explode(F.sequence(F.lit(0), n_shares - 1)))
             on.append("_salt")
+        lookup = lookup.hint(hint) if hint else lookup
         joined = join_null_safe(rows, lookup, on, how) if null_safe else rows.join(lookup, on, how)
         return joined.drop("_salt")
 
