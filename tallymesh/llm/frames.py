@@ -44,11 +44,12 @@ def with_fields_by_key(
 ) -> DataFrame:
     """Like :func:`with_fields`, for a struct made from the value that ``key`` has in ``lookup``.
 
-    The two columns of ``lookup`` are a unique key and its value. A missing key gives null.
+    The two columns of ``lookup`` are a unique key and its value. A missing key gives null. Each
+    task hashes its share of ``lookup``, so that the far wider rows of ``df`` need no sorting.
     """
     name = unused_name(df)
     entries = lookup.toDF("key", "value").select(F.struct("key", "value").alias(name))
-    joined = df.join(entries, key == F.col(name)["key"], "left")
+    joined = df.join(entries.hint("shuffle_hash"), key == F.col(name)["key"], "left")
     return with_fields(joined, struct(F.col(name)["value"])).drop(name)
 
 

@@ -74,8 +74,9 @@ def _copied(docs: DataFrame, min_words: int, block_words: int = BLOCK_WORDS) ->
     blocks = _paired_blocks(ordered, pairs, min_words, block_words)
     source = ["source_id", "source_block"]
     sources = blocks.drop("document").toDF(*source, "source")
-    texts = HotKeys.from_sample(pairs, source).join(pairs, sources, source)
-    factors = texts.join(blocks, ["doc_id", "block"]).select(
+    # The blocks of many copies take so little room on disk that Spark would broadcast them.
+    texts = HotKeys.from_sample(pairs, source).join(pairs, sources, source, hint="merge")
+    factors = texts.join(blocks.hint("merge"), ["doc_id", "block"]).select(
         "document", "block", F.inline(_factor(min_words))
     )
     span = F.struct(*((F.col("block") * block_words + F.col(c)).alias(c) for c in ("start", "end")))
@@ -97,7 +98,7 @@ def _paired_blocks(
         return F.transform("blocks", block)
 
     words = F.split(F.btrim(F.make_valid_utf8("text"), F.lit(WHITESPACE)), f"[{WHITESPACE}]+")
-    needed = docs.join(wanted, "doc_id").withColumn("document", document_key())
+    needed = docs.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("document", document_key())
     return settle(needed.select("document", "doc_id", F.inline_outer(let(words, cut))).distinct())
 
 

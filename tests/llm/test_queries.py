@@ -128,7 +128,7 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, results, folders
     assert len(unique) == len(set(groups.values())) < len(stripped)
     items = stored(folder, "benchmark", "item_id", "text")
     judged = test_decontamination.brute_force(unique, items)
-    assert_same_rows(clean, [row for row, verdict in zip(unique, judged) if not verdict[-1]])
+    assert_same_rows(clean, [row for row, found in zip(unique, judged) if not found[-1]])
     encode = library(queries.multilingual_ranks()).encode_ordinary
     assert_same_rows(
         results(corpus_pipeline.run, tables),
