@@ -1,14 +1,14 @@
 """DataFrame steps that several corpus operators share."""
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymesh import settings
 from tallymesh.functions.numbers import uniform
-from tallymesh.plans.scratch import materialize
+from tallymesh.plans.scratch import materialize, release
 
 WHITESPACE = " \t\n\v\f\r"
 
@@ -77,10 +77,12 @@ def bounded_sample(df: DataFrame, size: int, key: Column | str, *columns: Column
     return hopeful.orderBy(name).limit(size).drop(name)
 
 
-def settle(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` and free its shuffle files at once, as the table now stands for them."""
+def settle(df: DataFrame, spent: Sequence[DataFrame] = ()) -> DataFrame:
+    """Materialize ``df``, then free its shuffle files and the ``spent`` tables that it replaces."""
     with settings.unless_set(df.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        return materialize(df)
+        table = materialize(df)
+    release(*spent)
+    return table
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -54,7 +54,8 @@ def _dropped(docs: DataFrame, min_documents: int) -> DataFrame:
         "n",
     )
     dropped = hot.join(lines, common, _LINE_HASH, "semi")
-    return settle(dropped.groupBy("document").agg(F.collect_set("position").alias("positions")))
+    positions = dropped.groupBy("document").agg(F.collect_set("position").alias("positions"))
+    return settle(positions, spent=[lines, common])
 
 
 def _hashed_lines(docs: DataFrame) -> DataFrame:

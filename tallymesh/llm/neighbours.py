@@ -22,7 +22,6 @@ from tallymesh import settings
 from tallymesh.llm.frames import bounded_sample, settle
 from tallymesh.llm.kmeans_tree import KMeansTree, squared_distances
 from tallymesh.plans.joins import with_hot_keys
-from tallymesh.plans.scratch import release
 
 RESULT = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
 MAX_SAMPLE = 32_768
@@ -96,8 +95,8 @@ class VectorIndex:
         def assign(embeddings: pa.Array) -> pa.Array:
             return pa.array(KMeansTree(*shared.value).assign(_matrix(embeddings)))
 
-        rows = settle(usable.withColumn("leaf", F.arrow_udf(assign, "BIGINT")("embedding")))
-        release(stored)
+        assigned = usable.withColumn("leaf", F.arrow_udf(assign, "BIGINT")("embedding"))
+        rows = settle(assigned, spent=[stored])
         sizes = np.zeros(tree.n_leaves, np.int64)
         for leaf, n in rows.groupBy("leaf").count().collect():
             sizes[leaf] = n

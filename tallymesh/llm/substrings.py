@@ -80,7 +80,8 @@ def _copied(docs: DataFrame, min_words: int, block_words: int = BLOCK_WORDS) ->
         "document", "block", F.inline(_factor(min_words))
     )
     span = F.struct(*((F.col("block") * block_words + F.col(c)).alias(c) for c in ("start", "end")))
-    return settle(factors.groupBy("document").agg(F.collect_set(span).alias("spans")))
+    spans = factors.groupBy("document").agg(F.collect_set(span).alias("spans"))
+    return settle(spans, spent=[pairs, blocks])
 
 
 def _paired_blocks(
