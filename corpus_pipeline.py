@@ -15,7 +15,6 @@ from tallymesh.llm.lines import drop_common_lines
 from tallymesh.llm.quality import drop_low_quality, train_quality_model
 from tallymesh.llm.queries import load_corpus_table, multilingual_ranks
 from tallymesh.llm.simhash import drop_near_copies
-from tallymesh.plans.scratch import release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +61,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``, storing each one's result for the next."""
     docs = load_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        given, docs = docs, settle(stage(spark, docs, sf_dir))
-        release(given)
+        docs = settle(stage(spark, docs, sf_dir), spent=[docs])
     return docs
