@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymesh import settings
 from tallymesh.operators.graph.simple import Graph
 from tallymesh.operators.graph.vertex_coloring import first_fit_colors
 from tallymesh.operators.mesh.crowded import color_teams
@@ -61,8 +62,11 @@ def complete_coloring(
     progress = progress or Progress()
     is_pending = F.col("color").isNull()
     done, pending = [triangles.where(~is_pending)], triangles.where(is_pending)
-    taken = _colors_on_sides(done[0])
-    n_pending, is_held_up = pending.count(), False
+    n_pending, n_given = triangles.agg(F.count_if(is_pending), F.count("color")).first()
+    taken, is_held_up = _colors_on_sides(done[0]), False
+    if not n_given:
+        # Spark leaves out the join with a table that it knows to be empty.
+        taken = taken.limit(0)
     while n_pending:
         _log.info("Colouring %d triangles in %s", n_pending, "teams" if is_held_up else "blocks")
         if is_held_up:
@@ -75,7 +79,8 @@ def complete_coloring(
         pending = tried.where(is_pending)
         is_held_up = not is_held_up and seen.n > (1 - _MIN_PROGRESS) * n_pending
         if n_pending := seen.n:
-            before, taken = taken, _still_needed(taken.union(_colors_on_sides(done[-1])), pending)
+            before, taken = taken, taken.union(_colors_on_sides(done[-1]))
+            taken = _still_needed(taken, pending, n_pending)
             release(before)
     return reduce(DataFrame.unionByName, done)
 
@@ -118,8 +123,10 @@ def _colors_on_sides(colored: DataFrame) -> DataFrame:
     return sides(colored, "color").select(*SIDE, "color")
 
 
-def _still_needed(taken: DataFrame, pending: DataFrame) -> DataFrame:
-    """The taken colours on the sides of the pending triangles."""
+def _still_needed(taken: DataFrame, pending: DataFrame, n_pending: int) -> DataFrame:
+    """The taken colours on the sides of the pending triangles, which are broadcast if few."""
+    if 3 * n_pending <= settings.rows_per_task(pending.sparkSession):
+        return materialize(taken.join(F.broadcast(sides(pending)), list(SIDE), "semi"))
     wanted, hot = with_hot_keys(sides(pending).groupBy(*SIDE).count(), SIDE, "count")
     needed = materialize(hot.join(taken, wanted, SIDE, "semi"))
     release(wanted)
