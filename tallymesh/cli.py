@@ -43,6 +43,9 @@ _OPTIONS = {
     "store": {"help": "folder in which the job keeps its tables from run to run"},
     "progress": {"default": None, "help": "folder for saved passes (spark.checkpoint.dir)"},
     "colors": {"help": "Parquet table of vertex colours"},
+    "vertices": {"help": "Parquet table of vertex positions"},
+    "spacing": {"default": 8, "type": int, "help": "side of the squares whose vertices merge"},
+    "key-file": {"help": "file whose bytes are the secret key, kept off the command line"},
     "fixes": {"help": "Parquet table of corrections"},
     "format": {"choices": FORMATS, "default": "csv"},
     "schema": {"default": None, "help": "columns and types, like 'site STRING, val DOUBLE'"},
@@ -89,6 +92,12 @@ def merge_logs(spark: SparkSession, args: Arguments) -> None:
     pairs.merge_log_folder(spark, args.input, args.store)
 
 
+@_command("input", "output", "key-file")
+def share_pairs(spark: SparkSession, args: Arguments) -> None:
+    """Export the pair counts of Parquet flows, with keyed aliases in place of the addresses."""
+    pairs.share_pair_counts(spark, args.input, args.output, Path(args.key_file).read_bytes())
+
+
 @_command("input", "output", "quarantine", "format", "schema")
 def import_records(spark: SparkSession, args: Arguments) -> None:
     """Load text, CSV or Parquet files into a typed Parquet folder."""
@@ -145,6 +154,12 @@ def edit_mesh(spark: SparkSession, args: Arguments) -> None:
     meshes.apply_mesh_edits(read_table(spark, args.input, "mesh_edits"), args.store)
 
 
+@_command("input", "vertices", "output", "spacing")
+def simplify_mesh(spark: SparkSession, args: Arguments) -> None:
+    """Merge the nearby vertices of a Parquet mesh, and write the coarser mesh as two tables."""
+    meshes.write_coarse_mesh(spark, args.input, args.vertices, args.output, args.spacing)
+
+
 @_command("input", "colors", "output")
 def classify_triangles(spark: SparkSession, args: Arguments) -> None:
     """Find the triangles among Parquet edges and count their corner colours."""

@@ -1,12 +1,14 @@
-"""The network that address pairs form: its separate parts and its important addresses."""
+"""The network that address pairs form: its parts, its important addresses and ways through it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.functions import ipv4
+from tallymesh.operators.graph.communities import communities
 from tallymesh.operators.graph.components import connected_components
 from tallymesh.operators.graph.rank import page_rank
-from tallymesh.operators.pairs.counts import ip_pair_count
+from tallymesh.operators.graph.reach import earliest_arrivals
+from tallymesh.operators.pairs.counts import ip_pair_count, valid_pairs
 from tallymesh.plans.joins import attach_summary
 
 
@@ -30,3 +32,34 @@ def ip_rank(flows: DataFrame) -> DataFrame:
     """The PageRank ``score`` of each address, with pairs weighted by their rows; no self-pairs."""
     weights = address_links(flows.where("src_ip <> dst_ip")).withColumnRenamed("n", "weight")
     return page_rank(weights).select(ipv4.to_text("id").alias("ip"), "score")
+
+
+def ip_communities(flows: DataFrame) -> DataFrame:
+    """Per address with a peer, the smallest address and the size of the group it mostly talks in.
+
+    Rows count in either direction, and self-pairs not at all.
+    """
+    return communities(address_links(flows)).select(
+        ipv4.to_text("id").alias("ip"),
+        ipv4.to_text("community").alias("community"),
+        F.col("size").alias("n_addresses"),
+    )
+
+
+def ip_exposure_trace(flows: DataFrame) -> DataFrame:
+    """The addresses that ever later flows lead to from a hostile one, how soon and in how few.
+
+    The sender of a hostile flow is listed only if a chain reaches it too. Self-pairs and flows
+    without a start time take no part.
+    """
+    contacts = valid_pairs(flows.where("src_ip <> dst_ip AND started_at IS NOT NULL")).select(
+        ipv4.to_number("src_ip").alias("src"),
+        ipv4.to_number("dst_ip").alias("dst"),
+        F.col("started_at").alias("time"),
+        (F.col("hostile") == 1).alias("is_start"),
+    )
+    return earliest_arrivals(contacts).select(
+        ipv4.to_text("id").alias("ip"),
+        F.col("arrival").alias("exposed_at"),
+        F.col("hops").alias("min_hops"),
+    )

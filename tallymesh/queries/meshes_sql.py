@@ -88,3 +88,23 @@ SELECT * EXCLUDE (steps), if(two_colorable, steps % 2, NULL)::INT AS color
 FROM (SELECT tri_id, smallest AS patch_id, smallest NOT IN (FROM clashing) AS two_colorable, steps
       FROM patches)
 """
+
+COARSE_TRIANGLES = f"""
+WITH corners AS (
+    SELECT * FROM (SELECT *, unnest([a, b, c]) AS vertex_id FROM ({VALID_TRIANGLES}))
+    JOIN mesh_vertices USING (vertex_id) WHERE x IS NOT NULL AND y IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY tri_id) = 3),
+merged AS (
+    SELECT figure_id, vertex_id, struct_pack(
+        id := min(vertex_id) OVER cell, x := avg(x) OVER cell, y := avg(y) OVER cell) AS vertex
+    FROM (SELECT DISTINCT figure_id, vertex_id, x, y FROM corners)
+    WINDOW cell AS (PARTITION BY figure_id, floor(x / 8), floor(y / 8))),
+survivors AS (
+    SELECT tri_id, c.figure_id, paint, list(vertex ORDER BY vertex.id) AS v
+    FROM corners c JOIN merged m
+        ON c.vertex_id = m.vertex_id AND c.figure_id IS NOT DISTINCT FROM m.figure_id
+    GROUP BY ALL HAVING count(DISTINCT vertex.id) = 3)
+SELECT tri_id, figure_id, paint, v[1].id AS a, v[2].id AS b, v[3].id AS c,
+       v[1].x AS xa, v[1].y AS ya, v[2].x AS xb, v[2].y AS yb, v[3].x AS xc, v[3].y AS yc
+FROM survivors QUALIFY tri_id = min(tri_id) OVER (PARTITION BY figure_id, a, b, c)
+"""

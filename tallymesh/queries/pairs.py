@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymesh.jobs.pairs import count_log_pairs, pair_means_to_database
+from tallymesh.jobs.pairs import count_log_pairs, pair_means_to_database, share_pair_counts
 from tallymesh.operators.pairs import activity, counts, logs, network, similarity, sketches, zones
+from tallymesh.operators.pairs.aliases import with_real_addresses
 from tallymesh.plans.scratch import new_folder
 from tallymesh.queries.workspace import new_folders, new_table, restore_files
 from tallymesh.sources.files import write_folder
-from tallymesh.sources.tables import load_table
+from tallymesh.sources.tables import load_table, table_path
+
+# Being public, this key hides nothing. An export that is really shared needs a secret one.
+_EXAMPLE_KEY = b"example key"
 
 
 def ip_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +125,22 @@ def ip_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.ip_rank(load_table(spark, data_dir, "flows"))
 
 
+def ip_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of addresses that talk mostly among themselves, as a basis for segmenting."""
+    return network.ip_communities(load_table(spark, data_dir, "flows"))
+
+
+def ip_exposure_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address that an intruder could have reached from the hostile flows, and how soon."""
+    return network.ip_exposure_trace(load_table(spark, data_dir, "flows"))
+
+
+def ip_pair_pseudonymized_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write pair counts under prefix-preserving aliases, and show the addresses beside them."""
+    flows, output = table_path(data_dir, "flows"), new_folder(spark, "shared-pairs")
+    return with_real_addresses(share_pair_counts(spark, flows, output, _EXAMPLE_KEY), _EXAMPLE_KEY)
+
+
 def approx_distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct pairs per day and to date, estimated from stored daily sketches."""
     daily = sketches.daily_pair_sketches(load_table(spark, data_dir, "flows"))

@@ -230,3 +230,13 @@ SELECT a.src_ip AS ip_a, b.src_ip AS ip_b, count(*) / (a.size + b.size - count(*
 FROM sets a JOIN sets b USING (dst_ip) WHERE a.number < b.number
 GROUP BY a.src_ip, b.src_ip, a.size, b.size HAVING similarity >= 0.6
 """
+
+EXPOSED_ADDRESSES = f"""
+WITH RECURSIVE contacts AS MATERIALIZED ({TIMED_FLOWS} AND src_ip <> dst_ip),
+chains(ip, arrival, hops) AS (
+    SELECT dst_ip, min(started_at), 1 FROM contacts WHERE hostile = 1 GROUP BY dst_ip
+    UNION ALL
+    SELECT dst_ip, min(started_at), hops + 1
+    FROM chains JOIN contacts ON src_ip = ip AND started_at > arrival GROUP BY dst_ip, hops)
+SELECT ip, min(arrival) AS exposed_at, min(hops) AS min_hops FROM chains GROUP BY ip
+"""

@@ -10,6 +10,8 @@ import math
 import statistics
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from fractions import Fraction
+from ipaddress import IPv4Address
 
 import numpy as np
 import pytest
@@ -326,3 +328,57 @@ def ip_pair_anomaly_scores(rows: list[tuple], sql: Sql) -> None:
     """
     assert_same_rows([row[:4] for row in rows], sql(new_pairs))
     assert all(0 < row[4] < math.inf for row in rows)
+
+
+def ip_communities(rows: list[tuple], sql: Sql) -> None:
+    weights = defaultdict(Counter)
+    for src, dst, n in sql(f"FROM ({pairs_sql.FLOW_PAIR_COUNTS}) WHERE src_ip <> dst_ip"):
+        a, b = int(IPv4Address(src)), int(IPv4Address(dst))
+        weights[a][b] += n
+        weights[b][a] += n
+    numbered = [(int(IPv4Address(ip)), int(IPv4Address(first)), n) for ip, first, n in rows]
+    assert_good_communities(numbered, weights, max_restless=0.02)
+
+
+def assert_good_communities(
+    rows: list[tuple], weights: Mapping[int, Counter], max_restless: float
+) -> None:
+    """Few vertices gain by moving, and the groups are no worse than ties to the strongest peers."""
+    assert sorted(row[0] for row in rows) == sorted(weights)
+    groups = {name: set(own) for name, own in grouped((row[1], row[0]) for row in rows).items()}
+    assert all((name, n) == (min(groups[name]), len(groups[name])) for _, name, n in rows)
+    degree = {vertex: peers.total() for vertex, peers in weights.items()}
+    n_ends = sum(degree.values())
+
+    def modularity(parts: Iterable[set[int]]) -> Fraction:
+        return sum(
+            Fraction(sum(n for v in part for peer, n in weights[v].items() if peer in part), n_ends)
+            - Fraction(sum(map(degree.get, part)), n_ends) ** 2
+            for part in parts
+        )
+
+    strongest = [(vertex, max(sorted(own), key=own.get)) for vertex, own in weights.items()]
+    assert modularity(groups.values()) >= modularity(connected_parts(graph_neighbors(strongest)))
+    group_of = {vertex: name for vertex, name, _ in rows}
+    volume = {name: sum(map(degree.get, members)) for name, members in groups.items()}
+    n_restless = 0
+    for vertex, own in group_of.items():
+        into = Counter()
+        for peer, n in weights[vertex].items():
+            into[group_of[peer]] += n
+        rest = volume[own] - degree[vertex]
+        n_restless += any(
+            n_ends * (into[other] - into[own]) > degree[vertex] * (volume[other] - rest)
+            for other in into.keys() - {own}
+        )
+    assert n_restless <= max_restless * len(rows)
+
+
+def ip_pair_pseudonymized_export(rows: list[tuple], sql: Sql) -> None:
+    assert_same_rows([(*row[:2], row[4]) for row in rows], sql(pairs_sql.FLOW_PAIR_COUNTS))
+    aliases = {tuple(int(IPv4Address(ip)) for ip in row[i:4:2]) for row in rows for i in (0, 1)}
+    for length in range(32):
+        flips = {(ip >> (32 - length), (ip ^ alias) >> (31 - length) & 1) for ip, alias in aliases}
+        assert len(flips) == len(dict(flips)), "One prefix both flips and keeps its next bit."
+        if len(flips) >= 200:
+            assert 0.3 <= statistics.mean(flip for _, flip in flips) <= 0.7

@@ -159,3 +159,32 @@ def test_queries_are_listed_and_run_by_name(run, capsys):
 def test_every_query_is_documented():
     documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
     assert [name for name in all_queries() if f"`{name}`" not in documented] == []
+
+
+def test_shared_counts_hold_only_aliases_that_depend_on_the_key(run, given, tmp_path):
+    pairs = [("10.0.0.1", "10.0.0.2")] * 2 + [("10.0.0.2", "10.0.0.2"), ("host", "10.0.0.1")]
+    given("flows", *({"src_ip": src, "dst_ip": dst} for src, dst in pairs))
+    exports = []
+    # The keys are made up for the test.
+    for key in ("first key", "second key", "first key"):
+        (tmp_path / "key").write_text(key)
+        [export] = run("share-pairs --input @flows --output @out --key-file @key", "out")
+        assert export.columns == ["src_alias", "dst_alias", "n"]
+        loop, pair = export.orderBy("n").collect()
+        assert (loop.n, pair.n) == (1, 2) and loop.src_alias == loop.dst_alias == pair.dst_alias
+        exports.append(pair[:2])
+    assert pairs[0] != exports[0] == exports[2] != exports[1]
+    (tmp_path / "key").write_text("")
+    with pytest.raises(ValueError, match="key is empty"):
+        run("share-pairs --input @flows --output @out --key-file @key")
+
+
+def test_simplifying_again_replaces_both_tables(run, given):
+    given("mesh", (1, None, 1, 2, 3, 7), (2, None, 4, 3, 2, 8), (3, None, 1, 4, 2, 9))
+    given("mesh_vertices", (1, -1, 0), (2, 0, 0), (3, 0, 8), (4, -8, 3))
+    command = "simplify-mesh --input @mesh --vertices @mesh_vertices --output @out"
+    triangles, vertices = run(f"{command} --spacing 1", "out/triangles", "out/vertices")
+    assert (triangles.count(), vertices.count()) == (3, 4)
+    triangles, vertices = run(command, "out/triangles", "out/vertices")
+    assert_same_rows(triangles, [(1, None, 7, 1, 2, 3)])
+    assert_same_rows(vertices, [(None, 1, -4.5, 1.5), (None, 2, 0.0, 0.0), (None, 3, 0.0, 8.0)])
