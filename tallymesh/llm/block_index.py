@@ -28,6 +28,8 @@ _WINDOWS_PER_ROW = 4
 _MIN_WINDOWS_PER_ARRAY = 64
 _TYPICAL_WORD_BYTES = 6
 _MIN_BUCKETS = 256
+# A chunk is worked on in parts, as copies of all of it would each be memory fresh from the system.
+_PARTS = 16
 
 
 def source_blocks(docs: DataFrame, window_words: int, block_words: int) -> DataFrame:
@@ -76,24 +78,33 @@ def _windows(
 
 
 def _match(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries are the earliest of their hash, and the blocks of the others with theirs."""
-    order = np.argsort(entries[0])
-    is_alone = _opens_run(entries[:1, order])
-    is_alone[:-1] &= is_alone[1:].copy()
-    shared = order[~is_alone]
+    """Which entries come after another of their hash, and their blocks with the earliest one's."""
+    shared = _sharing_a_hash(entries[0])
     shared = shared[np.lexsort(entries[::-1, shared])]
     leads = _opens_run(entries[:1, shared])
-    earliest = np.full(entries.shape[1], -1)
-    earliest[shared[~leads]] = shared[leads][np.cumsum(leads) - 1][~leads]
-    later = np.flatnonzero(earliest >= 0)
-    pairs = np.vstack([entries[1:, later], entries[1:, earliest[later]]])
-    return earliest < 0, pairs[:, _opens_run(pairs)]
+    later, earliest = shared[~leads], shared[leads][np.cumsum(leads) - 1][~leads]
+    in_place = np.argsort(later)
+    pairs = np.vstack([entries[1:, later[in_place]], entries[1:, earliest[in_place]]])
+    return later, pairs[:, _opens_run(pairs)]
+
+
+def _sharing_a_hash(hashes: np.ndarray) -> np.ndarray:
+    """The positions of the hashes that occur again."""
+    parts, found = hashes.astype(np.uint8) % _PARTS, []
+    for part in range(_PARTS):
+        members = np.flatnonzero(parts == part)
+        own = hashes[members]
+        order = np.argsort(own)
+        is_alone = _opens_run(own[np.newaxis, order])
+        is_alone[:-1] &= is_alone[1:].copy()
+        found.append(members[order[~is_alone]])
+    return np.concatenate(found)
 
 
 def _opens_run(columns: np.ndarray) -> np.ndarray:
     """Whether each column differs from the one before it."""
     differs = np.ones(columns.shape[1], bool)
-    differs[1:] = np.diff(columns).any(axis=0)
+    differs[1:] = (columns[:, 1:] != columns[:, :-1]).any(axis=0)
     return differs
 
 
@@ -103,13 +114,21 @@ def _pack(entries: np.ndarray, known: list[np.ndarray], buckets: range, n_bucket
     A coarse bucket stands for the ``buckets.step`` numbers from its own on. The chunk draws one of
     these, so that groups are of one size on every level.
     """
-    is_earliest, pairs = _match(entries)
-    kept, pairs = entries[:, is_earliest], np.hstack([pairs, *known])
+    n_slots = len(buckets)
+
+    def slots_of(hashes: np.ndarray) -> np.ndarray:
+        wide = ((hashes >> 24) % n_buckets - buckets.start) // buckets.step
+        return wide.astype(np.min_scalar_type(n_slots))
+
+    later, pairs = _match(entries)
+    pairs = np.hstack([pairs, *known])
+    slots = np.concatenate(list(map(slots_of, np.array_split(entries[0], _PARTS))))
+    slots[later] = n_slots
     draw = int(entries.sum()) % buckets.step
     dealt = zip(
         buckets,
-        _deal(kept, ((kept[0] >> 24) % n_buckets - buckets.start) // buckets.step, len(buckets)),
-        _deal(pairs, (pairs[0] + pairs[1]) % len(buckets), len(buckets)),
+        _deal(entries, slots, n_slots),
+        _deal(pairs, (pairs[0] + pairs[1]) % n_slots, n_slots),
     )
     rows = [
         (bucket + draw, own[0].tobytes(), _squeeze(own[1:]), _squeeze(own_pairs))
@@ -140,10 +159,16 @@ def _finish(rows: pa.Table) -> pa.Table:
     return pa.table(list(np.hstack([_match(entries)[1], *known])), _PAIR)
 
 
-def _deal(columns: np.ndarray, slots: np.ndarray, n_slots: int) -> list[np.ndarray]:
-    order = np.argsort(slots.astype(np.min_scalar_type(n_slots)), kind="stable")
-    ends = np.cumsum(np.bincount(slots, minlength=n_slots))
-    return np.split(columns.take(order, axis=1), ends[:-1], axis=1)
+def _deal(columns: np.ndarray, slots: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
+    """The columns of each slot below ``n_slots`` in turn, in their given order."""
+    width = math.ceil(n_slots / _PARTS)
+    for start in range(0, n_slots, width):
+        stop = min(start + width, n_slots)
+        members = np.flatnonzero((slots >= start) & (slots < stop))
+        own = slots[members] - start
+        ends = np.cumsum(np.bincount(own, minlength=stop - start))
+        in_turn = columns.take(members[np.argsort(own, kind="stable")], axis=1)
+        yield from np.split(in_turn, ends[:-1], axis=1)
 
 
 def _squeeze(numbers: np.ndarray) -> bytes:
