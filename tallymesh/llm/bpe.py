@@ -1,7 +1,6 @@
 """Byte-level byte-pair encoding and decoding by a table of ranked tokens."""
 
 import base64
-import heapq
 from array import array
 from collections.abc import Sequence
 from functools import partial
@@ -15,16 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.llm.frames import with_fields
+from tallymesh.llm.merging import MAX_TOKENS, Ranks, build_joins, merge_pairs, merge_together
 from tallymesh.llm.pretokenizer import build_tables, piece_bounds
 from tallymesh.llm.texts import Texts, map_texts, struct_array, use_small_batches
 
-Ranks = dict[bytes, int]
-
-# Bounds the broadcast vocabulary, at four times the largest in public use.
-MAX_TOKENS = 1 << 20
-
 _CACHED_PIECES = 400_000
-_CACHED_PIECE_BYTES = 48
+_SHORT_PIECE_BYTES = 48
 _COLUMN_TYPES = {"token_ids": "ARRAY<INT>", "token_offsets": "ARRAY<INT>", "decoded": "BINARY"}
 
 
@@ -48,12 +43,17 @@ def encode_texts(
     with no shuffle. A piece of n bytes takes n log n steps.
     """
     spark, vocabulary = docs.sparkSession, _vocabulary(ranks)
-    sizes = pc.binary_length(vocabulary).fill_null(0).to_numpy()
-    model = SimpleNamespace(ranks=ranks, vocabulary=vocabulary, sizes=sizes, tables=build_tables())
+    model = SimpleNamespace(
+        ranks=ranks,
+        vocabulary=vocabulary,
+        sizes=pc.binary_length(vocabulary).fill_null(0).to_numpy(),
+        tables=build_tables(),
+        joins=build_joins(ranks),
+    )
     # Every task gets a cache of its own, as a copy of this empty one.
     encode = partial(_encode, spark.sparkContext.broadcast(model), columns, {})
     schema = ", ".join(f"{name} {_COLUMN_TYPES[name]}" for name in columns)
-    return with_fields(docs, map_texts(spark, encode, schema, piece_bytes=1 << 21))
+    return with_fields(docs, map_texts(spark, encode, schema))
 
 
 def decode_tokens(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -72,28 +72,6 @@ def decode_tokens(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     return encoded.withColumn("decoded", F.arrow_udf(decode, "BINARY")(ids))
 
 
-def merge_pairs(piece: bytes, ranks: Ranks) -> list[int]:
-    """The ids of a piece: join the neighbours that make the lowest rank, leftmost first."""
-    if piece in ranks:
-        return [ranks[piece]]
-    n, rank_of = len(piece), ranks.get
-    # For the part that starts at a byte: where it ends, or -1 if merged away, and the part before.
-    ends, previous = [*range(1, n + 1), -1], list(range(-1, n))
-    pairs = [(ranks[two], i, i + 2) for i in range(n - 1) if (two := piece[i : i + 2]) in ranks]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, end = heapq.heappop(pairs)
-        middle = ends[start]
-        if ends[middle] != end:
-            continue
-        ends[start], ends[middle], previous[end] = end, -1, start
-        if start and (rank := rank_of(piece[previous[start] : end])) is not None:
-            heapq.heappush(pairs, (rank, previous[start], end))
-        if end < n and (rank := rank_of(piece[start : ends[end]])) is not None:
-            heapq.heappush(pairs, (rank, start, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end > 0]
-
-
 def _vocabulary(ranks: Ranks) -> pa.BinaryArray:
     """The token of each id; null where an id is unused."""
     if not all(bytes([byte]) in ranks for byte in range(256)):
@@ -108,17 +86,8 @@ def _encode(
     shared: Broadcast, columns: Sequence[str], cache: dict[bytes, bytes], texts: Texts
 ) -> pa.StructArray:
     model = shared.value
-
-    def merged(piece: bytes) -> bytes:
-        packed = array("i", merge_pairs(piece, model.ranks)).tobytes()
-        if len(piece) <= _CACHED_PIECE_BYTES:
-            if len(cache) >= _CACHED_PIECES:
-                cache.clear()
-            cache[piece] = packed
-        return packed
-
     found = _slices(texts.raw, piece_bounds(model.tables, texts)).dictionary_encode()
-    packed = [cache.get(piece) or merged(piece) for piece in found.dictionary.to_numpy(False)]
+    packed = _packed_ids(model, cache, found.dictionary.to_numpy(False).tolist())
     ids = np.frombuffer(Texts.of(pa.array(packed, pa.large_binary()).take(found.indices)).raw, "i")
     sizes = model.sizes.take(ids)
     starts = np.cumsum(sizes) - sizes
@@ -132,6 +101,24 @@ def _encode(
     return struct_array(**{name: made[name] for name in columns})
 
 
+def _packed_ids(
+    model: SimpleNamespace, cache: dict[bytes, bytes], pieces: list[bytes]
+) -> list[bytes]:
+    """The ids of each piece, four bytes apiece. Those of short pieces are cached."""
+    packed, ranks = list(map(cache.get, pieces)), model.ranks
+    if len(cache) >= _CACHED_PIECES:
+        cache.clear()
+    missing = [i for i, known in enumerate(packed) if known is None]
+    short = [pieces[i] for i in missing if len(pieces[i]) <= _SHORT_PIECE_BYTES]
+    ids, bounds = merge_together(Texts.of(pa.array(short, pa.large_binary())), model.joins)
+    cache.update(zip(short, _slices(ids.tobytes(), bounds * ids.itemsize).to_numpy(False)))
+    # A piece that is a token stands for itself, even if no merges lead to it.
+    cache.update((piece, array("i", [ranks[piece]]).tobytes()) for piece in short if piece in ranks)
+    for i in missing:
+        packed[i] = cache.get(pieces[i]) or array("i", merge_pairs(pieces[i], ranks)).tobytes()
+    return packed
+
+
 def _decode(vocabulary: pa.BinaryArray, ids: pa.ListArray) -> pa.BinaryArray:
     tokens = vocabulary.take(ids.flatten())
     if tokens.null_count > ids.flatten().null_count:

@@ -136,10 +136,10 @@ def utf8(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))).cast("binary")
 
 
-def pieces(texts: pa.Array, piece_bytes: int = _PIECE_BYTES) -> Iterator[slice]:
-    """Cut an array into runs of whole texts with about ``piece_bytes`` each."""
+def pieces(texts: pa.Array) -> Iterator[slice]:
+    """Cut an array into runs of whole texts with about ``_PIECE_BYTES`` each."""
     sizes = pc.binary_length(texts).to_numpy()
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // piece_bytes, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PIECE_BYTES, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
@@ -163,11 +163,7 @@ def use_small_batches(spark: SparkSession) -> None:
 
 
 def map_texts(
-    spark: SparkSession,
-    function: Callable[..., pa.Array],
-    result_type: str,
-    *others: Column,
-    piece_bytes: int = _PIECE_BYTES,
+    spark: SparkSession, function: Callable[..., pa.Array], result_type: str, *others: Column
 ) -> Column:
     """The column that ``function`` makes from bounded :class:`Texts` of the column ``text``.
 
@@ -177,7 +173,7 @@ def map_texts(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             texts, *rest = batch.flatten()
-            for rows in pieces(texts, piece_bytes):
+            for rows in pieces(texts):
                 yield function(Texts.of(texts[rows]), *(values[rows] for values in rest))
 
     use_small_batches(spark)

@@ -12,7 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
-from tallymesh.llm.bpe import decode_tokens, encode_texts, merge_pairs
+from tallymesh.llm.bpe import decode_tokens, encode_texts
+from tallymesh.llm.merging import build_joins, merge_pairs, merge_together
 from tallymesh.llm.pretokenizer import build_tables, piece_bounds
 from tallymesh.llm.queries import multilingual_ranks
 from tallymesh.llm.texts import Texts
@@ -67,6 +68,24 @@ def test_merging_follows_any_table_of_ranks(tokens, piece):
     assert merge_pairs(piece.encode(), ranks) == library(ranks).encode_ordinary(piece)
 
 
+@settings(deadline=None)
+@given(
+    st.permutations(["aa", "ab", "ba", "aab", "aaaa", "bab", "abab", "cab"]),
+    st.lists(st.text("abc", min_size=1)),
+)
+def test_pieces_that_are_merged_together_do_not_affect_each_other(tokens, texts):
+    ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
+    texts = [text for text in texts if text not in tokens]
+    ids, bounds = merge_together(Texts.of(pa.array(texts, pa.string())), build_joins(ranks))
+    merged = [ids[start:end].tolist() for start, end in itertools.pairwise(bounds)]
+    assert merged == list(map(library(ranks).encode_ordinary, texts))
+
+
+def test_a_piece_that_is_a_token_needs_no_merges_that_lead_to_it(spark):
+    encoded = encode_texts(documents(spark, [(1, "abc\nabcd")]), BYTES | {b"abc": 256})
+    assert checked_rows(encoded, "token_ids") == [([256, *b"\nabcd"],)]
+
+
 def test_ids_offsets_and_the_round_trip(cramped, ranks):
     rng = random.Random(7)
     rows = [(i, prose(rng, 50) + " we'll  <|endoftext|> 12,5 ") for i in range(100)]
