@@ -145,7 +145,9 @@ def _color_blocks(
         .groupBy(*SIDE)
         .agg(F.min("bidder").alias("holder"), F.count("*").alias("n_waiting"))
         .join(in_reach.groupBy(*SIDE).agg(F.collect_set("color").alias("colors")), [*SIDE], "left")
-        .where(f"n_waiting + coalesce(array_size(colors), 0) <= {_MAX_PER_SIDE}")
+        # Spark takes quadratic time to write a run of null lists to Arrow.
+        .withColumn("colors", F.coalesce("colors", F.array()))
+        .where(f"n_waiting + array_size(colors) <= {_MAX_PER_SIDE}")
     )
     blocks = dealt.groupBy("block").cogroup(held.groupBy("holder"))
     return blocks.applyInArrow(_color_block, pending.schema.toNullable())
