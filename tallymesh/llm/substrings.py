@@ -6,9 +6,10 @@ such pair is factored on its real words, so nothing is ever removed on the stren
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymesh.llm.block_index import source_blocks
@@ -52,16 +53,14 @@ def dedup_substrings(
     it loses nothing and causes no loss. ``block_words`` tunes the work and never the result.
     """
     spans = _copied(docs, min_words, block_words)
-    return with_fields_by_key(
-        docs, document_key(), spans, lambda own: map_texts(docs.sparkSession, _remove, _RESULT, own)
-    )
+    return with_fields_by_key(docs, document_key(), spans, partial(_without, docs.sparkSession))
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """All rows, with ``text`` as :func:`dedup_substrings` keeps it. A null text stays null."""
 
     def shortened(spans: Column) -> Column:
-        kept = map_texts(docs.sparkSession, _remove, _RESULT, spans)["kept_text"]
+        kept = _without(docs.sparkSession, spans)["kept_text"]
         return F.struct(F.when(F.col("text").isNotNull(), kept).alias("text"))
 
     return with_fields_by_key(docs, document_key(), _copied(docs, min_words), shortened)
@@ -117,9 +116,15 @@ def _factor(min_words: int) -> Column:
     return F.arrow_udf(factor, SPANS).asNondeterministic()(pair)
 
 
+def _without(spark: SparkSession, spans: Column) -> Column:
+    """The fields of ``_RESULT`` for a text less these ranges of words, if it has any."""
+    # Not null, since Spark takes quadratic time to write a run of null lists to Arrow.
+    return map_texts(spark, _remove, _RESULT, F.coalesce(spans, F.array()))
+
+
 def _remove(texts: Texts, copied: pa.ListArray) -> pa.StructArray:
     words = Words(texts)
-    ranges = [merge_spans((s["start"], s["end"]) for s in own or ()) for own in copied.to_pylist()]
+    ranges = [merge_spans((s["start"], s["end"]) for s in own) for own in copied.to_pylist()]
     spans = [words.code_point_spans(row, own) for row, own in enumerate(ranges)]
     kept = [without_spans(texts[row], own) for row, own in enumerate(spans)]
     return struct_array(
