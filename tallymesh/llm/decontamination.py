@@ -88,8 +88,9 @@ def _is_contaminated(name: str, min_percent: float) -> Column:
 def _scanned(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, str]:
     """The documents with a column of their hits, and its name."""
     spark, name = docs.sparkSession, unused_name(docs)
-    scanned = docs.withColumn(name, F.lit(None).cast(f"STRUCT<{_HITS}>"))
-    stored = scanned
+    # Not null, since Spark takes quadratic time to write a run of null lists to Arrow.
+    no_hits = F.expr("struct(0, 0, array(), array(), array())").cast(f"STRUCT<{_HITS}>")
+    stored = scanned = docs.withColumn(name, no_hits)
     for number, items in enumerate(_parts(benchmark)):
         if number:
             spent, stored = stored, materialize(scanned)
