@@ -1,46 +1,44 @@
 """Sources that contact nearly the same destinations.
 
-Candidates come from MinHash bands (Broder 1997), and every candidate is then compared exactly, on
-all its destinations. A band made only of a source's most popular destinations is not used. So a
-resolver that everyone calls yields no candidates, yet counts in the similarity. Of sources with
-equal sets, only the first is searched, and stands for the others.
+Candidates come from a prefix filter (Bayardo et al. 2007) that loses no pair, and every candidate
+is then compared exactly, on all its destinations. Its keys combine several of a source's rarer
+destinations. So a resolver that everyone calls yields no candidates, yet counts in the similarity.
+Of sources with equal sets, only the first is searched, and stands for the others.
 """
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh import settings
 from tallymesh.functions import ipv4
-from tallymesh.functions.numbers import quotient
 from tallymesh.operators.pairs.network import address_links
 from tallymesh.plans.joins import HotKeys, attach_summary, join_in_blocks, with_hot_keys
 from tallymesh.plans.running import with_position
 from tallymesh.plans.scratch import materialize
 
-_HASHES_PER_BAND = 5
-# So few of a source's destinations count as popular that they are at most this share of what it
-# has in common with a similar source.
-_POPULAR_SHARE = 0.75
+# These two trade the number of keys against the number of candidates, and change no result as
+# long as the second is at least the first.
+_DESTINATIONS_PER_KEY = 3
+_SHARED_PER_BUCKET = 4
 
 
 def approx_similar_sources(
-    flows: DataFrame, threshold: float = 0.6, min_targets: int = 5, miss_chance: float = 0.001
+    flows: DataFrame, threshold: float = 0.6, min_targets: int = 5
 ) -> DataFrame:
     """Sources ``ip_a < ip_b`` whose destination sets have a Jaccard ``similarity >= threshold``.
 
-    A pair right at the threshold is missed with at most ``miss_chance``, a closer one far less.
+    Every such pair of sources with at least ``min_targets`` destinations each is returned.
     """
     contacts = materialize(address_links(flows).drop("n"))
     sources = materialize(_sources(contacts).where(F.col("size") >= min_targets))
     sets, sweepers = with_hot_keys(
-        sources.groupBy("digest", "size").agg(F.min("src").alias("src"), F.count("*").alias("n")),
+        sources.groupBy("digest", "size", "bits").agg(
+            F.min("src").alias("src"), F.count("*").alias("n")
+        ),
         ["src"],
         "size",
     )
-    in_sets = sweepers.join(contacts, sets.select("src", "size"), ["src"])
-    candidates = _candidates(_rarest_first(in_sets, contacts, sweepers), threshold, miss_chance)
+    in_sets = sweepers.join(contacts, sets.select("src", "size", "bits"), ["src"])
+    candidates = _candidates(_rarest_first(in_sets, contacts, sweepers), threshold)
     similar = _compared(materialize(candidates), contacts).where(F.col("similarity") >= threshold)
     pairs = similar.union(sets.where("n > 1").selectExpr("src", "src", "1D"))
     firsts = sets.selectExpr("digest", "n", "src AS first")
@@ -55,20 +53,24 @@ def approx_similar_sources(
 
 
 def _sources(contacts: DataFrame) -> DataFrame:
-    """Each ``src`` with the ``size`` and a 128-bit ``digest`` of its set."""
+    """Each ``src`` with its set's ``size``, 128-bit ``digest``, and the ``bits`` it hashes to."""
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "dst")).alias(half) for half in ("high", "low"))
     digest = F.struct(*halves).alias("digest")
-    return contacts.groupBy("src").agg(F.count("*").alias("size"), digest)
+    bits = F.expr("bit_or(shiftleft(1L, hash(dst) & 63))").alias("bits")
+    return contacts.groupBy("src").agg(F.count("*").alias("size"), digest, bits)
+
+
+def _jaccard(n_shared: Column, size_a: str = "size_a", size_b: str = "size_b") -> Column:
+    return n_shared / (F.col(size_a) + F.col(size_b) - n_shared)
 
 
 def _compared(candidates: DataFrame, contacts: DataFrame) -> DataFrame:
     """The exact ``similarity`` of each ``a, b``, by looking the smaller set up in the larger."""
-    n_shared = F.count("*")
     return (
         join_in_blocks(candidates, contacts.toDF("a", "dst"), ["a"])
         .join(contacts.toDF("b", "dst"), ["b", "dst"])
         .groupBy("a", "b", "size_a", "size_b")
-        .agg((n_shared / (F.col("size_a") + F.col("size_b") - n_shared)).alias("similarity"))
+        .agg(_jaccard(F.count("*")).alias("similarity"))
         .drop("size_a", "size_b")
     )
 
@@ -80,29 +82,63 @@ def _rarest_first(members: DataFrame, contacts: DataFrame, sweepers: HotKeys) ->
     return with_position(members, ["src"], ["n_sources", "dst"], "position", sliced=bool(sweepers))
 
 
-def _candidates(ranked: DataFrame, threshold: float, miss_chance: float) -> DataFrame:
-    """Distinct sources ``a, b`` that agree in a band, with their sizes, the smaller set first."""
-    usable_match = threshold**_HASHES_PER_BAND * (1 - _POPULAR_SHARE**_HASHES_PER_BAND)
-    n_bands = math.ceil(math.log(miss_chance) / math.log1p(-usable_match))
-    # The lowest bit of a hash tells whether its destination is rare.
-    is_rare = f"bigint(size - position + 1 > {_POPULAR_SHARE * threshold}D * size)"
-    lowest = (f"min(xxhash64(seed, {i}) & -2 | is_rare)" for i in range(_HASHES_PER_BAND))
-    # The work is in the bands, not in the input, so the contacts are spread over all tasks first.
-    spark = ranked.sparkSession
-    piece = quotient("position", max(settings.rows_per_task(spark) // n_bands, 1))
-    bands = materialize(
-        ranked.repartition(settings.shuffle_partitions(spark), "src", piece)
-        .selectExpr("*", f"{is_rare} AS is_rare", f"explode(sequence(1, {n_bands})) AS band")
-        .withColumn("seed", F.xxhash64("band", "dst"))
-        .groupBy("src", "size", "band")
-        .agg(F.array(*map(F.expr, lowest)).alias("hashes"))
-        .where("exists(hashes, hash -> hash & 1 = 1)")
-        .select(F.xxhash64("hashes").alias("key"), "src", "size")
-    )
+def _candidates(ranked: DataFrame, threshold: float) -> DataFrame:
+    """Distinct sources ``a, b`` that may be similar, with their sizes, the smaller set first."""
+    keys = materialize(_keys(_prefixes(ranked, threshold)))
+    # The smaller set must share enough for a partner of at least its own size.
+    smaller = keys.where(_jaccard(F.col("most"), "size", "size") >= threshold)
+    # A bit that only one of two sets has stands for a destination that they do not share.
+    most_by_bits = F.expr("(size_a + size_b - bit_count(bits_a ^ bits_b)) div 2")
     return (
-        join_in_blocks(bands.toDF("key", "a", "size_a"), bands.toDF("key", "b", "size_b"), ["key"])
+        join_in_blocks(
+            smaller.toDF("key", "a", "size_a", "bits_a", "most_a"),
+            keys.toDF("key", "b", "size_b", "bits_b", "most_b"),
+            ["key"],
+        )
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
-        .where(F.col("size_a") / F.col("size_b") >= threshold)
-        .drop("key")
+        .where(_jaccard(F.least("most_a", "most_b", most_by_bits)) >= threshold)
+        .select("a", "size_a", "b", "size_b")
         .distinct()
     )
+
+
+def _prefixes(ranked: DataFrame, threshold: float) -> DataFrame:
+    """The rarer destinations of each source, in buckets of which a similar source shares a key.
+
+    Overlaps from a power of two, ``fewest``, up to the next have buckets of their own. Among the
+    ``n_enough`` rarest destinations that two sets share, one ``bucket`` must hold a whole key. All
+    other shared ones come later in both sets, so a position tells the ``most`` they can share.
+    """
+    fewest = F.expr("transform(sequence(1, length(bin(size))), n -> shiftleft(1L, n - 1))")
+    n_buckets = F.expr(f"greatest(fewest div {_SHARED_PER_BUCKET}, 1)")
+    n_enough = F.least("fewest", (_DESTINATIONS_PER_KEY - 1) * n_buckets + 1)
+    most = F.least("size", 2 * F.col("fewest") - 1, n_enough + F.col("size") - F.col("position"))
+    return (
+        ranked.where("n_sources > 1")
+        .withColumn("fewest", F.explode(fewest))
+        .withColumns({"bucket": F.pmod(F.xxhash64("dst"), n_buckets), "most": most})
+        .where("most >= fewest")
+        .where(F.col("most") / F.col("size") >= threshold)
+    )
+
+
+def _keys(prefixes: DataFrame) -> DataFrame:
+    """A ``key`` for each choice of destinations from one bucket, with the ``most`` of its last.
+
+    Larger sets have more buckets, not fuller ones, so keys grow in proportion to a set's size.
+    """
+    keys = (
+        prefixes.groupBy("src", "size", "bits", "fewest", "bucket")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "dst", "most"))).alias("choices"))
+        .withColumn("key", F.col("fewest"))
+    )
+    for n_chosen in range(1, _DESTINATIONS_PER_KEY + 1):
+        # Where sets may share too few destinations to fill a key, the last one is repeated.
+        rest = f"if(fewest > {n_chosen}, slice(choices, i + 2, size(choices)), array(chosen))"
+        keys = (
+            keys.selectExpr("*", "posexplode(choices) AS (i, chosen)")
+            .withColumns({"key": F.xxhash64("key", "chosen.dst"), "most": F.col("chosen.most")})
+            .withColumn("choices", F.expr(rest))
+            .drop("i", "chosen")
+        )
+    return keys.select("key", "src", "size", "bits", "most")

@@ -1,6 +1,8 @@
 """Address-pair operators with their options, at their limits, and beyond their sketches' sizes."""
 
+import itertools
 import math
+import random
 
 import pytest
 
@@ -70,6 +72,31 @@ def test_large_sweeps_are_compared_exactly_and_by_the_same_threshold(spark):
     assert tuples(found) == [("1.0.0.1", "1.0.0.2", 0.6)]
 
 
+def test_private_destinations_hide_no_similar_pair(spark):
+    # Of each two sources, both call six servers and the second four destinations of its own.
+    flows = spark.range(16 * 5000).selectExpr(
+        f"{address('id div 16 * 2 + int(id % 16 >= 6)')} AS src_ip",
+        f"{address('id div 16 * 10 + if(id % 16 < 6, id % 16, id % 16 - 6)')} AS dst_ip",
+    )
+    expected = spark.range(5000).selectExpr(address("2 * id"), address("2 * id + 1"), "0.6D")
+    assert_same_rows(similarity.approx_similar_sources(flows), expected)
+
+
+@pytest.mark.parametrize("threshold, min_targets", [(0.6, 5), (0.3, 1), (0.9, 1), (1.0, 1)])
+def test_similar_sources_of_any_size_equal_brute_force(spark, threshold, min_targets):
+    draw, sets = random.Random(0), {}
+    for group, size in enumerate([*range(1, 21), 26, 27, 32, 40, 53, 64, 70, 110]):
+        pool = draw.sample(range(256), size)
+        for member in range(20):
+            sets[f"10.1.{group}.{member}"] = set(draw.sample(pool, draw.randint(size // 3, size)))
+    contacts = [(src, f"10.0.0.{dst}") for src, targets in sets.items() for dst in targets]
+    flows = frame(spark, "src_ip STRING, dst_ip STRING", contacts)
+    pairs = itertools.combinations((src for src in sets if len(sets[src]) >= min_targets), 2)
+    scored = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs)
+    found = similarity.approx_similar_sources(flows, threshold, min_targets)
+    assert_same_rows(found, [row for row in scored if row[2] >= threshold])
+
+
 @pytest.mark.parametrize(
     "destination",
     ["pmod(hash(id), 100)", "if(id % 12 < 5, id % 12, id)", "id % 12"],
