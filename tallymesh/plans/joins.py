@@ -32,11 +32,16 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def measure_lookup(lookup: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize a lookup table, and tell whether it is small enough to broadcast."""
+    table, size = measure(lookup, n_bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return table, (size.n_bytes or 0) <= settings.broadcast_bytes(lookup.sparkSession)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Materialize a lookup table, and mark it for broadcast if its measured size allows that."""
-    table, size = measure(lookup, n_bytes=F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    small = (size.n_bytes or 0) <= settings.broadcast_bytes(lookup.sparkSession)
-    return F.broadcast(table) if small else table
+    table, is_small = measure_lookup(lookup)
+    return F.broadcast(table) if is_small else table
 
 
 @dataclass(frozen=True)
