@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymesh.llm import (
     bpe,
     decontamination,
+    lexical_search,
     lines,
+    mixing,
     neighbours,
     preferences,
     quality,
@@ -18,6 +20,7 @@ from tallymesh.llm import (
     simhash,
     substrings,
     warc,
+    whitening,
 )
 from tallymesh.session import build_session
 from tallymesh.sources.files import require_separate, write_folder
@@ -86,6 +89,33 @@ def search_vectors(spark: SparkSession, input: str, queries: str, k: int = 10) -
     return neighbours.nearest_neighbours(*map(spark.read.parquet, (input, queries)), k)
 
 
+def search_texts(spark: SparkSession, input: str, queries: str, k: int = 10) -> DataFrame:
+    """Find the documents that match each query best by BM25."""
+    return lexical_search.search_documents(*map(spark.read.parquet, (input, queries)), k)
+
+
+def mix_sources(
+    spark: SparkSession,
+    input: str,
+    weights: str,
+    share: float = 1.0,
+    max_repeats: float = 3.0,
+    seed: int = 0,
+) -> DataFrame:
+    """Repeat or thin out each source's documents, by a table of sources and weights."""
+    docs, wanted = map(spark.read.parquet, (input, weights))
+    rates = mixing.repetition_rates(mixing.source_sizes(docs), wanted, share, max_repeats)
+    return mixing.mix_sources(docs, rates, seed)
+
+
+def whiten_vectors(
+    spark: SparkSession, input: str, components: int = whitening.MAX_DIMENSIONS
+) -> DataFrame:
+    """Add each embedding's coordinates on the leading components, at unit variance."""
+    vectors = spark.read.parquet(input)
+    return whitening.whiten(vectors, whitening.fit_whitening(vectors, components))
+
+
 COMMANDS = (
     archive_pages,
     dedup_archives,
@@ -99,6 +129,9 @@ COMMANDS = (
     redact_secrets,
     tokenize,
     search_vectors,
+    search_texts,
+    mix_sources,
+    whiten_vectors,
 )
 
 

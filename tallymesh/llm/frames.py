@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymesh import settings
 from tallymesh.functions.numbers import uniform
+from tallymesh.plans.joins import HotKeys, measure_lookup
 from tallymesh.plans.scratch import materialize, release
 
 WHITESPACE = " \t\n\v\f\r"
@@ -53,6 +54,21 @@ def with_fields_by_key(
     return with_fields(joined, struct(F.col(name)["value"])).drop(name)
 
 
+def with_looked_up(df: DataFrame, key: Column, lookup: DataFrame) -> DataFrame:
+    """Add the fields of the struct that ``key``, which may be null or crowded, has in ``lookup``.
+
+    The two columns of ``lookup`` are a unique key and its struct. If they are measured to be small,
+    they are broadcast. Otherwise the rows are shuffled, with their crowded keys salted.
+    """
+    entries, is_small = measure_lookup(lookup.toDF("key", "value"))
+    rows = df.select(F.struct("*").alias("row"), key.alias("key"))
+    hot = HotKeys() if is_small else HotKeys.from_sample(rows, ["key"])
+    strategy = "broadcast" if is_small else "shuffle_hash"
+    joined = hot.join(rows, entries, ["key"], "left", null_safe=True, hint=strategy)
+    name = unused_name(df)
+    return with_fields(joined.select("row.*", F.col("value").alias(name)), F.col(name)).drop(name)
+
+
 def one_row_per_key(df: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One row of ``df`` for each ``key`` that the only column of ``wanted`` lists.
 

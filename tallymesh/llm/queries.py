@@ -9,9 +9,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymesh.llm import bpe, secret_scan, warc
+from tallymesh.llm import bpe, mixing, secret_scan, warc, whitening
 from tallymesh.llm.decontamination import find_contamination
-from tallymesh.llm.frames import WHITESPACE
+from tallymesh.llm.frames import WHITESPACE, document_key, settle
+from tallymesh.llm.lexical_search import search_documents
 from tallymesh.llm.lines import dedup_lines
 from tallymesh.llm.neighbours import nearest_neighbours
 from tallymesh.llm.quality import score_quality, train_quality_model
@@ -123,6 +124,69 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words that a mix takes from it in which sources weigh 5, 2 and 1 in turn."""
+    docs = settle(
+        load_corpus_table(spark, data_dir, "documents").select(
+            "doc_id",
+            "source",
+            mixing.word_count().alias("size"),
+            document_key().alias("document"),
+            F.monotonically_increasing_id().alias("row"),
+        )
+    )
+    sizes = mixing.source_sizes(docs, F.col("size"))
+    weights = mixing.weights_in_turn(sizes, [5, 2, 1])
+    rates = mixing.repetition_rates(sizes, weights, share=1, max_repeats=3)
+    n_copies = F.count("copy")
+    return (
+        mixing.mix_sources(docs, rates, key=F.col("document"), keep_unused=True)
+        .groupBy("row", "doc_id", "size", "source_size", "target")
+        .agg((n_copies * F.col("size")).alias("taken"), n_copies.alias("n_copies"))
+        .drop("row")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's coordinates on eight whitened components, after rounding it to a grid.
+
+    The grid has steps of 1/1024 and lies far from the origin, where a fit that does not centre
+    first goes wrong. An entry too large for its 64 bits counts as not finite. ``deviation`` is the
+    exact squared distance from the mean times ``n`` squared, or null if that exceeds 64 bits.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        return F.when(F.abs(entry) < 2.0**52, F.floor(1024 * entry.cast("double")) + 100_000)
+
+    vectors = load_corpus_table(spark, data_dir, "embeddings")
+    vectors = vectors.select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
+    model = whitening.fit_whitening(vectors, n_components=8)
+    n = F.lit(model.moments.n).cast("long")
+    totals = F.lit(model.moments.totals).cast("array<bigint>")
+    gaps = F.transform("embedding", lambda x, i: F.try_subtract(F.try_multiply(n, x), totals[i]))
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    rows = whitening.whiten(vectors, model)
+    rows = settle(rows.select("vec_id", deviation.alias("deviation"), "whitened"))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        explained[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(rows, model)).alias("identity_error"),
+    )
+
+
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    docs, items = (load_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, items, k=10)
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 

@@ -101,3 +101,33 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (cut) AS n_dropped,
            AS kept_sha256
 FROM lines JOIN keys USING (key) GROUP BY doc_id, text_number
 """
+
+BEST_MATCHING_DOCUMENTS = r"""
+WITH terms AS (
+    SELECT * EXCLUDE (text), unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS term
+    FROM (SELECT row_number() OVER () AS text_number, doc_id, text
+          FROM documents WHERE doc_id IS NOT NULL
+          UNION ALL BY NAME
+          SELECT item_id, text FROM benchmark)
+),
+counts AS (
+    SELECT text_number, doc_id, term, count(*) AS tf,
+           sum(count(*)) OVER (PARTITION BY text_number) AS length,
+           count(*) OVER (PARTITION BY term) AS df,
+           count(DISTINCT text_number) OVER () AS n_documents, sum(count(*)) OVER () AS n_terms
+    FROM terms WHERE text_number IS NOT NULL GROUP BY text_number, doc_id, term
+),
+scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * length * n_documents // n_terms)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, term FROM terms WHERE text_number IS NULL)
+    JOIN counts USING (term) GROUP BY item_id, text_number, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -14,6 +14,12 @@ ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 Span = tuple[int, int]
 
+# A term is a run of ASCII letters, digits and characters beyond ASCII.
+TERM = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+
+# Lowers A-Z and turns all other ASCII but letters and digits into spaces.
+_AS_TERMS = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
+_BLANKS = b" \t\n\v\f\r"
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The arrays for this much text still fit a processor's cache.
 _PIECE_BYTES = 1 << 19
@@ -44,6 +50,10 @@ class Texts:
     def __getitem__(self, index: int) -> bytes:
         return self.raw[self.bounds[index] : self.bounds[index + 1]]
 
+    def as_terms(self) -> "Texts":
+        """Texts of the same lengths whose words are the terms of these, with A-Z lowered."""
+        return Texts(self.raw.translate(_AS_TERMS), self.bounds)
+
 
 class Words:
     """The runs between ASCII whitespace in a batch of texts.
@@ -83,6 +93,12 @@ class Words:
         parts = eight_bytes_at[at] << (64 - 8 * width).view(np.uint64)
         return np.add.reduceat(mix(parts ^ (depth + width).view(np.uint64) * _BASE), first_part)
 
+    def to_arrow(self) -> pa.Array:
+        """The bytes of each word."""
+        bounds = np.append(0, np.cumsum(self.ends - self.starts))
+        buffers = None, pa.py_buffer(bounds), pa.py_buffer(self.texts.raw.translate(None, _BLANKS))
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and a 64-bit hash of each run of ``size`` words within one text."""
         sums, unscale = self._polynomial
@@ -138,9 +154,18 @@ def utf8(text: Column) -> Column:
 
 def pieces(texts: pa.Array) -> Iterator[slice]:
     """Cut an array into runs of whole texts with about ``_PIECE_BYTES`` each."""
-    sizes = pc.binary_length(texts).to_numpy()
-    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // _PIECE_BYTES, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+    return slices_by_size(pc.binary_length(texts).to_numpy(), _PIECE_BYTES)
+
+
+def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items of the given sizes into runs that exceed ``limit`` by their last item at most."""
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1)).tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])
+
+
+def ranges_of(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, end to end."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
 def runs(items: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:

@@ -1,6 +1,9 @@
 """The ready-made corpus queries and the pipeline, on standard, odd and empty tables."""
 
+import itertools
+import math
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
@@ -11,7 +14,14 @@ import pytest
 import corpus_pipeline
 from tallymesh.llm import queries, queries_sql
 from tallymesh.sources.tables import table_path
-from tests.llm import test_decontamination, test_lines, test_neighbours, test_simhash
+from tests.llm import (
+    test_decontamination,
+    test_lines,
+    test_mixing,
+    test_neighbours,
+    test_simhash,
+    test_whitening,
+)
 from tests.llm.corpora import DOCS, ODD_ROWS, checked_rows, documents, prose, sha256
 from tests.llm.test_bpe import library
 from tests.llm.test_secret_scan import by_rules
@@ -23,6 +33,7 @@ SQL = {
     queries.benchmark_overlap: queries_sql.BENCHMARK_OVERLAP,
     queries.repeated_passages: queries_sql.REPEATED_PASSAGES,
     queries.common_lines: queries_sql.COMMON_LINES,
+    queries.best_matching_documents: queries_sql.BEST_MATCHING_DOCUMENTS,
 }
 QUERIES = [
     corpus_pipeline.run,
@@ -32,11 +43,15 @@ QUERIES = [
     queries.nearest_embeddings,
     queries.quality_scores,
     queries.secret_spans,
+    queries.source_mix,
+    queries.whitened_embeddings,
 ]
 PASSAGE = prose(random.Random(13), 30)
 NEAR_COPIES = [(i, f"Home\n{PASSAGE} {i}\n") for i in range(12)]
+ODD_DOCS = [*ODD_ROWS, *NEAR_COPIES, (20, "Home\nIt is not in any benchmark.")]
+SOURCES = itertools.cycle(["web", None, "Web", "books"])
 ODD_TABLES = {
-    "documents": (DOCS, [*ODD_ROWS, *NEAR_COPIES, (20, "Home\nIt is not in any benchmark.")]),
+    "documents": (f"{DOCS}, source STRING", [(*row, next(SOURCES)) for row in ODD_DOCS]),
     "benchmark": ("item_id BIGINT, text STRING", [(9, PASSAGE), (10, PASSAGE), *ODD_ROWS]),
     "pages": ("page_id BIGINT, html STRING, url STRING", ODD_ROWS),
     "embeddings": ("vec_id BIGINT, embedding ARRAY<FLOAT>", [(0, [1.0]), (1, [3.0])]),
@@ -110,6 +125,44 @@ def test_the_recall_of_the_embedding_search(results, folders):
     assert test_neighbours.recall(found, truth) >= 0.95
 
 
+@pytest.mark.parametrize("tables", ["standard", "odd"])
+def test_the_mix_comes_near_each_target(results, folders, tables):
+    docs = stored(folders[tables], "documents", "doc_id", "text", "source")
+    docs = [(i, len((text or "").encode().split()), source) for i, text, source in docs]
+    sizes, taken, variance = Counter(), Counter(), Counter()
+    for _, size, source in docs:
+        sizes[source] += size
+    targets = test_mixing.brute_force(sizes, test_mixing.in_turn(sizes))
+    rows = tuples(results(queries.source_mix, tables))
+    assert_same_rows([row[:4] for row in rows], [(i, n, sizes[s], targets[s]) for i, n, s in docs])
+    for _, size, source_size, target, own, n_copies in rows:
+        rate = target / source_size
+        assert own == n_copies * size <= 3 * size and abs(n_copies - rate) < 1
+        taken[source_size, target] += own
+        variance[source_size, target] += size**2 * (rate % 1) * (1 - rate % 1)
+    assert all(abs(n - key[1]) <= 4 * math.sqrt(variance[key]) for key, n in taken.items())
+
+
+@pytest.mark.parametrize("tables", ["standard", "odd"])
+def test_the_whitened_embeddings_equal_a_plain_decomposition(results, folders, tables):
+    ids, vectors = zip(*sorted(stored(folders[tables], "embeddings", "vec_id", "embedding")))
+    grid = np.floor(1024 * np.array(vectors)).astype(np.int64) + 100_000
+    whitened, explained = test_whitening.brute_force(grid, 8)
+    deviations = np.square(len(ids) * grid - grid.sum(axis=0)).sum(axis=1).tolist()
+    rows = sorted(tuples(results(queries.whitened_embeddings, tables)))
+    assert_same_rows(
+        [(*row[:4], row[5]) for row in rows],
+        [
+            (vec_id, component, len(ids), deviation, share)
+            for vec_id, deviation in zip(ids, deviations)
+            for component, share in enumerate(explained.tolist(), 1)
+        ],
+    )
+    found = np.array([row[4] for row in rows]).reshape(whitened.shape)
+    test_whitening.assert_equal_but_for_signs(found, whitened)
+    assert len({row[6] for row in rows}) == 1 and rows[0][6] < 1e-12
+
+
 @pytest.mark.parametrize("tables", ["standard", "odd"])
 def test_each_stage_acts_on_all_that_the_one_before_kept(spark, results, folders, tables):
     folder = folders[tables]
