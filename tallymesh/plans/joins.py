@@ -124,6 +124,15 @@ def with_hot_keys(summary: DataFrame, keys: Sequence[str], count: str) -> tuple[
     return table, HotKeys.from_counts(table, keys, count, seen.largest)
 
 
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, n_lookup: int, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a narrow ``lookup`` of at most ``n_lookup`` rows: broadcast if few, else salted."""
+    if n_lookup <= settings.rows_per_task(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return HotKeys.from_sample(rows, keys).join(rows, lookup, keys, how)
+
+
 def attach_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], count: str
 ) -> DataFrame:
