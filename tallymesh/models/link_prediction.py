@@ -6,14 +6,15 @@ path's second edge alone, so training counts paths per edge and never lists them
 
 For the same reason each vertex's neighbours can be sorted by rate once for all who ask. The best
 candidates are then found exactly by the threshold algorithm (Fagin, Lotem and Naor 2001): read the
-heads of these lists, and read deeper only while an unseen candidate could still win.
+heads of these lists, and read deeper only while an unseen candidate could still win. Only the
+lists of hubs have anything deeper, so vertices with the same hubs share one such search.
 """
 
 import logging
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymesh.functions import times
@@ -24,7 +25,7 @@ from tallymesh.operators.graph.triangles import (
     triangles,
     triangles_with_side_labels,
 )
-from tallymesh.plans.joins import HotKeys, join_in_blocks
+from tallymesh.plans.joins import HotKeys, attach_summary, join_in_blocks
 from tallymesh.plans.running import with_position
 from tallymesh.plans.scratch import materialize, measure, release
 from tallymesh.sources.files import write_folder
@@ -45,7 +46,9 @@ _RIDGE = 0.1
 _NEWTON_STEPS = 100
 # Rates are added as whole numbers of this many parts, so that sums and ties are exact.
 _POINTS = 1 << 32
-_DEEPENING = 16
+_DEEPENING = 4
+# A vertex searches alone if it has more hubs than this, or more neighbours in common with them.
+_MOST_SHARED = 128
 
 _log = logging.getLogger(__name__)
 
@@ -53,20 +56,19 @@ _log = logging.getLogger(__name__)
 def train(links: DataFrame, model_path: str, horizon_hours: int = 96) -> None:
     """Learn which open paths closed during the last ``horizon_hours``, and store the weights."""
     is_past = F.col("added_at") < cutoff(links, "added_at", horizon_hours)
-    dated = _dated_edges(links)
-    whole = Graph.from_edges(dated.withColumn("label", F.when(~is_past, F.struct("a", "b"))))
+    dated = materialize(_dated_edges(links).withColumn("label", (~is_past).cast("int")))
     closings = (
-        triangles_with_side_labels(whole)
-        .selectExpr("a ^ b ^ c AS corners", "array_compact(labels) AS new")
-        .where("size(new) = 1")
-        .selectExpr("corners", "inline(new)")
-        .selectExpr("corners ^ a ^ b AS via", "stack(2, a, b) AS other_id")
+        triangles_with_side_labels(dated.selectExpr("a AS src", "b AS dst", "label"))
+        .where("low_label + middle_label + high_label = 1")
+        .withColumn("via", F.expr("low * low_label + middle * middle_label + high * high_label"))
+        .selectExpr("via", "stack(3, low, middle, high) AS other_id")
+        .where("via <> other_id")
         .groupBy("via", "other_id")
         .count()
     )
     # Rounded logarithms take few values, so these classes are few for a graph of any size.
     classes = (
-        _arcs(Graph.from_edges(whole.edges.where(is_past)))
+        _arcs(Graph.from_edges(dated.where(is_past)))
         .where("degree - 1 > support")
         .join(closings, ["via", "other_id"], "left")
         .groupBy(*(F.expr(f"rint(2 * {formula}) / 2") for formula in _FEATURES.values()))
@@ -85,34 +87,32 @@ def propose(links: DataFrame, model_path: str, k: int = 3, depth: int = 32) -> D
     work and never the result.
     """
     graph = Graph.from_edges(_dated_edges(links))
-    best_first = [F.desc("points"), "other_id"]
-    lists = materialize(
-        with_position(rated_arcs(graph, model_path), ["via"], best_first, "rank", bool(graph.hubs))
-    )
-    asking, answers = lists.selectExpr("other_id AS id", "via"), []
-    while True:
-        best, tails = _search(asking, lists, graph.hubs, k, depth)
-        last = best.where(F.col("place") == k)
-        # An unseen candidate can reach the bound only by following the head of every tail.
-        is_safe = "score > bound OR (score = bound AND other_id <= least_unseen)"
-        unsure, seen = measure(
-            _bounds(tails).join(last, "id", "left").where(f"({is_safe}) IS NOT TRUE").select("id"),
-            n=F.count("*"),
-        )
-        _log.info("After %d neighbours per list, %d vertices must read on", depth, seen.n)
-        answers.append(best.join(unsure, "id", "anti").select("id", "place", "other_id"))
-        if not seen.n:
-            return reduce(DataFrame.union, answers)
-        asking, depth = materialize(graph.hubs.join(asking, unsure, ["id"])), depth * _DEEPENING
+    hubs, best_first = graph.hubs, [F.desc("points"), "other_id"]
+    rated = _arcs(graph).select("via", "other_id", _points(graph, model_path), "support")
+    lists = materialize(with_position(rated, ["via"], best_first, "rank", bool(hubs)))
+    neighbours = lists.selectExpr("other_id AS id", "via", "support")
+    lists = lists.drop("support")
+    asking = neighbours.select("id", "via", F.lit(k).alias("wanted"))
+    best, unread, n_unread = _search(asking, _barred(neighbours), lists, hubs, k, depth)
+    if n_unread:
+        unread = unread.join(neighbours, ["id", "via"])
+        deeper = _through_hubs(unread, neighbours, lists, hubs, k, depth)
+        # A score through hubs alone is too low only for a candidate that was already seen whole.
+        both = best.select(*deeper.columns).union(deeper).groupBy("id", "other_id")
+        best = _top(both.agg(F.max("score").alias("score")), k)
+    return best.select("id", "place", "other_id")
 
 
 def rated_arcs(graph: Graph, model_path: str) -> DataFrame:
     """The ``points`` that the stored model gives any path through ``via`` to ``other_id``."""
+    return _arcs(graph).select("via", "other_id", _points(graph, model_path))
+
+
+def _points(graph: Graph, model_path: str) -> Column:
     model = graph.edges.sparkSession.read.schema(MODEL_SCHEMA).parquet(model_path)
     weights = model.first().weights
     log_rate = sum(F.expr(formula) * weights[name] for name, formula in _FEATURES.items())
-    points = F.floor(F.exp(F.least(log_rate, F.lit(0.0))) * _POINTS) + 1
-    return _arcs(graph).select("via", "other_id", points.alias("points"))
+    return (F.floor(F.exp(F.least(log_rate, F.lit(0.0))) * _POINTS) + 1).alias("points")
 
 
 def _dated_edges(links: DataFrame) -> DataFrame:
@@ -144,20 +144,70 @@ def _fit_rates(features: np.ndarray, n_open: np.ndarray, n_closed: np.ndarray) -
     return weights
 
 
+def _barred(neighbours: DataFrame) -> DataFrame:
+    """Who is no candidate of an ``id``: its neighbours and itself."""
+    itself = neighbours.select("id", F.col("id").alias("other_id")).distinct()
+    return itself.union(neighbours.select("id", "via"))
+
+
+def _through_hubs(
+    unread: DataFrame, neighbours: DataFrame, lists: DataFrame, hubs: HotKeys, k: int, depth: int
+) -> DataFrame:
+    """At least the ``k`` best candidates of each ``id`` by the lists that it left ``unread``."""
+    members, seen = measure(_classes(unread, hubs, k), most=F.max("wanted"))
+    searchers = members.where("id = searcher")
+    asking = hubs.join(unread.select("id", "via"), searchers.select("id", "wanted"), ["id"])
+    asking = materialize(asking)
+    of_loners = hubs.join(neighbours, searchers.where("is_alone"), ["id"], "semi")
+    barred, answers, n_unread = materialize(_barred(of_loners)), [], 1
+    while n_unread:
+        depth *= _DEEPENING
+        best, asking, n_unread = _search(asking, barred, lists, hubs, seen.most, depth)
+        answers.append(best.join(asking.select("id").distinct(), "id", "anti"))
+    found = reduce(DataFrame.union, answers).selectExpr("id AS searcher", "other_id", "score")
+    shared = join_in_blocks(members.select("searcher", "id"), materialize(found), ["searcher"])
+    return shared.join(_barred(neighbours), ["id", "other_id"], "anti").drop("searcher")
+
+
+def _classes(unread: DataFrame, hubs: HotKeys, k: int) -> DataFrame:
+    """Each ``id`` with the ``searcher`` that reads its hubs, and the candidates ``wanted``.
+
+    A shared search bars no one, so it must also cover the member and its neighbours on those hubs.
+    """
+    vertices = materialize(
+        unread.groupBy("id").agg(
+            (F.greatest(F.count("*"), F.sum("support")) > _MOST_SHARED).alias("is_alone"),
+            F.pow(2, F.ceil(F.log2(k + 1 + F.sum("support")))).cast("long").alias("wanted"),
+        )
+    )
+    sharing = materialize(
+        hubs.join(unread.select("id", "via"), vertices.where("NOT is_alone"), ["id"])
+        .groupBy("id", "is_alone", "wanted")
+        .agg(F.sort_array(F.collect_list("via")).alias("hubs"))
+    )
+    alike = ["hubs", "wanted"]
+    classes = sharing.groupBy(*alike).agg(F.min("id").alias("searcher"), F.count("*").alias("n"))
+    alone = vertices.where("is_alone").withColumns({"wanted": F.lit(k), "searcher": F.col("id")})
+    return alone.unionByName(attach_summary(sharing, classes, alike, "n").drop("hubs", "n"))
+
+
 def _search(
-    asking: DataFrame, lists: DataFrame, hubs: HotKeys, k: int, depth: int
-) -> tuple[DataFrame, DataFrame]:
-    """The best candidates in the heads of the lists, by whole scores, and where the tails begin."""
-    rank = F.col("rank")
+    asking: DataFrame, barred: DataFrame, lists: DataFrame, hubs: HotKeys, most: int, depth: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The ``wanted`` best in the heads of the lists of each ``id``, by their whole scores.
+
+    Also the rows of ``asking`` whose lists must be read further, and their number.
+    """
+    rank, is_last = F.col("rank"), F.col("place") == F.col("wanted")
     tails = materialize(hubs.join(asking, lists.where(rank == depth + 1), ["via"]))
-    met = materialize(
+    met, counted = measure(
         join_in_blocks(asking, lists.where(rank <= depth), ["via"])
-        .where("id <> other_id")
         .groupBy("id", "other_id")
-        .agg(F.sum("points").alias("score"))
-        .join(asking.toDF("id", "other_id"), ["id", "other_id"], "anti")
+        .agg(F.max("wanted").alias("wanted"), F.sum("points").alias("score"))
+        .join(barred, ["id", "other_id"], "anti"),
+        n=F.count("*"),
     )
-    to_beat = _top(met, k).where(F.col("place") == k).selectExpr("id", "score AS to_beat")
+    to_beat = _top(met, most).where(is_last).selectExpr("id", "score AS to_beat")
     limits = materialize(to_beat.join(_bounds(tails), "id", "left"))
     contenders = materialize(
         HotKeys.from_sample(met, ["id"])
@@ -168,10 +218,18 @@ def _search(
     in_tails = join_in_blocks(contenders.drop("score"), tails.select("id", "via"), ["id"]).join(
         lists.where(rank > depth), ["via", "other_id"]
     )
-    parts = contenders.unionByName(in_tails.selectExpr("id", "other_id", "points AS score"))
-    best = materialize(_top(parts.groupBy("id", "other_id").agg(F.sum("score").alias("score")), k))
-    release(met, limits, contenders)
-    return best, tails
+    parts = contenders.union(in_tails.select("id", "other_id", "wanted", "points"))
+    scores = parts.groupBy("id", "other_id", "wanted").agg(F.sum("score").alias("score"))
+    best = materialize(_top(scores, most).where("place <= wanted"))
+    # An unseen candidate can reach the bound only by following the head of every tail.
+    is_safe = "score > bound OR (score = bound AND other_id <= least_unseen)"
+    unsure = _bounds(tails).join(best.where(is_last), "id", "left")
+    unsure = unsure.where(f"({is_safe}) IS NOT TRUE").select("id")
+    unread = hubs.join(tails.select("id", "via", "wanted"), unsure, ["id"], "semi")
+    unread, seen = measure(unread, n=F.count("*"))
+    _log.info("Depth %d gave %d candidates; %d lists must be read on", depth, counted.n, seen.n)
+    release(tails, met, limits, contenders)
+    return best, unread, seen.n
 
 
 def _bounds(tails: DataFrame) -> DataFrame:

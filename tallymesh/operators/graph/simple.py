@@ -37,6 +37,19 @@ def pairs_among(count: str) -> Column:
     return F.expr(f"CAST({count} div 2 AS DECIMAL(18, 0)) * ({count} - 1 + {count} % 2)")
 
 
+def join_ends(
+    edges: DataFrame, vertices: DataFrame, hubs: HotKeys, how: str = "inner"
+) -> DataFrame:
+    """Add each column ``x`` of ``vertices`` to the edges, as ``x_a`` and ``x_b``.
+
+    An end that is no ``id`` of ``vertices`` drops its edge, or gets nulls if ``how`` is left.
+    """
+    for end in "ab":
+        names = [end if name == "id" else f"{name}_{end}" for name in vertices.columns]
+        edges = hubs.join(edges, vertices.toDF(*names), [end], how)
+    return edges
+
+
 @dataclass(frozen=True)
 class Graph:
     """Materialized ``edges`` (``a < b``), and what one count of their degrees tells.
@@ -72,11 +85,5 @@ class Graph:
         return cls(edges, heavy, hubs, counted.n, seen.n, int(seen.n_wedges or 0))
 
     def join_ends(self, edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
-        """Add each column ``x`` of ``vertices`` to the edges, as ``x_a`` and ``x_b``.
-
-        An end that is no ``id`` of ``vertices`` drops its edge, or gets nulls if ``how`` is left.
-        """
-        for end in "ab":
-            names = [end if name == "id" else f"{name}_{end}" for name in vertices.columns]
-            edges = self.hubs.join(edges, vertices.toDF(*names), [end], how)
-        return edges
+        """Like the function of this name, with this graph's hubs."""
+        return join_ends(edges, vertices, self.hubs, how)

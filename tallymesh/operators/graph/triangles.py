@@ -4,6 +4,9 @@ Every edge is pointed at its end of higher degree (Schank and Wagner 2005; Suri
 2011). In a graph of m edges no vertex then points at more than about sqrt(2m) others, hubs
 included, so its targets fit in one array, its *fan*. A triangle is found once, as a common target
 of both ends of an edge, and pairs of neighbours are never written out.
+
+A label travels inside the number of its arc's target. Labelled fans are thus arrays of plain
+numbers as well, no label is searched for, and the far larger table of triangles is never joined.
 """
 
 import math
@@ -12,8 +15,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh import settings
-from tallymesh.operators.graph.simple import Graph, simple_edges
-from tallymesh.plans.scratch import materialize, measure
+from tallymesh.functions.tags import Tags
+from tallymesh.operators.graph.simple import LIGHT_DEGREE, Graph, join_ends, simple_edges
+from tallymesh.plans.joins import HotKeys
+from tallymesh.plans.scratch import measure
+
+_SORTED_CORNERS = (
+    "least(low, middle, high) AS a",
+    "greatest(least(low, middle), least(greatest(low, middle), high)) AS b",
+    "greatest(low, middle, high) AS c",
+)
+_N_COLORS = """1 + int(middle_label <> low_label)
+                 + int(high_label <> low_label AND high_label <> middle_label) AS n_colors"""
 
 
 def point_uphill(graph: Graph) -> DataFrame:
@@ -22,52 +35,80 @@ def point_uphill(graph: Graph) -> DataFrame:
     Vertices are ordered by height, then id. The height is the degree of a heavy vertex and 0 for
     the rest, so only the small table of heavy vertices is joined.
     """
-    ranked = graph.join_ends(graph.edges, graph.heavy, "left").fillna(0, ["degree_a", "degree_b"])
-    return ranked.selectExpr(
-        *graph.edges.columns,
-        "if(degree_a <= degree_b, a, b) AS low",
-        "if(degree_a <= degree_b, b, a) AS high",
-        "greatest(degree_a, degree_b) AS height",
-    )
+    return _uphill(graph.join_ends(graph.edges, graph.heavy, "left"), "a", "b")
 
 
-def fans(arcs: DataFrame, labelled: bool = False) -> DataFrame:
-    """Per vertex ``low``, its ``targets`` from the lowest up, and perhaps the arcs' ``labels``."""
-    arc = F.struct("height", "high", *(["label"] if labelled else []))
+def fans(arcs: DataFrame) -> DataFrame:
+    """Per vertex ``low``, its ``targets`` from the lowest up."""
     # A fan's work grows with the square of its size, so tasks are not merged by input size.
     return (
         arcs.repartition(settings.shuffle_partitions(arcs.sparkSession), "low")
         .groupBy("low")
-        .agg(F.sort_array(F.collect_list(arc)).alias("arcs"))
-        .selectExpr("low", "arcs.high AS targets", *(["arcs.label AS labels"] if labelled else []))
+        .agg(F.expr("sort_array(collect_list(struct(height, high))).high AS targets"))
     )
 
 
 def triangles(graph: Graph) -> DataFrame:
     """Each triangle once, as ``a < b < c``."""
-    met = _meet(graph, fans(point_uphill(graph)))
+    met = _meet(fans(point_uphill(graph)), graph.hubs)
     closed = met.withColumn("high", F.explode(F.array_intersect("low_targets", "middle_targets")))
-    return closed.select(*_sorted_corners())
+    return closed.selectExpr(*_SORTED_CORNERS)
 
 
-def triangles_with_side_labels(graph: Graph) -> DataFrame:
-    """Each triangle with the ``label`` of its three edges, in no fixed order, as ``labels``."""
-    labelled = fans(point_uphill(graph), labelled=True)
-    labels = F.array("middle_label", "one_label", "other_label")
-    return _close_labelled(graph, labelled).select(*_sorted_corners(), labels.alias("labels"))
+def triangles_with_corner_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each triangle whose corners all have a whole number in ``id, label``; the smallest counts.
 
+    The corners are ``low, middle, high``, in no order of their ids, with ``low_label`` and so on.
+    """
+    ends = links.selectExpr("stack(2, src, dst) AS id", "1 AS degree", "int(NULL) AS label")
+    listed = labels.selectExpr("id", "0 AS degree", "int(label)")
+    vertices, hubs, tags = _count_ends(ends.union(listed), "degree > 0 AND label IS NOT NULL")
+    edges = join_ends(simple_edges(links), vertices, hubs)
+    arcs = _uphill(edges, tags.attach("a", "label_a"), tags.attach("b", "label_b"))
+    tagged = {"low": "low", "middle": "target", "high": "common"}
+    return (
+        _meet(fans(arcs), hubs, middle=tags.id_of("target"), owner=tags.id_of("low"))
+        .selectExpr("*", "explode(array_intersect(low_targets, middle_targets)) AS common")
+        .selectExpr(
+            *(f"{tags.id_of(own)} AS {corner}" for corner, own in tagged.items()),
+            *(f"{tags.label_of(own)} AS {corner}_label" for corner, own in tagged.items()),
+        )
+    )
 
-def triangles_with_corner_labels(graph: Graph, labels: DataFrame) -> DataFrame:
-    """Each triangle whose corners all have a label in ``id, label``, with these as ``labels``.
 
-    The labels travel with the edges, so the far larger table of triangles is never joined.
+def triangles_with_side_labels(links: DataFrame) -> DataFrame:
+    """Each triangle of the links that have a whole number as ``label``; the smallest counts.
+
+    The corners are ``low, middle, high``, in no order of their ids. ``low_label`` is that of the
+    side opposite ``low``, and so on. Two arcs to one target may differ in their labels, so their
+    fans are sorted together, which puts them next to each other. The middle fan's arc is marked.
     """
-    known = materialize(labels.select("id", "label").dropna())
-    arcs = point_uphill(graph).select("low", "high", "height")
-    to_labelled = graph.hubs.join(arcs, known.toDF("high", "label"), ["high"])
-    labelled = fans(to_labelled, labelled=True).join(known.toDF("low", "low_label"), "low")
-    corners = F.array("low_label", "middle_label", "one_label")
-    return _close_labelled(graph, labelled).select(*_sorted_corners(), corners.alias("labels"))
+    links = links.selectExpr("src", "dst", "int(label)").where("label IS NOT NULL")
+    ends = links.selectExpr("stack(2, src, dst) AS id", "1 AS degree", "label")
+    heavy, hubs, tags = _count_ends(ends, f"degree > {LIGHT_DEGREE}")
+    edges = join_ends(simple_edges(links, F.expr("min(label) AS label")), heavy, hubs, "left")
+    arcs = _uphill(edges, "a", "b", "label")
+    arcs = arcs.withColumn("high", F.expr(tags.attach("high", "label")))
+    # Arrays that are known to hold no null are sorted as they lie in memory.
+    lower, upper = (f"transform(targets, arc -> ifnull(arc + {mark}, 0))" for mark in (0, 1))
+    of_middle = tags.label_of(f"if({tags.is_marked('arc')}, arc, next)")
+    of_low = tags.label_of(f"if({tags.is_marked('arc')}, next, arc)")
+    return (
+        _meet(fans(arcs), hubs, middle=tags.id_of("target"), lower=lower, upper=upper)
+        # Never null and exploded as outer, or Spark would infer a filter that sorts once more.
+        .withColumn("both", F.expr("ifnull(sort_array(low_targets || middle_targets), array())"))
+        .selectExpr("*", "posexplode_outer(both) AS (place, arc)")
+        .selectExpr("low", "middle", "target", "arc", "get(both, place + 1) AS next")
+        .where(f"{tags.id_of('arc')} = {tags.id_of('next')}")
+        .selectExpr(
+            "low",
+            "middle",
+            f"{tags.id_of('arc')} AS high",
+            f"{of_middle} AS low_label",
+            f"{of_low} AS middle_label",
+            f"{tags.label_of('target')} AS high_label",
+        )
+    )
 
 
 def triangle_sides(found: DataFrame, *columns: str) -> DataFrame:
@@ -75,55 +116,66 @@ def triangle_sides(found: DataFrame, *columns: str) -> DataFrame:
     return found.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (a, b, apex)", *columns)
 
 
-def _meet(graph: Graph, all_fans: DataFrame) -> DataFrame:
-    """Each target ``middle`` of a fan, with the rest of that fan above it and with its own fan."""
-    arrays = [name for name in ("targets", "labels") if name in all_fans.columns]
-    label_bytes = "24L * size(labels) + octet_length(string(labels))" if "labels" in arrays else 0
-    lows, seen = measure(all_fans, n_bytes=F.expr(f"sum(64 + 8L * size(targets) + {label_bytes})"))
-    arcs = (
-        lows.selectExpr("*", "posexplode(slice(targets, 1, size(targets) - 1)) AS (place, middle)")
-        .selectExpr(
-            "*",
-            *(f"slice({name}, place + 2, size({name})) AS low_{name}" for name in arrays),
-            *(["labels[place] AS middle_label"] if "labels" in arrays else []),
-        )
-        .drop("place", *arrays)
-    )
-    middles = lows.selectExpr("low AS middle", *(f"{name} AS middle_{name}" for name in arrays))
-    # Spark takes the exploded side to be as small as the fans, and must not broadcast that.
-    is_small = (seen.n_bytes or 0) <= settings.broadcast_bytes(lows.sparkSession)
-    return graph.hubs.join(arcs, middles, ["middle"], hint="broadcast" if is_small else "merge")
-
+def _count_ends(ends: DataFrame, keep: str) -> tuple[DataFrame, HotKeys, Tags]:
+    """In one pass: the wanted vertices with degree and label, the hubs, and room for all labels.
 
-def _close_labelled(graph: Graph, all_fans: DataFrame) -> DataFrame:
-    """Triangles ``low, middle, high``, with the labels of the two arcs into ``high``.
-
-    Sorting two fans together puts the arcs to a common target side by side, so that no label is
-    searched for.
+    Degrees count repeated links too. Any order of the vertices gives the same triangles, and this
+    one bounds the fans without a stored copy of the distinct edges.
     """
-    high, label = (f"concat(low_{name}, middle_{name})" for name in ("targets", "labels"))
-    twins = "filter(sequence(1, size(arcs) - 1), i -> arcs[i - 1].high = arcs[i].high)"
-    closing = f"transform({twins}, i -> struct(arcs[i].high, arcs[i - 1].label, arcs[i].label))"
-    return (
-        _meet(graph, all_fans)
-        .where(F.arrays_overlap("low_targets", "middle_targets"))
-        .selectExpr("*", f"{high} AS high", f"{label} AS label")
-        .withColumn("arcs", F.sort_array(F.arrays_zip("high", "label")))
-        .drop("high", "label")
-        .selectExpr("*", f"inline({closing}) AS (high, one_label, other_label)")
+    totals = "sum(degree) AS degree", "min(label) AS label", "max(label) AS highest"
+    vertices, seen = measure(
+        ends.groupBy("id").agg(*map(F.expr, totals)),
+        F.expr(keep),
+        degree=F.max("degree"),
+        id=F.expr("max(abs(double(id)))"),
+        lowest=F.min("label"),
+        highest=F.max("highest"),
+    )
+    hubs = HotKeys.from_counts(vertices, ["id"], "degree", seen.degree)
+    return vertices, hubs, Tags(seen.id or 0, seen.lowest or 0, seen.highest or 0)
+
+
+def _uphill(edges: DataFrame, a: str, b: str, *columns: str) -> DataFrame:
+    """Arcs from edges with ``degree_a`` and ``degree_b``, whose ends are written as given."""
+    rises = "ifnull(degree_a, 0) <= ifnull(degree_b, 0)"
+    return edges.selectExpr(
+        f"if({rises}, {a}, {b}) AS low",
+        f"if({rises}, {b}, {a}) AS high",
+        "greatest(degree_a, degree_b, 0) AS height",
+        *columns,
     )
 
 
-def _sorted_corners() -> list[Column]:
-    return [
-        F.expr("least(low, middle, high) AS a"),
-        F.expr("greatest(least(low, middle), least(greatest(low, middle), high)) AS b"),
-        F.expr("greatest(low, middle, high) AS c"),
-    ]
-
+def _meet(
+    all_fans: DataFrame,
+    hubs: HotKeys,
+    middle: str = "target",
+    owner: str = "low",
+    lower: str = "targets",
+    upper: str = "targets",
+) -> DataFrame:
+    """Each ``target`` of a fan, with the rest of that fan above it and with the target's own fan.
 
-def _with_color_count(labelled: DataFrame) -> DataFrame:
-    return labelled.select("a", "b", "c", F.size(F.array_distinct("labels")).alias("n_colors"))
+    The other arguments are SQL. ``middle`` and ``owner`` give the vertex of a target and of a fan.
+    ``lower`` and ``upper`` prepare each fan, once, for its two roles.
+    """
+    lows, seen = measure(all_fans, n_bytes=F.expr("sum(64 + 8L * size(targets))"))
+    arcs = (
+        lows.selectExpr("low", f"{lower} AS targets")
+        .selectExpr("*", "posexplode(slice(targets, 1, size(targets) - 1)) AS (place, target)")
+        .selectExpr(
+            "low",
+            "target",
+            f"{middle} AS middle",
+            "slice(targets, place + 2, size(targets)) AS low_targets",
+        )
+    )
+    middles = lows.selectExpr(f"{owner} AS middle", f"{upper} AS middle_targets")
+    # A decimal takes three times the room of a BIGINT.
+    n_bytes = (seen.n_bytes or 0) * (3 if "decimal" in dict(lows.dtypes)["targets"] else 1)
+    # Spark takes the exploded side to be as small as the fans, and must not broadcast that.
+    is_small = n_bytes <= settings.broadcast_bytes(lows.sparkSession)
+    return hubs.join(arcs, middles, ["middle"], hint="broadcast" if is_small else "merge")
 
 
 def list_triangles(links: DataFrame) -> DataFrame:
@@ -134,19 +186,19 @@ def list_triangles(links: DataFrame) -> DataFrame:
 def triangle_vertex_colors(links: DataFrame, vertex_colors: DataFrame) -> DataFrame:
     """Triangles with three coloured corners, and their number of distinct colours.
 
-    A vertex listed with several colours has the smallest.
+    Colours are whole numbers, and a vertex listed with several has the smallest.
     """
-    colors = vertex_colors.groupBy("id").agg(F.min("color").alias("label"))
-    return _with_color_count(triangles_with_corner_labels(Graph.from_links(links), colors))
+    found = triangles_with_corner_labels(links, vertex_colors.selectExpr("id", "color AS label"))
+    return found.selectExpr(*_SORTED_CORNERS, _N_COLORS)
 
 
 def triangle_edge_colors(links: DataFrame) -> DataFrame:
     """Triangles with three coloured sides, and their number of distinct colours.
 
-    An edge reported with several colours has the smallest.
+    Colours are whole numbers, and an edge reported with several has the smallest.
     """
-    edges = simple_edges(links.where(F.col("color").isNotNull()), F.min("color").alias("label"))
-    return _with_color_count(triangles_with_side_labels(Graph.from_edges(edges)))
+    found = triangles_with_side_labels(links.selectExpr("src", "dst", "color AS label"))
+    return found.selectExpr(*_SORTED_CORNERS, _N_COLORS)
 
 
 def vertex_triangle_counts(links: DataFrame) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymesh.functions import ipv4
-from tallymesh.operators.graph.simple import Graph, degrees
 from tallymesh.operators.graph.triangles import triangles_with_corner_labels
 from tallymesh.operators.pairs.counts import PAIR, pair_traffic
 from tallymesh.operators.pairs.network import address_links
 from tallymesh.plans.joins import broadcast_if_small
+from tallymesh.plans.running import with_position
+from tallymesh.plans.scratch import materialize
 
 # Prefix lengths at which addresses are looked up, from the most specific.
 _LEVELS = (32, 24, 16, 8)
@@ -69,19 +70,18 @@ def zone_traffic_matrix(flows: DataFrame, subnets: DataFrame) -> DataFrame:
 
 def ip_triangles_by_zone(flows: DataFrame, subnets: DataFrame) -> DataFrame:
     """Count triples of addresses that all talk to each other, per combination of their zones."""
-    graph = Graph.from_links(address_links(flows))
-    zones = with_zones(degrees(graph.edges).select("id"), subnets, {"label": "id"})
-    labels = F.col("labels")
-    return (
-        triangles_with_corner_labels(graph, zones)
-        .select(F.sort_array(labels).alias("labels"))
-        .groupBy(*(labels[i].alias(f"zone_{corner}") for i, corner in enumerate("abc")))
+    links = materialize(address_links(flows).drop("n"))
+    names = subnets.select("zone_name").dropna().distinct()
+    names = broadcast_if_small(with_position(names, [], ["zone_name"], "number"))
+    numbered = subnets.join(names, "zone_name", "left").selectExpr("cidr", "number AS zone_name")
+    addresses = links.selectExpr("stack(2, src, dst) AS id").distinct()
+    labels = F.sort_array(F.array("low_label", "middle_label", "high_label"))
+    counts = (
+        triangles_with_corner_labels(links, with_zones(addresses, numbered, {"label": "id"}))
+        .groupBy(*(labels[i].alias(corner) for i, corner in enumerate("abc")))
         .agg(F.count("*").alias("n_triangles"))
-        .select(
-            "zone_a",
-            "zone_b",
-            "zone_c",
-            F.size(F.array_distinct(F.array("zone_a", "zone_b", "zone_c"))).alias("n_colors"),
-            "n_triangles",
-        )
     )
+    for corner in "abc":
+        counts = counts.join(names.toDF(f"zone_{corner}", corner), corner)
+    n_colors = F.size(F.array_distinct(F.array("a", "b", "c"))).alias("n_colors")
+    return counts.select("zone_a", "zone_b", "zone_c", n_colors, "n_triangles")

@@ -19,6 +19,7 @@ from tallymesh.queries import learning
 from tallymesh.sources.tables import load_table, table_path
 from tests.support import properties
 from tests.support.rows import assert_same_rows, at, frame, tuples
+from tests.support.scratch import scratch_writes
 from tests.support.sessions import data_dir, duckdb_over
 
 
@@ -93,22 +94,39 @@ def test_hostile_scores_do_not_depend_on_the_history_scored_with_them(spark, tmp
     assert alone and alone.items() <= with_history.items()
 
 
-def test_proposed_links_equal_brute_force_around_hubs_at_any_depth(spark, cramped, tmp_path):
-    rng = Random(0)
-    edges = {(-hub, v) for hub in (1, 2, 3) for v in rng.sample(range(400), 300 // hub)}
-    edges |= {(v, v + rng.randint(1, 6)) for v in rng.choices(range(150), k=400)}
-    rows = [(a, b, 0, at(days=rng.randrange(10))) for a, b in sorted(edges)]
-    links = frame(spark, "graph_edges", rows)
-    link_prediction.train(links, str(tmp_path))
+def best_by_scoring_all(links, model_path):
     points = defaultdict(dict)
     graph = Graph.from_edges(links.toDF("a", "b", "color", "added_at"))
-    for via, other, own in tuples(link_prediction.rated_arcs(graph, str(tmp_path))):
+    for via, other, own in tuples(link_prediction.rated_arcs(graph, model_path)):
         points[via][other] = own
     expected = []
     for vertex, neighbors in points.items():
         scores = sum((Counter(points[via]) for via in neighbors), Counter())
         ranked = sorted(scores.keys() - {vertex, *neighbors}, key=lambda v: (-scores[v], v))
         expected += [(vertex, place, other) for place, other in enumerate(ranked[:3], 1)]
+    return expected
+
+
+def test_proposed_links_equal_brute_force_around_hubs_at_any_depth(spark, cramped, tmp_path):
+    rng = Random(0)
+    edges = {(-hub, v) for hub in (1, 2, 3) for v in rng.sample(range(400), 300 // hub)}
+    edges |= {(v, v + rng.randint(1, 6)) for v in rng.choices(range(150), k=400)}
+    rows = [(a, b, 0, at(days=rng.randrange(10))) for a, b in sorted(edges)]
+    links = frame(spark, "graph_edges", rows)
+    link_prediction.train(links, str(tmp_path))
+    expected = best_by_scoring_all(links, str(tmp_path))
     for session, depth in ((cramped, 2), (spark, 1000)):
         links = frame(session, "graph_edges", rows)
         assert_same_rows(link_prediction.propose(links, str(tmp_path), depth=depth), expected)
+
+
+def test_clients_of_the_same_servers_share_one_search(spark, tmp_path):
+    rng, n_clients, depth = Random(5), 600, 8
+    edges = [(-server, v) for v in range(n_clients) for server in rng.sample(range(1, 7), 3)]
+    edges += [(v, v + 1) for v in range(20)] + [(30, v) for v in range(31, 131)]
+    links = frame(spark, "graph_edges", [(*e, 0, at(hours=rng.randrange(240))) for e in edges])
+    link_prediction.train(links, str(tmp_path))
+    with scratch_writes() as tables:
+        found = link_prediction.propose(links, str(tmp_path), depth=depth)
+    assert_same_rows(found, best_by_scoring_all(links, str(tmp_path)))
+    assert max(table.n_rows for table in tables) <= 2 * len(edges) * depth < n_clients**2 / 10
