@@ -1,42 +1,121 @@
 """The tightly knit core of a graph, in which every edge lies in at least two triangles.
 
 A triangle falls if it is the last one on one of its edges. Two triangles that are the only ones on
-an edge therefore fall together, so each pass drops whole connected groups of them. An open surface
-of any length unravels in one pass, whatever its ids.
+an edge are therefore tied, and each pass drops whole groups of tied triangles. An open surface of
+any length unravels in one pass, whatever its ids.
+
+The first pass gives each triangle its group. From then on the supports are kept, and a pass writes
+only the losses of the edges that its fallen triangles touch, and the ties that these losses make.
+Everything is counted afresh only once much has changed.
 """
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymesh.operators.graph.components import connected_components
 from tallymesh.operators.graph.triangles import list_triangles, triangle_sides
-from tallymesh.plans.scratch import materialize, measure, release
+from tallymesh.plans.joins import join_counted
+from tallymesh.plans.scratch import measure, release
 
-# Triangles are numbered from 0. One that is alone on an edge is tied to this number instead.
+# Groups are numbered from 0. One whose triangle is alone on an edge is tied to this number.
 _FALLEN = -1
+# A fresh count is due once there is a tie for every so many triangles, or after so many passes.
+_RECOUNT_AT = 16
+
+_EDGE = ["a", "b"]
+_IS_TIE = "support = 1 OR (support = 2 AND src <> dst)"
 
 _log = logging.getLogger(__name__)
 
 
 def triangle_truss(links: DataFrame) -> DataFrame:
     """The core's edges ``a < b``, each with the number of core triangles that ``support`` it."""
-    standing = materialize(list_triangles(links).withColumn("id", F.monotonically_increasing_id()))
-    while True:
-        edges, seen = measure(
-            triangle_sides(standing, "id")
-            .groupBy("a", "b")
-            .agg(F.count("*").alias("support"), F.min("id").alias("src"), F.max("id").alias("dst")),
-            n_loose=F.count_if(F.col("support") == 1),
-        )
-        _log.info("%d edges lie in one triangle only", seen.n_loose)
-        if not seen.n_loose:
-            release(standing)
-            return edges.select("a", "b", "support")
-        groups = connected_components(
-            edges.where("support <= 2").selectExpr("src", f"if(src = dst, {_FALLEN}, dst) AS dst")
-        )
-        left = materialize(standing.join(groups.where(F.col("component") == _FALLEN), "id", "anti"))
-        release(standing, edges, groups)
-        standing = left
+    core = _Core(list_triangles(links).withColumn("group", F.monotonically_increasing_id()))
+    is_first = True
+    while core.n_loose:
+        _log.info("%d edges lie in one triangle only", core.n_loose)
+        merged = connected_components(core.ties)
+        if is_first or core.is_recount_due:
+            core, is_first = core.recounted(merged), False
+        else:
+            core.wear_down(merged)
+    return core.edges()
+
+
+class _Core:
+    """Triangles in groups and their edges' supports as last counted, and the changes since."""
+
+    def __init__(self, triangles: DataFrame):
+        self._triangles, counted = measure(triangles, n=F.count("*"))
+        self._supports, seen = _supports(triangle_sides(self._triangles, "group"))
+        self._n_triangles, self._n_ties, self.n_loose = counted.n, seen.n_ties, seen.n_loose
+        self._fallen: list[DataFrame] = []
+        self._losses: list[DataFrame] = []
+        self._working = [self._triangles]
+        self.ties = _ties(self._supports)
+
+    @property
+    def is_recount_due(self) -> bool:
+        """Whether so much has changed that carrying the changes costs as much as a count."""
+        return _RECOUNT_AT * self._n_ties > self._n_triangles or len(self._losses) >= _RECOUNT_AT
+
+    def recounted(self, merged: DataFrame) -> "_Core":
+        """The core that is left once the groups are ``merged``, with no changes to carry."""
+        regrouped = self._join_groups(self._standing(), merged.select("id", "component"), "left")
+        regrouped = regrouped.selectExpr("a", "b", "c", "coalesce(component, group) AS group")
+        core = _Core(regrouped.where(F.col("group") != _FALLEN))
+        release(merged, self._supports, *self._losses, *self._working)
+        return core
+
+    def wear_down(self, merged: DataFrame) -> None:
+        """Subtract the groups that are ``merged`` with the fallen, and find the ties this makes."""
+        falling = merged.where(F.col("component") == _FALLEN).select("id")
+        lost_sides = triangle_sides(self._join_groups(self._triangles, falling, "semi"))
+        losses, touched = measure(lost_sides.groupBy(*_EDGE).count(), n=F.count("*"))
+        self._fallen.append(falling)
+        self._losses.append(losses)
+        sides = triangle_sides(self._standing(), "group")
+        sides = join_counted(sides, losses, touched.n, _EDGE, "semi")
+        worn, seen = _supports(sides, keep=F.expr(_IS_TIE))
+        still_tied = merged.where(f"component NOT IN (id, {_FALLEN})").select("id", "component")
+        self.ties, self.n_loose = _ties(worn).union(still_tied), seen.n_loose
+        self._n_ties += seen.n_ties
+        self._working += [merged, worn]
+
+    def edges(self) -> DataFrame:
+        """The edges that have any support left. Everything else is freed."""
+        release(*self._working)
+        edges = self._supports.select(*_EDGE, "support")
+        if not self._losses:
+            return edges
+        lost = reduce(DataFrame.union, self._losses).groupBy(*_EDGE).agg(F.sum("count").alias("n"))
+        worn = edges.join(lost, _EDGE, "left")
+        return worn.selectExpr(*_EDGE, "support - ifnull(n, 0) AS support").where("support > 0")
+
+    def _standing(self) -> DataFrame:
+        if not self._fallen:
+            return self._triangles
+        return self._join_groups(self._triangles, reduce(DataFrame.union, self._fallen), "anti")
+
+    def _join_groups(self, triangles: DataFrame, groups: DataFrame, how: str) -> DataFrame:
+        """Each group that has changed since the last count is an end of one of the ties."""
+        groups = groups.withColumnRenamed("id", "group")
+        return join_counted(triangles, groups, 2 * self._n_ties, ["group"], how)
+
+
+def _supports(sides: DataFrame, keep: Column | None = None) -> tuple[DataFrame, Row]:
+    """Per edge its ``support``, and the first and last group on it as ``src`` and ``dst``."""
+    ends = F.min("group").alias("src"), F.max("group").alias("dst")
+    return measure(
+        sides.groupBy(*_EDGE).agg(F.count("*").alias("support"), *ends),
+        keep,
+        n_loose=F.count_if(F.col("support") == 1),
+        n_ties=F.count_if(F.expr(_IS_TIE)),
+    )
+
+
+def _ties(supports: DataFrame) -> DataFrame:
+    return supports.where(_IS_TIE).selectExpr("src", f"if(support = 1, {_FALLEN}, dst) AS dst")

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections import Counter
 from random import Random
 
 import pytest
@@ -12,6 +13,7 @@ from tallymesh.operators.graph.edge_coloring import edge_coloring_few_monochrome
 from tallymesh.operators.graph.simple import Graph
 from tests.support.properties import assert_first_fit, graph_neighbors, true_page_rank
 from tests.support.rows import assert_same_rows, frame, tuples
+from tests.support.scratch import scratch_writes
 from tests.support.sessions import session_with
 
 
@@ -80,6 +82,74 @@ def test_one_open_side_unravels_a_whole_tube_at_once_whatever_its_ids(spark, mon
     assert len(levels) <= math.log2(len(links))
 
 
+def true_truss(links):
+    edges = {tuple(sorted(link)) for link in links}
+    while True:
+        near = graph_neighbors(edges)
+        supports = {(a, b): len(near[a] & near[b]) for a, b in edges}
+        if min(supports.values(), default=2) >= 2:
+            return [(*edge, n) for edge, n in supports.items()]
+        edges = {edge for edge, n in supports.items() if n >= 2}
+
+
+def test_a_chain_of_collapses_writes_only_what_each_one_changes(spark):
+    def holed_torus(number):
+        """It stands only while the torus before it props up the four edges around its hole."""
+        grid = {(x, y): 100 * number + 10 * x + y for x in range(6) for y in range(4)}
+        grid |= zip([(0, 0), (1, 0), (1, 1), (0, 1)], range(100 * number - 70, 100 * number))
+        steps = itertools.product(grid, [(1, 0), (0, 1), (1, 1)])
+        return [
+            (grid[x, y], grid[(x + dx) % 6, (y + dy) % 4])
+            for (x, y), (dx, dy) in steps
+            if (x, y, dx, dy) != (0, 0, 1, 1)
+        ]
+
+    links = [link for number in range(5) for link in holed_torus(number)]
+    links += clique([430, 431, *range(1000, 1050)])
+    with scratch_writes() as tables:
+        core = truss.triangle_truss(frame(spark, "graph_edges", links))
+    assert_same_rows(core, true_truss(links))
+    counts = [i for i, table in enumerate(tables) if "support" in table.columns]
+    assert len(counts) == 6
+    assert max(table.n_rows for table in tables[counts[1] + 1 :]) <= len(holed_torus(0))
+
+
+def test_the_truss_of_a_graph_that_crumbles_slowly_around_a_clique(spark):
+    links = random_links(60, 330) + clique(range(55, 90))
+    session = session_with(spark, {settings.ROWS_PER_TASK: "20"})
+    assert_same_rows(truss.triangle_truss(frame(session, "graph_edges", links)), true_truss(links))
+
+
+@pytest.mark.parametrize(
+    ("ids", "palette"),
+    [
+        (range(-12, 12), [-(2**31), -1, 0, 2**31 - 1]),
+        ([*range(-(2**58), 12 - 2**58), *range(2**58, 12 + 2**58)], [4, 5, 6, 7]),
+        ([-(2**63), 2**63 - 1, *range(-11, 11)], [-(2**31), 0, 1, 2**31 - 1]),
+    ],
+)
+def test_labels_stay_with_their_corners_and_sides_for_any_ids_and_colors(spark, ids, palette):
+    rng = Random(4)
+    links = [(*rng.choices(ids, k=2), rng.choice([*palette, None])) for _ in range(400)]
+    listed = [(rng.choice(ids), rng.choice([*palette, None])) for _ in range(50)]
+    smallest = {}
+    for *owner, label in sorted(row for row in links + listed if row[-1] is not None):
+        owner = owner[0] if len(owner) == 1 else frozenset(owner)
+        smallest[owner] = min(label, smallest.get(owner, label))
+    near = graph_neighbors([(a, b) for a, b, _ in links if a != b])
+    closed = {frozenset([a, b, c]) for a in near for b in near[a] for c in near[a] & near[b]}
+    table = frame(spark, "src BIGINT, dst BIGINT, label INT", links)
+    labels = frame(spark, "id BIGINT, label INT", listed)
+    for found, owner_of in [
+        (triangles.triangles_with_corner_labels(table, labels), lambda _, corner: corner),
+        (triangles.triangles_with_side_labels(table), lambda corners, corner: corners - {corner}),
+    ]:
+        expected = [{v: smallest.get(owner_of(own, v)) for v in own} for own in closed]
+        expected = Counter(frozenset(own.items()) for own in expected if None not in own.values())
+        assert Counter(frozenset(zip(row[:3], row[3:])) for row in tuples(found)) == expected
+        assert len(expected) > 100
+
+
 def test_labels_reach_their_triangles_without_a_search_of_the_fans(spark):
     links = random_links(30, 350)
     colors = {link: sum(link) % 3 + link[0] % 2 for link in links}
