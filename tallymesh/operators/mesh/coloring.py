@@ -8,6 +8,10 @@ Blocks are made of runs of consecutive ids. Where neighbours have close ids, the
 nearly everything; where they don't, each pass still does a fixed share. Blocks depend on the
 data alone, so the colours do not depend on row order, partitioning or restarts. A pass touches
 only the uncoloured triangles and the colours taken on their sides.
+
+Later passes use larger blocks, as their triangles are those that clashed between blocks. If a pass
+is held up by crowded sides, the next keeps the triangles of each such side in one block. Only a
+side that is too crowded for any block is coloured by a distributed sort.
 """
 
 import logging
@@ -19,21 +23,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallymesh import settings
 from tallymesh.operators.graph.simple import Graph
 from tallymesh.operators.graph.vertex_coloring import first_fit_colors
 from tallymesh.operators.mesh.crowded import color_teams
 from tallymesh.operators.mesh.topology import SIDE, SharedSides, sides, valid_triangles
-from tallymesh.plans.joins import with_hot_keys
+from tallymesh.plans.joins import HotKeys, join_counted, with_hot_keys
 from tallymesh.plans.scratch import Progress, materialize, release
 from tallymesh.plans.tasks import shipped
 
 BLOCK_ROWS = 16_384
 _RUNS_PER_BLOCK = 4
+_LATER_GROWTH = 8
 
 # Blocks colour sides of up to this many triangles, so their colours stay below three times that.
 _MAX_PER_SIDE = 1024
+_MAX_UNCROWDED = 3
 # A pass that colours less than this share is held up by crowded sides.
 _MIN_PROGRESS = 0.2
 
@@ -45,11 +51,18 @@ class ColoringError(RuntimeError):
 
 
 def color_triangles(
-    mesh: DataFrame, block_rows: int = BLOCK_ROWS, progress: Progress | None = None
+    mesh: DataFrame,
+    block_rows: int = BLOCK_ROWS,
+    progress: Progress | None = None,
+    n_valid: int | None = None,
 ) -> DataFrame:
-    """The valid triangles with a first-fit ``color``: 0 to 3 where no side has over two of them."""
+    """The valid triangles with a first-fit ``color``: 0 to 3 where no side has over two of them.
+
+    A caller that has counted them saves a scan by giving ``n_valid``.
+    """
     blank = valid_triangles(mesh).withColumn("color", F.lit(None).cast("int"))
-    return complete_coloring(blank, block_rows, progress)
+    n_valid = blank.count() if n_valid is None else n_valid
+    return _first_fit(blank, n_valid, None, block_rows, progress or Progress())
 
 
 def complete_coloring(
@@ -59,30 +72,9 @@ def complete_coloring(
 
     The given colours must not clash. The input is read more than once.
     """
-    progress = progress or Progress()
-    is_pending = F.col("color").isNull()
-    done, pending = [triangles.where(~is_pending)], triangles.where(is_pending)
-    n_pending, n_given = triangles.agg(F.count_if(is_pending), F.count("color")).first()
-    taken, is_held_up = _colors_on_sides(done[0]), False
-    if not n_given:
-        # Spark leaves out the join with a table that it knows to be empty.
-        taken = taken.limit(0)
-    while n_pending:
-        _log.info("Colouring %d triangles in %s", n_pending, "teams" if is_held_up else "blocks")
-        if is_held_up:
-            tried = color_teams(pending, taken)
-        else:
-            n_blocks = math.ceil(n_pending / block_rows)
-            tried = _color_blocks(pending, taken, n_blocks, block_rows, seed=len(done))
-        tried, seen = progress.measure(tried.select(*triangles.columns), n=F.count_if(is_pending))
-        done.append(tried.where(~is_pending))
-        pending = tried.where(is_pending)
-        is_held_up = not is_held_up and seen.n > (1 - _MIN_PROGRESS) * n_pending
-        if n_pending := seen.n:
-            before, taken = taken, taken.union(_colors_on_sides(done[-1]))
-            taken = _still_needed(taken, pending, n_pending)
-            release(before)
-    return reduce(DataFrame.unionByName, done)
+    pending, given = triangles.where("color IS NULL"), triangles.where("color IS NOT NULL")
+    colored = _first_fit(pending, pending.count(), given, block_rows, progress or Progress())
+    return given.unionByName(colored)
 
 
 def mesh_paint_repair(mesh: DataFrame) -> DataFrame:
@@ -119,44 +111,97 @@ def require_proper(colored: DataFrame, n_triangles: int) -> None:
         )
 
 
+def _first_fit(
+    pending: DataFrame, n_pending: int, given: DataFrame | None, block_rows: int, progress: Progress
+) -> DataFrame:
+    """The pending triangles with their colours, which respect those of the ``given`` ones."""
+    per_side, run_rows = min(_MAX_PER_SIDE, block_rows), max(1, block_rows // _RUNS_PER_BLOCK)
+    taken = None if given is None else _colors_on_sides(given)
+    done, spent, is_held_up = [], [], False
+    while n_pending:
+        n_blocks = math.ceil(n_pending / (block_rows * (_LATER_GROWTH if done else 1)))
+        teams, grouped = None, pending.withColumn("together", F.expr(f"tri_id DIV {run_rows}"))
+        if is_held_up:
+            crowded, hot = _crowded_sides(pending, taken, min(_MAX_UNCROWDED, per_side))
+            spent.append(crowded)
+            if not (overfull := crowded.where(F.col("n") > per_side)).isEmpty():
+                teams = color_teams(pending, taken, overfull, hot)
+            elif n_blocks > 1:
+                grouped = _by_crowded_sides(pending, crowded, hot)
+        _log.info("Colouring %d triangles in %s", n_pending, "teams" if teams else "blocks")
+        tried = teams or _color_blocks(grouped, taken, n_blocks, per_side, seed=len(done))
+        tried, seen = progress.measure(tried.select(*pending.columns), n=F.count("color"))
+        done.append(tried.where("color IS NOT NULL"))
+        pending = tried.where("color IS NULL")
+        is_held_up = not is_held_up and seen.n < _MIN_PROGRESS * n_pending
+        if n_pending := n_pending - seen.n:
+            new = _colors_on_sides(done[-1])
+            taken = _still_needed(new if taken is None else taken.union(new), pending, n_pending)
+            # The colours are not stored for a second pass that is all but sure to be the last.
+            if is_held_up or len(done) > 1 or n_pending > block_rows * _LATER_GROWTH:
+                taken = materialize(taken)
+                release(*spent)
+                spent = [taken]
+    release(*spent)
+    return reduce(DataFrame.union, done or [pending])
+
+
 def _colors_on_sides(colored: DataFrame) -> DataFrame:
     return sides(colored, "color").select(*SIDE, "color")
 
 
 def _still_needed(taken: DataFrame, pending: DataFrame, n_pending: int) -> DataFrame:
-    """The taken colours on the sides of the pending triangles, which are broadcast if few."""
-    if 3 * n_pending <= settings.rows_per_task(pending.sparkSession):
-        return materialize(taken.join(F.broadcast(sides(pending)), list(SIDE), "semi"))
-    wanted, hot = with_hot_keys(sides(pending).groupBy(*SIDE).count(), SIDE, "count")
-    needed = materialize(hot.join(taken, wanted, SIDE, "semi"))
-    release(wanted)
-    return needed
+    """The taken colours on the sides of the pending triangles."""
+    wanted = sides(pending).select(*SIDE).distinct()
+    return join_counted(taken, wanted, 3 * n_pending, SIDE, "semi")
+
+
+def _crowded_sides(pending: DataFrame, taken: DataFrame, limit: int) -> tuple[DataFrame, HotKeys]:
+    """The sides whose number ``n`` of triangles, coloured or not, is above a limit."""
+    members = sides(pending).select(*SIDE).union(taken.select(*SIDE))
+    sizes = members.groupBy(*SIDE).agg(F.count("*").alias("n"))
+    return with_hot_keys(sizes.where(F.col("n") > limit), SIDE, "n")
+
+
+def _by_crowded_sides(pending: DataFrame, crowded: DataFrame, hot: HotKeys) -> DataFrame:
+    """Mark as ``together`` the triangles with the same crowded sides, such as pages of one book."""
+    marks = (
+        hot.join(sides(pending, "tri_id"), crowded, SIDE, "semi")
+        .groupBy("tri_id")
+        .agg(F.bit_xor(F.xxhash64(*SIDE)).alias("together"))
+    )
+    marked = pending.join(marks, "tri_id", "left")
+    return marked.withColumn("together", F.coalesce("together", "tri_id"))
 
 
 def _color_blocks(
-    pending: DataFrame, taken: DataFrame, n_blocks: int, block_rows: int, seed: int
+    pending: DataFrame, taken: DataFrame | None, n_blocks: int, per_side: int, seed: int
 ) -> DataFrame:
-    """The pending triangles, some of them now coloured."""
-    run = F.expr(f"tri_id div {max(1, block_rows // _RUNS_PER_BLOCK)}")
-    dealt = pending.withColumn("block", F.pmod(F.xxhash64(run, F.lit(seed)), F.lit(n_blocks)))
-    in_reach = taken.where(F.col("color").between(0, 3 * _MAX_PER_SIDE))
+    """The pending triangles, some of them now coloured. Those ``together`` share a block."""
+    block = F.expr(f"pmod(xxhash64(together, {seed}), {n_blocks})")
+    dealt = pending.withColumn("block", block).drop("together", "color")
     held = (
         sides(dealt, "block AS bidder")
         .groupBy(*SIDE)
-        .agg(F.min("bidder").alias("holder"), F.count("*").alias("n_waiting"))
-        .join(in_reach.groupBy(*SIDE).agg(F.collect_set("color").alias("colors")), [*SIDE], "left")
-        # Spark takes quadratic time to write a run of null lists to Arrow.
-        .withColumn("colors", F.coalesce("colors", F.array()))
-        .where(f"n_waiting + array_size(colors) <= {_MAX_PER_SIDE}")
+        .agg(F.expr("min(bidder) AS holder"), F.expr("count(*) AS n_waiting"))
     )
+    if taken is None:
+        held = held.withColumn("colors", F.expr("CAST(array() AS ARRAY<INT>)"))
+    else:
+        in_reach = taken.where(f"color BETWEEN 0 AND {3 * per_side}").groupBy(*SIDE)
+        held = held.join(in_reach.agg(F.expr("collect_set(color) AS colors")), [*SIDE], "left")
+        # Spark takes quadratic time to write a run of null lists to Arrow.
+        held = held.withColumn("colors", F.expr("coalesce(colors, array())"))
+    held = held.where(f"n_waiting + array_size(colors) <= {per_side}")
+    colored = StructType(dealt.schema.toNullable().fields[:-1]).add("color", "integer")
     blocks = dealt.groupBy("block").cogroup(held.groupBy("holder"))
-    return blocks.applyInArrow(_color_block, pending.schema.toNullable())
+    return blocks.applyInArrow(_color_block, colored)
 
 
 @shipped
 def _color_block(triangles: pa.Table, held: pa.Table) -> pa.Table:
     """First fit, in the order of the ids, for the triangles whose three sides the block holds."""
-    triangles = triangles.drop_columns(["block", "color"]).sort_by("tri_id")
+    triangles = triangles.drop_columns("block").sort_by("tri_id")
     side_rows = _rows_of_sides(triangles, held)
     ready = (side_rows >= 0).all(axis=1)
     # The colours taken on a side are the bits of a number of any length.

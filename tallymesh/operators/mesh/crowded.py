@@ -18,25 +18,20 @@ from tallymesh.plans.running import with_position
 from tallymesh.plans.scratch import materialize, release
 from tallymesh.plans.tasks import explode_range
 
-# A side with more triangles than this can hold up the blocks that share it.
-_MAX_UNCROWDED = 21
-
 _TEAM = ["team_u", "team_v"]
 
 
-def color_teams(pending: DataFrame, taken: DataFrame) -> DataFrame:
-    """The uncoloured triangles, with a ``color`` for at least one if any has a crowded side.
+def color_teams(
+    pending: DataFrame, taken: DataFrame, crowded: DataFrame, hot: HotKeys
+) -> DataFrame:
+    """The uncoloured triangles, with a ``color`` for at least one of those on ``crowded`` sides.
 
-    ``taken`` has each ``u, v, color`` that coloured triangles hold on their sides.
+    These have their number ``n`` of triangles, and the ``hot`` ones fit no task. ``taken`` has each
+    ``u, v, color`` that coloured triangles hold on their sides.
     """
-    members = sides(pending).select(*SIDE).union(taken.select(*SIDE))
-    sizes = members.groupBy(*SIDE).agg(F.count("*").alias("n"))
-    crowded, hot = with_hot_keys(sizes.where(F.col("n") > _MAX_UNCROWDED), SIDE, "n")
-    if crowded.isEmpty():
-        return pending
     teams = _independent_teams(pending, crowded, hot)
     dealt = _deal_colors(teams, taken, hot)
-    release(crowded, teams)
+    release(teams)
     return pending.join(dealt, "tri_id", "left").withColumn("color", F.col("dealt"))
 
 

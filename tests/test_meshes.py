@@ -63,6 +63,26 @@ def test_a_dense_clump_takes_few_passes_that_leave_the_rest_of_the_mesh_alone(sp
         assert later.count() == earlier.where("color IS NULL").count()
 
 
+@pytest.mark.parametrize(
+    ("shapes", "most_passes"),
+    [
+        ([list(itertools.combinations(range(28), 3))], 3),
+        ([figures.book(100)] * 100, 2),
+        ([figures.strip(100) * 50], 4),
+    ],
+    ids=["clump", "books", "copies"],
+)
+def test_sides_that_fit_a_block_take_few_passes_and_no_sort(
+    spark, tmp_path, monkeypatch, shapes, most_passes
+):
+    monkeypatch.delattr(coloring, "color_teams")
+    triangles = figures.mesh_rows(*shapes, scattered=True)
+    mesh = frame(spark, "mesh", triangles)
+    colored = coloring.color_triangles(mesh, block_rows=256, progress=Progress(str(tmp_path)))
+    assert_first_fit(tuples(colored), mesh_neighbors(triangles))
+    assert len(list(tmp_path.glob("step-*"))) <= most_passes
+
+
 @pytest.mark.parametrize("rows_per_task", ["250000", "500"])
 def test_closed_solids_get_three_colors(spark, rows_per_task):
     solids = [figures.double_pyramid(n) for n in (3, 4, 5, 7, 31, 100)]
