@@ -1,19 +1,28 @@
 """Reachability along contacts that follow one another in time.
 
-After pass k, each vertex holds the earliest time at which a chain of up to k contacts reaches it.
-Only a vertex whose time has just fallen can open a new way, so only those are followed. There are
-as many passes as the longest chain that gets somewhere sooner than every shorter one has contacts.
+An *arrival* at a vertex is a time and a number of hops. It is kept unless another is as early with
+as few hops. The contacts are cut into slices of time. In each pass the newly kept arrivals go to
+the slices in which their vertex has later contacts, and a task sweeps its slice in time order. That
+follows a chain for any number of hops, so a chain costs one pass per slice that it runs through.
+A pass shuffles only the slices that are entered, and writes only new arrivals.
 """
 
 import itertools
 import logging
+import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallymesh import settings
-from tallymesh.plans.joins import HotKeys
+from tallymesh.plans.joins import join_counted
 from tallymesh.plans.scratch import materialize, measure, release
+from tallymesh.plans.tasks import shipped
+
+_MIN_SLICES = 4
 
 _log = logging.getLogger(__name__)
 
@@ -25,43 +34,100 @@ def earliest_arrivals(contacts: DataFrame) -> DataFrame:
     Each further contact leaves where the one before it arrived, at a strictly later time. The
     shortest chain to a vertex need not be its earliest. Repeated rows change nothing.
     """
-    contacts = materialize(contacts.select("src", "dst", "time", "is_start"))
-    hubs = HotKeys.from_sample(contacts.selectExpr("stack(2, src, dst) AS id"), ["id"])
-    followed, reached = contacts.where("is_start"), None
-    for hops in itertools.count(1):
-        offers = followed.selectExpr("dst AS id", "time AS arrival", f"{hops} AS hops")
-        before = [reached] if reached else []
-        reached, seen = measure(_merged(offers, reached), n_fresh=F.count_if("is_fresh"))
-        release(*before)
-        _log.info("Chains of %d contacts reach %d vertices sooner", hops, seen.n_fresh)
-        if not seen.n_fresh:
+    contacts, counted = measure(contacts.select("src", "dst", "time", "is_start"), n=F.count("*"))
+    slice_rows = min(settings.rows_per_task(contacts.sparkSession), counted.n // _MIN_SLICES + 1)
+    starts = contacts.where("is_start").selectExpr("dst AS id", "time AS arrival", "1 AS hops")
+    fresh, seen = _unbeaten(starts, starts.limit(0))
+    known, n_known = [fresh], seen.n
+    for number in itertools.count(1):
+        if not seen.n:
+            break
+        if number.bit_count() == 1 and number != 2:
+            if len(known) > 1:
+                earlier, known = known[:-1], [materialize(reduce(DataFrame.union, known))]
+                release(*earlier)
+            settled = known[0].where(F.col("hops") <= seen.fewest + 1)
+            contacts = _useful_slices(contacts, settled, n_known, slice_rows)
+        entries, entered = measure(
+            join_counted(contacts, fresh.withColumnRenamed("id", "src"), seen.n, ["src"])
+            .where("time > arrival")
+            .selectExpr("slice", "src", "src AS dst", "arrival AS time", "hops")
+            .distinct(),
+            n=F.count("*"),
+        )
+        _log.info("Pass %d enters slices with %d of %d arrivals", number, entered.n, seen.n)
+        if not entered.n:
             break
-        if hops > 2 and hops.bit_count() == 1:
-            contacts = _still_useful(contacts, reached, hubs)
-        fresh = reached.where("is_fresh").selectExpr("id AS src", "arrival")
-        if seen.n_fresh <= settings.rows_per_task(contacts.sparkSession):
-            onward = contacts.join(F.broadcast(fresh), "src")
-        else:
-            onward = hubs.join(contacts, fresh, ["src"])
-        followed = onward.where("time > arrival")
+        # The numbers of slices are as few as the tasks of a stage.
+        active = contacts.join(F.broadcast(entries.select("slice").distinct()), "slice", "semi")
+        events = active.withColumn("hops", F.lit(0)).unionByName(entries)
+        offers = events.groupBy("slice").applyInArrow(_sweep, fresh.schema)
+        fresh, seen = _unbeaten(offers, reduce(DataFrame.union, known))
+        release(entries)
+        known.append(fresh)
+        n_known += seen.n
     release(contacts)
-    return reached.drop("is_fresh")
+    arrivals = reduce(DataFrame.union, known).groupBy("id")
+    return arrivals.agg(F.min("arrival").alias("arrival"), F.min("hops").alias("hops"))
 
 
-def _merged(offers: DataFrame, reached: DataFrame | None) -> DataFrame:
-    """Each vertex's best values, and whether its arrival ``is_fresh`` from the offers."""
-    known = reached.drop("is_fresh") if reached else offers.limit(0)
+def _unbeaten(offers: DataFrame, known: DataFrame) -> tuple[DataFrame, Row]:
+    """The offered arrivals that are worth keeping, their number and the ``fewest`` hops of any."""
     rows = offers.unionByName(known.withColumn("known", F.col("arrival")), allowMissingColumns=True)
-    return rows.groupBy("id").agg(
-        F.min("arrival").alias("arrival"),
-        F.min("hops").alias("hops"),
-        (~F.min("arrival").eqNullSafe(F.min("known"))).alias("is_fresh"),
+    shorter = Window.partitionBy("id").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
+    return measure(
+        rows.groupBy("id", "hops")
+        .agg(F.min("arrival").alias("arrival"), F.min("known").alias("known"))
+        .withColumn("to_beat", F.least("known", F.min("arrival").over(shorter)))
+        .where("to_beat IS NULL OR arrival < to_beat")
+        .select("id", "arrival", "hops"),
+        n=F.count("*"),
+        fewest=F.min("hops"),
     )
 
 
-def _still_useful(contacts: DataFrame, reached: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Shed the contacts that come too late for their target, so that long chains scan little."""
-    targets = hubs.join(contacts, reached.selectExpr("id AS dst", "arrival"), ["dst"], "left")
-    useful = materialize(targets.where("arrival IS NULL OR time < arrival").drop("arrival"))
-    release(contacts)
-    return useful
+def _useful_slices(
+    contacts: DataFrame, settled: DataFrame, most_settled: int, slice_rows: int
+) -> DataFrame:
+    """The contacts with their ``slice``, less those that come after a ``settled`` arrival.
+
+    No chain that is still to be found has fewer hops than a settled one.
+    """
+    deadlines = settled.groupBy(F.col("id").alias("dst")).agg(F.min("arrival").alias("deadline"))
+    useful, seen = measure(
+        join_counted(contacts, deadlines, most_settled, ["dst"], "left")
+        .where("deadline IS NULL OR time < deadline")
+        .select("src", "dst", "time"),
+        n=F.count("*"),
+    )
+    # The row's number lets even repeated rows of one moment spread over several slices.
+    ordered = useful.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(
+        max(math.ceil(seen.n / slice_rows), 1), "time", "row"
+    )
+    sliced = materialize(ordered.drop("row").withColumn("slice", F.spark_partition_id()))
+    release(contacts, useful)
+    return sliced
+
+
+@shipped
+def _sweep(events: pa.Table) -> pa.Table:
+    """The arrivals that a slice's contacts lead to from its entries, which are rows with hops."""
+    events = events.sort_by("time")
+    moments = events["time"].to_numpy()
+    is_later = np.append(False, moments[1:] != moments[:-1]).tolist()
+    columns = (events[name].to_numpy().tolist() for name in ("src", "dst", "hops"))
+    # An arrival waits in `current` until its moment has passed, and only then leads on.
+    fewest, current, rows, hops_of_rows = {}, {}, [], []
+    for row, (has_passed, src, dst, given) in enumerate(zip(is_later, *columns)):
+        if has_passed and current:
+            fewest.update(current)
+            current.clear()
+        hops = given or fewest.get(src, math.inf) + 1
+        if hops < current.get(dst, fewest.get(dst, math.inf)):
+            current[dst] = hops
+            if not given:
+                rows.append(row)
+                hops_of_rows.append(hops)
+    reached = events.take(pa.array(rows, pa.int64()))
+    columns = reached["dst"], reached["time"], pa.array(hops_of_rows, pa.int32())
+    return pa.table(columns, ["id", "arrival", "hops"])

@@ -3,11 +3,14 @@
 from collections import Counter, defaultdict
 from random import Random
 
+import pytest
+
 from tallymesh.operators.graph.communities import communities
 from tallymesh.operators.graph.reach import earliest_arrivals
 from tallymesh.operators.pairs.aliases import pseudonymized_pair_counts, with_real_addresses
 from tests.support.properties import assert_good_communities
 from tests.support.rows import assert_same_rows, frame, tuples
+from tests.support.scratch import scratch_writes
 
 CONTACTS = "src BIGINT, dst BIGINT, time BIGINT, is_start BOOLEAN"
 LINKS = "src BIGINT, dst BIGINT, n BIGINT"
@@ -24,6 +27,31 @@ def test_the_earliest_chain_and_the_shortest_are_followed_apart(spark):
     assert_same_rows(earliest_arrivals(contacts), along_detour + beyond)
 
 
+def test_a_long_chain_is_followed_in_a_few_passes_that_write_only_new_arrivals(spark):
+    ids = Random(6).sample(range(2**40), 1001)
+    chain = [(ids[i], ids[i + 1], i, i == 0) for i in range(1000)]
+    with scratch_writes() as tables:
+        found = earliest_arrivals(frame(spark, CONTACTS, chain))
+    assert_same_rows(found, [(ids[i + 1], i, i + 1) for i in range(1000)])
+    assert 4 <= sum({"slice", "hops"} <= set(table.columns) for table in tables) <= 7
+    assert sum(table.n_rows for table in tables if "arrival" in table.columns) <= 2000
+
+
+@pytest.mark.parametrize(("n_vertices", "n_moments"), [(90, 400), (25, 7)])
+def test_arrivals_across_many_slices_with_ties_and_repeats(cramped, n_vertices, n_moments):
+    rng = Random(n_vertices)
+    contacts = [
+        (*rng.sample(range(n_vertices), 2), rng.randrange(n_moments), i < 4) for i in range(400)
+    ]
+    contacts += [contacts[9]] * 150
+    chains = defaultdict(list)
+    for src, dst, time, is_start in sorted(contacts, key=lambda contact: contact[2]):
+        before = [0] if is_start else [hops for arrival, hops in chains[src] if arrival < time]
+        chains[dst] += [(time, min(before) + 1)] if before else []
+    expected = [(vertex, *map(min, zip(*own))) for vertex, own in chains.items() if own]
+    assert_same_rows(earliest_arrivals(frame(cramped, CONTACTS, contacts)), expected)
+
+
 def test_communities_come_to_rest_alike_under_any_partitioning(spark, cramped):
     rng = Random(3)
     links = [(*rng.sample(range(40), 2), rng.choice([1, 1, 2, 10**10])) for _ in range(90)]
