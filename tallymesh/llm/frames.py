@@ -2,12 +2,14 @@
 
 import itertools
 from collections.abc import Callable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymesh import settings
 from tallymesh.functions.numbers import uniform
+from tallymesh.llm.texts import TERM
 from tallymesh.plans.joins import HotKeys, measure_lookup
 from tallymesh.plans.scratch import materialize, release
 
@@ -21,6 +23,12 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def terms() -> Column:
+    """The terms of the column ``text``, with A-Z lowered, as ``Texts.as_terms`` has them."""
+    lowered = F.translate(F.make_valid_utf8(whole_text()), ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(TERM), 0)
+
+
 def document_key() -> Column:
     """A key that is never null, and that rows share if they agree in ``doc_id`` and ``text``."""
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
@@ -54,19 +62,18 @@ def with_fields_by_key(
     return with_fields(joined, struct(F.col(name)["value"])).drop(name)
 
 
-def with_looked_up(df: DataFrame, key: Column, lookup: DataFrame) -> DataFrame:
-    """Add the fields of the struct that ``key``, which may be null or crowded, has in ``lookup``.
+def with_looked_up(df: DataFrame, name: str, key: Column, lookup: DataFrame) -> DataFrame:
+    """Add, under a new name, the value that ``key`` has in ``lookup``. Null is a key as well.
 
-    The two columns of ``lookup`` are a unique key and its struct. If they are measured to be small,
+    The two columns of ``lookup`` are a unique key and its value. If they are measured to be small,
     they are broadcast. Otherwise the rows are shuffled, with their crowded keys salted.
     """
     entries, is_small = measure_lookup(lookup.toDF("key", "value"))
-    rows = df.select(F.struct("*").alias("row"), key.alias("key"))
+    rows = df.select(F.struct("*").alias("row"), key.cast(entries.schema[0].dataType).alias("key"))
     hot = HotKeys() if is_small else HotKeys.from_sample(rows, ["key"])
     strategy = "broadcast" if is_small else "shuffle_hash"
     joined = hot.join(rows, entries, ["key"], "left", null_safe=True, hint=strategy)
-    name = unused_name(df)
-    return with_fields(joined.select("row.*", F.col("value").alias(name)), F.col(name)).drop(name)
+    return joined.select("row.*", F.col("value").alias(name))
 
 
 def one_row_per_key(df: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:

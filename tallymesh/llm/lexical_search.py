@@ -7,7 +7,6 @@ their bytes. Hashes only choose a sketch's cells, where a collision costs work a
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymesh import settings
-from tallymesh.llm.frames import whole_text
+from tallymesh.llm import frames
 from tallymesh.llm.max_sketch import SKETCH_CELLS, Leaders, SketchedDocuments, SparseRows
-from tallymesh.llm.texts import TERM, Texts, Words, slices_by_size, use_small_batches, utf8
+from tallymesh.llm.texts import Texts, Words, slices_by_size, use_small_batches, utf8
 from tallymesh.plans.joins import broadcast_if_small, with_hot_keys
 from tallymesh.plans.running import with_running_total
 from tallymesh.plans.scratch import materialize, measure
@@ -45,8 +44,8 @@ class Scoring(NamedTuple):
         """Counts of terms as millionths of the most that a term can weigh in a document."""
         lengths = np.bincount(counts.rows, counts.values).astype(np.int64)
         # The product can exceed 64 bits in a large corpus.
-        relative = (lengths.astype(object) * self.b_percent * n_documents // n_terms).astype(np.int64)
-        damping = self.k1_tenths * (100 - self.b_percent + relative)
+        relative = lengths.astype(object) * self.b_percent * n_documents // n_terms
+        damping = self.k1_tenths * (100 - self.b_percent + relative.astype(np.int64))
         saturated = 10**9 * counts.values // (1000 * counts.values + damping[counts.rows])
         return counts._replace(values=saturated)
 
@@ -103,11 +102,9 @@ def _in_blocks(queries: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
     A block exceeds the broadcast limit by one query at most.
     """
     limit = max(settings.broadcast_bytes(queries.sparkSession), 1 << 12)
-    lowered = F.translate(F.make_valid_utf8(whole_text()), ascii_uppercase, ascii_lowercase)
-    term = F.explode(F.regexp_extract_all(lowered, F.lit(TERM), 0)).alias("term")
     size = F.octet_length(F.array_join("terms", "")) + _ENTRY_BYTES * (F.size("terms") + k)
     asked, seen = measure(
-        queries.select("item_id", term)
+        queries.select("item_id", F.explode(frames.terms()).alias("term"))
         .groupBy("item_id")
         .agg(F.collect_set("term").alias("terms"))
         .withColumns({"query": F.monotonically_increasing_id(), "size": size}),
@@ -116,9 +113,8 @@ def _in_blocks(queries: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
     if (seen.size or 0) <= limit:
         return asked.withColumn("block", F.lit(0)), [0] if seen.size else []
     placed = with_running_total(asked, [], ["query"], "size", "total")
-    placed, seen = measure(
-        placed.withColumn("block", F.expr(f"(total - 1) DIV {limit}")), blocks=F.collect_set("block")
-    )
+    placed = placed.withColumn("block", F.expr(f"(total - 1) DIV {limit}"))
+    placed, seen = measure(placed, blocks=F.collect_set("block"))
     return placed, sorted(seen.blocks)
 
 
@@ -146,7 +142,7 @@ def _weighted_terms(asked: DataFrame, texts: DataFrame) -> tuple[DataFrame, int,
 def _term_counts(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[np.ndarray, pa.Array, SparseRows]]:
-    """Bounded batches of documents that have terms: ids, a vocabulary, and counts by its numbers."""
+    """Bounded batches of documents: their ids, a vocabulary, and counts by its numbers."""
     for batch in batches:
         sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), _LEAST_DOCUMENT_BYTES)
         for rows in slices_by_size(sizes, _BATCH_BYTES):
@@ -178,7 +174,8 @@ def _search_task(
     terms = block["term"].combine_chunks().cast(pa.string()).dictionary_encode()
     for ids, vocabulary, counts in _term_counts(batches):
         sketched = SketchedDocuments(ids, impacts(counts), n_cells)
-        codes = pc.index_in(terms.dictionary, vocabulary).fill_null(-1).take(terms.indices).to_numpy()
+        codes = pc.index_in(terms.dictionary, vocabulary).take(terms.indices)
+        codes = codes.fill_null(-1).to_numpy()
         for first in range(0, len(queries), _QUERIES_AT_ONCE):
             numbers = np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries)))
             own = np.arange(*np.searchsorted(askers, [first, first + len(numbers)]))

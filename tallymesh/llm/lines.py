@@ -26,9 +26,9 @@ def dedup_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     whitespace at their ends. One that is in ``min_documents`` documents or more is dropped from
     all of them, however often each has it. Blank lines always stay.
 
-    A null or empty text is one empty line. Every row is returned. Rows that agree in id and text
-    count as one document, and null is an id like any other. Only hashes and positions are
-    shuffled by line, and a line that fills a task by itself is salted.
+    A null or empty text is one empty line, and a text or line of any length is read whole. Every
+    row is returned. Rows that agree in id and text count as one document, and null is an id like
+    any other. Only hashes and positions are shuffled by line, and a crowded line is salted.
     """
     return with_fields_by_key(docs, document_key(), _dropped(docs, min_documents), _reassembled)
 

@@ -1,4 +1,4 @@
-"""Exact top-k search of sparse vectors through hashed sketches of their maxima (Bruch et al., 2023).
+"""Exact top-k search of sparse vectors by hashed sketches of their maxima (Bruch et al., 2023).
 
 A document's impacts are folded into a short row of cells. Each term raises two cells to at least
 its impact, so the lower of the two bounds that impact, and is mostly 0 for an absent term. Looking
@@ -93,14 +93,14 @@ class SketchedDocuments:
         reach, n_scored = leaders.k, 0
         while len(asking):
             now = places < reach
-            scores = self._exact_scores(queries, asking[now], rows[now])
+            scores = self._rescored(queries, asking[now], rows[now])
             leaders.offer(numbers[asking[now]], self._ids[rows[now]], scores)
             hopeful = ~now & leaders.admits(numbers[asking], self._ids[rows], bounds[asking, rows])
             asking, rows, places = asking[hopeful], rows[hopeful], places[hopeful]
             reach, n_scored = 2 * reach, n_scored + len(scores)
         return n_scored
 
-    def _exact_scores(self, queries: SparseRows, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def _rescored(self, queries: SparseRows, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
         firsts = np.searchsorted(queries.rows, asking)
         sizes = np.searchsorted(queries.rows, asking, "right") - firsts
         scores = np.zeros(len(asking), np.int64)

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from tallymesh import settings
 from tallymesh.functions.numbers import is_finite, uniform
-from tallymesh.llm.frames import WHITESPACE, document_key, whole_text, with_looked_up
+from tallymesh.llm.frames import (
+    WHITESPACE,
+    document_key,
+    unused_name,
+    whole_text,
+    with_fields,
+    with_looked_up,
+)
 from tallymesh.plans.joins import join_null_safe
 from tallymesh.plans.running import with_position, with_running_total
 from tallymesh.plans.scratch import materialize, measure
@@ -89,8 +96,9 @@ def mix_sources(
     others. A row whose source has no rate is not taken. With ``keep_unused``, a row that is not
     taken is listed once, with a null ``copy``.
     """
-    described = F.struct("source_size", "target", "rate")
-    rated = with_looked_up(docs, F.col("source"), rates.select("source", described))
+    name, described = unused_name(docs), F.struct("source_size", "target", "rate")
+    rated = with_looked_up(docs, name, F.col("source"), rates.select("source", described))
+    rated = with_fields(rated, F.col(name)).drop(name)
     rate, draw = F.col("rate"), uniform(document_key() if key is None else key, seed=seed)
     n_copies = (F.floor(rate) + (draw < rate % 1).cast("long")).cast("int")
     copies = F.when(n_copies > 0, F.sequence(F.lit(0), n_copies - 1))

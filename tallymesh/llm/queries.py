@@ -125,7 +125,7 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words that a mix takes from it in which sources weigh 5, 2 and 1 in turn."""
+    """Per document, the words taken by a mix in which the sources weigh 5, 2 and 1 in turn."""
     docs = settle(
         load_corpus_table(spark, data_dir, "documents").select(
             "doc_id",

@@ -34,8 +34,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     blank text has the fingerprint zero, which links like any other. Fingerprints link at up to
     ``max_distance`` differing bits, and ``component_id`` is the smallest id that links reach.
 
-    Each row is grouped by its own text, even if its id is repeated or null. A group that has
-    only null ids has a null ``component_id``.
+    Each row is grouped by its own whole text, however long, even if its id is repeated or null.
+    A group that has only null ids has a null ``component_id``.
     """
     prints = _fingerprints(docs, shingle_words)
     grouped = _grouped(prints, max_distance)

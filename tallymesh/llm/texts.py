@@ -1,6 +1,6 @@
 """Batches of texts as flat arrays, for work inside tasks that touches every byte or word."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -59,14 +59,16 @@ class Words:
     """The runs between ASCII whitespace in a batch of texts.
 
     Word ``w`` is the bytes ``starts[w]:ends[w]``; text ``i`` has the words ``first[i]:first[i+1]``.
+    For other words, ``inside`` marks the bytes within them, and ``cuts`` lists further starts.
     """
 
-    def __init__(self, texts: Texts):
+    def __init__(self, texts: Texts, inside: np.ndarray | None = None, cuts: Sequence[int] = ()):
         self.texts = texts
-        inside = (texts.octets != 0x20) & ((texts.octets < 0x09) | (texts.octets > 0x0D))
+        if inside is None:
+            inside = (texts.octets != 0x20) & ((texts.octets < 0x09) | (texts.octets > 0x0D))
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[1:] & inside[:-1]
-        joined[texts.bounds] = False
+        joined[texts.bounds] = joined[np.asarray(cuts, int)] = False
         self.starts = np.flatnonzero(inside & ~joined[:-1])
         self.ends = np.flatnonzero(inside & ~joined[1:]) + 1
         self.first = np.searchsorted(self.starts, texts.bounds)
@@ -82,19 +84,23 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, summed from its parts of eight bytes."""
+        """A 64-bit hash of each word."""
+        return self.hashes_from(self.starts)
+
+    def hashes_from(self, starts: np.ndarray) -> np.ndarray:
+        """A hash of each word from one of its bytes on, summed from parts of eight bytes."""
         raw = self.texts.raw
         eight_bytes_at = np.ndarray(len(raw), "<u8", raw + bytes(8), strides=1)
-        n_parts = (self.ends - self.starts + 7) >> 3
+        n_parts = (self.ends - starts + 7) >> 3
         first_part = np.cumsum(n_parts) - n_parts
         depth = 8 * (np.arange(n_parts.sum()) - np.repeat(first_part, n_parts))
-        at = np.repeat(self.starts, n_parts) + depth
+        at = np.repeat(starts, n_parts) + depth
         width = np.minimum(np.repeat(self.ends, n_parts) - at, 8)
         parts = eight_bytes_at[at] << (64 - 8 * width).view(np.uint64)
         return np.add.reduceat(mix(parts ^ (depth + width).view(np.uint64) * _BASE), first_part)
 
     def to_arrow(self) -> pa.Array:
-        """The bytes of each word."""
+        """The bytes of each word, if only ASCII whitespace lies between them."""
         bounds = np.append(0, np.cumsum(self.ends - self.starts))
         buffers = None, pa.py_buffer(bounds), pa.py_buffer(self.texts.raw.translate(None, _BLANKS))
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)

@@ -99,7 +99,7 @@ def vector_moments(vectors: DataFrame, column: str) -> Moments:
     dimensions = (
         usable.select(F.posexplode_outer(column).alias("dimension", "entry"))
         .groupBy("dimension")
-        .agg(F.count("*").alias("n"), F.try_sum("entry").alias("total"), F.avg("entry").alias("avg"))
+        .agg(*map(F.expr, ["count(*) AS n", "try_sum(entry) AS total", "avg(entry) AS avg"]))
         .orderBy("dimension")
         .take(MAX_DIMENSIONS + 2)
     )

@@ -43,7 +43,7 @@ def brute_force(sizes, weights, share=1, max_repeats=3):
 @pytest.mark.parametrize(("share", "max_repeats"), [(1, 3), (0.2, 1), (2.4, 2.5), (9, 2)])
 def test_the_excess_of_many_small_sources_is_shared_out(cramped, share, max_repeats):
     rng = random.Random(11)
-    names = [None, "", "Z", "é", "￿", "🙂", *(f"host{i}" for i in range(200))]
+    names = [None, "", "Z", "é", "\uffff", "🙂", *(f"host{i}" for i in range(200))]
     sizes = {name: rng.choice([0, 40, 40, int(1.5 ** rng.randrange(30))]) for name in names}
     table = frame(cramped, SIZES, sizes.items())
     rates = repetition_rates(table, weights_in_turn(table, [5, 2, 1]), share, max_repeats)
