@@ -5,15 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh.functions.numbers import quotient
-from tallymesh.llm.frames import let, running_totals, settle, with_fields
-from tallymesh.plans.joins import attach_summary, with_hot_keys
-from tallymesh.plans.running import with_position
+from tallymesh.llm.frames import let, running_totals, with_fields
 
 SIDES = ("chosen", "rejected")
 
-_TURN = ("turn", "role", "text")
-
 
 class ChatTemplate(NamedTuple):
     """A turn is ``opening``, its role, ``separator``, its text and ``closing``."""
@@ -37,59 +32,11 @@ def format_preferences(pairs: DataFrame, template: ChatTemplate = ChatTemplate()
     A null conversation has no turns. Null equals only null; a null text is rendered as empty, and
     a null role as the unknown role. Equal conversations are all prompt. There is no shuffle.
     """
-    return _formatted(pairs, template, has_diverged=F.lit(False))
-
-
-def format_preference_turns(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 2048
-) -> DataFrame:
-    """Like :func:`format_preferences`, from rows of ``pair_id, side, turn, role, text``.
-
-    The result has one row per ``pair_id`` and ``part``. Nearly every pair is one part, numbered 0.
-    One with over ``part_turns`` on a side continues in further parts, whose prompts and completions
-    add up to the whole, so that no task gathers a conversation of unbounded length.
-
-    Rows whose ``side`` is not ``chosen`` or ``rejected`` are ignored, as are further columns. Turns
-    are ordered by ``turn``, then by role and text, nulls first. A repeated row counts once, and
-    null is a ``pair_id`` like any other.
-    """
-    used = turns.where(F.col("side").isin(*SIDES)).select("pair_id", "side", *_TURN)
-    sizes = used.groupBy("pair_id").count()
-    long, hot = with_hot_keys(sizes.where(F.col("count") > part_turns), ["pair_id"], "count")
-    short = hot.join(used, long, ["pair_id"], "anti", null_safe=True)
-    parts = _assembled(short.withColumn("part", F.lit(0))).withColumn("has_diverged", F.lit(False))
-    if not long.isEmpty():
-        lengthy = hot.join(used, long, ["pair_id"], "semi", null_safe=True)
-        parts = parts.unionByName(_in_parts(lengthy, part_turns))
-    return _formatted(parts, template, F.col("has_diverged")).drop(*SIDES, "has_diverged")
-
-
-def _assembled(turns: DataFrame) -> DataFrame:
-    def conversation(side: str) -> Column:
-        own = F.collect_set(F.when(F.col("side") == side, F.struct(*_TURN)))
-        return F.transform(F.sort_array(own), lambda turn: turn.dropFields("turn")).alias(side)
-
-    return turns.groupBy("pair_id", "part").agg(*map(conversation, SIDES))
-
-
-def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Long conversations in parts, each knowing whether the sides differ in an earlier one."""
-    numbered = with_position(turns.distinct(), ["pair_id", "side"], _TURN, "position")
-    part = quotient(F.col("position") - 1, part_turns).cast("int")
-    parts = settle(_assembled(numbered.withColumn("part", part)))
-    forks = parts.groupBy("pair_id").agg(
-        F.count("*").alias("n"), F.expr("min(if(chosen <=> rejected, NULL, part)) AS fork")
-    )
-    return attach_summary(parts, forks, ["pair_id"], "n").selectExpr(
-        *parts.columns, "(part > fork) IS TRUE AS has_diverged"
-    )
 
-
-def _formatted(pairs: DataFrame, template: ChatTemplate, has_diverged: Column) -> DataFrame:
     def split(sides: Column) -> Column:
         same = F.zip_with(sides[0], sides[1], lambda left, right: left.eqNullSafe(right))
         n_shared = (F.array_position(F.array_append(same, False), False) - 1).cast("int")
-        return let(F.when(has_diverged, 0).otherwise(n_shared), lambda n: describe(sides, n))
+        return let(n_shared, lambda n: describe(sides, n))
 
     def describe(sides: Column, n_shared: Column) -> Column:
         prompt = _rendered(F.slice(sides[0], 1, n_shared), template)
@@ -105,6 +52,25 @@ def _formatted(pairs: DataFrame, template: ChatTemplate, has_diverged: Column) -
     return with_fields(pairs, let(both, split)).withColumn("is_trainable", has_masks)
 
 
+def format_preference_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Like :func:`format_preferences`, from rows of ``pair_id, side, turn, role, text``.
+
+    The result has one row per ``pair_id``, with its whole prompt at any length. A task gathers just
+    the distinct turns that this row renders; repeats are folded before the shuffle.
+
+    Rows whose ``side`` is not ``chosen`` or ``rejected`` are ignored, as are further columns. Turns
+    are ordered by ``turn``, then by role and text, nulls first. A repeated row counts once, and
+    null is a ``pair_id`` like any other.
+    """
+
+    def conversation(side: str) -> Column:
+        own = F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text")))
+        return F.sort_array(own).alias(side)
+
+    pairs = turns.where(F.col("side").isin(*SIDES)).groupBy("pair_id")
+    return format_preferences(pairs.agg(*map(conversation, SIDES)), template).drop(*SIDES)
+
+
 def _plain(turns: Column) -> Column:
     """A list that is never null, of turns that have a role and a text and nothing else."""
 

@@ -63,26 +63,26 @@ def test_turns_are_ordered_with_ties_nulls_and_repeats(spark):
     rows = [(1, "chosen", 10, "user", "c"), (1, "chosen", 2, "user", "b")] * 2
     rows += [(1, "chosen", 2, "user", "a"), (1, "chosen", None, None, None)]
     rows += [(None, "rejected", 0, "user", "d"), (2, None, 0, "user", "e"), (2, "x", 0, "user", "")]
-    examples = format_preference_turns(frame(spark, f"{TURNS}, part STRING", rows), PLAIN)
+    examples = format_preference_turns(frame(spark, f"{TURNS}, chosen STRING", rows), PLAIN)
     assert_same_rows(
-        examples.select("pair_id", "part", "chosen_completion", "rejected_completion"),
-        [(1, 0, "<unknown>;<user>a;<user>b;<user>c;", ""), (None, 0, "", "<user>d;")],
+        examples.select("pair_id", "chosen_completion", "rejected_completion"),
+        [(1, "<unknown>;<user>a;<user>b;<user>c;", ""), (None, "", "<user>d;")],
     )
 
 
-@pytest.mark.parametrize("n_shared", [40, 47])
-def test_the_parts_of_a_huge_conversation_add_up_to_the_whole(cramped, n_shared):
-    chosen = [("assistant", str(i)) for i in range(150)]
-    rejected = [*chosen[:n_shared], ("user", "fork"), *chosen[n_shared + 1 : 90]]
+@pytest.mark.parametrize("n_shared", [2049, 7000])
+def test_a_huge_conversation_is_one_row_with_its_whole_prompt(cramped, n_shared):
+    chosen = [("assistant", str(i)) for i in range(n_shared + 1)]
+    rejected = [*chosen[:n_shared], ("assistant", "fork")]
     rows = [(7, "chosen", 0, "user", "short")]
     for side, turns in {"chosen": chosen, "rejected": rejected}.items():
         rows += [(None, side, 3 * i, *turn) for i, turn in enumerate(turns)] * 2
-    result = format_preference_turns(frame(cramped, TURNS, rows), PLAIN, part_turns=20)
-    *parts, short = result.orderBy("pair_id", "part").collect()
-    assert len(parts) == 8 and short.chosen_completion == "<user>short;"
-    wholes = chosen[:n_shared], chosen[n_shared:], rejected[n_shared:]
-    for column, turns in zip(("prompt", "chosen_completion", "rejected_completion"), wholes):
-        assert "".join(part[column] for part in parts) == render(turns)[0]
+    result = format_preference_turns(frame(cramped, TURNS, rows), PLAIN)
+    assert_native(result)
+    huge, short = result.orderBy("pair_id").collect()
+    completions = *render(chosen[n_shared:]), *render(rejected[n_shared:])
+    assert huge == (None, n_shared, render(chosen[:n_shared])[0], *completions, True)
+    assert short.chosen_completion == "<user>short;"
 
 
 def test_no_turns_give_no_examples(spark):
