@@ -1,80 +1,101 @@
 """A hierarchical k-means tree with best-bin-first traversal (Muja and Lowe, 2009)."""
 
 import heapq
+import io
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
 
 import numpy as np
 
-_LLOYD_STEPS = 12
+_LLOYD_STEPS = 10
 _MAX_DEPTH = 32
 
 
+@dataclass(frozen=True)
 class KMeansTree:
     """Nested clusters. Node 0 is the root, and the leaves are numbered from left to right.
 
-    Node ``i`` has the centre ``centres[i]`` and the children ``range(*children[i])``.
-    ``leaves[i]`` is its number as a leaf, or -1.
+    Node ``i`` has the centre ``centres[i]`` and the children ``range(*children[i])``, and the
+    centres of its leaves lie within ``radii[i]``. Leaf ``j`` is the node ``leaves[j]``, and holds
+    ``sizes[j]`` of the vectors that the tree was fitted on.
     """
 
-    def __init__(self, centres: np.ndarray, children: np.ndarray, leaves: np.ndarray):
-        self.centres, self.children, self.leaves = centres, children, leaves
-        self.n_leaves = int(leaves.max()) + 1
+    centres: np.ndarray
+    children: np.ndarray
+    radii: np.ndarray
+    leaves: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def fit(cls, vectors: np.ndarray, branching: int, leaf_size: int) -> "KMeansTree":
-        """Split the distinct vectors until no leaf has more than ``leaf_size`` of them."""
-        random = np.random.default_rng(0)
-        vectors = np.unique(vectors, axis=0)
-        centres, children, leaf_nodes = [vectors.mean(axis=0)], {}, []
+        """Split the distinct vectors until no cluster has more than ``leaf_size`` of them."""
+        random, distinct = np.random.default_rng(0), np.unique(vectors, axis=0)
+        centres, children, radii = [distinct.mean(axis=0)], {}, {}
 
-        def grow(node: int, members: np.ndarray, depth: int) -> None:
+        def grow(node: int, members: np.ndarray, depth: int) -> list[int]:
             k = min(branching, math.ceil(len(members) / leaf_size))
             clusters = _k_means(members, k, random) if k > 1 and depth < _MAX_DEPTH else []
             if len(clusters) < 2:
-                leaf_nodes.append(node)
-                return
+                return [node]
             children[node] = len(centres), len(centres) + len(clusters)
             centres.extend(cluster.mean(axis=0) for cluster in clusters)
-            for child, cluster in zip(range(*children[node]), clusters):
-                grow(child, cluster, depth + 1)
+            below = zip(range(*children[node]), clusters)
+            leaves = [leaf for child, cluster in below for leaf in grow(child, cluster, depth + 1)]
+            radii[node] = max(np.linalg.norm(centres[leaf] - centres[node]) for leaf in leaves)
+            return leaves
 
-        grow(0, vectors, 0)
-        leaves = np.full(len(centres), -1)
-        leaves[leaf_nodes] = np.arange(len(leaf_nodes))
-        ranges = [children.get(node, (0, 0)) for node in range(len(centres))]
-        return cls(np.array(centres), np.array(ranges), leaves)
+        leaves, nodes = np.array(grow(0, distinct, 0)), range(len(centres))
+        ranges = np.array([children.get(node, (0, 0)) for node in nodes])
+        reach = np.array([radii.get(node, 0.0) for node in nodes])
+        tree = cls(np.array(centres), ranges, reach, leaves, np.ones(len(leaves)))
+        return replace(tree, sizes=np.bincount(tree.assign(vectors), minlength=len(leaves)))
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "KMeansTree":
+        """The inverse of :meth:`to_bytes`."""
+        return cls(**np.load(io.BytesIO(stored)))
+
+    def to_bytes(self) -> bytes:
+        """The tree as one value of a table."""
+        stored = io.BytesIO()
+        np.savez(stored, **{field.name: getattr(self, field.name) for field in fields(self)})
+        return stored.getvalue()
 
     def assign(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaf that each vector reaches by always taking the nearest child."""
-        found = np.empty(len(vectors), np.int64)
-        pending = [(0, np.arange(len(vectors)))]
-        while pending:
-            node, rows = pending.pop()
-            first, end = self.children[node]
-            if first == end:
-                found[rows] = self.leaves[node]
-            else:
-                nearest = squared_distances(vectors[rows], self.centres[first:end]).argmin(axis=1)
-                pending += [(first + child, rows[nearest == child]) for child in np.unique(nearest)]
-        return found
-
-    def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, most promising first, for as long as the caller asks for more.
-
-        The search descends to the nearest leaf and queues every branch that it passes by the
-        distance to its centre. It then resumes from the nearest branch in the queue.
+        """The leaf that a search for each vector visits first."""
+        filled = np.flatnonzero(self.sizes)
+        return filled[self._distances(vectors, self.leaves[filled]).argmin(axis=1)]
+
+    def best_bins(self, queries: np.ndarray) -> Iterator[Iterator[tuple[int, float]]]:
+        """For each query, the filled leaves with their distances, for as long as it asks for more.
+
+        The queue holds each branch at the least distance that a centre below it can have. Leaves
+        therefore come nearest first, and those of several trees can be merged by their distances.
         """
-        queue = [(0.0, 0)]
+        priorities = self._distances(queries, slice(None)) - self.radii
+        return (self._traverse(own.tolist()) for own in priorities)
+
+    def _traverse(self, priorities: list[float]) -> Iterator[tuple[int, float]]:
+        branches, leaf_of_node = self._links
+        queue = [(priorities[0], 0)]
         while queue:
-            _, node = heapq.heappop(queue)
-            while self.leaves[node] < 0:
-                first, end = self.children[node]
-                distances = np.square(self.centres[first:end] - query).sum(axis=1)
-                (_, node), *passed = sorted(zip(distances.tolist(), range(first, end)))
-                for branch in passed:
-                    heapq.heappush(queue, branch)
-            yield int(self.leaves[node])
+            priority, node = heapq.heappop(queue)
+            if node in leaf_of_node:
+                yield leaf_of_node[node], priority
+            for child in branches[node]:
+                heapq.heappush(queue, (priorities[child], child))
+
+    @cached_property
+    def _links(self) -> tuple[list[range], dict[int, int]]:
+        filled = np.flatnonzero(self.sizes)
+        leaf_of_node = dict(zip(self.leaves[filled].tolist(), filled.tolist()))
+        return [range(*own) for own in self.children.tolist()], leaf_of_node
+
+    def _distances(self, vectors: np.ndarray, nodes: np.ndarray | slice) -> np.ndarray:
+        origin = self.centres[0]
+        return np.sqrt(squared_distances(vectors - origin, self.centres[nodes] - origin).clip(0))
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -87,9 +108,10 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _k_means(vectors: np.ndarray, k: int, random: np.random.Generator) -> list[np.ndarray]:
     """The non-empty clusters that Lloyd's algorithm finds."""
-    centres = random.choice(vectors, k, replace=False)
+    centred = vectors - vectors.mean(axis=0)
+    centres = random.choice(centred, k, replace=False)
     for _ in range(_LLOYD_STEPS):
-        nearest = squared_distances(vectors, centres).argmin(axis=1)
-        clusters = [vectors[nearest == cluster] for cluster in np.unique(nearest)]
-        centres = np.array([cluster.mean(axis=0) for cluster in clusters])
-    return clusters
+        nearest = (np.square(centres).sum(axis=1) / 2 - centred @ centres.T).argmin(axis=1)
+        members = np.flatnonzero(np.bincount(nearest))[:, None] == nearest
+        centres = members @ centred / members.sum(axis=1, keepdims=True)
+    return [vectors[own] for own in members]

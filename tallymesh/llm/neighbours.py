@@ -1,39 +1,41 @@
 """Approximate nearest neighbours by Euclidean distance, through a hierarchical k-means tree.
 
-Every vector is stored under its leaf. The leaves are laid end to end and cut into blocks of even
-size, which packs small leaves together and splits a crowded one. A query travels to the blocks
-that hold the leaves it visits. How many it visits is calibrated against an exhaustive search.
+The tree is a table of *pages*, subtrees that the executors fit. A page with too many rows is fitted
+on a sample, and each of its leaves becomes a page of the next level. So the tree deepens with the
+data while its last leaves keep their size, and no part of it is collected or broadcast.
+
+A query goes down level by level. It traverses each page that it has reached best bin first, and
+follows the nearest of all their leaves. How many is calibrated against an exhaustive search.
 """
 
-import itertools
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymesh import settings
+from tallymesh.functions.numbers import uniform
+from tallymesh.llm import tree_pages
 from tallymesh.llm.frames import bounded_sample, settle
-from tallymesh.llm.kmeans_tree import KMeansTree, squared_distances
-from tallymesh.plans.joins import with_hot_keys
+from tallymesh.llm.texts import use_small_batches
+from tallymesh.plans.joins import join_counted
+from tallymesh.plans.scratch import measure
 
-RESULT = "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE"
-MAX_SAMPLE = 32_768
+MAX_SAMPLE = 8192
 
 # A vector weighs on a task like this many ordinary rows.
-_ROWS_PER_VECTOR = 16
-_QUERIES_AT_ONCE = 256
-_STOPS = pa.list_(pa.struct({"block": pa.int64(), "leaves": pa.list_(pa.int64())}))
-_FOUND_COLUMNS = "query_id BIGINT, vec_id BIGINT, leaf BIGINT, score DOUBLE"
-_FOUND = pa.schema(
-    {"query_id": pa.int64(), "vec_id": pa.int64(), "leaf": pa.int64(), "score": pa.float64()}
-)
+_ROWS_PER_VECTOR = 64
+# A level multiplies the pages by some hundreds, so no table needs this many.
+_MAX_LEVELS = 16
+# The share of all permitted misses that the levels above the last may cause.
+_UPPER_MISSES = 0.4
 
 _log = logging.getLogger(__name__)
 
@@ -45,206 +47,217 @@ def nearest_neighbours(
     recall: float = 0.95,
     max_sample: int = MAX_SAMPLE,
 ) -> DataFrame:
-    """For each query the ``k`` nearest vectors found, or all if fewer: the columns of ``RESULT``.
+    """For each query the ``k`` nearest found, or all if fewer: ``query_id, rank, vec_id, score``.
 
     Both tables have ``vec_id`` and ``embedding``, and a query never finds its own id. ``score`` is
-    the exact distance in double precision. Ranks start at 1, and ties go to the smaller id. The
-    tree is fitted on at most ``max_sample`` vectors, and searched until it reaches ``recall``.
+    the exact distance in double precision. Ranks start at 1, and ties go to the smaller id. Each
+    page is fitted on about ``max_sample`` vectors or fewer, and searches reach ``recall``.
 
     A row takes no part if its id is null, or its vector is null, empty, zero or has a null or
-    non-finite component. Nor does a vector whose length is not the most common one in ``vectors``.
-    An id that is repeated counts once, with its smallest vector. Further columns are ignored.
+    non-finite component. Vectors may differ in length, and a query searches those of its own. An
+    id that is repeated counts once, with its smallest vector. Further columns are ignored.
     """
-    index = VectorIndex.build(vectors, max_sample)
-    if index is None:
-        return vectors.sparkSession.createDataFrame([], RESULT)
-    return index.search(queries, k, index.calibrate(queries, k, recall))
+    index = VectorIndex.build(vectors, k, max_sample)
+    return index.search(queries, index.calibrate(queries, recall))
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A tree, the stored ``rows`` of ``vec_id, embedding, leaf``, and the size of each leaf."""
+    """An index for the ``k`` nearest: the ``page, tree`` of each level, and the stored ``rows``."""
 
-    tree: KMeansTree
-    shared_tree: Broadcast
+    k: int
+    levels: list[DataFrame]
     rows: DataFrame
-    leaf_sizes: np.ndarray
 
     @classmethod
     def build(
         cls,
         vectors: DataFrame,
+        k: int,
         max_sample: int = MAX_SAMPLE,
         branching: int = 16,
         leaf_size: int = 48,
-    ) -> "VectorIndex | None":
-        """Fit a tree on at most ``max_sample`` vectors and index them all; None if there are none.
-
-        ``leaf_size`` counts sampled vectors. The sample also bounds the tree, which is broadcast.
-        """
-        stored = settle(_usable(vectors))
-        width = stored.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0]
-        if width is None:
-            return None
-        usable = stored.where(F.size("embedding") == width)
-        sample = bounded_sample(usable, max_sample, "vec_id").toArrow()
-        tree = KMeansTree.fit(_matrix(sample["embedding"]), branching, leaf_size)
-        arrays = tree.centres, tree.children, tree.leaves
-        shared = vectors.sparkSession.sparkContext.broadcast(arrays)
-
-        def assign(embeddings: pa.Array) -> pa.Array:
-            return pa.array(KMeansTree(*shared.value).assign(_matrix(embeddings)))
-
-        assigned = usable.withColumn("leaf", F.arrow_udf(assign, "BIGINT")("embedding"))
-        rows = settle(assigned, spent=[stored])
-        sizes = np.zeros(tree.n_leaves, np.int64)
-        for leaf, n in rows.groupBy("leaf").count().collect():
-            sizes[leaf] = n
-        return cls(tree, shared, rows, sizes)
-
-    def calibrate(self, queries: DataFrame, k: int, recall: float, max_probes: int = 256) -> int:
-        """How many leaves a query must visit to find the share ``recall`` of its true neighbours.
+    ) -> "VectorIndex":
+        """Index all vectors, in pages of at most ``max_sample`` and leaves of about ``leaf_size``.
 
-        At most ``max_probes`` of the queries are searched exhaustively. Visits are then widened
-        until their recall is two standard errors above the target, or all leaves are visited.
+        Equal vectors tie in every search, so a crowd of them is represented exactly by its
+        ``k + 1`` smallest ids: no query could return any other.
         """
-        probes = settle(bounded_sample(self._fitting(queries), max_probes, "vec_id"))
-        truth = self._nearest(probes, k, self.tree.n_leaves).groupBy("query_id")
-        true_leaves = dict(truth.agg(F.collect_list("leaf")).collect())
-        # For each probe, after how many other leaves it comes to each of its true neighbours.
-        waits = [
-            np.argsort(list(self.tree.best_bins(np.array(embedding))))[true_leaves[vec_id]]
-            for vec_id, embedding in probes.collect()
-            if vec_id in true_leaves
-        ]
-        visits = 1
-        while waits and visits < self.tree.n_leaves:
-            recalls = np.array([(wait < visits).mean() for wait in waits])
-            if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= recall:
+        page_rows = max(max_sample, 4 * (k + 1), 32)
+        copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        numbered = _usable(vectors).withColumn("copy", copy)
+        rows = settle(numbered.where(F.col("copy") <= k + 1).drop("copy"))
+        levels, settled, stored = [], [], [rows]
+        while len(levels) < _MAX_LEVELS:
+            sizes = rows.groupBy("page").count()
+            large, seen = measure(sizes.where(F.col("count") > page_rows), n=F.count("*"))
+            if not seen.n:
                 break
-            visits = math.ceil(1.1 * visits)
-        _log.info("Queries visit %d of %d leaves", visits, self.tree.n_leaves)
-        return min(visits, self.tree.n_leaves)
-
-    def search(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """Search each query's best ``visits`` leaves, and more until they hold over ``k`` rows."""
-        return self._nearest(self._fitting(queries), k, visits).drop("leaf")
-
-    def _fitting(self, queries: DataFrame) -> DataFrame:
-        return _usable(queries).where(F.size("embedding") == self.tree.centres.shape[1])
+            settled.append(join_counted(rows, large, seen.n, ["page"], "anti"))
+            crowded = join_counted(rows, large, seen.n, ["page"])
+            sample = crowded.where(uniform("vec_id", seed=len(levels)) * F.col("count") < page_rows)
+            trees = sample.groupBy("page").applyInArrow(
+                lambda own: tree_pages.fit_inner_page(own, branching, page_rows),
+                "page STRING, tree BINARY",
+            )
+            levels.append(settle(trees))
+            counted = levels[-1].join(large, "page")
+            rows = settle(_by_page(crowded, counted, tree_pages.descend, rows.schema))
+            stored.append(rows)
+        paged = reduce(DataFrame.unionByName, settled, rows).groupBy("page")
+        placed = paged.applyInArrow(
+            lambda own: tree_pages.fit_last_page(own, branching, leaf_size),
+            StructType(list(rows.schema)).add("leaf", "long").add("tree", "binary"),
+        )
+        placed = settle(placed, spent=stored)
+        return cls(k, [*levels, placed.select("page", "tree").dropna()], placed.drop("tree"))
 
-    def _nearest(self, queries: DataFrame, k: int, visits: int) -> DataFrame:
-        """Each group is one block of rows with one batch of its visitors, both of bounded size.
+    def calibrate(self, queries: DataFrame, recall: float, max_probes: int = 256) -> list[float]:
+        """How many leaves to visit on each level to find the share ``recall`` of true neighbours.
 
-        A block is copied once per batch, so not at all if no query visits it.
+        At most ``max_probes`` of the queries are searched exhaustively. Visits are then widened
+        until their recall is two standard errors above the target.
         """
-        spark = queries.sparkSession
-        most = max(settings.rows_per_task(spark) // _ROWS_PER_VECTOR, 4 * k)
-        even = math.ceil(self.leaf_sizes.sum() / (4 * spark.sparkContext.defaultParallelism))
-        block_rows = min(most, even)
-        visitors = settle(self._routed(queries, k, visits, block_rows))
-        demand, busy = with_hot_keys(visitors.groupBy("block").count(), ["block"], "count")
-        n_batches = F.ceil(F.col("count") / most)
-        batches = busy.join(visitors, demand, ["block"]).withColumn(
-            "batch", F.pmod(F.xxhash64("query_id"), n_batches)
+        probes = settle(bounded_sample(_at_root(queries), max_probes, "query_id"))
+        truth = self._true_leaves(probes)
+        stops, visits, n_upper = probes.drop("embedding"), [], len(self.levels) - 1
+        for depth, level in enumerate(self.levels, 1):
+            stops = settle(self._step(probes, max_probes, stops, level, math.inf), spent=[stops])
+            holds_it = F.startswith("true_leaf", F.concat("page", F.lit("/")))
+            places = truth.join(stops, "query_id").groupBy("query_id", "vec_id")
+            places = places.agg(F.min(F.when(holds_it, F.col("place"))).alias("place")).toArrow()
+            share = _UPPER_MISSES * depth / n_upper if depth <= n_upper else 1
+            visits.append(_enough_visits(places, 1 - share * (1 - recall)))
+            stops = self._within(stops, visits[-1])
+        _log.info("Queries visit %s leaves, level by level", visits)
+        return visits
+
+    def visited_leaves(self, queries: DataFrame, visits: Sequence[float]) -> DataFrame:
+        """Per ``query_id``, each leaf that its search reads, as a ``page`` name and a ``size``."""
+        asking, seen = measure(_at_root(queries), n=F.count("*"))
+        return self._route(asking, seen.n, visits)
+
+    def search(self, queries: DataFrame, visits: Sequence[float]) -> DataFrame:
+        """Follow each level's best ``visits`` leaves, and more until they hold over ``k`` rows."""
+        asking, seen = measure(_at_root(queries), n=F.count("*"))
+        leaf = F.substring_index("page", "/", -1).cast("long")
+        stops = (
+            self._route(asking, seen.n, visits)
+            .groupBy("query_id", F.regexp_replace("page", r"/\d+$", "").alias("page"))
+            .agg(F.collect_list(leaf).alias("leaves"))
         )
-        copies = self._placed(block_rows).join(demand, "block")
-        copies = copies.withColumn("batch", F.explode(F.sequence(F.lit(0), n_batches - 1)))
-        found = (
-            batches.drop("count")
-            .groupBy("block", "batch")
-            .cogroup(copies.drop("count").groupBy("block", "batch"))
-            .applyInArrow(lambda asking, rows: _search_block(asking, rows, k), _FOUND_COLUMNS)
+        k = self.k
+        found = _by_page(
+            *_with_demand(asking, seen.n, stops, self.rows),
+            lambda visitors, rows: tree_pages.search_leaves(visitors, rows, k),
+            tree_pages.FOUND,
         )
+        return self._nearest(found).select("query_id", "rank", "vec_id", "score")
+
+    def _route(self, asking: DataFrame, n_asking: int, visits: Sequence[float]) -> DataFrame:
+        stops = asking.drop("embedding")
+        for level, own in zip(self.levels, visits, strict=True):
+            below = self._within(self._step(asking, n_asking, stops, level, own), own)
+            stops = settle(below, spent=[stops])
+        return stops
+
+    def _step(
+        self, asking: DataFrame, n_asking: int, stops: DataFrame, level: DataFrame, visits: float
+    ) -> DataFrame:
+        """The leaves of the reached pages, with their ``place`` in each query's merged queue."""
+        k = self.k
+        below = _by_page(
+            *_with_demand(asking, n_asking, stops, level),
+            lambda visitors, page: tree_pages.open_page(visitors, page, visits, k),
+            tree_pages.STOPS,
+        )
+        queue = Window.partitionBy("query_id").orderBy("distance", "page")
+        n_before = F.sum("size").over(queue) - F.col("size")
+        return below.withColumns({"place": F.row_number().over(queue), "n_before": n_before})
+
+    def _within(self, stops: DataFrame, visits: float) -> DataFrame:
+        is_visited = (F.col("place") <= visits) | (F.col("n_before") <= self.k)
+        return stops.where(is_visited).drop("place", "n_before")
+
+    def _true_leaves(self, probes: DataFrame) -> DataFrame:
+        """The probes' true neighbours with their ``true_leaf``, from one scan of all rows."""
+        spark, k = probes.sparkSession, self.k
+        shared = spark.sparkContext.broadcast(probes.toArrow())
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                yield from tree_pages.search_all(shared.value, rows, k)
+
+        use_small_batches(spark)
+        found = self._nearest(self.rows.mapInArrow(scan, tree_pages.FOUND))
+        true_leaf = F.format_string("%s/%d/", "page", "leaf").alias("true_leaf")
+        truth = settle(found.select("query_id", "vec_id", true_leaf))
+        shared.destroy()
+        return truth
+
+    def _nearest(self, found: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score", "leaf")
-        return ranked.where(F.col("rank") <= k)
-
-    def _placed(self, block_rows: int) -> DataFrame:
-        """The rows with their ``block``. A row's place within its leaf is drawn from its id."""
-        sizes, starts = self.leaf_sizes, np.cumsum(self.leaf_sizes) - self.leaf_sizes
-
-        def blocks(leaves: pa.Array, draws: pa.Array) -> pa.Array:
-            leaf = leaves.to_numpy()
-            return pa.array((starts[leaf] + draws.to_numpy() % sizes[leaf]) // block_rows)
-
-        block = F.arrow_udf(blocks, "BIGINT").asNondeterministic()
-        return self.rows.withColumn("block", block("leaf", F.xxhash64("vec_id")))
-
-    def _routed(self, queries: DataFrame, k: int, visits: int, block_rows: int) -> DataFrame:
-        """One row per query and ``block``, with the ``leaves`` that it visits there."""
-        shared, sizes = self.shared_tree, self.leaf_sizes.tolist()
-        starts = [0, *itertools.accumulate(sizes)]
-
-        def stops(tree: KMeansTree, query: np.ndarray) -> list[tuple[int, list[int]]]:
-            by_block, n_rows = {}, 0
-            for n_visited, leaf in enumerate(tree.best_bins(query), 1):
-                first, last = starts[leaf] // block_rows, (starts[leaf + 1] - 1) // block_rows
-                for block in range(first, last + 1) if sizes[leaf] else ():
-                    by_block.setdefault(block, []).append(leaf)
-                n_rows += sizes[leaf]
-                if n_visited >= visits and n_rows > k:
-                    break
-            return list(by_block.items())
-
-        def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tree = KMeansTree(*shared.value)
-            for embeddings in batches:
-                yield from (pa.array([stops(tree, query)], _STOPS) for query in _matrix(embeddings))
-
-        routes = F.arrow_udf(route, "ARRAY<STRUCT<block: BIGINT, leaves: ARRAY<BIGINT>>>")
-        own_stops = F.inline(routes.asNondeterministic()("embedding"))
-        # A traversal costs far more than its query's bytes, so tasks are not merged by input size.
-        spread = queries.repartition(settings.shuffle_partitions(queries.sparkSession), "vec_id")
-        return spread.select(F.col("vec_id").alias("query_id"), "embedding", own_stops)
+        return found.withColumn("rank", rank).where(F.col("rank") <= self.k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
+    """The rows that take part, each at the root ``page`` of its length."""
     finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     return (
         vectors.select(F.col("vec_id").cast("long"), "embedding")
         .where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
         .groupBy("vec_id")
         .agg(F.min("embedding").alias("embedding"))
+        .withColumn("page", F.size("embedding").cast("string"))
     )
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.asarray(pc.list_flatten(embeddings), np.float64).reshape(len(embeddings), -1)
-
-
-def _search_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` nearest among the rows of the leaves that it visits here."""
-    if not (queries.num_rows and rows.num_rows):
-        return _FOUND.empty_table()
-    rows = rows.sort_by([("leaf", "ascending"), ("vec_id", "ascending")])
-    ids, leaves = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
-    vectors = _matrix(rows["embedding"])
-    largest_square = np.square(vectors).sum(axis=1).max()
-    found = []
-    for batch in queries.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-        asked = _matrix(batch["embedding"])
-        estimates = _estimates(asked, batch["leaves"], vectors, leaves)
-        for query_id, query, own in zip(batch["query_id"].to_pylist(), asked, estimates):
-            near = np.flatnonzero((own < np.inf) & (ids != query_id))
-            if len(near) > k:
-                # Whatever rounding may have put behind the k-th is measured exactly as well.
-                slack = 1e-11 * (largest_square + query @ query)
-                near = near[own[near] <= np.partition(own[near], k - 1)[k - 1] + slack]
-            scores = np.sqrt(np.square(vectors[near] - query).sum(axis=1))
-            best = np.lexsort((ids[near], scores))[:k]
-            near, scores = near[best], scores[best]
-            found.append((np.full(len(near), query_id), ids[near], leaves[near], scores))
-    return pa.table(list(map(np.concatenate, zip(*found))), _FOUND)
-
-
-def _estimates(
-    queries: np.ndarray, visited: pa.ListArray, vectors: np.ndarray, leaves: np.ndarray
-) -> np.ndarray:
-    """Squared distances to the vectors in each query's visited leaves, and infinity elsewhere."""
-    estimates = np.full((len(queries), len(vectors)), np.inf)
-    visitors, visits = pc.list_parent_indices(visited).to_numpy(), visited.flatten().to_numpy()
-    for leaf in np.unique(visits):
-        own, members = visitors[visits == leaf], slice(*np.searchsorted(leaves, [leaf, leaf + 1]))
-        estimates[own, members] = squared_distances(queries[own], vectors[members])
-    return estimates
+def _at_root(queries: DataFrame) -> DataFrame:
+    columns = "vec_id AS query_id", "page", "0D AS distance", "0L AS size", "embedding"
+    return _usable(queries).selectExpr(*columns)
+
+
+def _batch_rows(df: DataFrame) -> int:
+    return max(settings.rows_per_task(df.sparkSession) // _ROWS_PER_VECTOR, 32)
+
+
+def _with_demand(
+    asking: DataFrame, n_asking: int, stops: DataFrame, content: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Visitors with their vectors, and what they visit. A page has at most ``count`` of them."""
+    visitors = stops.join(asking.select("query_id", "embedding"), "query_id")
+    if n_asking <= _batch_rows(asking):
+        visited = content.join(stops.select("page").distinct(), "page", "semi")
+        return tuple(own.withColumn("count", F.lit(n_asking or 1)) for own in (visitors, visited))
+    demand, seen = measure(stops.groupBy("page").count(), n=F.count("*"))
+    return tuple(join_counted(own, demand, seen.n, ["page"]) for own in (visitors, content))
+
+
+def _by_page(
+    visitors: DataFrame,
+    content: DataFrame,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Apply a function to bounded batches of a page's visitors, each with a copy of its content."""
+    n_batches = F.ceil(F.col("count") / _batch_rows(visitors))
+    batches = visitors.withColumn("batch", F.pmod(F.xxhash64(*visitors.columns), n_batches))
+    copies = content.withColumn("batch", F.explode(F.sequence(F.lit(0), n_batches - 1)))
+    # Both sides may stem from one table, and Spark tells their columns apart only if renamed.
+    left, right = (own.toDF(*own.columns).groupBy("page", "batch") for own in (batches, copies))
+    return left.cogroup(right).applyInArrow(function, schema)
+
+
+def _enough_visits(places: pa.Table, recall: float) -> float:
+    """Widen the visits, given the ``place`` in a probe's queue of each true neighbour's leaf."""
+    if not len(places):
+        return math.inf
+    probes = np.unique(places["query_id"], return_inverse=True)[1]
+    needed = np.nan_to_num(places["place"].to_numpy(), nan=math.inf)
+    visits = 1
+    while visits < needed[needed < math.inf].max(initial=1):
+        recalls = np.bincount(probes, needed <= visits) / np.bincount(probes)
+        if recalls.mean() - 2 * recalls.std() / math.sqrt(len(recalls)) >= recall:
+            break
+        visits = math.ceil(1.1 * visits)
+    return visits

@@ -20,7 +20,7 @@ def brute_force(matrix, query_ids, k):
     matrix = matrix.astype(np.float32).astype(float)
     for query in query_ids:
         distances = np.sqrt(np.square(matrix - matrix[query]).sum(axis=1))
-        order = [i for i in np.argsort(distances, kind="stable").tolist() if i != query]
+        order = [i for i in np.argsort(distances, kind="stable")[: k + 1].tolist() if i != query]
         yield from ((query, rank, i, float(distances[i])) for rank, i in enumerate(order[:k], 1))
 
 
@@ -32,9 +32,10 @@ def recall(found, truth):
 def test_the_traversal_starts_at_the_own_leaf_and_reaches_each_leaf_once():
     matrix = np.random.default_rng(0).normal(size=(2000, 5))
     tree = KMeansTree.fit(matrix, branching=4, leaf_size=20)
-    for vector, leaf in zip(matrix[:30], tree.assign(matrix[:30])):
-        order = list(tree.best_bins(vector))
-        assert order[0] == leaf and sorted(order) == list(range(tree.n_leaves))
+    for bins, leaf in zip(tree.best_bins(matrix[:30]), tree.assign(matrix[:30])):
+        order, distances = zip(*bins)
+        assert order[0] == leaf and sorted(order) == list(range(len(tree.leaves)))
+        assert list(distances) == sorted(distances)
 
 
 @pytest.mark.parametrize(("spread", "most_visited"), [(10, 0.2), (0, 1)])
@@ -42,28 +43,52 @@ def test_visits_widen_only_as_far_as_the_recall_needs(spark, spread, most_visite
     rng = np.random.default_rng(1)
     matrix = spread * rng.choice(rng.normal(size=(40, 24)), 4000) + rng.normal(size=(4000, 24))
     vectors = table(spark, matrix)
-    index, queries = VectorIndex.build(vectors, max_sample=3000), vectors.where("vec_id % 10 = 0")
-    visits = index.calibrate(queries, 10, 0.95, max_probes=100)
-    assert index.leaf_sizes.sum() == 4000 and visits <= most_visited * index.tree.n_leaves
-    found = tuples(index.search(queries, 10, visits))
+    index = VectorIndex.build(vectors, 10, max_sample=3000)
+    queries = vectors.where("vec_id % 10 = 0")
+    visits = index.calibrate(queries, 0.95, max_probes=100)
+    n_leaves = index.rows.select("page", "leaf").distinct().count()
+    assert index.rows.count() == 4000 and visits[-1] <= most_visited * n_leaves
+    found = tuples(index.search(queries, visits))
     assert len(found) == 4000
     assert recall(found, brute_force(matrix, range(0, 4000, 10), 10)) >= 0.93
 
 
+def test_the_tree_deepens_so_that_eight_times_the_rows_cost_a_query_less_than_double(spark):
+    depths, compared = [], []
+    for n_rows in (8000, 64_000):
+        rng = np.random.default_rng(7)
+        centres = 3 * rng.normal(size=(n_rows // 100, 12))
+        matrix = rng.choice(centres, n_rows) + rng.normal(size=(n_rows, 12))
+        vectors, step = table(spark, matrix), n_rows // 400
+        index = VectorIndex.build(vectors, 10, max_sample=1024)
+        queries = vectors.where(f"vec_id % {step} = 0")
+        visits = index.calibrate(queries, 0.92, max_probes=200)
+        found = tuples(index.search(queries, visits))
+        assert recall(found, brute_force(matrix, range(0, n_rows, step), 10)) >= 0.9
+        assert index.rows.groupBy("page").count().where("count > 1024").isEmpty()
+        depths.append(len(index.levels))
+        compared.append(index.visited_leaves(queries, visits).groupBy().sum("size").first()[0])
+    assert depths[0] < depths[1] and compared[1] < 2 * compared[0]
+
+
 def test_a_full_search_is_exact_with_ties_and_a_third_of_the_rows_alike(cramped):
     matrix = 1e6 + np.random.default_rng(2).integers(0, 4, size=(600, 5))
     matrix[::3] = matrix[0]
     vectors = table(cramped, matrix)
-    index = VectorIndex.build(vectors)
-    found = index.search(vectors.where("vec_id % 4 = 0"), 5, index.tree.n_leaves)
+    index = VectorIndex.build(vectors, 5, max_sample=100, leaf_size=8)
+    found = index.search(vectors.where("vec_id % 4 = 0"), [math.inf] * len(index.levels))
     assert_same_rows(found, brute_force(matrix, range(0, 600, 4), 5))
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(1, [3.0, 0.0]), (2, [0.0, 4.0]), (2, [0.0, 4.0]), (2, [9.0, 9.0]), (None, [1.0, 1.0])]
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
-    vectors = frame(spark, VECTORS, [*rows, *enumerate(unusable, 10)])
-    assert_same_rows(nearest_neighbours(vectors, vectors), [(1, 1, 2, 5.0), (2, 1, 1, 5.0)])
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
+    of_other_lengths = [(3, [1.0, 1.0, 1.0]), (4, [1.0, 1.0, 3.0]), (5, [7.0])]
+    vectors = frame(spark, VECTORS, [*rows, *of_other_lengths, *enumerate(unusable, 10)])
+    assert_same_rows(
+        nearest_neighbours(vectors, vectors),
+        [(1, 1, 2, 5.0), (2, 1, 1, 5.0), (3, 1, 4, 2.0), (4, 1, 3, 2.0)],
+    )
 
 
 @pytest.mark.parametrize("queried", ["true", "false"])
