@@ -20,11 +20,15 @@ class LabelModel(NamedTuple):
     accuracy_on_good: np.ndarray
     accuracy_on_junk: np.ndarray
 
+    @property
+    def junk_vote(self) -> np.ndarray:
+        """What each labeller's vote for junk adds to the log odds that a text is good."""
+        return np.log((1 - self.accuracy_on_good) / self.accuracy_on_junk)
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a text is good, for each row of votes. An abstention says nothing."""
         good_vote = np.log(self.accuracy_on_good / (1 - self.accuracy_on_junk))
-        junk_vote = np.log((1 - self.accuracy_on_good) / self.accuracy_on_junk)
-        evidence = (votes == GOOD) @ good_vote + (votes == JUNK) @ junk_vote
+        evidence = (votes == GOOD) @ good_vote + (votes == JUNK) @ self.junk_vote
         return sigmoid(logit(self.good_share) + evidence)
 
 

@@ -1,4 +1,4 @@
-"""Heuristics that each vote on whether a text is good prose or junk, in any language with spaces.
+"""Heuristics that each vote on whether a text is good prose or junk, in any script.
 
 They overlap on purpose: most junk trips several, and their agreement tells how far to trust each.
 """
@@ -7,15 +7,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tallymesh.llm.segments import FULL_STOP, LETTER, LOWER, MARK, SYMBOL, UNSPACED, UPPER, Segments
 from tallymesh.llm.texts import Words, mix
 
 GOOD, ABSTAIN, JUNK = 1, 0, -1
 
-# Kinds of bytes, as flags. Bytes beyond ASCII count as letters without case.
-LOWER, UPPER, CASELESS, DIGIT, FULL_STOP, PUNCTUATION, SYMBOL = (1 << bit for bit in range(7))
-LETTER = LOWER | UPPER | CASELESS
-MARK = FULL_STOP | PUNCTUATION | SYMBOL
-
 # Phrases are compared within stretches of this many words, so that length alone repeats nothing.
 _STRETCH_WORDS = 256
 
@@ -41,15 +37,17 @@ LABELLERS = (
     Labeller("repeats_last_word", good=0.1, junk=0.3, min_words=8),
     Labeller("repeats_recent_word", good=0.2, junk=0.35, min_words=12),
     Labeller("repeats_phrase", good=0.25, junk=0.5, min_words=12),
+    Labeller("repeats_characters", good=0.7, junk=0.9, min_words=60),
     Labeller("is_plain", good=0.55, junk=0.45, min_words=40),
     Labeller("is_short_and_plain", good=0.08, junk=0.03, min_words=40),
     Labeller("ends_sentence", good=0.02, junk=0.01, min_words=100),
+    Labeller("is_fragment", good=0.1, junk=0.6, min_words=12),
 )
 
 
-def votes(words: Words) -> np.ndarray:
+def votes(words: Segments, traits: dict[str, np.ndarray] | None = None) -> np.ndarray:
     """The vote of each labeller, in columns, on each text, in rows."""
-    traits = word_traits(words)
+    traits = traits or word_traits(words)
     columns = []
     for trait, good, junk, min_words in LABELLERS:
         toward_junk = (mean_by_text(words, traits[trait]) - good) / (junk - good)
@@ -58,25 +56,29 @@ def votes(words: Words) -> np.ndarray:
     return np.column_stack(columns).astype(np.int8)
 
 
-def word_traits(words: Words) -> dict[str, np.ndarray]:
-    """For each trait by name, whether each word has it."""
-    kinds = np.frombuffer(words.texts.raw.translate(bytes(map(_kind, range(256)))), np.uint8)
-    has = np.bitwise_or.reduceat(kinds, words.starts)
-    length = words.ends - words.starts
-    last = kinds[words.ends - 1]
-    piled = (length > 1) & (last & MARK > 0) & (kinds[words.ends - 2] & MARK > 0)
-    plain = has | LETTER == LETTER
+def word_traits(words: Segments) -> dict[str, np.ndarray]:
+    """For each trait by name, whether each word, or n-gram in the place of one, has it."""
+    has = np.bitwise_or.reduceat(words.kinds, words.starts)
+    last, second_last, third_last = words.last_characters
+    piled = (last > words.starts) & (words.kinds[last] & MARK > 0)
+    piled &= words.kinds[second_last] & MARK > 0
+    # A script without spaces between its words has them between its sentences.
+    pauses = (words.kinds[last] == UNSPACED) & (words.ends != np.roll(words.starts, -1))
+    pauses[words.first[1:][words.counts > 0] - 1] = False
+    plain = (has | LETTER == LETTER) & ~words.is_fragment
     return {
         "has_symbol": has & SYMBOL > 0,
         "has_no_letter": has & LETTER == 0,
         "ends_in_marks": piled,
-        "is_shouted": (has & (UPPER | LOWER) == UPPER) & (length > 2),
+        "is_shouted": (has & (UPPER | LOWER) == UPPER) & (second_last > words.starts),
         "repeats_last_word": _repeats_within(words, 1),
         "repeats_recent_word": _repeats_within(words, 3),
-        "repeats_phrase": _repeats_phrase(words),
+        "repeats_phrase": _seen_in_stretch(words, *words.windows(3)),
+        "repeats_characters": _seen_in_stretch(words, np.arange(len(words)), words.ending_hashes),
         "is_plain": plain,
-        "is_short_and_plain": plain & (length <= 3),
-        "ends_sentence": (last == FULL_STOP) & ~piled,
+        "is_short_and_plain": plain & (third_last == words.starts),
+        "ends_sentence": ((words.kinds[last] == FULL_STOP) & ~piled) | pauses,
+        "is_fragment": words.is_fragment,
     }
 
 
@@ -87,17 +89,6 @@ def mean_by_text(words: Words, values: np.ndarray) -> np.ndarray:
     return sums / np.maximum(words.counts, 1)
 
 
-def _kind(byte: int) -> int:
-    character = chr(byte)
-    if byte > 0x7F:
-        return CASELESS
-    if character.isalnum():
-        return DIGIT if character.isdigit() else UPPER if character.isupper() else LOWER
-    if character.isspace():
-        return 0
-    return FULL_STOP if character in ".?!" else PUNCTUATION if character in ",;:'\"()-" else SYMBOL
-
-
 def _repeats_within(words: Words, reach: int) -> np.ndarray:
     own = words.hashes + words.owners.view(np.uint64)
     repeats = np.zeros(len(words), bool)
@@ -106,11 +97,10 @@ def _repeats_within(words: Words, reach: int) -> np.ndarray:
     return repeats
 
 
-def _repeats_phrase(words: Words) -> np.ndarray:
-    """Whether the three words from each one on were already seen in its stretch of the text."""
-    firsts, hashes = words.windows(3)
+def _seen_in_stretch(words: Words, firsts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether a word is among ``firsts``, and its hash came earlier in its stretch of the text."""
     place = (firsts - words.first[words.owners[firsts]]) % _STRETCH_WORDS
-    # One sort by stretch, phrase and place, with 24 bits of the phrase's hash between the two.
+    # One sort by stretch and place, with 24 bits of the hash between the two.
     keys = np.sort((firsts - place) << 32 | (mix(hashes) >> 40).view(np.int64) << 8 | place)
     again = keys[1:][keys[1:] >> 8 == keys[:-1] >> 8]
     repeats = np.zeros(len(words), bool)

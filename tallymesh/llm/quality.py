@@ -2,7 +2,8 @@
 
 Heuristics vote on every document. A label model learns their accuracies from the counts of all
 vote patterns, and its posterior labels train a logistic regression on hashed features. That scorer
-also judges texts on which the heuristics abstain or disagree.
+also judges texts on which the heuristics abstain or disagree. The heuristics' objections are among
+its features and start at the label model's weights, so it knows kinds of junk its sample lacks.
 """
 
 from collections.abc import Iterator
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 
 from tallymesh.llm.frames import bounded_sample, document_key, unused_name
 from tallymesh.llm.label_model import LabelModel, fit_label_model, logit, sigmoid
-from tallymesh.llm.labellers import ABSTAIN, LABELLERS, mean_by_text, votes, word_traits
-from tallymesh.llm.texts import Texts, Words, map_texts, mix, struct_array
+from tallymesh.llm.labellers import ABSTAIN, JUNK, LABELLERS, mean_by_text, votes, word_traits
+from tallymesh.llm.segments import Segments
+from tallymesh.llm.texts import Texts, map_texts, mix, struct_array
 
-# Each of the four families of features is hashed into buckets of its own.
+# Each of the five families of features is hashed into buckets of its own.
 _BUCKET_BITS = 11
-N_FEATURES = 4 << _BUCKET_BITS
+N_FEATURES = 5 << _BUCKET_BITS
 
 _L2_PENALTY = 1e-5
 _STEPS = 300
@@ -52,13 +54,14 @@ def train_quality_model(docs: DataFrame, max_examples: int = 5000) -> QualityMod
     example = map_texts(spark, partial(_examples, labels), _EXAMPLE).alias("example")
     examples = bounded_sample(docs, max_examples, document_key(), example)
     table = examples.select("example.*").where(F.col("label").isNotNull()).toArrow()
-    return QualityModel(labels, _fit_weights(table, _intercept(labels)))
+    return QualityModel(labels, _fit_weights(table, labels))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """Add ``quality``, the chance that the whole text is good, and ``is_good`` from ``threshold``.
 
-    A null, empty or blank text scores 0. Each row is scored by its text alone, with no shuffle.
+    A null, empty or blank text scores 0. A text or word of any length is read whole, in n-grams of
+    characters where it has no spaces. Each row is scored by its text alone, with no shuffle.
     """
     scored = docs.withColumn("quality", _quality(docs, model))
     return scored.withColumn("is_good", F.col("quality") >= threshold)
@@ -74,28 +77,37 @@ def _quality(docs: DataFrame, model: QualityModel) -> Column:
     return map_texts(docs.sparkSession, partial(_scores, model), "DOUBLE")
 
 
-def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _features(words: Segments) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Arrays of a text, a bucket, and a share of the text's words that falls into that bucket.
 
     A word counts under each of its traits, under their combination, under that combination after
-    the one of the word before, and under itself.
+    the one of the word before, under itself, and under its last three characters. The whole text
+    counts under each labeller that calls it junk.
     """
-
-    def bucket(family: int, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> (64 - _BUCKET_BITS)).view(np.int64) + (family << _BUCKET_BITS)
-
-    texts, combination = np.arange(len(words.counts)), np.ones(len(words), np.uint16)
-    for number, has_trait in enumerate(word_traits(words).values(), 1):
-        trait = bucket(0, mix(np.full(len(texts), number, np.uint64)))
+    traits, texts = word_traits(words), np.arange(len(words.counts))
+    objected, labellers = np.nonzero(votes(words, traits) == JUNK)
+    yield objected, _objections()[labellers], np.ones(len(objected))
+    combination = np.ones(len(words), np.uint16)
+    for number, has_trait in enumerate(traits.values(), 1):
+        trait = _bucket(0, mix(np.full(len(texts), number, np.uint64)))
         yield texts, trait, mean_by_text(words, has_trait)
         combination = combination << 1 | has_trait
     combination = combination.astype(np.uint64)
     before = np.roll(combination, 1)
     before[words.first[:-1][words.counts > 0]] = 0
     one_word = 1 / words.counts[words.owners]
-    families = mix(combination), mix(before << 32 | combination), words.hashes
+    families = mix(combination), mix(before << 32 | combination), words.hashes, words.ending_hashes
     for family, hashes in enumerate(families, 1):
-        yield words.owners, bucket(family, hashes), one_word
+        yield words.owners, _bucket(family, hashes), one_word
+
+
+def _bucket(family: int, hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _BUCKET_BITS)).view(np.int64) + (family << _BUCKET_BITS)
+
+
+def _objections() -> np.ndarray:
+    """The bucket of each labeller's vote for junk."""
+    return _bucket(0, mix(~np.arange(len(LABELLERS), dtype=np.uint64)))
 
 
 def _intercept(labels: LabelModel) -> float:
@@ -104,12 +116,12 @@ def _intercept(labels: LabelModel) -> float:
 
 
 def _ballots(texts: Texts) -> pa.Array:
-    return pa.array([row.tobytes() for row in votes(Words(texts))], pa.binary())
+    return pa.array([row.tobytes() for row in votes(Segments(texts))], pa.binary())
 
 
 def _examples(labels: LabelModel, texts: Texts) -> pa.StructArray:
     """Each text's posterior label, and the share of its words that has each of its features."""
-    words = Words(texts)
+    words = Segments(texts)
     cast = votes(words)
     owners, features, shares = map(np.concatenate, zip(*_features(words)))
     cells, cell_of_share = np.unique(owners * N_FEATURES + features, return_inverse=True)
@@ -123,9 +135,10 @@ def _examples(labels: LabelModel, texts: Texts) -> pa.StructArray:
     )
 
 
-def _fit_weights(examples: pa.Table, intercept: float) -> np.ndarray:
+def _fit_weights(examples: pa.Table, labellers: LabelModel) -> np.ndarray:
     """Minimise the cross-entropy with the soft labels, by Nesterov's accelerated gradient."""
-    weights = ahead = np.zeros(N_FEATURES)
+    intercept = _intercept(labellers)
+    weights = ahead = prior = np.bincount(_objections(), labellers.junk_vote, N_FEATURES)
     if not examples.num_rows:
         return weights
     labels, rows = examples["label"].to_numpy(), examples["features"].combine_chunks()
@@ -136,13 +149,13 @@ def _fit_weights(examples: pa.Table, intercept: float) -> np.ndarray:
     for step in range(_STEPS):
         errors = sigmoid(intercept + np.add.reduceat(ahead[features] * shares, first)) - labels
         gradient = np.bincount(features, np.repeat(errors / len(rows), sizes) * shares, N_FEATURES)
-        previous, weights = weights, ahead - (gradient + _L2_PENALTY * ahead) / curvature
+        previous, weights = weights, ahead - (gradient + _L2_PENALTY * (ahead - prior)) / curvature
         ahead = weights + step / (step + 3) * (weights - previous)
     return weights
 
 
 def _scores(model: QualityModel, texts: Texts) -> pa.Array:
-    words = Words(texts)
+    words = Segments(texts)
     log_odds = np.full(len(texts), _intercept(model.labels))
     for owners, features, shares in _features(words):
         log_odds += np.bincount(owners, model.weights[features] * shares, len(texts))

@@ -1,16 +1,118 @@
 """The label model on simulated votes, and the classifier on labels that it never sees."""
 
+import base64
+import math
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallymesh.llm import quality, segments
 from tallymesh.llm.label_model import fit_label_model
+from tallymesh.llm.labellers import LABELLERS, votes, word_traits
 from tallymesh.llm.quality import drop_low_quality, score_quality, train_quality_model
 from tallymesh.llm.queries import load_corpus_table
+from tallymesh.llm.segments import Segments, character_kind
+from tallymesh.llm.texts import Texts, Words, mix
 from tests.llm.corpora import ODD_ROWS, checked_rows, documents
 from tests.support.rows import assert_same_rows
 from tests.support.sessions import data_dir
 
+# All of these texts are made up for the tests.
+PROSE = [
+    "根据最新的报告，今年本市的用电量比去年增长了5%，其中居民用电增长最快。",
+    "今年经济增长了5%，高于预期。",
+    "新しい列車は最高時速320km/hで走り、東京から青森までを約三時間で結ぶ。",
+    "この道の制限速度は40km/hです。",
+    "เรือข้ามฟากออกตอนรุ่งสาง และเรามองดูท่าเรือค่อยๆ เล็กลงจนเหลือเพียงแสงไฟ "
+    "วันนั้นอากาศเย็นและมีหมอกบางปกคลุมแม่น้ำ ผู้โดยสารส่วนใหญ่เป็นชาวบ้านที่นำผักไปขาย "
+    "เด็กคนหนึ่งถามแม่ว่าอีกนานไหมกว่าจะถึงฝั่ง แม่ยิ้มแล้วชี้ให้ดูหลังคาวัดที่อยู่ไกลออกไป",
+    "नाव भोर में निकली और हम देर तक बंदरगाह को छोटा होते देखते रहे।",
+    "배는 새벽에 떠났고, 우리는 항구가 작아지는 것을 오래 바라보았다.",
+]
+JUNK = [
+    "\N{REPLACEMENT CHARACTER} " * 300,
+    " ".join(chr(0x1F400 + n * 7 % 200) for n in range(300)),
+    "★■→ " * 300,
+    "x" * 50_000,
+    "立即点击购买最低价格" * 500,
+    "点击这里领取大奖！ " * 500,
+    "КУПИ СЕЙЧАС!!! СКИДКА!!! " * 50,
+    base64.b64encode(random.Random(8).randbytes(9000)).decode(),
+]
+PARTS = [*"aB7.,%é語。！«★ \n\u3000", "word ", "ДА ", "ab ", "ที่", "x" * 79, "the same phrase " * 50]
+
+
+def plain_segments(text):
+    """Each segment, and whether it is a fragment, found one character at a time."""
+    runs, before, n_unspaced = [], 0, 0
+    for character in text:
+        kind = character_kind(character)
+        if kind == segments.UNSPACED:
+            opens, n_unspaced = n_unspaced % 2 == 0, n_unspaced + 1
+        else:
+            opens, n_unspaced = not before or (n_unspaced and not kind & segments.MARK), 0
+        if kind:
+            runs.append(character if opens else runs.pop() + character)
+        before = kind
+    for run in runs:
+        step = 8 if len(run) > 80 else 80
+        yield from ((run[at : at + step], step == 8) for at in range(0, len(run), step))
+
+
+def plain_traits(text):
+    found, at = list(plain_segments(text)), 0
+    words = [word for word, _ in found]
+    for i, (word, is_fragment) in enumerate(found):
+        kinds, at = list(map(character_kind, word)), text.index(word, at) + len(word)
+        piled = len(word) > 1 and all(kind & segments.MARK for kind in kinds[-2:])
+        plain = not is_fragment and all(kind & segments.LETTER for kind in kinds)
+        pauses = kinds[-1] == segments.UNSPACED and i + 1 < len(words)
+        stretch = range(i - i % 256, i)
+        yield {
+            "has_symbol": segments.SYMBOL in kinds,
+            "has_no_letter": not any(kind & segments.LETTER for kind in kinds),
+            "ends_in_marks": piled,
+            "is_shouted": segments.UPPER in kinds and segments.LOWER not in kinds and len(word) > 2,
+            "repeats_last_word": word in words[:i][-1:],
+            "repeats_recent_word": word in words[:i][-3:],
+            "repeats_phrase": any(words[j : j + 3] == words[i : i + 3] for j in stretch),
+            "repeats_characters": any(words[j][-3:] == word[-3:] for j in stretch),
+            "is_plain": plain,
+            "is_short_and_plain": plain and len(word) <= 3,
+            "ends_sentence": (kinds[-1] == segments.FULL_STOP and not piled)
+            or (pauses and not character_kind(text[at])),
+            "is_fragment": is_fragment,
+        }
+
+
+def plain_votes(traits):
+    for trait, good, junk, min_words in LABELLERS:
+        share, sign = sum(own[trait] for own in traits) / max(len(traits), 1), np.sign(junk - good)
+        vote = int(sign * share <= sign * good) - int(sign * share >= sign * junk)
+        yield vote if len(traits) >= min_words else 0
+
+
+def plain_score(text, model):
+    def weight(family, value):
+        if isinstance(value, str):
+            return model.weights[quality._bucket(family, Words(Texts.of(pa.array([value]))).hashes)]
+        return model.weights[quality._bucket(family, mix(np.array([value % 2**64], np.uint64)))]
+
+    traits, total, before = list(plain_traits(text)), 0, 0
+    for (word, _), own in zip(plain_segments(text), traits):
+        combination = int("1" + "".join(str(int(has)) for has in own.values()), 2)
+        total += sum(weight(0, number) for number, has in enumerate(own.values(), 1) if has)
+        total += weight(1, combination) + weight(2, before << 32 | combination)
+        total, before = total + weight(3, word) + weight(4, word[-3:]), combination
+    objections = sum(weight(0, ~n) for n, vote in enumerate(plain_votes(traits)) if vote < 0)
+    log_odds = quality._intercept(model.labels) + objections + total / len(traits)
+    return 1 / (1 + math.exp(-log_odds.item()))
+
 
 @pytest.fixture(scope="module")
 def corpus(spark):
@@ -66,6 +168,28 @@ def test_prose_with_unfamiliar_words_is_kept(spark, model):
     assert drop_low_quality(documents(spark, enumerate(texts)), model).count() == len(texts)
 
 
+def test_prose_and_junk_are_told_apart_in_any_script(spark, model):
+    kept = drop_low_quality(documents(spark, enumerate(PROSE + JUNK)), model)
+    assert_same_rows(checked_rows(kept, "doc_id", "text"), enumerate(PROSE))
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min_size=1, max_size=4))
+def test_segments_traits_and_votes_equal_a_reading_character_by_character(texts):
+    words = Segments(Texts.of(pa.array(texts)))
+    cut = [words.texts.raw[start:end].decode() for start, end in zip(words.starts, words.ends)]
+    assert cut == [word for text in texts for word, _ in plain_segments(text)]
+    traits = [list(plain_traits(text)) for text in texts]
+    assert pa.table(word_traits(words)).to_pylist() == sum(traits, [])
+    assert votes(words).tolist() == [list(plain_votes(own)) for own in traits]
+
+
+def test_scores_equal_a_sum_over_single_words(spark, model):
+    texts = [*PROSE, *(junk[:400] for junk in JUNK), f"{PROSE[0]} {JUNK[2][:20]}", "a=b c"]
+    scored = score_quality(documents(spark, enumerate(texts)), model).select("text", "quality")
+    assert_same_rows(scored, [(text, plain_score(text, model)) for text in texts])
+
+
 @pytest.mark.parametrize("training", [ODD_ROWS, []])
 def test_odd_rows_get_a_score_and_blank_ones_the_lowest(spark, training):
     fitted = train_quality_model(documents(spark, training))
