@@ -1,8 +1,8 @@
 """An index of all word windows, which tells each block of a document what it may have copied.
 
 Block ``n`` of a document holds the windows that start at its words ``n * size`` and on, up to the
-next block's. Every window goes into the index, as its hash and its block. The index is shuffled as
-packed arrays, at about nine bytes per window, where rows would take three times that. If there are
+next block's. Every window goes into the index, as its hash and its place. The index is shuffled as
+packed arrays, at about ten bytes per window, where rows would take three times that. If there are
 so many buckets that the arrays would be short, it gets there by way of coarser ones.
 
 Before each shuffle, tasks match a chunk of windows among themselves and pass on only the first of
@@ -21,8 +21,11 @@ from tallymesh import settings
 from tallymesh.llm.frames import settle
 from tallymesh.llm.texts import Texts, Words, pieces, runs, use_small_batches, utf8
 
-_PAIR = ["doc_id", "block", "source_id", "source_block"]
-_PACKED = "bucket BIGINT, hashes BINARY, places BINARY, pairs BINARY"
+# A window's place is its block's number, followed by this many bits for its offset in the block.
+_OFFSET_BITS = 16
+# A lane is 64 consecutive places, and `claims` has a bit for each that its source seems to have.
+_PAIR = ["doc_id", "lane", "source_id", "source_block", "claims"]
+_PACKED = "bucket BIGINT, hashes BINARY, blocks BINARY, offsets BINARY, pairs BINARY"
 # An index entry is so much smaller than a row that a task holds this many in the place of one.
 _WINDOWS_PER_ROW = 4
 _MIN_WINDOWS_PER_ARRAY = 64
@@ -35,10 +38,12 @@ _PARTS = 16
 def source_blocks(docs: DataFrame, window_words: int, block_words: int) -> DataFrame:
     """Distinct ``doc_id, block, source_id, source_block``, for rows with a non-null ``doc_id``.
 
-    For every window that also starts earlier in the corpus, its block is paired with one block in
-    which it does, which may be itself. So there are never more pairs than repeated windows. Two
-    different windows are confused with a chance of 2^-64, which would pair the wrong block.
+    For every window whose hash occurs earlier in the corpus, its block is paired with one block
+    in which it does, which may be itself. So there are never more pairs than repeated hashes. The
+    bits of ``claims``, 64 to an element, mark the windows for which a pair was made.
     """
+    if not 0 < block_words <= 1 << _OFFSET_BITS:
+        raise ValueError(f"A block has from 1 to {1 << _OFFSET_BITS} words.")
     spark = docs.sparkSession
     use_small_batches(spark)
     at_once = _WINDOWS_PER_ROW * settings.rows_per_task(spark)
@@ -61,31 +66,44 @@ def source_blocks(docs: DataFrame, window_words: int, block_words: int) -> DataF
         packed = packed.groupBy("bucket").applyInArrow(_refiner(width, fan_out, n_buckets), _PACKED)
         width //= fan_out
     schema = ", ".join(f"{name} BIGINT" for name in _PAIR)
-    return settle(packed.groupBy("bucket").applyInArrow(_finish, schema).distinct())
+    n_lanes = (1 << _OFFSET_BITS) // 64
+    lanes = (f"bit_or(if(lane % {n_lanes} = {n}, claims, 0))" for n in range(-(-block_words // 64)))
+    return settle(
+        packed.groupBy("bucket")
+        .applyInArrow(_finish, schema)
+        .groupBy("doc_id", F.expr(f"lane DIV {n_lanes} AS block"), "source_id", "source_block")
+        .agg(F.array(*map(F.expr, lanes)).alias("claims"))
+    )
 
 
 def _windows(
     batches: Iterator[pa.RecordBatch], window_words: int, block_words: int
 ) -> Iterator[np.ndarray]:
-    """Entries: arrays with one column per window, and rows for its hash, document and block."""
+    """Entries: arrays with one column per window, and rows for its hash, document and place."""
     for batch in batches:
         for rows in pieces(batch["text"]):
             words, ids = Words(Texts.of(batch["text"][rows])), batch["doc_id"][rows].to_numpy()
             firsts, hashes = words.windows(window_words)
             owners = words.owners[firsts]
-            blocks = (firsts - words.first[owners]) // block_words
-            yield np.stack([hashes.view(np.int64), ids[owners], blocks])
+            blocks, offsets = np.divmod(firsts - words.first[owners], block_words)
+            yield np.stack([hashes.view(np.int64), ids[owners], blocks << _OFFSET_BITS | offsets])
 
 
 def _match(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries come after another of their hash, and their blocks with the earliest one's."""
+    """Which entries come after another of their hash, and their pairs with the earliest one.
+
+    Rows that share an id can have one hash at one place. The pairs of either then serve both.
+    """
     shared = _sharing_a_hash(entries[0])
     shared = shared[np.lexsort(entries[::-1, shared])]
     leads = _opens_run(entries[:1, shared])
     later, earliest = shared[~leads], shared[leads][np.cumsum(leads) - 1][~leads]
     in_place = np.argsort(later)
-    pairs = np.vstack([entries[1:, later[in_place]], entries[1:, earliest[in_place]]])
-    return later, pairs[:, _opens_run(pairs)]
+    ends = np.vstack([entries[1:, later[in_place]], entries[1:, earliest[in_place]]])
+    ids, places, source_ids, source_places = ends[:, (ends[:2] != ends[2:]).any(axis=0)]
+    pairs = np.stack([ids, places // 64, source_ids, source_places >> _OFFSET_BITS])
+    firsts = np.flatnonzero(_opens_run(pairs))
+    return later, np.vstack([pairs[:, firsts], np.bitwise_or.reduceat(1 << places % 64, firsts)])
 
 
 def _sharing_a_hash(hashes: np.ndarray) -> np.ndarray:
@@ -131,17 +149,27 @@ def _pack(entries: np.ndarray, known: list[np.ndarray], buckets: range, n_bucket
         _deal(pairs, (pairs[0] + pairs[1]) % n_slots, n_slots),
     )
     rows = [
-        (bucket + draw, own[0].tobytes(), _squeeze(own[1:]), _squeeze(own_pairs))
+        (bucket + draw, *_packed_entries(*own), _squeeze(own_pairs))
         for bucket, own, own_pairs in dealt
         if own.size or own_pairs.size
     ]
-    return pa.table(list(map(list, zip(*rows))), ["bucket", "hashes", "places", "pairs"])
+    return pa.table(list(map(list, zip(*rows))), ["bucket", "hashes", "blocks", "offsets", "pairs"])
+
+
+def _packed_entries(hashes: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[bytes, ...]:
+    offsets = places.astype(np.uint16)
+    offsets = offsets.astype(np.min_scalar_type(offsets.max(initial=0)))
+    return hashes.tobytes(), _squeeze(np.stack([ids, places >> _OFFSET_BITS])), offsets.tobytes()
 
 
 def _unpack(rows: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.int64)
-    places = np.hstack([_unsqueeze(blob, 2) for blob in rows["places"].to_pylist()])
-    return np.vstack([hashes, places]), [_unsqueeze(blob, 4) for blob in rows["pairs"].to_pylist()]
+    entries, pairs = [], []
+    for row in rows.to_pylist():
+        hashes, (ids, blocks) = np.frombuffer(row["hashes"], np.int64), _unsqueeze(row["blocks"], 2)
+        width = np.uint16 if len(row["offsets"]) > len(hashes) else np.uint8
+        entries.append([hashes, ids, blocks << _OFFSET_BITS | np.frombuffer(row["offsets"], width)])
+        pairs.append(_unsqueeze(row["pairs"], len(_PAIR)))
+    return np.hstack(entries), pairs
 
 
 def _refiner(width: int, fan_out: int, n_buckets: int) -> Callable[[pa.Table], pa.Table]:

@@ -3,6 +3,9 @@
 The corpus is its own reference, cut into blocks. An index names, for each block, the earlier
 blocks that it must be parsed against; all others could add no long factor that these lack. Each
 such pair is factored on its real words, so nothing is ever removed on the strength of a hash.
+
+Nor does anything stay because of one. If factoring shows that a named block lacks the window it was
+named for, that window is searched for again by its words, and factored against what is found.
 """
 
 from collections.abc import Iterator
@@ -30,8 +33,10 @@ from tallymesh.llm.texts import (
     map_texts,
     merge_spans,
     struct_array,
+    utf8,
     without_spans,
 )
+from tallymesh.llm.window_filter import possible_occurrences
 from tallymesh.plans.joins import HotKeys
 
 BLOCK_WORDS = 256
@@ -50,7 +55,8 @@ def dedup_substrings(
 
     A null text is empty, and every row is returned. Rows that share an id are read side by side,
     so a repeated row takes nothing from its twin. A row with a null id has no place in the order:
-    it loses nothing and causes no loss. ``block_words`` tunes the work and never the result.
+    it loses nothing and causes no loss. A text of any length is read whole, in blocks of
+    ``block_words``, which tunes the work and never the result.
     """
     spans = _copied(docs, min_words, block_words)
     return with_fields_by_key(docs, document_key(), spans, partial(_without, docs.sparkSession))
@@ -70,7 +76,18 @@ def _copied(docs: DataFrame, min_words: int, block_words: int = BLOCK_WORDS) ->
     """Each document that repeats anything, with the ranges of those words."""
     ordered = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
     pairs = source_blocks(ordered, min_words, block_words)
-    blocks = _paired_blocks(ordered, pairs, min_words, block_words)
+    found = _factored(ordered, pairs, min_words, block_words)
+    doubtful = found.where(F.size("doubts") > 0).select("document", "doubts")
+    if doubtful.isEmpty():
+        return found.drop("doubts")
+    pairs = _true_sources(ordered, doubtful, min_words, block_words)
+    both = found.union(_factored(ordered, pairs, min_words, block_words))
+    return both.groupBy("document").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+
+
+def _factored(docs: DataFrame, pairs: DataFrame, min_words: int, block_words: int) -> DataFrame:
+    """Per ``document``, its copied ``spans``, and as ``doubts`` the starts of failed claims."""
+    blocks = _paired_blocks(docs, pairs, min_words, block_words)
     source = ["source_id", "source_block"]
     sources = blocks.drop("document").toDF(*source, "source")
     # The blocks of many copies take so little room on disk that Spark would broadcast them.
@@ -79,10 +96,48 @@ def _copied(docs: DataFrame, min_words: int, block_words: int = BLOCK_WORDS) ->
         "document", "block", F.inline(_factor(min_words))
     )
     span = F.struct(*((F.col("block") * block_words + F.col(c)).alias(c) for c in ("start", "end")))
-    spans = factors.groupBy("document").agg(F.collect_set(span).alias("spans"))
+    spans = factors.groupBy("document").agg(
+        F.collect_set(F.when(F.isnotnull("end"), span)).alias("spans"),
+        F.collect_set(F.when(F.isnull("end"), span["start"])).alias("doubts"),
+    )
     return settle(spans, spent=[pairs, blocks])
 
 
+def _true_sources(
+    docs: DataFrame, doubtful: DataFrame, min_words: int, block_words: int
+) -> DataFrame:
+    """Pair the block of each doubtful window with the first block that has its very words."""
+
+    def cut(words: Column) -> Column:
+        def window(start: Column) -> Column:
+            own = F.array_join(F.slice(words, start.cast("int") + 1, min_words), " ")
+            return F.struct(start.alias("first_word"), own.cast("binary").alias("passage"))
+
+        return F.transform("doubts", window)
+
+    texts = docs.join(doubtful, document_key() == F.col("document"))
+    wanted = settle(texts.select("doc_id", F.inline_outer(let(_words(), cut))).distinct())
+    place = F.struct("doc_id", "first_word")
+    earliest = (
+        possible_occurrences(docs.select("doc_id", utf8(F.col("text")).alias("text")), wanted)
+        .groupBy("passage")
+        .agg(F.min(place).alias("source"))
+    )
+    repeats = HotKeys.from_sample(wanted, ["passage"]).join(wanted, earliest, ["passage"])
+    pairs = repeats.where(F.col("source") < place).selectExpr(
+        "doc_id",
+        f"first_word DIV {block_words} AS block",
+        "source.doc_id AS source_id",
+        f"source.first_word DIV {block_words} AS source_block",
+        "array(0L) AS claims",
+    )
+    return settle(pairs.distinct(), spent=[wanted])
+
+
+def _words() -> Column:
+    return F.split(F.btrim(F.make_valid_utf8("text"), F.lit(WHITESPACE)), f"[{WHITESPACE}]+")
+
+
 def _paired_blocks(
     docs: DataFrame, pairs: DataFrame, min_words: int, block_words: int
 ) -> DataFrame:
@@ -97,23 +152,32 @@ def _paired_blocks(
 
         return F.transform("blocks", block)
 
-    words = F.split(F.btrim(F.make_valid_utf8("text"), F.lit(WHITESPACE)), f"[{WHITESPACE}]+")
     needed = docs.join(wanted.hint("shuffle_hash"), "doc_id").withColumn("document", document_key())
-    return settle(needed.select("document", "doc_id", F.inline_outer(let(words, cut))).distinct())
+    blocks = needed.select("document", "doc_id", F.inline_outer(let(_words(), cut)))
+    return settle(blocks.distinct())
 
 
 def _factor(min_words: int) -> Column:
-    """The spans that a block's ``words`` copy from its ``source``."""
+    """The spans that a block's ``words`` copy from its ``source``.
+
+    A window in ``claims`` that none of them covers follows as a span without an end.
+    """
+
+    def findings(words: bytes, source: bytes, same_place: bool, claims: list[int]) -> list[tuple]:
+        spans = copied_spans(words, source, min_words, same_place)
+        doubts = sum(lane % (1 << 64) << 64 * number for number, lane in enumerate(claims))
+        for start, end in spans:
+            doubts &= ~((2 << end - min_words) - (1 << start))
+        return spans + [(at, None) for at in range(doubts.bit_length()) if doubts >> at & 1]
 
     def factor(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            pairs = zip(*(field.to_pylist() for field in batch.flatten()))
-            spans = [copied_spans(own, source, min_words, same) for own, source, same in pairs]
-            yield pa.array(spans, ARROW_SPANS)
+            fields = (field.to_pylist() for field in batch.flatten())
+            yield pa.array(map(findings, *fields), ARROW_SPANS)
 
     same_place = F.expr("doc_id = source_id AND block = source_block")
-    pair = F.struct(F.col("words").cast("binary"), F.col("source").cast("binary"), same_place)
-    return F.arrow_udf(factor, SPANS).asNondeterministic()(pair)
+    texts = (F.col(name).cast("binary") for name in ("words", "source"))
+    return F.arrow_udf(factor, SPANS).asNondeterministic()(F.struct(*texts, same_place, "claims"))
 
 
 def _without(spark: SparkSession, spans: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from tallymesh.llm.block_index import source_blocks
 from tallymesh.llm.factoring import copied_spans, greedy_factors
 from tallymesh.llm.substrings import dedup_substrings
+from tallymesh.llm.texts import Words
 from tests.llm.corpora import DOCS, ODD_ROWS, checked_rows, documents, prose
 from tests.support.rows import assert_same_rows, frame
 
@@ -91,3 +93,25 @@ def test_a_group_of_copies_gives_one_pair_per_copy(spark):
     text = prose(random.Random(6), 50)
     docs = frame(spark, DOCS, [(i, text) for i in range(500)]).repartition(5)
     assert source_blocks(docs, 20, 256).count() == 499
+
+
+@pytest.mark.parametrize("n_partitions", [1, 2])
+def test_a_repeat_is_found_behind_an_earlier_window_with_its_hash(spark, n_partitions):
+    # Two words that were made up to have one hash.
+    first = "a" * 24 + "^ɖk魺;" + "a" * 8 + ";ߜ:駔E"
+    second = "a" * 24 + "k\x1e$\x0e\x01B\x1d)" + "a" * 8 + "\x0e\x08._\x01H3W"
+    rest = prose(random.Random(1), 19)
+    rows = [(i, f"{word} {rest}") for i, word in enumerate([first, second, second])]
+    result = dedup_substrings(frame(spark, DOCS, rows).repartition(n_partitions))
+    assert_same_rows(result.select("doc_id", "n_removed"), [(0, 0), (1, 0), (2, 20)])
+
+
+def test_a_hash_of_four_bits_changes_no_result(spark, monkeypatch):
+    def narrow(words, size, windows=Words.windows):
+        firsts, hashes = windows(words, size)
+        return firsts, hashes & np.uint64(0xF << 40)
+
+    monkeypatch.setattr(Words, "windows", narrow)
+    rng = random.Random(9)
+    rows = [(rng.randrange(25), prose(rng, rng.randrange(700), 5)) for _ in range(20)]
+    assert_same_rows(deduplicated(spark, rows, 7, 300), brute_force(rows, 7))
