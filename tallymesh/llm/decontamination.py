@@ -1,7 +1,8 @@
 """Find passages of benchmark items in training documents, and remove them or the documents.
 
 The hashes of the items' word windows are broadcast. Each task hashes the windows of its own
-documents and compares the words of every hash hit, so the corpus is never shuffled.
+documents and compares the words of every hash hit, so the corpus is never shuffled. If the items'
+words do not fit the broadcast too, it is a filter of their hashes, and a join verifies the hits.
 """
 
 from collections.abc import Iterator
@@ -11,14 +12,22 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymesh import settings
-from tallymesh.llm.frames import unused_name, with_fields
+from tallymesh.llm.frames import (
+    document_key,
+    settle,
+    terms,
+    unused_name,
+    with_fields,
+    with_looked_up,
+)
 from tallymesh.llm.texts import (
     ARROW_SPANS,
     SPANS,
+    TERM,
     Span,
     Texts,
     Words,
@@ -28,16 +37,14 @@ from tallymesh.llm.texts import (
     utf8,
     without_spans,
 )
-from tallymesh.plans.running import with_running_total
-from tallymesh.plans.scratch import materialize, measure, release
+from tallymesh.llm.window_filter import possible_occurrences
+from tallymesh.plans.joins import join_in_blocks
+from tallymesh.plans.scratch import measure
 
-# Lowers A-Z and turns all other ASCII but letters and digits into spaces.
-_NORMAL = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
-_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 # What an index holds per window, beside the text: its hash, its bytes' range and its item.
 _INDEX_BYTES_PER_WORD = 40
 _FILTER_BITS = 22
-_HITS = f"n_words BIGINT, n_hit BIGINT, item_ids ARRAY<STRING>, words {SPANS}, spans {SPANS}"
+_HITS = f"n_words BIGINT, n_hit BIGINT, item_ids ARRAY<STRING>, spans {SPANS}"
 
 
 def find_contamination(
@@ -52,8 +59,8 @@ def find_contamination(
     sorted strings. A document is contaminated if it has hits in ``min_percent`` of its words.
 
     A null text has no words, and an item without words matches nothing. An item with a null id
-    hits words but is not listed. Each row is judged by its own text alone. A benchmark beyond
-    the broadcast limit is applied in parts, one pass each, with the same result.
+    hits words but is not listed. Each row is judged by its own whole text, however long. The
+    corpus is searched once and never rewritten, whatever the size of the benchmark.
     """
     scanned, name = _scanned(docs, benchmark, window_words)
     hits = F.col(name)
@@ -88,41 +95,61 @@ def _is_contaminated(name: str, min_percent: float) -> Column:
 def _scanned(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, str]:
     """The documents with a column of their hits, and its name."""
     spark, name = docs.sparkSession, unused_name(docs)
-    # Not null, since Spark takes quadratic time to write a run of null lists to Arrow.
-    no_hits = F.expr("struct(0, 0, array(), array(), array())").cast(f"STRUCT<{_HITS}>")
-    stored = scanned = docs.withColumn(name, no_hits)
-    for number, items in enumerate(_parts(benchmark)):
-        if number:
-            spent, stored = stored, materialize(scanned)
-            release(spent)
-        index = spark.sparkContext.broadcast(_index(items, window_words))
-        hits = map_texts(spark, partial(_scan, index), _HITS, F.col(name))
-        scanned = stored.withColumn(name, hits)
-    return scanned, name
-
-
-def _parts(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """The items, in parts whose index exceeds the broadcast limit by one item at most."""
-    limit = max(settings.broadcast_bytes(benchmark.sparkSession), 1 << 12)
-    items = benchmark.select(F.col("item_id").cast("string"), utf8(F.col("text")).alias("text"))
-    n_words = F.regexp_count(F.col("text").cast("string"), F.lit(_WORD)).cast("long")
+    n_words = F.regexp_count(utf8(F.col("text")).cast("string"), F.lit(TERM)).cast("long")
     items, seen = measure(
-        items.withColumn("size", F.length("text") + _INDEX_BYTES_PER_WORD * (n_words + 1)),
-        size=F.sum("size"),
+        benchmark.select(F.col("item_id").cast("string"), utf8(F.col("text")).alias("text")),
+        size=F.sum(F.length("text") + _INDEX_BYTES_PER_WORD * (n_words + 1)),
+    )
+    if (seen.size or 0) <= settings.broadcast_bytes(spark):
+        index = spark.sparkContext.broadcast(_index(items.toArrow(), window_words))
+        return docs.withColumn(name, map_texts(spark, partial(_scan, index), _HITS)), name
+    found = _verified_by_join(docs, items, window_words)
+    scanned = with_looked_up(docs, name, document_key(), found)
+    nothing = {"n_hit": F.lit(0), "item_ids": F.array(), "spans": F.array()}
+    hits = (F.coalesce(F.col(name)[field], own) for field, own in nothing.items())
+    return scanned.withColumn(name, F.struct(n_words, *hits).cast(f"STRUCT<{_HITS}>")), name
+
+
+def _verified_by_join(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    """Each ``document`` that has any ``hits``. Only the windows that pass the filter are stored."""
+    passage = F.array_join(F.slice("words", F.col("at"), window_words), " ")
+    windows = settle(
+        items.select("item_id", terms().alias("words"))
+        .where("size(words) > 0")
+        .withColumn("n_windows", F.greatest(F.size("words") - window_words + 1, F.lit(1)))
+        .withColumn("at", F.explode(F.sequence(F.lit(1), "n_windows")))
+        .select("item_id", passage.cast("binary").alias("passage"))
+        .distinct()
+    )
+    texts = docs.select(document_key().alias("document"), utf8(F.col("text")).alias("text"))
+    possible = settle(possible_occurrences(texts, windows, as_terms=True))
+    in_order = Window.partitionBy("document").orderBy("first_word")
+    reached = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    all_items = "array_sort(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"
+    spans = (
+        join_in_blocks(possible, windows, ["passage"])
+        .groupBy("document", "first_word", "start")
+        .agg(
+            F.expr("max(first_word + n_words) AS end_word"),
+            F.expr("max(end) AS end"),
+            F.expr("collect_set(item_id) AS item_ids"),
+        )
+        .withColumn("span", F.count_if(F.col("first_word") > reached).over(in_order))
+        .groupBy("document", "span")
+        .agg(
+            F.expr("max(end_word) - min(first_word) AS n_hit"),
+            F.expr("struct(min(start) AS start, max(end) AS end) AS points"),
+            F.expr(all_items),
+        )
     )
-    if (seen.size or 0) <= limit:
-        yield items.toArrow()
-        return
-    placed = with_running_total(items, [], ["item_id", "text"], "size", "total")
-    placed = materialize(placed.withColumn("part", F.expr(f"(total - 1) DIV {limit}")))
-    for part in range(-(-seen.size // limit)):
-        if (items_of_part := placed.where(F.col("part") == part).toArrow()).num_rows:
-            yield items_of_part
+    hits = f"struct(sum(n_hit) AS n_hit, {all_items}, sort_array(collect_list(points)) AS spans)"
+    return spans.groupBy("document").agg(F.expr(f"{hits} AS hits"))
 
 
 def _index(items: pa.Table, window_words: int) -> SimpleNamespace:
     """The distinct windows in the order of their hashes, each with the items that have it."""
-    plain = [b" ".join(text.translate(_NORMAL).split()) for text in items["text"].to_pylist()]
+    texts = Texts.of(items["text"].combine_chunks()).as_terms()
+    plain = [b" ".join(texts[item].split()) for item in range(len(texts))]
     words = Words(Texts.of(pa.array(plain, pa.large_binary())))
     size_of_item = np.minimum(words.counts, window_words)
     sizes = sorted(set(size_of_item.tolist()) - {0})
@@ -153,10 +180,9 @@ def _index(items: pa.Table, window_words: int) -> SimpleNamespace:
     )
 
 
-def _scan(shared: Broadcast, texts: Texts, earlier: pa.StructArray) -> pa.StructArray:
-    """The hits of one part of the benchmark, together with the ``earlier`` hits of other parts."""
-    index = shared.value
-    words = Words(Texts(texts.raw.translate(_NORMAL), texts.bounds))
+def _scan(shared: Broadcast, texts: Texts) -> pa.StructArray:
+    """The fields of ``_HITS`` for each text."""
+    index, words = shared.value, Words(texts.as_terms())
     ranges: list[list[Span]] = [[] for _ in range(len(texts))]
     windows: list[set[int]] = [set() for _ in range(len(texts))]
     for first, size, window in _occurrences(index, words):
@@ -165,16 +191,11 @@ def _scan(shared: Broadcast, texts: Texts, earlier: pa.StructArray) -> pa.Struct
         ranges[row].append((start, start + size))
         windows[row].add(window)
     item_ids = [_items_with(index, found) for found in windows]
-    for row, known in enumerate(earlier.to_pylist()):
-        if known:
-            ranges[row] += [(span["start"], span["end"]) for span in known["words"]]
-            item_ids[row].update(known["item_ids"])
     ranges = list(map(merge_spans, ranges))
     return struct_array(
         n_words=words.counts,
         n_hit=pa.array([sum(end - start for start, end in own) for own in ranges], pa.int64()),
         item_ids=pa.array([sorted(own - {None}) for own in item_ids], pa.list_(pa.string())),
-        words=pa.array(ranges, ARROW_SPANS),
         spans=pa.array([words.code_point_spans(*own) for own in enumerate(ranges)], ARROW_SPANS),
     )
 

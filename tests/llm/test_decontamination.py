@@ -9,11 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallymesh import settings
 from tallymesh.llm import decontamination
 from tallymesh.llm.decontamination import cut_contamination, drop_contaminated, find_contamination
 from tallymesh.llm.texts import Texts, Words
 from tests.llm.corpora import ODD_ROWS, ascii_lower, checked_rows, documents, plan, prose
 from tests.support.rows import assert_same_rows, frame
+from tests.support.scratch import scratch_writes
+from tests.support.sessions import session_with
 
 ITEMS = "item_id BIGINT, text STRING"
 COLUMNS = "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
@@ -41,7 +44,7 @@ def brute_force(rows, items):
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_hits_are_the_same_for_a_benchmark_in_one_part_or_many(request, session):
+def test_hits_are_the_same_whether_or_not_the_benchmark_is_broadcast(request, session):
     spark, rng = request.getfixturevalue(session), random.Random(3)
     shared = prose(rng, 15)
     items = [(i, prose(rng, n)) for i, n in enumerate([1, 2, 5, 12, 13, 14, 30, 60, 60], 5)]
@@ -58,6 +61,24 @@ def test_hits_are_the_same_for_a_benchmark_in_one_part_or_many(request, session)
     assert_same_rows(checked_rows(result, *COLUMNS), brute_force(rows, items))
 
 
+def test_a_benchmark_far_beyond_the_broadcast_limit_stores_no_copy_of_the_corpus(spark):
+    rng = random.Random(4)
+    items = [(i, prose(rng, 40)) for i in range(100)] + [(100, "red fox"), (101, "fox den")]
+    rows = [(i, prose(rng, 300)) for i in range(100)] + [(100, "🙂 Red, fox den! red fox é fox den")]
+    rows += [(200 + i, f"é {text[30:]} {prose(rng, 200)} {text}") for i, text in items[:5]]
+
+    def found(session):
+        result = find_contamination(documents(session, rows), frame(session, ITEMS, items))
+        return checked_rows(result, *COLUMNS, "hit_spans")
+
+    with scratch_writes() as tables:
+        by_join = found(session_with(spark, {settings.BROADCAST_BYTES: "8192"}))
+    assert_same_rows([row[:-1] for row in by_join], brute_force(rows, items))
+    assert_same_rows(by_join, found(spark))
+    assert [table.n_rows for table in tables if "text" in table.columns] == [len(items)]
+    assert all(table.n_rows < 1000 for table in tables if "document" in table.columns)
+
+
 def test_a_twentieth_of_the_words_is_enough_to_drop_a_document(spark):
     rows = [(1, "bad " + "ok " * 19), (2, "bad " + "ok " * 20), (3, None)]
     kept = drop_contaminated(documents(spark, rows), frame(spark, ITEMS, [(1, "bad")]))
@@ -80,5 +101,5 @@ def test_hits_are_verified_even_if_all_hashes_collide(monkeypatch):
     monkeypatch.setattr(Words, "hashes", property(lambda words: np.zeros(len(words), np.uint64)))
     items = pa.table({"item_id": ["1", "2", "3"], "text": [b"a b", b"c d", b"a b"]})
     shared = SimpleNamespace(value=decontamination._index(items, 13))
-    hits = decontamination._scan(shared, Texts.of(pa.array(["x a b", "b c"])), pa.nulls(2))
+    hits = decontamination._scan(shared, Texts.of(pa.array(["x a b", "b c"])))
     assert hits.field("item_ids").to_pylist() == [["1", "3"], []]
