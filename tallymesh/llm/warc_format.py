@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymesh.llm.texts import runs, use_small_batches
-from tallymesh.sources.filesystem import FileSystem, replacing
+from tallymesh.llm.warc_folders import read_archive_files, write_archive_files
 
 CRLF = "\r\n"
 FILE_BYTES = 32 << 20
@@ -21,7 +21,6 @@ FILE_BYTES = 32 << 20
 _RECORD_END = b"\r\n\r\n"
 _RECORDS = "file STRING, headers MAP<STRING, STRING>, block BINARY, error STRING"
 _ARROW_TYPES = pa.string(), pa.map_(pa.string(), pa.string()), pa.binary(), pa.string()
-_ROWS_PER_FILE = 32
 _BATCH_BYTES = 1 << 22
 
 
@@ -29,26 +28,11 @@ def write_records(records: DataFrame, path: str, file_bytes: int = FILE_BYTES) -
     """Write records to ``*.warc.gz`` files of about ``file_bytes``, in place of an earlier folder.
 
     Null fields are left out, line breaks in values are percent-encoded, and ``Content-Length`` is
-    added. The bytes go through Spark's own text writer, whose commit protocol keeps exactly one
-    attempt of each task on any file system. That writer ends each row with a separator, so the
-    zero byte in which a gzip member ends is left for it to add.
+    added. Wherever a run is stopped, a reader gets all of its records, all of the earlier folder's,
+    or an error.
     """
-    spark = records.sparkSession
-    use_small_batches(spark)
-
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members = (_gzipped(record) for batch in batches for record in batch[0].to_pylist())
-        for run in runs(members, len, file_bytes // _ROWS_PER_FILE):
-            yield pa.record_batch({"members": [b"".join(run)[:-1]]})
-
-    rows = records.select(_serialized()).mapInArrow(compress, "members BINARY")
-    with replacing(spark, path) as folder:
-        writer = rows.select(F.col("members").cast("string")).write.mode("append")
-        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).text(folder, "none", lineSep="\0")
-        files = FileSystem(spark, folder)
-        for name in files.names(folder):
-            if name.endswith(".txt"):
-                files.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    use_small_batches(records.sparkSession)
+    write_archive_files(records.select(_serialized()), path, _gzipped, file_bytes)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -68,10 +52,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.record_batch(columns, ["file", "headers", "block", "error"])
 
     use_small_batches(spark)
-    files = spark.read.load(
-        path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
-    )
-    return files.select("path", "content").mapInArrow(parse, _RECORDS)
+    return read_archive_files(spark, path).mapInArrow(parse, _RECORDS)
 
 
 def _serialized() -> Column:
@@ -91,9 +72,7 @@ def _serialized() -> Column:
 
 
 def _gzipped(record: bytes) -> bytes:
-    """A member ends in the top byte of its size. Where that is not zero, a short one follows."""
-    parts = [record + _RECORD_END] if len(record) < (1 << 24) - 4 else [record, _RECORD_END]
-    return b"".join(zlib.compress(part, level=3, wbits=31) for part in parts)
+    return zlib.compress(record + _RECORD_END, level=3, wbits=31)
 
 
 def _parse_file(file: str, content: pa.Buffer) -> Iterator[tuple]:

@@ -8,10 +8,14 @@ import zlib
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 
 from tallymesh.llm.warc import archive_pages, deduplicate_archives, read_archives, resolve_revisits
+from tallymesh.llm.warc_folders import IncompleteArchives
 from tallymesh.llm.warc_format import read_records, write_records
+from tallymesh.sources.filesystem import FileSystem
+from tests.support.failures import stopped_at
 from tests.support.rows import assert_same_rows, frame
 
 PAGES = "page_id BIGINT, url STRING, html STRING, payload INT, digest INT"
@@ -130,3 +134,49 @@ def test_a_damaged_file_is_reported(spark, tmp_path, damage):
     assert [(row.block, bool(row.error)) for row in rows] == [(b"fine", False), (None, True)]
     with pytest.raises(SparkRuntimeException, match="a.warc is damaged"):
         read_archives(spark, str(tmp_path)).collect()
+
+
+def numbered(spark, n_records):
+    rows = spark.range(n_records, numPartitions=3)
+    return rows.selectExpr("map('A', 'b') AS headers", "binary(string(id)) AS block")
+
+
+@pytest.mark.parametrize("n_earlier", [0, 5])
+@pytest.mark.parametrize("after", [False, True])
+def test_a_run_that_stops_around_its_tasks_publishes_nothing(spark, tmp_path, n_earlier, after):
+    folder = str(tmp_path / "an archive")
+    if n_earlier:
+        write_records(numbered(spark, n_earlier), folder)
+    with stopped_at(DataFrameWriter, "json", after=after):
+        write_records(numbered(spark, 250), folder, file_bytes=500)
+    if n_earlier:
+        assert read_records(spark, str(tmp_path)).count() == n_earlier
+    else:
+        with pytest.raises(IncompleteArchives, match="unfinished"):
+            read_records(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize(("n_earlier", "call"), [(0, 1), (5, 4)])
+def test_a_run_that_stops_at_its_first_or_last_rename_reads_as_an_error(
+    spark, tmp_path, n_earlier, call
+):
+    folder = str(tmp_path / "archive")
+    if n_earlier:
+        write_records(numbered(spark, n_earlier), folder)
+    with stopped_at(FileSystem, "rename", call):
+        write_records(numbered(spark, 250), folder)
+    with pytest.raises((IncompleteArchives, AnalysisException)):
+        read_records(spark, folder)
+
+
+def test_tasks_name_their_files_and_strays_and_losses_are_noticed(spark, tmp_path, monkeypatch):
+    renames, rename = [], FileSystem.rename
+    monkeypatch.setattr(FileSystem, "rename", lambda *args: renames.append(args) or rename(*args))
+    write_records(numbered(spark, 250), str(tmp_path), file_bytes=500)
+    first, *others = tmp_path.glob("*.warc.gz")
+    assert len(others) > 20 and len(renames) == 2
+    first.with_name(first.name.replace(".warc", "9.warc")).write_bytes(first.read_bytes())
+    assert read_records(spark, str(tmp_path)).count() == 250
+    first.write_bytes(b"")
+    with pytest.raises(IncompleteArchives, match=first.name):
+        read_records(spark, str(tmp_path))
