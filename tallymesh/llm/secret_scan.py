@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymesh import settings
 from tallymesh.llm.frames import bounded_sample, document_key, let, running_totals, whole_text
 from tallymesh.plans.scratch import materialize
 
@@ -114,6 +115,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
     those, written in the alphabets that keys commonly use.
     """
     sample = bounded_sample(docs.select("doc_id", "text"), max_documents, document_key())
+    sample = sample.repartition(settings.shuffle_partitions(docs.sparkSession), document_key())
     prose = F.regexp_replace(whole_text(), f"{_HEX}|{_ACCESS_KEY}|{_ASSIGNMENT}", " ")
     words = F.regexp_extract_all(prose, F.lit(f"{_TOKEN}+"), 0)
     neighbours = let(
