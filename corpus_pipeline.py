@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. All but the last return the columns that they were given, extra
-ones included. An empty table passes through every stage.
+ones included. An empty table passes through every stage, and a text of any length is read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymesh.llm.bpe import encode_texts
 from tallymesh.llm.decontamination import drop_contaminated
-from tallymesh.llm.frames import settle, whole_text
+from tallymesh.llm.frames import WHITESPACE, settle, whole_text
 from tallymesh.llm.lines import drop_common_lines
 from tallymesh.llm.quality import drop_low_quality, train_quality_model
 from tallymesh.llm.queries import load_corpus_table, multilingual_ranks
@@ -23,18 +23,31 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines of ten or more documents and recount ``n_chars``. Every row stays."""
+    """Remove the lines of ten or more documents, and recount ``n_chars``.
+
+    A row goes if its text is null or only white space is left of it. So a text with ten or more
+    copies goes altogether, since each of its lines is common.
+    """
     stripped = drop_common_lines(docs, min_documents=10)
-    return stripped.withColumn("n_chars", F.length("text").cast("long"))
+    # As a generator, since a filter would put each text together a second time.
+    worded = F.filter(F.array("text"), lambda text: text.rlike(f"[^{WHITESPACE}]"))
+    kept = stripped.withColumn("text", F.explode(worded))
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of copies and near copies."""
+    """Keep one row, with the smallest id, of each group of copies and near copies.
+
+    Null, empty and blank texts are copies of each other, and so are repeated rows.
+    """
     return drop_near_copies(docs, shingle_words=3, max_distance=2)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which a twentieth of the words or more repeat the benchmark."""
+    """Drop the documents in which a twentieth of the words or more repeat the benchmark.
+
+    Null and empty texts repeat nothing and stay. Repeated rows are judged alike.
+    """
     return drop_contaminated(docs, load_corpus_table(spark, sf_dir, "benchmark"))
 
 
