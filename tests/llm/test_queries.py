@@ -176,7 +176,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, results, folders
         kept.append([row[:2] for row in rows])
     raw, good, stripped, unique, clean = kept
     assert set(good) < set(raw)
-    assert_same_rows(stripped, [(row[0], row[3]) for row in test_lines.brute_force(good, 10)])
+    by_lines = test_lines.brute_force(good, 10)
+    assert_same_rows(stripped, [(row[0], row[3]) for row in by_lines if row[3].encode().strip()])
     groups = test_simhash.groups_within([test_simhash.fingerprint(t) for _, t in stripped], 2)
     assert len(unique) == len(set(groups.values())) < len(stripped)
     items = stored(folder, "benchmark", "item_id", "text")
@@ -187,3 +188,20 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, results, folders
         results(corpus_pipeline.run, tables),
         [(doc_id, len(encode(text)), encode(text), True) for doc_id, text in clean],
     )
+
+
+def test_what_each_stage_makes_of_null_blank_repeated_and_much_copied_texts(spark, folders):
+    blank = [(1, None), (2, ""), (3, " \n")]
+    own = [(4, "One of a kind."), (4, "One of a kind."), (None, prose(random.Random(2), 50_000))]
+    copies = [(10 + i, "A good text.\nIt was copied.") for i in range(10)]
+    docs = documents(spark, blank + own + copies)
+
+    def kept(stage):
+        return checked_rows(stage(spark, docs, folders["standard"]), "doc_id", "text")
+
+    assert not set(blank) & set(kept(corpus_pipeline.keep_good_documents))
+    assert_same_rows(kept(corpus_pipeline.strip_common_lines), own)
+    assert_same_rows(kept(corpus_pipeline.keep_one_near_copy), [blank[0], *own[1:], copies[0]])
+    assert_same_rows(kept(corpus_pipeline.keep_uncontaminated), blank + own + copies)
+    tokens = corpus_pipeline.tokenize(spark, docs, folders["standard"])
+    assert_same_rows(tokens.where("n_tokens = 0 OR NOT round_trips").select("doc_id"), [(1,), (2,)])
