@@ -9,9 +9,8 @@ nearly everything; where they don't, each pass still does a fixed share. Blocks
 data alone, so the colours do not depend on row order, partitioning or restarts. A pass touches
 only the uncoloured triangles and the colours taken on their sides.
 
-Later passes use larger blocks, as their triangles are those that clashed between blocks. If a pass
-is held up by crowded sides, the next keeps the triangles of each such side in one block. Only a
-side that is too crowded for any block is coloured by a distributed sort.
+If a pass is held up by crowded sides, the next keeps the triangles of each such side in one block.
+Only a side that is too crowded for any block is coloured by a distributed sort.
 """
 
 import logging
@@ -33,9 +32,9 @@ from tallymesh.plans.joins import HotKeys, join_counted, with_hot_keys
 from tallymesh.plans.scratch import Progress, materialize, release
 from tallymesh.plans.tasks import shipped
 
-BLOCK_ROWS = 16_384
+# A block of this size takes about a second and 100 MB. Larger ones leave fewer clashes between them.
+BLOCK_ROWS = 131_072
 _RUNS_PER_BLOCK = 4
-_LATER_GROWTH = 8
 
 # Blocks colour sides of up to this many triangles, so their colours stay below three times that.
 _MAX_PER_SIDE = 1024
@@ -119,7 +118,7 @@ def _first_fit(
     taken = None if given is None else _colors_on_sides(given)
     done, spent, is_held_up = [], [], False
     while n_pending:
-        n_blocks = math.ceil(n_pending / (block_rows * (_LATER_GROWTH if done else 1)))
+        n_blocks = math.ceil(n_pending / block_rows)
         teams, grouped = None, pending.withColumn("together", F.expr(f"tri_id DIV {run_rows}"))
         if is_held_up:
             crowded, hot = _crowded_sides(pending, taken, min(_MAX_UNCROWDED, per_side))
@@ -138,7 +137,7 @@ def _first_fit(
             new = _colors_on_sides(done[-1])
             taken = _still_needed(new if taken is None else taken.union(new), pending, n_pending)
             # The colours are not stored for a second pass that is all but sure to be the last.
-            if is_held_up or len(done) > 1 or n_pending > block_rows * _LATER_GROWTH:
+            if is_held_up or len(done) > 1 or n_pending > block_rows:
                 taken = materialize(taken)
                 release(*spent)
                 spent = [taken]

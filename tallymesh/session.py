@@ -15,6 +15,10 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The passes of a loop repeat their plans, whose compiled code should stay at hand.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A job has one session. Without a class loader of its own, its code compiles faster.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

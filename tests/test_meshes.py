@@ -55,7 +55,7 @@ def test_a_dense_clump_takes_few_passes_that_leave_the_rest_of_the_mesh_alone(sp
     clump = list(itertools.combinations(range(50), 3))
     triangles = figures.mesh_rows(clump, figures.sheet(90, 90))
     mesh = frame(spark, "mesh", triangles)
-    colored = coloring.color_triangles(mesh, progress=Progress(str(tmp_path)))
+    colored = coloring.color_triangles(mesh, block_rows=16_384, progress=Progress(str(tmp_path)))
     assert_first_fit(tuples(colored), mesh_neighbors(triangles))
     passes = [spark.read.parquet(str(step)) for step in sorted(tmp_path.glob("step-*"))]
     assert len(passes) <= 4
@@ -78,7 +78,7 @@ def test_sides_that_fit_a_block_take_few_passes_and_no_sort(
     monkeypatch.delattr(coloring, "color_teams")
     triangles = figures.mesh_rows(*shapes, scattered=True)
     mesh = frame(spark, "mesh", triangles)
-    colored = coloring.color_triangles(mesh, block_rows=256, progress=Progress(str(tmp_path)))
+    colored = coloring.color_triangles(mesh, block_rows=2048, progress=Progress(str(tmp_path)))
     assert_first_fit(tuples(colored), mesh_neighbors(triangles))
     assert len(list(tmp_path.glob("step-*"))) <= most_passes
 
