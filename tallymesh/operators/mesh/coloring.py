@@ -39,8 +39,8 @@ _RUNS_PER_BLOCK = 4
 # Blocks colour sides of up to this many triangles, so their colours stay below three times that.
 _MAX_PER_SIDE = 1024
 _MAX_UNCROWDED = 3
-# A pass that colours less than this share is held up by crowded sides.
-_MIN_PROGRESS = 0.2
+# A triangle comes before three neighbours at least this often. Less is due to crowded sides.
+_MIN_PROGRESS = 0.25
 
 _log = logging.getLogger(__name__)
 
