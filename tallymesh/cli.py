@@ -46,6 +46,7 @@ _OPTIONS = {
     "vertices": {"help": "Parquet table of vertex positions"},
     "spacing": {"default": 8, "type": int, "help": "side of the squares whose vertices merge"},
     "key-file": {"help": "file whose bytes are the secret key, kept off the command line"},
+    "flows": {"help": "Parquet table of flows"},
     "fixes": {"help": "Parquet table of corrections"},
     "format": {"choices": FORMATS, "default": "csv"},
     "schema": {"default": None, "help": "columns and types, like 'site STRING, val DOUBLE'"},
@@ -98,6 +99,12 @@ def share_pairs(spark: SparkSession, args: Arguments) -> None:
     pairs.share_pair_counts(spark, args.input, args.output, Path(args.key_file).read_bytes())
 
 
+@_command("input", "flows", "output")
+def attribute_logs(spark: SparkSession, args: Arguments) -> None:
+    """Add to Parquet log lines the user whom the flows last saw at each line's source."""
+    pairs.attribute_log_lines(spark, args.input, args.flows, args.output)
+
+
 @_command("input", "output", "quarantine", "format", "schema")
 def import_records(spark: SparkSession, args: Arguments) -> None:
     """Load text, CSV or Parquet files into a typed Parquet folder."""
@@ -136,6 +143,13 @@ def audit_means(spark: SparkSession, args: Arguments) -> None:
     write_folder(means.audit_hourly_means(readings, database, args.table), args.output)
 
 
+@_command("input", *_DATABASE)
+def explain_means(spark: SparkSession, args: Arguments) -> None:
+    """Store each probe's part in the daily changes of the means of Parquet readings."""
+    readings = read_table(spark, args.input, "readings")
+    means.store_mean_changes(readings, _database(spark, args), args.table)
+
+
 @_command("input", "output", "quarantine", "progress")
 def color_mesh(spark: SparkSession, args: Arguments) -> None:
     """Colour the triangles of a Parquet mesh so that two sharing a side differ."""
@@ -160,6 +174,18 @@ def simplify_mesh(spark: SparkSession, args: Arguments) -> None:
     meshes.write_coarse_mesh(spark, args.input, args.vertices, args.output, args.spacing)
 
 
+@_command("input", "vertices", "output")
+def outline_mesh(spark: SparkSession, args: Arguments) -> None:
+    """Write the equally painted areas of a Parquet mesh as closed rings of sides."""
+    meshes.write_polygons(spark, args.input, args.vertices, args.output)
+
+
+@_command("input", "output")
+def triangulate(spark: SparkSession, args: Arguments) -> None:
+    """Build and colour one Delaunay mesh over the corners of Parquet shapes."""
+    meshes.triangulate_corners(spark, args.input, args.output)
+
+
 @_command("input", "colors", "output")
 def classify_triangles(spark: SparkSession, args: Arguments) -> None:
     """Find the triangles among Parquet edges and count their corner colours."""

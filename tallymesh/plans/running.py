@@ -24,29 +24,17 @@ def with_running_total(
     size, however large a group is, and each slice starts from the total of the slices before it.
     A caller that has measured every group to fit one task saves that with ``sliced=False``.
     """
+    rows, own = _running(df, keys, order, F.sum, weight, sliced)
+    total = F.coalesce("_carried", F.lit(0)) + own if sliced else own
+    return rows.withColumn(name, total).drop("_slice", "_carried")
 
-    def so_far(*group: str) -> Column:
-        rows = Window.partitionBy(*group).orderBy(*order)
-        return F.sum(weight).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    if not sliced:
-        return df.withColumn(name, so_far(*keys))
-    slices = materialize(
-        df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only a slice's first group can continue an earlier slice: at most one row per partition.
-    carried = (
-        slices.groupBy(*keys, "_slice")
-        .agg(F.sum(weight).alias("_weight"))
-        .select(*keys, "_slice", F.sum("_weight").over(earlier).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    return (
-        join_null_safe(slices, F.broadcast(carried), [*keys, "_slice"], "left")
-        .withColumn(name, F.coalesce("_carried", F.lit(0)) + so_far(*keys, "_slice"))
-        .drop("_slice", "_carried")
-    )
+def with_running_maximum(
+    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: str, name: str
+) -> DataFrame:
+    """Like :func:`with_running_total`, for the largest ``value`` so far that is not null."""
+    rows, own = _running(df, keys, order, F.max, value, sliced=True)
+    return rows.withColumn(name, F.greatest("_carried", own)).drop("_slice", "_carried")
 
 
 def with_position(
@@ -83,3 +71,34 @@ def with_total_to_date(
         .where(F.col(moment).isNotNull())
         .drop("_year")
     )
+
+
+def _running(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    combine: Callable[[ColumnOrName], Column],
+    value: ColumnOrName,
+    sliced: bool,
+) -> tuple[DataFrame, Column]:
+    """The rows with what is ``_carried`` into their slice, and the aggregate within the slice."""
+
+    def so_far(*group: str) -> Column:
+        rows = Window.partitionBy(*group).orderBy(*order)
+        return combine(value).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    if not sliced:
+        return df, so_far(*keys)
+    slices = materialize(
+        df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    # Only a slice's first group can continue an earlier slice: at most one row per partition.
+    carried = (
+        slices.groupBy(*keys, "_slice")
+        .agg(combine(value).alias("_own"))
+        .select(*keys, "_slice", combine("_own").over(earlier).alias("_carried"))
+        .where(F.col("_carried").isNotNull())
+    )
+    joined = join_null_safe(slices, F.broadcast(carried), [*keys, "_slice"], "left")
+    return joined, so_far(*keys, "_slice")

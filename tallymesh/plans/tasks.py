@@ -1,14 +1,16 @@
 """Dealing rows out to tasks, and running Arrow and NumPy code on bounded chunks inside them."""
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymesh import settings
+from tallymesh.functions import ColumnOrName
 
 
 def rebalance(df: DataFrame, column: str) -> DataFrame:
@@ -56,3 +58,19 @@ def map_chunks(df: DataFrame, function: Callable[[pa.Table], pa.Table], schema:
             yield from function(pa.Table.from_batches(held)).to_batches()
 
     return df.mapInArrow(run, schema)
+
+
+def map_ranges(
+    df: DataFrame,
+    n_ranges: int,
+    order: Sequence[ColumnOrName],
+    function: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Cut rows into ranges of about equal size by a unique ``order``, and map each as a whole."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            yield from function(pa.Table.from_batches(held)).to_batches()
+
+    return df.repartitionByRange(max(n_ranges, 1), *order).mapInArrow(run, schema)

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymesh.jobs.current_means import correct_series_means, store_series_means
-from tallymesh.jobs.means import csv_means_to_database, import_records, store_hourly_intake
+from tallymesh.jobs.means import (
+    csv_means_to_database,
+    import_records,
+    store_hourly_intake,
+    store_mean_changes,
+)
 from tallymesh.operators.means import basic, clipping, estimates, robust, series, trends
 from tallymesh.operators.means.readings import SERIES
 from tallymesh.plans.scratch import new_folder
@@ -41,6 +46,12 @@ def mean_corrections_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(table)
 
 
+def mean_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store what each probe's values and share did to its metric's mean from day to day."""
+    readings = load_table(spark, data_dir, "readings")
+    return store_mean_changes(readings, *new_table(spark, "mean_changes"))
+
+
 def mean_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean size of a connection."""
     return basic.mean_global(load_table(spark, data_dir, "flows"), "n_bytes")

@@ -158,3 +158,23 @@ WITH RECURSIVE passes(probe_id, metric, n, kept, n_before) AS (
 SELECT probe_id, metric, n, len(kept) AS n_kept, list_avg(kept) AS mean
 FROM passes WHERE len(kept) = n_before
 """
+
+MEAN_CHANGES = f"""
+WITH used AS (SELECT metric, probe_id, measured_at::DATE AS date, val
+              FROM ({DISTINCT_TIMED_READINGS})),
+days AS (SELECT metric, date, count(*) AS n, avg(val) AS mean FROM used GROUP BY ALL),
+probes AS (
+    SELECT u.metric, late.date AS day, probe_id, any_value(early.mean + late.mean) / 2 AS midway,
+           count(*) FILTER (u.date < late.date) / any_value(early.n) AS share_before,
+           count(*) FILTER (u.date = late.date) / any_value(late.n) AS share_after,
+           coalesce(avg(val) FILTER (u.date < late.date), avg(val)) AS mean_before,
+           coalesce(avg(val) FILTER (u.date = late.date), avg(val)) AS mean_after
+    FROM days early
+    JOIN days late ON late.metric IS NOT DISTINCT FROM early.metric AND late.date = early.date + 1
+    JOIN used u ON u.metric IS NOT DISTINCT FROM late.metric AND u.date IN (early.date, late.date)
+    GROUP BY ALL)
+SELECT * EXCLUDE (midway),
+       (mean_after - mean_before) * (share_before + share_after) / 2 AS level_effect,
+       (share_after - share_before) * ((mean_before + mean_after) / 2 - midway) AS mix_effect
+FROM probes
+"""

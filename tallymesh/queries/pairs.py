@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymesh.jobs.pairs import count_log_pairs, pair_means_to_database, share_pair_counts
+from tallymesh.jobs.pairs import (
+    attribute_log_lines,
+    count_log_pairs,
+    pair_means_to_database,
+    share_pair_counts,
+)
 from tallymesh.operators.pairs import activity, counts, logs, network, similarity, sketches, zones
 from tallymesh.operators.pairs.aliases import with_real_addresses
 from tallymesh.plans.scratch import new_folder
@@ -31,6 +36,12 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.log_quality_report(load_table(spark, data_dir, "log_lines"))
 
 
+def log_user_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each valid log line with the user who was last seen at its source address."""
+    inputs = (table_path(data_dir, name) for name in ("log_lines", "flows"))
+    return attribute_log_lines(spark, *inputs, new_folder(spark, "attributed-lines"))
+
+
 def ip_pair_means_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each logged pair's count and mean transfer size in a database table."""
     lines = load_table(spark, data_dir, "log_lines")

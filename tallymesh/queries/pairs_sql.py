@@ -240,3 +240,15 @@ chains(ip, arrival, hops) AS (
     FROM chains JOIN contacts ON src_ip = ip AND started_at > arrival GROUP BY dst_ip, hops)
 SELECT ip, min(arrival) AS exposed_at, min(hops) AS min_hops FROM chains GROUP BY ip
 """
+
+ATTRIBUTED_LINES = f"""
+WITH lines AS (
+    SELECT line_id, src_ip, dst_ip, try_strptime(fields[4], '%Y-%m-%dT%H:%M:%S') AS parsed,
+           if(strftime(parsed, '%Y-%m-%dT%H:%M:%S') = fields[4] AND year(parsed) > 0, parsed, NULL)
+               AS logged_at
+    FROM ({VALID_LINES}))
+SELECT line_id, l.src_ip, l.dst_ip, logged_at, user_id, started_at AS seen_at
+FROM lines l LEFT JOIN flows f
+  ON l.src_ip = f.src_ip AND user_id IS NOT NULL AND started_at <= logged_at
+QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY started_at DESC, flow_id DESC) = 1
+"""

@@ -78,6 +78,10 @@ def _log_lines(rng: Random) -> list[tuple]:
         fields = [*rng.choices(HOSTS[:8] * 6 + BAD_ADDRESSES[1:], k=2), rng.choice(sizes), "tcp"]
         separator = rng.choice([" ", " ", "\t", ",", " , ", "\v", "\f", " ", "，"])
         lines.append(rng.choice(["", " ,"]) + separator.join(fields) + rng.choice(["", "\r"]))
+    moments = [at(days=d, hours=2, minutes=7 * i).isoformat() for d in (0, 6) for i in range(10)]
+    moments += ["2025-02-30T00:00:00", "2025-03-09T24:00:00", "2025-03-09T02:00:60", "2025-03-09"]
+    moments += ["2025-3-9T2:00:00", "2025-03-09T02:30:00Z", "0000-01-01T00:00:00"]
+    lines += [f"{src} 10.0.0.2 1 {moment} tcp" for src in HOSTS[:4] for moment in moments]
     names = ["a.log", "a.log", "A.log", "a.log ", "_b=[1]*/é.log", ""]
     return [
         (line_id, names[file], at(days=file, hours=rng.randrange(3)), line)

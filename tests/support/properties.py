@@ -382,3 +382,67 @@ def ip_pair_pseudonymized_export(rows: list[tuple], sql: Sql) -> None:
         assert len(flips) == len(dict(flips)), "One prefix both flips and keeps its next bit."
         if len(flips) >= 200:
             assert 0.3 <= statistics.mean(flip for _, flip in flips) <= 0.7
+
+
+def assert_rings(walked: Iterable[tuple]) -> None:
+    """Rows of ``ring, place, a, b`` walk around each ring once, and pass no vertex twice."""
+    for sides in grouped((ring, (place, {a, b})) for ring, place, a, b in walked).values():
+        places, ends = zip(*sorted(sides))
+        assert places == tuple(range(1, len(sides) + 1))
+        joints = [one & other for one, other in zip(ends, ends[1:] + ends[:1])]
+        assert all(len(joint) == 1 for joint in joints) and len(set().union(*joints)) == len(sides)
+
+
+def mesh_polygon_export(rows: list[tuple], sql: Sql) -> None:
+    placed = {v: (x, y) for v, x, y in sql("FROM mesh_vertices WHERE x + y IS NOT NULL")}
+    triangles = {
+        (figure, paint, *sorted(corners))
+        for figure, paint, *corners in sql("SELECT figure_id, paint, a, b, c FROM mesh")
+        if len(placed.keys() & corners) == 3
+    }
+    counts = Counter(t[:2] + side for t in triangles for side in itertools.combinations(t[2:], 2))
+    outline = [(*side, *placed[side[2]], *placed[side[3]]) for side, n in counts.items() if n % 2]
+    assert_same_rows([row[:8] for row in rows], outline)
+    assert_rings(((*row[:2], row[8]), row[9], *row[2:4]) for row in rows)
+
+
+def delaunay_by_definition(points: Sequence[tuple], a: tuple, b: tuple, c: tuple) -> bool:
+    """Whether the points ``a < b < c`` have an empty circle, and are in the fan of all on it."""
+
+    def side(p, q, r):
+        return (q[0] - p[0]) * (r[1] - p[1]) - (r[0] - p[0]) * (q[1] - p[1])
+
+    def height(p):
+        return (p[0] - a[0]) ** 2 + (p[1] - a[1]) ** 2
+
+    area = side(a, b, c)
+    for p in points:
+        power = area * (area * height(p) - side(a, p, c) * height(b) - side(a, b, p) * height(c))
+        if power < 0 or (power == 0 and (p < a or side(b, c, p) * area < 0)):
+            return False
+    return area != 0
+
+
+def assert_delaunay(rows: Sequence[Sequence], points: set[tuple]) -> None:
+    """The triangles tile the points' hull, and each is a Delaunay triangle among its neighbours."""
+    apexes = {}
+    for row in rows:
+        a, b, c = corners = list(zip(row[0:6:2], row[1:6:2]))
+        assert a < b < c
+        if (b[0] - a[0]) * (c[1] - a[1]) < (c[0] - a[0]) * (b[1] - a[1]):
+            corners.reverse()
+        apexes |= {(corners[i - 2], corners[i - 1]): corners[i] for i in range(3)}
+    assert len(apexes) == 3 * len(rows) and set(apexes.values()) == points
+    everything = np.array(list(points))
+    hull = [(p, q) for p, q in apexes if (q, p) not in apexes]
+    assert all(((everything - p) @ [p[1] - q[1], q[0] - p[0]] >= 0).all() for p, q in hull)
+    assert not points or len(rows) == 2 * len(points) - len(hull) - 2
+    for (p, q), r in apexes.items():
+        assert delaunay_by_definition([apexes.get((q, p), r)], *sorted([p, q, r]))
+
+
+def triangulate_and_color(rows: list[tuple], sql: Sql) -> None:
+    corners = sql("SELECT unnest([x1, x2, x3]), unnest([y1, y2, y3]) FROM shapes")
+    assert_delaunay(rows, {point for point in corners if None not in point})
+    mesh = [(i, 0, row[0:2], row[2:4], row[4:6], row[6]) for i, row in enumerate(rows)]
+    assert set(assert_proper(mesh, mesh_neighbors(mesh)).values()) <= {0, 1, 2, 3}

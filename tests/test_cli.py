@@ -141,6 +141,31 @@ def test_a_stored_mesh_is_edited(run, given):
     assert_same_rows(mesh.select("tri_id", "color"), [(1, 0), (2, 1)])
 
 
+def test_log_lines_get_their_users(run, given):
+    given("log_lines", (1, "log", at(), "1.1.1.1 2.2.2.2 0 2025-03-04T00:00:00"))
+    given("flows", (1, at(), at(), 42, "1.1.1.1"))
+    for _ in range(2):
+        [lines] = run("attribute-logs --input @log_lines --flows @flows --output @out", "out")
+        assert_same_rows(lines, [(1, "1.1.1.1", "2.2.2.2", at(days=1), 42, at())])
+
+
+def test_explaining_means_again_replaces_the_table(run, given, database):
+    given("readings", (1, 7, "rtt", at(), at(), 1.0), (2, 7, "rtt", at(days=1), at(), 3.0))
+    for _ in range(2):
+        run(f"explain-means --input @readings --url {database.url} --table t")
+    assert_same_rows(database.read("t").select("day", "level_effect"), [(at(days=1).date(), 2.0)])
+
+
+def test_points_become_a_mesh_and_a_mesh_an_outline(run, given):
+    given("shapes", (1, 0, 0, 0, 1, 1, 0), (2, 1, 1, None, 5, 0, 0))
+    [mesh] = run("triangulate --input @shapes --output @out", "out")
+    assert_same_rows(mesh.drop("color"), [(0, 0, 0, 1, 1, 1), (0, 0, 1, 0, 1, 1)])
+    given("mesh", (1, 0, 1, 2, 4), (2, 0, 1, 3, 4))
+    given("mesh_vertices", (1, 0, 0), (2, 0, 1), (3, 1, 0), (4, 1, 1))
+    [ring] = run("outline-mesh --input @mesh --vertices @mesh_vertices --output @out", "out")
+    assert_same_rows(ring.select("a", "b"), [(1, 2), (2, 4), (3, 4), (1, 3)])
+
+
 def test_a_model_is_trained_again_and_applied(run, given):
     given("flows", *((i, at(), at(), None, "1.1.1.1", f"2.2.2.{i}") for i in range(3)))
     for _ in range(2):

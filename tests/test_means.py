@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tallymesh import settings
-from tallymesh.operators.means import basic, clipping, estimates, robust, series, trends
+from tallymesh.operators.means import basic, breakdown, clipping, estimates, robust, series, trends
 from tests.support.rows import assert_same_rows, at, frame, tuples
 from tests.support.sessions import session_with
 
@@ -97,3 +97,14 @@ def test_a_step_is_found_on_its_day(spark):
     rows = readings(spark, {"step": [1.0] * 48 + [5.0] * 72, "flat": [0.1] * 99}, step_hours=1)
     expected = [(None, "step", at(days=2).date(), 48, 1.0, 72, 5.0, 1.0)]
     assert_same_rows(trends.mean_level_shifts(rows), expected)
+
+
+def test_a_mean_can_fall_by_its_mix_while_every_probe_rises(spark):
+    values = [(1, 0, 10.0)] * 3 + [(None, 0, 2.0), (1, 1, 11.0)] + [(None, 1, 3.0)] * 3
+    values += [(1, 3, 99.0)]
+    rows = [(i, probe, "rtt", at(days=day), at(), v) for i, (probe, day, v) in enumerate(values)]
+    effects = breakdown.mean_change_breakdown(frame(spark, "readings", rows + rows[:2]))
+    assert_same_rows(
+        effects.drop("metric", "day"),
+        [(1, 0.75, 0.25, 10.0, 11.0, 0.5, -2.0), (None, 0.25, 0.75, 2.0, 3.0, 0.5, -2.0)],
+    )

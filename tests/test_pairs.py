@@ -7,6 +7,7 @@ import random
 import pytest
 
 from tallymesh.operators.pairs import activity, counts, logs, similarity, sketches, zones
+from tallymesh.operators.pairs.attribution import log_user_attribution
 from tests.support.rows import assert_same_rows, at, frame, tuples
 
 A, B = "10.0.0.2", "10.0.0.10"
@@ -112,3 +113,13 @@ def test_sources_that_share_popular_destinations_are_rarely_compared(
     monkeypatch.setattr(similarity, "_candidates", lambda *a: found.append(search(*a)) or found[0])
     similarity.approx_similar_sources(flows)
     assert found[0].count() < 0.005 * math.comb(2000, 2)
+
+
+def test_a_sighting_reaches_the_lines_of_a_gateway_in_all_later_tasks(cramped):
+    lines = [(i, "log", at(), f"{A} {B} 1 {at(seconds=i // 2).isoformat()}") for i in range(3000)]
+    seen = [(1, at(seconds=5), 7, A), (2, at(seconds=5), 6, A), (3, at(seconds=9), None, A)]
+    seen += [(4, None, 9, A), (5, at(), 9, B), (6, at(seconds=1490.5), 5, A)]
+    flows = [(flow_id, start, at(), user, src) for flow_id, start, user, src in seen * 2]
+    found = log_user_attribution(frame(cramped, "log_lines", lines), frame(cramped, "flows", flows))
+    users = [None] * 10 + [6] * 2972 + [5] * 18
+    assert_same_rows(found.select("line_id", "user_id"), enumerate(users))
