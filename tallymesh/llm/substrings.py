@@ -37,7 +37,7 @@ from tallymesh.llm.texts import (
     without_spans,
 )
 from tallymesh.llm.window_filter import possible_occurrences
-from tallymesh.plans.joins import HotKeys
+from tallymesh.plans.joins import HotKeys, broadcast_if_small
 
 BLOCK_WORDS = 256
 
@@ -115,7 +115,7 @@ def _true_sources(
 
         return F.transform("doubts", window)
 
-    texts = docs.join(doubtful, document_key() == F.col("document"))
+    texts = docs.join(broadcast_if_small(doubtful), document_key() == F.col("document"))
     wanted = settle(texts.select("doc_id", F.inline_outer(let(_words(), cut))).distinct())
     place = F.struct("doc_id", "first_word")
     earliest = (
