@@ -2,7 +2,8 @@
 
 The tree is a table of *pages*, subtrees that the executors fit. A page with too many rows is fitted
 on a sample, and each of its leaves becomes a page of the next level. So the tree deepens with the
-data while its last leaves keep their size, and no part of it is collected or broadcast.
+data while its last leaves keep their size. A level that is measured to be small is broadcast; to
+any other, its visitors are shuffled.
 
 A query goes down level by level. It traverses each page that it has reached best bin first, and
 follows the nearest of all their leaves. How many is calibrated against an exhaustive search.
@@ -12,10 +13,11 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,13 +27,16 @@ from tallymesh.functions.numbers import uniform
 from tallymesh.llm import tree_pages
 from tallymesh.llm.frames import bounded_sample, settle
 from tallymesh.llm.texts import use_small_batches
+from tallymesh.llm.tree_pages import Visit
 from tallymesh.plans.joins import join_counted
 from tallymesh.plans.scratch import measure
+from tallymesh.plans.tasks import explode_range
 
 MAX_SAMPLE = 8192
 
 # A vector weighs on a task like this many ordinary rows.
 _ROWS_PER_VECTOR = 64
+_COPIES_PER_TASK = 8
 # A level multiplies the pages by some hundreds, so no table needs this many.
 _MAX_LEVELS = 16
 # The share of all permitted misses that the levels above the last may cause.
@@ -61,12 +66,36 @@ def nearest_neighbours(
     return index.search(queries, index.calibrate(queries, recall))
 
 
+@dataclass(frozen=True)
+class Level:
+    """The ``page, tree`` at one depth, also ``shared`` with all tasks if they are small."""
+
+    pages: DataFrame
+    shared: Broadcast | None
+
+    @classmethod
+    def store(cls, pages: DataFrame) -> "Level":
+        """Write the pages to a table, and measure them."""
+        spark = pages.sparkSession
+        pages, seen = measure(pages, n_bytes=F.sum(F.length("tree")))
+        is_small = (seen.n_bytes or 0) <= settings.broadcast_bytes(spark)
+        return cls(pages, spark.sparkContext.broadcast(dict(pages.collect())) if is_small else None)
+
+    def visit(self, visitors: DataFrame, visit: Visit, schema: StructType | str) -> DataFrame:
+        """Bring bounded batches of rows together with the tree of their ``page``."""
+        if shared := self.shared:
+            return visitors.mapInArrow(
+                lambda batches: tree_pages.visit_pages(visit, shared.value, batches), schema
+            )
+        return _by_page(visitors, self.pages, partial(tree_pages.visit_page, visit), schema)
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """An index for the ``k`` nearest: the ``page, tree`` of each level, and the stored ``rows``."""
+    """An index for the ``k`` nearest: its levels from the root down, and the stored ``rows``."""
 
     k: int
-    levels: list[DataFrame]
+    levels: list[Level]
     rows: DataFrame
 
     @classmethod
@@ -83,6 +112,7 @@ class VectorIndex:
         Equal vectors tie in every search, so a crowd of them is represented exactly by its
         ``k + 1`` smallest ids: no query could return any other.
         """
+        use_small_batches(vectors.sparkSession)
         page_rows = max(max_sample, 4 * (k + 1), 32)
         copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
         numbered = _usable(vectors).withColumn("copy", copy)
@@ -100,9 +130,8 @@ class VectorIndex:
                 lambda own: tree_pages.fit_inner_page(own, branching, page_rows),
                 "page STRING, tree BINARY",
             )
-            levels.append(settle(trees))
-            counted = levels[-1].join(large, "page")
-            rows = settle(_by_page(crowded, counted, tree_pages.descend, rows.schema))
+            levels.append(Level.store(trees))
+            rows = settle(levels[-1].visit(crowded.drop("count"), tree_pages.descend, rows.schema))
             stored.append(rows)
         paged = reduce(DataFrame.unionByName, settled, rows).groupBy("page")
         placed = paged.applyInArrow(
@@ -110,7 +139,8 @@ class VectorIndex:
             StructType(list(rows.schema)).add("leaf", "long").add("tree", "binary"),
         )
         placed = settle(placed, spent=stored)
-        return cls(k, [*levels, placed.select("page", "tree").dropna()], placed.drop("tree"))
+        last = Level.store(placed.select("page", "tree").where(F.isnotnull("tree")))
+        return cls(k, [*levels, last], placed.drop("tree"))
 
     def calibrate(self, queries: DataFrame, recall: float, max_probes: int = 256) -> list[float]:
         """How many leaves to visit on each level to find the share ``recall`` of true neighbours.
@@ -122,7 +152,7 @@ class VectorIndex:
         truth = self._true_leaves(probes)
         stops, visits, n_upper = probes.drop("embedding"), [], len(self.levels) - 1
         for depth, level in enumerate(self.levels, 1):
-            stops = settle(self._step(probes, max_probes, stops, level, math.inf), spent=[stops])
+            stops = settle(self._step(probes, stops, level, math.inf), spent=[stops])
             holds_it = F.startswith("true_leaf", F.concat("page", F.lit("/")))
             places = truth.join(stops, "query_id").groupBy("query_id", "vec_id")
             places = places.agg(F.min(F.when(holds_it, F.col("place"))).alias("place")).toArrow()
@@ -134,43 +164,28 @@ class VectorIndex:
 
     def visited_leaves(self, queries: DataFrame, visits: Sequence[float]) -> DataFrame:
         """Per ``query_id``, each leaf that its search reads, as a ``page`` name and a ``size``."""
-        asking, seen = measure(_at_root(queries), n=F.count("*"))
-        return self._route(asking, seen.n, visits)
+        return self._route(settle(_at_root(queries)), visits)
 
     def search(self, queries: DataFrame, visits: Sequence[float]) -> DataFrame:
         """Follow each level's best ``visits`` leaves, and more until they hold over ``k`` rows."""
-        asking, seen = measure(_at_root(queries), n=F.count("*"))
-        leaf = F.substring_index("page", "/", -1).cast("long")
-        stops = (
-            self._route(asking, seen.n, visits)
-            .groupBy("query_id", F.regexp_replace("page", r"/\d+$", "").alias("page"))
-            .agg(F.collect_list(leaf).alias("leaves"))
-        )
-        k = self.k
-        found = _by_page(
-            *_with_demand(asking, seen.n, stops, self.rows),
-            lambda visitors, rows: tree_pages.search_leaves(visitors, rows, k),
-            tree_pages.FOUND,
-        )
+        asking = settle(_at_root(queries))
+        leaves, leaf = self._route(asking, visits), F.substring_index("page", "/", -1).cast("long")
+        by_page = leaves.groupBy("query_id", F.regexp_replace("page", r"/\d+$", "").alias("page"))
+        stops = settle(by_page.agg(F.collect_list(leaf).alias("leaves")), spent=[leaves])
+        compare = partial(tree_pages.search_leaves, k=self.k)
+        found = _by_page(_with_vectors(stops, asking), self.rows, compare, tree_pages.FOUND)
         return self._nearest(found).select("query_id", "rank", "vec_id", "score")
 
-    def _route(self, asking: DataFrame, n_asking: int, visits: Sequence[float]) -> DataFrame:
+    def _route(self, asking: DataFrame, visits: Sequence[float]) -> DataFrame:
         stops = asking.drop("embedding")
         for level, own in zip(self.levels, visits, strict=True):
-            below = self._within(self._step(asking, n_asking, stops, level, own), own)
-            stops = settle(below, spent=[stops])
+            stops = settle(self._within(self._step(asking, stops, level, own), own), spent=[stops])
         return stops
 
-    def _step(
-        self, asking: DataFrame, n_asking: int, stops: DataFrame, level: DataFrame, visits: float
-    ) -> DataFrame:
+    def _step(self, asking: DataFrame, stops: DataFrame, level: Level, visits: float) -> DataFrame:
         """The leaves of the reached pages, with their ``place`` in each query's merged queue."""
-        k = self.k
-        below = _by_page(
-            *_with_demand(asking, n_asking, stops, level),
-            lambda visitors, page: tree_pages.open_page(visitors, page, visits, k),
-            tree_pages.STOPS,
-        )
+        traverse = partial(tree_pages.open_page, visits=visits, k=self.k)
+        below = level.visit(_with_vectors(stops, asking), traverse, tree_pages.STOPS)
         queue = Window.partitionBy("query_id").orderBy("distance", "page")
         n_before = F.sum("size").over(queue) - F.col("size")
         return below.withColumns({"place": F.row_number().over(queue), "n_before": n_before})
@@ -181,14 +196,12 @@ class VectorIndex:
 
     def _true_leaves(self, probes: DataFrame) -> DataFrame:
         """The probes' true neighbours with their ``true_leaf``, from one scan of all rows."""
-        spark, k = probes.sparkSession, self.k
-        shared = spark.sparkContext.broadcast(probes.toArrow())
+        shared, k = probes.sparkSession.sparkContext.broadcast(probes.toArrow()), self.k
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
                 yield from tree_pages.search_all(shared.value, rows, k)
 
-        use_small_batches(spark)
         found = self._nearest(self.rows.mapInArrow(scan, tree_pages.FOUND))
         true_leaf = F.format_string("%s/%d/", "page", "leaf").alias("true_leaf")
         truth = settle(found.select("query_id", "vec_id", true_leaf))
@@ -217,20 +230,8 @@ def _at_root(queries: DataFrame) -> DataFrame:
     return _usable(queries).selectExpr(*columns)
 
 
-def _batch_rows(df: DataFrame) -> int:
-    return max(settings.rows_per_task(df.sparkSession) // _ROWS_PER_VECTOR, 32)
-
-
-def _with_demand(
-    asking: DataFrame, n_asking: int, stops: DataFrame, content: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Visitors with their vectors, and what they visit. A page has at most ``count`` of them."""
-    visitors = stops.join(asking.select("query_id", "embedding"), "query_id")
-    if n_asking <= _batch_rows(asking):
-        visited = content.join(stops.select("page").distinct(), "page", "semi")
-        return tuple(own.withColumn("count", F.lit(n_asking or 1)) for own in (visitors, visited))
-    demand, seen = measure(stops.groupBy("page").count(), n=F.count("*"))
-    return tuple(join_counted(own, demand, seen.n, ["page"]) for own in (visitors, content))
+def _with_vectors(stops: DataFrame, asking: DataFrame) -> DataFrame:
+    return stops.join(asking.select("query_id", "embedding"), "query_id")
 
 
 def _by_page(
@@ -240,12 +241,19 @@ def _by_page(
     schema: StructType | str,
 ) -> DataFrame:
     """Apply a function to bounded batches of a page's visitors, each with a copy of its content."""
-    n_batches = F.ceil(F.col("count") / _batch_rows(visitors))
-    batches = visitors.withColumn("batch", F.pmod(F.xxhash64(*visitors.columns), n_batches))
-    copies = content.withColumn("batch", F.explode(F.sequence(F.lit(0), n_batches - 1)))
+    batch_rows = max(settings.rows_per_task(visitors.sparkSession) // _ROWS_PER_VECTOR, 32)
+    n_batches = F.ceil(F.count("*") / batch_rows).alias("n_batches")
+    demand = visitors.groupBy("page").agg(n_batches)
+    demand, seen = measure(demand, n=F.count("*"), most=F.max("n_batches"))
+    batches, copies = (join_counted(own, demand, seen.n, ["page"]) for own in (visitors, content))
+    batches = batches.withColumn("batch", F.pmod(F.xxhash64(*visitors.columns), "n_batches"))
+    if (seen.most or 0) > _COPIES_PER_TASK:
+        copies = explode_range(copies, "batch", "0L", "n_batches - 1", _COPIES_PER_TASK)
+    else:
+        copies = copies.withColumn("batch", F.expr("explode(sequence(0L, n_batches - 1))"))
     # Both sides may stem from one table, and Spark tells their columns apart only if renamed.
     left, right = (own.toDF(*own.columns).groupBy("page", "batch") for own in (batches, copies))
-    return left.cogroup(right).applyInArrow(function, schema)
+    return left.cogroup(right).applyInArrow(lambda own, page: function(own, page), schema)
 
 
 def _enough_visits(places: pa.Table, recall: float) -> float:

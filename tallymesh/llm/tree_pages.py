@@ -4,7 +4,8 @@ A page is a subtree of bounded size. The root page is named after the length of
 the page below one of a page's leaves has that leaf's number appended, as in ``64/3/17``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,9 @@ from tallymesh.llm.kmeans_tree import KMeansTree, squared_distances
 STOPS = "query_id BIGINT, page STRING, distance DOUBLE, size BIGINT"
 FOUND = "query_id BIGINT, vec_id BIGINT, page STRING, leaf BIGINT, score DOUBLE"
 
+# What is done with some visitors of one page, given its tree if the page is on this level.
+Visit = Callable[[pa.Table, KMeansTree | None], pa.Table]
+
 _QUERIES_AT_ONCE = 256
 _LONG, _TEXT, _REAL = pa.int64(), pa.string(), pa.float64()
 _STOPS = pa.schema({"query_id": _LONG, "page": _TEXT, "distance": _REAL, "size": _LONG})
@@ -31,9 +35,29 @@ def fit_inner_page(sample: pa.Table, branching: int, page_rows: int) -> pa.Table
     return pa.table({"page": sample["page"][:1], "tree": [tree.to_bytes()]})
 
 
-def descend(rows: pa.Table, page: pa.Table) -> pa.Table:
+def visit_page(visit: Visit, visitors: pa.Table, page: pa.Table) -> pa.Table:
+    """Apply a visit to a group of visitors, with the row of their page if there is one."""
+    if not len(visitors):
+        return pa.table({})
+    return visit(visitors, _tree(page["tree"][0].as_py() if len(page) else None))
+
+
+def visit_pages(
+    visit: Visit, trees: Mapping[str, bytes], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Apply a visit to visitors of any pages, given all the trees of their level."""
+    tree_of = cache(lambda page: _tree(trees.get(page)))
+    for batch in batches:
+        batch = batch.sort_by("page")
+        runs = pc.run_end_encode(batch["page"])
+        ends = runs.run_ends.to_pylist()
+        for page, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield from visit(pa.table(batch[start:end]), tree_of(page)).to_batches()
+
+
+def descend(rows: pa.Table, tree: KMeansTree) -> pa.Table:
     """Move rows from an inner page to the pages below it."""
-    leaves = _tree(page).assign(_matrix(rows["embedding"]))
+    leaves = tree.assign(_matrix(rows["embedding"]))
     below = pc.binary_join_element_wise(rows["page"], pa.array(leaves).cast(_TEXT), "/")
     return rows.select(["vec_id", "embedding"]).append_column("page", below)
 
@@ -46,15 +70,14 @@ def fit_last_page(rows: pa.Table, branching: int, leaf_size: int) -> pa.Table:
     return rows.append_column("leaf", pa.array(tree.assign(vectors))).append_column("tree", trees)
 
 
-def open_page(visitors: pa.Table, page: pa.Table, visits: int, k: int) -> pa.Table:
+def open_page(visitors: pa.Table, tree: KMeansTree | None, visits: float, k: int) -> pa.Table:
     """Each visitor's best ``visits`` leaves, and more until they hold over ``k`` rows.
 
     If the page belongs to another level, its visitors stay where they are.
     """
-    if not (len(page) and len(visitors)):
+    if tree is None:
         return visitors.select(_STOPS.names).cast(_STOPS)
-    tree, name, stops = _tree(page), page["page"][0].as_py(), []
-    sizes = tree.sizes.tolist()
+    name, sizes, stops = visitors["page"][0].as_py(), tree.sizes.tolist(), []
     below = [f"{name}/{leaf}" for leaf in range(len(sizes))]
     for batch in visitors.combine_chunks().to_batches(_QUERIES_AT_ONCE):
         own = []
@@ -92,8 +115,8 @@ def search_all(probes: pa.Table, rows: pa.RecordBatch, k: int) -> Iterator[pa.Re
         yield from _closest(queries, own, vectors, estimates, k).to_batches()
 
 
-def _tree(page: pa.Table) -> KMeansTree:
-    return KMeansTree.from_bytes(page["tree"][0].as_py())
+def _tree(stored: bytes | None) -> KMeansTree | None:
+    return KMeansTree.from_bytes(stored) if stored else None
 
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
