@@ -114,8 +114,9 @@ class VectorIndex:
         """
         use_small_batches(vectors.sparkSession)
         page_rows = max(max_sample, 4 * (k + 1), 32)
-        copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-        numbered = _usable(vectors).withColumn("copy", copy)
+        # The hash spares the sort nearly all comparisons of whole vectors.
+        equals = Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id")
+        numbered = _usable(vectors).withColumn("copy", F.row_number().over(equals))
         rows = settle(numbered.where(F.col("copy") <= k + 1).drop("copy"))
         levels, settled, stored = [], [], [rows]
         while len(levels) < _MAX_LEVELS:
