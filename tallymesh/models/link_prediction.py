@@ -96,10 +96,7 @@ def propose(links: DataFrame, model_path: str, k: int = 3, depth: int = 32) -> D
     best, unread, n_unread = _search(asking, _barred(neighbours), lists, hubs, k, depth)
     if n_unread:
         unread = unread.join(neighbours, ["id", "via"])
-        deeper = _through_hubs(unread, neighbours, lists, hubs, k, depth)
-        # A score through hubs alone is too low only for a candidate that was already seen whole.
-        both = best.select(*deeper.columns).union(deeper).groupBy("id", "other_id")
-        best = _top(both.agg(F.max("score").alias("score")), k)
+        best = _best_of([best, _through_hubs(unread, neighbours, lists, hubs, k, depth)], k)
     return best.select("id", "place", "other_id")
 
 
@@ -163,8 +160,9 @@ def _through_hubs(
     while n_unread:
         depth *= _DEEPENING
         best, asking, n_unread = _search(asking, barred, lists, hubs, seen.most, depth)
-        answers.append(best.join(asking.select("id").distinct(), "id", "anti"))
-    found = reduce(DataFrame.union, answers).selectExpr("id AS searcher", "other_id", "score")
+        answers.append(best)
+    found = _best_of(answers, seen.most, "wanted").where("place <= wanted")
+    found = found.selectExpr("id AS searcher", "other_id", "score")
     shared = join_in_blocks(members.select("searcher", "id"), materialize(found), ["searcher"])
     return shared.join(_barred(neighbours), ["id", "other_id"], "anti").drop("searcher")
 
@@ -232,6 +230,15 @@ def _search(
     return best, unread, seen.n
 
 
+def _best_of(answers: list[DataFrame], k: int, *columns: str) -> DataFrame:
+    """Merge searches, of which each later one has only the lists that were left unread.
+
+    Its score is too low only for a candidate that an earlier one had already scored in full.
+    """
+    rows = reduce(DataFrame.union, (own["id", "other_id", *columns, "score"] for own in answers))
+    return _top(rows.groupBy("id", "other_id", *columns).agg(F.max("score").alias("score")), k)
+
+
 def _bounds(tails: DataFrame) -> DataFrame:
     """Per ``id``, the most that the unread tails of its lists can add to any one score."""
     return tails.groupBy("id").agg(
