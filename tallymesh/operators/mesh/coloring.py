@@ -32,7 +32,7 @@ from tallymesh.plans.joins import HotKeys, join_counted, with_hot_keys
 from tallymesh.plans.scratch import Progress, materialize, release
 from tallymesh.plans.tasks import shipped
 
-# A block of this size takes about a second and 100 MB. Larger ones leave fewer clashes between them.
+# The larger the blocks, the fewer triangles clash between them and wait for a further pass.
 BLOCK_ROWS = 131_072
 _RUNS_PER_BLOCK = 4
 

@@ -36,7 +36,7 @@ def walk_rings(spark, links, rows_per_task):
 
 def test_a_long_ring_a_chain_of_rings_and_petals_on_a_hub_take_few_levels(spark):
     rng = Random(1)
-    links = [(i, (i + 1) % 900) for i in range(900)]
+    links = [(i, (i + 1) % 1300) for i in range(1300)]
     for v in range(7000, 7200, 2):
         links += [*itertools.combinations([v, v + 1, v + 2], 2)]
         links += [*itertools.combinations([0, v + 3000, v + 3001], 2)]
