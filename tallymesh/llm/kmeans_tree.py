@@ -9,7 +9,7 @@ from functools import cached_property
 
 import numpy as np
 
-_LLOYD_STEPS = 10
+_SPLIT_STEPS, _JOINT_STEPS = 8, 5
 _MAX_DEPTH = 32
 
 
@@ -30,26 +30,32 @@ class KMeansTree:
 
     @classmethod
     def fit(cls, vectors: np.ndarray, branching: int, leaf_size: int) -> "KMeansTree":
-        """Split the distinct vectors until no cluster has more than ``leaf_size`` of them."""
+        """Split the distinct vectors until no cluster has more than ``leaf_size`` of them.
+
+        All leaves then compete for the vectors, which reunites clusters that a split cut through.
+        """
         random, distinct = np.random.default_rng(0), np.unique(vectors, axis=0)
-        centres, children, radii = [distinct.mean(axis=0)], {}, {}
+        centres, children, below = [distinct.mean(axis=0)], {}, {}
 
         def grow(node: int, members: np.ndarray, depth: int) -> list[int]:
-            k = min(branching, math.ceil(len(members) / leaf_size))
-            clusters = _k_means(members, k, random) if k > 1 and depth < _MAX_DEPTH else []
-            if len(clusters) < 2:
-                return [node]
-            children[node] = len(centres), len(centres) + len(clusters)
-            centres.extend(cluster.mean(axis=0) for cluster in clusters)
-            below = zip(range(*children[node]), clusters)
-            leaves = [leaf for child, cluster in below for leaf in grow(child, cluster, depth + 1)]
-            radii[node] = max(np.linalg.norm(centres[leaf] - centres[node]) for leaf in leaves)
-            return leaves
+            k, clusters = min(branching, math.ceil(len(members) / leaf_size)), []
+            if k > 1 and depth < _MAX_DEPTH:
+                nearest, _ = _lloyd(members, random.choice(members, k, replace=False), _SPLIT_STEPS)
+                clusters = [members[nearest == cluster] for cluster in np.unique(nearest)]
+            below[node] = [node]
+            if len(clusters) > 1:
+                children[node] = len(centres), len(centres) + len(clusters)
+                centres.extend(cluster.mean(axis=0) for cluster in clusters)
+                parts = zip(range(*children[node]), clusters)
+                below[node] = [leaf for child, own in parts for leaf in grow(child, own, depth + 1)]
+            return below[node]
 
         leaves, nodes = np.array(grow(0, distinct, 0)), range(len(centres))
+        placed = np.array(centres)
+        _, placed[leaves] = _lloyd(distinct, placed[leaves], _JOINT_STEPS)
         ranges = np.array([children.get(node, (0, 0)) for node in nodes])
-        reach = np.array([radii.get(node, 0.0) for node in nodes])
-        tree = cls(np.array(centres), ranges, reach, leaves, np.ones(len(leaves)))
+        reach = [np.linalg.norm(placed[below[node]] - placed[node], axis=1).max() for node in nodes]
+        tree = cls(placed, ranges, np.array(reach), leaves, np.ones(len(leaves)))
         return replace(tree, sizes=np.bincount(tree.assign(vectors), minlength=len(leaves)))
 
     @classmethod
@@ -106,12 +112,13 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _k_means(vectors: np.ndarray, k: int, random: np.random.Generator) -> list[np.ndarray]:
-    """The non-empty clusters that Lloyd's algorithm finds."""
-    centred = vectors - vectors.mean(axis=0)
-    centres = random.choice(centred, k, replace=False)
-    for _ in range(_LLOYD_STEPS):
-        nearest = (np.square(centres).sum(axis=1) / 2 - centred @ centres.T).argmin(axis=1)
-        members = np.flatnonzero(np.bincount(nearest))[:, None] == nearest
-        centres = members @ centred / members.sum(axis=1, keepdims=True)
-    return [vectors[own] for own in members]
+def _lloyd(vectors: np.ndarray, centres: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's cluster and the moved centres, after some steps of Lloyd's algorithm."""
+    origin = vectors.mean(axis=0)
+    vectors, centres = vectors - origin, centres - origin
+    for _ in range(steps):
+        nearest = (np.square(centres).sum(axis=1) / 2 - vectors @ centres.T).argmin(axis=1)
+        filled = np.flatnonzero(np.bincount(nearest))
+        members = filled[:, None] == nearest
+        centres[filled] = members @ vectors / members.sum(axis=1, keepdims=True)
+    return nearest, centres + origin

@@ -40,7 +40,7 @@ _COPIES_PER_TASK = 8
 # A level multiplies the pages by some hundreds, so no table needs this many.
 _MAX_LEVELS = 16
 # The share of all permitted misses that the levels above the last may cause.
-_UPPER_MISSES = 0.4
+_UPPER_MISSES = 0.2
 
 _log = logging.getLogger(__name__)
 
