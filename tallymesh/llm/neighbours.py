@@ -42,6 +42,17 @@ _MAX_LEVELS = 16
 # The share of all permitted misses that the levels above the last may cause.
 _UPPER_MISSES = 0.2
 
+# For each of a probe's true neighbours, the place in the queue of the leaf above it, or null.
+_PLACES = """explode(transform(true_leaves, path -> array_position(
+    sort_array(flatten(pages.leaves).distance),
+    get(flatten(transform(
+        filter(pages, own -> startswith(path, own.page || '/')),
+        own -> filter(
+            own.leaves, it -> it.leaf < 0 OR startswith(path, own.page || '/' || it.leaf || '/')
+        )
+    )), 0).distance
+))) AS place"""
+
 _log = logging.getLogger(__name__)
 
 
@@ -153,50 +164,57 @@ class VectorIndex:
         truth = self._true_leaves(probes)
         stops, visits, n_upper = probes.drop("embedding"), [], len(self.levels) - 1
         for depth, level in enumerate(self.levels, 1):
-            stops = settle(self._step(probes, stops, level, math.inf), spent=[stops])
-            holds_it = F.startswith("true_leaf", F.concat("page", F.lit("/")))
-            places = truth.join(stops, "query_id").groupBy("query_id", "vec_id")
-            places = places.agg(F.min(F.when(holds_it, F.col("place"))).alias("place")).toArrow()
+            queues = settle(self._step(probes, stops, level, math.inf))
+            places = truth.join(queues, "query_id").selectExpr("query_id", _PLACES).toArrow()
             share = _UPPER_MISSES * depth / n_upper if depth <= n_upper else 1
             visits.append(_enough_visits(places, 1 - share * (1 - recall)))
-            stops = self._within(stops, visits[-1])
+            stops = _below(self._within(queues, visits[-1]))
         _log.info("Queries visit %s leaves, level by level", visits)
         return visits
 
     def visited_leaves(self, queries: DataFrame, visits: Sequence[float]) -> DataFrame:
         """Per ``query_id``, each leaf that its search reads, as a ``page`` name and a ``size``."""
-        return self._route(settle(_at_root(queries)), visits)
+        return _below(self._route(settle(_at_root(queries)), visits))
 
     def search(self, queries: DataFrame, visits: Sequence[float]) -> DataFrame:
         """Follow each level's best ``visits`` leaves, and more until they hold over ``k`` rows."""
         asking = settle(_at_root(queries))
-        leaves, leaf = self._route(asking, visits), F.substring_index("page", "/", -1).cast("long")
-        by_page = leaves.groupBy("query_id", F.regexp_replace("page", r"/\d+$", "").alias("page"))
-        stops = settle(by_page.agg(F.collect_list(leaf).alias("leaves")), spent=[leaves])
+        stops = self._route(asking, visits).withColumn("leaves", F.col("leaves.leaf"))
         compare = partial(tree_pages.search_leaves, k=self.k)
         found = _by_page(_with_vectors(stops, asking), self.rows, compare, tree_pages.FOUND)
         return self._nearest(found).select("query_id", "rank", "vec_id", "score")
 
     def _route(self, asking: DataFrame, visits: Sequence[float]) -> DataFrame:
-        stops = asking.drop("embedding")
+        """Per ``query_id`` and last ``page``, the ``leaves`` to read."""
+        stops, spent = asking.drop("embedding"), []
         for level, own in zip(self.levels, visits, strict=True):
-            stops = settle(self._within(self._step(asking, stops, level, own), own), spent=[stops])
-        return stops
+            chosen = settle(self._within(self._step(asking, stops, level, own), own), spent)
+            stops, spent = _below(chosen), [chosen]
+        return chosen
 
     def _step(self, asking: DataFrame, stops: DataFrame, level: Level, visits: float) -> DataFrame:
-        """The leaves of the reached pages, with their ``place`` in each query's merged queue."""
+        """Per ``query_id``, the ``pages`` that it has reached, each with its best leaves."""
         traverse = partial(tree_pages.open_page, visits=visits, k=self.k)
-        below = level.visit(_with_vectors(stops, asking), traverse, tree_pages.STOPS)
-        queue = Window.partitionBy("query_id").orderBy("distance", "page")
-        n_before = F.sum("size").over(queue) - F.col("size")
-        return below.withColumns({"place": F.row_number().over(queue), "n_before": n_before})
-
-    def _within(self, stops: DataFrame, visits: float) -> DataFrame:
-        is_visited = (F.col("place") <= visits) | (F.col("n_before") <= self.k)
-        return stops.where(is_visited).drop("place", "n_before")
+        opened = level.visit(_with_vectors(stops, asking), traverse, tree_pages.STOPS)
+        return opened.groupBy("query_id").agg(F.expr("collect_list(struct(page, leaves)) AS pages"))
+
+    def _within(self, queues: DataFrame, visits: float) -> DataFrame:
+        """Merge each query's queues, and list by ``page`` the ``leaves`` at their head."""
+        for_k_rows = f"""aggregate(
+            slice(queue.size, 1, {self.k + 1}), struct(0 AS leaves, 0L AS held),
+            (n, size) -> struct(n.leaves + int(n.held <= {self.k}) AS leaves, n.held + size AS held)
+        ).leaves"""
+        n_visited = F.least(F.greatest(F.lit(visits), F.expr(for_k_rows)), F.size("queue"))
+        return (
+            queues.withColumn("queue", F.sort_array(F.flatten("pages.leaves")))
+            .withColumn("reach", F.element_at("queue", n_visited.cast("int"))["distance"])
+            .selectExpr("query_id", "reach", "inline(pages)")
+            .where("array_min(leaves.distance) <= reach")
+            .selectExpr("query_id", "page", "filter(leaves, it -> it.distance <= reach) AS leaves")
+        )
 
     def _true_leaves(self, probes: DataFrame) -> DataFrame:
-        """The probes' true neighbours with their ``true_leaf``, from one scan of all rows."""
+        """Per probe, the paths of its true neighbours' leaves, from one scan of all rows."""
         shared, k = probes.sparkSession.sparkContext.broadcast(probes.toArrow()), self.k
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,8 +222,8 @@ class VectorIndex:
                 yield from tree_pages.search_all(shared.value, rows, k)
 
         found = self._nearest(self.rows.mapInArrow(scan, tree_pages.FOUND))
-        true_leaf = F.format_string("%s/%d/", "page", "leaf").alias("true_leaf")
-        truth = settle(found.select("query_id", "vec_id", true_leaf))
+        path = F.format_string("%s/%d/", "page", "leaf")
+        truth = settle(found.groupBy("query_id").agg(F.collect_list(path).alias("true_leaves")))
         shared.destroy()
         return truth
 
@@ -231,6 +249,13 @@ def _at_root(queries: DataFrame) -> DataFrame:
     return _usable(queries).selectExpr(*columns)
 
 
+def _below(chosen: DataFrame) -> DataFrame:
+    """Each of the chosen ``leaves`` as the ``page`` that it stands for."""
+    page = "if(leaf < 0, page, page || '/' || leaf) AS page"
+    leaves = chosen.selectExpr("query_id", "page", "inline(leaves)")
+    return leaves.selectExpr("query_id", page, "distance", "size")
+
+
 def _with_vectors(stops: DataFrame, asking: DataFrame) -> DataFrame:
     return stops.join(asking.select("query_id", "embedding"), "query_id")
 

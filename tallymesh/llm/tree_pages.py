@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from tallymesh.llm.kmeans_tree import KMeansTree, squared_distances
 
-STOPS = "query_id BIGINT, page STRING, distance DOUBLE, size BIGINT"
+STOPS = "query_id BIGINT, page STRING, leaves ARRAY<STRUCT<distance: DOUBLE, size: INT, leaf: INT>>"
 FOUND = "query_id BIGINT, vec_id BIGINT, page STRING, leaf BIGINT, score DOUBLE"
 
 # What is done with some visitors of one page, given its tree if the page is on this level.
@@ -21,7 +21,8 @@ Visit = Callable[[pa.Table, KMeansTree | None], pa.Table]
 
 _QUERIES_AT_ONCE = 256
 _LONG, _TEXT, _REAL = pa.int64(), pa.string(), pa.float64()
-_STOPS = pa.schema({"query_id": _LONG, "page": _TEXT, "distance": _REAL, "size": _LONG})
+_LEAVES = pa.list_(pa.struct({"distance": _REAL, "size": pa.int32(), "leaf": pa.int32()}))
+_STOPS = pa.schema({"query_id": _LONG, "page": _TEXT, "leaves": _LEAVES})
 _FOUND = pa.schema(
     {"query_id": _LONG, "vec_id": _LONG, "page": _TEXT, "leaf": _LONG, "score": _REAL}
 )
@@ -73,24 +74,17 @@ def fit_last_page(rows: pa.Table, branching: int, leaf_size: int) -> pa.Table:
 def open_page(visitors: pa.Table, tree: KMeansTree | None, visits: float, k: int) -> pa.Table:
     """Each visitor's best ``visits`` leaves, and more until they hold over ``k`` rows.
 
-    If the page belongs to another level, its visitors stay where they are.
+    If the page belongs to another level, its visitors stay where they are, at the leaf -1.
     """
     if tree is None:
-        return visitors.select(_STOPS.names).cast(_STOPS)
-    name, sizes, stops = visitors["page"][0].as_py(), tree.sizes.tolist(), []
-    below = [f"{name}/{leaf}" for leaf in range(len(sizes))]
-    for batch in visitors.combine_chunks().to_batches(_QUERIES_AT_ONCE):
-        own = []
-        traversals = tree.best_bins(_matrix(batch["embedding"]))
-        for query_id, leaves in zip(batch["query_id"].to_pylist(), traversals):
-            n_rows = 0
-            for n_visited, (leaf, distance) in enumerate(leaves, 1):
-                own.append((query_id, below[leaf], distance, sizes[leaf]))
-                n_rows += sizes[leaf]
-                if n_visited >= visits and n_rows > k:
-                    break
-        stops.append(pa.table(list(zip(*own)), _STOPS))
-    return pa.concat_tables(stops)
+        places = zip(visitors["distance"].to_pylist(), visitors["size"].to_pylist())
+        chunks = [pa.array([[(*place, -1)] for place in places], _LEAVES)]
+    else:
+        sizes, chunks = tree.sizes.tolist(), []
+        for batch in visitors.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+            traversals = tree.best_bins(_matrix(batch["embedding"]))
+            chunks.append(pa.array([_first(own, sizes, visits, k) for own in traversals], _LEAVES))
+    return pa.table([visitors["query_id"], visitors["page"], pa.chunked_array(chunks)], _STOPS)
 
 
 def search_leaves(visitors: pa.Table, rows: pa.Table, k: int) -> pa.Table:
@@ -115,6 +109,16 @@ def search_all(probes: pa.Table, rows: pa.RecordBatch, k: int) -> Iterator[pa.Re
         yield from _closest(queries, own, vectors, estimates, k).to_batches()
 
 
+def _first(leaves: Iterator[tuple], sizes: list[int], visits: float, k: int) -> list[tuple]:
+    taken, n_rows = [], 0
+    for leaf, distance in leaves:
+        taken.append((distance, sizes[leaf], leaf))
+        n_rows += sizes[leaf]
+        if len(taken) >= visits and n_rows > k:
+            break
+    return taken
+
+
 def _tree(stored: bytes | None) -> KMeansTree | None:
     return KMeansTree.from_bytes(stored) if stored else None
 
