@@ -14,6 +14,7 @@ from tallymesh.llm.decontamination import find_contamination
 from tallymesh.llm.frames import WHITESPACE, document_key, settle
 from tallymesh.llm.lexical_search import search_documents
 from tallymesh.llm.lines import dedup_lines
+from tallymesh.llm.moments import Grid
 from tallymesh.llm.neighbours import nearest_neighbours
 from tallymesh.llm.quality import score_quality, train_quality_model
 from tallymesh.llm.simhash import simhash_groups
@@ -152,32 +153,23 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The grid has steps of 1/1024 and lies far from the origin, where a fit that does not centre
     first goes wrong. An entry too large for its 64 bits counts as not finite. ``deviation`` is the
-    exact squared distance from the mean times ``n`` squared, or null if that exceeds 64 bits.
+    exact squared distance from the mean times ``n`` squared, or null if that exceeds 64 bits, as it
+    does among millions of vectors. ``wide_deviation`` is the same number with up to 38 digits.
     """
-
-    def on_grid(entry: Column) -> Column:
-        return F.when(F.abs(entry) < 2.0**52, F.floor(1024 * entry.cast("double")) + 100_000)
-
-    vectors = load_corpus_table(spark, data_dir, "embeddings")
-    vectors = vectors.select("vec_id", F.transform("embedding", on_grid).alias("embedding"))
-    model = whitening.fit_whitening(vectors, n_components=8)
-    n = F.lit(model.moments.n).cast("long")
-    totals = F.lit(model.moments.totals).cast("array<bigint>")
-    gaps = F.transform("embedding", lambda x, i: F.try_subtract(F.try_multiply(n, x), totals[i]))
-    deviation = F.aggregate(
-        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
-    )
-    rows = whitening.whiten(vectors, model)
-    rows = settle(rows.select("vec_id", deviation.alias("deviation"), "whitened"))
+    vectors = load_corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, n_components=8, grid=Grid(1024, offset=100_000))
+    rows = settle(whitening.whiten(vectors, model).drop("embedding"))
     explained = F.lit(model.explained.tolist()).cast("array<double>")
-    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    deviation = F.col("deviation")
+    return rows.select("vec_id", deviation, F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
-        n.alias("n"),
-        "deviation",
+        F.lit(model.moments.n).cast("long").alias("n"),
+        F.when(deviation <= 2**63 - 1, deviation.cast("long")).alias("deviation"),
         F.col("col").alias("whitened"),
         explained[F.col("pos")].alias("explained"),
         F.lit(whitening.identity_error(rows, model)).alias("identity_error"),
+        deviation.alias("wide_deviation"),
     )
 
 

@@ -1,11 +1,10 @@
 """Whiten embeddings: turn them onto their principal axes, and scale each axis to unit variance.
 
-One scan takes the mean and a second multiplies the centred vectors, each task passing on only its
-own sums. The covariance, whose size depends on the dimensions alone, is divided into eigenvectors
-by polar decompositions. The projection is broadcast, so the vectors are never shuffled.
+Two scans take the covariance, whose size depends on the dimensions alone. It is divided into
+eigenvectors by polar decompositions. The projection is broadcast, so no vector is ever shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,25 +12,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymesh.functions.numbers import is_finite
+from tallymesh.llm.frames import with_fields
+from tallymesh.llm.moments import (
+    MAX_DIMENSIONS,
+    WHOLE_NUMBER,
+    Grid,
+    Moments,
+    Vectors,
+    in_chunks,
+    vector_moments,
+)
 from tallymesh.llm.spectral import EPSILON, leading_eigenpairs
 from tallymesh.llm.texts import use_small_batches
 
-# Bounds the covariance and the broadcast projection, at 128 MB each.
-MAX_DIMENSIONS = 4096
-
-
-class Moments(NamedTuple):
-    """Of ``n`` vectors: their sums, their mean, and their covariance with the divisor ``n``.
-
-    The ``totals`` of whole numbers are exact, or None where they exceed 64 bits.
-    """
-
-    n: int
-    totals: list[int | float | None]
-    mean: np.ndarray
-    covariance: np.ndarray
-
 
 class Whitening(NamedTuple):
     """The leading unit eigenvectors of a covariance, as columns, and the variance along each."""
@@ -39,6 +32,7 @@ class Whitening(NamedTuple):
     moments: Moments
     variances: np.ndarray
     components: np.ndarray
+    grid: Grid | None = None
 
     @property
     def explained(self) -> np.ndarray:
@@ -46,19 +40,21 @@ class Whitening(NamedTuple):
         return self.variances / (np.trace(self.moments.covariance) or 1.0)
 
 
-def fit_whitening(vectors: DataFrame, n_components: int = MAX_DIMENSIONS) -> Whitening:
+def fit_whitening(
+    vectors: DataFrame, n_components: int = MAX_DIMENSIONS, grid: Grid | None = None
+) -> Whitening:
     """Fit on every ``embedding``, and keep ``n_components`` or one per dimension if that is fewer.
 
     A vector that is null, or has a null or non-finite entry, takes no part. A repeated row counts
     each time. A vector shorter than the longest, even an empty one, is taken to have the mean in
     the dimensions that it lacks. A variance within rounding error of 0 is 0. Without any vector
-    there are no components.
+    there are no components. With a ``grid``, the model is of the vectors' points on it.
     """
-    moments = vector_moments(vectors, "embedding")
+    moments = vector_moments(vectors, "embedding", grid)
     variances, components = leading_eigenpairs(moments.covariance, n_components)
     noise = np.trace(moments.covariance) + EPSILON * np.square(moments.mean).sum()
     is_real = variances > 16 * len(moments.mean) * EPSILON * noise
-    return Whitening(moments, np.where(is_real, variances, 0.0), components)
+    return Whitening(moments, np.where(is_real, variances, 0.0), components, grid)
 
 
 def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
@@ -66,19 +62,54 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
 
     The coordinate on a component without variance is 0. Entries beyond the model's dimensions are
     ignored. Ids play no role, so null and repeated ones pass through.
+
+    A model on a grid also adds ``deviation``, which is the squared distance from the mean times the
+    square of the fit's ``n``. It is an exact whole number, or null beyond 38 digits. The new
+    columns take the place of any with the same names.
     """
-    spark, deviations = vectors.sparkSession, np.sqrt(model.variances)
-    projection = model.components / np.where(deviations > 0, deviations, np.inf)
-    shared = spark.sparkContext.broadcast((model.moments.mean, projection))
+    spark, spreads, grid = vectors.sparkSession, np.sqrt(model.variances), model.grid
+    projection = model.components / np.where(spreads > 0, spreads, np.inf)
+    fit = model.moments
+    shared = spark.sparkContext.broadcast((projection, fit.mean, fit.n, fit.totals))
+
+    def describe(chunk: Vectors) -> pa.Array:
+        matrix, mean, n, totals = shared.value
+        bounds = matrix.shape[1] * np.arange(len(chunk.lengths) + 1, dtype=np.int32)
+        coordinates = (chunk.less(mean) @ matrix).ravel()
+        fields = {"whitened": pa.ListArray.from_arrays(bounds, coordinates)}
+        if grid:
+            fields["deviation"] = exact_deviations(chunk, n, totals)
+        places = pa.array(np.cumsum(chunk.usable) - 1, mask=~chunk.usable)
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields)).take(places)
 
     def project(embeddings: pa.Array) -> pa.Array:
-        mean, matrix = shared.value
-        bounds = matrix.shape[1] * np.arange(len(embeddings) + 1, dtype=np.int32)
-        return pa.ListArray.from_arrays(bounds, (_centred(embeddings, mean) @ matrix).ravel())
+        chunks = in_chunks(embeddings, grid, width=len(shared.value[0]))
+        return pa.concat_arrays([describe(chunk) for chunk in chunks])
 
     use_small_batches(spark)
-    whitened = F.arrow_udf(project, "ARRAY<DOUBLE>").asNondeterministic()("embedding")
-    return _usable(vectors, "embedding").withColumn("whitened", whitened)
+    added = "whitened: ARRAY<DOUBLE>" + (", deviation: DECIMAL(38, 0)" if grid else "")
+    described = F.arrow_udf(project, f"STRUCT<{added}>").asNondeterministic()("embedding")
+    rows = with_fields(vectors.where(F.col("embedding").isNotNull()), described)
+    return rows.where(F.col("whitened").isNotNull())
+
+
+def exact_deviations(points: Vectors, n: int, totals: Sequence[int]) -> pa.Array:
+    """Per point ``x`` of a grid, the sum of ``(n * x - total) ** 2`` over the dimensions it has.
+
+    With ``total = n * whole + rest`` and ``y = x - whole``, a term is ``(n * y - rest) ** 2``. The
+    sums of ``y * y`` and ``y * rest`` are small, so only a few steps per point need long integers.
+    """
+    whole = np.array([total // n for total in totals], np.int64)
+    rest = np.array([total % n for total in totals], object)
+    gaps = points.less(whole)
+    largest = int(np.abs(gaps).max(initial=0))
+    if len(totals) * largest * max(largest, n) >= 1 << 63:
+        gaps = gaps.astype(object)
+    squares = (gaps * gaps).sum(axis=1).astype(object)
+    mixed = (gaps @ rest.astype(gaps.dtype)).astype(object)
+    constant = np.cumsum(np.insert(rest * rest, 0, 0))[np.minimum(points.lengths, len(totals))]
+    deviations = n * n * squares - 2 * n * mixed + constant
+    return pa.array(np.where(deviations < 10**38, deviations, None).tolist(), WHOLE_NUMBER)
 
 
 def identity_error(whitened: DataFrame, model: Whitening) -> float:
@@ -90,65 +121,3 @@ def identity_error(whitened: DataFrame, model: Whitening) -> float:
     if not measured.n:
         return 0.0
     return float(np.abs(measured.covariance - np.diag(model.variances > 0)).max(initial=0))
-
-
-def vector_moments(vectors: DataFrame, column: str) -> Moments:
-    """The moments of a column of vectors, under the rules of :func:`fit_whitening`."""
-    usable = _usable(vectors.select(column), column)
-    # An empty vector has one row here, in a null dimension.
-    dimensions = (
-        usable.select(F.posexplode_outer(column).alias("dimension", "entry"))
-        .groupBy("dimension")
-        .agg(*map(F.expr, ["count(*) AS n", "try_sum(entry) AS total", "avg(entry) AS avg"]))
-        .orderBy("dimension")
-        .take(MAX_DIMENSIONS + 2)
-    )
-    n = sum(row.n for row in dimensions if not row.dimension)
-    dimensions = [row for row in dimensions if row.dimension is not None]
-    if len(dimensions) > MAX_DIMENSIONS:
-        raise ValueError(f"Vectors may have at most {MAX_DIMENSIONS} dimensions.")
-    mean = np.array([row.avg for row in dimensions], float)
-    products = _centred_products(usable, mean) / max(n, 1)
-    # The centred vectors average to the rounding error of the mean, which is taken back out.
-    drift = products[-1, :-1]
-    covariance = products[:-1, :-1] - np.outer(drift, drift)
-    if not np.isfinite(covariance).all():
-        raise OverflowError("The vectors' covariance is beyond double precision.")
-    return Moments(n, [row.total for row in dimensions], mean + drift, covariance)
-
-
-def _usable(vectors: DataFrame, column: str) -> DataFrame:
-    return vectors.where(F.forall(column, is_finite))
-
-
-def _centred_products(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
-    """The sum of the outer products of all centred vectors, each with a further entry of 1."""
-    size = len(mean) + 1
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((size, size))
-        for batch in batches:
-            centred = np.column_stack([_centred(batch[0], mean), np.ones(batch.num_rows)])
-            sums += centred.T @ centred
-        cells = np.flatnonzero(np.triu(sums))
-        yield pa.record_batch({"cell": cells, "product": sums.flat[cells]})
-
-    use_small_batches(vectors.sparkSession)
-    of_tasks = vectors.mapInArrow(multiply, "cell BIGINT, product DOUBLE")
-    cells, products = of_tasks.groupBy("cell").agg(F.sum("product")).toArrow().columns
-    upper = np.zeros((size, size))
-    upper.flat[cells.to_numpy()] = products.to_numpy()
-    return upper + np.triu(upper, 1).T
-
-
-def _centred(embeddings: pa.ListArray, mean: np.ndarray) -> np.ndarray:
-    """The vectors less the mean, as the rows of a matrix with 0 for each missing entry."""
-    lengths = embeddings.value_lengths().to_numpy()
-    entries = np.asarray(embeddings.flatten(), np.float64)
-    if (lengths == len(mean)).all():
-        return entries.reshape(len(lengths), len(mean)) - mean
-    rows = np.repeat(np.arange(len(lengths)), lengths)
-    columns = np.arange(len(entries)) - (np.cumsum(lengths) - lengths)[rows]
-    known, centred = columns < len(mean), np.zeros((len(lengths), len(mean)))
-    centred[rows[known], columns[known]] = entries[known] - mean[columns[known]]
-    return centred

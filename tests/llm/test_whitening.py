@@ -1,12 +1,16 @@
 """The eigensolver and the whitening against NumPy's own decompositions."""
 
 import math
+import pickle
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallymesh.llm.moments import MAX_DIMENSIONS, Grid, Vectors, in_chunks, vector_moments
+from tallymesh.llm.queries import whitened_embeddings
 from tallymesh.llm.spectral import leading_eigenpairs, polar_factor
-from tallymesh.llm.whitening import MAX_DIMENSIONS, fit_whitening, identity_error, whiten
+from tallymesh.llm.whitening import exact_deviations, fit_whitening, identity_error, whiten
 from tests.llm.corpora import plan
 from tests.support.rows import assert_same_rows, frame, tuples
 
@@ -110,3 +114,53 @@ def test_vectors_without_variance_whiten_to_zero(spark, embeddings):
 def test_a_covariance_beyond_its_bound_is_refused(spark):
     with pytest.raises(ValueError, match="dimensions"):
         fit_whitening(frame(spark, VECTORS, [(1, []), (2, [1.0] * (MAX_DIMENSIONS + 1))]))
+
+
+@pytest.mark.parametrize("n", [1, 3_000_000, 10**12])
+@pytest.mark.parametrize("spread", [1, 1e7, 1e15])
+def test_deviations_are_exact_for_any_number_of_vectors(n, spread):
+    rng = np.random.default_rng(2)
+    lists = [(spread * rng.uniform(-1, 1, length)).tolist() for length in (6, 6, 3, 0, 9)]
+    totals = [int(n * 1024 * spread * share) + 5 for share in rng.uniform(-1, 1, 6)]
+    expected = [
+        sum((n * (math.floor(1024 * entry) + 7) - total) ** 2 for entry, total in zip(own, totals))
+        for own in lists
+    ]
+    found = exact_deviations(Vectors(pa.array(lists), Grid(1024, 7)), n, totals)
+    assert found.to_pylist() == [own if own < 10**38 else None for own in expected]
+
+
+def test_sums_on_a_grid_are_exact_beyond_64_bits(cramped):
+    lists = [[2.0**51 + i, -(2.0**51) - 3 * i] for i in range(300)]
+    vectors = frame(cramped, VECTORS, enumerate([*lists, [2.0**52, 0.0], [None], None]))
+    moments = vector_moments(vectors.repartition(4), "embedding", Grid(1024, 1))
+    assert moments.totals == [sum(1024 * int(entry) + 1 for entry in own) for own in zip(*lists)]
+    assert moments.n == 300 and moments.totals[0] > 2**64
+
+
+def test_a_deviation_beyond_64_bits_is_still_reported(spark, tmp_path):
+    entries = {1: -1e7, 2: 1.0, 3: 1e7}
+    rows = [*((vec_id, [entry]) for vec_id, entry in entries.items()), (4, None), (5, [math.nan])]
+    frame(spark, VECTORS, rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    exact = {vec_id: (1024 * (3 * int(entry) - 1)) ** 2 for vec_id, entry in entries.items()}
+    assert_same_rows(
+        whitened_embeddings(spark, str(tmp_path)).select("vec_id", "deviation", "wide_deviation"),
+        [(1, None, exact[1]), (2, exact[2], exact[2]), (3, None, exact[3])],
+    )
+
+
+def test_one_wide_vector_among_many_short_ones_makes_no_large_matrix():
+    lists = pa.array([[1.0]] * 3000 + [[2.0] * MAX_DIMENSIONS])
+    chunks = in_chunks(lists, None, MAX_DIMENSIONS)
+    matrices = [chunk.less(np.zeros(MAX_DIMENSIONS)) for chunk in chunks]
+    assert max(matrix.nbytes for matrix in matrices) <= 8 << 20
+    assert sum(matrix.sum() for matrix in matrices) == 3000 + 2 * MAX_DIMENSIONS
+
+
+def test_executors_can_read_the_broadcast_without_this_package(spark, monkeypatch):
+    vectors = frame(spark, VECTORS, [(1, [1.0]), (2, [2.0])])
+    model = fit_whitening(vectors, grid=Grid(4))
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda v: sent.append(v) or broadcast(v))
+    whiten(vectors, model)
+    assert sent and b"tallymesh" not in pickle.dumps(sent)
