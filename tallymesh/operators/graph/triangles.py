@@ -3,7 +3,9 @@
 Every edge is pointed at its end of higher degree (Schank and Wagner 2005; Suri and Vassilvitskii
 2011). In a graph of m edges no vertex then points at more than about sqrt(2m) others, hubs
 included, so its targets fit in one array, its *fan*. A triangle is found once, as a common target
-of both ends of an edge, and pairs of neighbours are never written out.
+of both ends of an edge. The fans are broadcast if they are small. Otherwise a fan travels to its
+targets, except to one whose own fan is far shorter and is looked up in it instead. Many clients of
+the same servers thus cost about as much as their edges, not their pairs of servers.
 
 A label travels inside the number of its arc's target. Labelled fans are thus arrays of plain
 numbers as well, no label is searched for, and the far larger table of triangles is never joined.
@@ -28,6 +30,11 @@ _SORTED_CORNERS = (
 _N_COLORS = """1 + int(middle_label <> low_label)
                  + int(high_label <> low_label AND high_label <> middle_label) AS n_colors"""
 
+# A shorter fan is always sent to its targets, since asking for their fans' sizes would cost more.
+_IS_LONG = "size(targets) > 64"
+# Looking up one target by a join costs about as much as sending this many within an array.
+_LOOKUP_COST = 16
+
 
 def point_uphill(graph: Graph) -> DataFrame:
     """The edges with their ends as ``low`` and ``high``, and the ``height`` of the latter.
@@ -156,26 +163,67 @@ def _meet(
 ) -> DataFrame:
     """Each ``target`` of a fan, with the rest of that fan above it and with the target's own fan.
 
+    Two fans of very unequal length may come as one row per common target, with only that in both.
     The other arguments are SQL. ``middle`` and ``owner`` give the vertex of a target and of a fan.
     ``lower`` and ``upper`` prepare each fan, once, for its two roles.
     """
-    lows, seen = measure(all_fans, n_bytes=F.expr("sum(64 + 8L * size(targets))"))
-    arcs = (
-        lows.selectExpr("low", f"{lower} AS targets")
-        .selectExpr("*", "posexplode(slice(targets, 1, size(targets) - 1)) AS (place, target)")
-        .selectExpr(
-            "low",
-            "target",
-            f"{middle} AS middle",
-            "slice(targets, place + 2, size(targets)) AS low_targets",
-        )
+    stored, seen = measure(
+        all_fans,
+        n_bytes=F.expr("ifnull(sum(64 + 8L * size(targets)), 0)"),
+        n_sent=F.expr(f"ifnull(sum(if({_IS_LONG}, 4D * size(targets) * size(targets), 0)), 0)"),
     )
-    middles = lows.selectExpr(f"{owner} AS middle", f"{upper} AS middle_targets")
+
+    def lows(condition: str) -> DataFrame:
+        return stored.where(condition).selectExpr("low", f"{lower} AS targets")
+
+    def send(arcs: DataFrame, strategy: str) -> DataFrame:
+        rest = "slice(targets, place + 2, size(targets)) AS low_targets"
+        rests = arcs.selectExpr("low", "target", "middle", rest)
+        return hubs.join(rests, middles, ["middle"], hint=strategy)
+
+    middles = stored.selectExpr(f"{owner} AS middle", f"{upper} AS middle_targets")
     # A decimal takes three times the room of a BIGINT.
-    n_bytes = (seen.n_bytes or 0) * (3 if "decimal" in dict(lows.dtypes)["targets"] else 1)
+    n_bytes = seen.n_bytes * (3 if "decimal" in dict(stored.dtypes)["targets"] else 1)
     # Spark takes the exploded side to be as small as the fans, and must not broadcast that.
-    is_small = n_bytes <= settings.broadcast_bytes(lows.sparkSession)
-    return hubs.join(arcs, middles, ["middle"], hint="broadcast" if is_small else "merge")
+    is_small = n_bytes <= settings.broadcast_bytes(stored.sparkSession)
+    if is_small or seen.n_sent <= seen.n_bytes:
+        return send(_arcs_of(lows("true"), middle), "broadcast" if is_small else "merge")
+
+    long_fans = lows(_IS_LONG)
+    asking = _arcs_of(long_fans, middle).drop("targets")
+    sizes = stored.selectExpr(f"{owner} AS middle", "size(targets) AS n_upper")
+    fetched = hubs.join(asking, middles, ["middle"], hint="merge")
+    fetched = fetched.where(f"size(middle_targets) < n_rest / {_LOOKUP_COST}")
+    outward = (
+        hubs.join(asking, sizes, ["middle"], hint="merge")
+        .where(f"n_upper >= n_rest / {_LOOKUP_COST}")
+        .repartition(settings.shuffle_partitions(stored.sparkSession), "low")
+        .join(long_fans.hint("merge"), "low")
+        .drop("n_upper")
+    )
+    sent = send(_arcs_of(lows(f"NOT {_IS_LONG}"), middle).unionByName(outward), "merge")
+    return sent.unionByName(_look_up(fetched, long_fans, middle))
+
+
+def _look_up(arcs: DataFrame, lows: DataFrame, vertex: str) -> DataFrame:
+    """The arcs once for each of their ``middle_targets`` whose ``vertex`` is in the low fan too."""
+    opened = arcs.selectExpr("low", "middle", "target AS via", "explode(middle_targets) AS target")
+    opened = opened.selectExpr("low", "middle", "via", f"{vertex} AS high", "target AS upper")
+    closing = lows.selectExpr("low", "explode(targets) AS target")
+    closing = closing.selectExpr("low", f"{vertex} AS high", "target AS lower")
+    both = "array(lower) AS low_targets", "array(upper) AS middle_targets"
+    closed = opened.join(closing.hint("merge"), ["low", "high"])
+    return closed.selectExpr("low", "via AS target", "middle", *both)
+
+
+def _arcs_of(lows: DataFrame, middle: str) -> DataFrame:
+    """Each ``target`` at its ``place`` in a fan, if it has any number ``n_rest`` above it."""
+    return (
+        lows.selectExpr("*", "size(targets) - 1 AS last")
+        .selectExpr("*", "posexplode(slice(targets, 1, last)) AS (place, target)")
+        .selectExpr("*", f"{middle} AS middle", "last - place AS n_rest")
+        .drop("last")
+    )
 
 
 def list_triangles(links: DataFrame) -> DataFrame:

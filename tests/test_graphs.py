@@ -15,6 +15,7 @@ from tests.support.properties import assert_first_fit, graph_neighbors, true_pag
 from tests.support.rows import assert_same_rows, frame, tuples
 from tests.support.scratch import scratch_writes
 from tests.support.sessions import session_with
+from tests.support.shuffles import shuffled_bytes
 
 
 def clique(vertices):
@@ -162,6 +163,39 @@ def test_labels_reach_their_triangles_without_a_search_of_the_fans(spark):
     assert "array_position" not in plan and plan.count("sort_array") == 1
 
 
+def colored_triangles(spark, kind, links, palette=(0, 1, 2)):
+    """One of the three searches on links with random colours, and the rows that it should give."""
+    rng, near = Random(5), graph_neighbors(links)
+    sides = {tuple(sorted(link)): rng.choice(palette) for link in links}
+    corners = {vertex: rng.choice(palette) for vertex in near}
+    table = frame(spark, "graph_edges", [(*side, color) for side, color in sides.items()])
+    closed = [(a, b, c) for a, b in sides for c in near[a] & near[b] if c > b]
+    if kind == "plain":
+        return triangles.list_triangles(table), closed
+    if kind == "sides":
+        expected = [(*own, len({sides[side] for side in clique(own)})) for own in closed]
+        return triangles.triangle_edge_colors(table), expected
+    found = triangles.triangle_vertex_colors(table, frame(spark, "vertex_colors", corners.items()))
+    return found, [(*own, len({corners[vertex] for vertex in own})) for own in closed]
+
+
+@pytest.mark.parametrize("kind", ["plain", "corners", "sides"])
+def test_clients_of_the_same_servers_do_not_shuffle_their_pairs_of_servers(spark, kind):
+    links = [*itertools.product(range(200), range(1000, 1250)), (0, 1), (1, 2), (1000, 1001)]
+    session = session_with(spark, {settings.BROADCAST_BYTES: "0"})
+    found, expected = colored_triangles(session, kind, links)
+    assert_same_rows(found, expected)
+    # The rest of a client's fan takes 800 bytes on average.
+    assert 0 < shuffled_bytes(found) < 150 * len(links)
+
+
+@pytest.mark.parametrize("kind", ["plain", "corners", "sides"])
+def test_long_fans_meet_longer_shorter_and_equal_ones_exactly_once(cramped, kind):
+    links = random_links(170, 7000) + clique(range(150, 230))
+    links = [(2**62 + a, 2**62 + b) for a, b in links]
+    assert_same_rows(*colored_triangles(cramped, kind, links, palette=(-(2**31), 0, 2**31 - 1)))
+
+
 def test_vertex_colors_from_many_blocks_do_not_depend_on_partitioning(spark):
     links = random_links(150, 700) + clique(range(140, 152)) + [(0, i) for i in range(1, 200)]
     first, second = (
