@@ -122,6 +122,8 @@ class Database:
             if exists and mode == "append":
                 self._execute(self._insert_sql(table, stage, rows.columns))
                 return
+            if not keys:
+                self._index(stage, ROW_SLICE)
             rename = self._rename_sql(stage, table)
             self._execute(*([f"DROP TABLE {table}", rename] if exists else [rename]))
 
@@ -170,16 +172,13 @@ class Database:
         types = {**(column_types or {}), **({indexed: "VARCHAR(64)"} if indexed else {})}
         schema_prefix = table[: table.rfind(".") + 1]
         for _ in range(_LOAD_ATTEMPTS):
-            name = f"stage_{uuid.uuid4().hex[:20]}"
-            stage = schema_prefix + name
+            stage = f"{schema_prefix}stage_{uuid.uuid4().hex[:20]}"
             try:
                 self._load(rows, stage, types)
                 # A task that committed and was then run again has loaded its rows twice.
                 if self._count(stage) == expected.n_rows:
-                    if indexed:
-                        kind = "UNIQUE INDEX" if indexed == ROW_KEY else "INDEX"
-                        index = f"{name}_key ON {stage} ({self._quote(indexed)})"
-                        self._execute(f"CREATE {kind} {index}")
+                    if indexed == ROW_KEY:
+                        self._index(stage, ROW_KEY)
                     yield stage
                     _log.info("Applied %d rows to table %s", expected.n_rows, table)
                     return
@@ -196,6 +195,10 @@ class Database:
             options["createTableColumnTypes"] = declared
         rows.write.jdbc(self.url, stage, "error", options)
 
+    def _index(self, stage: str, column: str) -> None:
+        kind, name = "UNIQUE INDEX" if column == ROW_KEY else "INDEX", stage.rpartition(".")[2]
+        self._execute(f"CREATE {kind} {name}_{column} ON {stage} ({self._quote(column)})")
+
     def _count(self, table: str) -> int:
         with self._transaction() as statement:
             result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")

@@ -79,6 +79,15 @@ def test_equal_rows_are_read_in_even_slices_with_those_of_other_writers(spark, d
     assert sum(sizes) == 901 and sizes == pytest.approx([300] * 3, abs=60)
 
 
+def test_an_append_builds_no_index_for_rows_that_it_only_copies(spark, database, monkeypatch):
+    executed, execute = [], Database._execute
+    monkeypatch.setattr(Database, "_execute", lambda *a: executed.extend(a[1:]) or execute(*a))
+    for _ in range(2):
+        database.write(frame(spark, SCHEMA, [("a", 1)]), "app.t", "append")
+        assert sum(sql.startswith("CREATE INDEX") for sql in executed) == 1
+    assert_same_rows(database.read("app.t"), [("a", 1)] * 2)
+
+
 def test_a_table_of_another_writer_takes_an_append(spark, database):
     database._execute('CREATE TABLE t ("n" INT)')
     database.write(spark.range(1).selectExpr("7 AS n"), "t", "append")
