@@ -42,7 +42,7 @@ _OPTIONS = {
     "quarantine": {"help": "folder for rejected rows, each with a reason"},
     "store": {"help": "folder in which the job keeps its tables from run to run"},
     "progress": {"default": None, "help": "folder for saved passes (spark.checkpoint.dir)"},
-    "colors": {"help": "Parquet table of vertex colours"},
+    "colors": {"default": None, "help": "Parquet table of vertex colours (those of the edges)"},
     "vertices": {"help": "Parquet table of vertex positions"},
     "spacing": {"default": 8, "type": int, "help": "side of the squares whose vertices merge"},
     "key-file": {"help": "file whose bytes are the secret key, kept off the command line"},
@@ -188,7 +188,7 @@ def triangulate(spark: SparkSession, args: Arguments) -> None:
 
 @_command("input", "colors", "output")
 def classify_triangles(spark: SparkSession, args: Arguments) -> None:
-    """Find the triangles among Parquet edges and count their corner colours."""
+    """Find the triangles among Parquet edges and count the colours of their corners or sides."""
     graphs.classify_triangles(spark, args.input, args.colors, args.output)
 
 

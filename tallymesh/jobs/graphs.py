@@ -2,14 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymesh.operators.graph.triangles import triangle_vertex_colors
+from tallymesh.operators.graph.triangles import triangle_edge_colors, triangle_vertex_colors
 from tallymesh.sources.files import require_separate, write_folder
 from tallymesh.sources.tables import read_table
 
 
-def classify_triangles(spark: SparkSession, edges: str, colors: str, output: str) -> DataFrame:
-    """Count the corner colours of each triangle, and return the result as written to ``output``."""
-    require_separate(spark, [edges, colors], [output])
+def classify_triangles(
+    spark: SparkSession, edges: str, colors: str | None, output: str
+) -> DataFrame:
+    """Count the colours of each triangle, and return the result as written to ``output``.
+
+    They are those of its corners in the table ``colors``, or without one those of its sides.
+    """
+    require_separate(spark, [edges] if colors is None else [edges, colors], [output])
     links = read_table(spark, edges, "graph_edges")
+    if colors is None:
+        return write_folder(triangle_edge_colors(links), output)
     vertex_colors = read_table(spark, colors, "vertex_colors")
     return write_folder(triangle_vertex_colors(links, vertex_colors), output)

@@ -83,6 +83,12 @@ def test_triangles_are_classified(run, given):
     assert_same_rows(*run(command, "out"), [(1, 2, 3, 2)])
 
 
+def test_without_vertex_colors_triangles_are_classified_by_their_sides(run, given):
+    given("graph_edges", (1, 2, 0), (3, 2, 1), (1, 3, 2), (3, 4, 1), (2, 4, 1), (1, 4, None))
+    command = "classify-triangles --input @graph_edges --output @out"
+    assert_same_rows(*run(command, "out"), [(1, 2, 3, 3), (2, 3, 4, 1)])
+
+
 def test_a_stream_is_run_and_its_table_exported(run, tmp_path):
     (tmp_path / "logs").mkdir()
     (tmp_path / "logs" / "a.log").write_text("1.1.1.1 2.2.2.2")
