@@ -3,9 +3,14 @@
 One scan counts the documents that hold each query term. In a second, every task sketches its own
 documents and keeps the best for each query; only those meet in a shuffle. Terms are compared by
 their bytes. Hashes only choose a sketch's cells, where a collision costs work and no result.
+
+With many tasks and many queries, even those best would outnumber the documents. A sample is then
+searched first, and its k-th document for a query is a floor below which no task passes anything on.
+Of t tasks, about 2k√t rows per query remain instead of kt, and the result is the same.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -17,12 +22,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymesh import settings
+from tallymesh.functions.numbers import uniform
 from tallymesh.llm import frames
 from tallymesh.llm.max_sketch import SKETCH_CELLS, Leaders, SketchedDocuments, SparseRows
 from tallymesh.llm.texts import Texts, Words, slices_by_size, use_small_batches, utf8
 from tallymesh.plans.joins import broadcast_if_small, with_hot_keys
 from tallymesh.plans.running import with_running_total
-from tallymesh.plans.scratch import materialize, measure
+from tallymesh.plans.scratch import materialize, measure, release
 
 # A task works on about this much text at a time, counting each document as no less than the second.
 _BATCH_BYTES, _LEAST_DOCUMENT_BYTES = 1 << 22, 1 << 11
@@ -32,6 +38,14 @@ _ENTRY_BYTES = 24
 # No term is empty, so this one can carry the counts of the whole corpus.
 _ANY_TERM = ""
 _HITS = "query BIGINT, doc_id BIGINT, score BIGINT"
+# With fewer tasks, floors would not even halve the rows that are passed on.
+_MIN_TASKS_FOR_FLOORS = 16
+
+
+class _Corpus(NamedTuple):
+    n_documents: int
+    n_terms: int
+    n_tasks: int
 
 
 class Scoring(NamedTuple):
@@ -75,29 +89,49 @@ def search_documents(
     use_small_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), utf8(F.col("text")).alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull())
-    asked, blocks = _in_blocks(queries, k)
-    weighted, n_documents, n_terms = _weighted_terms(asked, texts)
-    impacts = partial(scoring.impacts, n_documents=n_documents, n_terms=n_terms)
+    asked, blocks, n_queries = _in_blocks(queries, k)
+    weighted, corpus = _weighted_terms(asked, texts)
+    impacts = partial(scoring.impacts, n_documents=corpus.n_documents, n_terms=corpus.n_terms)
+    search = partial(_search_task, impacts, k, sketch_cells)
+    sample, thinning = None, math.isqrt(corpus.n_tasks)
+    are_many = k * n_queries * corpus.n_tasks > corpus.n_documents
+    if are_many and corpus.n_tasks >= _MIN_TASKS_FOR_FLOORS:
+        sample = materialize(texts.where(uniform("doc_id") < 1 / thinning))
     hits, n_hits = [spark.createDataFrame([], _HITS).limit(0)], 0
-    for block in blocks if n_documents else ():
-        own = weighted.where(F.col("block") == block).drop("block").toArrow()
-        shared = spark.sparkContext.broadcast(own.sort_by("query").combine_chunks())
-        search = partial(_search_task, shared, impacts, k, sketch_cells)
-        found, seen = measure(texts.mapInArrow(search, _HITS), n=F.count("*"))
-        shared.destroy()
+    for block in blocks if corpus.n_documents else ():
+        terms = weighted.where(F.col("block") == block).drop("block").toArrow()
+        terms = terms.sort_by("query").combine_chunks()
+        floors = None if sample is None else _floors(sample.coalesce(thinning), search, terms, k)
+        found, n_found = _scan(texts, search, terms, floors)
         hits.append(found)
-        n_hits += seen.n
-    best = reduce(DataFrame.union, hits)
-    if n_hits > settings.rows_per_task(spark):
-        # A query has leaders from every task, which are thinned out before they meet in one.
-        n_shares = settings.shuffle_partitions(spark)
-        best = _top(best.withColumn("share", F.pmod(F.xxhash64("doc_id"), n_shares)), k, "share")
-    names = asked.select("query", "item_id")
-    return _top(best, k).join(names, "query").select("item_id", "rank", "doc_id", "score")
+        n_hits += n_found
+    if sample is not None:
+        release(sample)
+    best, names = _best(reduce(DataFrame.union, hits), n_hits, k), asked.select("query", "item_id")
+    return best.join(names, "query").select("item_id", "rank", "doc_id", "score")
+
+
+def _scan(
+    texts: DataFrame, search: Callable, terms: pa.Table, floors: pa.Table | None = None
+) -> tuple[DataFrame, int]:
+    """The leaders of every task for one block of queries, and how many there are."""
+    shared = texts.sparkSession.sparkContext.broadcast((terms, floors))
+    found, seen = measure(texts.mapInArrow(partial(search, shared), _HITS), n=F.count("*"))
+    shared.destroy()
+    return found, seen.n
 
 
-def _in_blocks(queries: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
-    """Each ``item_id`` with its ``terms``, a number ``query`` and a ``block``; and all blocks.
+def _floors(sample: DataFrame, search: Callable, terms: pa.Table, k: int) -> pa.Table:
+    """For each query of a block, the sample's ``k``-th document, if that many match."""
+    found, n_found = _scan(sample, search, terms)
+    last = _best(found, n_found, k).where(F.col("rank") == k)
+    floors = last.select("query", "doc_id", "score").toArrow()
+    release(found)
+    return floors
+
+
+def _in_blocks(queries: DataFrame, k: int) -> tuple[DataFrame, list[int], int]:
+    """Each ``item_id`` with its ``terms``, ``query`` and ``block``; all blocks; the items' number.
 
     A block exceeds the broadcast limit by one query at most.
     """
@@ -109,17 +143,18 @@ def _in_blocks(queries: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
         .agg(F.collect_set("term").alias("terms"))
         .withColumns({"query": F.monotonically_increasing_id(), "size": size}),
         size=F.sum("size"),
+        n=F.count("*"),
     )
     if (seen.size or 0) <= limit:
-        return asked.withColumn("block", F.lit(0)), [0] if seen.size else []
+        return asked.withColumn("block", F.lit(0)), [0] if seen.size else [], seen.n
     placed = with_running_total(asked, [], ["query"], "size", "total")
     placed = placed.withColumn("block", F.expr(f"(total - 1) DIV {limit}"))
-    placed, seen = measure(placed, blocks=F.collect_set("block"))
-    return placed, sorted(seen.blocks)
+    placed, used = measure(placed, blocks=F.collect_set("block"))
+    return placed, sorted(used.blocks), seen.n
 
 
-def _weighted_terms(asked: DataFrame, texts: DataFrame) -> tuple[DataFrame, int, int]:
-    """The ``query, block, term, weight`` that can score, and the corpus's documents and terms."""
+def _weighted_terms(asked: DataFrame, texts: DataFrame) -> tuple[DataFrame, _Corpus]:
+    """The ``query, block, term, weight`` that can score, and the size of the corpus."""
     terms = asked.select("query", "block", F.explode("terms").alias("term"))
     wanted, common = with_hot_keys(terms.groupBy("term").count(), ["term"], "count")
     wanted = wanted.select("term").union(asked.sparkSession.range(1).select(F.lit(_ANY_TERM)))
@@ -127,16 +162,19 @@ def _weighted_terms(asked: DataFrame, texts: DataFrame) -> tuple[DataFrame, int,
     # Spark moves the join ahead of the shuffle if the wanted terms are broadcast.
     frequencies, seen = measure(
         texts.mapInArrow(_count_terms, "term STRING, n_documents BIGINT, n_terms BIGINT")
+        .withColumn("task", F.spark_partition_id())
         .groupBy("term")
-        .agg(F.sum("n_documents").alias("n_documents"), F.sum("n_terms").alias("n_terms"))
+        .agg(*(F.sum(n).alias(n) for n in ("n_documents", "n_terms")), F.max("task").alias("task"))
         .join(broadcast_if_small(wanted), "term", "semi"),
         n_documents=F.max(F.when(is_total, F.col("n_documents"))),
         n_terms=F.max(F.when(is_total, F.col("n_terms"))),
+        n_tasks=F.max("task") + 1,
     )
-    n_documents = seen.n_documents or 0
-    weight = F.floor(1000 * F.ln((2.0 * n_documents + 2) / (2.0 * F.col("n_documents") + 1)))
+    corpus = _Corpus(*(seen[name] or 0 for name in _Corpus._fields))
+    rarity = (2.0 * corpus.n_documents + 2) / (2.0 * F.col("n_documents") + 1)
+    weight = F.floor(1000 * F.ln(rarity))
     weights = frequencies.select("term", weight.alias("weight")).where("weight > 0")
-    return materialize(common.join(terms, weights, ["term"])), n_documents, seen.n_terms
+    return materialize(common.join(terms, weights, ["term"])), corpus
 
 
 def _term_counts(
@@ -165,12 +203,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _search_task(
-    shared: Broadcast, impacts: partial, k: int, n_cells: int, batches: Iterator[pa.RecordBatch]
+    impacts: partial, k: int, n_cells: int, shared: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The task's best documents for a block of queries. Thresholds rise from batch to batch."""
-    block = shared.value
+    block, floors = shared.value
     queries, askers = np.unique(block["query"].to_numpy(), return_inverse=True)
     weights, leaders = block["weight"].to_numpy(), Leaders(len(queries), k)
+    if floors is not None:
+        floored = np.searchsorted(queries, floors["query"].to_numpy())
+        leaders.floor_scores[floored] = floors["score"].to_numpy()
+        leaders.floor_ids[floored] = floors["doc_id"].to_numpy()
     terms = block["term"].combine_chunks().cast(pa.string()).dictionary_encode()
     for ids, vocabulary, counts in _term_counts(batches):
         sketched = SketchedDocuments(ids, impacts(counts), n_cells)
@@ -187,6 +229,15 @@ def _search_task(
     yield pa.record_batch(columns, ["query", "doc_id", "score"])
 
 
+def _best(hits: DataFrame, n_hits: int, k: int) -> DataFrame:
+    """Each query's ``k`` best among the leaders of all tasks, with their ``rank``."""
+    if n_hits > settings.rows_per_task(hits.sparkSession):
+        # A query has leaders from every task, which are thinned out before they meet in one.
+        n_shares = settings.shuffle_partitions(hits.sparkSession)
+        hits = _top(hits.withColumn("share", F.pmod(F.xxhash64("doc_id"), n_shares)), k, "share")
+    return _top(hits, k)
+
+
 def _top(hits: DataFrame, k: int, *within: str) -> DataFrame:
     best_first = Window.partitionBy("query", *within).orderBy(F.desc("score"), "doc_id")
     return hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)

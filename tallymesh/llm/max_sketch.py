@@ -29,16 +29,23 @@ class SparseRows(NamedTuple):
 
 
 class Leaders:
-    """Each query's ``k`` best documents so far, best first. An empty place has the score 0."""
+    """Each query's ``k`` best documents so far, best first. An empty place has the score 0.
+
+    A query's floor is the score and id of a document that is known to rank ``k``-th or lower.
+    Nothing that ranks below it is taken, even while places are empty.
+    """
 
     def __init__(self, n_queries: int, k: int):
         self.k = k
         self.scores, self.ids = np.zeros((2, n_queries, k), np.int64)
+        self.floor_scores, self.floor_ids = np.zeros((2, n_queries), np.int64)
 
     def admits(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Whether a document with such a score and id would displace its query's last."""
-        threshold, last_id = self.scores[queries, -1], self.ids[queries, -1]
-        return (scores > threshold) | ((scores == threshold) & (scores > 0) & (ids < last_id))
+        """Whether a document with such a score and id reaches its query's last, and its floor."""
+        is_full = self.scores[queries, -1] > 0
+        threshold = np.where(is_full, self.scores[queries, -1], self.floor_scores[queries])
+        last_id = np.where(is_full, self.ids[queries, -1], self.floor_ids[queries])
+        return (scores > threshold) | ((scores == threshold) & (threshold > 0) & (ids <= last_id))
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in the scored documents that earn a place."""
