@@ -4,12 +4,13 @@ Two scans take the covariance, whose size depends on the dimensions alone. It is
 eigenvectors by polar decompositions. The projection is broadcast, so no vector is ever shuffled.
 """
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymesh.llm.frames import with_fields
@@ -24,6 +25,11 @@ from tallymesh.llm.moments import (
 )
 from tallymesh.llm.spectral import EPSILON, leading_eigenpairs
 from tallymesh.llm.texts import use_small_batches
+from tallymesh.sources.filesystem import FileSystem, replacing
+
+_DIMENSIONS = "dimension BIGINT, mean DOUBLE, covariance ARRAY<DOUBLE>, loadings ARRAY<DOUBLE>"
+# Spark's readers skip a file whose name starts like this.
+_SUMMARY = "_whitening.json"
 
 
 class Whitening(NamedTuple):
@@ -57,6 +63,43 @@ def fit_whitening(
     return Whitening(moments, np.where(is_real, variances, 0.0), components, grid)
 
 
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> None:
+    """Store a model, so that queries and later vectors get the same coordinates as its own.
+
+    The folder is a Parquet table with one row per dimension. Its summary is written last, so a
+    model that was stopped midway cannot be loaded. Earlier content is moved aside.
+    """
+    fit, lists = model.moments, pa.list_(pa.float64())
+    rows = {
+        "dimension": np.arange(len(fit.mean)),
+        "mean": fit.mean,
+        "covariance": pa.array(list(fit.covariance), lists),
+        "loadings": pa.array(list(model.components), lists),
+    }
+    summary = dict(n=fit.n, totals=fit.totals, variances=model.variances.tolist(), grid=model.grid)
+    with replacing(spark, path) as folder:
+        spark.createDataFrame(pa.table(rows), _DIMENSIONS).write.parquet(folder, mode="append")
+        FileSystem(spark, folder).create_text(f"{folder}/{_SUMMARY}", json.dumps(summary))
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """The model that :func:`save_whitening` stored, to the last bit."""
+    files = FileSystem(spark, path)
+    if not files.exists(f"{path}/{_SUMMARY}"):
+        raise FileNotFoundError(f"{path} holds no finished whitening model.")
+    summary = json.loads(files.read_text(f"{path}/{_SUMMARY}"))
+    rows = spark.read.schema(_DIMENSIONS).parquet(path).toArrow().sort_by("dimension")
+    size, variances = len(summary["totals"]), np.array(summary["variances"], float)
+
+    def matrix(name: str, width: int) -> np.ndarray:
+        return rows[name].combine_chunks().flatten().to_numpy().reshape(size, width)
+
+    mean, covariance = rows["mean"].to_numpy(), matrix("covariance", size)
+    moments = Moments(summary["n"], summary["totals"], mean, covariance)
+    grid = summary["grid"] and Grid(*summary["grid"])
+    return Whitening(moments, variances, matrix("loadings", len(variances)), grid)
+
+
 def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
     """The rows whose ``embedding`` can take part in a fit, with its coordinates as ``whitened``.
 

@@ -10,8 +10,17 @@ import pytest
 from tallymesh.llm.moments import MAX_DIMENSIONS, Grid, Vectors, in_chunks, vector_moments
 from tallymesh.llm.queries import whitened_embeddings
 from tallymesh.llm.spectral import leading_eigenpairs, polar_factor
-from tallymesh.llm.whitening import exact_deviations, fit_whitening, identity_error, whiten
+from tallymesh.llm.whitening import (
+    exact_deviations,
+    fit_whitening,
+    identity_error,
+    load_whitening,
+    save_whitening,
+    whiten,
+)
+from tallymesh.sources.filesystem import FileSystem
 from tests.llm.corpora import plan
+from tests.support.failures import stopped_at
 from tests.support.rows import assert_same_rows, frame, tuples
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>, WHITENED STRING, entry STRING"
@@ -164,3 +173,30 @@ def test_executors_can_read_the_broadcast_without_this_package(spark, monkeypatc
     monkeypatch.setattr(spark.sparkContext, "broadcast", lambda v: sent.append(v) or broadcast(v))
     whiten(vectors, model)
     assert sent and b"tallymesh" not in pickle.dumps(sent)
+
+
+@pytest.mark.parametrize(("n", "grid"), [(40, None), (40, Grid(1024, 2**61)), (0, None)])
+def test_a_stored_model_whitens_new_vectors_as_the_fitted_one_does(spark, tmp_path, n, grid):
+    rng = np.random.default_rng(3)
+    fitted, new = (
+        frame(spark, VECTORS, enumerate(rng.normal(0, 1e4, (size, 5)).tolist())) for size in (n, 6)
+    )
+    model = fit_whitening(fitted, 3, grid)
+    save_whitening(spark, model, str(tmp_path / "model"))
+    loaded = load_whitening(spark, str(tmp_path / "model"))
+    assert loaded.moments.totals == model.moments.totals and loaded.grid == grid
+    assert loaded.explained.tolist() == model.explained.tolist()
+    assert loaded.components.tolist() == model.components.tolist()
+    for got, wanted in zip(*(whiten(new, own).collect() for own in (loaded, model)), strict=True):
+        assert got.whitened == pytest.approx(wanted.whitened, abs=1e-12)
+        assert not grid or got.deviation == wanted.deviation
+
+
+def test_a_model_that_was_stopped_midway_is_refused_and_can_be_stored_again(spark, tmp_path):
+    model, path = fit_whitening(frame(spark, VECTORS, [(1, [1.0]), (2, [3.0])])), f"{tmp_path}/m"
+    with stopped_at(FileSystem, "create_text"):
+        save_whitening(spark, model, path)
+    with pytest.raises(FileNotFoundError):
+        load_whitening(spark, path)
+    save_whitening(spark, model, path)
+    assert load_whitening(spark, path).moments.mean.tolist() == [2.0]
