@@ -39,8 +39,7 @@ def source_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
 
     A null or negative size counts as 0, and a repeated row counts each time.
     """
-    counted = F.greatest(word_count() if size is None else size, F.lit(0)).cast("long")
-    return materialize(docs.groupBy("source").agg(F.sum(counted).alias("source_size")))
+    return materialize(docs.groupBy("source").agg(F.sum(_counted(size)).alias("source_size")))
 
 
 def weights_in_turn(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -105,6 +104,41 @@ def mix_sources(
     return rated.withColumn("copy", (F.explode_outer if keep_unused else F.explode)(copies))
 
 
+def mix_report(
+    docs: DataFrame,
+    rates: DataFrame,
+    seed: int = 0,
+    key: Column | None = None,
+    size: Column | None = None,
+) -> DataFrame:
+    """Per source, what :func:`mix_sources` would take with these arguments, without copying a text.
+
+    Beside ``source_size, target, rate`` are the source's ``n_documents``, the ``n_unused`` among
+    them, their ``n_copies`` and the tokens ``taken``. ``spread`` is the standard deviation of
+    ``taken`` over seeds if no key repeats; it is large where a few long documents decide. Sizes
+    are as in :func:`source_sizes`. A source without a rate has nulls for it, and takes nothing.
+    """
+    key = document_key() if key is None else key
+    sized = docs.select("source", _counted(size).alias("size"), key.alias("document"))
+    is_first, chance = F.coalesce("copy", F.lit(0)) == 0, F.col("rate") % 1
+    variance = F.when(is_first, chance * (1 - chance) * F.pow("size", 2))
+    return (
+        mix_sources(sized, rates, seed, F.col("document"), keep_unused=True)
+        .groupBy("source", "source_size", "target", "rate")
+        .agg(
+            F.count_if(is_first).alias("n_documents"),
+            F.count_if(F.isnull("copy")).alias("n_unused"),
+            F.count("copy").alias("n_copies"),
+            F.sum(F.when(F.isnull("copy"), 0).otherwise(F.col("size"))).alias("taken"),
+            F.sqrt(F.coalesce(F.sum(variance), F.lit(0.0))).alias("spread"),
+        )
+    )
+
+
+def _counted(size: Column | None) -> Column:
+    return F.greatest(word_count() if size is None else size, F.lit(0)).cast("long")
+
+
 def _tokens_per_weight(sources: DataFrame, budget: float, sliced: bool) -> float:
     """What a unit of weight gets once no excess is left to divide, found without a loop.
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymesh.llm.mixing import (
+    mix_report,
     mix_sources,
     repetition_rates,
     source_sizes,
@@ -95,3 +96,25 @@ def test_odd_rows_and_clashing_columns(request, session, rows):
     mixed = checked_rows(mix_sources(docs, rates, keep_unused=True), "doc_id", "text", "copy")
     copies = (0, 1) if any(n for _, n in counts) else (None,)
     assert_same_rows(mixed, [(*row, copy) for row in rows for copy in copies])
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_the_report_foretells_the_mix(request, session):
+    spark, rates = request.getfixturevalue(session), {"thin": 0.3, "even": 2.0, None: 1.5}
+    rows = [*((i, "a " * (i % 17)) for i in range(400)), *ODD_ROWS]
+    source = F.expr("array('thin', 'even', NULL, 'unrated')[int(pmod(doc_id, 4))]")
+    docs = documents(spark, rows).withColumns({"source": source, "size": F.lit("x")})
+    table = frame(spark, RATES, [(name, 1, rate, rate) for name, rate in rates.items()])
+    mixed = defaultdict(list)
+    for row in mix_sources(docs, table, seed=5, keep_unused=True).collect():
+        mixed[row.source].append((row["copy"], len((row.text or "").encode().split())))
+    expected = []
+    for name, own in mixed.items():
+        sizes, taken = [n for copy, n in own if not copy], [n for c, n in own if c is not None]
+        chance = rates.get(name, 0) % 1
+        spread = math.sqrt(chance * (1 - chance) * sum(n * n for n in sizes))
+        expected.append((name, len(sizes), len(own) - len(taken), len(taken), sum(taken), spread))
+    report = mix_report(docs, table, seed=5)
+    assert_native(report)
+    assert_same_rows(report.drop("source_size", "target", "rate"), expected)
+    assert mix_report(docs.limit(0), table).isEmpty()
