@@ -108,6 +108,20 @@ def mix_sources(
     return mixing.mix_sources(docs, rates, seed)
 
 
+def report_mix(
+    spark: SparkSession,
+    input: str,
+    weights: str,
+    share: float = 1.0,
+    max_repeats: float = 3.0,
+    seed: int = 0,
+) -> DataFrame:
+    """Set what mix-sources would take of each source against its target, without writing it."""
+    docs, wanted = map(spark.read.parquet, (input, weights))
+    rates = mixing.repetition_rates(mixing.source_sizes(docs), wanted, share, max_repeats)
+    return mixing.mix_report(docs, rates, seed)
+
+
 def whiten_vectors(
     spark: SparkSession, input: str, components: int = whitening.MAX_DIMENSIONS
 ) -> DataFrame:
@@ -116,6 +130,19 @@ def whiten_vectors(
     return whitening.whiten(vectors, whitening.fit_whitening(vectors, components))
 
 
+def fit_whitening(
+    spark: SparkSession, input: str, output: str, components: int = whitening.MAX_DIMENSIONS
+) -> None:
+    """Store the whitening of some embeddings, for apply-whitening."""
+    model = whitening.fit_whitening(spark.read.parquet(input), components)
+    whitening.save_whitening(spark, model, output)
+
+
+def apply_whitening(spark: SparkSession, input: str, model: str) -> DataFrame:
+    """Add each embedding's coordinates under a stored whitening."""
+    return whitening.whiten(spark.read.parquet(input), whitening.load_whitening(spark, model))
+
+
 COMMANDS = (
     archive_pages,
     dedup_archives,
@@ -131,8 +158,13 @@ COMMANDS = (
     search_vectors,
     search_texts,
     mix_sources,
+    report_mix,
     whiten_vectors,
+    fit_whitening,
+    apply_whitening,
 )
+# The options that name something to read, which the output must not replace.
+_INPUTS = ("input", "benchmark", "model", "queries", "ranks", "weights")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -156,8 +188,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallymesh").setLevel(logging.INFO)
     spark = build_session(f"tallymesh {args.function.__name__}")
-    require_separate(spark, [args.input], [args.output])
     _, *names = inspect.signature(args.function).parameters
+    inputs = [getattr(args, name) for name in names if name in _INPUTS]
+    require_separate(spark, inputs, [args.output])
     result = args.function(spark, *(getattr(args, name) for name in names))
     if result is not None:
         write_folder(result, args.output)
