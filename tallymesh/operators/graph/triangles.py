@@ -5,7 +5,9 @@ Every edge is pointed at its end of higher degree (Schank and Wagner 2005; Suri
 included, so its targets fit in one array, its *fan*. A triangle is found once, as a common target
 of both ends of an edge. The fans are broadcast if they are small. Otherwise a fan travels to its
 targets, except to one whose own fan is far shorter and is looked up in it instead. Many clients of
-the same servers thus cost about as much as their edges, not their pairs of servers.
+the same servers thus cost about as much as their edges, not their pairs of servers. Likewise, the
+few targets of a vertex on the fringe are looked up in the vast fans of a dense core, which are then
+not read through once for each of its neighbours.
 
 A label travels inside the number of its arc's target. Labelled fans are thus arrays of plain
 numbers as well, no label is searched for, and the far larger table of triangles is never joined.
@@ -32,7 +34,9 @@ _N_COLORS = """1 + int(middle_label <> low_label)
 
 # A shorter fan is always sent to its targets, since asking for their fans' sizes would cost more.
 _IS_LONG = "size(targets) > 64"
-# Looking up one target by a join costs about as much as sending this many within an array.
+# Reading through a fan of up to this size costs too little to be worth a further join.
+_VAST_FAN = 256
+# Looking up one target by a join costs about as much as sending or reading this many in an array.
 _LOOKUP_COST = 16
 
 
@@ -171,17 +175,32 @@ def _meet(
         all_fans,
         n_bytes=F.expr("ifnull(sum(64 + 8L * size(targets)), 0)"),
         n_sent=F.expr(f"ifnull(sum(if({_IS_LONG}, 4D * size(targets) * size(targets), 0)), 0)"),
+        n_vast=F.expr(f"count_if(size(targets) > {_VAST_FAN})"),
     )
 
     def lows(condition: str) -> DataFrame:
         return stored.where(condition).selectExpr("low", f"{lower} AS targets")
 
+    def uppers(condition: str) -> DataFrame:
+        own = stored.where(condition)
+        return own.selectExpr(f"{owner} AS middle", f"{upper} AS middle_targets")
+
     def send(arcs: DataFrame, strategy: str) -> DataFrame:
         rest = "slice(targets, place + 2, size(targets)) AS low_targets"
-        rests = arcs.selectExpr("low", "target", "middle", rest)
-        return hubs.join(rests, middles, ["middle"], hint=strategy)
-
-    middles = stored.selectExpr(f"{owner} AS middle", f"{upper} AS middle_targets")
+        rests = arcs.selectExpr("low", "target", "middle", "n_rest", rest)
+        met = hubs.join(rests, middles, ["middle"], hint=strategy)
+        if not seen.n_vast:
+            return met.drop("n_rest")
+        most_read = f"greatest({_VAST_FAN}, {_LOOKUP_COST}L * n_rest)"
+        are_few = seen.n_vast <= settings.rows_per_task(stored.sparkSession)
+        vast = sizes.where(f"n_upper > {_VAST_FAN}")
+        dwarfed = hubs.join(rests, vast, ["middle"], hint="broadcast" if are_few else "merge")
+        dwarfed = dwarfed.where(f"n_upper > {most_read}")
+        closed = _look_up(dwarfed, uppers(f"size(targets) > {_VAST_FAN}"), middle)
+        return met.where(f"size(middle_targets) <= {most_read}").drop("n_rest").unionByName(closed)
+
+    middles = uppers("true")
+    sizes = stored.selectExpr(f"{owner} AS middle", "size(targets) AS n_upper")
     # A decimal takes three times the room of a BIGINT.
     n_bytes = seen.n_bytes * (3 if "decimal" in dict(stored.dtypes)["targets"] else 1)
     # Spark takes the exploded side to be as small as the fans, and must not broadcast that.
@@ -191,7 +210,6 @@ def _meet(
 
     long_fans = lows(_IS_LONG)
     asking = _arcs_of(long_fans, middle).drop("targets")
-    sizes = stored.selectExpr(f"{owner} AS middle", "size(targets) AS n_upper")
     fetched = hubs.join(asking, middles, ["middle"], hint="merge")
     fetched = fetched.where(f"size(middle_targets) < n_rest / {_LOOKUP_COST}")
     outward = (
@@ -205,14 +223,21 @@ def _meet(
     return sent.unionByName(_look_up(fetched, long_fans, middle))
 
 
-def _look_up(arcs: DataFrame, lows: DataFrame, vertex: str) -> DataFrame:
-    """The arcs once for each of their ``middle_targets`` whose ``vertex`` is in the low fan too."""
-    opened = arcs.selectExpr("low", "middle", "target AS via", "explode(middle_targets) AS target")
-    opened = opened.selectExpr("low", "middle", "via", f"{vertex} AS high", "target AS upper")
-    closing = lows.selectExpr("low", "explode(targets) AS target")
-    closing = closing.selectExpr("low", f"{vertex} AS high", "target AS lower")
-    both = "array(lower) AS low_targets", "array(upper) AS middle_targets"
-    closed = opened.join(closing.hint("merge"), ["low", "high"])
+def _look_up(arcs: DataFrame, long_fans: DataFrame, vertex: str) -> DataFrame:
+    """The arcs once for each target of their short fan whose ``vertex`` is in the long one too.
+
+    The first column of ``long_fans`` is ``low`` or ``middle``; the arcs bring the other end's fan.
+    """
+    end, targets = long_fans.columns
+    other, keys = "middle" if end == "low" else "low", [end, "high"]
+    opened = arcs.selectExpr("low", "middle", "target AS via", f"explode({other}_targets) target")
+    opened = opened.selectExpr("low", "middle", "via", f"{vertex} AS high", f"target of_{other}")
+    closing = long_fans.selectExpr(end, f"explode({targets}) AS target")
+    closing = closing.selectExpr(end, f"{vertex} AS high", f"target AS of_{end}")
+    # Only its own targets ask for an arc of a low fan, but any number of vertices for another.
+    hot = HotKeys() if end == "low" else HotKeys.from_sample(opened, keys)
+    both = "array(of_low) AS low_targets", "array(of_middle) AS middle_targets"
+    closed = hot.join(opened, closing, keys, hint="merge")
     return closed.selectExpr("low", "via AS target", "middle", *both)
 
 

@@ -196,6 +196,31 @@ def test_long_fans_meet_longer_shorter_and_equal_ones_exactly_once(cramped, kind
     assert_same_rows(*colored_triangles(cramped, kind, links, palette=(-(2**31), 0, 2**31 - 1)))
 
 
+def core_with_fringe(first_id=0):
+    """Two fully linked sets of servers, and clients of which a third share the same two."""
+    rng, lower, upper = Random(7), range(420), range(1000, 1300)
+    links = [*itertools.product(lower, upper), (1, 2), (1000, 1001)]
+    for client in range(5000, 5300):
+        servers = [0, 1000] if client % 3 == 0 else rng.sample([*lower, *upper], 5)
+        links += [(client, server) for server in servers]
+    links += [(6000, server) for server in [*lower[:60], *upper[:12]]]
+    return [(first_id + a, first_id + b) for a, b in links]
+
+
+@pytest.mark.parametrize("kind", ["plain", "corners", "sides"])
+def test_a_fringe_does_not_read_through_the_fans_of_a_dense_core(spark, monkeypatch, kind):
+    met, meet = [], triangles._meet
+    monkeypatch.setattr(triangles, "_meet", lambda *a, **k: met.append(meet(*a, **k)) or met[0])
+    assert_same_rows(*colored_triangles(spark, kind, core_with_fringe()))
+    assert met[0].where("size(middle_targets) > 20 * size(low_targets)").isEmpty()
+
+
+@pytest.mark.parametrize("kind", ["plain", "corners", "sides"])
+def test_a_fringe_with_a_hot_pair_of_servers_and_no_broadcast(cramped, kind):
+    links = core_with_fringe(first_id=2**62)
+    assert_same_rows(*colored_triangles(cramped, kind, links, palette=(-(2**31), 0, 2**31 - 1)))
+
+
 def test_vertex_colors_from_many_blocks_do_not_depend_on_partitioning(spark):
     links = random_links(150, 700) + clique(range(140, 152)) + [(0, i) for i in range(1, 200)]
     first, second = (
