@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallymesh.plans.scratch import measure
+from tallymesh.plans.scratch import measure, release
 from tallymesh.settings import database_readers, is_one_process
 
 MODES = ("error", "ignore", "append", "overwrite")
@@ -79,12 +79,7 @@ class Database:
 
     def accepts(self, table: str, mode: str) -> bool:
         """Whether a write in this mode would go ahead; raises if it would fail."""
-        if mode not in MODES:
-            raise ValueError(f"Unknown mode {mode!r}; expected one of {', '.join(MODES)}.")
-        exists = self.exists(table)
-        if exists and mode == "error":
-            raise TableExistsError(f"Table {table} exists; use the mode 'overwrite' to replace it.")
-        return not (exists and mode == "ignore")
+        return _goes_ahead(table, mode, self.exists(table))
 
     def read(self, table: str) -> DataFrame:
         """Read a table; one that this class created is read over several connections.
@@ -112,15 +107,15 @@ class Database:
         and accepts :meth:`upsert`; an append to it must name them too. ``column_types`` overrides
         SQL types, as in ``VARCHAR(15)``.
         """
-        if not self.accepts(table, mode):
+        exists = self.exists(table)
+        if not _goes_ahead(table, mode, exists):
             return
-        exists = mode in ("append", "overwrite") and self.exists(table)
         rows = _with_row_key(df, keys) if keys else _with_row_slice(df)
         if exists and mode == "append":
             rows = self._fitted(rows, table)
         with self._staged(rows, table, column_types) as stage:
             if exists and mode == "append":
-                self._execute(self._insert_sql(table, stage, rows.columns))
+                self._execute(self._insert_sql(table, stage, rows.columns), f"DROP TABLE {stage}")
                 return
             if not keys:
                 self._index(stage, ROW_SLICE)
@@ -148,6 +143,7 @@ class Database:
             self._execute(
                 f"DELETE FROM {table} WHERE {row_key} IN (SELECT {row_key} FROM {stage})",
                 f"{insert} WHERE {self._quote(_KEEP)} = 1",
+                f"DROP TABLE {stage}",
             )
 
     def _scan(self, table: str, slices: list[str] | None = None) -> DataFrame:
@@ -166,7 +162,11 @@ class Database:
     def _staged(
         self, df: DataFrame, table: str, column_types: Mapping[str, str] | None = None
     ) -> Iterator[str]:
-        """Yield the name of a new table beside ``table`` that holds each row exactly once."""
+        """Yield the name of a new table beside ``table`` that holds each row exactly once.
+
+        The block renames or drops it in the transaction that publishes the rows, so no statement
+        is left that could fail a write whose rows are already in place.
+        """
         rows, expected = measure(df, n_rows=F.count("*"))
         indexed = _split_column(df)
         types = {**(column_types or {}), **({indexed: "VARCHAR(64)"} if indexed else {})}
@@ -177,15 +177,18 @@ class Database:
                 self._load(rows, stage, types)
                 # A task that committed and was then run again has loaded its rows twice.
                 if self._count(stage) == expected.n_rows:
+                    release(rows)
                     if indexed == ROW_KEY:
                         self._index(stage, ROW_KEY)
                     yield stage
                     _log.info("Applied %d rows to table %s", expected.n_rows, table)
                     return
-                _log.warning("Rows for %s were loaded twice; loading them afresh", table)
-            finally:
+            except BaseException:
                 if self.exists(stage):
                     self._execute(f"DROP TABLE {stage}")
+                raise
+            _log.warning("Rows for %s were loaded twice; loading them afresh", table)
+            self._execute(f"DROP TABLE {stage}")
         raise RuntimeError(f"Could not load the rows for {table} exactly once.")
 
     def _load(self, rows: DataFrame, stage: str, column_types: Mapping[str, str]) -> None:
@@ -262,6 +265,14 @@ def write_database(
     Database(df.sparkSession, url, options).write(df, table, mode)
 
 
+def _goes_ahead(table: str, mode: str, exists: bool) -> bool:
+    if mode not in MODES:
+        raise ValueError(f"Unknown mode {mode!r}; expected one of {', '.join(MODES)}.")
+    if exists and mode == "error":
+        raise TableExistsError(f"Table {table} exists; use the mode 'overwrite' to replace it.")
+    return not (exists and mode == "ignore")
+
+
 def _checked(table: str) -> str:
     if not _TABLE_NAME.fullmatch(table):
         raise ValueError(f"{table!r} is not a plain table name or schema.table.")
