@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallymesh import settings
 from tallymesh.functions.numbers import finite_or_null
 from tallymesh.plans.scratch import materialize
 from tallymesh.sources.filesystem import FileSystem, replacing
@@ -25,6 +26,8 @@ _MISSHAPEN = "_misshapen"
 _LEAD = "_lead"
 # Spark's CSV parser fails the whole task on a line with more fields than this.
 _PARSER_MAX_FIELDS = 20_480
+# By default Spark lists each subfolder in a task of its own, which costs more than the listing.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _log = logging.getLogger(__name__)
 
@@ -51,7 +54,8 @@ def read_records(
         return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     if format == "csv" and not schema:
         raise ValueError("CSV input needs a declared schema.")
-    lines = name_lines(spark.read.text(path, recursiveFileLookup=True))
+    with settings.unless_set(spark, _LISTING_TASKS, str(settings.shuffle_partitions(spark))):
+        lines = name_lines(spark.read.text(path, recursiveFileLookup=True))
     if format == "text":
         return lines
     parsed = parse_csv(lines, schema)
