@@ -1,11 +1,22 @@
-"""Measure what a query shuffles."""
+"""Measure what a query reads and shuffles."""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 
 def shuffled_bytes(collected: DataFrame) -> int:
     """The uncompressed size of all shuffles in the plan of a DataFrame that has been collected."""
-    total, nodes = 0, [collected._jdf.queryExecution().executedPlan()]
+    return sum(_metrics(collected, "Exchange", "dataSize"))
+
+
+def scanned_rows(collected: DataFrame) -> int:
+    """The rows that a DataFrame that has been collected took from its Parquet files."""
+    return sum(_metrics(collected, "Scan parquet", "numOutputRows"))
+
+
+def _metrics(collected: DataFrame, step: str, metric: str) -> Iterator[int]:
+    nodes = [collected._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         name, children = node.nodeName(), node.children()
@@ -14,6 +25,5 @@ def shuffled_bytes(collected: DataFrame) -> int:
             nodes.append(node.executedPlan())
         elif name.endswith("QueryStage"):
             nodes.append(node.plan())
-        elif name == "Exchange":
-            total += node.metrics().apply("dataSize").value()
-    return total
+        elif name.strip() == step:
+            yield node.metrics().apply(metric).value()
