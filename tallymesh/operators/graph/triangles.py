@@ -3,11 +3,10 @@
 Every edge is pointed at its end of higher degree (Schank and Wagner 2005; Suri and Vassilvitskii
 2011). In a graph of m edges no vertex then points at more than about sqrt(2m) others, hubs
 included, so its targets fit in one array, its *fan*. A triangle is found once, as a common target
-of both ends of an edge. The fans are broadcast if they are small. Otherwise a fan travels to its
-targets, except to one whose own fan is far shorter and is looked up in it instead. Many clients of
-the same servers thus cost about as much as their edges, not their pairs of servers. Likewise, the
-few targets of a vertex on the fringe are looked up in the vast fans of a dense core, which are then
-not read through once for each of its neighbours.
+of both ends of an edge. The fans are broadcast if they are small, and otherwise travel to their
+targets. Where one end's fan is far longer than the other's, it is neither sent nor read through:
+the short one is looked up in it by a join. Many clients of the same servers thus cost about as much
+as their edges, not their pairs of servers, and so does the fringe of a dense core.
 
 A label travels inside the number of its arc's target. Labelled fans are thus arrays of plain
 numbers as well, no label is searched for, and the far larger table of triangles is never joined.
@@ -205,21 +204,22 @@ def _meet(
     n_bytes = seen.n_bytes * (3 if "decimal" in dict(stored.dtypes)["targets"] else 1)
     # Spark takes the exploded side to be as small as the fans, and must not broadcast that.
     is_small = n_bytes <= settings.broadcast_bytes(stored.sparkSession)
-    if is_small or seen.n_sent <= seen.n_bytes:
-        return send(_arcs_of(lows("true"), middle), "broadcast" if is_small else "merge")
+    strategy = "broadcast" if is_small else "merge"
+    if seen.n_sent <= seen.n_bytes or (is_small and not seen.n_vast):
+        return send(_arcs_of(lows("true"), middle), strategy)
 
     long_fans = lows(_IS_LONG)
     asking = _arcs_of(long_fans, middle).drop("targets")
-    fetched = hubs.join(asking, middles, ["middle"], hint="merge")
+    fetched = hubs.join(asking, middles, ["middle"], hint=strategy)
     fetched = fetched.where(f"size(middle_targets) < n_rest / {_LOOKUP_COST}")
     outward = (
-        hubs.join(asking, sizes, ["middle"], hint="merge")
+        hubs.join(asking, sizes, ["middle"], hint=strategy)
         .where(f"n_upper >= n_rest / {_LOOKUP_COST}")
         .repartition(settings.shuffle_partitions(stored.sparkSession), "low")
         .join(long_fans.hint("merge"), "low")
         .drop("n_upper")
     )
-    sent = send(_arcs_of(lows(f"NOT {_IS_LONG}"), middle).unionByName(outward), "merge")
+    sent = send(_arcs_of(lows(f"NOT {_IS_LONG}"), middle).unionByName(outward), strategy)
     return sent.unionByName(_look_up(fetched, long_fans, middle))
 
 

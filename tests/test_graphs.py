@@ -199,7 +199,7 @@ def test_long_fans_meet_longer_shorter_and_equal_ones_exactly_once(cramped, kind
 def core_with_fringe(first_id=0):
     """Two fully linked sets of servers, and clients of which a third share the same two."""
     rng, lower, upper = Random(7), range(420), range(1000, 1300)
-    links = [*itertools.product(lower, upper), (1, 2), (1000, 1001)]
+    links = [*itertools.product(lower, upper), (1, 2), *zip(upper[:10], upper[10:])]
     for client in range(5000, 5300):
         servers = [0, 1000] if client % 3 == 0 else rng.sample([*lower, *upper], 5)
         links += [(client, server) for server in servers]
@@ -208,11 +208,12 @@ def core_with_fringe(first_id=0):
 
 
 @pytest.mark.parametrize("kind", ["plain", "corners", "sides"])
-def test_a_fringe_does_not_read_through_the_fans_of_a_dense_core(spark, monkeypatch, kind):
+def test_no_vast_fan_is_read_through_for_a_short_one_at_either_end(spark, monkeypatch, kind):
     met, meet = [], triangles._meet
     monkeypatch.setattr(triangles, "_meet", lambda *a, **k: met.append(meet(*a, **k)) or met[0])
     assert_same_rows(*colored_triangles(spark, kind, core_with_fringe()))
     assert met[0].where("size(middle_targets) > 20 * size(low_targets)").isEmpty()
+    assert met[0].where("size(low_targets) > 64 * size(middle_targets)").isEmpty()
 
 
 @pytest.mark.parametrize("kind", ["plain", "corners", "sides"])
