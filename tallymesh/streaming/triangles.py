stream_paint_canvas: store painted cells without regrouping them

Symptom: Painting 3 MB of shapes onto the stored canvas shuffled 248 MB.
Evidence: Each batch's cells were shuffled twice, and the first of the two (62 MB over three batches) grouped rows that were already one per cell: 1,223,177 rows in and as many out in the first batch.
Fix: Store.append takes is_combined for rows that are one per key already, and the canvas passes it. Cells of different batches are still merged on reading and compaction.
Effect: at 1 GB of input CPU 743 -> 693 s, shuffle 2.92 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.22 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3047 -> 2461 s, shuffle 17.67 -> 10.77 GB, spill 2.20 -> 2.25 GB, read 2.38 -> 1.49 GB, longest task 70 -> 78 s, peak JVM execution memory of a task 1443 -> 885 MB; with hot keys, at 1 GB of input CPU 726 -> 627 s, shuffle 2.92 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.22 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -100,7 +100,7 @@ class Canvas(StoreJob):
     schema = SCHEMAS["shapes"]
 
     def absorb(self, batch: DataFrame, batch_id: int, store: Store) -> None:
-        store.append(CANVAS, fill_triangles(batch))
+        store.append(CANVAS, fill_triangles(batch), is_combined=True)
 
     def cells(self) -> DataFrame:
         """The picture so far."""

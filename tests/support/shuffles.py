@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 
@@ -10,13 +11,22 @@ def shuffled_bytes(collected: DataFrame) -> int:
     return sum(_metrics(collected, "Exchange", "dataSize"))
 
 
+def planned_shuffles(df: DataFrame) -> list[str]:
+    """The schema of the rows in each shuffle of a DataFrame's plan, the last shuffle first."""
+    return [node.schema().catalogString() for node in _steps(df, "Exchange")]
+
+
 def scanned_rows(collected: DataFrame) -> int:
     """The rows that a DataFrame that has been collected took from its Parquet files."""
     return sum(_metrics(collected, "Scan parquet", "numOutputRows"))
 
 
 def _metrics(collected: DataFrame, step: str, metric: str) -> Iterator[int]:
-    nodes = [collected._jdf.queryExecution().executedPlan()]
+    return (node.metrics().apply(metric).value() for node in _steps(collected, step))
+
+
+def _steps(df: DataFrame, step: str) -> Iterator[JavaObject]:
+    nodes = [df._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
         name, children = node.nodeName(), node.children()
@@ -26,4 +36,4 @@ def _metrics(collected: DataFrame, step: str, metric: str) -> Iterator[int]:
         elif name.endswith("QueryStage"):
             nodes.append(node.plan())
         elif name.strip() == step:
-            yield node.metrics().apply(metric).value()
+            yield node
