stream_pair_replies: match replies on narrow rows of numbers

Symptom: Matching replies in 33 MB of flows shuffled 236 MB.
Evidence: The three shuffles after the streaming state made 158 MB of that. They carried addresses as text and full timestamps, and the window's also carried four derived columns (30.7 MB in the first batch, against 19.5 MB for the same flows one step earlier).
Fix: Those shuffles now carry addresses as numbers and times as offsets into their minute, and the window derives its columns after its shuffle. Grouping, streaming state and the stored table keep their form, so existing checkpoints need no migration.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1361 -> 1056 s, shuffle 2.61 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3561 -> 3114 s, shuffle 15.47 -> 9.63 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.69 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1448 -> 1328 s, shuffle 2.59 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -26,6 +26,16 @@ def valid_pairs(flows: DataFrame) -> DataFrame:
     return flows.where(is_valid_pair())
 
 
+def pair_to_numbers(df: DataFrame) -> DataFrame:
+    """The rows with their two valid addresses as numbers, which are cheaper to shuffle and sort."""
+    return df.withColumns({end: ipv4.to_number(end) for end in PAIR})
+
+
+def pair_to_text(df: DataFrame) -> DataFrame:
+    """The inverse of :func:`pair_to_numbers`; a valid address has only one spelling."""
+    return df.withColumns({end: ipv4.to_text(end) for end in PAIR})
+
+
 def per_pair(flows: DataFrame, *measures: Column, by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Per valid directed pair and further keys ``by``: its rows ``n`` and the given aggregates.
 

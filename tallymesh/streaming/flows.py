@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tallymesh.functions import times
+from tallymesh.functions.numbers import quotient
 from tallymesh.operators.pairs.activity import timed_pairs
-from tallymesh.operators.pairs.counts import PAIR, is_valid_pair
+from tallymesh.operators.pairs.counts import PAIR, is_valid_pair, pair_to_numbers, pair_to_text
 from tallymesh.sources.filesystem import FileSystem
 from tallymesh.sources.store import Store, Table
 from tallymesh.sources.tables import SCHEMAS
@@ -146,21 +147,23 @@ class PairReplies(FlowJob, StoreJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int, store: Store) -> None:
-        minute = F.unix_micros("window.start")
-        at, upward = F.col("at"), F.col("src_ip") < F.col("dst_ip")
+        start = F.unix_micros("window.start")
+        minute, into_minute = quotient(start, times.MINUTE), times.to_micros("started_at") - start
+        conversation = ("minute", F.least(*PAIR), F.greatest(*PAIR))
         instants = (
-            batch.dropna(subset="flow_id")
-            .groupBy(minute.alias("minute"), *PAIR, times.to_micros("started_at").alias("at"))
+            pair_to_numbers(batch.dropna(subset="flow_id"))
+            .groupBy(minute.alias("minute"), *PAIR, into_minute.alias("at"))
             .agg(F.count("*").alias("n"))
+            # The window's own shuffle would also carry the four columns that it derives from these.
+            .repartition(*conversation)
         )
-        from_now_on = Window.partitionBy("minute", F.least(*PAIR), F.greatest(*PAIR)).orderBy(
-            at.desc()
-        )
+        at, upward = F.col("at"), F.col("src_ip") < F.col("dst_ip")
+        from_now_on = Window.partitionBy(*conversation).orderBy(at.desc())
         next_up, next_down = (F.min(F.when(way, at)).over(from_now_on) for way in (upward, ~upward))
         wait = F.when(upward, next_down).otherwise(next_up) - at
         answered = F.when(wait <= self.reply_seconds * times.SECOND, F.col("n")).otherwise(0)
-        own = instants.withColumn("n_answered", answered).where(at < F.col("minute") + times.MINUTE)
-        store.append(PAIR_REPLIES, own)
+        own = instants.withColumn("n_answered", answered).where(at < times.MINUTE)
+        store.append(PAIR_REPLIES, pair_to_text(PAIR_REPLIES.combined(own)), is_combined=True)
 
     def result(self) -> DataFrame:
         return self.store().read(PAIR_REPLIES)
