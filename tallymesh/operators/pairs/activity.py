ip_pair_mean_gap: sort ordinary pairs in one shuffle

Symptom: Finding the gaps in 33 MB of flows shuffled 121 MB.
Evidence: Every pair went through the three shuffles meant for very busy ones (37, 47 and 38 MB), which hardly shrank the data: 1,180,005 rows in the first and 899,769 in the last.
Fix: A sample of the address columns finds the pairs too busy for one task, and only those keep the minute-by-minute route. All others are shuffled once, as two numeric addresses and a time, and sorted per pair.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 415 -> 361 s, shuffle 1.29 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.34 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 106 MB; at 6 GB of input CPU 1362 -> 941 s, shuffle 7.84 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 2.03 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 604 -> 126 MB; with hot keys, at 1 GB of input CPU 386 -> 372 s, shuffle 1.28 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.33 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 470 -> 110 MB.

@@ -1,15 +1,24 @@
 """How address pairs behave over time.
 
-No window here holds a pair's raw rows. They are first folded into one row per day, half hour or
-minute, so the rows of a window are bounded by the calendar, however busy the pair is.
+No window here holds a busy pair's raw rows. They are first folded into one row per day, half hour
+or minute, so the rows of a window are bounded by the calendar, however busy the pair is.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallymesh import settings
 from tallymesh.functions import times
 from tallymesh.functions.numbers import quotient
-from tallymesh.operators.pairs.counts import PAIR, per_pair, valid_pairs
+from tallymesh.operators.pairs.counts import (
+    PAIR,
+    is_valid_pair,
+    pair_to_numbers,
+    pair_to_text,
+    per_pair,
+    valid_pairs,
+)
+from tallymesh.plans.joins import HotKeys
 from tallymesh.plans.scratch import measure
 
 
@@ -106,22 +115,57 @@ def ip_pair_mean_gap(flows: DataFrame, min_gaps: int = 10) -> DataFrame:
     """The mean seconds between a pair's distinct start times, and their relative spread.
 
     A ``variation`` near 0 marks a timer or beacon. Squared gaps are added as exact decimals, so
-    a perfectly steady one gives exactly 0.
+    a perfectly steady one gives exactly 0. Only pairs too busy for one task are cut into minutes.
     """
+    ordinary, busy = HotKeys.from_sample(flows, PAIR).split(flows, PAIR)
+    gaps = _gaps_in_one_sort(ordinary).unionByName(_gaps_by_minute(busy))
+    pairs = gaps.where(F.col("n_gaps") >= max(min_gaps, 1))
+    n, span = F.col("n_gaps"), F.col("span")
+    whole, rest = quotient(span, n).cast("decimal(18, 0)"), span % n
+    # Squared distances from the whole part of the mean are exact; the fraction is taken off last.
+    spread = (F.col("squares") - whole * (span + rest)).cast("double") - rest / n * rest
+    return pairs.select(
+        *PAIR,
+        "n_gaps",
+        (span / n / times.SECOND).alias("mean_gap"),
+        (F.sqrt(spread / n) / (span / n)).alias("variation"),
+    )
+
+
+def _gaps_in_one_sort(flows: DataFrame) -> DataFrame:
+    """Per pair, the ``n_gaps`` between its distinct start times, their ``span`` and ``squares``.
 
-    def squared_gap(start: str, previous_end: str, window: WindowSpec) -> Column:
-        gap = (F.col(start) - F.lag(previous_end).over(window)).cast("decimal(18, 0)")
-        return F.coalesce(gap * gap, F.lit(0))
+    A repeated time makes a gap of 0, which adds nothing and is not counted.
+    """
+    in_order = Window.partitionBy(*PAIR).orderBy("at")
+    return pair_to_text(
+        pair_to_numbers(timed_pairs(flows))
+        .select(*PAIR, times.to_micros("started_at").alias("at"))
+        .repartition(settings.shuffle_partitions(flows.sparkSession), *PAIR)
+        .withColumn("square", _squared_gap("at", "at", in_order))
+        .groupBy(*PAIR)
+        .agg(
+            F.count_if(F.col("square") > 0).alias("n_gaps"),
+            (F.max("at") - F.min("at")).alias("span"),
+            F.sum("square").alias("squares"),
+        )
+    )
 
+
+def _gaps_by_minute(flows: DataFrame) -> DataFrame:
+    """Like :func:`_gaps_in_one_sort`, in three shuffles that spread a pair over all tasks.
+
+    Busy pairs are few, so addresses are checked once per pair; an invalid one has null ``n_gaps``.
+    """
     starts = (
-        timed_pairs(flows)
+        flows.where(F.col("started_at").isNotNull())
         .select(*PAIR, times.to_micros("started_at").alias("at"))
         .distinct()
         .withColumn("minute", times.floor_to("at", times.MINUTE))
     )
     within_minute = Window.partitionBy(*PAIR, "minute").orderBy("at")
     minutes = (
-        starts.withColumn("square", squared_gap("at", "at", within_minute))
+        starts.withColumn("square", _squared_gap("at", "at", within_minute))
         .groupBy(*PAIR, "minute")
         .agg(
             F.count("*").alias("n"),
@@ -131,28 +175,22 @@ def ip_pair_mean_gap(flows: DataFrame, min_gaps: int = 10) -> DataFrame:
         )
     )
     across_minutes = Window.partitionBy(*PAIR).orderBy("minute")
-    pairs = (
-        minutes.withColumn("square", squared_gap("first", "last", across_minutes))
+    return (
+        minutes.withColumn("square", _squared_gap("first", "last", across_minutes))
         .groupBy(*PAIR)
         .agg(
-            (F.sum("n") - 1).alias("n_gaps"),
+            F.when(is_valid_pair(), F.sum("n") - 1).alias("n_gaps"),
             (F.max("last") - F.min("first")).alias("span"),
             (F.sum("square") + F.sum("inner_squares")).alias("squares"),
         )
-        .where(F.col("n_gaps") >= max(min_gaps, 1))
-    )
-    n, span = F.col("n_gaps"), F.col("span")
-    whole, rest = quotient(span, n).cast("decimal(18, 0)"), span % n
-    # Squared distances from the whole part of the mean are exact; the fraction is taken off last.
-    spread = (F.col("squares") - whole * (span + rest)).cast("double") - rest / n * rest
-    return pairs.select(
-        *PAIR,
-        "n_gaps",
-        (span / n / times.SECOND).alias("mean_gap"),
-        (F.sqrt(spread / n) / (span / n)).alias("variation"),
     )
 
 
+def _squared_gap(start: str, previous_end: str, window: WindowSpec) -> Column:
+    gap = (F.col(start) - F.lag(previous_end).over(window)).cast("decimal(18, 0)")
+    return F.coalesce(gap * gap, F.lit(0))
+
+
 def ip_pair_peak_concurrency(flows: DataFrame) -> DataFrame:
     """Per pair, the ``peak`` number of connections open at once, and when it was first reached.
 

@@ -99,6 +99,13 @@ class HotKeys:
         joined = join_null_safe(rows, lookup, on, how) if null_safe else rows.join(lookup, on, how)
         return joined.drop("_salt")
 
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot ones, without a shuffle."""
+        if not self:
+            return rows, rows.limit(0)
+        hashes, is_hot = F.broadcast(self.shares), F.xxhash64(*keys) == F.col("_key_hash")
+        return rows.join(hashes, is_hot, "anti"), rows.join(hashes, is_hot, "semi")
+
     def _salted(self, df: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
         is_hot = F.xxhash64(*keys) == F.col("_key_hash")
         marked = df.join(F.broadcast(self.shares), is_hot, "left")

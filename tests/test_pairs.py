@@ -3,12 +3,14 @@
 import itertools
 import math
 import random
+import statistics
 
 import pytest
 
 from tallymesh.operators.pairs import activity, counts, logs, similarity, sketches, zones
 from tallymesh.operators.pairs.attribution import log_user_attribution
 from tests.support.rows import assert_same_rows, at, frame, tuples
+from tests.support.shuffles import planned_shuffles
 
 A, B = "10.0.0.2", "10.0.0.10"
 
@@ -40,6 +42,32 @@ def test_a_steady_timer_has_no_variation_at_all(spark):
     assert tuples(activity.ip_pair_mean_gap(flows)) == [(A, B, 11, 86_400.000007, 0.0)]
 
 
+def test_gaps_of_ordinary_pairs_take_one_shuffle_of_numbers(spark):
+    flows = frame(spark, "flows", [(i, at(seconds=i), at(), None, A, B) for i in range(12)])
+    [shuffle] = planned_shuffles(activity.ip_pair_mean_gap(flows))
+    assert shuffle == "struct<src_ip:bigint,dst_ip:bigint,at:bigint>"
+
+
+def test_busy_and_ordinary_pairs_have_the_same_gaps_despite_odd_rows(spark, cramped):
+    low, high = "0.0.0.0", "255.255.255.255"
+    seconds = {(low, high): [-2e9, 0, 1, 61], (B, B): [0, 7]}
+    seconds[A, B] = [i * i / 8 for i in range(200)]
+    starts = [(at(seconds=s), *pair) for pair, own in seconds.items() for s in own] * 2
+    starts += [(at(), B, A), (None, A, B)] * 100
+    starts += [(at(hours=i), *pair) for pair in [(None, B), (A, f"0{B}")] for i in range(100)]
+    rows = [(i % 2 or None, start, at(), None, *pair) for i, (start, *pair) in enumerate(starts)]
+    expected = []
+    for pair, own in seconds.items():
+        gaps = [later - earlier for earlier, later in itertools.pairwise(own)]
+        mean = statistics.mean(gaps)
+        expected.append((*pair, len(gaps), float(mean), statistics.pstdev(gaps) / mean))
+    whole, cut = (activity.ip_pair_mean_gap(frame(s, "flows", rows), 0) for s in (spark, cramped))
+    assert (len(planned_shuffles(whole)), len(planned_shuffles(cut))) == (1, 4)
+    assert sorted(tuples(whole)) == sorted(tuples(cut))
+    assert_same_rows(whole, expected)
+    assert activity.ip_pair_mean_gap(frame(spark, "flows", [])).isEmpty()
+
+
 def test_daily_sketches_stay_small_and_answer_ranges(spark):
     flows = spark.range(300_000).selectExpr(
         "TIMESTAMP_NTZ '2025-03-03' + make_dt_interval(int(id div 100000)) AS started_at",
